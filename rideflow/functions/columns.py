@@ -1,0 +1,53 @@
+"""Small helpers for writing projections and aggregates."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns from ``name="SQL expression"`` pairs."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def one_of(value: str, labels: Iterable[str]) -> str:
+    """Whether the value is among labels that the code defines; they are not escaped."""
+    listed = ", ".join(f"'{label}'" for label in labels)
+    return f"{value} IN ({listed})"
+
+
+def total(value: str) -> str:
+    """A sum in which nulls count as 0."""
+    return f"coalesce(sum({value}), 0)"
+
+
+def finite(value: str) -> str:
+    """The double itself, or null for NaN and infinities.
+
+    The remainder by infinity leaves finite values alone and turns the others into NaN. Unlike a
+    CASE it mentions the value once, which matters when that is a costly expression.
+    """
+    return f"nanvl({value} % double('infinity'), NULL)"
+
+
+def finite_doubles(rows: DataFrame) -> DataFrame:
+    """Read NaN and infinities as null in every double column, so that none can spoil a sum."""
+    doubles = {name: F.expr(finite(name)) for name, dtype in rows.dtypes if dtype == "double"}
+    return rows.withColumns(doubles) if doubles else rows
+
+
+def evaluate_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a costly column that later filters will read instead of computing again.
+
+    Catalyst copies a projected expression into every filter that it pushes down. It cannot push
+    a filter below the generator that yields the column, here one row for each input row.
+    """
+    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that it costs no task."""
+    return spark.createDataFrame([], schema).limit(0)

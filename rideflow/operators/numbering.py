@@ -1,0 +1,37 @@
+"""Positions and running sums over a whole table, without a single-partition window."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rideflow.functions.columns import named
+from rideflow.sources.scratch import checkpoint
+
+
+def sums_ahead(rows: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
+    """Add, for each amount, its sum over all rows ahead in the unique ``order``.
+
+    The amount ``"1"`` numbers the rows from 0. Rows are cut into ranges of about equal size,
+    whatever their values; each range is summed by itself and offset by the ranges before it.
+    """
+
+    def ahead(value: str, window: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({value}) OVER ({window} {frame}), 0)"
+
+    # Range bounds come from a sample, so they have to be frozen before the rows are read twice.
+    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    offsets = (
+        ranges.groupBy("_range")
+        .agg(*named(**{name: f"sum({value})" for name, value in amounts.items()}))
+        .selectExpr("_range", *(f"{ahead(n, 'ORDER BY _range')} AS _before_{n}" for n in amounts))
+    )
+    in_range = f"PARTITION BY _range ORDER BY {', '.join(order)}"
+    # The offsets are one row per shuffle partition, however large the table is.
+    return ranges.join(F.broadcast(offsets), "_range").selectExpr(
+        *rows.columns,
+        *(f"_before_{name} + {ahead(value, in_range)} AS {name}" for name, value in amounts.items()),
+    )

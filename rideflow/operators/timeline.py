@@ -1,0 +1,66 @@
+"""Running aggregates along each key's timeline, without putting a whole key in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from rideflow.functions.columns import named
+from rideflow.functions.times import time_slot
+
+# 'sum', 'min' or 'max', and the SQL expression to aggregate. The neighbouring row, as lag and
+# lead would give it, is the max or min of a struct that starts with the time.
+Aggregate = tuple[str, str]
+
+BLOCK_SECONDS = 600
+
+
+def running_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    *,
+    earlier: Mapping[str, Aggregate] | None = None,
+    later: Mapping[str, Aggregate] | None = None,
+    ties: Sequence[str] = (),
+    block_seconds: int = BLOCK_SECONDS,
+) -> DataFrame:
+    """Add aggregates over all strictly earlier or strictly later rows of the same key.
+
+    Rows are ordered by the non-null ``time``, then ``ties``. An aggregate over no rows is null.
+
+    The timeline is cut into blocks. One window runs over a key's block totals, whose number the
+    calendar bounds, to find what each block inherits. That is added to the block as a seed row,
+    and a second window runs over every block on its own. The input is read twice.
+    """
+    sides = [(side, way) for side, way in ((earlier, "ASC"), (later, "DESC")) if side]
+    wanted = {name: (*aggregate, way) for side, way in sides for name, aggregate in side.items()}
+    blocked = rows.selectExpr(
+        "*",
+        f"{time_slot(time, block_seconds)} AS _block",
+        "false AS _is_seed",
+        *(f"{value} AS {name}" for name, (_, value, _) in wanted.items()),
+    )
+
+    def accumulated(partition: Sequence[str], order: Sequence[str]) -> list[str]:
+        return [
+            f"""{function}({name}) OVER (
+                PARTITION BY {", ".join(partition)}
+                ORDER BY _is_seed DESC, {", ".join(f"{column} {way}" for column in order)}
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {name}"""
+            for name, (function, _, way) in wanted.items()
+        ]
+
+    totals = {name: f"{function}({name})" for name, (function, _, _) in wanted.items()}
+    seeds = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*named(**totals, _is_seed="true"))
+        .selectExpr(*keys, "_block", "_is_seed", *accumulated(keys, ["_block"]))
+    )
+    return (
+        blocked.unionByName(seeds, allowMissingColumns=True)
+        .selectExpr(*rows.columns, "_is_seed", *accumulated([*keys, "_block"], [time, *ties]))
+        .where("NOT _is_seed")
+        .drop("_is_seed")
+    )

@@ -1,0 +1,138 @@
+"""Repairs and upkeep of bronze: withdrawing files, replaying dead letters and compaction."""
+
+from __future__ import annotations
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rideflow.functions.columns import named
+from rideflow.functions.times import on_days
+from rideflow.operators.joins import lookup, with_keys
+from rideflow.plans import bronze
+from rideflow.plans.file_runs import file_states
+from rideflow.plans.silver import COPY_ORDER
+from rideflow.plans.validation import judge_payloads
+from rideflow.sources.lake import Lake
+from rideflow.sources.landing import FAILED, PROCESSED
+from rideflow.sources.scratch import checkpoint
+from rideflow.sources.tables import Table, TableSpec
+
+TARGET_FILE_BYTES = 256 * 2**20
+
+OPEN_DEAD_LETTERS = TableSpec(
+    "ops", "open_dead_letters", "failed_month", "trunc(date(first_failed_at), 'month')"
+)
+
+
+class AuditFailed(RuntimeError):
+    """Rewritten files do not hold the rows of the old ones, so they were not published."""
+
+
+def withdraw_failed_files(lake: Lake, objects: DataFrame) -> DataFrame:
+    """Delete from bronze the rows of files that failed, and report each event that lost a copy.
+
+    ``effect`` tells whether the event is 'gone', 'reverted' to an older copy, or 'unchanged'.
+    """
+    table = lake.table(bronze.BRONZE)
+    failed = file_states(lake, objects).where(f"is_{FAILED} AND NOT is_{PROCESSED}")
+    withdrawn = checkpoint(failed.selectExpr("source_file", "true AS is_withdrawn"))
+    before = table.read()
+    removed = table.delete(withdrawn, ["source_file"])
+
+    copies = lookup(with_keys(before, removed, ["event_id"]), withdrawn, ["source_file"])
+    copy = f"struct({', '.join(COPY_ORDER)}, is_withdrawn)"
+    per_event = copies.groupBy("event_id").agg(
+        *named(
+            rows_removed="count(is_withdrawn)",
+            rows_left="count_if(is_withdrawn IS NULL)",
+            was_latest=f"max({copy})",
+            is_latest=f"max({copy}) FILTER (WHERE is_withdrawn IS NULL)",
+        )
+    )
+    return per_event.selectExpr(
+        "event_id",
+        "rows_removed",
+        "rows_left",
+        """CASE WHEN rows_left = 0 THEN 'gone' WHEN was_latest.is_withdrawn THEN 'reverted'
+                ELSE 'unchanged' END AS effect""",
+        "is_latest.source_file AS latest_source_file",
+        "is_latest.event_ts AS latest_event_ts",
+    )
+
+
+def replay_dead_letters(lake: Lake, letters: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Judge dead letters by today's rules and load those that pass and are not in bronze.
+
+    Returns one row per file and payload with its ``outcome``. Those that still fail are kept,
+    once each and with today's reason, in the table of open dead letters.
+    """
+    table = lake.table(bronze.BRONZE)
+    distinct = letters.groupBy("source_file", "raw_payload").agg(
+        *named(copies="count(*)", first_failed_at="min(failed_at)")
+    )
+    judged = judge_payloads(distinct).selectExpr(
+        *distinct.columns, "error_reason", "is_valid", f"{bronze.ACCEPTED} AS accepted"
+    )
+    judged = judged.selectExpr("*", "accepted.event_id")
+    stored_ids = (table.read() if table.exists() else judged.limit(0)).select("event_id").distinct()
+    outcomes = checkpoint(
+        lookup(judged, stored_ids.selectExpr("*", "true AS is_stored"), ["event_id"]).selectExpr(
+            "*",
+            """CASE WHEN NOT is_valid THEN 'still_invalid' WHEN is_stored THEN 'already_loaded'
+                    ELSE 'replayed' END AS outcome""",
+        )
+    )
+    report = outcomes.select(*distinct.columns, "error_reason", "outcome", "event_id")
+    still_invalid = report.where("outcome = 'still_invalid'").drop("outcome", "event_id")
+    lake.table(OPEN_DEAD_LETTERS).replace(still_invalid, keep_if_empty=False)
+    replayed = outcomes.where("outcome = 'replayed'").selectExpr(
+        "*", "bigint(NULL) AS row_no", "bigint(NULL) AS message_id"
+    )
+    run_id = run_id or bronze.new_run_id()
+    table.append(bronze.bronze_rows(replayed, run_id, bronze.load_time(table)))
+    return report
+
+
+def file_counts(table: Table) -> DataFrame:
+    """Per ``day`` of a table, as text, its number of ``rows``, ``files`` and ``bytes``."""
+    per_file = table.read_with_files().groupBy(
+        *named(day=f"string({table.spec.partition_by})"), "_file.file_path", "_file.file_size"
+    )
+    totals = named(rows="sum(count)", files="count(*)", bytes="sum(file_size)")
+    return per_file.count().groupBy("day").agg(*totals)
+
+
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each day that has more files than its size calls for, without changing a row.
+
+    A day gets one task per new file, so a day that holds much of the table is spread as widely
+    as any other. The old files stay in use until the new ones have the same row counts.
+    """
+    needed = f"ceil(bytes / {target_file_bytes})"
+    crowded = file_counts(table).where(f"files > {needed}")
+    plan = crowded.selectExpr("day", "rows", f"{needed} AS files").collect()
+    if not plan:
+        return
+    expected = {day.day: day.rows for day in plan}
+    *first_tasks, task_count = accumulate((day.files for day in plan), initial=0)
+    column = table.spec.partition_by
+    branches = " ".join(
+        f"WHEN {on_days(column, [day.day])} THEN {first_task} + pmod(_place, {day.files})"
+        for day, first_task in zip(plan, first_tasks, strict=True)
+    )
+    rows = (
+        table.read_with_files(expected)
+        # Dealt out by place, not by content, so that identical rows do not fill a single file.
+        .selectExpr("*", "xxhash64(_file.file_path, _file.row_index) AS _place")
+        .drop("_file")
+        .repartitionById(task_count, F.expr(f"int(CASE {branches} END)"))
+        .drop("_place")
+    )
+
+    def audit(rewritten: DataFrame) -> None:
+        if dict(rewritten.groupBy(F.expr(f"string({column})")).count().collect()) != expected:
+            raise AuditFailed(f"compacting {table.name} would change its row counts")
+
+    table.repack_days(rows, expected, audit)

@@ -1,0 +1,58 @@
+"""A dataset is a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rideflow.functions.columns import finite_doubles
+from rideflow.session import configure
+from rideflow.sources.files import FileSystem
+from rideflow.sources.schemas import SCHEMAS
+
+# Spark reads a Parquet row group, usually up to this size, in one task.
+ROW_GROUP_BYTES = 128 * 2**20
+
+
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    reader = configure(spark).read.schema(SCHEMAS[table])
+    return finite_doubles(reader.parquet(table_path(data_dir, table)))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table whose JSON is parsed before any shuffle."""
+    return _on_all_cores(read_table(spark, data_dir, table), table_path(data_dir, table))
+
+
+def watch_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files at a path, oldest first. The path may be a single file."""
+    reader = configure(spark).readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if FileSystem(spark, path).is_file(path):
+        # The file source takes a folder or a pattern; this pattern matches just the one file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    path = table_path(data_dir, table)
+    return _on_all_cores(watch_parquet(spark, path, SCHEMAS[table]), path)
+
+
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a single file that has too few row groups to keep every core busy."""
+    spark = rows.sparkSession
+    files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
+    if files.is_file(path) and files.size(path) < cores * ROW_GROUP_BYTES:
+        return rows.repartition(cores)
+    return rows
