@@ -1,0 +1,233 @@
+"""The command line: ``python -m rideflow <command> --help``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import signal
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rideflow.analytics import queries as analytics_queries
+from rideflow.models import queries as model_queries
+from rideflow.plans import bronze, file_runs, gold, incremental, ingest, maintenance, silver
+from rideflow.plans import queries as plan_queries
+from rideflow.quality import queries as quality_queries
+from rideflow.session import start_session
+from rideflow.sources.datasets import watch_parquet
+from rideflow.sources.dead_letters import SCHEMA_ERRORS
+from rideflow.sources.feed import FORMATS, watch_feed
+from rideflow.sources.lake import Lake
+from rideflow.sources.landing import LandingFolder, read_landed_input, watch_landed_folder
+from rideflow.sources.schemas import SCHEMAS
+from rideflow.streaming import corrections, loading, monitors, sessions
+from rideflow.streaming import queries as stream_queries
+from rideflow.streaming.runner import Continuously
+
+Options = argparse.Namespace
+
+# Each streaming job with the kind of input it reads.
+STREAMS = {
+    "bronze": (loading.load_bronze, "landing"),
+    "rider-sessions": (sessions.keep_sessions, "landing"),
+    "feed-health": (monitors.watch_feed, "feed"),
+    "latest-events": (corrections.keep_latest_events, "bronze"),
+    "ride-state": (corrections.keep_ride_state, "bronze"),
+    "payment-mart": (corrections.keep_payment_mart, "bronze"),
+    "demand": (monitors.count_demand, "bronze"),
+    "trip-payments": (monitors.match_payments, "bronze"),
+    "stalled-rides": (monitors.watch_stalled_rides, "bronze"),
+}
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query over a dataset folder, by name."""
+    modules = (plan_queries, stream_queries, quality_queries, analytics_queries, model_queries)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "run" and options.layer == "bronze" and not options.input:
+        parser.error("--input is required for the bronze layer")
+    logging.basicConfig(level=logging.WARNING)
+    logging.getLogger("rideflow").setLevel(logging.INFO)
+    spark = start_session(f"rideflow {options.command}")
+    if options.command == "query":
+        _query(spark, options)
+        return
+    lake = Lake(
+        spark,
+        options.root,
+        namespace_prefix=options.namespace_prefix,
+        landing=options.landing,
+        dead_letters=options.dead_letters,
+        warehouse=options.warehouse,
+    )
+    options.action(lake, options)
+
+
+def _ingest(lake: Lake, options: Options) -> None:
+    """Land feed messages as pending batch files."""
+    messages = watch_feed(lake.spark, options.source, options.format, options.files_per_batch)
+    ingest.ingest(lake, messages, options.events_per_file, _schedule(options))
+
+
+def _run(lake: Lake, options: Options) -> None:
+    """Run one layer, or take all pending files through all three."""
+    match options.layer:
+        case "bronze":
+            bronze.load(lake, read_landed_input(lake.spark, options.input), options.run_id)
+        case "silver":
+            silver.rebuild(lake)
+        case "gold":
+            gold.rebuild(lake)
+        case "all":
+            _file_run(lake, options).process_pending()
+
+
+def _recover(lake: Lake, options: Options) -> None:
+    """Finish files left in processing and try failed ones again."""
+    _file_run(lake, options).recover().groupBy("action").count().show()
+
+
+def _update(lake: Lake, _: Options) -> None:
+    """Bring silver and gold up to date from the new bronze rows alone."""
+    incremental.catch_up(lake)
+
+
+def _stream(lake: Lake, options: Options) -> None:
+    """Run a streaming job."""
+    job, kind = STREAMS[options.job]
+    spark, source, limit = lake.spark, options.source, options.files_per_batch
+    if kind == "landing":
+        rows = watch_landed_folder(spark, source or lake.pending, limit)
+    elif kind == "feed":
+        if not source:
+            raise SystemExit(f"--source is required for {options.job}")
+        rows = watch_feed(spark, source, options.format, limit)
+    elif source:
+        rows = watch_parquet(spark, source, SCHEMAS["bronze_events"], limit)
+    else:
+        rows = lake.table(bronze.BRONZE).watch_appends(limit)
+    job(lake, rows, _schedule(options))
+
+
+def _compact(lake: Lake, options: Options) -> None:
+    """Rewrite bronze into few files per day."""
+    maintenance.compact(lake.table(bronze.BRONZE), options.target_mb * 2**20)
+
+
+def _withdraw(lake: Lake, _: Options) -> None:
+    """Take the rows of failed files back out of bronze."""
+    objects = LandingFolder(lake.spark, lake.landing).objects()
+    maintenance.withdraw_failed_files(lake, objects).groupBy("effect").count().show()
+
+
+def _replay(lake: Lake, _: Options) -> None:
+    """Load the quarantined events that pass today's rules."""
+    outcomes = maintenance.replay_dead_letters(lake, SCHEMA_ERRORS.read(lake))
+    outcomes.groupBy("outcome").count().show()
+
+
+def _retired(lake: Lake, _: Options) -> None:
+    """List the folders that no current table version uses, for a retention job."""
+    for table in lake.tables():
+        for folder in table.retired_folders():
+            print(folder)
+
+
+def _sql(lake: Lake, options: Options) -> None:
+    """Register all tables in the catalog and run a statement on them."""
+    lake.register_tables()
+    lake.spark.sql(options.statement).show(truncate=False)
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    rows = named_queries()[options.name](spark, options.data)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=40)
+
+
+def _file_run(lake: Lake, options: Options) -> file_runs.Run:
+    return file_runs.Run(
+        lake,
+        LandingFolder(lake.spark, lake.landing),
+        file_runs.INCREMENTAL if options.incremental else file_runs.FULL_REBUILD,
+        options.run_id or bronze.new_run_id(),
+        retry_delay_seconds=options.retry_delay,
+    )
+
+
+def _schedule(options: Options) -> Continuously | None:
+    if options.interval is None:
+        return None
+    schedule = Continuously(options.interval)
+    for stop_signal in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_signal, lambda *_: schedule.stop.set())
+    return schedule
+
+
+def _parser() -> argparse.ArgumentParser:
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--root", required=True, help="folder of the lakehouse")
+    folders.add_argument("--landing", help="landing store, if not ROOT/landing")
+    folders.add_argument("--dead-letters", help="dead letters, if not ROOT/dlq")
+    folders.add_argument("--warehouse", help="tables, if not ROOT/warehouse")
+    folders.add_argument("--namespace-prefix", default="", help="put before each layer's name")
+
+    streams = argparse.ArgumentParser(add_help=False)
+    streams.add_argument("--format", choices=FORMATS, default="parquet", help="of feed files")
+    streams.add_argument("--files-per-batch", type=int, default=10_000)
+    streams.add_argument(
+        "--interval", type=float, help="run a batch every so many seconds; default: drain and end"
+    )
+
+    runs = argparse.ArgumentParser(add_help=False)
+    runs.add_argument("--run-id", help="default: a new UUID")
+    runs.add_argument("--incremental", action="store_true", help="update instead of rebuilding")
+    runs.add_argument("--retry-delay", type=float, default=120, help="seconds before a retry")
+
+    parser = argparse.ArgumentParser(prog="rideflow")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, help=action.__doc__, parents=[folders, *shared])
+        added.set_defaults(action=action)
+        return added
+
+    land = command(_ingest, streams)
+    land.add_argument("--source", required=True, help="folder that feed files appear in")
+    land.add_argument("--events-per-file", type=int, default=ingest.EVENTS_PER_FILE)
+
+    run = command(_run, runs)
+    run.add_argument("--layer", choices=("bronze", "silver", "gold", "all"), default="all")
+    run.add_argument("--input", help="for the bronze layer: a landed file or a folder of them")
+
+    stream = command(_stream, streams)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--source", help="default: the lakehouse's pending folder or bronze table")
+
+    target_mb = maintenance.TARGET_FILE_BYTES // 2**20
+    command(_compact).add_argument("--target-mb", type=int, default=target_mb)
+    command(_sql).add_argument("statement")
+    command(_recover, runs)
+    for action in (_update, _withdraw, _replay, _retired):
+        command(action)
+
+    query = commands.add_parser("query", help="Run a named query over a dataset folder.")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--data", required=True, help="folder with one TABLE.parquet per table")
+    query.add_argument("--output", help="new folder for the result; default: show a few rows")
+    return parser

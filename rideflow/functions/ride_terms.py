@@ -1,6 +1,6 @@
 """Business terms on a row of the rides table, defined once for every job."""
 
-from rideflow.functions.geo import is_known
+from rideflow.functions.geo import distance_km, is_known
 
 # When the ride began, as far as its events tell.
 RIDE_AT = "coalesce(requested_at, started_at, completed_at)"
@@ -19,3 +19,8 @@ RIDE_STATUS = """
 IS_TRIP = "(completed_at > started_at AND completed_at <= started_at + INTERVAL 6 HOURS)"
 
 HAS_ROUTE = f"({is_known('pickup')} AND {is_known('dropoff')})"
+
+# Straight-line length of the route. Null if an end is unknown, or so far off that it must be a
+# failed position fix such as (0, 0).
+_STRAIGHT_KM = distance_km("pickup", "dropoff")
+ROUTE_KM = f"if({HAS_ROUTE} AND {_STRAIGHT_KM} < 300, {_STRAIGHT_KM}, NULL)"

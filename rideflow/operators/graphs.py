@@ -1,0 +1,176 @@
+"""Connected components, PageRank and shortest paths on edge tables.
+
+Moving one edge per Spark job would take hundreds of jobs. So edges are cut into blocks of
+bounded size, each task takes its block as far as it can go, and Spark only iterates on what
+crosses between blocks (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013).
+Every loop runs until its answer is final; none has an iteration limit.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rideflow.functions.columns import named
+from rideflow.operators.joins import lookup
+from rideflow.sources.scratch import LoopState, checkpoint
+
+# Tasks get the block solvers as code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EDGES_PER_BLOCK = 1_000_000
+
+
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Per ``node`` of the undirected edges (source, target), its ``component``: the least node.
+
+    Nodes that are the least of their component are left out. What the blocks leave unjoined is
+    finished by alternating large and small stars (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014), where a hub is only ever aggregated or looked up.
+    """
+    node_type = dict(edges.dtypes)["source"]
+    blocks = _in_blocks(edges.where("source != target"), ["target", "source"], edges_per_block)
+    state = LoopState()
+    links = state.advance(
+        blocks.groupBy("block").applyInPandas(_contract, f"node {node_type}, parent {node_type}")
+    )
+    while not _is_star_forest(links):
+        least = _least_parents(links).withColumnRenamed("node", "parent")
+        lifted = lookup(links, least, ["parent"]).selectExpr("node", "nvl(least, parent) AS parent")
+        lifted = checkpoint(lifted.distinct())
+        merged = lookup(lifted, _least_parents(lifted), ["node"], "inner").selectExpr(
+            "if(parent = least, node, parent) AS node", "least AS parent"
+        )
+        links = state.advance(merged.distinct())
+    return links.withColumnRenamed("parent", "component")
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    edges_per_block: int = EDGES_PER_BLOCK,
+) -> DataFrame:
+    """The ``score`` of each ``node`` of the distinct edges (source, target, weight).
+
+    Teleports and dead ends both feed all nodes evenly. So the scores are proportional to the
+    solution of ``x = 1 + damping * inflow(x)``, and one division at the end accounts for both.
+    """
+    blocks = _in_blocks(edges, ["source"], edges_per_block)
+    homes = blocks.selectExpr("source AS node", "block AS home").distinct()
+    schema = f"node {dict(edges.dtypes)['source']}, flow double, leaves_block boolean"
+    imports, imported, state = homes.selectExpr("*", "0D AS flow").limit(0), 0.0, LoopState()
+    while True:
+        paired = blocks.groupBy("block").cogroup(imports.groupBy("home"))
+        flows = state.advance(paired.applyInPandas(partial(_rank_block, damping=damping), schema))
+        crossing = flows.where("leaves_block").groupBy("node").agg(*named(flow="sum(flow)"))
+        imports = checkpoint(crossing.join(homes, "node"))
+        # Flows only ever grow, so the growth of their sum is the total change.
+        before, (imported,) = imported, imports.selectExpr("coalesce(sum(flow), 0)").first()
+        if imported - before <= tolerance * imported:
+            break
+    nodes = flows.select("node", "flow").union(homes.selectExpr("node", "0D"))
+    weights = checkpoint(nodes.groupBy("node").agg(*named(weight="1 + sum(flow)")))
+    (whole,) = weights.selectExpr("sum(weight)").first()
+    return weights.select("node", (F.col("weight") / whole).alias("score"))
+
+
+def shortest_paths(
+    edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
+    """Per ``node`` reachable from a start, the least ``length`` and the fewest ``legs`` for it.
+
+    Edges are distinct (source, target, length) with whole lengths of 0 or more.
+    """
+    blocks = _in_blocks(edges, ["source"], edges_per_block)
+    homes = blocks.selectExpr("source AS node", "block AS home").distinct()
+    # A label is open until the block with its node's edges has seen it.
+    labels = starts.selectExpr("node", "0L AS length", "0L AS legs", "true AS is_open")
+    schema, state = labels.schema, LoopState()
+    while not (frontier := checkpoint(labels.where("is_open").join(homes, "node"))).isEmpty():
+        paired = blocks.groupBy("block").cogroup(frontier.groupBy("home"))
+        candidates = labels.withColumn("is_open", F.lit(False)).union(
+            paired.applyInPandas(_search_block, schema)
+        )
+        best = candidates.groupBy("node").agg(*named(best="min(struct(length, legs, is_open))"))
+        labels = state.advance(best.selectExpr("node", "best.*"))
+    return labels.drop("is_open")
+
+
+def _in_blocks(edges: DataFrame, order: list[str], edges_per_block: int) -> DataFrame:
+    """Cut the edges into ranges, which keeps nodes with similar names, and their edges, together."""
+    edges = checkpoint(edges)
+    count = max(1, math.ceil(edges.count() / edges_per_block))
+    ranges = edges.repartitionByRange(count, *order)
+    return checkpoint(ranges.withColumn("block", F.spark_partition_id()))
+
+
+def _least_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(*named(least="min(parent)"))
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether every node that has a parent has just that one link."""
+    ends = links.selectExpr("stack(2, node, true, parent, false) AS (end, has_parent)")
+    unsettled = ends.groupBy("end").agg(*named(unsettled="bool_or(has_parent) AND count(*) > 1"))
+    return unsettled.where("unsettled").isEmpty()
+
+
+def _numbered(edges: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The block's nodes in order, and its edges' ends as positions among them."""
+    codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]), sort=True)
+    return nodes, codes[: len(edges)], codes[len(edges) :]
+
+
+def _contract(edges: pd.DataFrame) -> pd.DataFrame:
+    nodes, source, target = _numbered(edges)
+    root = np.arange(len(nodes))
+    while (root[source] != root[target]).any():
+        ends = root[source], root[target]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    linked = root != np.arange(len(nodes))
+    return pd.DataFrame({"node": nodes[linked], "parent": nodes[root[linked]]})
+
+
+def _rank_block(edges: pd.DataFrame, imports: pd.DataFrame, *, damping: float) -> pd.DataFrame:
+    """Solve a block for fixed imports; return what it sends to each node."""
+    nodes, source, target = _numbered(edges)
+    weight = edges["weight"].to_numpy(float)
+    outgoing = np.bincount(source, weight, len(nodes))
+    share = damping * weight / outgoing[source]
+    fixed = np.ones(len(nodes))
+    fixed[nodes.get_indexer(imports["node"])] += imports["flow"].to_numpy(float)
+    flow, previous = np.zeros(len(nodes)), np.ones(len(nodes))
+    while not np.allclose(flow, previous, rtol=1e-13, atol=0):
+        flow, previous = np.bincount(target, share * (fixed + flow)[source], len(nodes)), flow
+    return pd.DataFrame({"node": nodes, "flow": flow, "leaves_block": outgoing == 0})
+
+
+def _search_block(edges: pd.DataFrame, frontier: pd.DataFrame) -> pd.DataFrame:
+    """The best labels that the frontier reaches inside a block: lengths first, then legs."""
+    nodes, source, target = _numbered(edges)
+    cost = edges["length"].to_numpy(float)
+    given = frontier.set_index("node")[["length", "legs"]].reindex(nodes).astype(float).fillna(np.inf)
+    length = _relax(given["length"].to_numpy(), source, target, cost)
+    tight = length[source] + cost == length[target]
+    legs = np.where(given["length"] == length, given["legs"], np.inf)
+    legs = _relax(legs, source[tight], target[tight], np.ones(tight.sum()))
+    is_open = np.bincount(source, minlength=len(nodes)) == 0
+    found = pd.DataFrame({"node": nodes, "length": length, "legs": legs, "is_open": is_open})
+    return found[np.isfinite(length)].astype({"length": "int64", "legs": "int64"})
+
+
+def _relax(best: np.ndarray, source: np.ndarray, target: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    best = best.copy()
+    while (better := best[source] + cost < best[target]).any():
+        np.minimum.at(best, target[better], best[source[better]] + cost[better])
+    return best

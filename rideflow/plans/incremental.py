@@ -32,8 +32,8 @@ def merge_latest_copies(table: Table, arrivals: DataFrame, batch: Batch) -> None
     if not table.exists():
         table.upsert(silver.latest_copies(copies, copies="sum(copies)"), ["event_id"], batch=batch)
         return
-    stored = table.matching(arrivals, ["event_id"])
-    with cached(silver.latest_copies(copies.unionByName(stored), copies="sum(copies)")) as merged:
+    stored = table.matching(arrivals, ["event_id"]).selectExpr(*copies.columns)
+    with cached(silver.latest_copies(copies.union(stored), copies="sum(copies)")) as merged:
         table.upsert(merged, ["event_id"], batch=batch)
 
 

@@ -104,17 +104,36 @@ def file_counts(table: Table) -> DataFrame:
     return per_file.count().groupBy("day").agg(*totals)
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact_bronze(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact bronze; return each day's control totals and its file count before and after."""
+    table = lake.table(bronze.BRONZE)
+    before = compact(table, target_file_bytes)
+    totals = named(
+        row_count="count(*)",
+        event_count="count(DISTINCT event_id)",
+        source_files="count(DISTINCT source_file)",
+        payload_bytes="sum(octet_length(raw_payload))",
+        last_ingested_at="max(ingested_at)",
+    )
+    days = table.read().groupBy("event_date").agg(*totals)
+    for name, counts in (("files_before", before), ("files_after", file_counts(table))):
+        days = days.join(counts.selectExpr("date(day) AS event_date", f"files AS {name}"), "event_date")
+    return days
+
+
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each day that has more files than its size calls for, without changing a row.
 
     A day gets one task per new file, so a day that holds much of the table is spread as widely
     as any other. The old files stay in use until the new ones have the same row counts.
+    Returns the ``file_counts`` from before.
     """
     needed = f"ceil(bytes / {target_file_bytes})"
-    crowded = file_counts(table).where(f"files > {needed}")
+    before = checkpoint(file_counts(table))
+    crowded = before.where(f"files > {needed}")
     plan = crowded.selectExpr("day", "rows", f"{needed} AS files").collect()
     if not plan:
-        return
+        return before
     expected = {day.day: day.rows for day in plan}
     *first_tasks, task_count = accumulate((day.files for day in plan), initial=0)
     column = table.spec.partition_by
@@ -136,3 +155,4 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
             raise AuditFailed(f"compacting {table.name} would change its row counts")
 
     table.repack_days(rows, expected, audit)
+    return before

@@ -32,6 +32,9 @@ class FileSystem:
         found = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def find(self, pattern: str) -> list[str]:
+        return [entry.getPath().toString() for entry in self._hadoop.globStatus(self._path(pattern))]
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -12,7 +13,7 @@ from rideflow.functions.columns import finite_doubles
 from rideflow.session import configure
 from rideflow.sources.files import FileSystem
 from rideflow.sources.scratch import scratch_folder
-from rideflow.sources.tables import Table, TableSpec
+from rideflow.sources.tables import SPEC_FILE, Table, TableSpec
 
 
 class Lake:
@@ -55,6 +56,17 @@ class Lake:
         path = f"{self.warehouse}/{spec.layer}/{spec.name}"
         return Table(self.spark, spec, path, f"{self.namespace_prefix}{spec.layer}.{spec.name}")
 
+    def tables(self) -> list[Table]:
+        """All tables that have been published in the warehouse."""
+        files = FileSystem(self.spark, self.warehouse)
+        specs = files.find(f"{self.warehouse}/*/*/{SPEC_FILE}")
+        return [self.table(TableSpec(**json.loads(files.read_text(spec)))) for spec in specs]
+
+    def register_tables(self) -> None:
+        """Enter all tables in the catalog, for a session that has no lasting metastore."""
+        for table in self.tables():
+            table.register()
+
     def has(self, spec: TableSpec) -> bool:
         table = self.table(spec)
         return table.exists() or self.spark.catalog.tableExists(table.name)

@@ -9,8 +9,10 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rideflow.event_schema import ALL_FIELDS
 from rideflow.functions.columns import finite_doubles, named
-from rideflow.operators.joins import with_keys
+from rideflow.operators.joins import lookup, with_keys
+from rideflow.sources.datasets import watch_parquet
 from rideflow.sources.files import FileSystem
 from rideflow.sources.schemas import LANDED_FILE
 
@@ -45,6 +47,20 @@ def with_origin(scan: DataFrame) -> DataFrame:
     )
 
 
+def file_layouts(landed: DataFrame) -> DataFrame:
+    """Per file, what its writer filled: only flat 'columns', only the 'payload', or both ('full')."""
+    any_flat = " OR ".join(f"{field} IS NOT NULL" for field in ALL_FIELDS)
+    layout = f"""
+        CASE WHEN count(raw_payload) = 0 THEN 'columns'
+             WHEN bool_or({any_flat}) THEN 'full'
+             ELSE 'payload' END"""
+    return landed.groupBy("source_file").agg(*named(layout=layout))
+
+
+def with_layout(landed: DataFrame) -> DataFrame:
+    return lookup(landed, file_layouts(landed), ["source_file"])
+
+
 class LandingStore(Protocol):
     # The most files that ``rows`` may be asked for, or None for any number.
     files_at_once: int | None
@@ -107,15 +123,31 @@ def read_landed_folder(spark: SparkSession, path: str) -> DataFrame:
     return finite_doubles(with_origin(reader.option("pathGlobFilter", "*.parquet").parquet(path)))
 
 
-def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def watch_landed_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that appear in a folder, oldest first."""
+    return with_origin(watch_parquet(spark, folder, LANDED_FILE, files_per_batch))
+
+
+def read_landed_input(spark: SparkSession, path: str) -> DataFrame:
+    """The batch file at a path, or all below it. Unlike in a run, an unreadable one is an error."""
+    names = [name for name in list_files(spark, path) if name.endswith(".parquet")]
+    is_file = FileSystem(spark, path).is_file(path)
+    if not names:
+        raise FileNotFoundError(f"no Parquet file at {path}")
+    return read_landed_files(spark, [path] if is_file else [f"{path}/{n}" for n in names], True)
+
+
+def read_landed_files(spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
     """Read files of unknown quality. One that cannot be read gives no rows and stops no other.
 
     A writer that infers types per batch may store a flat column as another type, say ids as
     integers. Such a file is read again for its payloads alone, which hold the whole events.
     """
 
-    def scan(schema: str, chosen: list[str]) -> DataFrame:
-        reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true")
+    def scan(schema: str, chosen: list[str], lenient: bool = True) -> DataFrame:
+        reader = spark.read.schema(schema).option("ignoreCorruptFiles", lenient)
         return with_origin(reader.parquet(*chosen))
 
     # A wrong type only shows when its column is decoded, which the hash makes the scan do.
@@ -123,7 +155,7 @@ def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     regular = {row.source_file for row in trial.collect()}
     whole = [path for path in paths if path.rpartition("/")[2] in regular]
     others = sorted(set(paths) - set(whole))
-    payloads = scan("source_file string, row_no bigint, raw_payload string", others)
-    return finite_doubles(scan(LANDED_FILE, whole)).unionByName(
+    payloads = scan("source_file string, row_no bigint, raw_payload string", others, not strict)
+    return finite_doubles(scan(LANDED_FILE, whole, False)).unionByName(
         payloads.where("raw_payload IS NOT NULL"), allowMissingColumns=True
     )

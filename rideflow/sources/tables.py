@@ -13,6 +13,7 @@ versions are left in place; ``Table.retired_folders`` lists them for a retention
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -24,6 +25,10 @@ from rideflow.operators.joins import with_keys, without_keys
 from rideflow.sources.catalog import NULL_PARTITION, CatalogEntry
 from rideflow.sources.files import FileSystem
 
+logger = logging.getLogger(__name__)
+
+SPEC_FILE = "_versions/spec.json"
+
 
 class TableNotFound(LookupError):
     """A job needs a table that no earlier job has written."""
@@ -127,6 +132,17 @@ class Table:
             known = set(version.folders)
         return self._scan(folders)
 
+    def watch_appends(self, files_per_batch: int | None = None) -> DataFrame:
+        """Stream the rows appended to a log. Compaction and deletion add nothing to the stream.
+
+        Files show when their write ends, a moment before it is published. If a job dies just
+        then and is repeated, the stream sees its rows twice.
+        """
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.schema(f"{self.require()._current.schema}, write_id string")
+        appends = f"{self.path}/write_id=append-*/*"
+        return reader.options(basePath=self.path, **limit).parquet(appends).drop("write_id")
+
     def last_batch(self, writer: str) -> int | None:
         return self._current.batches.get(writer, [None])[0]
 
@@ -157,7 +173,7 @@ class Table:
         if not self.spec.is_log:
             raise ValueError(f"{self.name} is not a log; upsert into it or replace it")
         if not self.holds(batch):
-            schema, added = self._stage(rows)
+            schema, added = self._stage(rows, "append-")
             if added:
                 self._publish("append", schema, added, (), batch)
 
@@ -250,6 +266,7 @@ class Table:
     def _stage(
         self,
         rows: DataFrame,
+        label: str = "",
         rebalance: bool = True,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> tuple[str, list[str]]:
@@ -258,7 +275,7 @@ class Table:
         if rebalance:
             # Few files per day, yet a day that holds much of the data is split over many tasks.
             rows = rows.hint("rebalance", self.spec.partition_by)
-        with self._files.new_folder(self.path, "write_id=") as folder:
+        with self._files.new_folder(self.path, f"write_id={label}") as folder:
             rows.write.partitionBy(self.spec.partition_by).parquet(folder.path)
             added = [f"{folder.name}/{day}" for day in self._files.names(folder.path)]
             if audit:
@@ -281,6 +298,8 @@ class Table:
         if operation != "append" and set(map(_day_of, kept)) & set(map(_day_of, added)):
             raise ValueError(f"rows for {self.name} lie outside the days to be replaced")
         in_catalog = self._entry.version()
+        if not self.exists() and not self._files.exists(f"{self.path}/{SPEC_FILE}"):
+            self._files.create_text(f"{self.path}/{SPEC_FILE}", json.dumps(asdict(self.spec)))
         number = before.number + 1
         batches = before.batches | ({batch.writer: (batch.number, number)} if batch else {})
         schema = before.schema if kept else schema
@@ -290,6 +309,7 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.name} changed while this job was writing") from error
         self._current = after
+        logger.info("%s is at version %d: %s of %d days", self.name, number, operation, len(added))
         if in_catalog == before.number and schema == before.schema:
             self._entry.update(added, retired, number)
         else:
