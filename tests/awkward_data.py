@@ -207,3 +207,16 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
         unused = {"bronze_events": ["row_no", "message_id"], "landing_rows": ["message_id"]}
         pq.write_table(table.drop_columns(unused.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def mutations(text: str, count: int) -> list[str]:
+    """Copies of a JSON text with a few characters dropped, replaced or put in."""
+    pieces = [*'{}[],:"\\ \t\n\'0-.e', "", "", "null", "NaN", "/**/", "\\u12", "\x0c", "﻿"]
+    make, damaged = random.Random(len(text)), []
+    for _ in range(count):
+        copy = text
+        for _ in range(make.randrange(1, 4)):
+            place = make.choice([0, len(copy), make.randrange(len(copy)), make.randrange(len(copy))])
+            copy = copy[:place] + make.choice(pieces) + copy[place + make.randrange(2) :]
+        damaged.append(copy)
+    return damaged

@@ -136,6 +136,18 @@ def assert_same_rows(actual: DataFrame | Sequence[dict], expected: DataFrame | S
     assert len(got) == len(wanted)
 
 
+def strict_json(text: str | None):
+    """The value of a JSON text, or the class ValueError if it is not strictly JSON."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(text or "", parse_constant=refuse)
+    except ValueError:
+        return ValueError
+
+
 def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
