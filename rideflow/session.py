@@ -36,6 +36,17 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
+# These can only be set before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream would otherwise pile up the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates several hundred classes, which the next batch can reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -57,8 +68,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(app_name: str = "rideflow") -> SparkSession:
     """The configured session. Master, memory and storage credentials come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     return configure(builder.getOrCreate())
 
 
