@@ -45,6 +45,13 @@ EVENT_TYPES = (
     EventType("fare_changed", "fare_changes", ("service_id", "old_fare", "new_fare")),
 )
 
+# The step in a ride's life that each of its events reports.
+RIDE_STATUSES = {
+    "ride_requested": "requested",
+    "ride_started": "started",
+    "trip_completed": "completed",
+}
+
 # The fields that are not plain text.
 FIELDS_BY_KIND = {
     Kind.NUMBER: ("rating", "distance_km", "fare", "amount", "old_fare", "new_fare"),
@@ -60,13 +67,31 @@ LOCATION_PARTS = ("latitude", "longitude", "address")
 # Every field of any event type, in the column order of a landed file.
 ALL_FIELDS = (
     *COMMON_FIELDS,
-    *("vehicle_id", "type", "model", "license_plate"),
-    *("service_id", "name", "service_type"),
-    *("driver_id", "license_number", "rating"),
-    *("rider_id", "email", "phone"),
-    *("ride_id", "pickup", "dropoff", "started_at", "completed_at", "distance_km", "fare"),
-    *("payment_id", "amount", "payment_method"),
-    *("old_fare", "new_fare"),
+    "vehicle_id",
+    "type",
+    "model",
+    "license_plate",
+    "service_id",
+    "name",
+    "service_type",
+    "driver_id",
+    "license_number",
+    "rating",
+    "rider_id",
+    "email",
+    "phone",
+    "ride_id",
+    "pickup",
+    "dropoff",
+    "started_at",
+    "completed_at",
+    "distance_km",
+    "fare",
+    "payment_id",
+    "amount",
+    "payment_method",
+    "old_fare",
+    "new_fare",
 )
 
 

@@ -1,5 +1,5 @@
-"""Scalar expressions, built from Spark's own functions.
+"""Column expressions, built from Spark's own functions so that they stay inside the JVM."""
 
-They take and return Spark SQL text, for use in ``selectExpr``, ``where`` and ``F.expr``. The rule
-sets run to thousands of nodes; as text they reach the JVM in one call instead of one per node.
-"""
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

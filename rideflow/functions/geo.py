@@ -5,34 +5,51 @@ A place such as ``pickup`` stands for the columns ``pickup_latitude`` and ``pick
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EARTH_RADIUS_KM = 6371.0
 ZONES_PER_DEGREE = 100
 
 
-def on_earth(latitude: str, longitude: str) -> str:
-    return f"coalesce(abs({latitude}) <= 90 AND abs({longitude}) <= 180, false)"
+def coordinates(place: str) -> tuple[Column, Column]:
+    return F.col(f"{place}_latitude"), F.col(f"{place}_longitude")
+
 
+def on_earth(latitude: Column, longitude: Column) -> Column:
+    """Whether both coordinates are given and in range; never null."""
+    return F.coalesce((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180), F.lit(False))
 
-def is_known(place: str) -> str:
-    return on_earth(f"{place}_latitude", f"{place}_longitude")
 
+def is_known(place: str) -> Column:
+    return on_earth(*coordinates(place))
 
-def grid_cell(place: str, per_degree: int = ZONES_PER_DEGREE) -> tuple[str, str]:
+
+def grid_cell(place: str, per_degree: int = ZONES_PER_DEGREE) -> tuple[Column, Column]:
     """Row and column of the place on a grid with so many cells per degree."""
-    return f"floor({place}_latitude * {per_degree})", f"floor({place}_longitude * {per_degree})"
+    latitude, longitude = coordinates(place)
+    return F.floor(latitude * per_degree), F.floor(longitude * per_degree)
 
 
-def zone(place: str, per_degree: int = ZONES_PER_DEGREE) -> str:
-    """The place's grid cell as the text 'row:column'; about a kilometre wide by default."""
-    row, column = grid_cell(place, per_degree)
-    return f"concat({row}, ':', {column})"
+def zone(place: str) -> Column:
+    """The place's grid cell, about a kilometre wide, as the text 'row:column'."""
+    row, column = grid_cell(place)
+    return F.concat(row, F.lit(":"), column)
 
 
-def distance_km(origin: str, destination: str) -> str:
+def distance_km(origin: str, destination: str) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is null."""
-    haversine = f"""
-        pow(sin(radians({destination}_latitude - {origin}_latitude) / 2), 2)
-        + cos(radians({origin}_latitude)) * cos(radians({destination}_latitude))
-        * pow(sin(radians({destination}_longitude - {origin}_longitude) / 2), 2)"""
+    from_latitude, from_longitude = coordinates(origin)
+    to_latitude, to_longitude = coordinates(destination)
+    narrowing = F.cos(F.radians(from_latitude)) * F.cos(F.radians(to_latitude))
+    northward = _haversine(to_latitude - from_latitude)
+    eastward = _haversine(to_longitude - from_longitude)
+    half_angle = F.asin(F.sqrt(northward + narrowing * eastward))
     # For opposite points the sum can exceed 1 by a hair, which leaves asin undefined.
-    return f"(2 * {EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2))"
+    return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
+
+
+def _haversine(degrees: Column) -> Column:
+    return F.pow(F.sin(F.radians(degrees) / 2), 2)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterable
 
-from rideflow.functions.columns import finite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rideflow.functions.numbers import finite
 
 _SPACE = r"\p{IsWhite_Space}*+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -18,70 +21,85 @@ _OFFSET = r"([+-])([01]\d|2[0-3]):?([0-5]\d)"
 # second element only if the text was exactly one value.
 _MARKER = f"m{secrets.token_hex(8)}"
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
-def is_json(text: str) -> str:
+def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value; false for null."""
-    pair = f"""try_parse_json(concat('[', {text}, ',{{"{_MARKER}":1}}]'))"""
-    return f"(try_variant_get({pair}, '$[1].{_MARKER}') IS NOT NULL)"
+    parsed = F.try_parse_json(_with_marker(text))
+    return F.try_variant_get(parsed, f"$[1].{_MARKER}", "string").isNotNull()
+
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object; false for null."""
+    opens_with_brace = text.startswith("{") | text.rlike(r"^\s*\{")
+    return opens_with_brace & is_json(text)
 
-def is_json_object(text: str) -> str:
-    opens_with_brace = rf"(startswith({text}, '{{') OR {text} RLIKE r'^\s*\{{')"
-    return f"({text} IS NOT NULL AND {opens_with_brace} AND {is_json(text)})"
 
+def with_sorted_keys(text: Column) -> Column:
+    """A JSON object written compactly with its keys in order at every level, else null."""
+    # A variant keeps the keys of every object in order, so printing it sorts them.
+    return F.when(is_json_object(text), F.parse_json(text).cast("string"))
 
-def parse_object(text: str, keys: Iterable[str]) -> str:
+
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
     """Parse the named keys of a JSON object in one pass. ``object_fields`` unpacks the result."""
     fields = ", ".join(f"{key}: string" for key in (*keys, _MARKER))
-    return f"""from_json(
-        concat('{{"{_MARKER}":[', {text}, ',{{"{_MARKER}":""}}]}}'),
-        '{_MARKER} array<struct<{fields}>>, corrupt string',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-            'columnNameOfCorruptRecord', 'corrupt'))"""
+    # The array's key is secret as well, or a text could end the array and begin it anew.
+    document = F.concat(F.lit(f'{{"{_MARKER}":'), _with_marker(text), F.lit("}"))
+    return F.from_json(document, f"{_MARKER} array<struct<{fields}>>, corrupt string", _STRICT)
 
 
-def object_fields(parsed: str) -> str:
+def object_fields(parsed: Column) -> Column:
     """A struct of the parsed keys, or null if the text was not exactly one JSON object.
 
     Strings are decoded, other values come as compact JSON, and absent or null keys give null.
     """
-    ends_in_marker = f"get({parsed}.{_MARKER}, 1).{_MARKER} IS NOT NULL"
-    return f"if({parsed}.corrupt IS NULL AND {ends_in_marker}, get({parsed}.{_MARKER}, 0), NULL)"
+    items = parsed[_MARKER]
+    is_one_object = parsed["corrupt"].isNull() & F.get(items, 1)[_MARKER].isNotNull()
+    return F.when(is_one_object, F.get(items, 0))
 
 
-def json_kind(variant: str) -> str:
+def json_kind(variant: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'."""
-    return f"""
-        CASE substring_index(schema_of_variant({variant}), '<', 1)
-            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number'
-        END"""
+    sql_type = F.lower(F.substring_index(F.schema_of_variant(variant), "<", 1))
+    return (
+        F.when(sql_type.isin("string", "boolean", "object", "array"), sql_type)
+        .when(sql_type == "void", "null")
+        .otherwise("number")
+    )
 
 
-def is_missing(text: str) -> str:
+def is_missing(text: Column) -> Column:
     """Whether the text is null or nothing but Unicode white space."""
     # Nearly all values start with a visible ASCII character, which spares them the pattern.
-    may_be_blank = f"({text} < '!' OR {text} > '~')"
-    return rf"({text} IS NULL OR {may_be_blank} AND {text} RLIKE r'^{_SPACE}\z')"
+    may_be_blank = (text < "!") | (text > "~")
+    return text.isNull() | (may_be_blank & text.rlike(rf"^{_SPACE}\z"))
 
 
-def as_number(text: str) -> str:
+def as_number(text: Column) -> Column:
     """A finite decimal as a double, else null. A bare cast would also take '7d' and 'NaN'."""
-    digits = rf"regexp_extract({text}, r'^{_SPACE}({_DECIMAL}){_SPACE}\z', 1)"
-    return finite(f"try_cast({digits} AS double)")
+    digits = F.regexp_extract(text, rf"^{_SPACE}({_DECIMAL}){_SPACE}\z", 1)
+    return finite(digits.try_cast("double"))
 
 
-def as_timestamp(text: str) -> str:
+def as_timestamp(text: Column) -> Column:
     """An ISO timestamp as an instant, else null. Without a zone it is UTC.
 
     A bare cast takes too much ('2025-03', '10:15:00') and too little: no zone after a time
     without seconds, and no offset above 18 hours. For those the offset is applied by hand.
     """
-    wall_clock = f"try_cast(regexp_extract({text}, r'^{_DATE}{_TIME}', 0) AS timestamp)"
-    hours_and_minutes = rf"regexp_replace({text}, r'^.*{_OFFSET}\z', '$1$2:$3')"
-    offset = f"if(endswith({text}, 'Z'), '0:00', {hours_and_minutes})"
-    return rf"""
-        CASE WHEN {text} RLIKE r'^{_DATE}(?:{_TIME}(?:Z|{_OFFSET})?)?\z' THEN coalesce(
-            try_cast({text} AS timestamp),
-            {wall_clock} - try_cast({offset} AS INTERVAL HOUR TO MINUTE)
-        ) END"""
+    is_iso = text.rlike(rf"^{_DATE}(?:{_TIME}(?:Z|{_OFFSET})?)?\z")
+    wall_clock = F.regexp_extract(text, f"^{_DATE}{_TIME}", 0).try_cast("timestamp")
+    hours_and_minutes = F.regexp_replace(text, rf"^.*{_OFFSET}\z", "$1$2:$3")
+    offset = F.when(text.endswith("Z"), "0:00").otherwise(hours_and_minutes)
+    by_hand = wall_clock - offset.try_cast("interval hour to minute")
+    return F.when(is_iso, F.coalesce(text.try_cast("timestamp"), by_hand))
+
+
+def _with_marker(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))

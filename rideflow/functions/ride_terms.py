@@ -1,26 +1,65 @@
 """Business terms on a row of the rides table, defined once for every job."""
 
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from rideflow.functions.geo import distance_km, is_known
+from rideflow.functions.times import interval
+
+# Longer durations come from broken clocks, and longer routes from failed position fixes.
+LONGEST_TRIP = timedelta(hours=6)
+LONGEST_ROUTE_KM = 300
+
+
+def ride_at() -> Column:
+    """When the ride began, as far as its events tell."""
+    return F.coalesce("requested_at", "started_at", "completed_at")
+
+
+def ride_date() -> Column:
+    """The day that a ride is reported under."""
+    return F.to_date(ride_at())
+
+
+def completion_date() -> Column:
+    return F.to_date("completed_at")
+
+
+def is_completed() -> Column:
+    return F.isnotnull("completed_at")
+
+
+def final_fare() -> Column:
+    """The fare of a completed ride. On any other it is only a quote, and this is null."""
+    return F.when(is_completed(), F.col("fare"))
+
 
-# When the ride began, as far as its events tell.
-RIDE_AT = "coalesce(requested_at, started_at, completed_at)"
+def ride_status() -> Column:
+    return (
+        F.when(is_completed(), "completed")
+        .when(F.isnotnull("started_at"), "started")
+        .otherwise("requested")
+    )
 
-# The day that a ride is reported under.
-RIDE_DATE = f"date({RIDE_AT})"
 
-IS_COMPLETED = "completed_at IS NOT NULL"
+def is_trip() -> Column:
+    """Whether the ride was driven, with a believable duration."""
+    start, end = F.col("started_at"), F.col("completed_at")
+    return (end > start) & (end <= start + interval(LONGEST_TRIP))
 
-RIDE_STATUS = """
-    CASE WHEN completed_at IS NOT NULL THEN 'completed'
-         WHEN started_at IS NOT NULL THEN 'started'
-         ELSE 'requested' END"""
 
-# A trip is a ride with a believable duration; longer ones come from broken clocks.
-IS_TRIP = "(completed_at > started_at AND completed_at <= started_at + INTERVAL 6 HOURS)"
+@cache
+def has_route() -> Column:
+    return is_known("pickup") & is_known("dropoff")
 
-HAS_ROUTE = f"({is_known('pickup')} AND {is_known('dropoff')})"
 
-# Straight-line length of the route. Null if an end is unknown, or so far off that it must be a
-# failed position fix such as (0, 0).
-_STRAIGHT_KM = distance_km("pickup", "dropoff")
-ROUTE_KM = f"if({HAS_ROUTE} AND {_STRAIGHT_KM} < 300, {_STRAIGHT_KM}, NULL)"
+@cache
+def route_km() -> Column:
+    """The straight-line length of the route; null if it is unknown or not believable."""
+    straight = distance_km("pickup", "dropoff")
+    return F.when(has_route() & (straight < LONGEST_ROUTE_KM), straight)

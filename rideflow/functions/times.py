@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rideflow.functions import ColumnOrName
 
 MICROS_PER_SECOND = 1_000_000
 
-# A date as Spark prints it. Rows without a date form a day of their own.
-Day = str | None
+
+def micros(length: timedelta) -> int:
+    return length // timedelta(microseconds=1)
 
 
-def micros_between(start: str, end: str) -> str:
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def interval(length: timedelta) -> Column:
+    """A length of time, to add to a timestamp or take from it."""
+    return F.expr(f"INTERVAL {micros(length)} MICROSECONDS")
 
 
-def seconds_between(start: str, end: str) -> str:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from start to end in seconds, with fractions."""
-    return f"({micros_between(start, end)} / 1e6)"
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
-def week_start(instant: str) -> str:
+def week_start(instant: ColumnOrName) -> Column:
     """The Monday of the instant's week."""
-    return f"trunc(date({instant}), 'week')"
-
+    return F.trunc(F.to_date(instant), "week")
 
-def time_slot(instant: str, seconds: int) -> str:
-    """The number of the fixed-length slot, counted from 1970, that holds the instant."""
-    return f"floor(unix_seconds({instant}) / {seconds})"
 
+def month_start(instant: ColumnOrName) -> Column:
+    return F.trunc(F.to_date(instant), "month")
 
-def on_days(date: str, days: Iterable[Day]) -> str:
-    """Whether the date is one of the days.
 
-    Written as equalities because Spark turns ``date(instant) = day`` into a range that Parquet
-    can skip on, which it does not do for IN.
-    """
-    tests = [f"{date} IS NULL" if day is None else f"{date} = DATE '{day}'" for day in days]
-    return " OR ".join(tests) or "false"
+def time_slot(instant: ColumnOrName, length: timedelta) -> Column:
+    """The number of the slot of whole seconds, counted from 1970, that holds the instant."""
+    return F.floor(F.unix_seconds(instant) / length.total_seconds())

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rideflow.operators.joins import lookup
+from rideflow.operators.joins import KeySet, lookup
 from rideflow.operators.ranking import greatest_per_key
-from rideflow.operators.timeline import running_aggregates
+from rideflow.operators.running import earlier, running_aggregates
+from rideflow.sources.scratch import checkpoint
 
 # Up to this many versions of a key, comparing a row with each of them is cheaper than sorting.
-SHORT_HISTORY = 256
+SHORT_HISTORY = 64
 
 
 def join_as_of(
@@ -20,47 +22,60 @@ def join_as_of(
     key: str,
     at: str,
     since: str,
-    values: Mapping[str, str],
+    values: Mapping[str, Column],
     *,
-    tie: str = "0",
+    tie: str | None = None,
     short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
-    """Add ``values`` (name: SQL over versions) from the version in force; nulls without one.
+    """Add ``values``, computed from the version in force; nulls without one.
 
     In force is the version with the greatest ``since`` at or before the row's ``at``, then the
     greatest ``tie``. Every row comes back exactly once.
 
-    The longest history is measured first. If it is short, rows are joined with validity periods.
-    If not, that join would compare each row of a hot key with each of its versions, so both are
-    merged along the timeline instead.
+    Rows are normally joined with validity periods. For a key with a long history that would
+    compare each of its rows with each of its versions, so those are merged in time order instead.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in values.items())
-    history = versions.where(f"{key} IS NOT NULL AND {since} IS NOT NULL").selectExpr(
-        key, f"{since} AS _since", f"{tie} AS _tie", f"struct({fields}) AS _version"
+    history = versions.dropna(subset=[key, since]).select(
+        key,
+        F.col(since).alias("_since"),
+        F.col(tie or since).alias("_tie"),
+        F.struct(*(value.alias(name) for name, value in values.items())).alias("_version"),
     )
-    if history.groupBy(key).count().where(f"count > {short_history}").isEmpty():
-        matched = _join_periods(rows, history, key, at)
-    else:
-        matched = _merge_timelines(rows, history, key, at)
-    return matched.selectExpr(*rows.columns, "_version.*")
+    lengths = history.groupBy(key).count()
+    long_histories = KeySet(lengths.where(F.col("count") > short_history), key)
+    if long_histories.is_empty():
+        return _join_periods(rows, history, key, at)
+
+    marked = checkpoint(long_histories.mark(rows, "_is_long"))
+    needs_merge = F.col("_is_long") & F.isnotnull(at)
+    merged = _merge_in_time_order(
+        marked.where(needs_merge).drop("_is_long"), long_histories.keep(history), key, at
+    )
+    others = marked.where(~needs_merge).drop("_is_long")
+    return merged.union(_join_periods(others, long_histories.remove(history), key, at))
 
 
 def _join_periods(rows: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
-    until = f"lead(_since) OVER (PARTITION BY {key} ORDER BY _since, _tie) AS _until"
-    in_force = f"_since <= {at} AND (_until IS NULL OR {at} < _until)"
-    return lookup(rows, history.selectExpr("*", until), [key], where=in_force)
+    successor = F.lead("_since").over(Window.partitionBy(key).orderBy("_since", "_tie"))
+    time, until = F.col(at), F.col("_until")
+    in_force = (F.col("_since") <= time) & (until.isNull() | (time < until))
+    matched = lookup(rows, history.withColumn("_until", successor), [key], where=in_force)
+    return matched.selectExpr(*rows.columns, "_version.*")
 
 
-def _merge_timelines(rows: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
-    changes = greatest_per_key(history, [key, "_since"], ["_tie"]).selectExpr(
-        key, f"_since AS {at}", "false AS _asks", "struct(_since, _version) AS _change"
+def _merge_in_time_order(rows: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
+    # At equal times the change goes first. The rows' own numbers only let a crowd be split.
+    changes = greatest_per_key(history, [key, "_since"], ["_tie"]).select(
+        key,
+        F.col("_since").alias(at),
+        F.lit(-1).alias("_turn"),
+        F.struct("_since", "_version").alias("_change"),
     )
-    questions = rows.select(key, at).dropna().distinct().selectExpr("*", "true AS _asks")
-    answers = running_aggregates(
-        changes.unionByName(questions, allowMissingColumns=True),
+    numbered = rows.withColumn("_turn", F.monotonically_increasing_id())
+    timeline = running_aggregates(
+        numbered.unionByName(changes, allowMissingColumns=True),
         [key],
-        at,
-        ties=["_asks"],
-        earlier={"_last": ("max", "_change")},
+        [at, "_turn"],
+        _last=earlier(F.max, F.col("_change")),
     )
-    return lookup(rows, answers.where("_asks").selectExpr(key, at, "_last._version"), [key, at])
+    return timeline.where("_change IS NULL").selectExpr(*rows.columns, "_last._version.*")

@@ -6,9 +6,11 @@ Filters", 2007). Building is then an aggregate by word, and a test is one lookup
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
 from rideflow.operators.joins import lookup
 
 # Two bytes per value, for which about 0.5% of absent values test positive.
@@ -18,25 +20,32 @@ BITS_PER_VALUE = 6
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
     """The filter of a column's values: ``word_no``, its ``bits``, and the size in ``words``."""
-    (values,) = rows.selectExpr(f"approx_count_distinct({column})").first()
+    (values,) = rows.agg(F.approx_count_distinct(column)).first()
     words = values // VALUES_PER_WORD + 1
-    return rows.groupBy(*named(word_no=_word_no(column, words))).agg(
-        *named(bits=f"bit_or({_bits(column)})", words=f"{words}L")
+    return rows.groupBy(_word_no(column, words).alias("word_no")).agg(
+        F.bit_or(_bits(column)).alias("bits"), F.lit(words).cast("bigint").alias("words")
     )
 
 
-def might_contain(rows: DataFrame, column: str, bloom: DataFrame, result: str) -> DataFrame:
+def might_contain(rows: DataFrame, column: str, bloom: DataFrame, flag: str) -> DataFrame:
     """Add a flag that is true for every value in the filter, and for few others."""
     (words,) = bloom.select("words").first() or (1,)
-    probes = rows.selectExpr("*", f"{_word_no(column, words)} AS word_no")
-    found = lookup(probes, bloom.select("word_no", "bits"), ["word_no"])
-    return found.selectExpr(*rows.columns, f"({_bits(column)} & ~bits) <=> 0 AS {result}")
+    probes = rows.withColumn("word_no", _word_no(column, words))
+    unset_bits = _bits(column).bitwiseAND(F.bitwise_not("bits"))
+    return (
+        lookup(probes, bloom.select("word_no", "bits"), ["word_no"])
+        .withColumn(flag, unset_bits.eqNullSafe(0))
+        .drop("word_no", "bits")
+    )
 
 
-def _word_no(column: str, words: int) -> str:
-    return f"pmod(xxhash64({column}), {words}L)"
+def _word_no(column: str, words: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(words))
 
 
-def _bits(column: str) -> str:
-    places = (f"shiftright(xxhash64(1, {column}), {6 * n}) & 63" for n in range(BITS_PER_VALUE))
-    return "(" + " | ".join(f"shiftleft(1L, int({place}))" for place in places) + ")"
+def _bits(column: str) -> Column:
+    """A word with the value's bits set. Each six bits of a second hash name one of them."""
+    second_hash, one = F.xxhash64(F.lit(1), column), F.lit(1).cast("bigint")
+    places = (F.shiftright(second_hash, 6 * n).bitwiseAND(63) for n in range(BITS_PER_VALUE))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

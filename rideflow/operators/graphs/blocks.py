@@ -1,0 +1,33 @@
+"""Cut a graph into blocks of edges that each fit one task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rideflow.sources.scratch import checkpoint, checkpoint_and_measure
+
+EDGES_PER_BLOCK = 1_000_000
+
+
+def in_blocks(edges: DataFrame, order: Sequence[str], edges_per_block: int) -> DataFrame:
+    """Add ``block``. Blocks are ranges, which keeps nodes with similar names together."""
+    edges, count = checkpoint_and_measure(edges, F.count("*"))
+    ranges = edges.repartitionByRange(max(1, math.ceil(count / edges_per_block)), *order)
+    return checkpoint(ranges.withColumn("block", F.spark_partition_id()))
+
+
+def home_blocks(blocks: DataFrame) -> DataFrame:
+    """Per ``node`` with edges leaving it, the ``home`` block that has them."""
+    return blocks.selectExpr("source AS node", "block AS home").distinct()
+
+
+def numbered(edges: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """A block's nodes in order, and its edges' ends as positions among them."""
+    positions, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]), sort=True)
+    return nodes, positions[: len(edges)], positions[len(edges) :]

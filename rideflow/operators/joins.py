@@ -1,16 +1,21 @@
-"""Joins of many rows against one row, or a few, per key.
-
-None of them forces a broadcast: Spark broadcasts a side that it finds small enough, and
-otherwise shuffles and splits the partitions of hot keys.
-"""
+"""Joins of many rows, in which a key may be hot, against one row or a few per key."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rideflow.functions.choices import all_of
+from rideflow.functions.numbers import total
+from rideflow.sources.scratch import checkpoint_and_measure
+
+# The largest set of keys that is broadcast, and what a key takes in memory beyond its text.
+BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY = 64
+
 _MORE_THAN_ANY_SHUFFLE = 2**24
 
 
@@ -21,35 +26,66 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    where: str = "true",
+    where: Column | None = None,
 ) -> DataFrame:
-    """Join rows, in which a key may be hot, with a table that has few rows per key.
+    """Join rows with a table that has few rows per key, without leaving a hot key in one task.
+
+    Spark broadcasts that table if it finds it small enough, and otherwise shuffles both sides
+    and splits the partitions of hot keys. It can only split them if both sides come straight
+    from a shuffle, which a side that was just aggregated by the same key does not. Coalescing to
+    more partitions than there are moves no data, but makes Spark shuffle that side for the join.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    other = per_key.withColumnsRenamed(renamed).coalesce(_MORE_THAN_ANY_SHUFFLE)
+    pairs = [(F.col(key), F.col(other_key)) for key, other_key in renamed.items()]
+    tests = [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]
+    condition = all_of(tests if where is None else [*tests, where])
+    return rows.join(other, condition, how).drop(*renamed.values())
+
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A side
-    that was just aggregated by the same key does not, so the hot key would stay in one task.
-    Coalescing to more partitions than there are moves no data, but makes Spark forget that
-    side's partitioning and shuffle it for the join.
+class KeySet:
+    """The distinct keys of some rows, for picking other rows by. Null is a key like any other.
+
+    The keys are computed once, when they are first needed, and measured. A small set is then
+    broadcast, so that the rows being picked from are not shuffled at all; a large one is joined
+    by shuffle. Left to itself, Spark would learn the size only after shuffling both sides.
     """
-    other = per_key.withColumnsRenamed({key: f"_other_{key}" for key in keys})
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join([*(f"{key} {equals} _other_{key}" for key in keys), f"({where})"])
-    joined = rows.join(other.coalesce(_MORE_THAN_ANY_SHUFFLE), F.expr(condition), how)
-    return joined.drop(*(f"_other_{key}" for key in keys))
 
+    def __init__(self, rows: DataFrame, *columns: str, broadcast_bytes: int = BROADCAST_BYTES):
+        self.columns = columns
+        self._source = rows
+        self._broadcast_bytes = broadcast_bytes
+        self._keys_and_size: tuple[DataFrame, int] | None = None
+        self._first_use = threading.Lock()
+
+    def is_empty(self) -> bool:
+        _, size = self._measured()
+        return size == 0
 
-def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in the other table. Null is a key like any other."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return lookup(rows, self._distinct(), self.columns, "left_semi", match_nulls=True)
 
+    def remove(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return lookup(rows, self._distinct(), self.columns, "left_anti", match_nulls=True)
 
-def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in the other table. Null is a key like any other."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All rows, with a flag that tells whether their key is in the set."""
+        members = self._distinct().withColumn(flag, F.lit(True))
+        marked = lookup(rows, members, self.columns, match_nulls=True)
+        return marked.withColumn(flag, F.isnotnull(flag))
 
+    def _distinct(self) -> DataFrame:
+        keys, size = self._measured()
+        if size == 0:
+            return keys.limit(0)
+        return F.broadcast(keys) if size <= self._broadcast_bytes else keys
 
-def differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that are in only one of two sets of distinct rows; ``is_new`` tells in which."""
-    columns = after.columns
-    both = before.selectExpr(*columns, "-1 AS _side").union(after.selectExpr(*columns, "1"))
-    balance = both.groupBy(*columns).agg(F.expr("sum(_side) AS _side"))
-    return balance.where("_side != 0").selectExpr(*columns, "_side > 0 AS is_new")
+    def _measured(self) -> tuple[DataFrame, int]:
+        with self._first_use:
+            if self._keys_and_size is None:
+                size = total(F.octet_length(F.concat_ws("", *self.columns)) + _BYTES_PER_KEY)
+                distinct = self._source.select(*self.columns).distinct()
+                self._keys_and_size = checkpoint_and_measure(distinct, size)
+        return self._keys_and_size

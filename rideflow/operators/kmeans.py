@@ -1,62 +1,131 @@
-"""Lloyd's k-means in the plane, for any number of groups at once."""
+"""Lloyd's k-means in the plane, for any number of groups at once.
+
+Points and centres have the group's key, ``y`` and ``x``. No step raises a group's squared error,
+so it ends at most at that of the seeds.
+"""
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
 from rideflow.operators.joins import lookup
-from rideflow.sources.scratch import LoopState
+from rideflow.sources.scratch import LoopState, checkpoint
+
+# Tasks get the solver as code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The largest summary of one group that a task works on.
+CELLS_PER_TASK = 500_000
+
+_CELLS_PER_TOLERANCE = 2
 
 
 def settle_centres(
-    points: DataFrame, seeds: DataFrame, key: str, most_centres: int, tolerance: float
+    points: DataFrame,
+    seeds: DataFrame,
+    key: str,
+    most_centres: int,
+    tolerance: float,
+    cells_per_task: int = CELLS_PER_TASK,
 ) -> DataFrame:
     """Move each group's centres until each lies within the tolerance of its points' mean.
 
-    Points and seeds have the key, ``y`` and ``x``; a group has at most ``most_centres`` seeds.
-    Returns the centres, numbered by y and x, with the ``points`` nearest to each; a tie goes to
-    the lower number. No pass raises a group's squared error, so it ends at most at the seeds'.
+    A group has at most ``most_centres`` seeds. Returns the centres, numbered by y and x, with
+    the ``points`` nearest to each; a tie goes to the lower number.
 
-    A pass is one lookup and one partial aggregate over the points of the unsettled groups, so a
-    large group is spread over as many tasks as it needs.
+    The many small moves are made on a grid summary of each group. Passes over the points
+    themselves then check the result, and finish the groups that it does not hold for. Such a
+    pass is one lookup and one partial aggregate, so a large group is spread over many tasks.
     """
+    seeded = checkpoint(
+        seeds.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("y", "x"))).alias("centres"))
+    )
+    cell_size = tolerance / _CELLS_PER_TOLERANCE
+    start = _head_start(points, seeded, key, most_centres, cell_size, cells_per_task)
     state = LoopState()
-    start = seeds.groupBy(key).agg(*named(centres="sort_array(collect_list(struct(y, x)))"))
-    groups = state.advance(_assign(points, start, key, most_centres, tolerance))
-    while not groups.where("NOT is_settled").isEmpty():
-        moved = groups.where("NOT is_settled").selectExpr(key, "sort_array(means) AS centres")
-        assigned = _assign(points, moved, key, most_centres, tolerance)
-        groups = state.advance(groups.where("is_settled").unionByName(assigned))
-    return groups.selectExpr(key, "sizes", "posexplode(centres)").selectExpr(
+    groups = state.advance(_one_pass(points, start, key, most_centres))
+    is_settled = F.col("largest_move") <= tolerance
+    while not groups.where(~is_settled).isEmpty():
+        moved = groups.where(~is_settled).select(key, F.sort_array("means").alias("centres"))
+        assigned = _one_pass(points, moved, key, most_centres)
+        groups = state.advance(groups.where(is_settled).unionByName(assigned))
+    return groups.select(key, "sizes", F.posexplode("centres")).selectExpr(
         key, "pos + 1 AS centre_no", "col.*", "sizes[pos] AS points"
     )
 
 
-def _assign(
-    points: DataFrame, groups: DataFrame, key: str, most_centres: int, tolerance: float
-) -> DataFrame:
-    """Per group: its centres, and the number and the mean of the points nearest to each."""
-    squares = ", ".join(
-        f"pow(y - get(centres, {n}).y, 2) + pow(x - get(centres, {n}).x, 2)"
-        for n in range(most_centres)
-    )
-    nearest = (
+def _with_nearest(points: DataFrame, groups: DataFrame, key: str, most_centres: int) -> DataFrame:
+    """Give each point the position of the nearest among its group's ``centres``."""
+    y, x = F.col("y"), F.col("x")
+    centres = [F.get("centres", n) for n in range(most_centres)]
+    squares = F.array(*(F.pow(y - c["y"], 2) + F.pow(x - c["x"], 2) for c in centres))
+    return (
         lookup(points, groups, [key], "inner")
-        .selectExpr("*", f"array({squares}) AS squares")
+        .withColumn("squares", squares)
         .selectExpr(key, "y", "x", "array_position(squares, array_min(squares)) - 1 AS nearest")
     )
 
-    def per_centre(aggregate: str) -> str:
-        listed = (f"{aggregate} FILTER (WHERE nearest = {n})" for n in range(most_centres))
-        return f"array({', '.join(listed)})"
 
-    sums = named(sizes=per_centre("count(*)"), ys=per_centre("avg(y)"), xs=per_centre("avg(x)"))
+def _one_pass(points: DataFrame, groups: DataFrame, key: str, most_centres: int) -> DataFrame:
+    """Per group: its centres, and the number and the mean of the points nearest to each."""
+    members = [F.col("nearest") == n for n in range(most_centres)]
+    y, x = F.col("y"), F.col("x")
+    means = (
+        F.struct(F.avg(F.when(is_member, y)).alias("y"), F.avg(F.when(is_member, x)).alias("x"))
+        for is_member in members
+    )
+    found = (
+        _with_nearest(points, groups, key, most_centres)
+        .groupBy(key)
+        .agg(F.array(*map(F.count_if, members)).alias("sizes"), F.array(*means).alias("means"))
+    )
     # A centre without points stays where it is.
-    means = "transform(centres, (c, n) -> struct(nvl(ys[n], c.y) AS y, nvl(xs[n], c.x) AS x))"
-    shift = "array_max(zip_with(centres, means, (c, m) -> hypot(c.y - m.y, c.x - m.x)))"
+    targets = F.expr("transform(centres, (centre, n) -> if(sizes[n] > 0, means[n], centre))")
+    moves = F.zip_with("centres", "means", lambda a, b: F.hypot(a["y"] - b["y"], a["x"] - b["x"]))
     return (
-        groups.join(nearest.groupBy(key).agg(*sums), key)
-        .selectExpr(key, "centres", "sizes", f"{means} AS means")
-        .selectExpr("*", f"{shift} <= {tolerance} AS is_settled")
+        groups.join(found, key)
+        .withColumn("means", targets)
+        .withColumn("largest_move", F.array_max(moves))
     )
+
+
+def _head_start(
+    points: DataFrame,
+    seeded: DataFrame,
+    key: str,
+    most_centres: int,
+    cell_size: float,
+    cells_per_task: int,
+) -> DataFrame:
+    """The centres that settle each group's grid summary; the seeds where that is too large."""
+    cell = [F.floor(F.col(axis) / cell_size).alias(f"cell_{axis}") for axis in ("y", "x")]
+    # Cells are divided by their points' nearest seed, so the first move is the exact one.
+    cells = checkpoint(
+        _with_nearest(points, seeded, key, most_centres)
+        .groupBy(key, "nearest", *cell)
+        .agg(F.count("*").alias("weight"), F.avg("y").alias("y"), F.avg("x").alias("x"))
+    )
+    fitting = cells.groupBy(key).count().where(F.col("count") <= cells_per_task)
+    summaries = lookup(cells, fitting, [key], "left_semi")
+    paired = summaries.groupBy(key).cogroup(seeded.groupBy(key))
+    return checkpoint(paired.applyInPandas(_settle_summary, seeded.schema))
+
+
+def _settle_summary(cells: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+    centres = np.array([(centre["y"], centre["x"]) for centre in group["centres"].iloc[0]])
+    places, weight = cells[["y", "x"]].to_numpy(), cells["weight"].to_numpy()
+    nearest, error = cells["nearest"].to_numpy(), np.inf
+    while True:
+        for centre in np.unique(nearest):
+            own = nearest == centre
+            centres[centre] = np.average(places[own], axis=0, weights=weight[own])
+        squares = ((places[:, None] - centres) ** 2).sum(axis=2)
+        nearest, error, before = squares.argmin(axis=1), squares.min(axis=1) @ weight, error
+        if error >= before:
+            return group.assign(centres=[[{"y": y, "x": x} for y, x in sorted(centres.tolist())]])

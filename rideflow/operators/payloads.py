@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rideflow.event_schema import ALL_FIELDS, LOCATION_PARTS, Kind, kind_of
-from rideflow.functions.columns import evaluate_once
 from rideflow.functions.json_values import (
     as_number,
     as_timestamp,
@@ -15,50 +16,71 @@ from rideflow.functions.json_values import (
     object_fields,
     parse_object,
 )
-
-_READERS = {
-    Kind.NUMBER: as_number,
-    Kind.TIMESTAMP: as_timestamp,
-    Kind.LOCATION: lambda text: parse_object(text, LOCATION_PARTS),
-}
+from rideflow.operators.frames import evaluate_once
 
 
 def read_fields(rows: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
-    """Parse ``raw_payload`` once and add its named fields.
+    """Parse ``raw_payload`` once, so that ``sent``, ``typed`` and ``missing`` can be used.
 
-    The struct ``sent`` has each field as text, and is null if the payload is not a JSON object.
-    ``typed`` and ``missing`` name the further columns; Spark prunes those that go unused. A
-    location may be sent as an object or as a string that holds one; as text they look the same.
+    Spark prunes whichever of those columns go unused.
     """
-    parsed = rows.selectExpr("*", f"{parse_object('raw_payload', fields)} AS _parsed")
+    parsed = rows.withColumn("_parsed", parse_object(F.col("raw_payload"), fields))
     converted = [field for field in fields if kind_of(field) is not Kind.TEXT]
+    locations = [field for field in fields if kind_of(field) is Kind.LOCATION]
     return (
-        evaluate_once(parsed, "sent", object_fields("_parsed"))
-        .selectExpr(
-            "*",
-            *(f"{is_missing(f'sent.{field}')} AS {missing(field)}" for field in fields),
-            *(f"{_READERS[kind_of(field)](f'sent.{field}')} AS _{field}" for field in converted),
-        )
-        .selectExpr("*", *(f"{_finished(field)} AS {typed(field)}" for field in converted))
-        .drop("_parsed", *(f"_{field}" for field in converted))
+        evaluate_once(parsed, "sent", object_fields(F.col("_parsed")))
+        .select("*", *map(_missing_flag, fields), *map(_conversion, converted))
+        .withColumns({f"typed_{field}": _location_parts(field) for field in locations})
+        .drop("_parsed")
     )
 
 
-def typed(field: str) -> str:
-    """The column with the field read as its kind; null where it cannot be read so."""
-    return f"sent.{field}" if kind_of(field) is Kind.TEXT else f"typed_{field}"
+def is_object() -> Column:
+    """Whether the payload is one JSON object. If it is not, all its fields are null."""
+    return F.isnotnull("sent")
+
+
+@cache
+def sent(field: str) -> Column:
+    """The field as text: a string's content, and any other value as compact JSON."""
+    return F.col(f"sent.{field}")
+
+
+@cache
+def typed(field: str) -> Column:
+    """The field read as its kind; null where it cannot be read so."""
+    return sent(field) if kind_of(field) is Kind.TEXT else F.col(f"typed_{field}")
 
 
-def missing(field: str) -> str:
-    """The column that tells whether the field is absent, null or blank."""
-    return f"missing_{field}"
+@cache
+def missing(field: str) -> Column:
+    """Whether the field is absent, null or blank."""
+    return F.col(f"missing_{field}")
 
 
-def _finished(field: str) -> str:
-    if kind_of(field) is not Kind.LOCATION:
-        return f"_{field}"
-    parts = object_fields(f"_{field}")
-    return f"""struct(
-        {as_number(f"{parts}.latitude")} AS latitude,
-        {as_number(f"{parts}.longitude")} AS longitude,
-        {parts}.address AS address)"""
+@cache
+def _missing_flag(field: str) -> Column:
+    return is_missing(sent(field)).alias(f"missing_{field}")
+
+
+@cache
+def _conversion(field: str) -> Column:
+    match kind_of(field):
+        case Kind.NUMBER:
+            value = as_number(sent(field))
+        case Kind.TIMESTAMP:
+            value = as_timestamp(sent(field))
+        case _:
+            # A location is an object or a string that holds one. As text they look the same.
+            value = parse_object(sent(field), LOCATION_PARTS)
+    return value.alias(f"typed_{field}")
+
+
+@cache
+def _location_parts(field: str) -> Column:
+    parts = object_fields(typed(field))
+    return F.struct(
+        as_number(parts["latitude"]).alias("latitude"),
+        as_number(parts["longitude"]).alias("longitude"),
+        parts["address"].alias("address"),
+    )

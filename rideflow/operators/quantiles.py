@@ -1,72 +1,95 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` gathers all values of a group in one task. Here histograms narrow down
-where each wanted rank lies, so only bucket counts are ever brought together.
+where each wanted rank lies, so only bucket counts are ever brought together. A search for one
+rank is a row: it holds the range ``_low`` to ``_high`` and the ``_rank`` within that range, and
+is over when the range is a single value. Two passes over the rows normally suffice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
+from rideflow.functions.numbers import whole_quotient
 from rideflow.operators.joins import lookup
-from rideflow.sources.scratch import checkpoint
-
-# Keeps the order of values, and gives at most 2 * 64 * 64 buckets for all of bigint.
-_COARSE_BUCKET = "bigint(signum(_value) * floor(64 * log2(1 + abs(double(_value)))))"
+from rideflow.sources.scratch import checkpoint_and_measure
 
 MAX_SLICES = 2**18
 
+# The first histogram is logarithmic, with at most 2 * 64 * 64 buckets for all of bigint.
+_BUCKETS_PER_DOUBLING = 64
+
+_IS_OPEN = "_low < _high"
+
 
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    *,
-    interpolate: bool = True,
     max_slices: int = MAX_SLICES,
 ) -> DataFrame:
     """One row per group with non-null values of the integer ``value``, one column per quantile.
 
-    Quantile p lies at position p * (n - 1), counted from 0. Between two values it is
-    interpolated linearly or, without ``interpolate``, the lower one is taken.
+    Quantile p lies at position p * (n - 1), counted from 0, and is interpolated linearly.
     """
-    values = (
-        rows.selectExpr(*keys, f"bigint({value}) AS _value")
-        .where("_value IS NOT NULL")
-        .selectExpr("*", f"{_COARSE_BUCKET} AS _bucket")
+    magnitude = F.floor(F.log2(F.abs(F.col(value).cast("double")) + 1) * _BUCKETS_PER_DOUBLING)
+    values = rows.dropna(subset=[value]).select(
+        *keys,
+        F.col(value).alias("_value"),
+        (F.signum(value) * magnitude).cast("bigint").alias("_bucket"),
     )
-    sides = "array(false, true)" if interpolate else "array(false)"
-    searches = (
-        _histogram(values, keys, "_bucket")
-        .selectExpr("*", f"sum(_count) OVER (PARTITION BY {', '.join(keys)}) AS _size")
-        .selectExpr("*", f"explode(array({', '.join(f'{p}D' for p in quantiles.values())})) AS _p")
-        .selectExpr("*", "_p * (_size - 1) AS _position", f"explode({sides}) AS _is_upper")
-        .selectExpr("*", "if(_is_upper, ceil(_position), floor(_position)) AS _rank")
+    search = [*keys, "_bucket", "_share", "_position", "_is_upper"]
+    wanted = _wanted_ranks(_histogram(values, keys, "_bucket"), keys, list(quantiles.values()))
+    count_open = F.count_if(F.expr(_IS_OPEN))
+    searches, still_open = checkpoint_and_measure(_holding_rank(wanted, search), count_open)
+    while still_open:
+        narrowed = _narrow(values, searches.where(_IS_OPEN), keys, search, max_slices)
+        finished = searches.where("_low = _high")
+        searches, still_open = checkpoint_and_measure(finished.union(narrowed), count_open)
+    return searches.groupBy(*keys).agg(
+        *(_interpolated(share).alias(name) for name, share in quantiles.items())
     )
-    search = [*keys, "_bucket", "_p", "_position", "_is_upper"]
-    searches = checkpoint(_holding_rank(searches, search))
-    while not searches.where("_low < _high").isEmpty():
-        narrowed = _narrow(values, searches.where("_low < _high"), keys, search, max_slices)
-        searches = checkpoint(searches.where("_low = _high").unionByName(narrowed))
 
-    def quantile(p: float) -> str:
-        lower = f"min(_low) FILTER (WHERE _p = {p}D)"
-        upper = f"max(_low) FILTER (WHERE _p = {p}D)"
-        share = f"max(_position % 1) FILTER (WHERE _p = {p}D)"
-        return f"{lower} + (double({upper}) - {lower}) * {share}" if interpolate else lower
 
-    return searches.groupBy(*keys).agg(*named(**{n: quantile(p) for n, p in quantiles.items()}))
+def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's middle value, the lower of two, for a column with few different values."""
+    group = Window.partitionBy(*keys)
+    return (
+        rows.groupBy(*keys, value)
+        .count()
+        .withColumn("_up_to", F.sum("count").over(group.orderBy(value)))
+        .withColumn("_size", F.sum("count").over(group))
+        .where("2 * _up_to >= _size")
+        .groupBy(*keys)
+        .agg(F.min(value).alias(value))
+    )
 
 
 def _histogram(values: DataFrame, group: Sequence[str], bucket: str) -> DataFrame:
     """Count and range of each bucket, and how many of the group's values lie below it."""
-    counts = named(_count="count(*)", _low="min(_value)", _high="max(_value)")
-    up_to = f"sum(_count) OVER (PARTITION BY {', '.join(group)} ORDER BY {bucket})"
-    return values.groupBy(*group, bucket).agg(*counts).selectExpr("*", f"{up_to} - _count AS _below")
+    buckets = values.groupBy(*group, bucket).agg(
+        F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
+    up_to = F.sum("_count").over(Window.partitionBy(*group).orderBy(bucket))
+    return buckets.withColumn("_below", up_to - F.col("_count"))
+
+
+def _wanted_ranks(histogram: DataFrame, keys: Sequence[str], shares: list[float]) -> DataFrame:
+    """Pair every bucket with the ranks just below and just above each quantile's position."""
+    position = F.col("_position")
+    return (
+        histogram.withColumn("_size", F.sum("_count").over(Window.partitionBy(*keys)))
+        .withColumn("_share", F.explode(F.lit(shares)))
+        .withColumn("_position", F.col("_share") * (F.col("_size") - 1))
+        .withColumn("_is_upper", F.explode(F.lit([False, True])))
+        .withColumn(
+            "_rank", F.when(F.col("_is_upper"), F.ceil(position)).otherwise(F.floor(position))
+        )
+    )
 
 
 def _holding_rank(histogram: DataFrame, search: Sequence[str]) -> DataFrame:
@@ -84,8 +107,18 @@ def _narrow(
     max_slices: int,
 ) -> DataFrame:
     """Cut each range into at most ``max_slices`` slices: its single values, if they are so few."""
-    inside = "_value BETWEEN _low AND _high"
-    candidates = lookup(values, searches, [*keys, "_bucket"], "inner", match_nulls=True, where=inside)
-    width = f"if(_count <= {max_slices}, 1, (_high - _low) DIV {max_slices} + 1)"
-    sliced = candidates.selectExpr(*search, "_rank", "_value", f"(_value - _low) DIV {width} AS _slice")
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    inside = value.between(low, high)
+    bucket = [*keys, "_bucket"]
+    candidates = lookup(values, searches, bucket, "inner", match_nulls=True, where=inside)
+    even_width = whole_quotient(high - low, max_slices) + 1
+    width = F.when(F.col("_count") <= max_slices, 1).otherwise(even_width)
+    sliced = candidates.withColumn("_slice", whole_quotient(value - low, width))
     return _holding_rank(_histogram(sliced, [*search, "_rank"], "_slice"), search)
+
+
+def _interpolated(share: float) -> Column:
+    is_own = F.col("_share") == share
+    found = F.when(is_own, F.col("_low")).cast("double")
+    fraction = F.max(F.when(is_own, F.col("_position") % 1))
+    return F.min(found) + (F.max(found) - F.min(found)) * fraction

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
+from rideflow.functions import ColumnOrName
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Per key the whole row that is greatest in ``order``, null being lowest.
 
@@ -19,18 +20,20 @@ def greatest_per_key(
     over all rows of the key.
     """
     rest = [column for column in rows.columns if column not in (*keys, *order, *totals)]
-    greatest = f"max(struct({', '.join([*order, *rest])}))"
-    reduced = rows.groupBy(*keys).agg(*named(_greatest=greatest, **totals))
-    return reduced.selectExpr(*keys, "_greatest.*", *totals)
+    reduced = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order, *rest)).alias("_greatest"),
+        *(value.alias(name) for name, value in totals.items()),
+    )
+    return reduced.select(*keys, "_greatest.*", *totals)
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: str, count: int, rank_column: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
-    """The first ``count`` rows of each key in the given SQL order, numbered from 1.
+    """The first ``count`` rows of each key in the given order, numbered from 1 in ``rank``.
 
     For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) Spark applies the
     limit before the shuffle too, so each task sends at most ``count`` rows per key.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{rank} AS {rank_column}").where(f"{rank_column} <= {count}")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= count)

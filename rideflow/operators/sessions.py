@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from rideflow.functions.columns import named
-from rideflow.functions.times import time_slot
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from rideflow.functions.times import interval, time_slot
 
-def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap_seconds: int) -> DataFrame:
+
+def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
     """Merge a key's spans unless more than the gap lies between them; sum all other columns.
 
     Sessions are spans themselves, so stored ones can be merged with new rows. Spans that start
     in the same slot of one gap's length always belong together, and are combined before the
     shuffle. The window therefore sees one row per slot, however many rows the key has.
     """
-    counts = [column for column in spans.columns if column not in (key, start, end)]
-    combined = named(
-        **{start: f"min({start})", end: f"max({end})"}, **{c: f"sum({c})" for c in counts}
-    )
-    timeline = f"PARTITION BY {key} ORDER BY {start} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    reach = f"max({end}) OVER ({timeline} 1 PRECEDING) + INTERVAL {gap_seconds} SECONDS"
+    amounts = [column for column in spans.columns if column not in (key, start, end)]
+    combined = [
+        F.min(start).alias(start),
+        F.max(end).alias(end),
+        *(F.sum(amount).alias(amount) for amount in amounts),
+    ]
+    in_order = Window.partitionBy(key).orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + interval(gap)
     return (
-        spans.groupBy(key, *named(_slot=time_slot(start, gap_seconds)))
+        spans.groupBy(key, time_slot(start, gap))
         .agg(*combined)
-        .selectExpr("*", f"if({start} <= {reach}, 0, 1) AS _opens")
-        .selectExpr("*", f"sum(_opens) OVER ({timeline} CURRENT ROW) AS _session")
+        .withColumn("_opens_session", F.when(F.col(start) <= reach, 0).otherwise(1))
+        .withColumn("_session", F.sum("_opens_session").over(in_order))
         .groupBy(key, "_session")
         .agg(*combined)
         .drop("_session")

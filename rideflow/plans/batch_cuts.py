@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -20,12 +21,14 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import evaluate_once, named
 from rideflow.functions.json_values import is_json_object
-from rideflow.functions.times import MICROS_PER_SECOND, time_slot
+from rideflow.functions.numbers import whole_quotient
+from rideflow.functions.times import micros, time_slot
+from rideflow.operators.frames import evaluate_once
 from rideflow.operators.joins import lookup
-from rideflow.operators.numbering import sums_ahead
+from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.sources.scratch import checkpoint
 
 # Tasks get the walk as code, so executors need no copy of the package.
@@ -35,79 +38,88 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_SIZE = 100
 FLUSH_INTERVAL_SECONDS = 60
 
+_SLOT = ("connection_id", "slot")
+
 # What the walk finds per slot: its first ``carried`` messages join batch ``batch_no``, which is
 # due at ``due``. Then come ``alone`` messages (0 or 1) flushed on arrival, and then full batches,
 # with a remainder that is due at ``next_due``. Times are in microseconds.
-_PLAN_COLUMNS = ("connection_id", "slot", "batch_no", "carried", "due", "alone", "next_due")
+_CUT_COLUMNS = (*_SLOT, "batch_no", "carried", "due", "alone", "next_due")
 
 
 def batch_cuts(
     messages: DataFrame, size: int = BATCH_SIZE, interval_seconds: int = FLUSH_INTERVAL_SECONDS
 ) -> DataFrame:
     """One row per batch of the messages that are JSON objects, with when and why it is flushed."""
-    objects = evaluate_once(messages, "is_object", is_json_object("raw_message")).where("is_object")
-    arrivals = objects.selectExpr(
-        "connection_id",
-        "message_id",
-        "unix_micros(received_at) AS time",
-        f"{time_slot('received_at', interval_seconds)} AS slot",
-    )
-    slot = ["connection_id", "slot"]
-    numbered = sums_ahead(checkpoint(arrivals), ["connection_id", "time", "message_id"], ahead="1")
-    extents = numbered.groupBy(*slot).agg(*named(slot_start="min(ahead)", count="count(*)"))
-    placed = checkpoint(
-        lookup(numbered, extents, slot, "inner").selectExpr(
-            *arrivals.columns, "count", "ahead - slot_start AS place"
-        )
-    )
-    summaries = placed.groupBy(*slot).agg(
-        *named(
-            count="count(*)",
-            head=f"sort_array(collect_list(time) FILTER (WHERE place < {size}))",
-            tail=f"sort_array(collect_list(time) FILTER (WHERE place >= count - {size}))",
-        )
+    interval = timedelta(seconds=interval_seconds)
+    arrivals = checkpoint(_placed_in_slots(messages, interval))
+    assigned = _assigned_to_batches(arrivals, _cuts_per_slot(arrivals, size, interval), size)
+    message, is_full = F.struct("time", "message_id"), F.count("*") == size
+    flushed_at = F.when(is_full, F.max("time")).otherwise(F.max("due"))
+    return assigned.groupBy("connection_id", "batch_no").agg(
+        F.count("*").alias("event_count"),
+        F.min(message)["message_id"].alias("first_message_id"),
+        F.max(message)["message_id"].alias("last_message_id"),
+        F.timestamp_micros(flushed_at).alias("flushed_at"),
+        F.when(is_full, "size").otherwise("time").alias("reason"),
     )
-    plans = (
-        summaries.repartition("connection_id")
-        .sortWithinPartitions(*slot)
-        .mapInArrow(
-            partial(_plan_partition, size=size, interval=interval_seconds * MICROS_PER_SECOND),
-            ", ".join(f"{column} bigint" for column in _PLAN_COLUMNS),
+
+
+def _placed_in_slots(messages: DataFrame, interval: timedelta) -> DataFrame:
+    """Each counted message with how many are ``ahead`` of it and ``behind`` it in its slot."""
+    arrivals = (
+        evaluate_once(messages, "is_object", is_json_object(F.col("raw_message")))
+        .where("is_object")
+        .select(
+            "connection_id",
+            time_slot("received_at", interval).alias("slot"),
+            F.unix_micros("received_at").alias("time"),
+            "message_id",
         )
     )
-    assigned = lookup(placed, plans, slot, "inner").selectExpr(
-        "connection_id",
-        "struct(time, message_id) AS message",
-        f"""CASE WHEN place < carried THEN batch_no
-                 WHEN place < carried + alone THEN batch_no + 1
-                 ELSE batch_no + 1 + alone + (place - carried - alone) DIV {size}
-            END AS batch_no""",
-        """CASE WHEN place < carried THEN due WHEN place < carried + alone THEN time
-                ELSE next_due END AS due""",
+    return running_aggregates(
+        checkpoint(arrivals),
+        _SLOT,
+        ["time", "message_id"],
+        ahead=earlier(F.sum, F.lit(1)),
+        behind=later(F.sum, F.lit(1)),
+    ).fillna(0, ["ahead", "behind"])
+
+
+def _cuts_per_slot(arrivals: DataFrame, size: int, interval: timedelta) -> DataFrame:
+    time = F.col("time")
+    summaries = arrivals.groupBy(*_SLOT).agg(
+        F.count("*").alias("count"),
+        F.sort_array(F.collect_list(F.when(F.col("ahead") < size, time))).alias("head"),
+        F.sort_array(F.collect_list(F.when(F.col("behind") < size, time))).alias("tail"),
     )
-    return assigned.groupBy("connection_id", "batch_no").agg(
-        *named(
-            event_count="count(*)",
-            first_message_id="min(message).message_id",
-            last_message_id="max(message).message_id",
-            flushed_at=f"timestamp_micros(if(count(*) = {size}, max(message).time, max(due)))",
-            reason=f"if(count(*) = {size}, 'size', 'time')",
-        )
+    in_order = summaries.repartition("connection_id").sortWithinPartitions(*_SLOT)
+    walk = partial(_walk_connections, size=size, interval=micros(interval))
+    return in_order.mapInArrow(walk, ", ".join(f"{column} bigint" for column in _CUT_COLUMNS))
+
+
+def _assigned_to_batches(arrivals: DataFrame, cuts: DataFrame, size: int) -> DataFrame:
+    ahead, carried, alone, open_batch = map(F.col, ("ahead", "carried", "alone", "batch_no"))
+    is_carried, is_alone = ahead < carried, ahead < carried + alone
+    counted_off = open_batch + 1 + alone + whole_quotient(ahead - carried - alone, size)
+    batch_no = F.when(is_carried, open_batch).when(is_alone, open_batch + 1).otherwise(counted_off)
+    due = F.when(is_carried, F.col("due")).when(is_alone, F.col("time"))
+    return lookup(arrivals, cuts, _SLOT, "inner").withColumns(
+        {"batch_no": batch_no, "due": due.otherwise(F.col("next_due"))}
     )
 
 
-def _plan_partition(
+def _walk_connections(
     summaries: Iterable[pa.RecordBatch], size: int, interval: int
 ) -> Iterator[pa.RecordBatch]:
     slots = (slot for chunk in summaries for slot in chunk.to_pylist())
-    plans = (
-        plan
+    cuts = (
+        cut
         for _, connection in groupby(slots, itemgetter("connection_id"))
-        for plan in _walk(connection, size, interval)
+        for cut in _walk(connection, size, interval)
     )
-    for chunk in batched(plans, 10_000):
+    for chunk in batched(cuts, 10_000):
         columns = [pa.array(column, pa.int64()) for column in zip(*chunk, strict=True)]
-        yield pa.record_batch(columns, names=list(_PLAN_COLUMNS))
+        yield pa.record_batch(columns, names=list(_CUT_COLUMNS))
 
 
 def _walk(slots: Iterable[dict], size: int, interval: int) -> Iterator[tuple[int, ...]]:
@@ -117,6 +129,7 @@ def _walk(slots: Iterable[dict], size: int, interval: int) -> Iterator[tuple[int
         head, tail, count = slot["head"], slot["tail"], slot["count"]
         due = next_due = head[0] + interval if due is None else due
 
+        # The batch left open by earlier slots fills up, runs out of time, or stays open.
         carried = min(bisect_left(head, due), size - waiting) if waiting else 0
         waiting += carried
         if waiting == size:
@@ -124,6 +137,7 @@ def _walk(slots: Iterable[dict], size: int, interval: int) -> Iterator[tuple[int
         elif waiting and carried < count:
             waiting, next_due = 0, due + interval
 
+        # After a silence the next message is overdue already.
         alone = int(carried < count and head[carried] >= next_due)
         if alone:
             next_due = head[carried] + interval

@@ -7,18 +7,19 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
-from rideflow.functions.times import on_days
-from rideflow.operators.joins import with_keys, without_keys
-from rideflow.operators.payloads import typed
+from rideflow.event_schema import COMMON_FIELDS
+from rideflow.operators.days import distinct_days, is_on_days
+from rideflow.operators.joins import KeySet
+from rideflow.operators.payloads import sent, typed
 from rideflow.plans.validation import judge_landed
+from rideflow.session import side_by_side
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.lake import Lake
-from rideflow.sources.landing import LANDED_DATE
-from rideflow.sources.scratch import cached, checkpoint
-from rideflow.sources.tables import Table, TableSpec, distinct_days
+from rideflow.sources.landing import landed_date
+from rideflow.sources.scratch import cached, checkpoint, checkpoint_and_measure
+from rideflow.sources.tables import Table, TableSpec
 
-BRONZE = TableSpec("bronze", "events_valid", "event_date", is_log=True)
+BRONZE = TableSpec("bronze", "events_valid", "event_date")
 
 # The columns of every bronze row. Rows loaded here also have row_no and message_id as lineage.
 EVENT_COLUMNS = (
@@ -32,47 +33,86 @@ EVENT_COLUMNS = (
     "event_date",
 )
 
-# What bronze keeps of a valid payload. The date is the one written, whatever the zone offset.
-ACCEPTED = f"""if(is_valid, struct(
-    sent.event_id AS event_id,
-    sent.event_type AS event_type,
-    {typed("event_ts")} AS event_ts,
-    try_cast(left(sent.event_ts, 10) AS date) AS event_date), NULL)"""
-
 
 def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
+def load(lake: Lake, landed: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Load landed rows, skipping whole files that are in bronze already; return counts per file."""
+    new_rows = already_loaded(lake.table(BRONZE), landed).remove(landed)
+    return append_new_files(lake, new_rows, run_id or new_run_id())
+
+
+def already_loaded(bronze: Table, files: DataFrame) -> KeySet:
+    """Those of the files named in ``source_file`` that have rows in bronze."""
+    if not bronze.exists():
+        return KeySet(files.limit(0), "source_file")
+    name = F.col("source_file")
+    extent = F.array(F.min(name), F.max(name))
+    names, (first, last) = checkpoint_and_measure(files.select(name).distinct(), extent)
+    # Names begin with the time of landing, so their range skips nearly all of bronze's history.
+    stored = bronze.read().select(name).where(name.between(first, last)).distinct()
+    return KeySet(stored.join(names, "source_file"), "source_file")
+
+
+def append_new_files(lake: Lake, landed: DataFrame, run_id: str) -> DataFrame:
+    """Load rows of files that are not in bronze; return each file's valid and invalid count.
+
+    The quarantine is written first and takes only rows it lacks. The append to bronze is atomic
+    and marks the files as loaded. So a load can stop anywhere and simply be run again.
+    """
+    bronze = lake.table(BRONZE)
+    with cached(verdicts(landed)) as judged:
+        steps = [
+            lambda: checkpoint(_counts_per_file(judged)),
+            lambda: load_time(bronze),
+            lambda: _quarantine_once(lake, schema_error_letters(judged, run_id)),
+        ]
+        counts, ingested_at, _ = side_by_side(lake.spark, steps)
+        bronze.append(bronze_rows(judged, run_id, ingested_at))
+    return counts
+
+
+def accepted_event() -> Column:
+    """What bronze keeps of a judged payload; null for an invalid one.
+
+    ``event_date`` is the date as the sender wrote it, whatever the zone offset.
+    """
+    event = F.struct(
+        *(typed(field).alias(field) for field in COMMON_FIELDS),
+        F.substring(sent("event_ts"), 1, len("YYYY-MM-DD")).try_cast("date").alias("event_date"),
+    )
+    return F.when(F.col("is_valid"), event)
+
+
 def verdicts(landed: DataFrame) -> DataFrame:
     """Judge landed rows and keep just what bronze and the quarantine need of them."""
-    return judge_landed(landed).selectExpr(
+    return judge_landed(landed).select(
         "source_file",
         "row_no",
         "message_id",
         "raw_payload",
         "is_valid",
         "error_reason",
-        f"{ACCEPTED} AS accepted",
-        "if(is_valid, NULL, struct(event_id, event_type, event_ts)) AS as_landed",
+        accepted_event().alias("accepted"),
+        F.when(~F.col("is_valid"), F.struct(*COMMON_FIELDS)).alias("as_landed"),
     )
 
 
 def bronze_rows(judged: DataFrame, run_id: str, ingested_at: Column) -> DataFrame:
-    valid = judged.where("is_valid").selectExpr(
-        "accepted.*", "raw_payload", "source_file", "row_no", "message_id"
+    return (
+        judged.where("is_valid")
+        .select("accepted.*", "raw_payload", "source_file", "row_no", "message_id")
+        .withColumns({"run_id": F.lit(run_id), "ingested_at": ingested_at})
+        .select(*EVENT_COLUMNS, "row_no", "message_id")
     )
-    stamped = valid.withColumns({"run_id": F.lit(run_id), "ingested_at": ingested_at})
-    return stamped.selectExpr(*EVENT_COLUMNS, "row_no", "message_id")
 
 
 def schema_error_letters(judged: DataFrame, run_id: str) -> DataFrame:
     """A dead letter for each invalid row, with the id, type and time columns as they landed."""
-    return (
-        judged.where("NOT is_valid")
-        .withColumn("run_id", F.lit(run_id))
-        .selectExpr("*", "as_landed.*", "now() AS failed_at", f"{LANDED_DATE} AS landed_date")
-    )
+    stamps = {"run_id": F.lit(run_id), "failed_at": F.now(), "landed_date": landed_date()}
+    return judged.where("NOT is_valid").select("*", "as_landed.*").withColumns(stamps)
 
 
 def load_time(bronze: Table) -> Column:
@@ -81,43 +121,20 @@ def load_time(bronze: Table) -> Column:
         return F.now()
     # Row group statistics answer this filter; normally no row is read.
     ahead = bronze.read().where("ingested_at >= now()")
-    (latest,) = ahead.selectExpr("max(unix_micros(ingested_at))").first()
-    return F.now() if latest is None else F.expr(f"timestamp_micros({latest + 1})")
-
-
-def already_loaded(bronze: Table, files: DataFrame) -> DataFrame:
-    """Those of the named files that have rows in bronze."""
-    names = files.select("source_file")
-    if not bronze.exists():
-        return names.limit(0)
-    # Names begin with the time of landing, so their range skips nearly all of bronze's history.
-    first, last = names.selectExpr("min(source_file)", "max(source_file)").first()
-    candidates = bronze.read().select("source_file").where(F.col("source_file").between(first, last))
-    return with_keys(candidates.distinct(), names, ["source_file"])
-
+    (latest,) = ahead.agg(F.unix_micros(F.max("ingested_at"))).first()
+    return F.now() if latest is None else F.timestamp_micros(F.lit(latest + 1))
 
-def append_new_files(lake: Lake, landed: DataFrame, run_id: str) -> DataFrame:
-    """Load rows of files that are not in bronze; return each file's valid and invalid count.
 
-    The quarantine is written first and takes only rows it lacks. The append to bronze is atomic
-    and marks the files as loaded. So a load can stop anywhere and simply be run again.
-    """
-    bronze = lake.table(BRONZE)
-    with cached(verdicts(landed)) as judged:
-        counts = named(rows_valid="count_if(is_valid)", rows_invalid="count_if(NOT is_valid)")
-        per_file = checkpoint(judged.groupBy("source_file").agg(*counts))
-        letters = schema_error_letters(judged, run_id)
-        if SCHEMA_ERRORS.exists(lake):
-            days = distinct_days(per_file.where("rows_invalid > 0"), LANDED_DATE)
-            earlier = SCHEMA_ERRORS.read(lake).where(on_days("landed_date", days))
-            letters = without_keys(letters, earlier, ["source_file", "row_no"])
-        SCHEMA_ERRORS.append(lake, letters)
-        bronze.append(bronze_rows(judged, run_id, load_time(bronze)))
-    return per_file
+def _counts_per_file(judged: DataFrame) -> DataFrame:
+    is_valid = F.col("is_valid")
+    return judged.groupBy("source_file").agg(
+        F.count_if(is_valid).alias("rows_valid"), F.count_if(~is_valid).alias("rows_invalid")
+    )
 
 
-def load(lake: Lake, landed: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Load landed rows, skipping whole files that are in bronze already; return counts per file."""
-    loaded = already_loaded(lake.table(BRONZE), landed)
-    new_rows = without_keys(landed, loaded, ["source_file"])
-    return append_new_files(lake, new_rows, run_id or new_run_id())
+def _quarantine_once(lake: Lake, letters: DataFrame) -> None:
+    if SCHEMA_ERRORS.exists(lake):
+        days = distinct_days(letters, F.col("landed_date"))
+        earlier = SCHEMA_ERRORS.read(lake).where(is_on_days("landed_date", days))
+        letters = letters.join(earlier, ["source_file", "row_no"], "left_anti")
+    SCHEMA_ERRORS.append(lake, letters)

@@ -2,47 +2,55 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.operators.joins import differences, without_keys
+from rideflow.functions.numbers import zero_if_null
+from rideflow.functions.times import month_start
+from rideflow.operators.frames import differences
+from rideflow.operators.joins import KeySet
 from rideflow.operators.ranking import greatest_per_key
-from rideflow.operators.timeline import running_aggregates
+from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.plans.silver import DRIVERS
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import checkpoint
 from rideflow.sources.tables import TableSpec
+from rideflow.sources.upserts import Upsert, upsert
+
+HISTORY = TableSpec("silver", "driver_history", "valid_month", partial(month_start, "valid_from"))
 
-HISTORY = TableSpec("silver", "driver_history", "valid_month", "trunc(date(valid_from), 'month')")
+DETAILS = ("name", "license_number", "rating", "vehicle_id")
 
 
 def versions(registrations: DataFrame) -> DataFrame:
     """One row per change of a driver's details. A registration that changes nothing opens none."""
-    timed = registrations.where("driver_id IS NOT NULL AND effective_at IS NOT NULL").selectExpr(
+    timed = registrations.dropna(subset=["driver_id", "effective_at"]).select(
         "driver_id",
-        "effective_at AS valid_from",
+        F.col("effective_at").alias("valid_from"),
         "event_id",
-        "struct(name, license_number, rating, vehicle_id) AS details",
+        F.struct(*DETAILS).alias("details"),
     )
     with_previous = running_aggregates(
         greatest_per_key(timed, ["driver_id", "valid_from"], ["event_id"]),
         ["driver_id"],
-        "valid_from",
-        earlier={"previous": ("max", "struct(valid_from, details)")},
+        ["valid_from"],
+        previous=earlier(F.max, F.struct("valid_from", "details")),
     )
-    changes = with_previous.where("NOT previous.details <=> details").drop("previous")
     return running_aggregates(
-        checkpoint(changes),
+        with_previous.where("NOT previous.details <=> details").drop("previous"),
         ["driver_id"],
-        "valid_from",
-        earlier={"versions_before": ("sum", "1")},
-        later={"valid_to": ("min", "valid_from")},
-    ).selectExpr(
+        ["valid_from"],
+        versions_before=earlier(F.sum, F.lit(1)),
+        valid_to=later(F.min, F.col("valid_from")),
+    ).select(
         "driver_id",
-        "int(coalesce(versions_before, 0) + 1) AS version_no",
+        (zero_if_null("versions_before") + 1).cast("int").alias("version_no"),
         "details.*",
         "valid_from",
         "valid_to",
-        "valid_to IS NULL AS is_current",
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
@@ -55,16 +63,16 @@ def merge(lake: Lake, bronze: DataFrame) -> None:
 
     A late registration can make a later one, which changed nothing so far, open a version. So
     the drivers concerned are versioned again from all their registrations, and only versions
-    that differ are written. The history goes first: until the registrations are stored too, a
-    repeated merge finds the same drivers.
+    that differ are written. The registrations are published last: until then, a repeated merge
+    finds the same drivers.
     """
-    drivers, history = lake.table(DRIVERS.spec), lake.table(HISTORY)
+    history = lake.table(HISTORY).require()
     incoming = checkpoint(DRIVERS.from_bronze(bronze))
-    replaced = drivers.matching(incoming, ["event_id"])
-    concerned = incoming.select("driver_id").union(replaced.select("driver_id"))
-    kept = without_keys(drivers.matching(concerned, ["driver_id"]), incoming, ["event_id"])
-    registrations = checkpoint(incoming.union(kept.selectExpr(*incoming.columns)))
-    stored = history.matching(concerned, ["driver_id"])
-    changes = checkpoint(differences(stored, versions(registrations)))
-    history.upsert(changes.where("is_new").drop("is_new"), ["driver_id", "version_no"], changes)
-    drivers.upsert(incoming, ["event_id"])
+    change = Upsert(lake.table(DRIVERS.spec), KeySet(incoming, "event_id"))
+    registrations = change.draft(incoming)
+    concerned = KeySet(change.stored_and(incoming), "driver_id")
+    revised = versions(concerned.keep(registrations.result.read()))
+    changes = checkpoint(differences(concerned.keep(history.read()), revised))
+    new_versions = changes.where("is_new").drop("is_new")
+    upsert(history, new_versions, KeySet(changes, "driver_id", "version_no"))
+    registrations.publish()

@@ -1,9 +1,4 @@
-"""Take landed files through their life: pending, processing, then processed or failed.
-
-States are rows in a ledger table rather than moves between folders, so one write changes the
-state of any number of files at once and landed files are never touched. A file that the ledger
-does not know yet has the state of the folder it lies in.
-"""
+"""The scheduled run, which takes waiting files through the layers, and recovery after a crash."""
 
 from __future__ import annotations
 
@@ -11,75 +6,41 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, no_rows
-from rideflow.operators.numbering import sums_ahead
-from rideflow.operators.ranking import greatest_per_key
-from rideflow.plans import bronze, gold, incremental, silver
+from rideflow.functions.numbers import whole_quotient, zero_if_null
+from rideflow.operators.running import earlier, running_aggregates
+from rideflow.plans import bronze, file_ledger, gold, incremental, silver
 from rideflow.sources.lake import Lake
 from rideflow.sources.landing import (
     FAILED,
-    IS_BATCH_FILE,
     PENDING,
     PROCESSED,
     PROCESSING,
     LandingStore,
-    with_folder_and_name,
+    is_batch_file,
 )
-from rideflow.sources.scratch import checkpoint
-from rideflow.sources.tables import TableSpec
+from rideflow.sources.scratch import checkpoint, checkpoint_and_measure
 
 logger = logging.getLogger(__name__)
 
 T = TypeVar("T")
 Stage = Callable[[Lake], None]
 
-# The two ways from bronze to gold. They give the same tables.
-FULL_REBUILD: Sequence[Stage] = (silver.rebuild, gold.rebuild)
-INCREMENTAL: Sequence[Stage] = (incremental.catch_up,)
-
-LEDGER = TableSpec("ops", "file_ledger", "entry_date", "date(updated_at)", is_log=True)
-_LEDGER_SCHEMA = """
-    source_file string, status string, skipped boolean, rows_valid bigint, rows_invalid bigint,
-    run_id string, entry_no bigint, updated_at timestamp"""
 
-
-def pending_queue(objects: DataFrame) -> DataFrame:
-    """The pending files in loading order, each with the bytes that wait ahead of it."""
-    pending = with_folder_and_name(objects).where(f"folder = '{PENDING}' AND {IS_BATCH_FILE}")
-    pending = pending.select("object_key", "source_file", "size_bytes")
-    queue = sums_ahead(pending, ["object_key"], files_ahead="1", bytes_ahead="size_bytes")
-    return queue.selectExpr(
-        "object_key", "source_file", "files_ahead + 1 AS queue_position", "size_bytes", "bytes_ahead"
-    )
+def _rebuild_gold(lake: Lake) -> None:
+    # A new lakehouse may have registrations for a while before it has its first ride.
+    if lake.has(silver.RIDES):
+        gold.rebuild(lake)
 
 
-def current_ledger(lake: Lake) -> DataFrame:
-    """The last ledger entry of every file."""
-    ledger = lake.table(LEDGER)
-    entries = ledger.read() if ledger.exists() else no_rows(lake.spark, _LEDGER_SCHEMA)
-    return greatest_per_key(entries, ["source_file"], ["entry_no"])
-
-
-def file_states(lake: Lake, objects: DataFrame) -> DataFrame:
-    """One row per file name with a flag for each state. An interrupted move sets two flags."""
-    recorded = current_ledger(lake).select("source_file", "status")
-    states = (PENDING, PROCESSING, PROCESSED, FAILED)
-    in_folders = {f"in_{state}": f"bool_or(folder <=> '{state}')" for state in states}
-    # The copy to read is the one in the earliest state, since a later one may be half moved.
-    stage = f"nullif(array_position(array{states}, folder), 0)"
-    files = with_folder_and_name(objects).groupBy("source_file")
-    files = files.agg(*named(**in_folders, object_key=f"min_by(object_key, {stage})"))
-    return files.join(recorded, "source_file", "left").selectExpr(
-        "source_file",
-        "object_key",
-        "status IS NOT NULL AS is_recorded",
-        *(f"coalesce(status = '{state}', in_{state}) AS is_{state}" for state in states),
-    )
+# The two ways from bronze to gold. They give the same rows.
+FULL_REBUILD: Sequence[Stage] = (silver.rebuild, _rebuild_gold)
+INCREMENTAL: Sequence[Stage] = (incremental.catch_up,)
 
 
 @dataclass(frozen=True)
@@ -99,90 +60,91 @@ class Run:
         An unreadable file fails alone. If a stage fails for good, all files taken with it are
         recorded as failed and the error is raised.
         """
-        waiting = f"{IS_BATCH_FILE} AND (is_{PENDING} OR is_recorded AND is_{PROCESSING})"
-        files = file_states(self.lake, self.store.objects()).where(waiting)
-        files = checkpoint(files.selectExpr("*", "false AS is_cleared"))
-        self._record(files.where("NOT is_recorded"), PENDING)
-        for portion in self._portions(files):
+        files, count = self._files("is_pending OR (is_recorded AND is_processing)")
+        file_ledger.record_status(self.lake, files.where("NOT is_recorded"), PENDING, self.run_id)
+        for portion in self._portions(files.withColumn("is_cleared", F.lit(False)), count):
             self._process(portion)
 
     def recover(self) -> DataFrame:
-        """Finish files left in processing and try failed ones again; report what each needed."""
-        stuck = f"{IS_BATCH_FILE} AND (is_{PROCESSING} OR is_{FAILED})"
-        files = file_states(self.lake, self.store.objects()).where(stuck)
-        files = checkpoint(files.withColumnRenamed(f"is_{PROCESSED}", "is_cleared"))
-        for portion in self._portions(files):
+        """Finish files left in processing and try failed ones again; report what each needed.
+
+        A file that is among the processed ones as well was only interrupted while being moved.
+        """
+        files, count = self._files("is_processing OR is_failed")
+        files = files.withColumn("is_cleared", F.col("is_processed"))
+        for portion in self._portions(files, count):
             self._process(portion)
+        return _recovery_report(self.lake, files)
 
-        table = self.lake.table(bronze.BRONZE)
-        in_bronze = (table.read() if table.exists() else files.limit(0)).groupBy("source_file")
-        return (
-            files.join(current_ledger(self.lake), "source_file")
-            .join(in_bronze.count(), "source_file", "left")
-            .selectExpr(
-                "source_file",
-                f"if(is_{PROCESSING}, '{PROCESSING}', '{FAILED}') AS found_in",
-                f"""CASE WHEN is_cleared THEN 'cleared' WHEN skipped THEN 'skipped'
-                         WHEN status = '{FAILED}' THEN 'unreadable' ELSE 'loaded' END AS action""",
-                "status",
-                "rows_valid AS rows_appended",
-                "rows_invalid AS rows_quarantined",
-                "coalesce(count, 0) AS bronze_rows",
-            )
-        )
+    def _files(self, condition: str) -> tuple[DataFrame, int]:
+        states = file_ledger.file_states(self.lake, self.store.objects())
+        return checkpoint_and_measure(states.where(is_batch_file()).where(condition), F.count("*"))
 
-    def _portions(self, files: DataFrame) -> list[DataFrame]:
+    def _portions(self, files: DataFrame, count: int) -> list[DataFrame]:
         """Cut the files, oldest name first, into as many portions as the store needs."""
-        count, size = files.count(), self.store.files_at_once
+        size = self.store.files_at_once
         if size is None or count <= size:
             return [files] if count else []
-        queue = checkpoint(sums_ahead(files, ["source_file"], files_ahead="1"))
-        starts = range(0, count, size)
-        return [queue.where(f"files_ahead BETWEEN {at} AND {at + size - 1}") for at in starts]
+        queue = running_aggregates(files, [], ["source_file"], ahead=earlier(F.sum, F.lit(1)))
+        queue = checkpoint(queue.withColumn("portion", whole_quotient(zero_if_null("ahead"), size)))
+        return [queue.where(F.col("portion") == start // size) for start in range(0, count, size)]
 
     def _process(self, files: DataFrame) -> None:
-        self._record(files, PROCESSING)
+        file_ledger.record_status(self.lake, files, PROCESSING, self.run_id)
         try:
-            outcome = self._with_retries(self._load, files)
+            outcomes = self._with_retries(partial(self._load, files))
             # If no file ever had a valid row, there is nothing to build on yet.
-            for stage in self.after_bronze if self.lake.has(bronze.BRONZE) else ():
-                self._with_retries(stage, self.lake)
+            if self.lake.has(bronze.BRONZE):
+                for stage in self.after_bronze:
+                    self._with_retries(partial(stage, self.lake))
         except Exception:
-            self._record(files, FAILED)
+            file_ledger.record_status(self.lake, files, FAILED, self.run_id)
             raise
-        self._append(outcome)
+        file_ledger.record_outcomes(self.lake, outcomes, self.run_id)
 
     def _load(self, files: DataFrame) -> DataFrame:
         """The bronze stage. Returns the files' final ledger entries."""
         loaded = bronze.already_loaded(self.lake.table(bronze.BRONZE), files)
-        files = checkpoint(
-            files.join(loaded.selectExpr("*", "true AS is_loaded"), "source_file", "left")
-            .selectExpr("source_file", "object_key", "is_cleared OR is_loaded <=> true AS skipped")
-        )
+        skipped = F.col("is_loaded") | F.col("is_cleared")
+        files = loaded.mark(files, "is_loaded").withColumn("skipped", skipped)
         rows = self.store.rows(files.where("NOT skipped"))
         counts = bronze.append_new_files(self.lake, rows, self.run_id)
-        return files.join(counts, "source_file", "left").selectExpr(
-            "source_file",
-            f"if(skipped OR rows_valid IS NOT NULL, '{PROCESSED}', '{FAILED}') AS status",
-            "skipped",
-            "coalesce(rows_valid, 0) AS rows_valid",
-            "coalesce(rows_invalid, 0) AS rows_invalid",
+        status = F.when(skipped | F.isnotnull("rows_valid"), PROCESSED).otherwise(FAILED)
+        return (
+            files.join(counts, "source_file", "left")
+            .withColumn("status", status)
+            .fillna(0, ["rows_valid", "rows_invalid"])
         )
 
-    def _with_retries(self, stage: Callable[..., T], *arguments: object) -> T:
+    def _with_retries(self, stage: Callable[[], T]) -> T:
         for _ in range(self.retries):
             try:
-                return stage(*arguments)
+                return stage()
             except Exception:
                 logger.exception("a stage of run %s failed and will be tried again", self.run_id)
                 time.sleep(self.retry_delay_seconds)
-        return stage(*arguments)
+        return stage()
 
-    def _record(self, files: DataFrame, status: str) -> None:
-        entry = named(status=f"'{status}'", skipped="false", rows_valid="0L", rows_invalid="0L")
-        self._append(files.select("source_file", *entry))
 
-    def _append(self, entries: DataFrame) -> None:
-        ledger = self.lake.table(LEDGER)
-        stamps = named(entry_no=f"{ledger.version + 1}L", updated_at="now()")
-        ledger.append(entries.select("*", F.lit(self.run_id).alias("run_id"), *stamps))
+def _recovery_report(lake: Lake, files: DataFrame) -> DataFrame:
+    table = lake.table(bronze.BRONZE)
+    in_bronze = (table.read() if table.exists() else files.limit(0)).groupBy("source_file").count()
+    action = (
+        F.when(F.col("is_cleared"), "cleared")
+        .when(F.col("skipped"), "skipped")
+        .when(F.col("status") == FAILED, "unreadable")
+        .otherwise("loaded")
+    )
+    return (
+        files.join(file_ledger.current_ledger(lake), "source_file")
+        .join(in_bronze, "source_file", "left")
+        .select(
+            "source_file",
+            F.when(F.col("is_processing"), PROCESSING).otherwise(FAILED).alias("found_in"),
+            action.alias("action"),
+            "status",
+            F.col("rows_valid").alias("rows_appended"),
+            F.col("rows_invalid").alias("rows_quarantined"),
+            zero_if_null("count").alias("bronze_rows"),
+        )
+    )

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, no_rows, total
-from rideflow.functions.ride_terms import IS_COMPLETED, RIDE_DATE
-from rideflow.functions.times import Day, on_days
+from rideflow.functions.numbers import total
+from rideflow.functions.ride_terms import completion_date, is_completed, ride_date
+from rideflow.operators.days import Day, distinct_days, is_on_days
+from rideflow.operators.frames import no_rows, union_all
 from rideflow.plans.silver import PAYMENTS, RIDES
 from rideflow.session import side_by_side
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.tables import Batch, TableSpec, distinct_days
+from rideflow.sources.tables import TableSpec
 
 
 @dataclass(frozen=True)
@@ -23,77 +26,116 @@ class Mart:
 
     name: str
     source: TableSpec
-    date: str
-    # The first measure is the mart's count of items; ``amount`` names its money total.
-    measures: Mapping[str, str]
+    # Picks the silver rows that count, and gives each its business_date.
+    dated: Callable[[DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame]
+    key: str | None
+    # The measures that give the mart's number of items and its money total.
+    item_count: str
     amount: str
-    key: str | None = None
-    where: str = "true"
 
     @property
     def spec(self) -> TableSpec:
-        return TableSpec("gold", self.name, "business_date")
+        return TableSpec("gold", self.name, "business_date", whole_days=True)
 
-    def build(self, source: DataFrame) -> DataFrame:
-        groups = [*named(business_date=self.date), *([self.key] if self.key else [])]
-        measures = named(**self.measures, updated_at="now()")
-        return source.where(self.where).groupBy(*groups).agg(*measures)
+    def build(self, source: DataFrame, days: Collection[Day] | None = None) -> DataFrame:
+        """The mart's rows, for all days or only for some."""
+        rows = self.dated(source)
+        if days is not None:
+            rows = rows.where(is_on_days("business_date", days))
+        return self.summarize(rows).withColumn("updated_at", F.now())
 
     def days_of(self, source: DataFrame) -> set[Day]:
         """The mart's days that these silver rows count in."""
-        return distinct_days(source.where(self.where), self.date)
+        return distinct_days(self.dated(source), F.col("business_date"))
 
-    def refresh(self, lake: Lake, days: Collection[Day], batch: Batch | None = None) -> None:
-        """Compute these days again from silver, and leave the files of all others alone."""
-        is_partition = self.date == self.source.partition_value
-        date = self.source.partition_by if is_partition else self.date
-        rows = self.build(lake.read(self.source).where(on_days(date, days)))
-        lake.table(self.spec).replace_days(rows, days, batch)
+    def refresh(
+        self, lake: Lake, source: DataFrame, changed: DataFrame, batch: Batch | None = None
+    ) -> set[Day]:
+        """Compute again the days that changed rows count in, and return those days.
+
+        ``changed`` has the rows as they were and as they are, since a row can move to another
+        day. The files of all other days are left alone.
+        """
+        days = self.days_of(changed)
+        lake.table(self.spec).replace_days(self.build(source, days), days, batch)
+        return days
+
+
+def _rides_by_first_day(rides: DataFrame) -> DataFrame:
+    # The stored table is partitioned by this date, so a refresh reads only its own days.
+    is_dated = "business_date" in rides.columns
+    return rides if is_dated else rides.withColumn("business_date", ride_date())
+
+
+def _rides_by_completion_day(rides: DataFrame) -> DataFrame:
+    return rides.where(is_completed()).withColumn("business_date", completion_date())
+
+
+def _payments_by_day(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("business_date", F.to_date("event_ts"))
+
+
+def _ride_kpis(rides: DataFrame) -> DataFrame:
+    return rides.groupBy("business_date").agg(
+        F.count("*").alias("total_rides_requested"),
+        F.count("completed_at").alias("total_rides_completed"),
+        total("fare").alias("total_revenue"),
+        F.avg("fare").alias("average_fare"),
+        F.avg("distance_km").alias("average_distance_km"),
+        (F.count("completed_at") / F.count("*")).alias("completion_rate"),
+    )
+
+
+def _trips_by(key: str, averaged: str, trips: DataFrame) -> DataFrame:
+    return trips.groupBy("business_date", key).agg(
+        F.count("*").alias("trips_completed"),
+        total("fare").alias("revenue"),
+        F.avg(averaged).alias(f"average_{averaged}"),
+    )
+
+
+def _payment_methods(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("business_date", "payment_method").agg(
+        F.count("*").alias("payment_count"), total("amount").alias("payment_amount")
+    )
 
 
 DAILY_RIDE_KPIS = Mart(
-    "daily_ride_kpis",
-    RIDES,
-    RIDE_DATE,
-    {
-        "total_rides_requested": "count(*)",
-        "total_rides_completed": "count(completed_at)",
-        "total_revenue": total("fare"),
-        "average_fare": "avg(fare)",
-        "average_distance_km": "avg(distance_km)",
-        "completion_rate": "count(completed_at) / count(*)",
-    },
+    name="daily_ride_kpis",
+    source=RIDES,
+    dated=_rides_by_first_day,
+    summarize=_ride_kpis,
+    key=None,
+    item_count="total_rides_requested",
     amount="total_revenue",
 )
 DRIVER_PERFORMANCE_DAILY = Mart(
-    "driver_performance_daily",
-    RIDES,
-    "date(completed_at)",
-    {
-        "trips_completed": "count(*)",
-        "revenue": total("fare"),
-        "average_distance_km": "avg(distance_km)",
-    },
-    amount="revenue",
+    name="driver_performance_daily",
+    source=RIDES,
+    dated=_rides_by_completion_day,
+    summarize=partial(_trips_by, "driver_id", "distance_km"),
     key="driver_id",
-    where=IS_COMPLETED,
+    item_count="trips_completed",
+    amount="revenue",
 )
 SERVICE_REVENUE_DAILY = Mart(
-    "service_revenue_daily",
-    RIDES,
-    "date(completed_at)",
-    {"trips_completed": "count(*)", "revenue": total("fare"), "average_fare": "avg(fare)"},
-    amount="revenue",
+    name="service_revenue_daily",
+    source=RIDES,
+    dated=_rides_by_completion_day,
+    summarize=partial(_trips_by, "service_id", "fare"),
     key="service_id",
-    where=IS_COMPLETED,
+    item_count="trips_completed",
+    amount="revenue",
 )
 PAYMENT_METHOD_DAILY = Mart(
-    "payment_method_daily",
-    PAYMENTS.spec,
-    "date(event_ts)",
-    {"payment_count": "count(*)", "payment_amount": total("amount")},
-    amount="payment_amount",
+    name="payment_method_daily",
+    source=PAYMENTS.spec,
+    dated=_payments_by_day,
+    summarize=_payment_methods,
     key="payment_method",
+    item_count="payment_count",
+    amount="payment_amount",
 )
 
 MARTS = (DAILY_RIDE_KPIS, DRIVER_PERFORMANCE_DAILY, SERVICE_REVENUE_DAILY, PAYMENT_METHOD_DAILY)
@@ -113,12 +155,12 @@ def rebuild(lake: Lake, batch: Batch | None = None, keep_if_empty: bool = True)
 
 def main_figures(lake: Lake) -> DataFrame:
     """The count and the amount of every row of every stored mart, in one list."""
-    figures = [
-        lake.read(mart.spec).selectExpr(
-            f"'{mart.name}'", "business_date", mart.key or "NULL", next(iter(mart.measures)), mart.amount
-        )
-        for mart in MARTS
-        if lake.has(mart.spec)
-    ]
     schema = "mart string, business_date date, group_key string, item_count bigint, amount double"
-    return reduce(DataFrame.union, figures, no_rows(lake.spark, schema))
+    nothing = no_rows(lake.spark, schema)
+
+    def figures(mart: Mart) -> DataFrame:
+        group = ("business_date", mart.key or F.lit(None))
+        rows = lake.read(mart.spec).select(F.lit(mart.name), *group, mart.item_count, mart.amount)
+        return rows.toDF(*nothing.columns)
+
+    return union_all([nothing, *(figures(mart) for mart in MARTS if lake.has(mart.spec))])

@@ -1,111 +1,157 @@
 """Keep silver and gold current from new bronze rows alone, with the result of a full rebuild.
 
-An increment is a range of bronze versions. Every table records the last increment it took in
-the same atomic step as its rows, so after a stop each one carries on where it was.
+An increment is a range of load times. It is recorded before it is applied and again afterwards,
+and every table notes the last increment it took in the same step as its rows. Tables are
+published from gold backwards, so after a stop an unfinished table still holds the old rows that
+say what its dependants have to take back.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.operators.joins import with_keys
+from rideflow.functions.numbers import total
+from rideflow.operators.joins import KeySet
 from rideflow.plans import gold, silver
 from rideflow.plans.bronze import BRONZE
+from rideflow.plans.copies import SENT_ORDER, latest_copies, with_message_id
+from rideflow.plans.ride_fold import fold_rides
 from rideflow.session import side_by_side
+from rideflow.sources.journal import Batch, Journal
 from rideflow.sources.lake import Lake
-from rideflow.sources.scratch import cached, checkpoint
-from rideflow.sources.tables import Batch, Table, TableSpec
+from rideflow.sources.scratch import cached
+from rideflow.sources.tables import Draft, TableSpec
+from rideflow.sources.upserts import Upsert
 
-# The latest copy of every applied event, against which a new copy is found newer or stale.
-APPLIED_EVENTS = TableSpec("ops", "applied_events", "event_date")
+JOB = "increments"
 
-_INCREMENT, _FINISHED = "increment", "finished increment"
 
+@dataclass(frozen=True)
+class Increment:
+    """The bronze rows loaded after one time and up to another, in microseconds."""
 
-def merge_latest_copies(table: Table, arrivals: DataFrame, batch: Batch) -> None:
-    """Merge bronze rows into a table with each event's latest copy and its number of ``copies``."""
-    if table.holds(batch):
+    number: int
+    # None where silver and gold are built afresh from all rows.
+    after: int | None
+    up_to: int
+    # Over all bronze rows up to the end, to notice if some are later withdrawn or slipped in.
+    checksum: int
+    is_finished: bool = False
+
+
+def catch_up(lake: Lake, up_to: int | None = None) -> None:
+    """Apply what bronze has gained since the last call, after finishing an interrupted one.
+
+    ``up_to`` leaves rows with a later load time, in microseconds, for another call.
+    """
+    events = with_message_id(lake.read(BRONZE))
+    journal = Journal(lake.spark, lake.progress_folder(JOB))
+
+    def finish(increment: Increment) -> None:
+        _apply(lake, events, increment)
+        journal.append(asdict(replace(increment, is_finished=True)))
+
+    previous = Increment(**journal.last) if journal.last else None
+    if previous and not previous.is_finished:
+        finish(previous)
+    if previous and up_to is not None and up_to <= previous.up_to:
+        return
+    offered = events if up_to is None else events.where(_loaded_by(up_to))
+    if increment := _next_increment(offered, previous):
+        journal.append(asdict(increment))
+        finish(increment)
+
+
+def backfill(lake: Lake, increments: int) -> None:
+    """Work through a bronze table in about equal steps, so that a stop costs at most one."""
+    shares = [step / increments for step in range(1, increments + 1)]
+    load_times = F.approx_percentile(F.unix_micros("ingested_at"), shares)
+    (cuts,) = lake.read(BRONZE).agg(load_times).first()
+    for cut in (cuts or [])[:-1]:
+        catch_up(lake, cut)
+    catch_up(lake)
+
+
+def _loaded_by(micros: int | None) -> Column:
+    return F.col("ingested_at") <= F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def _next_increment(events: DataFrame, previous: Increment | None) -> Increment | None:
+    """What there is to apply, found from the load times alone; None if there is nothing."""
+    weight = F.pmod(F.hash("ingested_at"), F.lit(2**16)) + 1
+    latest, checksum, applied_checksum = events.agg(
+        F.unix_micros(F.max("ingested_at")),
+        total(weight),
+        total(F.when(_loaded_by(previous and previous.up_to), weight)),
+    ).first()
+    if previous is None:
+        return Increment(1, None, latest, checksum) if checksum else None
+    if applied_checksum != previous.checksum:
+        # Rows that were applied have changed, so older copies of any event may count again.
+        return Increment(previous.number + 1, None, latest or previous.up_to, checksum)
+    if checksum != previous.checksum:
+        return Increment(previous.number + 1, previous.up_to, latest, checksum)
+    return None
+
+
+def _apply(lake: Lake, events: DataFrame, increment: Increment) -> None:
+    events, batch = events.where(_loaded_by(increment.up_to)), Batch(JOB, increment.number)
+    if increment.after is None:
+        silver.replace_tables(lake, events, batch, keep_if_empty=False)
+        gold.rebuild(lake, batch, keep_if_empty=False)
         return
-    copies = arrivals.selectExpr("*", "1L AS copies")
-    if not table.exists():
-        table.upsert(silver.latest_copies(copies, copies="sum(copies)"), ["event_id"], batch=batch)
+
+    def update_log(log: silver.EventLog) -> None:
+        # Every log looks for every corrected event, since a correction can change its type.
+        _update(lake, log.spec, log.rows(winners), corrected, batch)
+
+    is_applied = _loaded_by(increment.after)
+    new_copies = _winning_copies(events.where(~is_applied), events.where(is_applied))
+    with cached(silver.shred(new_copies)) as winners:
+        corrected = KeySet(winners.where("is_correction"), "event_id")
+        side_by_side(lake.spark, [partial(update_log, log) for log in silver.EVENT_LOGS])
+
+
+def _winning_copies(arrivals: DataFrame, applied: DataFrame) -> DataFrame:
+    """The arrivals that become the latest copy of their event.
+
+    They were loaded after all applied rows and so win every tie: no old payload is read.
+    """
+    as_sent = F.struct(*SENT_ORDER)
+    rivals = KeySet(arrivals, "event_id").keep(applied)
+    to_beat = rivals.groupBy("event_id").agg(F.max(as_sent).alias("to_beat"))
+    return (
+        latest_copies(arrivals)
+        .join(to_beat, "event_id", "left")
+        .withColumn("is_correction", F.isnotnull("to_beat"))
+        .where(~F.col("is_correction") | (as_sent >= F.col("to_beat")))
+        .drop("to_beat")
+    )
+
+
+def _update(lake: Lake, spec: TableSpec, rows: DataFrame, keys: KeySet, batch: Batch) -> None:
+    """Upsert into a silver table, after updating all that depends on it."""
+    table = lake.table(spec)
+    if table.holds(batch):
         return
-    stored = table.matching(arrivals, ["event_id"]).selectExpr(*copies.columns)
-    with cached(silver.latest_copies(copies.union(stored), copies="sum(copies)")) as merged:
-        table.upsert(merged, ["event_id"], batch=batch)
-
-
-def catch_up(lake: Lake) -> None:
-    """Apply what bronze has gained since the last call, after finishing an interrupted one."""
-    bronze, applied = lake.table(BRONZE).require(), lake.table(APPLIED_EVENTS)
-    done = applied.last_batch(_FINISHED) or 0
-    for up_to in (applied.last_batch(_INCREMENT) or 0, bronze.version):
-        if up_to <= done:
-            continue
-        batch = Batch(_INCREMENT, up_to)
-        if done and all(version.operation != "replace" for version in bronze.history(done, up_to)):
-            _apply(lake, bronze.appended(done, up_to), batch)
-        else:
-            # The first increment, or rows were withdrawn and older copies count again.
-            _start_over(lake, bronze.read(version=up_to), batch)
-        lake.table(APPLIED_EVENTS).note(Batch(_FINISHED, up_to))
-        done = up_to
-
-
-def backfill(lake: Lake, events: DataFrame, increments: int) -> None:
-    """Import a bronze log in about equal steps of load time, with silver and gold after each."""
-    load_time = "unix_micros(ingested_at)"
-    shares = ", ".join(str(step / increments) for step in range(1, increments + 1))
-    (cuts,) = events.selectExpr(f"approx_percentile({load_time}, array({shares}))").first()
-    step_of_row = " + ".join(["0", *(f"int({load_time} > {cut})" for cut in (cuts or [])[:-1])])
-    for step in range(increments if cuts else 0):
-        lake.table(BRONZE).append(events.where(f"{step_of_row} = {step}"))
-        catch_up(lake)
-
-
-def _start_over(lake: Lake, events: DataFrame, batch: Batch) -> None:
-    applied = lake.table(APPLIED_EVENTS)
-    applied.replace(silver.latest_copies(events, copies="count(*)"), batch, keep_if_empty=False)
-    silver.replace_tables(lake, applied.read(), batch, keep_if_empty=False)
-    gold.rebuild(lake, batch, keep_if_empty=False)
-
-
-def _apply(lake: Lake, arrivals: DataFrame, batch: Batch) -> None:
-    applied = lake.table(APPLIED_EVENTS)
-    merge_latest_copies(applied, arrivals, batch)
-    winners = with_keys(applied.written_by(batch), arrivals, ["event_id"])
-    with cached(silver.shred(winners)) as events:
-        steps = [partial(_update_log, lake, log, events, batch) for log in silver.EVENT_LOGS]
-        side_by_side(lake.spark, steps)
-
-
-def _update_log(lake: Lake, log: silver.EventLog, events: DataFrame, batch: Batch) -> None:
-    """Update one event log and all that depends on it."""
-    table = lake.table(log.spec)
-    # The scope is every arrived event, because a correction may have changed an event's type.
-    table.upsert(log.rows(events), ["event_id"], scope=events, batch=batch)
-    changed = with_keys(table.rewritten_by(batch), events, ["event_id"])
-    if log is silver.RIDE_EVENTS:
-        _refold_rides(lake, table, checkpoint(changed.select("ride_id").distinct()), batch)
-    else:
-        _refresh_marts(lake, log.spec, changed, batch)
-
-
-def _refold_rides(lake: Lake, ride_events: Table, ride_ids: DataFrame, batch: Batch) -> None:
-    rides = lake.table(silver.RIDES)
-    with cached(silver.fold_rides(ride_events.matching(ride_ids, ["ride_id"]))) as folded:
-        rides.upsert(folded, ["ride_id"], scope=ride_ids, batch=batch)
-    changed = with_keys(rides.rewritten_by(batch), ride_ids, ["ride_id"])
-    _refresh_marts(lake, silver.RIDES, changed, batch)
-
-
-def _refresh_marts(lake: Lake, source: TableSpec, changed: DataFrame, batch: Batch) -> None:
-    """Refresh the days in which the changed rows counted before or count now."""
-
-    def refresh(mart: gold.Mart) -> None:
-        mart.refresh(lake, mart.days_of(changed), batch)
-
-    marts = [mart for mart in gold.MARTS if mart.source == source]
-    side_by_side(lake.spark, [partial(refresh, mart) for mart in marts])
+    change = Upsert(table, keys)
+    draft = change.draft(rows)
+    old_and_new = change.stored_and(rows)
+    if spec == silver.RIDE_EVENTS.spec:
+        _refold_rides(lake, draft, KeySet(old_and_new, "ride_id"), batch)
+    refreshes = [
+        partial(mart.refresh, lake, draft.result.read(), old_and_new, batch)
+        for mart in gold.MARTS
+        if mart.source == spec
+    ]
+    side_by_side(lake.spark, refreshes)
+    draft.publish(batch)
+
+
+def _refold_rides(lake: Lake, ride_events: Draft, ride_ids: KeySet, batch: Batch) -> None:
+    with cached(fold_rides(ride_events.result.read_matching(ride_ids))) as rides:
+        _update(lake, silver.RIDES, rides, ride_ids, batch)

@@ -6,83 +6,88 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rideflow.event_schema import ALL_FIELDS, Kind, kind_of
-from rideflow.functions.columns import evaluate_once
-from rideflow.functions.json_values import is_json, is_json_object
-from rideflow.operators.payloads import read_fields, typed
+from rideflow.functions.json_values import is_json, is_json_object, with_sorted_keys
+from rideflow.operators.payloads import read_fields, sent, typed
 from rideflow.session import side_by_side
 from rideflow.sources.dead_letters import INVALID_JSON
 from rideflow.sources.delivery import deliver
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.tables import Batch
 from rideflow.streaming.runner import Continuously, run_stream
 
 # Why a message is quarantined. Alerts match on these exact texts.
 NOT_JSON = "invalid JSON"
 NOT_AN_OBJECT = "websocket message must be a JSON object"
 
+# How the time of receipt is written into an event that has no time of its own.
+DEFAULT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+
 # About 100 MB of Parquet.
 EVENTS_PER_FILE = 1_000_000
 
-# What an event gets for a key that it lacks. An explicit null or blank stays as it is.
-DEFAULTS = {
-    "event_id": "uuid()",
-    "event_ts": """date_format(received_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")""",
-}
-
 
 def fill_defaults(messages: DataFrame) -> DataFrame:
-    """Add ``raw_payload``: the message with its defaults and with keys sorted at every level.
+    """Add ``raw_payload``: the message with a new event_id and its time of receipt as event_ts.
 
-    It is null for a message that is not one JSON object. ``id_defaulted`` and ``ts_defaulted``
-    tell which keys were absent. New ids are random, so store the result before reusing it.
+    Only absent keys are filled, and ``id_defaulted`` and ``ts_defaulted`` tell which those were;
+    an explicit null or blank stays. Text that is not one JSON object does not become one. New
+    ids are random, so store the result before reusing it.
     """
-    is_object = is_json_object("raw_message")
-    parsed = evaluate_once(messages, "_event", f"if({is_object}, parse_json(raw_message), NULL)")
-    absent = {key: f"try_variant_get(_event, '$.{key}') IS NULL" for key in DEFAULTS}
-    members = ", ".join(
-        f"""if({absent[key]}, concat('"{key}":"', {value}, '"'), NULL)"""
-        for key, value in DEFAULTS.items()
-    )
-    completed = "concat('{', _defaults, if(_sorted = '{}', '', ','), substr(_sorted, 2))"
-    # A variant keeps the keys of every object in order, so printing it sorts them.
-    return parsed.selectExpr(
-        "*", "to_json(_event) AS _sorted", f"concat_ws(',', {members}) AS _defaults"
-    ).selectExpr(
-        *messages.columns,
-        f"_event IS NOT NULL AND {absent['event_id']} AS id_defaulted",
-        f"_event IS NOT NULL AND {absent['event_ts']} AS ts_defaulted",
-        f"if(_defaults = '', _sorted, to_json(parse_json({completed}))) AS raw_payload",
+    defaults = {
+        "id_defaulted": ("event_id", F.uuid()),
+        "ts_defaulted": ("event_ts", F.date_format("received_at", DEFAULT_TIME_FORMAT)),
+    }
+    flags = {flag: ~F.array_contains("_keys", key) for flag, (key, _) in defaults.items()}
+    new_members = [
+        F.when(F.col(flag), F.concat(F.lit(f'"{key}":"'), value, F.lit('"')))
+        for flag, (key, value) in defaults.items()
+    ]
+    # An empty last item leaves a comma in front of the members that the message has.
+    inserted = F.concat_ws(",", *new_members, F.when(F.size("_keys") > 0, ""))
+    after_brace = F.instr("raw_message", "{") + 1
+    return (
+        messages.withColumn("_keys", F.json_object_keys("raw_message"))
+        .withColumns(flags)
+        .withColumn("raw_payload", F.overlay("raw_message", inserted, after_brace, 0))
+        .drop("_keys")
     )
 
 
-def flatten(filled: DataFrame) -> DataFrame:
+def normalize(messages: DataFrame) -> DataFrame:
+    """Fill defaults and sort keys. ``raw_payload`` is null unless the message is a JSON object."""
+    return fill_defaults(messages).withColumn("raw_payload", with_sorted_keys(F.col("raw_payload")))
+
+
+def flatten(normalized: DataFrame) -> DataFrame:
     """The rows to land: one column per event field, numbers as doubles and the rest as text."""
     flat = [
-        f"{typed(field) if kind_of(field) is Kind.NUMBER else f'sent.{field}'} AS {field}"
+        (typed(field) if kind_of(field) is Kind.NUMBER else sent(field)).alias(field)
         for field in ALL_FIELDS
     ]
-    return read_fields(filled.where("raw_payload IS NOT NULL")).selectExpr(
+    return read_fields(normalized.dropna(subset="raw_payload")).select(
         "message_id", "connection_id", "received_at", "id_defaulted", *flat, "raw_payload"
     )
 
 
 def invalid_json_letters(messages: DataFrame) -> DataFrame:
     """A dead letter for each message that is not one JSON object."""
-    return messages.where(f"NOT {is_json_object('raw_message')}").selectExpr(
+    text = F.col("raw_message")
+    return messages.where(~is_json_object(text)).select(
         "message_id",
         "raw_message",
-        f"if({is_json('raw_message')}, '{NOT_AN_OBJECT}', '{NOT_JSON}') AS error",
-        "received_at AS failed_at",
-        "date(received_at) AS failed_date",
+        F.when(is_json(text), NOT_AN_OBJECT).otherwise(NOT_JSON).alias("error"),
+        F.col("received_at").alias("failed_at"),
+        F.to_date("received_at").alias("failed_date"),
     )
 
 
 def land(lake: Lake, events: DataFrame, events_per_file: int, batch: Batch | None = None) -> None:
     """Write events to the pending folder, under names that sort by the time they were flushed."""
     # A partitioned write opens a file only for a row, so an idle task leaves no empty batch.
-    writer = events.selectExpr("*", "0 AS flush").write.format("parquet").partitionBy("flush")
+    writer = events.withColumn("flush", F.lit(0)).write.format("parquet").partitionBy("flush")
     writer = writer.option("maxRecordsPerFile", events_per_file)
     deliver(lake.spark, writer, lake.pending, batch, _batch_file_name)
 
@@ -99,15 +104,15 @@ def ingest(
     the schedule, and when the job stops.
     """
 
-    def write(filled: DataFrame, batch: Batch) -> None:
-        letters = invalid_json_letters(filled.where("raw_payload IS NULL"))
+    def write(normalized: DataFrame, batch: Batch) -> None:
+        letters = invalid_json_letters(normalized.where("raw_payload IS NULL"))
         steps = [
-            lambda: land(lake, flatten(filled), events_per_file, batch),
+            lambda: land(lake, flatten(normalized), events_per_file, batch),
             lambda: INVALID_JSON.append(lake, letters, batch),
         ]
         side_by_side(lake.spark, steps)
 
-    run_stream(lake, "ingest", fill_defaults(messages), write, schedule)
+    run_stream(lake, "ingest", normalize(messages), write, schedule)
 
 
 def _batch_file_name() -> str:

@@ -3,42 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
-from rideflow.functions.ride_terms import RIDE_DATE
-from rideflow.functions.times import Day
+from rideflow.operators.days import Day
+from rideflow.operators.joins import KeySet
 from rideflow.plans import silver
 from rideflow.plans.gold import DAILY_RIDE_KPIS
+from rideflow.plans.ride_fold import (
+    EARLIEST,
+    FIRST_KNOWN,
+    GREATEST,
+    RIDE_COLUMNS,
+    with_ride_status,
+)
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import checkpoint
-from rideflow.sources.tables import Batch, distinct_days
+from rideflow.sources.tables import Draft, Table
+from rideflow.sources.upserts import Upsert, upsert
 
 
-def merge_rides(lake: Lake, bronze: DataFrame) -> DataFrame:
-    """Fold bronze events into rides and merge those into the stored table.
+def merged_rides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rides after merging, each with the struct ``stored``: what it was, if anything.
 
     Known attributes stay, times take the earlier value, and measures and lineage the greater, so
-    merging the same events again changes nothing. Returns the incoming rides as merged, with
-    ``was_stored`` and the ``stored_date`` they had before.
+    merging the same events again changes nothing.
     """
-    table = lake.table(silver.RIDES)
-    incoming = checkpoint(silver.rides_from_bronze(bronze).where("ride_id IS NOT NULL"))
-    as_struct = f"struct({', '.join(silver.RIDE_COLUMNS)})"
-    stored = table.matching(incoming, ["ride_id"]).selectExpr(
-        "ride_id", f"{as_struct} AS stored", "business_date AS stored_date"
-    )
-    combined = incoming.join(stored, "ride_id", "left").selectExpr(
-        "ride_id",
-        *(f"coalesce(stored.{c}, {c}) AS {c}" for c in silver.RIDE_ATTRIBUTES),
-        *(f"least(stored.{c}, {c}) AS {c}" for c in silver.RIDE_TIMES),
-        *(f"greatest(stored.{c}, {c}) AS {c}" for c in silver.RIDE_MAXIMA),
-        "stored",
-        "stored_date",
-    )
-    flags = named(was_stored="stored IS NOT NULL", is_changed=f"NOT stored <=> {as_struct}")
-    merged = checkpoint(combined.select("*", *flags).drop("stored"))
-    changed = merged.where("is_changed").selectExpr("ride_id", *silver.RIDE_COLUMNS)
-    table.upsert(silver.with_ride_status(changed), ["ride_id"])
+    rules = ((FIRST_KNOWN, F.coalesce), (EARLIEST, F.least), (GREATEST, F.greatest))
+    values = {name: rule(f"stored.{name}", name) for names, rule in rules for name in names}
+    before = stored.select("ride_id", F.struct(*RIDE_COLUMNS).alias("stored"))
+    return with_ride_status(incoming.join(before, "ride_id", "left").withColumns(values))
+
+
+def incoming_rides(bronze: DataFrame) -> DataFrame:
+    """The rides that bronze events fold into. Events without a ride have nothing to merge with."""
+    return silver.rides_from_bronze(bronze).dropna(subset="ride_id")
+
+
+def merge_rides(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Merge bronze events into the stored rides; return their ``merged_rides``."""
+    merged, draft = _draft_ride_merge(lake.table(silver.RIDES), bronze)
+    draft.publish()
     return merged
 
 
@@ -46,18 +50,13 @@ def merge_rides_and_refresh(lake: Lake, bronze: DataFrame) -> set[Day]:
     """Merge events into the rides, refresh the daily mart where they fall, and return those days.
 
     A late request can move a ride to an earlier day, so both its old and its new day count. The
-    mart records the version of rides that it shows; if a stop came between the two writes, the
-    next call also refreshes the days rewritten since then.
+    rides are published last: until then, a repeated call finds the same old days.
     """
-    writer, mart = "rides version", lake.table(DAILY_RIDE_KPIS.spec)
-    if mart.last_batch(writer) is None:
-        mart.note(Batch(writer, lake.table(silver.RIDES).version))
-    merged = merge_rides(lake, bronze)
-    dates = f"explode(array({RIDE_DATE}, if(was_stored, stored_date, {RIDE_DATE}))) AS day"
-    rides = lake.table(silver.RIDES)
-    days = distinct_days(merged.selectExpr(dates), "day")
-    days |= rides.days_changed_since(mart.last_batch(writer))
-    DAILY_RIDE_KPIS.refresh(lake, days, Batch(writer, rides.version))
+    merged, draft = _draft_ride_merge(lake.table(silver.RIDES), bronze)
+    before = merged.dropna(subset="stored").select("stored.*")
+    old_and_new = before.union(merged.select(*RIDE_COLUMNS))
+    days = DAILY_RIDE_KPIS.refresh(lake, draft.result.read(), old_and_new)
+    draft.publish()
     return days
 
 
@@ -66,14 +65,25 @@ def upsert_payments(lake: Lake, bronze: DataFrame) -> DataFrame:
 
     Returns the rows that were written, with their ``change_kind``: 'inserted' or 'updated'.
     """
-    table = lake.table(silver.PAYMENTS.spec)
+    table = lake.table(silver.PAYMENTS.spec).require()
     incoming = checkpoint(silver.PAYMENTS.from_bronze(bronze))
-    recency = "struct(event_ts, bronze_ingested_at)"
-    stored = table.matching(incoming, ["event_id"]).selectExpr("event_id", f"{recency} AS stored")
+    recency, is_new = F.struct("event_ts", "bronze_ingested_at"), F.isnull("stored")
+    stored = table.folders.read_matching(KeySet(incoming, "event_id"))
     written = checkpoint(
-        incoming.join(stored, "event_id", "left")
-        .where(f"stored IS NULL OR {recency} > stored")
-        .selectExpr(*incoming.columns, "if(stored IS NULL, 'inserted', 'updated') AS change_kind")
+        incoming.join(stored.select("event_id", recency.alias("stored")), "event_id", "left")
+        .where(is_new | (recency > F.col("stored")))
+        .withColumn("change_kind", F.when(is_new, "inserted").otherwise("updated"))
+        .drop("stored")
     )
-    table.upsert(written.drop("change_kind"), ["event_id"])
+    replaced = KeySet(written.where("change_kind = 'updated'"), "event_id")
+    upsert(table, written.drop("change_kind"), replaced)
     return written
+
+
+def _draft_ride_merge(table: Table, bronze: DataFrame) -> tuple[DataFrame, Draft]:
+    incoming = checkpoint(incoming_rides(bronze))
+    stored = table.require().folders.read_matching(KeySet(incoming, "ride_id"))
+    merged = checkpoint(merged_rides(stored, incoming))
+    changed = merged.where(~F.struct(*RIDE_COLUMNS).eqNullSafe(F.col("stored")))
+    replaced = KeySet(changed.dropna(subset="stored"), "ride_id")
+    return merged, Upsert(table, replaced).draft(changed.drop("stored"))

@@ -7,40 +7,59 @@ tables, and returns what it reads back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rideflow.event_schema import FIELDS_BY_KIND, Kind
-from rideflow.functions.columns import no_rows
-from rideflow.functions.times import on_days
+from rideflow.operators.days import is_on_days
+from rideflow.operators.frames import no_rows
 from rideflow.plans import (
     bronze,
     driver_history,
+    file_ledger,
     file_runs,
     gold,
     incremental,
     ingest,
-    maintenance,
     merges,
+    repairs,
     routing,
     silver,
     validation,
 )
 from rideflow.plans.batch_cuts import batch_cuts
-from rideflow.sources.datasets import read_for_parsing, read_table, stream_table, table_path
+from rideflow.plans.copies import latest_copies
+from rideflow.plans.ride_fold import RIDE_COLUMNS, with_ride_status
+from rideflow.sources.datasets import (
+    read_landed_payloads,
+    read_messages,
+    read_table,
+    stream_table,
+    table_path,
+)
 from rideflow.sources.dead_letters import INVALID_JSON, SCHEMA_ERRORS
 from rideflow.sources.files import FileSystem
 from rideflow.sources.lake import Lake
 from rideflow.sources.landing import LandingTables, read_landed_folder
+from rideflow.sources.layouts import rebuilt_payloads
 from rideflow.sources.schemas import LANDED_FILE, SCHEMAS
 from rideflow.sources.scratch import scratch_folder
 from rideflow.sources.tables import TableSpec
 
+# The lakehouse table that each table of a dataset stands for.
+_TABLES = {
+    "bronze_events": bronze.BRONZE,
+    "rides": silver.RIDES,
+    "payments": silver.PAYMENTS.spec,
+    "drivers": silver.DRIVERS.spec,
+}
+
 
 def ingest_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into pending batch files; return the landed events."""
     lake = _lake_with_landed_feed(spark, data_dir)
     landed = spark.read.schema(f"{LANDED_FILE}, id_defaulted boolean").parquet(lake.pending)
     common = ("message_id", "event_id", "id_defaulted", "event_type", "event_ts")
-    return landed.selectExpr(*common, *FIELDS_BY_KIND[Kind.NUMBER], "raw_payload")
+    return landed.select(*common, *FIELDS_BY_KIND[Kind.NUMBER], "raw_payload")
 
 
 def quarantine_invalid_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,53 +72,53 @@ def quarantine_invalid_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_batch_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that flushing at 100 events or 60 seconds cuts each connection into."""
-    return batch_cuts(read_table(spark, data_dir, "feed_messages"))
+    return batch_cuts(read_messages(spark, data_dir))
 
 
 def pending_file_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending files in loading order, with the backlog ahead of each."""
-    return file_runs.pending_queue(read_table(spark, data_dir, "landing_objects"))
+    return file_ledger.pending_queue(read_table(spark, data_dir, "landing_objects"))
 
 
 def rebuild_missing_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads made from the flat columns of rows that landed without one."""
-    return validation.rebuilt_payloads(read_table(spark, data_dir, "landing_rows"))
+    return rebuilt_payloads(read_table(spark, data_dir, "landing_rows"))
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed event's verdict: its target table, or the first rule it breaks."""
-    judged = validation.judge_landed(read_for_parsing(spark, data_dir, "landing_rows"))
-    return judged.selectExpr("source_file", "row_no", "is_valid", "error_reason", "target_table")
+    judged = validation.judge_landed(read_landed_payloads(spark, data_dir))
+    return judged.select("source_file", "row_no", "is_valid", "error_reason", "target_table")
 
 
 def quarantine_schema_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid landed events; return the letters."""
     lake = Lake.temporary(spark)
-    judged = bronze.verdicts(read_for_parsing(spark, data_dir, "landing_rows"))
+    judged = bronze.verdicts(read_landed_payloads(spark, data_dir))
     SCHEMA_ERRORS.append(lake, bronze.schema_error_letters(judged, bronze.new_run_id()))
     return SCHEMA_ERRORS.read(lake).drop("message_id", "landed_date")
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write landed events to a folder per destination; count what went where."""
-    landed = read_for_parsing(spark, data_dir, "landing_rows")
+    landed = read_landed_payloads(spark, data_dir)
     return routing.routing_counts(routing.route(landed, f"{scratch_folder(spark).path}/routed"))
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files that bronze lacks; return the appended rows."""
     lake = _lake_with(spark, data_dir, "bronze_events")
-    start = lake.table(bronze.BRONZE).version
-    bronze.load(lake, read_for_parsing(spark, data_dir, "landing_rows"))
-    table = lake.table(bronze.BRONZE)
-    return table.appended(start, table.version).selectExpr(*bronze.EVENT_COLUMNS)
+    before = lake.table(bronze.BRONZE).folders
+    bronze.load(lake, read_landed_payloads(spark, data_dir))
+    appended = lake.table(bronze.BRONZE).folders - before
+    return appended.read().select(*bronze.EVENT_COLUMNS)
 
 
 def landing_file_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pending files into bronze; return how each ended, from the ledger."""
     lake = _lake_with(spark, data_dir, "bronze_events")
     file_runs.Run(lake, _landing_store(spark, data_dir)).process_pending()
-    return file_runs.current_ledger(lake).selectExpr(
+    return file_ledger.current_ledger(lake).select(
         "source_file", "status", "skipped", "rows_valid", "rows_invalid", "run_id"
     )
 
@@ -113,26 +132,26 @@ def resume_interrupted_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdraw_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the rows of failed files from bronze; return the effect on each event."""
     lake = _lake_with(spark, data_dir, "bronze_events")
-    return maintenance.withdraw_failed_files(lake, read_table(spark, data_dir, "landing_objects"))
+    return repairs.withdraw_failed_files(lake, read_table(spark, data_dir, "landing_objects"))
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dead letters that pass today's rules; return every letter's outcome."""
     lake = _lake_with(spark, data_dir, "bronze_events")
-    return maintenance.replay_dead_letters(lake, read_table(spark, data_dir, "dead_letters"))
+    return repairs.replay_dead_letters(lake, read_table(spark, data_dir, "dead_letters"))
 
 
 def dedup_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest copy of every bronze event."""
-    latest = silver.latest_copies(read_table(spark, data_dir, "bronze_events"))
-    return latest.selectExpr(*bronze.EVENT_COLUMNS)
+    latest = latest_copies(read_table(spark, data_dir, "bronze_events"))
+    return latest.select(*bronze.EVENT_COLUMNS)
 
 
 def shred_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest copy of every event as one wide typed row."""
-    events = silver.shred(silver.latest_copies(read_table(spark, data_dir, "bronze_events")))
+    events = silver.shred(latest_copies(read_table(spark, data_dir, "bronze_events")))
     own = ("event_id", "event_type", "event_ts", "event_date")
-    return events.selectExpr(*own, *silver.PAYLOAD_COLUMNS)
+    return events.select(*own, *silver.PAYLOAD_COLUMNS)
 
 
 def silver_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,16 +241,15 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_landed_feed(spark, data_dir)
     bronze.load(lake, read_landed_folder(spark, lake.pending))
     if lake.has(bronze.BRONZE):
-        silver.rebuild(lake)
-    if lake.has(silver.RIDES):
-        gold.rebuild(lake)
+        for stage in file_runs.FULL_REBUILD:
+            stage(lake)
     return _ride_mart(lake, gold.SERVICE_REVENUE_DAILY)
 
 
 def incremental_silver_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply bronze to silver and gold in three increments; return performance per driver."""
-    lake = Lake.temporary(spark)
-    incremental.backfill(lake, read_table(spark, data_dir, "bronze_events"), increments=3)
+    lake = _lake_reading(spark, data_dir, "bronze_events")
+    incremental.backfill(lake, increments=3)
     return _ride_mart(lake, gold.DRIVER_PERFORMANCE_DAILY)
 
 
@@ -239,8 +257,9 @@ def silver_rides_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and late ride events into the stored rides; return all rides with their origin."""
     lake = _lake_with(spark, data_dir, "rides")
     merged = merges.merge_rides(lake, read_table(spark, data_dir, "bronze_events"))
-    origins = merged.selectExpr("ride_id", "if(was_stored, 'both', 'incoming') AS origin")
-    rides = lake.read(silver.RIDES).drop("updated_at", "business_date")
+    origin = F.when(F.isnull("stored"), "incoming").otherwise("both")
+    origins = merged.select("ride_id", origin.alias("origin"))
+    rides = lake.read(silver.RIDES).select("ride_id", *RIDE_COLUMNS, "ride_status")
     return rides.join(origins, "ride_id", "left").fillna({"origin": "stored"})
 
 
@@ -249,7 +268,7 @@ def silver_payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with(spark, data_dir, "payments")
     written = merges.upsert_payments(lake, read_table(spark, data_dir, "bronze_events"))
     columns = no_rows(spark, SCHEMAS["payments"]).columns
-    payments = lake.read(silver.PAYMENTS.spec).selectExpr(*columns)
+    payments = lake.read(silver.PAYMENTS.spec).select(*columns)
     kinds = written.select("event_id", "change_kind")
     return payments.join(kinds, "event_id", "left").fillna({"change_kind": "kept"})
 
@@ -259,8 +278,8 @@ def gold_refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, mart = _lake_with(spark, data_dir, "rides"), gold.DAILY_RIDE_KPIS
     lake.table(mart.spec).replace(mart.build(lake.read(silver.RIDES)), keep_if_empty=False)
     days = merges.merge_rides_and_refresh(lake, read_table(spark, data_dir, "bronze_events"))
-    refreshed = f"coalesce({on_days('business_date', days)}, false) AS refreshed"
-    return _ride_mart(lake, mart).selectExpr("*", refreshed)
+    refreshed = F.coalesce(is_on_days("business_date", days), F.lit(False))
+    return _ride_mart(lake, mart).withColumn("refreshed", refreshed)
 
 
 def driver_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,22 +290,13 @@ def driver_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(driver_history.HISTORY).drop(driver_history.HISTORY.partition_by)
 
 
-# The lakehouse table that each table of a dataset stands for.
-_TABLES = {
-    "bronze_events": bronze.BRONZE,
-    "rides": silver.RIDES,
-    "payments": silver.PAYMENTS.spec,
-    "drivers": silver.DRIVERS.spec,
-}
-
-
 def _lake_with(spark: SparkSession, data_dir: str, name: str) -> Lake:
     """A lakehouse that starts with its own copy of a table, for a job that changes that table."""
     lake, spec, rows = Lake.temporary(spark), _TABLES[name], read_table(spark, data_dir, name)
     if spec == silver.RIDES:
-        rows = silver.with_ride_status(rows)
+        rows = with_ride_status(rows)
     elif spec.layer == "silver":
-        rows = rows.selectExpr("*", "now() AS updated_at")
+        rows = rows.withColumn("updated_at", F.now())
     lake.table(spec).replace(rows, keep_if_empty=False)
     return lake
 
@@ -308,13 +318,13 @@ def _lake_with_landed_feed(spark: SparkSession, data_dir: str) -> Lake:
 
 def _landing_store(spark: SparkSession, data_dir: str) -> LandingTables:
     objects = read_table(spark, data_dir, "landing_objects")
-    return LandingTables(objects, read_for_parsing(spark, data_dir, "landing_rows"))
+    return LandingTables(objects, read_landed_payloads(spark, data_dir))
 
 
 def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
     table = Lake.temporary(rows.sparkSession).table(spec)
     table.replace(rows)
-    return table.read().selectExpr(*rows.columns) if table.exists() else rows.limit(0)
+    return table.read().select(*rows.columns) if table.exists() else rows.limit(0)
 
 
 def _stored_log(spark: SparkSession, data_dir: str, log: silver.EventLog) -> DataFrame:
@@ -327,8 +337,5 @@ def _stored_mart(spark: SparkSession, data_dir: str, mart: gold.Mart) -> DataFra
 
 def _ride_mart(lake: Lake, mart: gold.Mart) -> DataFrame:
     """A stored mart's figures. Without any rides it was never written and has no rows."""
-    if lake.has(mart.spec):
-        rows = lake.read(mart.spec)
-    else:
-        rows = mart.build(no_rows(lake.spark, SCHEMAS["rides"]))
-    return rows.selectExpr("business_date", *([mart.key] if mart.key else []), *mart.measures)
+    empty = mart.build(no_rows(lake.spark, SCHEMAS["rides"])).drop("updated_at")
+    return lake.read(mart.spec).select(*empty.columns) if lake.has(mart.spec) else empty

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
+from rideflow.operators.payloads import sent
 from rideflow.plans.validation import judge_landed
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 
@@ -15,24 +16,24 @@ def route(landed: DataFrame, folder: str) -> DataFrame:
     One partitioned write serves all destinations, so rows are judged once and never shuffled.
     The folder must not exist yet.
     """
-    routed = judge_landed(landed).selectExpr(
+    is_valid = F.col("is_valid")
+    routed = judge_landed(landed).select(
         "source_file",
         "row_no",
-        "if(is_valid, sent.event_id, NULL) AS event_id",
-        "if(is_valid, sent.event_type, NULL) AS event_type",
-        "nullif(error_reason, '') AS error_reason",
+        F.when(is_valid, sent("event_id")).alias("event_id"),
+        F.when(is_valid, sent("event_type")).alias("event_type"),
+        F.when(~is_valid, F.col("error_reason")).alias("error_reason"),
         "raw_payload",
-        f"coalesce(target_table, '{SCHEMA_ERRORS.name}') AS destination",
+        F.coalesce("target_table", F.lit(SCHEMA_ERRORS.name)).alias("destination"),
     )
     routed.write.partitionBy("destination").parquet(folder)
     return landed.sparkSession.read.schema(routed.schema).parquet(folder)
 
 
 def routing_counts(routed: DataFrame) -> DataFrame:
+    """Rows, events and files per destination and event type. Rejects have neither id nor type."""
     return routed.groupBy("destination", "event_type").agg(
-        *named(
-            row_count="count(*)",
-            event_count="if(event_type IS NULL, NULL, count(DISTINCT event_id))",
-            file_count="count(DISTINCT source_file)",
-        )
+        F.count("*").alias("row_count"),
+        F.when(F.isnotnull("event_type"), F.count_distinct("event_id")).alias("event_count"),
+        F.count_distinct("source_file").alias("file_count"),
     )

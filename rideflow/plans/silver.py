@@ -2,79 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rideflow.event_schema import (
     ALL_FIELDS,
     COMMON_FIELDS,
     LOCATION_PARTS,
+    RIDE_STATUSES,
     Kind,
     kind_of,
     types_routed_to,
 )
-from rideflow.functions.columns import named, one_of
-from rideflow.functions.ride_terms import RIDE_DATE, RIDE_STATUS
+from rideflow.functions.choices import translated
+from rideflow.functions.ride_terms import ride_date
+from rideflow.functions.times import month_start
+from rideflow.operators.frames import no_rows, union_all
 from rideflow.operators.payloads import read_fields, typed
-from rideflow.operators.ranking import greatest_per_key
 from rideflow.plans.bronze import BRONZE
+from rideflow.plans.copies import latest_copies, latest_copies_where
+from rideflow.plans.ride_fold import PARTIES, PLACES, fold_rides
 from rideflow.session import side_by_side
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import cached
-from rideflow.sources.tables import Batch, TableSpec
-
-# Of an event's copies the greatest in this order counts. Only rows that came through the feed
-# ingestion have a message_id. The last columns only make the choice between equals repeatable.
-COPY_ORDER = (
-    "event_ts",
-    "message_id",
-    "ingested_at",
-    "source_file",
-    "raw_payload",
-    "run_id",
-    "event_type",
-    "event_date",
-)
-
-PLACE_COLUMNS = tuple(f"{end}_{part}" for end in ("pickup", "dropoff") for part in LOCATION_PARTS)
-
-# How a ride's columns come from its events: first known, earliest, or greatest value.
-RIDE_PARTIES = ("rider_id", "driver_id", "service_id")
-RIDE_ATTRIBUTES = (*RIDE_PARTIES, *PLACE_COLUMNS)
-RIDE_TIMES = {
-    "requested_at": "if(event_type = 'ride_requested', event_ts, NULL)",
-    "started_at": "if(event_type = 'ride_started', coalesce(started_at, event_ts), NULL)",
-    "completed_at": "if(event_type = 'trip_completed', coalesce(completed_at, event_ts), NULL)",
-}
-RIDE_MAXIMA = ("distance_km", "fare", "source_file", "run_id", "bronze_ingested_at")
-RIDE_COLUMNS = (*RIDE_PARTIES, *RIDE_TIMES, *PLACE_COLUMNS, *RIDE_MAXIMA)
+from rideflow.sources.tables import TableSpec
 
 LINEAGE = ("source_file", "run_id", "event_id", "bronze_ingested_at", "updated_at")
 
-# Silver columns that are neither bronze columns nor payload fields.
-_DERIVED = {
-    "effective_at": "event_ts",
-    "bronze_ingested_at": "ingested_at",
-    "updated_at": "now()",
-    "ride_status": "substring_index(event_type, '_', -1)",
-}
-
 
-def _payload_columns() -> dict[str, tuple[str, str]]:
-    columns = {}
+def _payload_columns() -> Iterator[tuple[str, tuple[str, str | None]]]:
     for field in ALL_FIELDS[len(COMMON_FIELDS) :]:
         if kind_of(field) is Kind.LOCATION:
-            columns |= {f"{field}_{p}": (field, f"{typed(field)}.{p}") for p in LOCATION_PARTS}
+            yield from ((f"{field}_{part}", (field, part)) for part in LOCATION_PARTS)
         else:
-            columns["vehicle_type" if field == "type" else field] = (field, typed(field))
-    return columns
+            yield "vehicle_type" if field == "type" else field, (field, None)
 
 
-# Every column that can be shredded out of a payload, with its field and the SQL that reads it.
-PAYLOAD_COLUMNS = _payload_columns()
+# Every column that can be shredded out of a payload, with its field and its part of that field.
+PAYLOAD_COLUMNS = dict(_payload_columns())
 
 
 @dataclass(frozen=True)
@@ -84,26 +54,31 @@ class EventLog:
     spec: TableSpec
     columns: tuple[str, ...]
 
-    @property
-    def is_own_event(self) -> str:
-        return one_of("event_type", types_routed_to(self.spec.name))
+    def is_own_event(self) -> Column:
+        return F.col("event_type").isin(*types_routed_to(self.spec.name))
 
     def rows(self, shredded: DataFrame) -> DataFrame:
-        return shredded.where(self.is_own_event).selectExpr(
-            *(f"{_DERIVED.get(name, name)} AS {name}" for name in (*self.columns, *LINEAGE))
-        )
+        derived = {
+            "effective_at": F.col("event_ts"),
+            "bronze_ingested_at": F.col("ingested_at"),
+            "updated_at": F.now(),
+        }
+        if "ride_status" in self.columns:
+            derived["ride_status"] = translated(F.col("event_type"), RIDE_STATUSES)
+        own = shredded.where(self.is_own_event()).withColumns(derived)
+        return own.selectExpr(*self.columns, *LINEAGE)
 
     def from_latest(self, latest: DataFrame) -> DataFrame:
         """This table alone: only its own events are parsed, and only for its own fields."""
         wanted = [column for column in self.columns if column in PAYLOAD_COLUMNS]
-        return self.rows(shred(latest.where(self.is_own_event), wanted))
+        return self.rows(shred(latest.where(self.is_own_event()), wanted))
 
     def from_bronze(self, bronze: DataFrame) -> DataFrame:
-        return self.from_latest(latest_copies(bronze))
+        return self.from_latest(latest_copies_where(bronze, self.is_own_event()))
 
 
 def _registrations(name: str, *columns: str) -> EventLog:
-    spec = TableSpec("silver", name, "effective_month", "trunc(date(effective_at), 'month')")
+    spec = TableSpec("silver", name, "effective_month", partial(month_start, "effective_at"))
     return EventLog(spec, (*columns, "effective_at"))
 
 
@@ -117,24 +92,33 @@ DRIVERS = _registrations("drivers", "driver_id", "name", "license_number", "rati
 RIDERS = _registrations("riders", "rider_id", "name", "email", "phone")
 RIDE_EVENTS = _activity(
     "ride_events",
-    *("ride_id", "event_type", "ride_status", "event_ts", *RIDE_ATTRIBUTES),
-    *("started_at", "completed_at", "distance_km", "fare", "message_id"),
+    "ride_id",
+    "event_type",
+    "ride_status",
+    "event_ts",
+    *PARTIES,
+    *PLACES,
+    "started_at",
+    "completed_at",
+    "distance_km",
+    "fare",
+    "message_id",
 )
 PAYMENTS = _activity(
     "payments", "payment_id", "ride_id", "rider_id", "amount", "payment_method", "event_ts"
 )
 FARE_CHANGES = _activity("fare_changes", "service_id", "old_fare", "new_fare", "event_ts")
 
-EVENT_LOGS = (VEHICLES, SERVICES, DRIVERS, RIDERS, RIDE_EVENTS, PAYMENTS, FARE_CHANGES)
+EVENT_LOGS = (RIDE_EVENTS, PAYMENTS, VEHICLES, SERVICES, DRIVERS, RIDERS, FARE_CHANGES)
 
-RIDES = TableSpec("silver", "rides", "business_date", RIDE_DATE)
+RIDES = TableSpec("silver", "rides", "business_date", ride_date)
 
 # Per table, the key, time and amount that its control totals are taken over.
 _CONTROLS = {
-    VEHICLES.spec: ("vehicle_id", "effective_at", "NULL"),
-    SERVICES.spec: ("service_id", "effective_at", "NULL"),
+    VEHICLES.spec: ("vehicle_id", "effective_at", None),
+    SERVICES.spec: ("service_id", "effective_at", None),
     DRIVERS.spec: ("driver_id", "effective_at", "rating"),
-    RIDERS.spec: ("rider_id", "effective_at", "NULL"),
+    RIDERS.spec: ("rider_id", "effective_at", None),
     RIDE_EVENTS.spec: ("ride_id", "event_ts", "fare"),
     RIDES: ("ride_id", "requested_at", "fare"),
     PAYMENTS.spec: ("payment_id", "event_ts", "amount"),
@@ -142,80 +126,62 @@ _CONTROLS = {
 }
 
 
-def latest_copies(bronze: DataFrame, **totals: str) -> DataFrame:
-    """One row per event_id: a correction with a newer time wins, a stale copy never does."""
-    if "message_id" not in bronze.columns:
-        bronze = bronze.selectExpr("*", "bigint(NULL) AS message_id")
-    return greatest_per_key(bronze, ["event_id"], COPY_ORDER, **totals)
-
-
 def shred(events: DataFrame, columns: Sequence[str] = tuple(PAYLOAD_COLUMNS)) -> DataFrame:
     """Replace ``raw_payload`` by typed columns. What is absent or unreadable becomes null."""
     fields = list(dict.fromkeys(PAYLOAD_COLUMNS[column][0] for column in columns))
-    return read_fields(events, fields).selectExpr(
-        *(column for column in events.columns if column not in ("raw_payload", *columns)),
-        *(f"{PAYLOAD_COLUMNS[column][1]} AS {column}" for column in columns),
-    )
-
-
-def fold_rides(ride_events: DataFrame, **totals: str) -> DataFrame:
-    """One row per ride from its request, start and completion events, however many there are.
-
-    Every column is a minimum or a maximum, so each task folds its own rows first and a stuck
-    ride with endless events costs no more to shuffle than any other.
-    """
-    sequence = "struct(event_ts IS NULL, event_ts, message_id, event_id)"
-    columns = {
-        **{c: f"min_by({c}, if({c} IS NULL, NULL, _sequence))" for c in RIDE_ATTRIBUTES},
-        **{column: f"min({time})" for column, time in RIDE_TIMES.items()},
-        **{column: f"max({column})" for column in RIDE_MAXIMA},
-    }
-    events = ride_events.selectExpr("*", f"{sequence} AS _sequence")
-    rides = events.groupBy("ride_id").agg(*named(**columns, **totals))
-    return with_ride_status(rides.selectExpr("ride_id", *RIDE_COLUMNS, *totals))
+    kept = [column for column in events.columns if column not in ("raw_payload", *columns)]
+    return read_fields(events, fields).select(*kept, *map(_shredded_column, columns))
 
 
-def with_ride_status(rides: DataFrame) -> DataFrame:
-    return rides.selectExpr("*", f"{RIDE_STATUS} AS ride_status", "now() AS updated_at")
+def rides_from_bronze(bronze: DataFrame) -> DataFrame:
+    # Most events are about rides, so setting the others aside first would not pay.
+    return fold_rides(RIDE_EVENTS.from_latest(latest_copies(bronze)))
 
 
-def rides_from_bronze(bronze: DataFrame) -> DataFrame:
-    return fold_rides(RIDE_EVENTS.from_bronze(bronze))
+def rebuild(lake: Lake) -> None:
+    """Rebuild silver from the whole bronze table, which must exist."""
+    replace_tables(lake, lake.read(BRONZE))
 
 
 def replace_tables(
-    lake: Lake, latest: DataFrame, batch: Batch | None = None, keep_if_empty: bool = True
+    lake: Lake, bronze: DataFrame, batch: Batch | None = None, keep_if_empty: bool = True
 ) -> None:
-    """Write all eight tables from the latest copies, which are parsed once for all of them."""
+    """Write all eight tables from bronze rows, which are deduplicated and parsed only once."""
 
-    def write(spec: TableSpec, rows: DataFrame) -> None:
-        lake.table(spec).replace(rows, batch, keep_if_empty)
+    def write_log(log: EventLog) -> None:
+        lake.table(log.spec).replace(log.rows(events), batch, keep_if_empty)
 
-    with cached(shred(latest)) as shredded:
-        tables = {RIDES: fold_rides(RIDE_EVENTS.rows(shredded))}
-        tables |= {log.spec: log.rows(shredded) for log in EVENT_LOGS}
-        side_by_side(lake.spark, [partial(write, *table) for table in tables.items()])
+    def write_rides() -> None:
+        lake.table(RIDES).replace(fold_rides(RIDE_EVENTS.rows(events)), batch, keep_if_empty)
 
-
-def rebuild(lake: Lake) -> None:
-    """Rebuild silver from the whole bronze table, which must exist."""
-    replace_tables(lake, latest_copies(lake.read(BRONZE)))
+    with cached(shred(latest_copies(bronze))) as events:
+        side_by_side(lake.spark, [write_rides, *(partial(write_log, log) for log in EVENT_LOGS)])
 
 
 def control_totals(lake: Lake) -> DataFrame:
     """Figures to reconcile each stored table by. One that was never written counts 0 rows."""
-    summaries = []
+    spark = lake.spark
+    stored = [no_rows(spark, "table_name string, key string, time timestamp, amount double")]
     for spec, (key, time, amount) in _CONTROLS.items():
         if lake.has(spec):
-            rows = lake.read(spec)
-        else:
-            rows, key, time, amount = lake.spark.range(0), "id", "timestamp(NULL)", "NULL"
-        figures = named(
-            table_name=f"'{spec.name}'",
-            row_count="count(*)",
-            key_count=f"count(DISTINCT {key})",
-            latest_at=f"max({time})",
-            value_sum=f"sum(double({amount}))",
+            columns = lake.read(spec).select(F.lit(spec.name), key, time, amount or F.lit(None))
+            stored.append(columns.toDF("table_name", "key", "time", "amount"))
+    totals = (
+        union_all(stored)
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("key").alias("key_count"),
+            F.max("time").alias("latest_at"),
+            F.sum("amount").alias("value_sum"),
         )
-        summaries.append(rows.agg(*figures))
-    return reduce(DataFrame.union, summaries)
+    )
+    names = F.explode(F.lit([spec.name for spec in _CONTROLS])).alias("table_name")
+    all_tables = spark.range(1, numPartitions=1).select(names)
+    return all_tables.join(totals, "table_name", "left").fillna(0, ["row_count", "key_count"])
+
+
+@cache
+def _shredded_column(column: str) -> Column:
+    field, part = PAYLOAD_COLUMNS[column]
+    return (typed(field)[part] if part else typed(field)).alias(column)

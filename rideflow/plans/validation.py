@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.event_schema import (
-    ALL_FIELDS,
-    COMMON_FIELDS,
-    EVENT_TYPES,
-    UPPER_LIMITS,
-    EventType,
-    Kind,
-    kind_of,
-)
-from rideflow.functions.columns import evaluate_once, finite
+from rideflow.event_schema import COMMON_FIELDS, EVENT_TYPES, UPPER_LIMITS, EventType, Kind, kind_of
+from rideflow.functions.choices import Case, first_that_holds, translated
 from rideflow.functions.geo import on_earth
 from rideflow.functions.json_values import is_json
-from rideflow.operators.payloads import missing, read_fields, typed
+from rideflow.operators.frames import evaluate_once
+from rideflow.operators.payloads import is_object, missing, read_fields, sent, typed
+from rideflow.sources.layouts import with_payload
 
 # The rejection reasons. Dashboards and alerts match on these exact texts.
+NO_ERROR = ""
 EMPTY = "raw_payload is empty"
 INVALID_JSON = "raw_payload is invalid JSON"
 NOT_AN_OBJECT = "event must be a JSON object"
@@ -36,31 +32,6 @@ MALFORMED = {
 NEGATIVE = "{field} must be non-negative"
 OUTSIDE_LIMITS = "{field} must be between 0 and {limit}"
 
-# A rule is a SQL condition under which an event is rejected, and the reason given for it.
-Rule = tuple[str, str]
-
-_FLAT_VALUES = {
-    field: finite(field) if kind_of(field) is Kind.NUMBER else field for field in ALL_FIELDS
-}
-_REBUILT_PAYLOAD = f"""to_json(
-    struct({", ".join(f"{value} AS {field}" for field, value in _FLAT_VALUES.items())}),
-    map('ignoreNullFields', 'true'))"""
-
-
-def is_malformed(field: str) -> str:
-    """Whether a field that is present is not of its kind."""
-    if kind_of(field) is Kind.LOCATION:
-        return f"NOT {on_earth(f'{typed(field)}.latitude', f'{typed(field)}.longitude')}"
-    return f"{typed(field)} IS NULL"
-
-
-def is_out_of_range(field: str) -> str:
-    """Whether a well-formed field is a number outside its limits."""
-    if kind_of(field) is not Kind.NUMBER:
-        return "false"
-    too_high = f" OR {typed(field)} > {UPPER_LIMITS[field]}" if field in UPPER_LIMITS else ""
-    return f"({typed(field)} < 0{too_high})"
-
 
 def judge_payloads(rows: DataFrame) -> DataFrame:
     """Add the verdict on ``raw_payload``, and its fields as ``read_fields`` gives them.
@@ -68,71 +39,59 @@ def judge_payloads(rows: DataFrame) -> DataFrame:
     ``error_reason`` is the first rule the event breaks. If there is none it is '', ``is_valid``
     is true and ``target_table`` names the event's silver table.
     """
-    routes = " ".join(f"WHEN '{event.name}' THEN '{event.target_table}'" for event in EVENT_TYPES)
-    return evaluate_once(read_fields(rows), "error_reason", _first_broken_rule()).selectExpr(
-        "*",
-        "error_reason = '' AS is_valid",
-        f"if(error_reason = '', CASE sent.event_type {routes} END, NULL) AS target_table",
-    )
-
-
-def with_payload(landed: DataFrame) -> DataFrame:
-    """Where a landed row has no ``raw_payload``, make one from its flat columns."""
-    return landed.withColumn("raw_payload", F.expr(f"coalesce(raw_payload, {_REBUILT_PAYLOAD})"))
+    judged = evaluate_once(read_fields(rows), "error_reason", _first_broken_rule())
+    is_valid = F.col("error_reason") == NO_ERROR
+    return judged.withColumns({"is_valid": is_valid, "target_table": F.when(is_valid, _route())})
 
 
 def judge_landed(landed: DataFrame) -> DataFrame:
     return judge_payloads(with_payload(landed))
 
 
-def rebuilt_payloads(landed: DataFrame) -> DataFrame:
-    """The payloads made for rows that landed without one, and the fields that went into each."""
-    present = ", ".join(f"nvl2({value}, '{field}', NULL)" for field, value in _FLAT_VALUES.items())
-    return (
-        landed.where("raw_payload IS NULL")
-        .selectExpr("*", f"array_compact(array({present})) AS fields")
-        .selectExpr(
-            "source_file",
-            "row_no",
-            f"{_REBUILT_PAYLOAD} AS raw_payload",
-            "array_join(fields, ',') AS field_names",
-            "size(fields) AS field_count",
-        )
-    )
+def is_malformed(field: str) -> Column:
+    """Whether a field that is present is not of its kind."""
+    value = typed(field)
+    if kind_of(field) is Kind.LOCATION:
+        return ~on_earth(value["latitude"], value["longitude"])
+    return value.isNull()
 
 
-def _first_broken_rule() -> str:
-    unreadable = [
-        ("coalesce(raw_payload, '') = ''", EMPTY),
-        (is_json("raw_payload"), NOT_AN_OBJECT),
-    ]
-    common = [(missing(field), MISSING_COMMON.format(field=field)) for field in COMMON_FIELDS]
-    by_type = " ".join(
-        f"WHEN sent.event_type = '{event.name}' THEN CASE {_branches(_rules(event))} ELSE '' END"
-        for event in EVENT_TYPES
-    )
-    return f"""
-        CASE WHEN sent IS NULL THEN CASE {_branches(unreadable)} ELSE '{INVALID_JSON}' END
-             {_branches(common)}
-             {by_type}
-             ELSE concat('{UNSUPPORTED_TYPE}', sent.event_type)
-        END"""
+def is_out_of_range(field: str) -> Column:
+    """Whether a well-formed number is outside its limits."""
+    number = typed(field)
+    return ~number.between(0, UPPER_LIMITS[field]) if field in UPPER_LIMITS else number < 0
+
 
+@cache
+def _route() -> Column:
+    return translated(sent("event_type"), {kind.name: kind.target_table for kind in EVENT_TYPES})
 
-def _branches(rules: Iterable[Rule]) -> str:
-    return " ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason in rules)
+
+@cache
+def _first_broken_rule() -> Column:
+    payload, event_type = F.col("raw_payload"), sent("event_type")
+    why_no_object = (
+        F.when(payload.isNull() | (payload == ""), EMPTY)
+        .when(is_json(payload), NOT_AN_OBJECT)
+        .otherwise(INVALID_JSON)
+    )
+    rules = [(~is_object(), why_no_object)]
+    rules += [(missing(field), MISSING_COMMON.format(field=field)) for field in COMMON_FIELDS]
+    for kind in EVENT_TYPES:
+        rules.append((event_type == kind.name, first_that_holds(_rules_for(kind), NO_ERROR)))
+    return first_that_holds(rules, otherwise=F.concat(F.lit(UNSUPPORTED_TYPE), event_type))
 
 
-def _rules(event: EventType) -> Iterator[Rule]:
+def _rules_for(kind: EventType) -> Iterator[Case]:
     """An event type's rules in order: its time, then absent fields, then wrong values."""
     yield from _value_rules("event_ts")
-    for field in event.required:
-        yield missing(field), MISSING_REQUIRED.format(event_type=event.name, field=field)
-    for field in event.required:
+    for field in kind.required:
+        yield missing(field), MISSING_REQUIRED.format(event_type=kind.name, field=field)
+    for field in kind.required:
         yield from _value_rules(field)
 
 
-def _value_rules(field: str) -> Iterator[Rule]:
+def _value_rules(field: str) -> Iterator[Case]:
     kind = kind_of(field)
     if kind in MALFORMED:
         yield is_malformed(field), MALFORMED[kind].format(field=field)

@@ -13,8 +13,13 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from rideflow.session import side_by_side
+from rideflow.sources.day_folders import NULL_DAY
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+def create_namespace(spark: SparkSession, table_name: str, table_path: str) -> None:
+    """Make the namespace of a table if it is absent, located in the folder above the table."""
+    namespace, location = table_name.rpartition(".")[0], table_path.rpartition("/")[0]
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
 
 
 @dataclass(frozen=True)
@@ -43,9 +48,11 @@ class CatalogEntry:
 
     def create(self, schema: str, folders: Collection[str], version: int) -> None:
         """Register the table from scratch, in place of an outdated entry of its own."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]}")
+        create_namespace(self.spark, self.name, self.path)
         if self.version() is not None:
             self.spark.sql(f"DROP TABLE {self.name}")
+        if "write_id" in self.partition_columns:
+            schema += ", write_id string"
         self.spark.sql(f"""
             CREATE TABLE {self.name} ({schema}) USING parquet
             PARTITIONED BY ({", ".join(self.partition_columns)}) LOCATION {_quoted(self.path)}
@@ -58,10 +65,10 @@ class CatalogEntry:
         old = {self._partition(folder) for folder in retired}
         moves = [f"{partition} SET LOCATION {new[partition]}" for partition in old & new.keys()]
         side_by_side(self.spark, [partial(self._alter, move) for move in moves])
-        if fresh := new.keys() - old:
-            self._alter("ADD IF NOT EXISTS " + " ".join(f"{p} LOCATION {new[p]}" for p in fresh))
+        if fresh := [f"{partition} LOCATION {new[partition]}" for partition in new.keys() - old]:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(fresh)}")
         if gone := old - new.keys():
-            self._alter("DROP IF EXISTS " + ", ".join(gone))
+            self._alter(f"DROP IF EXISTS {', '.join(gone)}")
         self._alter(f"SET TBLPROPERTIES ('rideflow.version' = '{version}')")
 
     def _alter(self, action: str) -> None:
@@ -70,7 +77,7 @@ class CatalogEntry:
     def _partition(self, folder: str) -> str:
         values = dict(step.split("=") for step in folder.split("/"))
         spec = ", ".join(f"{column} = '{values[column]}'" for column in self.partition_columns)
-        return f"PARTITION ({spec})".replace(f"'{NULL_PARTITION}'", "NULL")
+        return f"PARTITION ({spec})".replace(f"'{NULL_DAY}'", "NULL")
 
     def _path_label(self) -> str:
         """A digest, because the catalog hides property values with words such as 'token'."""

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.functions.columns import finite_doubles
+from rideflow.operators.frames import finite_doubles
 from rideflow.session import configure
 from rideflow.sources.files import FileSystem
+from rideflow.sources.layouts import with_payload
 from rideflow.sources.schemas import SCHEMAS
 
-# Spark reads a Parquet row group, usually up to this size, in one task.
-ROW_GROUP_BYTES = 128 * 2**20
-
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -26,9 +24,16 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table whose JSON is parsed before any shuffle."""
-    return _on_all_cores(read_table(spark, data_dir, table), table_path(data_dir, table))
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed, ready for a job that parses every message."""
+    messages = read_table(spark, data_dir, "feed_messages")
+    return _on_all_cores(messages, table_path(data_dir, "feed_messages"))
+
+
+def read_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows, ready for a job that parses every payload."""
+    landed = with_payload(read_table(spark, data_dir, "landing_rows"))
+    return _on_all_cores(landed, table_path(data_dir, "landing_rows"))
 
 
 def watch_parquet(
@@ -53,6 +58,6 @@ def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a single file that has too few row groups to keep every core busy."""
     spark = rows.sparkSession
     files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
-    if files.is_file(path) and files.size(path) < cores * ROW_GROUP_BYTES:
+    if files.is_file(path) and files.row_groups(path) < cores:
         return rows.repartition(cores)
     return rows

@@ -1,0 +1,76 @@
+"""Read chosen folders of a date-partitioned Parquet table."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rideflow.operators.days import Day
+from rideflow.operators.frames import no_rows
+from rideflow.operators.joins import KeySet
+
+# What Spark calls the folder of rows without a date.
+NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class DayFolders:
+    """Folders below a table's path, with names like ``write_id=1f/event_date=2025-03-03``."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    day_column: str
+    names: frozenset[str]
+
+    def __bool__(self) -> bool:
+        return bool(self.names)
+
+    def __or__(self, other: DayFolders) -> DayFolders:
+        return self._only(self.names | other.names)
+
+    def __sub__(self, other: DayFolders) -> DayFolders:
+        return self._only(self.names - other.names)
+
+    def days(self) -> Counter[Day]:
+        """Each day with its number of folders."""
+        return Counter(map(_day_of, self.names))
+
+    def of_days(self, days: Collection[Day]) -> DayFolders:
+        return self._only(name for name in self.names if _day_of(name) in days)
+
+    def holding(self, keys: KeySet) -> DayFolders:
+        """The folders that have a row with one of the keys. Only the key columns are scanned."""
+        if not self or keys.is_empty():
+            return self._only(())
+        places = keys.keep(self._scan()).select("write_id", F.col(self.day_column).cast("string"))
+        return self._only(
+            f"write_id={write_id}/{self.day_column}={day or NULL_DAY}"
+            for write_id, day in places.distinct().collect()
+        )
+
+    def read(self) -> DataFrame:
+        return self._scan().drop("write_id")
+
+    def read_matching(self, keys: KeySet) -> DataFrame:
+        """The rows with one of the keys. Folders without any are not read in full."""
+        return keys.keep(self.holding(keys).read())
+
+    def _scan(self) -> DataFrame:
+        schema = f"{self.schema}, write_id string"
+        if not self:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(self.names)))
+
+    def _only(self, names: Iterable[str]) -> DayFolders:
+        return replace(self, names=frozenset(names))
+
+
+def _day_of(name: str) -> Day:
+    value = name.rpartition("=")[2]
+    return None if value == NULL_DAY else value

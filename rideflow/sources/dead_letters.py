@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rideflow.functions.columns import no_rows
+from rideflow.operators.frames import no_rows
 from rideflow.sources.delivery import deliver
 from rideflow.sources.files import FileSystem
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.tables import Batch
 
 # Spark's default would cut times to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from rideflow.session import side_by_side
 from rideflow.sources.files import FileSystem
-from rideflow.sources.tables import Batch
+from rideflow.sources.journal import Batch
 
 
 def deliver(
@@ -26,26 +28,24 @@ def deliver(
     files = FileSystem(spark, folder)
     parent, _, name = folder.rpartition("/")
     staging = f"{parent}/_staging/{name}"
+
+    def move_files(staged: str) -> None:
+        moves = []
+        for partition in files.names(staged) if files.exists(staged) else ():
+            target = folder if file_name else f"{folder}/{partition}"
+            files.make_folder(target)
+            for part in files.names(f"{staged}/{partition}"):
+                new_path = f"{target}/{file_name() if file_name else part}"
+                moves.append(partial(files.move, f"{staged}/{partition}/{part}", new_path))
+        side_by_side(spark, moves)
+
     receipt = f"{staging}/{batch.writer}-{batch.number}" if batch else None
     if receipt and files.exists(receipt):
-        _move_files(files, f"{staging}/{files.read_text(receipt)}", folder, file_name)
+        move_files(f"{staging}/{files.read_text(receipt)}")
         return
-    with files.new_folder(staging, "write-") as staged:
-        writer.save(staged.path)
+    with files.new_folder(staging, "write-") as written:
+        writer.save(written.path)
     if receipt:
-        files.create_text(receipt, staged.name)
-    _move_files(files, staged.path, folder, file_name)
-    staged.discard()
-
-
-def _move_files(
-    files: FileSystem, staged: str, folder: str, file_name: Callable[[], str] | None
-) -> None:
-    if not files.exists(staged):
-        return
-    for partition in files.names(staged):
-        target = folder if file_name else f"{folder}/{partition}"
-        files.make_folder(target)
-        for part in files.names(f"{staged}/{partition}"):
-            name = file_name() if file_name else part
-            files.move(f"{staged}/{partition}/{part}", f"{target}/{name}")
+        files.create_text(receipt, written.name)
+    move_files(written.path)
+    written.discard()

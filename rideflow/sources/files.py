@@ -11,7 +11,8 @@ class FileSystem:
     """The Hadoop file system that holds a location: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -23,9 +24,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def row_groups(self, path: str) -> int:
+        """The row groups of a Parquet file: the most tasks that can share reading it."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._hadoop.getConf(), self._path(path)).getBlocks().size()
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder in order, without Spark's markers and checksums."""
@@ -33,7 +35,8 @@ class FileSystem:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def find(self, pattern: str) -> list[str]:
-        return [entry.getPath().toString() for entry in self._hadoop.globStatus(self._path(pattern))]
+        matches = self._hadoop.globStatus(self._path(pattern))
+        return [entry.getPath().toString() for entry in matches]
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-import json
+import itertools
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rideflow.functions.columns import finite_doubles
+from rideflow.operators.frames import finite_doubles
 from rideflow.session import configure
+from rideflow.sources.catalog import create_namespace
 from rideflow.sources.files import FileSystem
+from rideflow.sources.journal import Journal
 from rideflow.sources.scratch import scratch_folder
-from rideflow.sources.tables import SPEC_FILE, Table, TableSpec
+from rideflow.sources.tables import VERSIONS, Table, TableSpec
+
+_TEMPORARY_PREFIX = f"temporary_{uuid.uuid4().hex[:12]}_"
+_temporary_numbers = itertools.count()
 
 
 class Lake:
-    """The folders of a lakehouse, by default all below one root::
+    """The folders of a lakehouse, by default all below one root.
+
+    ::
 
         landing/pending/          landed batch files
         dlq/invalid_json/         messages that are not JSON objects
         dlq/schema_errors/        events that break a rule
         warehouse/<layer>/<table> tables, in the catalog as <prefix><layer>.<table>
-        streams/<job>             progress of the streaming jobs
+        progress/<job>            how far the streaming and incremental jobs have come
     """
 
     def __init__(
@@ -49,7 +56,7 @@ class Lake:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
         """An empty lakehouse with namespaces of its own, kept until the application ends."""
-        prefix = f"run_{uuid.uuid4().hex[:12]}_"
+        prefix = f"{_TEMPORARY_PREFIX}{next(_temporary_numbers)}_"
         return cls(spark, scratch_folder(spark).path, namespace_prefix=prefix)
 
     def table(self, spec: TableSpec) -> Table:
@@ -58,9 +65,13 @@ class Lake:
 
     def tables(self) -> list[Table]:
         """All tables that have been published in the warehouse."""
-        files = FileSystem(self.spark, self.warehouse)
-        specs = files.find(f"{self.warehouse}/*/*/{SPEC_FILE}")
-        return [self.table(TableSpec(**json.loads(files.read_text(spec)))) for spec in specs]
+        files, found = FileSystem(self.spark, self.warehouse), []
+        for folder in files.find(f"{self.warehouse}/*/*/{VERSIONS}"):
+            if version := Journal(self.spark, folder).last:
+                *_, layer, name, _ = folder.split("/")
+                spec = TableSpec(layer, name, version["partition_by"], None, version["whole_days"])
+                found.append(self.table(spec))
+        return found
 
     def register_tables(self) -> None:
         """Enter all tables in the catalog, for a session that has no lasting metastore."""
@@ -83,12 +94,18 @@ class Lake:
 
     def link(self, spec: TableSpec, path: str, schema: str) -> None:
         """Enter Parquet files that lie elsewhere in the catalog, for jobs to read as this table."""
-        name = self.table(spec).name
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")
-        self.spark.catalog.createTable(name, self._absolute(path), "parquet", StructType.fromDDL(schema))
+        table, columns = self.table(spec), StructType.fromDDL(schema)
+        create_namespace(self.spark, table.name, table.path)
+        self.spark.catalog.createTable(table.name, self._absolute(path), "parquet", columns)
 
-    def stream_checkpoint(self, job: str) -> str:
-        return f"{self.root}/streams/{job}"
+    def progress_folder(self, job: str) -> str:
+        return f"{self.root}/progress/{job}"
 
     def _absolute(self, path: str) -> str:
         return FileSystem(self.spark, path).absolute(path)
+
+
+def drop_temporary_namespaces(spark: SparkSession) -> None:
+    """Take the temporary lakehouses that this process made out of a lasting metastore."""
+    for namespace in spark.catalog.listDatabases(f"{_TEMPORARY_PREFIX}*"):
+        spark.sql(f"DROP NAMESPACE {namespace.name} CASCADE")

@@ -6,61 +6,42 @@ from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rideflow.event_schema import ALL_FIELDS
-from rideflow.functions.columns import finite_doubles, named
-from rideflow.operators.joins import lookup, with_keys
+from rideflow.operators.frames import finite_doubles
+from rideflow.operators.joins import KeySet
 from rideflow.sources.datasets import watch_parquet
 from rideflow.sources.files import FileSystem
 from rideflow.sources.schemas import LANDED_FILE
 
 PENDING, PROCESSING, PROCESSED, FAILED = STATES = ("pending", "processing", "processed", "failed")
 
-IS_BATCH_FILE = "endswith(source_file, '.parquet')"
+BATCH_SUFFIX = ".parquet"
 
-# The day in a file name such as events_20250324T053243252250_60534641.parquet, if it has one.
-LANDED_DATE = r"""
-    CASE WHEN source_file RLIKE r'^events_(?!0000)\d{8}' THEN try_cast(concat_ws(
-        '-', substr(source_file, 8, 4), substr(source_file, 12, 2), substr(source_file, 14, 2)
-    ) AS date) END"""
 
+def is_batch_file() -> Column:
+    return F.col("source_file").endswith(BATCH_SUFFIX)
 
-def with_folder_and_name(objects: DataFrame) -> DataFrame:
-    """Split ``object_key``: ``folder`` before the first slash, ``source_file`` after the last."""
-    return objects.selectExpr(
-        "*",
-        "if(contains(object_key, '/'), substring_index(object_key, '/', 1), NULL) AS folder",
-        "substring_index(object_key, '/', -1) AS source_file",
-    )
 
+def landed_date() -> Column:
+    """The day in a file name like events_20250324T053243252250_60534641.parquet, if it has one."""
+    digits = F.regexp_extract("source_file", r"^events_(?!0000)(\d{8})", 1)
+    return F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """Give scanned rows the name of their file and their place in it, unless they carry both."""
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return scan.withColumns(
+
+def with_folder_and_name(objects: DataFrame) -> DataFrame:
+    """Split ``object_key``: ``folder`` before the first slash, ``source_file`` after the last."""
+    key = F.col("object_key")
+    return objects.withColumns(
         {
-            "source_file": F.expr(f"coalesce(source_file, {name})"),
-            "row_no": F.expr("coalesce(row_no, _metadata.row_index)"),
+            "folder": F.when(key.contains("/"), F.substring_index(key, "/", 1)),
+            "source_file": F.substring_index(key, "/", -1),
         }
     )
 
 
-def file_layouts(landed: DataFrame) -> DataFrame:
-    """Per file, what its writer filled: only flat 'columns', only the 'payload', or both ('full')."""
-    any_flat = " OR ".join(f"{field} IS NOT NULL" for field in ALL_FIELDS)
-    layout = f"""
-        CASE WHEN count(raw_payload) = 0 THEN 'columns'
-             WHEN bool_or({any_flat}) THEN 'full'
-             ELSE 'payload' END"""
-    return landed.groupBy("source_file").agg(*named(layout=layout))
-
-
-def with_layout(landed: DataFrame) -> DataFrame:
-    return lookup(landed, file_layouts(landed), ["source_file"])
-
-
 class LandingStore(Protocol):
     # The most files that ``rows`` may be asked for, or None for any number.
     files_at_once: int | None
@@ -84,7 +65,7 @@ class LandingTables:
         return self.inventory
 
     def rows(self, files: DataFrame) -> DataFrame:
-        return with_keys(self.content, files, ["source_file"])
+        return KeySet(files, "source_file").keep(self.content)
 
 
 @dataclass(frozen=True)
@@ -92,70 +73,89 @@ class LandingFolder:
     """A landing store on a file system.
 
     Spark plans a scan from a list of paths in memory, so a long backlog is loaded in portions.
+    A store that is too large to list can be given the ``inventory`` that its provider keeps.
     """
 
     spark: SparkSession
     root: str
     files_at_once: int = 50_000
+    inventory: DataFrame | None = None
 
     def objects(self) -> DataFrame:
-        keys = [(key,) for key in list_files(self.spark, self.root)]
-        return self.spark.createDataFrame(keys, "object_key string")
+        if self.inventory is not None:
+            return self.inventory
+        keys = pa.array(_list_files(self.spark, self.root), pa.string())
+        return self.spark.createDataFrame(pa.table({"object_key": keys}))
 
     def rows(self, files: DataFrame) -> DataFrame:
-        keys = files.select("object_key").collect()
-        return read_landed_files(self.spark, [f"{self.root}/{key}" for (key,) in keys])
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of all files below a folder, relative to it. Spark lists large trees in parallel."""
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
-        return []
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    prefix = urlsplit(files.absolute(folder)).path + "/"
-    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in listing.inputFiles()]
+        portion = files.select("object_key").collect()
+        return _read_files(self.spark, [f"{self.root}/{key}" for (key,) in portion])
 
 
 def read_landed_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read the Parquet files at a path into the one landing schema, whatever columns each has."""
-    reader = spark.read.schema(LANDED_FILE).option("recursiveFileLookup", "true")
-    return finite_doubles(with_origin(reader.option("pathGlobFilter", "*.parquet").parquet(path)))
+    reader = spark.read.schema(LANDED_FILE)
+    scan = reader.parquet(path, recursiveFileLookup=True, pathGlobFilter=f"*{BATCH_SUFFIX}")
+    return finite_doubles(_with_origin(scan))
 
 
 def watch_landed_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear in a folder, oldest first."""
-    return with_origin(watch_parquet(spark, folder, LANDED_FILE, files_per_batch))
+    return _with_origin(watch_parquet(spark, folder, LANDED_FILE, files_per_batch))
 
 
 def read_landed_input(spark: SparkSession, path: str) -> DataFrame:
     """The batch file at a path, or all below it. Unlike in a run, an unreadable one is an error."""
-    names = [name for name in list_files(spark, path) if name.endswith(".parquet")]
-    is_file = FileSystem(spark, path).is_file(path)
+    names = [name for name in _list_files(spark, path) if name.endswith(BATCH_SUFFIX)]
     if not names:
         raise FileNotFoundError(f"no Parquet file at {path}")
-    return read_landed_files(spark, [path] if is_file else [f"{path}/{n}" for n in names], True)
+    is_file = FileSystem(spark, path).is_file(path)
+    paths = [path] if is_file else [f"{path}/{name}" for name in names]
+    return _read_files(spark, paths, skip_unreadable=False)
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    """Give scanned rows the name of their file and their place in it, unless they carry both."""
+    # Spark escapes the name as in a URL's path, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return scan.withColumns(
+        {
+            "source_file": F.coalesce("source_file", file_name),
+            "row_no": F.coalesce("row_no", "_metadata.row_index"),
+        }
+    )
 
 
-def read_landed_files(spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
+def _list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files below a folder, relative to it. Spark lists large trees in parallel."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        return []
+    # The rows of this source would leave out empty files, which have to be reported as failed.
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    prefix = urlsplit(files.absolute(folder)).path + "/"
+    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in listing.inputFiles()]
+
+
+def _read_files(spark: SparkSession, paths: list[str], skip_unreadable: bool = True) -> DataFrame:
     """Read files of unknown quality. One that cannot be read gives no rows and stops no other.
 
     A writer that infers types per batch may store a flat column as another type, say ids as
     integers. Such a file is read again for its payloads alone, which hold the whole events.
     """
 
-    def scan(schema: str, chosen: list[str], lenient: bool = True) -> DataFrame:
+    def scan(schema: str, chosen: list[str], lenient: bool) -> DataFrame:
         reader = spark.read.schema(schema).option("ignoreCorruptFiles", lenient)
-        return with_origin(reader.parquet(*chosen))
+        return _with_origin(reader.parquet(*chosen))
 
     # A wrong type only shows when its column is decoded, which the hash makes the scan do.
-    trial = scan(LANDED_FILE, paths).groupBy("source_file").agg(*named(proof="max(hash(*))"))
-    regular = {row.source_file for row in trial.collect()}
-    whole = [path for path in paths if path.rpartition("/")[2] in regular]
-    others = sorted(set(paths) - set(whole))
-    payloads = scan("source_file string, row_no bigint, raw_payload string", others, not strict)
-    return finite_doubles(scan(LANDED_FILE, whole, False)).unionByName(
-        payloads.where("raw_payload IS NOT NULL"), allowMissingColumns=True
-    )
+    trial = scan(LANDED_FILE, paths, lenient=True).groupBy("source_file").agg(F.max(F.hash("*")))
+    regular_names = {file.source_file for file in trial.collect()}
+    regular = [path for path in paths if path.rpartition("/")[2] in regular_names]
+    others = sorted(set(paths) - set(regular))
+    payload_schema = "source_file string, row_no bigint, raw_payload string"
+    payloads = scan(payload_schema, others, skip_unreadable).dropna(subset="raw_payload")
+    whole = finite_doubles(scan(LANDED_FILE, regular, lenient=False))
+    return whole.unionByName(payloads, allowMissingColumns=True)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rideflow.session import is_single_machine
 from rideflow.sources.files import FileSystem, OwnFolder
@@ -41,6 +42,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint the rows, and get the value of an aggregate over them from the same pass."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, measure.alias("measure")))
+    return kept, observation.get["measure"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several writes. Blocks that get lost are computed again."""

@@ -1,78 +1,65 @@
-"""Date-partitioned Parquet tables that are written, audited and only then published.
+"""Date-partitioned Parquet tables that are written, checked and only then published.
 
 Overwriting Parquet in place can leave a table half old and half new. So Spark always writes to
-a new folder, and one small version file then says which day folders make up the table::
+a new folder, and one small record then says which day folders make up the table::
 
     silver/payments/write_id=<id>/event_date=2025-03-03/part-....parquet
     silver/payments/_versions/7.json
 
-A job that fails or is killed before that file exists has changed nothing. Folders of earlier
-versions are left in place; ``Table.retired_folders`` lists them for a retention policy.
+A job that fails or is killed before that record exists has changed nothing. Replaced folders are
+left in place for queries that still read them; ``Table.retired_folders`` lists them.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from rideflow.functions.columns import no_rows
-from rideflow.functions.times import Day
-from rideflow.operators.joins import with_keys, without_keys
-from rideflow.sources.catalog import NULL_PARTITION, CatalogEntry
+from rideflow.operators.days import Day
+from rideflow.sources.catalog import CatalogEntry
+from rideflow.sources.day_folders import DayFolders
 from rideflow.sources.files import FileSystem
+from rideflow.sources.journal import Batch, Journal
 
 logger = logging.getLogger(__name__)
 
-SPEC_FILE = "_versions/spec.json"
+VERSIONS = "_versions"
 
 
 class TableNotFound(LookupError):
     """A job needs a table that no earlier job has written."""
 
 
-class ConcurrentWrite(RuntimeError):
-    """Another job published to the table first. Nothing was changed; run the job again."""
-
-
 @dataclass(frozen=True)
 class TableSpec:
     layer: str
     name: str
     partition_by: str
     # How to compute the partition date, where it is not one of the rows' own columns.
-    partition_value: str | None = None
-    # A log takes appends, so one of its days can lie in several folders.
-    is_log: bool = False
-
-
-@dataclass(frozen=True)
-class Batch:
-    """One of a writer's numbered units of work. A table takes each of them at most once."""
-
-    writer: str
-    number: int
+    partition_value: Callable[[], Column] | None = None
+    # Set for tables whose days are only ever replaced whole, so that each is a single folder.
+    whole_days: bool = False
 
 
 @dataclass(frozen=True)
-class Version:
-    number: int = 0
-    operation: str = ""
-    schema: str = ""
-    folders: Sequence[str] = ()
-    # Per writer, the number of its last batch and of the version that this batch produced.
-    batches: dict[str, Sequence[int]] = field(default_factory=dict)
+class Draft:
+    """A change to a table that is written, but that no reader sees until it is published."""
 
-    def folders_of(self, days: Collection[Day] | None) -> list[str]:
-        return [folder for folder in self.folders if days is None or _day_of(folder) in days]
+    table: Table
+    added: DayFolders
+    retired: DayFolders
 
+    @property
+    def result(self) -> DayFolders:
+        """The whole table as it will be."""
+        return self.added | (self.table.folders - self.retired)
 
-def distinct_days(rows: DataFrame, date: str) -> set[Day]:
-    """The dates that occur in the rows. The calendar bounds their number, not the data."""
-    return {day for (day,) in rows.selectExpr(f"string({date})").distinct().collect()}
+    def publish(self, batch: Batch | None = None) -> None:
+        if self.added or self.retired or not self.table.exists():
+            self.table.switch_to(self.result, batch)
 
 
 class Table:
@@ -80,14 +67,18 @@ class Table:
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, name: str):
         self.spark, self.spec, self.path, self.name = spark, spec, path, name
-        self._files = FileSystem(spark, path)
-        partitions = (spec.partition_by, "write_id") if spec.is_log else (spec.partition_by,)
+        self._versions = Journal(spark, f"{path}/{VERSIONS}")
+        partitions = (spec.partition_by,) if spec.whole_days else (spec.partition_by, "write_id")
         self._entry = CatalogEntry(spark, name, path, partitions)
-        self._current = self._load(self._newest_number())
 
     @property
     def version(self) -> int:
-        return self._current.number
+        return self._versions.length
+
+    @property
+    def folders(self) -> DayFolders:
+        current = self._versions.last or {"schema": "", "folders": ()}
+        return self._folders(current["schema"], current["folders"])
 
     def exists(self) -> bool:
         return self.version > 0
@@ -98,84 +89,34 @@ class Table:
         return self
 
     def days(self) -> set[Day]:
-        return {_day_of(folder) for folder in self._current.folders}
+        return set(self.folders.days())
 
-    def days_changed_since(self, version: int) -> set[Day]:
-        return set(map(_day_of, set(self._load(version).folders) ^ set(self._current.folders)))
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the table has taken this batch already."""
+        return batch is not None and self._batches().get(batch.writer, -1) >= batch.number
 
-    def read(self, days: Collection[Day] | None = None, version: int | None = None) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows, optionally of some days only. Later writes do not affect the result."""
-        chosen = self._current if version is None else self._load(version)
-        return self._scan(chosen.folders_of(days))
-
-    def read_with_files(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows with ``_file``: the path and size of their file, and their index in it."""
-        file = "struct(_metadata.file_path, _metadata.file_size, _metadata.row_index)"
-        if not self._current.folders_of(days):
-            file = "struct('' AS file_path, 0L AS file_size, 0L AS row_index)"
-        return self.read(days).selectExpr("*", f"{file} AS _file")
-
-    def matching(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys occur in the other frame, read only from the days that have any."""
-        days = distinct_days(self._days_holding(other, keys), self.spec.partition_by)
-        return with_keys(self.read(days), other, keys)
-
-    def history(self, after: int, up_to: int) -> list[Version]:
-        return [self._load(number) for number in range(after + 1, up_to + 1)]
-
-    def appended(self, after: int, up_to: int) -> DataFrame:
-        """The rows that appends added after one version, up to another."""
-        known, folders = set(self._load(after).folders), []
-        for version in self.history(after, up_to):
-            if version.operation == "append":
-                folders += set(version.folders) - known
-            known = set(version.folders)
-        return self._scan(folders)
+        folders = self.require().folders
+        return (folders if days is None else folders.of_days(days)).read()
 
     def watch_appends(self, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the rows appended to a log. Compaction and deletion add nothing to the stream.
+        """Stream the appended rows. Compaction and deletion add nothing to the stream.
 
         Files show when their write ends, a moment before it is published. If a job dies just
         then and is repeated, the stream sees its rows twice.
         """
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.schema(f"{self.require()._current.schema}, write_id string")
+        reader = self.spark.readStream.schema(f"{self.require().folders.schema}, write_id string")
         appends = f"{self.path}/write_id=append-*/*"
         return reader.options(basePath=self.path, **limit).parquet(appends).drop("write_id")
 
-    def last_batch(self, writer: str) -> int | None:
-        return self._current.batches.get(writer, [None])[0]
-
-    def holds(self, batch: Batch | None) -> bool:
-        last = self.last_batch(batch.writer) if batch else None
-        return last is not None and last >= batch.number
-
-    def written_by(self, batch: Batch) -> DataFrame:
-        """The new rows of the days that a writer's last batch rewrote."""
-        before, after = self._folders_around(batch)
-        return self._scan(after - before)
-
-    def rewritten_by(self, batch: Batch) -> DataFrame:
-        """The old and the new rows of the days that a writer's last batch rewrote.
-
-        Dependent tables learn from it what to refresh, also when they resume after a stop.
-        """
-        before, after = self._folders_around(batch)
-        return self._scan(after ^ before)
-
-    def retired_folders(self) -> list[str]:
-        """Folders that earlier versions used and the current one does not."""
-        used = {folder for version in self.history(0, self.version) for folder in version.folders}
-        return sorted(f"{self.path}/{folder}" for folder in used - set(self._current.folders))
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows to a log, creating it on first use. Without rows nothing is written."""
-        if not self.spec.is_log:
-            raise ValueError(f"{self.name} is not a log; upsert into it or replace it")
+        """Add rows, creating the table on first use. Without rows nothing is written."""
         if not self.holds(batch):
-            schema, added = self._stage(rows, "append-")
-            if added:
-                self._publish("append", schema, added, (), batch)
+            draft = self.draft(rows, self.folders.of_days(()), label="append")
+            if draft.added:
+                draft.publish(batch)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, keep_if_empty: bool = True
@@ -185,162 +126,72 @@ class Table:
         By default no rows are taken for a fault upstream, and the table stays as it is.
         """
         if not self.holds(batch):
-            schema, added = self._stage(rows)
-            if added or not keep_if_empty:
-                self._publish("replace", schema, added, self.days(), batch)
+            draft = self.draft(rows, self.folders)
+            if draft.added or not keep_if_empty:
+                draft.publish(batch)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[Day], batch: Batch | None = None
     ) -> None:
         """Make the rows the content of these days. A day that gets no rows disappears."""
-        if not self.holds(batch):
-            schema, added = self._stage(rows) if days else (self._schema_for(rows), [])
-            self._publish("replace", schema, added, days, batch)
-
-    def repack_days(
-        self, rows: DataFrame, days: Collection[Day], audit: Callable[[DataFrame], None]
-    ) -> None:
-        """Swap the files of these days for the same rows, one file per task and day.
-
-        ``audit`` gets the new files before they are published and raises to refuse them.
-        """
-        schema, added = self._stage(rows, rebalance=False, audit=audit)
-        self._publish("repack", schema, added, days, None)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        scope: DataFrame | None = None,
-        batch: Batch | None = None,
-    ) -> None:
-        """Put the rows in place of the stored rows whose keys are in ``scope``.
-
-        The scope defaults to the rows' own keys; a wider one also deletes. Only the key columns
-        of the whole table are scanned, and only days that gain or lose a row are rewritten. Both
-        inputs are read twice, so cache them if they are costly.
-        """
-        if self.holds(batch):
-            return
-        if not self.exists():
-            self.replace(rows, batch, keep_if_empty=False)
-            return
-        day, rows = self.spec.partition_by, self._dated(rows)
-        scope = rows if scope is None else scope
-        days = distinct_days(self._days_holding(scope, keys).union(rows.select(day)), day)
-        self.replace_days(rows.unionByName(without_keys(self.read(days), scope, keys)), days, batch)
-
-    def delete(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Delete the rows whose keys occur in the other frame, and return them."""
-        days = distinct_days(self._days_holding(other, keys), self.spec.partition_by)
-        before = self.read(days)
-        if days:
-            self.replace_days(without_keys(before, other, keys), days)
-        return with_keys(before, other, keys)
-
-    def note(self, batch: Batch) -> None:
-        """Record that a batch is done without changing any row."""
-        self.require()
-        self._publish("note", self._current.schema, (), (), batch)
-
-    def register(self) -> None:
-        """Make the catalog show this version, as a new session or an interrupted job needs."""
-        if self.exists() and self._entry.version() != self.version:
-            schema = self._current.schema + (", write_id string" if self.spec.is_log else "")
-            self._entry.create(schema, self._current.folders, self.version)
-
-    def _days_holding(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return with_keys(self.read(), other, keys).select(self.spec.partition_by)
-
-    def _folders_around(self, batch: Batch) -> tuple[set[str], set[str]]:
-        _, number = self._current.batches[batch.writer]
-        return set(self._load(number - 1).folders), set(self._load(number).folders)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        column, value = self.spec.partition_by, self.spec.partition_value
-        return rows.drop(column).selectExpr("*", f"{value} AS {column}") if value else rows
-
-    def _schema_for(self, rows: DataFrame) -> str:
-        return ", ".join(f"{name} {dtype}" for name, dtype in self._dated(rows).dtypes)
-
-    def _stage(
-        self,
-        rows: DataFrame,
-        label: str = "",
-        rebalance: bool = True,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> tuple[str, list[str]]:
-        """Write the rows where no reader looks; return their schema and day folders."""
-        schema, rows = self._schema_for(rows), self._dated(rows)
+        if not self.holds(batch) and (days or not self.exists()):
+            self.draft(rows, self.folders.of_days(days)).publish(batch)
+
+    def draft(
+        self, rows: DataFrame, replacing: DayFolders, label: str = "write", rebalance: bool = True
+    ) -> Draft:
+        """Write rows that are to take the place of some folders."""
+        day = self.spec.partition_by
+        if self.spec.partition_value:
+            rows = rows.drop(day).withColumn(day, self.spec.partition_value())
+        if kept := self.folders - replacing:
+            schema = kept.schema
+        else:
+            schema = ", ".join(f"{name} {dtype}" for name, dtype in rows.dtypes)
         if rebalance:
             # Few files per day, yet a day that holds much of the data is split over many tasks.
-            rows = rows.hint("rebalance", self.spec.partition_by)
-        with self._files.new_folder(self.path, f"write_id={label}") as folder:
-            rows.write.partitionBy(self.spec.partition_by).parquet(folder.path)
-            added = [f"{folder.name}/{day}" for day in self._files.names(folder.path)]
-            if audit:
-                audit(self._scan(added, schema))
+            rows = rows.hint("rebalance", day)
+        files = FileSystem(self.spark, self.path)
+        with files.new_folder(self.path, f"write_id={label}-") as folder:
+            rows.write.partitionBy(day).parquet(folder.path)
+        added = [f"{folder.name}/{name}" for name in files.names(folder.path)]
         if not added:
             folder.discard()
-        return schema, added
-
-    def _publish(
-        self,
-        operation: str,
-        schema: str,
-        added: Collection[str],
-        replaced_days: Collection[Day],
-        batch: Batch | None,
-    ) -> None:
-        before = self._current
-        retired = set(before.folders_of(replaced_days))
-        kept = [folder for folder in before.folders if folder not in retired]
-        if operation != "append" and set(map(_day_of, kept)) & set(map(_day_of, added)):
+        return Draft(self, self._folders(schema, added), replacing)
+
+    def switch_to(self, folders: DayFolders, batch: Batch | None = None) -> None:
+        """Make these folders the table, in the same step as noting that the batch is taken."""
+        if self.spec.whole_days and max(folders.days().values(), default=0) > 1:
             raise ValueError(f"rows for {self.name} lie outside the days to be replaced")
-        in_catalog = self._entry.version()
-        if not self.exists() and not self._files.exists(f"{self.path}/{SPEC_FILE}"):
-            self._files.create_text(f"{self.path}/{SPEC_FILE}", json.dumps(asdict(self.spec)))
-        number = before.number + 1
-        batches = before.batches | ({batch.writer: (batch.number, number)} if batch else {})
-        schema = before.schema if kept else schema
-        after = Version(number, operation, schema, [*kept, *added], batches)
-        try:
-            self._files.create_text(self._version_file(number), json.dumps(asdict(after)))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.name} changed while this job was writing") from error
-        self._current = after
-        logger.info("%s is at version %d: %s of %d days", self.name, number, operation, len(added))
-        if in_catalog == before.number and schema == before.schema:
-            self._entry.update(added, retired, number)
+        before, is_registered = self.folders, self._entry.version() == self.version
+        self._versions.append(
+            {
+                "schema": folders.schema,
+                "partition_by": self.spec.partition_by,
+                "whole_days": self.spec.whole_days,
+                "folders": sorted(folders.names),
+                "batches": self._batches() | ({batch.writer: batch.number} if batch else {}),
+            }
+        )
+        added, retired = (folders - before).names, (before - folders).names
+        logger.info("%s: %d day folders added, %d retired", self.name, len(added), len(retired))
+        if is_registered and folders.schema == before.schema:
+            self._entry.update(added, retired, self.version)
         else:
             self.register()
 
-    def _scan(self, folders: Collection[str], schema: str | None = None) -> DataFrame:
-        schema = schema or self.require()._current.schema
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write_id")
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number}.json"
-
-    def _load(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
-
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last of any number."""
-        newest, stride = 0, 1
-        while stride:
-            if self._files.exists(self._version_file(newest + stride)):
-                newest, stride = newest + stride, stride * 2
-            else:
-                stride //= 2
-        return newest
-
-
-def _day_of(folder: str) -> Day:
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else value
+    def register(self) -> None:
+        """Make the catalog show this version, as a new session or an interrupted job needs."""
+        if self.exists() and self._entry.version() != self.version:
+            self._entry.create(self.folders.schema, self.folders.names, self.version)
+
+    def retired_folders(self) -> list[str]:
+        """Folders that earlier versions used and the current one does not."""
+        used = {name for version in self._versions.records() for name in version["folders"]}
+        return sorted(f"{self.path}/{name}" for name in used - self.folders.names)
+
+    def _batches(self) -> dict[str, int]:
+        return self._versions.last["batches"] if self.exists() else {}
+
+    def _folders(self, schema: str, names: Iterable[str]) -> DayFolders:
+        return DayFolders(self.spark, self.path, schema, self.spec.partition_by, frozenset(names))
