@@ -3,40 +3,39 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, total
-from rideflow.functions.times import week_start
+from rideflow.functions.numbers import total, zero_if_null
+from rideflow.functions.ride_terms import final_fare
+from rideflow.functions.times import interval, week_start
 from rideflow.operators.asof import join_as_of
 from rideflow.operators.joins import lookup
 from rideflow.operators.ranking import greatest_per_key
-from rideflow.operators.timeline import running_aggregates
+from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.sources.scratch import checkpoint
 
-_DEMAND = {
-    "rides_requested": "count(*)",
-    "rides_completed": "count(completed_at)",
-    "fares": "count(final_fare)",
-    "revenue": total("final_fare"),
-}
+FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+COMPARISON_WINDOW = timedelta(hours=168)
+
+# Where the edges of the two windows around a fare change lie, in window lengths from it.
+_BEFORE, _AT_CHANGE, _AFTER = _SIDES = (-1, 0, 1)
 
 
 def weekly_quantiles(rides: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Median and tail fares per service and week, from mergeable sketches of bounded size."""
-    figures = named(
-        trips="count(*)",
-        min_fare="min(fare)",
-        max_fare="max(fare)",
-        q=f"approx_percentile(fare, array(0.5, 0.9, 0.99), {math.ceil(1 / rank_error)})",
-    )
+    sketched = F.approx_percentile("fare", [*FARE_QUANTILES.values()], math.ceil(1 / rank_error))
     return (
         rides.dropna(subset=["completed_at", "fare"])
-        .groupBy("service_id", *named(week_start=week_start("completed_at")))
-        .agg(*figures)
-        .selectExpr(
-            *("service_id", "week_start", "trips"),
-            *("min_fare", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99", "max_fare"),
+        .groupBy("service_id", week_start("completed_at").alias("week_start"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.min("fare").alias("min_fare"),
+            *(sketched[position].alias(name) for position, name in enumerate(FARE_QUANTILES)),
+            F.max("fare").alias("max_fare"),
         )
     )
 
@@ -46,68 +45,86 @@ def periods(fare_changes: DataFrame, rides: DataFrame) -> DataFrame:
 
     ``chain_broken`` marks a change whose old fare is not the previous new fare: one was lost.
     """
-    timed = fare_changes.where("event_ts IS NOT NULL").selectExpr(
-        "service_id", "event_ts AS cut", "event_id", "old_fare", "new_fare"
+    timed = fare_changes.dropna(subset="event_ts").select(
+        "service_id", F.col("event_ts").alias("cut"), "event_id", "old_fare", "new_fare"
     )
     changes = checkpoint(greatest_per_key(timed, ["service_id", "cut"], ["event_id"]))
     chained = running_aggregates(
         changes,
         ["service_id"],
-        "cut",
-        earlier={"previous": ("max", "struct(cut, new_fare)")},
-        later={"valid_to": ("min", "cut")},
+        ["cut"],
+        previous=earlier(F.max, F.struct("cut", "new_fare")),
+        valid_to=later(F.min, F.col("cut")),
     )
-    return chained.join(_demand_from(changes, rides), ["service_id", "cut"]).selectExpr(
+    differs = F.col("old_fare") != F.col("previous.new_fare")
+    return chained.join(_demand_from(changes, rides), ["service_id", "cut"]).select(
         "service_id",
-        "cut AS valid_from",
+        F.col("cut").alias("valid_from"),
         "valid_to",
-        "new_fare AS base_fare",
-        "coalesce(old_fare != previous.new_fare, false) AS chain_broken",
+        F.col("new_fare").alias("base_fare"),
+        F.coalesce(differs, F.lit(False)).alias("chain_broken"),
         "rides_requested",
         "rides_completed",
         "revenue",
     )
 
 
-def demand_around_changes(fare_changes: DataFrame, rides: DataFrame, hours: int = 168) -> DataFrame:
-    """Requests and average fare in the hours before and after each fare change.
+def demand_around_changes(
+    fare_changes: DataFrame, rides: DataFrame, window: timedelta = COMPARISON_WINDOW
+) -> DataFrame:
+    """Requests and average fare in the windows before and after each fare change.
 
     Windows overlap, so joining rides to them would repeat each ride. Instead the timeline is cut
     at every window edge, each ride is counted once, and a window is the difference of two
     running totals.
     """
-    changes = fare_changes.where("event_ts IS NOT NULL").selectExpr(
-        "event_id", "service_id", "event_ts", "try_divide(new_fare, old_fare) AS fare_ratio"
-    )
-    edges = changes.selectExpr("*", "explode(array(-1, 0, 1)) AS side").selectExpr(
-        "*", f"event_ts + side * INTERVAL {hours} HOURS AS cut"
+    ratio = F.try_divide("new_fare", "old_fare").alias("fare_ratio")
+    timed = fare_changes.dropna(subset="event_ts")
+    changes = timed.select("event_id", "service_id", "event_ts", ratio)
+    edges = changes.withColumn("side", F.explode(F.lit(list(_SIDES)))).withColumn(
+        "cut", F.col("event_ts") + F.col("side") * interval(window)
     )
     cuts = checkpoint(edges.select("service_id", "cut").distinct())
     running = running_aggregates(
         checkpoint(_demand_from(cuts, rides)),
         ["service_id"],
-        "cut",
-        earlier={f"{figure}_before": ("sum", figure) for figure in _DEMAND},
+        ["cut"],
+        requests_so_far=earlier(F.sum, F.col("rides_requested")),
+        fares_so_far=earlier(F.sum, F.col("fares")),
+        revenue_so_far=earlier(F.sum, F.col("revenue")),
     )
 
-    def window(figure: str, start: int) -> str:
-        at = f"coalesce(max({figure}_before) FILTER (WHERE side = {{}}), 0)"
-        return f"({at.format(start + 1)} - {at.format(start)})"
+    def gained(running_total: str, start: int, end: int) -> Column:
+        def at(side: int) -> Column:
+            return zero_if_null(F.max(F.when(F.col("side") == side, F.col(running_total))))
+
+        return at(end) - at(start)
 
-    figures = named(
-        requests_before=window("rides_requested", -1),
-        requests_after=window("rides_requested", 0),
-        average_fare_before=f"try_divide({window('revenue', -1)}, {window('fares', -1)})",
-        average_fare_after=f"try_divide({window('revenue', 0)}, {window('fares', 0)})",
+    def average_fare(*span: int) -> Column:
+        return F.try_divide(gained("revenue_so_far", *span), gained("fares_so_far", *span))
+
+    return (
+        lookup(edges, running, ["service_id", "cut"])
+        .groupBy(*changes.columns)
+        .agg(
+            gained("requests_so_far", _BEFORE, _AT_CHANGE).alias("requests_before"),
+            gained("requests_so_far", _AT_CHANGE, _AFTER).alias("requests_after"),
+            average_fare(_BEFORE, _AT_CHANGE).alias("average_fare_before"),
+            average_fare(_AT_CHANGE, _AFTER).alias("average_fare_after"),
+        )
     )
-    return lookup(edges, running, ["service_id", "cut"]).groupBy(*changes.columns).agg(*figures)
 
 
 def _demand_from(cuts: DataFrame, rides: DataFrame) -> DataFrame:
     """Per distinct ``cut`` of a service's timeline, the rides requested from it to the next."""
-    requests = rides.dropna(subset=["service_id", "requested_at"]).selectExpr(
-        "service_id", "requested_at", "completed_at", "nvl2(completed_at, fare, NULL) AS final_fare"
+    requests = rides.dropna(subset=["service_id", "requested_at"]).select(
+        "service_id", "requested_at", "completed_at", final_fare().alias("fare")
+    )
+    placed = join_as_of(requests, cuts, "service_id", "requested_at", "cut", {"cut": F.col("cut")})
+    demand = placed.groupBy("service_id", "cut").agg(
+        F.count("*").alias("rides_requested"),
+        F.count("completed_at").alias("rides_completed"),
+        F.count("fare").alias("fares"),
+        total("fare").alias("revenue"),
     )
-    placed = join_as_of(requests, cuts, "service_id", "requested_at", "cut", {"cut": "cut"})
-    demand = placed.groupBy("service_id", "cut").agg(*named(**_DEMAND))
     return cuts.select("service_id", "cut").join(demand, ["service_id", "cut"], "left").fillna(0)

@@ -2,113 +2,131 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from rideflow.functions.columns import named
-from rideflow.functions.ride_terms import IS_COMPLETED, IS_TRIP
-from rideflow.functions.times import micros_between, time_slot
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rideflow.analytics.registrations import current_rows
+from rideflow.functions.numbers import one_if, zero_if_null
+from rideflow.functions.ride_terms import is_completed, is_trip
+from rideflow.functions.times import as_seconds, interval, micros_between
 from rideflow.operators.joins import lookup
-from rideflow.operators.ranking import greatest_per_key
+from rideflow.operators.running import earlier, running_aggregates
 from rideflow.operators.sessions import merge_spans
-from rideflow.operators.timeline import running_aggregates
 
-SHIFT_BREAK_SECONDS = 3600
+SHIFT_BREAK = timedelta(minutes=60)
 
-_NEWEST_REGISTRATION = ["effective_at", "event_id"]
+_HOUR = timedelta(hours=1)
+_SERVICE_HOUR = ("service_id", "hour_start")
 
 
 def current_state(drivers: DataFrame, vehicles: DataFrame, rides: DataFrame) -> DataFrame:
     """Each driver as last registered, with their vehicle and their lifetime trips."""
-    current = greatest_per_key(
-        drivers.select("driver_id", *_NEWEST_REGISTRATION, "name", "rating", "vehicle_id"),
-        ["driver_id"],
-        _NEWEST_REGISTRATION,
-        registrations="count(*)",
-    ).drop(*_NEWEST_REGISTRATION)
-    cars = greatest_per_key(
-        vehicles.select("vehicle_id", *_NEWEST_REGISTRATION, "vehicle_type", "license_plate"),
-        ["vehicle_id"],
-        _NEWEST_REGISTRATION,
-    ).drop(*_NEWEST_REGISTRATION)
-    sharing = current.groupBy("vehicle_id").agg(*named(drivers_on_vehicle="count(*)"))
+    current = current_rows(
+        drivers, "driver_id", "name", "rating", "vehicle_id", registrations=F.count("*")
+    )
+    cars = (
+        current.groupBy("vehicle_id")
+        .agg(F.count("*").alias("drivers_on_vehicle"))
+        .join(
+            current_rows(vehicles, "vehicle_id", "vehicle_type", "license_plate"),
+            "vehicle_id",
+            "left",
+        )
+    )
     trips = (
-        rides.where(IS_COMPLETED)
+        rides.where(is_completed())
         .groupBy("driver_id")
-        .agg(*named(trips="count(*)", last_completed_at="max(completed_at)"))
+        .agg(F.count("*").alias("trips"), F.max("completed_at").alias("last_completed_at"))
     )
-    active = current.join(trips, "driver_id", "left")
-    return lookup(active, sharing.join(cars, "vehicle_id", "left"), ["vehicle_id"]).selectExpr(
+    return lookup(current.join(trips, "driver_id", "left"), cars, ["vehicle_id"]).select(
         *current.columns,
         "vehicle_type",
         "license_plate",
         "drivers_on_vehicle",
-        "coalesce(trips, 0) AS trips_completed",
+        zero_if_null("trips").alias("trips_completed"),
         "last_completed_at",
     )
 
 
-def shifts(rides: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> DataFrame:
+def shifts(rides: DataFrame, longest_break: timedelta = SHIFT_BREAK) -> DataFrame:
     """Each driver's trips grouped into shifts, which a longer break than the given one ends."""
-    trips = rides.where(f"{IS_TRIP} AND driver_id IS NOT NULL").select(
-        "driver_id", "started_at", "completed_at", "fare"
-    )
-    # Trips that start together may come in any order: the totals are the same.
+    trips = rides.where(is_trip()).dropna(subset="driver_id")
     ordered = running_aggregates(
-        trips, ["driver_id"], "started_at", earlier={"busy_until": ("max", "completed_at")}
+        trips.select("driver_id", "started_at", "ride_id", "completed_at", "fare"),
+        ["driver_id"],
+        ["started_at", "ride_id"],
+        busy_until=earlier(F.max, F.col("completed_at")),
     )
-    uncovered = micros_between("greatest(started_at, busy_until)", "completed_at")
+    newly_covered = micros_between(F.greatest("started_at", "busy_until"), "completed_at")
     spans = ordered.select(
         "driver_id",
-        *named(
-            shift_start="started_at",
-            shift_end="completed_at",
-            trips="1L",
-            overlapping_trips="if(started_at < busy_until, 1L, 0L)",
-            busy_micros=f"greatest({uncovered}, 0)",
-            revenue="coalesce(fare, 0)",
-        ),
+        F.col("started_at").alias("shift_start"),
+        F.col("completed_at").alias("shift_end"),
+        F.lit(1).alias("trips"),
+        one_if(F.col("started_at") < F.col("busy_until")).alias("overlapping_trips"),
+        F.greatest(newly_covered, F.lit(0)).alias("busy_micros"),
+        zero_if_null("fare").alias("revenue"),
     )
-    return merge_spans(spans, "driver_id", "shift_start", "shift_end", break_seconds).selectExpr(
-        *spans.columns[:5], "busy_micros / 1e6 AS busy_seconds", "revenue"
+    return merge_spans(spans, "driver_id", "shift_start", "shift_end", longest_break).select(
+        "driver_id",
+        "shift_start",
+        "shift_end",
+        "trips",
+        "overlapping_trips",
+        as_seconds("busy_micros").alias("busy_seconds"),
+        "revenue",
     )
 
 
 def peak_concurrency(rides: DataFrame) -> DataFrame:
     """Per service and hour: the trips under way, the most at one instant, and when that was.
 
-    A trip is entered anew in each hour it reaches into, so hours do not depend on each other.
-    Within an hour, the running count is first taken inside each minute and then offset by the
-    minutes before, so no task sorts more than a minute of one service.
+    The running count is first taken inside each minute and then offset by the minutes before,
+    so no task sorts more than the distinct instants of one service in one minute.
     """
-    hours = """sequence(
-        date_trunc('hour', started_at), completed_at - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)"""
-    steps = (
-        rides.where(IS_TRIP)
-        .selectExpr("service_id", "started_at", "completed_at", f"explode({hours}) AS hour_start")
-        .selectExpr(
-            "service_id",
-            "hour_start",
-            "stack(2, greatest(started_at, hour_start), 1, completed_at, -1) AS (instant, step)",
-        )
-        .where("instant < hour_start + INTERVAL 1 HOUR")
-    )
-    hour = ["service_id", "hour_start"]
-    instants = steps.groupBy(*hour, "instant").agg(*named(step="sum(step)", entered="count_if(step > 0)"))
-    in_minute = "sum(step) OVER (PARTITION BY service_id, hour_start, minute ORDER BY instant)"
+    in_minute = Window.partitionBy(*_SERVICE_HOUR, "minute").orderBy("instant")
+    in_hour = Window.partitionBy(*_SERVICE_HOUR).orderBy("minute")
     minutes = (
-        instants.selectExpr("*", f"{time_slot('instant', 60)} AS minute")
-        .selectExpr("*", f"{in_minute} AS level")
-        .groupBy(*hour, "minute")
-        .agg(*named(step="sum(step)", entered="sum(entered)", top=_earliest_peak("level", "instant")))
+        _steps_per_instant(rides.where(is_trip()))
+        .withColumn("minute", F.minute("instant"))
+        .withColumn("level", F.sum("step").over(in_minute))
+        .groupBy(*_SERVICE_HOUR, "minute")
+        .agg(F.sum("step").alias("step"), *_peak_figures())
+    )
+    before_minute = F.sum("step").over(in_hour) - F.col("step")
+    return (
+        minutes.withColumn("level", before_minute + F.col("level"))
+        .groupBy(*_SERVICE_HOUR)
+        .agg(*_peak_figures())
+        .toDF(*_SERVICE_HOUR, "active_trips", "peak_trips", "peak_at")
     )
-    before_minute = "sum(step) OVER (PARTITION BY service_id, hour_start ORDER BY minute) - step"
+
+
+def _steps_per_instant(trips: DataFrame) -> DataFrame:
+    """The trips ``entered`` at each instant, and the ``step`` in the number under way.
+
+    A trip is entered anew in each hour that it reaches into, so no hour depends on another.
+    """
+    start, end, hour_start = F.col("started_at"), F.col("completed_at"), F.col("hour_start")
+    last_instant = end - interval(timedelta.resolution)
+    hours = F.sequence(F.date_trunc("hour", start), last_instant, interval(_HOUR))
+    entering = F.struct(F.greatest(start, hour_start).alias("instant"), F.lit(1).alias("step"))
+    leaving = F.struct(end.alias("instant"), F.lit(-1).alias("step"))
     return (
-        minutes.selectExpr("*", f"{before_minute} - top.depth AS level")
-        .groupBy(*hour)
-        .agg(*named(active_trips="sum(entered)", top=_earliest_peak("level", "top.instant")))
-        .selectExpr(*hour, "active_trips", "-top.depth AS peak_trips", "top.instant AS peak_at")
+        trips.withColumn("hour_start", F.explode(hours))
+        .select(*_SERVICE_HOUR, F.inline(F.array(entering, leaving)))
+        .where(F.col("instant") < hour_start + interval(_HOUR))
+        .groupBy(*_SERVICE_HOUR, "instant")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("entered"))
     )
 
 
-def _earliest_peak(level: str, instant: str) -> str:
-    return f"min(struct(-{level} AS depth, {instant} AS instant))"
+def _peak_figures() -> list[Column]:
+    """The trips entered, the highest level, and the earliest instant at that level."""
+    return [
+        F.sum("entered").alias("entered"),
+        F.max("level").alias("level"),
+        F.min_by("instant", F.struct(-F.col("level"), "instant")).alias("instant"),
+    ]

@@ -1,131 +1,189 @@
-"""Ride requests that could have shared a car: close in time, at pickup and at dropoff."""
+"""Ride requests that could have shared a car: close in time, at pickup and at dropoff.
+
+Every request *resides* in one cell of a grid of time, pickup and dropoff, and *visits* all cells
+within its reach. A visitor is compared with the residents one by one only if they are few. A
+*crowd*, as when a stadium empties, is never paired up: if all of it is near enough, the visitor's
+partners in it are counted off along the time axis, and if only some of it is, the crowd is split
+and the parts are looked at again. Counts are exact, and no partner is left out.
+"""
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
-from rideflow.functions.geo import EARTH_RADIUS_KM, distance_km
-from rideflow.functions.ride_terms import HAS_ROUTE
-from rideflow.functions.times import MICROS_PER_SECOND
+from rideflow.functions.choices import all_of
+from rideflow.functions.geo import box_radius_km, distance_km
+from rideflow.functions.numbers import zero_if_null
+from rideflow.functions.ride_terms import has_route
+from rideflow.functions.times import as_seconds, micros
+from rideflow.operators.frames import union_all
+from rideflow.operators.globe_grid import CELL_WIDTH, GlobeGrid
 from rideflow.operators.joins import lookup
-from rideflow.sources.scratch import checkpoint
-
-# A cell is this many times as wide as the reach, so a point reaches 1.5 cells per axis.
-_CELL_WIDTH = 4
-
-POINTS_PER_TASK = 512
-
-_POINT = ("time", "pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
-
-
-class _Grid:
-    """Cells for one place: bands of latitude, with fewer columns towards the poles."""
-
-    def __init__(self, place: str, reach_km: float):
-        self.latitude, self.longitude = f"{place}_latitude", f"{place}_longitude"
-        self.row, self.column = f"{place}_row", f"{place}_column"
-        # A little more than the reach, so that float error cannot hide a neighbouring cell.
-        self.reach = math.degrees(reach_km / EARTH_RADIUS_KM) * 1.0001
-        self.height = _CELL_WIDTH * self.reach
-
-    def cells(self, points: DataFrame, within_reach: bool) -> DataFrame:
-        """Each point with its own cell, or once with every cell that it can reach."""
-        rise = f"{self.reach if within_reach else 0}D"
-        spread = "0"
-        if within_reach:
-            sine = f"sin(radians({rise})) / cos(radians({self.latitude}))"
-            spread = f"if(abs({self.latitude}) + {rise} < 90, degrees(asin({sine})), 180)"
-        rows = (f"floor(({self.latitude} {sign} {rise}) / {self.height}D)" for sign in "-+")
-        columns = f"greatest(1, floor(360 * cos(radians(({self.row} + 0.5D) * {self.height}D)) / {self.height}D))"
-        west, east = (f"floor(({self.longitude} {sign} {spread}) / 360 * _columns)" for sign in "-+")
-        return (
-            points.selectExpr("*", f"explode(sequence({', '.join(rows)})) AS {self.row}")
-            .selectExpr("*", f"{columns} AS _columns")
-            .selectExpr("*", f"{west} AS _west", f"{east} AS _east")
-            .selectExpr("*", "explode(sequence(_west, least(_east, _west + _columns - 1))) AS _at")
-            .selectExpr(*points.columns, self.row, f"pmod(_at, _columns) AS {self.column}")
-        )
+from rideflow.operators.running import earlier, later, running_aggregates
+from rideflow.sources.scratch import checkpoint, checkpoint_and_measure
+
+_AXES = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
+_REQUEST = ("ride_id", "time", *_AXES)
+
+
+@dataclass(frozen=True)
+class Reach:
+    """How far apart two requests may be and still count as partners."""
+
+    time: timedelta = timedelta(seconds=300)
+    pickup_km: float = 0.5
+    dropoff_km: float = 1.0
+
+    @property
+    def places(self) -> dict[str, float]:
+        return {"pickup": self.pickup_km, "dropoff": self.dropoff_km}
+
+
+USUAL_REACH = Reach()
+
+# A cell with more residents than this is a crowd.
+CROWD_SIZE = 256
 
 
 def partners(
-    rides: DataFrame,
-    seconds: int = 300,
-    pickup_km: float = 0.5,
-    dropoff_km: float = 1.0,
-    points_per_task: int = POINTS_PER_TASK,
+    rides: DataFrame, reach: Reach = USUAL_REACH, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
-    """Each ride that has partners, with their exact number and the one nearest in time.
-
-    Identical requests are merged into weighted points. A point is then compared only with those
-    in the cells that it can reach on a grid of time, pickup and dropoff, and matches are counted
-    in the task that finds them. Crowded cells are split over several tasks.
-    """
-    requests = rides.where(f"requested_at IS NOT NULL AND {HAS_ROUTE}").selectExpr(
-        "ride_id", "unix_micros(requested_at) AS time", *_POINT[1:]
+    """Each ride that has partners, with their number and the one nearest in time."""
+    requests = rides.where(F.isnotnull("requested_at") & has_route()).select(
+        "ride_id", F.unix_micros("requested_at").alias("time"), *_AXES
     )
-    # The first of identical requests is a point of its own, because its best partner is the
-    # second, while that of all the others is the first.
-    copies = requests.groupBy(*_POINT).agg(*named(first="min(ride_id)", copies="count(*)"))
-    members = checkpoint(
-        lookup(requests, copies.where("copies > 1"), _POINT).selectExpr(
-            *requests.columns, "struct(nvl(first, ride_id) AS first, nvl(ride_id > first, false) AS rest) AS point"
+    residents, visitors = _in_cells(requests, reach)
+    findings = []
+    while (crowds := _crowds(residents, crowd_size)) is not None:
+        loners = lookup(residents, crowds, ["cell"], "left_anti")
+        members = checkpoint(_with_part(lookup(residents, crowds, ["cell"], "inner")))
+        facing = checkpoint(_near_crowds(visitors, crowds, reach))
+        findings.append(_compared_one_by_one(visitors, loners, reach))
+        findings.append(_counted_off(facing.where("reaches_all"), members, reach))
+        parts = members.select("cell", "part").distinct()
+        undecided = lookup(facing.where("NOT reaches_all"), parts, ["cell"], "inner")
+        residents, visitors = _parts_as_cells(members), _parts_as_cells(undecided)
+    findings.append(_compared_one_by_one(visitors, residents, reach))
+    return (
+        union_all(findings)
+        .groupBy("ride_id")
+        .agg(F.sum("partners").alias("partner_count"), F.min("nearest").alias("nearest"))
+        .where(F.col("partner_count") > 0)
+        .select(
+            "ride_id",
+            "partner_count",
+            F.col("nearest.ride_id").alias("best_partner"),
+            as_seconds("nearest.gap").alias("gap_seconds"),
         )
     )
-    points = checkpoint(
-        members.groupBy("point", *_POINT).agg(*named(ride="min(ride_id)", rides="count(*)"))
-    )
 
-    reach = seconds * MICROS_PER_SECOND
-    grids = [_Grid("pickup", pickup_km), _Grid("dropoff", dropoff_km)]
-    residents = _in_cells(points, grids, reach, within_reach=False)
-    visitors = _in_cells(points, grids, reach, within_reach=True)
-    residents, visitors = _split_crowded(residents, visitors, points_per_task)
-    others = residents.selectExpr("cell", *(f"{c} AS other_{c}" for c in (*_POINT, "ride", "rides")))
-    matched = visitors.join(others, "cell").where(f"""
-        abs(time - other_time) <= {reach} AND ride != other_ride
-        AND {distance_km("pickup", "other_pickup")} <= {pickup_km}
-        AND {distance_km("dropoff", "other_dropoff")} <= {dropoff_km}""")
-    per_point = matched.groupBy("point").agg(
-        *named(
-            partner_count="sum(other_rides) + max(rides) - 1",
-            best="min(struct(abs(time - other_time) AS gap, other_ride))",
-        )
-    )
-    return lookup(members, per_point, ["point"], "inner").selectExpr(
-        "ride_id", "partner_count", "best.other_ride AS best_partner", "best.gap / 1e6 AS gap_seconds"
+
+def _in_cells(requests: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+    """The requests as residents and as visitors, each with its ``cell``."""
+    time, margin = F.col("time"), micros(reach.time)
+
+    def slot(instant: Column) -> Column:
+        return F.floor(instant / max(CELL_WIDTH * margin, 1))
+
+    residents = requests.withColumn("slot", slot(time))
+    slots = F.sequence(slot(time - margin), slot(time + margin))
+    visitors, axes = requests.withColumn("slot", F.explode(slots)), ["slot"]
+    for place, kilometres in reach.places.items():
+        grid = GlobeGrid(place, kilometres)
+        residents, visitors = grid.with_own_cell(residents), grid.with_reachable_cells(visitors)
+        axes += grid.axes
+    cell = F.xxhash64(*axes).alias("cell")
+    return residents.select(*_REQUEST, cell), visitors.select(*_REQUEST, cell)
+
+
+def _crowds(residents: DataFrame, crowd_size: int) -> DataFrame | None:
+    """The crowded cells, each with the box around its residents; None if there is none."""
+    boxes = residents.groupBy("cell").agg(
+        F.count("*").alias("size"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
+    crowds, count = checkpoint_and_measure(boxes.where(F.col("size") > crowd_size), F.count("*"))
+    return crowds if count else None
 
 
-def _in_cells(points: DataFrame, grids: list[_Grid], reach: int, within_reach: bool) -> DataFrame:
-    placed = points
-    for grid in grids:
-        placed = grid.cells(placed, within_reach)
-    margin = reach if within_reach else 0
-    slots = ", ".join(f"floor((time {sign} {margin}) / {_CELL_WIDTH * reach})" for sign in "-+")
-    axes = ", ".join(f"{grid.row}, {grid.column}" for grid in grids)
-    return placed.selectExpr("*", f"explode(sequence({slots})) AS slot").selectExpr(
-        *points.columns, f"xxhash64(slot, {axes}) AS cell"
+def _with_part(members: DataFrame) -> DataFrame:
+    """Give each member of a crowd the ``part`` it falls in when the box is halved on every axis."""
+    halves = (
+        F.col(axis) - F.col(f"low_{axis}") > F.col(f"high_{axis}") - F.col(axis) for axis in _AXES
     )
+    return members.select(*_REQUEST, "cell", F.xxhash64("cell", *halves).alias("part"))
 
 
-def _split_crowded(
-    residents: DataFrame, visitors: DataFrame, points_per_task: int
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the residents of a crowded cell out to subcells, and send its visitors to each."""
-    sizes = residents.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {points_per_task})"))
-    crowded = checkpoint(sizes.where("parts > 1"))
-    if crowded.isEmpty():
-        return residents, visitors
+def _parts_as_cells(requests: DataFrame) -> DataFrame:
+    return requests.select(*_REQUEST, F.col("part").alias("cell"))
 
-    def in_subcells(points: DataFrame, part: str) -> DataFrame:
-        parted = lookup(points, crowded, ["cell"]).selectExpr("*", f"{part} AS part")
-        return parted.withColumn("cell", F.xxhash64("cell", "part")).drop("parts", "part")
 
+def _near_crowds(visitors: DataFrame, crowds: DataFrame, reach: Reach) -> DataFrame:
+    """The visitors near enough to some of a crowd's box, and whether each ``reaches_all`` of it."""
+    middles = {f"mid_{axis}": (F.col(f"low_{axis}") + F.col(f"high_{axis}")) / 2 for axis in _AXES}
+    # Per place: the reach left over at the middle of the box, and how far the box extends from it.
+    margins = [
+        (limit - distance_km(place, f"mid_{place}"), box_radius_km(f"low_{place}", f"high_{place}"))
+        for place, limit in reach.places.items()
+    ]
+    reaches_all = all_of(spare >= radius for spare, radius in margins)
     return (
-        in_subcells(residents, "pmod(xxhash64(ride), nvl(parts, 1))"),
-        in_subcells(visitors, "explode(sequence(0L, nvl(parts, 1) - 1))"),
+        lookup(visitors, crowds.withColumns(middles), ["cell"], "inner")
+        .where(all_of(spare >= -radius for spare, radius in margins))
+        .select(*_REQUEST, "cell", reaches_all.alias("reaches_all"))
+    )
+
+
+def _compared_one_by_one(visitors: DataFrame, residents: DataFrame, reach: Reach) -> DataFrame:
+    others = residents.withColumnsRenamed({column: f"other_{column}" for column in _REQUEST})
+    gap = F.abs(F.col("time") - F.col("other_time"))
+    tests = [gap <= micros(reach.time), F.col("ride_id") != F.col("other_ride_id")]
+    tests += [distance_km(place, f"other_{place}") <= km for place, km in reach.places.items()]
+    return lookup(visitors, others, ["cell"], "inner", where=all_of(tests)).select(
+        "ride_id", F.lit(1).alias("partners"), _candidate(gap, "other_ride_id").alias("nearest")
+    )
+
+
+def _counted_off(visitors: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
+    """The partners of visitors that are near all members, so that only the time decides.
+
+    Their number is the members before the end of the visitor's time window, less those before
+    its start, less the visitor itself. The nearest is the visitor's neighbour in time order.
+    """
+    time, margin, is_member = F.col("time"), micros(reach.time), F.col("members") > 0
+    # A visitor marks the start of its window (edge -1), its own time (0) and the end (1). Times
+    # are doubled so that the edges fall between members.
+    edge = F.col("edge")
+    marks = visitors.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumn("members", F.lit(0))
+    entries = members.withColumns({"edge": F.lit(0), "members": F.lit(1)})
+    timeline = (
+        marks.unionByName(entries, allowMissingColumns=True)
+        .groupBy("cell", "ride_id", "time", "edge")
+        .agg(F.sum("members").alias("members"), F.bool_or(~is_member).alias("is_visitor"))
+        .withColumn("position", 2 * time + edge * (2 * margin + 1))
     )
+    scanned = running_aggregates(
+        timeline,
+        ["cell"],
+        ["position", "ride_id"],
+        ahead=earlier(F.sum, F.col("members")),
+        previous=earlier(F.min, F.when(is_member, _candidate(-time, "ride_id"))),
+        following=later(F.min, F.when(is_member, _candidate(time, "ride_id"))),
+    )
+    previous = F.col("previous").withField("gap", F.col("previous.gap") + time)
+    following = F.col("following").withField("gap", F.col("following.gap") - time)
+    return scanned.where("is_visitor").select(
+        "ride_id",
+        (edge * zero_if_null("ahead") - F.col("members")).alias("partners"),
+        F.when(edge == 0, F.least(previous, following)).alias("nearest"),
+    )
+
+
+def _candidate(gap: Column, ride_id: str) -> Column:
+    """A possible best partner. The least of these is the nearest in time, then the least id."""
+    return F.struct(gap.alias("gap"), F.col(ride_id).alias("ride_id"))

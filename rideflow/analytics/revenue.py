@@ -2,67 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, total
-from rideflow.functions.ride_terms import IS_COMPLETED
-from rideflow.functions.times import week_start
+from rideflow.analytics.registrations import current_rows
+from rideflow.functions.numbers import total
+from rideflow.functions.ride_terms import completion_date, is_completed
+from rideflow.functions.times import month_start, week_start
 from rideflow.operators.joins import lookup
-from rideflow.operators.ranking import greatest_per_key, top_per_key
+from rideflow.operators.ranking import top_per_key
+
+ROLLUP_LEVELS = ("month_start", "service_type", "service_id")
 
 
 def service_trend(rides: DataFrame) -> DataFrame:
     """Daily revenue per service, with its trailing week, running total and week-earlier value."""
-    daily = (
-        rides.where(IS_COMPLETED)
-        .groupBy("service_id", *named(business_date="date(completed_at)"))
-        .agg(*named(revenue=total("fare")))
-    )
+    # A service has one row per day in this window, however many rides it has.
+    by_day = Window.partitionBy("service_id").orderBy(F.unix_date("business_date"))
 
-    # A service has one row per day here, however many rides it has.
-    def revenue_between(first: str, last: str) -> str:
-        return f"""sum(revenue) OVER (
-            PARTITION BY service_id ORDER BY business_date RANGE BETWEEN {first} AND {last})"""
+    def revenue_between(first_day: int, last_day: int) -> Column:
+        return F.sum("revenue").over(by_day.rangeBetween(first_day, last_day))
 
-    return daily.select(
-        "*",
-        *named(
-            revenue_7d=revenue_between("6 PRECEDING", "CURRENT ROW"),
-            revenue_to_date=revenue_between("UNBOUNDED PRECEDING", "CURRENT ROW"),
-            revenue_week_before=revenue_between("7 PRECEDING", "7 PRECEDING"),
-        ),
+    return (
+        rides.where(is_completed())
+        .groupBy("service_id", completion_date().alias("business_date"))
+        .agg(total("fare").alias("revenue"))
+        .withColumns(
+            {
+                "revenue_7d": revenue_between(-6, 0),
+                "revenue_to_date": revenue_between(Window.unboundedPreceding, 0),
+                "revenue_week_before": revenue_between(-7, -7),
+            }
+        )
     )
 
 
 def monthly_rollup(rides: DataFrame, services: DataFrame) -> DataFrame:
     """Trips, riders and revenue by month, service type and service, with every subtotal."""
+    # The rollup repeats each row once per level, so each rider's rides are combined first.
     per_rider = (
-        rides.where(IS_COMPLETED)
-        .groupBy(*named(month_start="trunc(date(completed_at), 'month')"), "service_id", "rider_id")
-        .agg(*named(rider_trips="count(*)", rider_revenue=total("fare")))
+        rides.where(is_completed())
+        .groupBy(month_start("completed_at").alias("month_start"), "service_id", "rider_id")
+        .agg(F.count("*").alias("trips"), total("fare").alias("revenue"))
     )
-    registrations = services.select("service_id", "effective_at", "event_id", "service_type")
-    current = greatest_per_key(registrations, ["service_id"], ["effective_at", "event_id"])
-    levels = ["month_start", "service_type", "service_id"]
-    figures = named(
-        rollup_level=f"int({len(levels)} - bit_count(grouping_id()))",
-        trips="sum(rider_trips)",
-        rider_count="count(DISTINCT rider_id)",
-        revenue="sum(rider_revenue)",
+    return (
+        lookup(per_rider, current_rows(services, "service_id", "service_type"), ["service_id"])
+        .rollup(*ROLLUP_LEVELS)
+        .agg(
+            (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("rollup_level"),
+            F.sum("trips").alias("trips"),
+            F.count_distinct("rider_id").alias("rider_count"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .select("rollup_level", *ROLLUP_LEVELS, "trips", "rider_count", "revenue")
     )
-    rolled = lookup(per_rider, current, ["service_id"]).rollup(*levels).agg(*figures)
-    return rolled.selectExpr("rollup_level", *levels, "trips", "rider_count", "revenue")
 
 
 def top_drivers(rides: DataFrame, count: int = 10) -> DataFrame:
     """The highest-earning drivers of each service in each week, by revenue in whole cents."""
     # The inner step removes float noise, which would tip an exact half cent either way.
-    cents = f"round(round({total('fare')}, 8), 2)"
+    revenue = F.round(F.round(total("fare"), 8), 2)
     weekly = (
         rides.dropna(subset=["completed_at", "service_id", "driver_id"])
-        .groupBy(*named(week_start=week_start("completed_at")), "service_id", "driver_id")
-        .agg(*named(trips="count(*)", revenue=cents))
+        .groupBy(week_start("completed_at").alias("week_start"), "service_id", "driver_id")
+        .agg(F.count("*").alias("trips"), revenue.alias("revenue"))
     )
-    group = ["week_start", "service_id"]
-    ranked = top_per_key(weekly, group, "revenue DESC, trips DESC, driver_id", count, "driver_rank")
-    return ranked.selectExpr(*group, "driver_rank", "driver_id", "trips", "revenue")
+    group, order = ["week_start", "service_id"], [F.desc("revenue"), F.desc("trips"), "driver_id"]
+    ranked = top_per_key(weekly, group, order, count, "driver_rank")
+    return ranked.select(*group, "driver_rank", "driver_id", "trips", "revenue")

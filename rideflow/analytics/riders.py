@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
-from rideflow.functions.ride_terms import IS_COMPLETED
-from rideflow.functions.times import week_start
+from rideflow.functions.numbers import zero_if_null
+from rideflow.functions.ride_terms import is_completed
+from rideflow.functions.times import month_start, week_start
 from rideflow.operators.graphs import connected_components
 from rideflow.operators.joins import lookup
 from rideflow.sources.tables import TableSpec
 
-DAILY_RIDERS = TableSpec("gold", "daily_rider_sketches", "month", "trunc(business_date, 'month')")
+DAILY_RIDERS = TableSpec(
+    "gold", "daily_rider_sketches", "month", partial(month_start, "business_date")
+)
 
 # 2^14 HyperLogLog registers: at most 16 KB a day, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -22,78 +26,91 @@ ACTIVE_WINDOWS = (1, 7, 28)
 
 def daily_sketches(rides: DataFrame) -> DataFrame:
     """Per day, its requests and a sketch of their riders. Sketches of any days can be united."""
+    # The sketch would ignore an empty string, so it gets the id's hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("rider_id"), SKETCH_BITS)
     return (
         rides.dropna(subset=["requested_at", "rider_id"])
-        .groupBy(*named(business_date="date(requested_at)"))
-        # The sketch would ignore an empty string, so it gets the id's hash.
-        .agg(*named(ride_count="count(*)", riders=f"hll_sketch_agg(xxhash64(rider_id), {SKETCH_BITS})"))
+        .groupBy(F.to_date("requested_at").alias("business_date"))
+        .agg(F.count("*").alias("ride_count"), sketch.alias("riders"))
     )
 
 
 def active_riders(sketches: DataFrame) -> DataFrame:
     """Estimated distinct riders over the day, week and four weeks that end with each day."""
-    estimates = {
-        f"riders_{days}d": f"hll_sketch_estimate(hll_union_agg(if(age < {days}, riders, NULL)))"
-        for days in ACTIVE_WINDOWS
-    }
+    age = F.col("age")
+
+    def estimate(days: int) -> Column:
+        united = F.hll_union_agg(F.when(age < days, F.col("riders")))
+        return F.hll_sketch_estimate(united).alias(f"riders_{days}d")
+
+    own_rides = F.max(F.when(age == 0, F.col("ride_count")))
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {max(ACTIVE_WINDOWS) - 1})) AS age")
-        .groupBy(*named(business_date="date_add(business_date, age)"))
-        .agg(*named(ride_count="max(ride_count) FILTER (WHERE age = 0)", **estimates))
-        .where("ride_count IS NOT NULL")
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVE_WINDOWS) - 1))))
+        .groupBy(F.date_add("business_date", age).alias("business_date"))
+        .agg(own_rides.alias("ride_count"), *map(estimate, ACTIVE_WINDOWS))
+        .dropna(subset="ride_count")
     )
 
 
 def cohort_retention(riders: DataFrame, rides: DataFrame) -> DataFrame:
-    """Per week of first registration, the share of riders who complete a ride in each later week."""
+    """Per week of first registration, the share of its riders who ride in each week from then."""
     cohorts = (
-        riders.where("effective_at IS NOT NULL")
+        riders.dropna(subset="effective_at")
         .groupBy("rider_id")
-        .agg(*named(cohort_week=week_start("min(effective_at)")))
+        .agg(week_start(F.min("effective_at")).alias("cohort_week"))
     )
-    weeks = rides.where(IS_COMPLETED).selectExpr("rider_id", f"{week_start('completed_at')} AS week")
+    weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     active = (
-        weeks.distinct()
+        rides.where(is_completed())
+        .select("rider_id", week_start("completed_at").alias("week"))
+        .distinct()
         .join(cohorts, "rider_id")
-        .where("week >= cohort_week")
-        .groupBy("cohort_week", *named(weeks_since="int(datediff(week, cohort_week) DIV 7)"))
-        .agg(*named(active_riders="count(*)"))
+        .where(F.col("week") >= F.col("cohort_week"))
+        .groupBy("cohort_week", weeks_since.alias("weeks_since"))
+        .agg(F.count("*").alias("active_riders"))
     )
-    sizes = cohorts.groupBy("cohort_week").agg(*named(cohort_size="count(*)"))
-    return active.join(sizes, "cohort_week").selectExpr(
+    sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
+    return active.join(sizes, "cohort_week").select(
         "cohort_week",
         "weeks_since",
         "cohort_size",
         "active_riders",
-        "active_riders / cohort_size AS retention",
+        (F.col("active_riders") / F.col("cohort_size")).alias("retention"),
     )
 
 
 def identity_clusters(riders: DataFrame) -> DataFrame:
-    """Group accounts that share an email or a phone, directly or through other accounts.
+    """Group accounts that share an email or a phone, directly or through other accounts."""
+    members = connected_components(_contact_links(riders)).toDF("rider_id", "cluster_id")
+    accounts = (
+        riders.select("rider_id")
+        .distinct()
+        .join(members, "rider_id", "left")
+        .withColumn("cluster_id", F.coalesce("cluster_id", "rider_id"))
+    )
+    # The account that names a cluster is not among its listed members.
+    return lookup(accounts, members.groupBy("cluster_id").count(), ["cluster_id"]).select(
+        "rider_id", "cluster_id", (zero_if_null("count") + 1).alias("cluster_size")
+    )
+
 
-    Each account is linked only to the least account with the same contact, so a placeholder
-    phone on a million accounts makes a million links, not all pairs of them.
+def _contact_links(riders: DataFrame) -> DataFrame:
+    """Link each account to the least account with the same contact.
+
+    So a placeholder phone on a million accounts makes a million links, not all pairs of them.
     """
-    email = f"translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}')"
-    phone = "regexp_replace(phone, '[^0-9]', '')"
-    contacts = riders.selectExpr(
-        "rider_id", f"stack(2, 'email', {email}, 'phone', {phone}) AS (channel, contact)"
-    ).where("contact != ''")
+    comparable = riders.select(
+        "rider_id",
+        F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("email"),
+        F.regexp_replace("phone", "[^0-9]", "").alias("phone"),
+    )
+    contacts = comparable.unpivot("rider_id", ["email", "phone"], "channel", "contact").where(
+        F.col("contact") != ""
+    )
     shared = (
         contacts.groupBy("channel", "contact")
-        .agg(*named(target="min(rider_id)", last="max(rider_id)"))
-        .where("target != last")
+        .agg(F.min("rider_id").alias("target"), F.max("rider_id").alias("greatest"))
+        .where(F.col("target") != F.col("greatest"))
     )
     links = lookup(contacts, shared, ["channel", "contact"], "inner")
-    components = connected_components(links.selectExpr("rider_id AS source", "target").distinct())
-    others = components.groupBy(*named(cluster_id="component")).count()
-    accounts = (
-        riders.selectExpr("rider_id AS node")
-        .distinct()
-        .join(components, "node", "left")
-        .selectExpr("node AS rider_id", "coalesce(component, node) AS cluster_id")
-    )
-    return lookup(accounts, others, ["cluster_id"]).selectExpr(
-        "rider_id", "cluster_id", "1 + coalesce(count, 0) AS cluster_size"
-    )
+    return links.select(F.col("rider_id").alias("source"), "target").distinct()

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
-from rideflow.functions.ride_terms import RIDE_AT
-from rideflow.functions.times import micros_between
-from rideflow.operators.asof import join_as_of
+from rideflow.analytics.registrations import as_registered
+from rideflow.functions.ride_terms import is_completed, ride_at
+from rideflow.functions.times import as_seconds, micros_between
 from rideflow.operators.joins import lookup
 from rideflow.operators.quantiles import exact_quantiles
 
-
-def as_registered(
-    rows: DataFrame, registrations: DataFrame, key: str, at: str, **values: str
-) -> DataFrame:
-    """Add values from the registration that was in force for each row's id at its time."""
-    return join_as_of(rows, registrations, key, at, "effective_at", values, tie="event_id")
+# Per id, the facts that its registration gives and the columns they come from. The vehicle is
+# the driver's, so it has to be looked up after the driver.
+_FACTS = {
+    "rider_id": {"rider_name": "name"},
+    "driver_id": {"driver_name": "name", "driver_rating": "rating", "vehicle_id": "vehicle_id"},
+    "vehicle_id": {"vehicle_type": "vehicle_type", "license_plate": "license_plate"},
+    "service_id": {"service_name": "name", "service_type": "service_type"},
+}
 
 
 def facts_as_of(
@@ -27,46 +29,41 @@ def facts_as_of(
     services: DataFrame,
 ) -> DataFrame:
     """Each ride with its rider, driver, vehicle and service as they were when it began."""
-    dimensions = [
-        (riders, "rider_id", {"rider_name": "name"}),
-        (
-            drivers,
-            "driver_id",
-            {"driver_name": "name", "driver_rating": "rating", "vehicle_id": "vehicle_id"},
-        ),
-        (vehicles, "vehicle_id", {"vehicle_type": "vehicle_type", "license_plate": "license_plate"}),
-        (services, "service_id", {"service_name": "name", "service_type": "service_type"}),
-    ]
-    facts = rides.selectExpr(
-        "ride_id", f"{RIDE_AT} AS ride_at", "rider_id", "driver_id", "service_id", "fare"
+    facts = rides.select(
+        "ride_id", ride_at().alias("ride_at"), "rider_id", "driver_id", "service_id", "fare"
     )
-    for registrations, key, values in dimensions:
+    for key, registrations in zip(_FACTS, (riders, drivers, vehicles, services), strict=True):
+        values = {fact: F.col(column) for fact, column in _FACTS[key].items()}
         facts = as_registered(facts, registrations, key, "ride_at", **values)
-    added = [column for _, _, values in dimensions for column in values]
-    return facts.selectExpr("ride_id", "ride_at", *added, "fare")
+    added = [fact for of_key in _FACTS.values() for fact in of_key]
+    return facts.select("ride_id", "ride_at", *added, "fare")
 
 
 def funnel(rides: DataFrame, payments: DataFrame) -> DataFrame:
     """Per service and hour of day: requests that start, complete and get paid, and their waits."""
     group = ["service_id", "request_hour"]
-    requests = rides.where("requested_at IS NOT NULL").select(
+    requests = rides.dropna(subset="requested_at").select(
         "ride_id",
         "service_id",
-        *named(
-            request_hour="hour(requested_at)",
-            wait=micros_between("requested_at", "started_at"),
-            is_finished="started_at IS NOT NULL AND completed_at IS NOT NULL",
-        ),
+        F.hour("requested_at").alias("request_hour"),
+        micros_between("requested_at", "started_at").alias("wait"),
+        (F.isnotnull("started_at") & is_completed()).alias("is_finished"),
     )
-    paid_rides = payments.selectExpr("ride_id", "true AS is_paid").distinct()
-    steps = named(
-        requested="count(*)",
-        started="count(wait)",
-        completed="count_if(is_finished)",
-        paid="count_if(is_finished AND is_paid)",
+    paid_rides = payments.select("ride_id", F.lit(True).alias("is_paid")).distinct()
+    counts = (
+        requests.join(paid_rides, "ride_id", "left")
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("requested"),
+            F.count("wait").alias("started"),
+            F.count_if("is_finished").alias("completed"),
+            F.count_if(F.col("is_finished") & F.col("is_paid")).alias("paid"),
+        )
     )
-    counts = requests.join(paid_rides, "ride_id", "left").groupBy(*group).agg(*steps)
-    waits = exact_quantiles(requests.where("wait >= 0"), group, "wait", {"median": 0.5, "p90": 0.9})
-    return lookup(counts, waits, group, match_nulls=True).selectExpr(
-        *counts.columns, "median / 1e6 AS median_wait_seconds", "p90 / 1e6 AS p90_wait_seconds"
+    waited = requests.where(F.col("wait") >= 0)
+    waits = exact_quantiles(waited, group, "wait", {"median": 0.5, "p90": 0.9})
+    return lookup(counts, waits, group, match_nulls=True).select(
+        *counts.columns,
+        as_seconds("median").alias("median_wait_seconds"),
+        as_seconds("p90").alias("p90_wait_seconds"),
     )

@@ -2,53 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, total
 from rideflow.functions.geo import grid_cell, is_known, zone
-from rideflow.functions.ride_terms import HAS_ROUTE, IS_COMPLETED, IS_TRIP
+from rideflow.functions.numbers import total, whole_quotient
+from rideflow.functions.ride_terms import has_route, is_completed, is_trip
 from rideflow.functions.times import MICROS_PER_SECOND, micros_between
 from rideflow.operators.graphs import connected_components, page_rank, shortest_paths
 from rideflow.operators.joins import lookup
-from rideflow.operators.quantiles import exact_quantiles
-from rideflow.sources.scratch import checkpoint
+from rideflow.operators.quantiles import lower_median
+from rideflow.sources.scratch import checkpoint, checkpoint_and_measure
 
 HOTSPOT_CELLS_PER_DEGREE = 500
 
 
-def _rides_between_zones(rides: DataFrame) -> DataFrame:
-    return (
-        rides.where(f"{IS_COMPLETED} AND {HAS_ROUTE}")
-        .groupBy(*named(pickup_zone=zone("pickup"), dropoff_zone=zone("dropoff")))
-        .agg(*named(trips="count(*)", revenue=total("fare"), average_distance_km="avg(distance_km)"))
-    )
-
-
 def flows(rides: DataFrame) -> DataFrame:
     """Completed rides per pair of zones, with the return traffic and the share of the origin."""
-    pairs = _rides_between_zones(rides)
-    departures = pairs.groupBy("pickup_zone").agg(*named(departures="sum(trips)"))
-    both_ways = """sum(trips) OVER (
-        PARTITION BY least(pickup_zone, dropoff_zone), greatest(pickup_zone, dropoff_zone))"""
-    returns = pairs.selectExpr(
-        "*", f"if(pickup_zone = dropoff_zone, trips, {both_ways} - trips) AS return_trips"
-    )
-    return lookup(returns, departures, ["pickup_zone"]).selectExpr(
-        *returns.columns, "trips / departures AS origin_share"
+    pairs, trips = _rides_between_zones(rides), F.col("trips")
+    origin, destination = F.col("pickup_zone"), F.col("dropoff_zone")
+    # This window holds at most two rows: one for each direction.
+    both_ways = Window.partitionBy(F.least(origin, destination), F.greatest(origin, destination))
+    opposite = F.when(origin == destination, trips).otherwise(F.sum(trips).over(both_ways) - trips)
+    departures = pairs.groupBy(origin).agg(F.sum(trips).alias("departures"))
+    return (
+        lookup(pairs.withColumn("return_trips", opposite), departures, ["pickup_zone"])
+        .withColumn("origin_share", trips / F.col("departures"))
+        .drop("departures")
     )
 
 
 def flow_rank(rides: DataFrame) -> DataFrame:
     """Each zone's long-run share of cars if they follow the observed flows: weighted PageRank."""
-    edges = checkpoint(
-        _rides_between_zones(rides).selectExpr(
-            "pickup_zone AS source", "dropoff_zone AS target", "trips AS weight"
-        )
-    )
+    pairs = _rides_between_zones(rides).select("pickup_zone", "dropoff_zone", "trips")
+    edges = checkpoint(pairs.toDF("source", "target", "weight"))
+
+    def rides_with_zone_as(end: str) -> Column:
+        return total(F.when(F.col("end") == end, F.col("weight")))
+
     traffic = (
-        edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, out, in)")
+        edges.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
-        .agg(*named(departures="sum(out)", arrivals="sum(in)"))
+        .agg(
+            rides_with_zone_as("source").alias("departures"),
+            rides_with_zone_as("target").alias("arrivals"),
+        )
     )
     return traffic.join(page_rank(edges), "node").withColumnRenamed("node", "zone_id")
 
@@ -59,54 +57,76 @@ def travel_times(rides: DataFrame) -> DataFrame:
     A leg takes the median time of the trips on it. All services are searched in one graph, whose
     nodes are named 'service@zone'.
     """
-    trips = rides.where(f"{IS_TRIP} AND {HAS_ROUTE} AND service_id IS NOT NULL").select(
+    duration = micros_between("started_at", "completed_at")
+    trips = rides.where(is_trip() & has_route() & F.isnotnull("service_id")).select(
         "service_id",
-        *named(
-            source=f"concat(service_id, '@', {zone('pickup')})",
-            target=f"concat(service_id, '@', {zone('dropoff')})",
-            seconds=f"{micros_between('started_at', 'completed_at')} DIV {MICROS_PER_SECOND}",
-        ),
-    )
-    pickups = trips.groupBy("service_id", "source").count()
-    hubs = checkpoint(
-        pickups.groupBy("service_id").agg(*named(hub="min(struct(-count, source)).source"))
-    )
-    between_zones = trips.where("source != target")
-    legs = exact_quantiles(
-        between_zones, ["source", "target"], "seconds", {"length": 0.5}, interpolate=False
-    )
-    reached = shortest_paths(legs, hubs.selectExpr("hub AS node")).selectExpr(
-        "*", r"regexp_replace(node, r'@[^@]*\z', '') AS service_id"
+        F.concat_ws("@", "service_id", zone("pickup")).alias("source"),
+        F.concat_ws("@", "service_id", zone("dropoff")).alias("target"),
+        whole_quotient(duration, MICROS_PER_SECOND).alias("length"),
     )
-    return lookup(reached, hubs, ["service_id"]).selectExpr(
+    busiest = F.min_by("source", F.struct(-F.col("count"), "source")).alias("hub")
+    hubs = checkpoint(trips.groupBy("service_id", "source").count().groupBy("service_id").agg(busiest))
+    between_zones = trips.where(F.col("source") != F.col("target"))
+    legs = lower_median(between_zones, ["service_id", "source", "target"], "length")
+    reached = shortest_paths(legs, hubs.select(F.col("hub").alias("node")), network="service_id")
+    service_id = F.regexp_replace("node", r"@[^@]*\z", "")
+    return lookup(reached.withColumn("service_id", service_id), hubs, ["service_id"]).select(
         "service_id",
-        "substring_index(node, '@', -1) AS zone_id",
-        "substring_index(hub, '@', -1) AS hub_zone",
-        "length AS travel_seconds",
-        "int(legs) AS legs",
+        F.substring_index("node", "@", -1).alias("zone_id"),
+        F.substring_index("hub", "@", -1).alias("hub_zone"),
+        F.col("length").alias("travel_seconds"),
+        F.col("legs").cast("int"),
     )
 
 
 def hotspot_regions(rides: DataFrame, per_degree: int = HOTSPOT_CELLS_PER_DEGREE) -> DataFrame:
     """Regions of touching grid cells that each have more pickups than the average cell."""
-    y, x = grid_cell("pickup", per_degree)
-    sums = named(pickups="count(*)", latitudes="sum(pickup_latitude)", longitudes="sum(pickup_longitude)")
-    cells = checkpoint(rides.where(is_known("pickup")).groupBy(*named(y=y, x=x)).agg(*sums))
-    (mean,) = cells.selectExpr("coalesce(sum(pickups) DIV nullif(count(*), 0), 0)").first()
     # Cells are numbered row by row, with room between the rows so that they do not wrap.
     row_length = 400 * per_degree
-    busy = cells.where(f"pickups > {mean}").selectExpr("*", f"y * {row_length} + x AS node")
-    ahead = ", ".join(f"node + {step}" for step in (1, row_length - 1, row_length, row_length + 1))
-    touching = busy.selectExpr("node AS source", f"explode(array({ahead})) AS target").join(
-        busy.selectExpr("node AS target"), "target", "left_semi"
+    node = F.col("node")
+    busy = _busy_cells(rides, per_degree).withColumn("node", F.col("y") * row_length + F.col("x"))
+    ahead = F.array(*(node + step for step in (1, row_length - 1, row_length, row_length + 1)))
+    touching = busy.select(node.alias("source"), F.explode(ahead).alias("target")).join(
+        busy.select(node.alias("target")), "target", "left_semi"
+    )
+    return (
+        busy.join(connected_components(touching), "node", "left")
+        .groupBy(F.coalesce("component", node).alias("region"))
+        .agg(
+            F.min_by("y", node).alias("cell_y"),
+            F.min_by("x", node).alias("cell_x"),
+            F.count("*").alias("cells"),
+            F.sum("pickups").alias("pickups"),
+            (F.sum("latitudes") / F.sum("pickups")).alias("centre_latitude"),
+            (F.sum("longitudes") / F.sum("pickups")).alias("centre_longitude"),
+        )
+        .drop("region")
+    )
+
+
+def _rides_between_zones(rides: DataFrame) -> DataFrame:
+    return (
+        rides.where(is_completed() & has_route())
+        .groupBy(zone("pickup").alias("pickup_zone"), zone("dropoff").alias("dropoff_zone"))
+        .agg(
+            F.count("*").alias("trips"),
+            total("fare").alias("revenue"),
+            F.avg("distance_km").alias("average_distance_km"),
+        )
     )
-    figures = named(
-        cell_y="min_by(y, node)",
-        cell_x="min_by(x, node)",
-        cells="count(*)",
-        pickups="sum(pickups)",
-        centre_latitude="sum(latitudes) / sum(pickups)",
-        centre_longitude="sum(longitudes) / sum(pickups)",
+
+
+def _busy_cells(rides: DataFrame, per_degree: int) -> DataFrame:
+    """The cells with more pickups than the mean, and the sums of those pickups' coordinates."""
+    y, x = grid_cell("pickup", per_degree)
+    cells = (
+        rides.where(is_known("pickup"))
+        .groupBy(y.alias("y"), x.alias("x"))
+        .agg(
+            F.count("*").alias("pickups"),
+            F.sum("pickup_latitude").alias("latitudes"),
+            F.sum("pickup_longitude").alias("longitudes"),
+        )
     )
-    regions = busy.join(connected_components(touching), "node", "left")
-    return regions.groupBy(*named(region="coalesce(component, node)")).agg(*figures).drop("region")
+    cells, mean = checkpoint_and_measure(cells, F.avg("pickups"))
+    return cells.where(F.col("pickups") > F.lit(mean))

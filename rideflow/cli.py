@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rideflow.analytics import queries as analytics_queries
 from rideflow.models import queries as model_queries
-from rideflow.plans import bronze, file_runs, gold, incremental, ingest, maintenance, silver
+from rideflow.plans import bronze, compaction, file_runs, gold, incremental, ingest, repairs, silver
 from rideflow.plans import queries as plan_queries
 from rideflow.quality import queries as quality_queries
 from rideflow.session import start_session
@@ -22,7 +22,7 @@ from rideflow.sources.feed import FORMATS, watch_feed
 from rideflow.sources.lake import Lake
 from rideflow.sources.landing import LandingFolder, read_landed_input, watch_landed_folder
 from rideflow.sources.schemas import SCHEMAS
-from rideflow.streaming import corrections, loading, monitors, sessions
+from rideflow.streaming import alerts, corrections, loading, monitors, sessions
 from rideflow.streaming import queries as stream_queries
 from rideflow.streaming.runner import Continuously
 
@@ -32,13 +32,13 @@ Options = argparse.Namespace
 STREAMS = {
     "bronze": (loading.load_bronze, "landing"),
     "rider-sessions": (sessions.keep_sessions, "landing"),
-    "feed-health": (monitors.watch_feed, "feed"),
+    "feed-health": (monitors.count_rejects, "feed"),
     "latest-events": (corrections.keep_latest_events, "bronze"),
     "ride-state": (corrections.keep_ride_state, "bronze"),
     "payment-mart": (corrections.keep_payment_mart, "bronze"),
     "demand": (monitors.count_demand, "bronze"),
     "trip-payments": (monitors.match_payments, "bronze"),
-    "stalled-rides": (monitors.watch_stalled_rides, "bronze"),
+    "stalled-rides": (alerts.watch_stalled_rides, "bronze"),
 }
 
 
@@ -123,18 +123,18 @@ def _stream(lake: Lake, options: Options) -> None:
 
 def _compact(lake: Lake, options: Options) -> None:
     """Rewrite bronze into few files per day."""
-    maintenance.compact(lake.table(bronze.BRONZE), options.target_mb * 2**20)
+    compaction.compact(lake.table(bronze.BRONZE), options.target_mb * 2**20)
 
 
 def _withdraw(lake: Lake, _: Options) -> None:
     """Take the rows of failed files back out of bronze."""
     objects = LandingFolder(lake.spark, lake.landing).objects()
-    maintenance.withdraw_failed_files(lake, objects).groupBy("effect").count().show()
+    repairs.withdraw_failed_files(lake, objects).groupBy("effect").count().show()
 
 
 def _replay(lake: Lake, _: Options) -> None:
     """Load the quarantined events that pass today's rules."""
-    outcomes = maintenance.replay_dead_letters(lake, SCHEMA_ERRORS.read(lake))
+    outcomes = repairs.replay_dead_letters(lake, SCHEMA_ERRORS.read(lake))
     outcomes.groupBy("outcome").count().show()
 
 
@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", help="default: the lakehouse's pending folder or bronze table")
 
-    target_mb = maintenance.TARGET_FILE_BYTES // 2**20
+    target_mb = compaction.TARGET_FILE_BYTES // 2**20
     command(_compact).add_argument("--target-mb", type=int, default=target_mb)
     command(_sql).add_argument("statement")
     command(_recover, runs)

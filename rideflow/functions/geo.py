@@ -51,5 +51,13 @@ def distance_km(origin: str, destination: str) -> Column:
     return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
+def box_radius_km(south_west: str, north_east: str) -> Column:
+    """A distance from the middle of a box of coordinates that no point in the box exceeds."""
+    (south, west), (north, east) = coordinates(south_west), coordinates(north_east)
+    widest_latitude = F.greatest(south, F.least(north, F.lit(0)))
+    width = (east - west) * F.cos(F.radians(widest_latitude))
+    return F.radians(F.hypot(north - south, width) / 2) * EARTH_RADIUS_KM
+
+
 def _haversine(degrees: Column) -> Column:
     return F.pow(F.sin(F.radians(degrees) / 2), 2)

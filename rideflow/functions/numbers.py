@@ -14,11 +14,20 @@ def zero_if_null(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def one_if(condition: Column) -> Column:
+    """What a row adds to a count of the rows that meet the condition."""
+    return F.when(condition, 1).otherwise(0).cast("bigint")
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum in which nulls count as 0."""
     return zero_if_null(F.sum(value))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def finite(value: Column) -> Column:
     """The double itself, or null for NaN and infinities.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -21,10 +22,19 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {micros(length)} MICROSECONDS")
 
 
+def instant_at(micros_since_1970: int | None) -> Column:
+    """A timestamp literal that, unlike a datetime, does not depend on the machine's time zone."""
+    return F.timestamp_micros(F.lit(micros_since_1970).cast("bigint"))
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def as_seconds(micros_column: str) -> Column:
+    return F.col(micros_column) / MICROS_PER_SECOND
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from start to end in seconds, with fractions."""
     return micros_between(start, end) / MICROS_PER_SECOND
@@ -39,6 +49,10 @@ def month_start(instant: ColumnOrName) -> Column:
     return F.trunc(F.to_date(instant), "month")
 
 
+def is_weekend(instant: ColumnOrName) -> Column:
+    return F.weekday(instant) >= calendar.SATURDAY.value
+
+
 def time_slot(instant: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot of whole seconds, counted from 1970, that holds the instant."""
     return F.floor(F.unix_seconds(instant) / length.total_seconds())

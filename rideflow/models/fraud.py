@@ -6,68 +6,88 @@ service's median in units of its interquartile spread, neither of which fraud it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.analytics.rides import as_registered
-from rideflow.functions.columns import named
-from rideflow.functions.ride_terms import IS_COMPLETED, RIDE_AT, ROUTE_KM
+from rideflow.analytics.registrations import as_registered
+from rideflow.functions.ride_terms import is_completed, ride_at, route_km
 from rideflow.functions.times import seconds_between
 from rideflow.operators.joins import lookup
-from rideflow.quality.integrity import paid_per_ride
-
-# Log ratios that are suspicious when high. The added constants keep short trips from dominating.
-RATIOS = {
-    "fare_for_distance": "ln(fare + 1) - ln(distance_km + 2)",
-    "distance_for_route": "ln(distance_km + 1) - ln(route_km + 1)",
-    "distance_for_duration": "ln(distance_km + 1) - ln(seconds + 60)",
-}
-
-# Signals that need no comparison, on the same scale.
-CHECKS = {
-    "paid_above_fare": "(ln(paid + 1) - ln(fare + 1)) / 0.12",
-    "ends_before_start": "if(seconds <= 0, 5, 0)",
-    "unregistered_driver": "if(driver_id IS NOT NULL AND is_registered IS NULL, 3, 0)",
-}
+from rideflow.quality.payments import paid_per_ride
 
 # Deviations up to here are everyday noise and add nothing to a score.
 USUAL_DEVIATION = 2
+# The evidence beyond that noise at which a ride scores one half.
+EVIDENCE_FOR_HALF_SCORE = 3
 # No service is taken to be steadier than this, however few rides it has.
 LEAST_SPREAD = 0.1
+# The spread that tips give the logarithm of the amount paid.
+TIP_SPREAD = 0.12
+# The deviations that plain impossibilities count as.
+ENDS_BEFORE_START = 5
+UNREGISTERED_DRIVER = 3
+
+# The quartiles of a normal distribution lie this many standard deviations apart.
+_QUARTILE_DISTANCE = 1.349
 
 
 def score_rides(rides: DataFrame, payments: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per completed ride: a ``score`` from 0 (usual) towards 1, its signals, and the strongest."""
-    completed = rides.where(IS_COMPLETED).selectExpr(
-        "ride_id",
-        "driver_id",
-        "service_id",
+    ids = ("ride_id", "driver_id", "service_id")
+    ratios = _ratios()
+    measured = rides.where(is_completed()).select(
+        *ids,
         "fare",
         "distance_km",
-        f"{RIDE_AT} AS ride_at",
-        f"{ROUTE_KM} AS route_km",
-        f"{seconds_between('started_at', 'completed_at')} AS seconds",
+        ride_at().alias("ride_at"),
+        route_km().alias("route_km"),
+        seconds_between("started_at", "completed_at").alias("seconds"),
+    )
+    usual = measured.groupBy("service_id").agg(
+        *(
+            F.approx_percentile(ratio, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}")
+            for name, ratio in ratios.items()
+        )
     )
-    measured = completed.select("*", *named(**RATIOS))
-    quartiles = {f"usual_{r}": f"approx_percentile({r}, array(0.25, 0.5, 0.75), 1000)" for r in RATIOS}
-    usual = measured.groupBy("service_id").agg(*named(**quartiles))
-    paid = paid_per_ride(payments)
-    known = as_registered(measured, drivers, "driver_id", "ride_at", is_registered="true")
-    facts = lookup(known.join(paid, "ride_id", "left"), usual, ["service_id"], match_nulls=True)
+    known = as_registered(measured, drivers, "driver_id", "ride_at", is_registered=F.lit(True))
+    paid = known.join(paid_per_ride(payments), "ride_id", "left")
+    facts = lookup(paid, usual, ["service_id"], match_nulls=True)
 
-    signals = {ratio: _deviation(ratio) for ratio in RATIOS} | CHECKS
-    excess = {name: f"greatest(double({z}) - {USUAL_DEVIATION}, 0)" for name, z in signals.items()}
-    evidence = f"sqrt({' + '.join(f'{name} * {name}' for name in signals)})"
-    ranked = ", ".join(f"struct({name} AS excess, '{name}' AS name)" for name in signals)
-    ids = ("ride_id", "driver_id", "service_id")
-    return facts.select(*ids, *named(**excess)).selectExpr(
+    signals = {name: _deviation(ratio, F.col(f"usual_{name}")) for name, ratio in ratios.items()}
+    signals |= _checks()
+    excess = [F.greatest(z - USUAL_DEVIATION, F.lit(0.0)).alias(name) for name, z in signals.items()]
+    evidence = F.sqrt(sum(F.col(name) ** 2 for name in signals))
+    strongest = F.greatest(
+        *(F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in signals)
+    )
+    return facts.select(*ids, *excess).select(
         *ids,
-        f"{evidence} / ({evidence} + 3) AS score",
-        f"if({evidence} > 0, greatest({ranked}).name, NULL) AS main_signal",
+        (evidence / (evidence + EVIDENCE_FOR_HALF_SCORE)).alias("score"),
+        F.when(evidence > 0, strongest["name"]).alias("main_signal"),
         *signals,
     )
 
 
-def _deviation(ratio: str) -> str:
-    lower, median, upper = (f"usual_{ratio}[{n}]" for n in range(3))
-    # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    return f"({ratio} - {median}) / greatest(({upper} - {lower}) / 1.349, {LEAST_SPREAD})"
+def _ratios() -> dict[str, Column]:
+    """Log ratios that are suspicious when high. The constants keep short trips from dominating."""
+    distance = F.col("distance_km")
+    return {
+        "fare_for_distance": F.log1p("fare") - F.log(distance + 2),
+        "distance_for_route": F.log1p(distance) - F.log1p("route_km"),
+        "distance_for_duration": F.log1p(distance) - F.log(F.col("seconds") + 60),
+    }
+
+
+def _checks() -> dict[str, Column]:
+    """Signals that need no comparison with the service, on the scale of the deviations."""
+    is_unregistered = F.isnotnull("driver_id") & F.isnull("is_registered")
+    return {
+        "paid_above_fare": (F.log1p("paid") - F.log1p("fare")) / TIP_SPREAD,
+        "ends_before_start": F.when(F.col("seconds") <= 0, ENDS_BEFORE_START),
+        "unregistered_driver": F.when(is_unregistered, UNREGISTERED_DRIVER),
+    }
+
+
+def _deviation(value: Column, quartiles: Column) -> Column:
+    lower, median, upper = (quartiles[position] for position in range(3))
+    return (value - median) / F.greatest((upper - lower) / _QUARTILE_DISTANCE, F.lit(LEAST_SPREAD))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named
-from rideflow.functions.geo import ZONES_PER_DEGREE, is_known
-from rideflow.functions.ride_terms import IS_COMPLETED
-from rideflow.functions.times import time_slot
+from rideflow.functions.geo import ZONES_PER_DEGREE, coordinates, grid_cell, is_known
+from rideflow.functions.ride_terms import is_completed
+from rideflow.functions.times import interval, time_slot
 from rideflow.operators.kmeans import settle_centres
 from rideflow.operators.ranking import top_per_key
-from rideflow.sources.scratch import checkpoint
+from rideflow.sources.scratch import checkpoint_and_measure
 
 HOURS_PER_WEEK = 168
 
@@ -23,24 +22,26 @@ RHYTHM_PRIOR_REQUESTS = 5000
 # How far a stand may lie from the mean of its pickups, in degrees: about 200 metres.
 STAND_TOLERANCE = 0.0019
 
+_HOUR = timedelta(hours=1)
+
 
 def tariffs(rides: DataFrame, min_trips: int = 10) -> DataFrame:
     """Per service, the least squares line of fare on distance, from one aggregate."""
-    line = named(
-        trips="count(*)",
-        base_fare="regr_intercept(fare, distance_km)",
-        per_km_rate="regr_slope(fare, distance_km)",
-        fare_variance="var_pop(fare)",
-        covariance="covar_pop(fare, distance_km)",
-        has_spread="min(distance_km) < max(distance_km)",
-    )
-    unexplained = "greatest(fare_variance - per_km_rate * covariance, 0)"
+    fare, distance = F.col("fare"), F.col("distance_km")
+    rate = F.regr_slope(fare, distance)
+    unexplained = F.var_pop(fare) - rate * F.covar_pop(fare, distance)
     return (
-        rides.where(f"{IS_COMPLETED} AND service_id IS NOT NULL AND fare > 0 AND distance_km > 0")
+        rides.where(is_completed() & F.isnotnull("service_id") & (fare > 0) & (distance > 0))
         .groupBy("service_id")
-        .agg(*line)
-        .where(f"trips >= {min_trips} AND has_spread")
-        .selectExpr("service_id", "trips", "base_fare", "per_km_rate", f"sqrt({unexplained}) AS rmse")
+        .agg(
+            F.count("*").alias("trips"),
+            F.regr_intercept(fare, distance).alias("base_fare"),
+            rate.alias("per_km_rate"),
+            F.sqrt(F.greatest(unexplained, F.lit(0))).alias("rmse"),
+            (F.min(distance) < F.max(distance)).alias("has_spread"),
+        )
+        .where((F.col("trips") >= min_trips) & F.col("has_spread"))
+        .drop("has_spread")
     )
 
 
@@ -50,57 +51,54 @@ def forecast_week(rides: DataFrame, start: date, training_weeks: int = 6) -> Dat
     The forecast is the service's mean weekly volume in the weeks before, spread by a weekly
     rhythm. Small services borrow that rhythm from all services; large ones use their own.
     """
-    origin = f"TIMESTAMP '{start.isoformat()}'"
-    first, end = (f"{origin} + INTERVAL {weeks * 7} DAYS" for weeks in (-training_weeks, 1))
-    hour = f"pmod({time_slot('requested_at', 3600)} - {time_slot(origin, 3600)}, {HOURS_PER_WEEK})"
-    counts = checkpoint(
-        rides.where(f"service_id IS NOT NULL AND requested_at >= {first} AND requested_at < {end}")
-        .groupBy("service_id", *named(hour=hour))
+    origin, time = F.lit(start).cast("timestamp"), F.col("requested_at")
+    first, end = (origin + interval(timedelta(weeks=weeks)) for weeks in (-training_weeks, 1))
+    hour = F.pmod(time_slot(time, _HOUR) - time_slot(origin, _HOUR), F.lit(HOURS_PER_WEEK))
+    counts, all_seen = checkpoint_and_measure(
+        rides.where(F.isnotnull("service_id") & (time >= first) & (time < end))
+        .groupBy("service_id", hour.alias("hour"))
         .agg(
-            *named(
-                seen=f"count_if(requested_at < {origin})",
-                actual_requests=f"count_if(requested_at >= {origin})",
-            )
-        )
+            F.count_if(time < origin).alias("seen"),
+            F.count_if(time >= origin).alias("actual_requests"),
+        ),
+        F.sum("seen"),
     )
     # One row per hour of the week, whatever the data.
-    common = counts.groupBy("hour").agg(
-        *named(common_share="try_divide(sum(seen), sum(sum(seen)) OVER ())")
-    )
-    grid = (
+    common_share = F.try_divide(F.sum("seen"), F.lit(all_seen)).alias("common_share")
+    common = F.broadcast(counts.groupBy("hour").agg(common_share))
+    all_hours = (
         counts.groupBy("service_id")
-        .agg(*named(volume="sum(seen)"))
-        .where("volume > 0")
-        .selectExpr("*", f"explode(sequence(0L, {HOURS_PER_WEEK - 1})) AS hour")
+        .agg(F.sum("seen").alias("volume"))
+        .where(F.col("volume") > 0)
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
     )
-    prior = RHYTHM_PRIOR_REQUESTS
-    share = f"(seen + {prior} * common_share) / (volume + {prior})"
+    volume, prior = F.col("volume"), RHYTHM_PRIOR_REQUESTS
+    share = (F.col("seen") + prior * F.col("common_share")) / (volume + prior)
     return (
-        grid.join(counts, ["service_id", "hour"], "left")
-        .join(F.broadcast(common), "hour", "left")
+        all_hours.join(counts, ["service_id", "hour"], "left")
+        .join(common, "hour", "left")
         .fillna(0)
-        .selectExpr(
+        .select(
             "service_id",
-            f"{origin} + hour * INTERVAL 1 HOUR AS hour_start",
+            (origin + F.col("hour") * interval(_HOUR)).alias("hour_start"),
             "actual_requests",
-            f"volume / {training_weeks} * {share} AS forecast_requests",
+            (volume / training_weeks * share).alias("forecast_requests"),
         )
     )
 
 
 def stands(rides: DataFrame, per_service: int = 5) -> DataFrame:
     """Waiting places close to each service's pickups: k-means, started from its busiest zones."""
-    pickups = rides.where(f"service_id IS NOT NULL AND {is_known('pickup')}").selectExpr(
-        "service_id", "pickup_latitude AS y", "pickup_longitude AS x"
-    )
-    centre = f"(floor({{}} * {ZONES_PER_DEGREE}) + 0.5D) / {ZONES_PER_DEGREE}"
-    zones = pickups.groupBy("service_id", *named(y=centre.format("y"), x=centre.format("x"))).count()
-    busiest = top_per_key(zones, ["service_id"], "count DESC, y, x", per_service, "rank")
-    return settle_centres(pickups, busiest, "service_id", per_service, STAND_TOLERANCE).selectExpr(
+    located = rides.where(F.isnotnull("service_id") & is_known("pickup"))
+    pickups = located.select("service_id", *coordinates("pickup")).toDF("service_id", "y", "x")
+    y, x = ((cell + 0.5) / ZONES_PER_DEGREE for cell in grid_cell("pickup"))
+    zones = located.groupBy("service_id", y.alias("y"), x.alias("x")).count()
+    busiest = top_per_key(zones, ["service_id"], [F.desc("count"), "y", "x"], per_service, "rank")
+    return settle_centres(pickups, busiest, "service_id", per_service, STAND_TOLERANCE).select(
         "service_id",
-        "centre_no AS stand_no",
-        "y AS latitude",
-        "x AS longitude",
-        "points AS pickups",
-        "sum(points) OVER (PARTITION BY service_id) AS service_pickups",
+        F.col("centre_no").alias("stand_no"),
+        F.col("y").alias("latitude"),
+        F.col("x").alias("longitude"),
+        F.col("points").alias("pickups"),
+        F.sum("points").over(Window.partitionBy("service_id")).alias("service_pickups"),
     )

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.analytics.rides import as_registered
-from rideflow.functions.columns import named
-from rideflow.functions.ride_terms import HAS_ROUTE, IS_COMPLETED, IS_TRIP, ROUTE_KM
-from rideflow.functions.times import seconds_between
+from rideflow.analytics.registrations import as_registered
+from rideflow.functions.numbers import clamp, one_if, zero_if_null
+from rideflow.functions.ride_terms import LONGEST_TRIP, has_route, is_completed, is_trip, route_km
+from rideflow.functions.times import is_weekend, seconds_between
 from rideflow.sources.scratch import cached
 
 # Categories are hashed, so that an unseen service needs no refit and no list of ids is gathered.
@@ -27,19 +27,20 @@ _TYPICAL_RATING = 4.5
 
 def timed_trips(rides: DataFrame) -> DataFrame:
     """Trips with a known route, their ``actual_seconds``, and features known at pickup."""
-    trips = rides.where(f"{IS_TRIP} AND {HAS_ROUTE}").selectExpr(
+    trips = rides.where(is_trip() & has_route()).select(
         "ride_id",
         "service_id",
         "started_at",
-        f"{seconds_between('started_at', 'completed_at')} AS actual_seconds",
-        f"log1p({ROUTE_KM}) AS log_km",
+        seconds_between("started_at", "completed_at").alias("actual_seconds"),
+        F.log1p(route_km()).alias("log_km"),
+    )
+    return _with_features(
+        trips,
+        "started_at",
+        length=zero_if_null("log_km"),
+        length_squared=zero_if_null("log_km") ** 2,
+        no_length=one_if(F.isnull("log_km")),
     )
-    numbers = {
-        "length": "nvl(log_km, 0)",
-        "length_squared": "nvl(log_km * log_km, 0)",
-        "no_length": "double(log_km IS NULL)",
-    }
-    return _with_features(trips, "started_at", numbers)
 
 
 def train_duration_model(trips: DataFrame, path: str) -> None:
@@ -47,40 +48,42 @@ def train_duration_model(trips: DataFrame, path: str) -> None:
 
     The normal equations need one pass over the trips. The path must not exist yet.
     """
-    examples = trips.selectExpr("features", "ln(greatest(actual_seconds, 1)) AS label")
-    with cached(_with_prior(examples, [math.log(_TYPICAL_TRIP_SECONDS)])) as examples:
+    label = F.log(F.greatest("actual_seconds", F.lit(1))).alias("label")
+    examples = _with_prior(trips.select("features", label), [math.log(_TYPICAL_TRIP_SECONDS)])
+    with cached(examples):
         LinearRegression(solver="normal", regParam=0.001).fit(examples).save(path)
 
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
-    seconds = "least(greatest(exp(prediction), 1), 6 * 3600)"
+    seconds = clamp(F.exp("prediction"), 1, LONGEST_TRIP.total_seconds())
     scored = LinearRegressionModel.load(path).transform(trips)
-    return scored.selectExpr("ride_id", "actual_seconds", f"{seconds} AS predicted_seconds")
+    return scored.select("ride_id", "actual_seconds", seconds.alias("predicted_seconds"))
 
 
 def labelled_requests(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """Requests, whether they were ``completed``, and features known at the request."""
-    requests = rides.where("requested_at IS NOT NULL").selectExpr(
+    requests = rides.dropna(subset="requested_at").select(
         "ride_id",
         "service_id",
         "driver_id",
         "requested_at",
-        f"{IS_COMPLETED} AS completed",
-        f"{ROUTE_KM} AS km",
+        is_completed().alias("completed"),
+        route_km().alias("km"),
+    )
+    return _with_features(
+        as_registered(requests, drivers, "driver_id", "requested_at", rating=F.col("rating")),
+        "requested_at",
+        length=zero_if_null("km"),
+        no_length=one_if(F.isnull("km")),
+        rating_edge=zero_if_null(F.col("rating") - _TYPICAL_RATING),
+        no_rating=one_if(F.isnull("rating")),
     )
-    rated = as_registered(requests, drivers, "driver_id", "requested_at", rating="rating")
-    numbers = {
-        "length": "nvl(km, 0)",
-        "no_length": "double(km IS NULL)",
-        "rating_edge": f"nvl(rating - {_TYPICAL_RATING}, 0)",
-        "no_rating": "double(rating IS NULL)",
-    }
-    return _with_features(rated, "requested_at", numbers)
 
 
 def train_completion_model(requests: DataFrame, path: str) -> None:
     """Fit a logistic regression. The path must not exist yet."""
-    examples = _with_prior(requests.selectExpr("features", "double(completed) AS label"), [0, 1])
+    label = F.col("completed").cast("double").alias("label")
+    examples = _with_prior(requests.select("features", label), [0.0, 1.0])
     LogisticRegression(regParam=0.02, tol=1e-4).fit(examples).save(path)
 
 
@@ -90,24 +93,23 @@ def predict_completion(requests: DataFrame, path: str) -> DataFrame:
     return scored.select("ride_id", "completed", chance.alias("probability"))
 
 
-def _with_features(rows: DataFrame, time: str, numbers: Mapping[str, str]) -> DataFrame:
+def _with_features(rows: DataFrame, time: str, **numbers: Column) -> DataFrame:
     """Add ``features``: the numbers, and the service, hour and kind of day as categories."""
     categories = {
-        "service": "service_id",
-        "hour": f"string(hour({time}))",
-        "is_weekend": f"weekday({time}) >= 5",
+        "service": F.col("service_id"),
+        "hour": F.hour(time).cast("string"),
+        "is_weekend": is_weekend(time),
     }
     hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=[*categories], outputCol="slots")
     assembler = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features")
-    hashed = hasher.transform(rows.select("*", *named(**numbers, **categories)))
-    return assembler.transform(hashed).selectExpr(*rows.columns, "features")
+    hashed = hasher.transform(rows.withColumns(numbers | categories))
+    return assembler.transform(hashed).select(*rows.columns, "features")
 
 
 def _with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
     """Add a featureless example per label, so that there is a model even without any history."""
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-    listed = ", ".join(f"{label}D" for label in labels)
-    prior = examples.sparkSession.range(0, 1, 1, 1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.expr(f"explode(array({listed}))")
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.explode(F.lit(list(labels)))
     )
     return examples.union(prior)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rideflow.models import fraud, planning, predictions, segments
 from rideflow.sources.datasets import read_table, read_tables
@@ -24,9 +25,9 @@ def trip_duration_model(
 ) -> DataFrame:
     """Train and save a model of trip durations; return its predictions for later trips."""
     trips = predictions.timed_trips(read_table(spark, data_dir, "rides"))
-    path, is_early = _model_path(spark), f"started_at < TIMESTAMP '{holdout_start}'"
+    path, is_early = _model_path(spark), F.col("started_at") < holdout_start
     predictions.train_duration_model(trips.where(is_early), path)
-    return predictions.predict_durations(trips.where(f"NOT {is_early}"), path)
+    return predictions.predict_durations(trips.where(~is_early), path)
 
 
 def ride_completion_model(
@@ -34,9 +35,9 @@ def ride_completion_model(
 ) -> DataFrame:
     """Train and save a model of which requests complete; return its chances for later ones."""
     requests = predictions.labelled_requests(*read_tables(spark, data_dir, "rides", "drivers"))
-    path, is_early = _model_path(spark), f"requested_at < TIMESTAMP '{holdout_start}'"
+    path, is_early = _model_path(spark), F.col("requested_at") < holdout_start
     predictions.train_completion_model(requests.where(is_early), path)
-    return predictions.predict_completion(requests.where(f"NOT {is_early}"), path)
+    return predictions.predict_completion(requests.where(~is_early), path)
 
 
 def demand_forecast(

@@ -12,7 +12,8 @@ Day = str | None
 
 
 def distinct_days(rows: DataFrame, date: Column) -> set[Day]:
-    return {day for (day,) in rows.select(date.cast("string")).distinct().collect()}
+    days = rows.select(date.alias("day")).distinct()
+    return {day for (day,) in days.select(F.col("day").cast("string")).collect()}
 
 
 def is_on_days(column: str, days: Iterable[Day]) -> Column:

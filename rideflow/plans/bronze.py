@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.event_schema import COMMON_FIELDS
+from rideflow.functions.times import instant_at
 from rideflow.operators.days import distinct_days, is_on_days
 from rideflow.operators.joins import KeySet
 from rideflow.operators.payloads import sent, typed
@@ -122,7 +123,7 @@ def load_time(bronze: Table) -> Column:
     # Row group statistics answer this filter; normally no row is read.
     ahead = bronze.read().where("ingested_at >= now()")
     (latest,) = ahead.agg(F.unix_micros(F.max("ingested_at"))).first()
-    return F.now() if latest is None else F.timestamp_micros(F.lit(latest + 1))
+    return F.now() if latest is None else instant_at(latest + 1)
 
 
 def _counts_per_file(judged: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.functions.numbers import total
+from rideflow.functions.times import instant_at
 from rideflow.operators.joins import KeySet
 from rideflow.plans import gold, silver
 from rideflow.plans.bronze import BRONZE
@@ -77,7 +78,7 @@ def backfill(lake: Lake, increments: int) -> None:
 
 
 def _loaded_by(micros: int | None) -> Column:
-    return F.col("ingested_at") <= F.timestamp_micros(F.lit(micros).cast("bigint"))
+    return F.col("ingested_at") <= instant_at(micros)
 
 
 def _next_increment(events: DataFrame, previous: Increment | None) -> Increment | None:

@@ -3,133 +3,100 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, one_of
-from rideflow.functions.times import micros_between
-from rideflow.operators.bloom import build_filter, might_contain
+from rideflow.functions.times import as_seconds, micros_between
 from rideflow.operators.joins import lookup
 from rideflow.operators.quantiles import exact_quantiles
-from rideflow.sources.lake import Lake
-from rideflow.sources.landing import IS_BATCH_FILE, PROCESSED, STATES, with_folder_and_name
-from rideflow.sources.tables import TableSpec
-
-SEEN_EVENTS = TableSpec("ops", "seen_events_filter", "built_on", "current_date()")
-
-ID_COLUMNS = ("event_id", "ride_id", "rider_id", "driver_id")
+from rideflow.sources.landing import PROCESSED, STATES, is_batch_file, with_folder_and_name
 
 
 def file_lineage(objects: DataFrame, landed: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per file: where it lies, what it holds, what bronze has of it, and the first thing amiss."""
     stored = (
         with_folder_and_name(objects)
-        .where(f"{one_of('folder', STATES)} AND {IS_BATCH_FILE}")
+        .where(F.col("folder").isin(*STATES) & is_batch_file())
         .groupBy("source_file")
-        .agg(*named(folders="array_join(sort_array(collect_set(folder)), ',')"))
+        .agg(F.array_join(F.sort_array(F.collect_set("folder")), ",").alias("folders"))
     )
-    sizes = landed.groupBy("source_file").agg(*named(landed_rows="count(*)"))
+    sizes = landed.groupBy("source_file").agg(F.count("*").alias("landed_rows"))
     loads = bronze.groupBy("source_file").agg(
-        *named(bronze_rows="count(*)", run_count="count(DISTINCT run_id)")
+        F.count("*").alias("bronze_rows"), F.count_distinct("run_id").alias("run_count")
+    )
+    folders, is_loaded = F.col("folders"), F.col("bronze_rows") > 0
+    finding = (
+        F.when(F.col("run_count") > 1, "loaded_twice")
+        .when(folders == "", "no_object")
+        .when(folders.contains(","), "several_folders")
+        .when(is_loaded & (folders != PROCESSED), "loaded_not_processed")
+        .when(~is_loaded & (folders == PROCESSED), "processed_not_loaded")
+        .otherwise("ok")
     )
-    finding = f"""
-        CASE WHEN run_count > 1 THEN 'loaded_twice'
-             WHEN folders = '' THEN 'no_object'
-             WHEN contains(folders, ',') THEN 'several_folders'
-             WHEN bronze_rows > 0 AND folders != '{PROCESSED}' THEN 'loaded_not_processed'
-             WHEN bronze_rows = 0 AND folders = '{PROCESSED}' THEN 'processed_not_loaded'
-             ELSE 'ok' END"""
     return (
         stored.join(sizes, "source_file", "full")
         .join(loads, "source_file", "full")
         .fillna({"folders": "", "landed_rows": 0, "bronze_rows": 0, "run_count": 0})
-        .selectExpr("*", f"{finding} AS finding")
+        .withColumn("finding", finding)
     )
 
 
 def redeliveries(bronze: DataFrame) -> DataFrame:
     """Each event with several copies: are they identical, corrections, or in conflict?"""
+    load_time = F.unix_micros("ingested_at")
     # The greatest time, and among the copies that have it the earliest load.
-    newest = "max(struct(event_ts, -unix_micros(ingested_at) AS earliness))"
-    repeated = bronze.groupBy("event_id").agg(*named(copies="count(*)", newest=newest))
-    # Payloads are told apart by a digest, which spares shuffling them.
-    copies = bronze.selectExpr(
-        "event_id", "event_ts", "ingested_at", "source_file", "sha2(raw_payload, 256) AS digest"
+    newest = F.max(F.struct("event_ts", (-load_time).alias("earliness")))
+    repeated = (
+        bronze.groupBy("event_id")
+        .agg(F.count("*").alias("copies"), newest.alias("newest"))
+        .where(F.col("copies") > 1)
     )
-    compared = lookup(copies, repeated.where("copies > 1"), ["event_id"], "inner").selectExpr(
-        *copies.columns,
-        "event_ts <=> newest.event_ts AS is_newest",
-        "unix_micros(ingested_at) > -newest.earliness AS came_later",
+    # Payloads are told apart by a digest, which spares shuffling them.
+    digest = F.sha2("raw_payload", 256).alias("digest")
+    copies = bronze.select("event_id", "event_ts", "ingested_at", "source_file", digest)
+
+    is_newest = F.col("event_ts").eqNullSafe(F.col("newest.event_ts"))
+    came_later = load_time > -F.col("newest.earliness")
+    payloads, newest_digest = F.count_distinct("digest"), F.when(is_newest, F.col("digest"))
+    kind = (
+        F.when(payloads == 1, "identical")
+        .when(F.min(newest_digest) != F.max(newest_digest), "conflicting")
+        .otherwise("corrected")
     )
-    newest_digest = "if(is_newest, digest, NULL)"
-    return compared.groupBy("event_id").agg(
-        *named(
-            copies="count(*)",
-            payloads="count(DISTINCT digest)",
-            files="count(DISTINCT source_file)",
-            first_ingested_at="min(ingested_at)",
-            last_ingested_at="max(ingested_at)",
-            kind=f"""
-                CASE WHEN count(DISTINCT digest) = 1 THEN 'identical'
-                     WHEN min({newest_digest}) != max({newest_digest}) THEN 'conflicting'
-                     ELSE 'corrected' END""",
-            stale_copies="count_if(came_later AND NOT is_newest)",
+    return (
+        lookup(copies, repeated, ["event_id"], "inner")
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("copies"),
+            payloads.alias("payloads"),
+            F.count_distinct("source_file").alias("files"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+            kind.alias("kind"),
+            F.count_if(came_later & ~is_newest).alias("stale_copies"),
         )
     )
 
 
 def lateness(bronze: DataFrame) -> DataFrame:
     """Per load day and event type: how late events come, and how many past days they reopen."""
-    group = ["ingest_date", "event_type"]
-    lags = bronze.selectExpr(
-        "date(ingested_at) AS ingest_date",
+    group, ingest_date = ["ingest_date", "event_type"], F.to_date("ingested_at")
+    lags = bronze.select(
+        ingest_date.alias("ingest_date"),
         "event_type",
-        "if(event_date < date(ingested_at), event_date, NULL) AS reopened",
-        f"{micros_between('event_ts', 'ingested_at')} AS lag",
+        F.when(F.col("event_date") < ingest_date, F.col("event_date")).alias("reopened"),
+        micros_between("event_ts", "ingested_at").alias("lag"),
     )
     counts = lags.groupBy(*group).agg(
-        *named(
-            row_count="count(*)",
-            untimed_rows="count_if(lag IS NULL)",
-            late_rows="count(reopened)",
-            dates_reopened="count(DISTINCT reopened)",
-            max="max(lag)",
-        )
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("lag")).alias("untimed_rows"),
+        F.count("reopened").alias("late_rows"),
+        F.count_distinct("reopened").alias("dates_reopened"),
+        F.max("lag").alias("max"),
     )
     quantiles = exact_quantiles(lags, group, "lag", {"median": 0.5, "p95": 0.95})
-    return lookup(counts, quantiles, group, match_nulls=True).selectExpr(
-        *counts.drop("max").columns,
-        *(f"{figure} / 1e6 AS {figure}_lag_seconds" for figure in ("median", "p95", "max")),
-    )
-
-
-def hot_keys(landed: DataFrame, share: float = 0.005) -> DataFrame:
-    """The ids that hold at least a share of their column, from one pass and bounded sketches.
-
-    The frequent-items sketches are sized so that counts are off by less than a quarter of the
-    share. Reporting from three quarters on therefore misses no id that reaches the share, and
-    includes none below half of it.
-    """
-    reported, tracked = int(2 / share), int(50 / share)
-    sketches = ", ".join(
-        f"""struct(
-            '{column}' AS column_name,
-            count({column}) AS total_rows,
-            approx_top_k({column}, {reported}, {tracked}) FILTER (WHERE {column} IS NOT NULL) AS top)"""
-        for column in ID_COLUMNS
-    )
+    figures = ("median", "p95", "max")
     return (
-        landed.agg(*named(sketches=f"array({sketches})"))
-        .selectExpr("inline(sketches)")
-        .selectExpr("column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {0.75 * share} * total_rows")
+        lookup(counts, quantiles, group, match_nulls=True)
+        .withColumns({f"{figure}_lag_seconds": as_seconds(figure) for figure in figures})
+        .drop(*figures)
     )
-
-
-def store_seen_events(lake: Lake, bronze: DataFrame) -> None:
-    """Store a summary of bronze's event ids, at two bytes an id, for later loads to test against."""
-    lake.table(SEEN_EVENTS).replace(build_filter(bronze, "event_id"), keep_if_empty=False)
-
-
-def flag_seen_events(lake: Lake, landed: DataFrame) -> DataFrame:
-    """Mark landed events that bronze may have. One that is not marked is certainly new."""
-    named_events = landed.where("event_id IS NOT NULL").select("source_file", "row_no", "event_id")
-    return might_contain(named_events, "event_id", lake.read(SEEN_EVENTS), "maybe_seen")

@@ -1,119 +1,74 @@
-"""Whether the silver tables agree with themselves and with each other."""
+"""Whether rides are whole and every id in the silver tables points at something."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, total
-from rideflow.functions.ride_terms import RIDE_DATE
-from rideflow.functions.times import seconds_between
-from rideflow.operators.joins import lookup
-from rideflow.operators.ranking import greatest_per_key
+from rideflow.functions.ride_terms import is_completed, ride_date
+from rideflow.operators.frames import union_all
+
+
+class Relation(NamedTuple):
+    """An id column of a table whose values should occur in the same column of the target."""
+
+    table: str
+    column: str
+    target: str
 
-ANOMALIES = {
-    "no_request": "requested_at IS NULL",
-    "no_start": "completed_at IS NOT NULL AND started_at IS NULL",
-    "start_before_request": "started_at < requested_at",
-    "end_before_start": "completed_at < started_at",
-    "no_fare": "completed_at IS NOT NULL AND fare IS NULL",
-    "fare_without_completion": "fare IS NOT NULL AND completed_at IS NULL",
-}
 
-# Referring table, id column, and the table in which that id should occur.
 RELATIONS = (
-    ("rides", "rider_id", "riders"),
-    ("rides", "driver_id", "drivers"),
-    ("rides", "service_id", "services"),
-    ("payments", "ride_id", "rides"),
-    ("payments", "rider_id", "riders"),
-    ("drivers", "vehicle_id", "vehicles"),
-    ("fare_changes", "service_id", "services"),
+    Relation("rides", "rider_id", "riders"),
+    Relation("rides", "driver_id", "drivers"),
+    Relation("rides", "service_id", "services"),
+    Relation("payments", "ride_id", "rides"),
+    Relation("payments", "rider_id", "riders"),
+    Relation("drivers", "vehicle_id", "vehicles"),
+    Relation("fare_changes", "service_id", "services"),
 )
-
-# Amounts closer than half a cent are equal.
-SETTLED_WITHIN = 0.005
+RELATED_TABLES = sorted({name for table, _, target in RELATIONS for name in (table, target)})
 
 
 def lifecycle_anomalies(rides: DataFrame) -> DataFrame:
     """One row per ride and way in which its lifecycle lacks a step or runs out of order."""
-    found = ", ".join(f"if({test}, '{name}', NULL)" for name, test in ANOMALIES.items())
-    return rides.selectExpr(
+    requested, started, completed = map(F.col, ("requested_at", "started_at", "completed_at"))
+    anomalies = {
+        "no_request": requested.isNull(),
+        "no_start": is_completed() & started.isNull(),
+        "start_before_request": started < requested,
+        "end_before_start": completed < started,
+        "no_fare": is_completed() & F.isnull("fare"),
+        "fare_without_completion": ~is_completed() & F.isnotnull("fare"),
+    }
+    found = F.array(*(F.when(holds, anomaly) for anomaly, holds in anomalies.items()))
+    return rides.select(
         "ride_id",
-        f"explode(array({found})) AS anomaly",
-        f"{RIDE_DATE} AS business_date",
+        F.explode(found).alias("anomaly"),
+        ride_date().alias("business_date"),
         "driver_id",
         "fare",
-    ).where("anomaly IS NOT NULL")
+    ).dropna(subset="anomaly")
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every id that points at nothing. Rows are counted per id first, so hot ids join as one."""
 
     def dangling(table: str, column: str, target: str) -> DataFrame:
-        uses = named(row_count="count(*)", first_seen="min(bronze_ingested_at)")
-        used = tables[table].where(f"{column} IS NOT NULL").groupBy(column).agg(*uses)
-        return used.join(tables[target].select(column).distinct(), column, "left_anti").selectExpr(
-            f"'{table}.{column}' AS relation", f"{column} AS missing_id", "row_count", "first_seen"
+        return (
+            tables[table]
+            .dropna(subset=column)
+            .groupBy(column)
+            .agg(F.count("*").alias("row_count"), F.min("bronze_ingested_at").alias("first_seen"))
+            .join(tables[target].select(column).distinct(), column, "left_anti")
+            .select(
+                F.lit(f"{table}.{column}").alias("relation"),
+                F.col(column).alias("missing_id"),
+                "row_count",
+                "first_seen",
+            )
         )
 
-    return reduce(DataFrame.union, (dangling(*relation) for relation in RELATIONS))
-
-
-def paid_per_ride(payments: DataFrame) -> DataFrame:
-    """The number and sum of each ride's payments, counting the latest event of each payment_id."""
-    events = payments.select("payment_id", "event_ts", "event_id", "ride_id", "amount")
-    return (
-        greatest_per_key(events, ["payment_id"], ["event_ts", "event_id"])
-        .groupBy("ride_id")
-        .agg(*named(payment_count="count(*)", paid=total("amount")))
-    )
-
-
-def reconcile_payments(rides: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per completed or paid ride: its fare, what was paid, and whether the two agree."""
-    fares = rides.selectExpr("ride_id", "fare", "completed_at IS NOT NULL AS is_completed")
-    status = f"""
-        CASE WHEN is_completed IS NULL THEN 'unknown_ride'
-             WHEN NOT is_completed THEN 'not_completed'
-             WHEN payment_count = 0 THEN 'unpaid'
-             WHEN fare IS NULL THEN 'no_fare'
-             WHEN abs(paid - fare) < {SETTLED_WITHIN} THEN 'settled'
-             WHEN paid < fare THEN 'underpaid'
-             ELSE 'overpaid' END"""
-    return (
-        fares.join(paid_per_ride(payments), "ride_id", "full")
-        .where("is_completed OR payment_count > 0")
-        .fillna({"payment_count": 0, "paid": 0.0})
-        .selectExpr("ride_id", "fare", "payment_count", "paid", f"{status} AS status")
-    )
-
-
-def repeated_charges(payments: DataFrame) -> DataFrame:
-    """Payment events that repeat an earlier charge of the same amount to the same ride and rider.
-
-    ``kind`` is 'resent' if an earlier one has the same payment_id, else 'charged_again'. The first
-    events are found by aggregates and looked up, so a retry storm is never sorted in one task.
-    """
-    charge = ["ride_id", "rider_id", "amount"]
-    events = payments.where("amount IS NOT NULL AND event_ts IS NOT NULL").selectExpr(
-        *charge, "payment_id", "struct(event_ts, event_id) AS event"
-    )
-    charges = events.groupBy(*charge).agg(*named(original="min(event)", events="count(*)"))
-    repeated = lookup(events, charges.where("events > 1"), charge, "inner")
-    firsts = repeated.groupBy(*charge, "payment_id").agg(*named(first_of_payment="min(event)"))
-    return (
-        lookup(repeated, firsts, [*charge, "payment_id"], "inner")
-        .where("event != original")
-        .selectExpr(
-            "event.event_id",
-            "payment_id",
-            "ride_id",
-            "amount",
-            "original.event_id AS original_event_id",
-            f"{seconds_between('original.event_ts', 'event.event_ts')} AS seconds_later",
-            "if(event = first_of_payment, 'charged_again', 'resent') AS kind",
-        )
-    )
+    return union_all(dangling(*relation) for relation in RELATIONS)

@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.quality import deliveries, integrity, rejects
-from rideflow.sources.datasets import read_for_parsing, read_table, read_tables
+from rideflow.quality import deliveries, integrity, payments, rejects, sketches
+from rideflow.sources.datasets import read_landed_payloads, read_messages, read_table, read_tables
 from rideflow.sources.lake import Lake
 
 
 def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed events each rule rejected per day, and in how many files."""
-    return rejects.reasons_per_day(read_for_parsing(spark, data_dir, "landing_rows"))
+    return rejects.reasons_per_day(read_landed_payloads(spark, data_dir))
 
 
 def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rejected events per reason, drawn at random but repeatably, for people to read."""
-    return rejects.review_sample(read_for_parsing(spark, data_dir, "landing_rows"))
+    return rejects.review_sample(read_landed_payloads(spark, data_dir))
 
 
 def field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken field rule per event type, so that senders see all they must fix."""
-    return rejects.violations_per_field(read_for_parsing(spark, data_dir, "landing_rows"))
+    return rejects.violations_per_field(read_landed_payloads(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON kinds that the feed sends per event type."""
-    return rejects.schema_drift(read_for_parsing(spark, data_dir, "feed_messages"))
+    return rejects.schema_drift(read_messages(spark, data_dir))
 
 
 def file_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +47,14 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that hold half a percent of the landed rows or more: retry storms and stuck rides."""
-    return deliveries.hot_keys(read_table(spark, data_dir, "landing_rows"))
+    return sketches.hot_keys(read_table(spark, data_dir, "landing_rows"))
 
 
 def approx_seen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed events that bronze has probably seen, judged by a stored Bloom filter."""
     lake = Lake.temporary(spark)
-    deliveries.store_seen_events(lake, read_table(spark, data_dir, "bronze_events"))
-    return deliveries.flag_seen_events(lake, read_table(spark, data_dir, "landing_rows"))
+    sketches.store_seen_events(lake, read_table(spark, data_dir, "bronze_events"))
+    return sketches.flag_seen_events(lake, read_table(spark, data_dir, "landing_rows"))
 
 
 def ride_lifecycle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +64,15 @@ def ride_lifecycle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in the silver tables that point at nothing."""
-    names = {name for table, _, target in integrity.RELATIONS for name in (table, target)}
-    return integrity.orphans({name: read_table(spark, data_dir, name) for name in names})
+    tables = {name: read_table(spark, data_dir, name) for name in integrity.RELATED_TABLES}
+    return integrity.orphans(tables)
 
 
 def ride_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rides are settled, unpaid, underpaid or overpaid."""
-    return integrity.reconcile_payments(*read_tables(spark, data_dir, "rides", "payments"))
+    return payments.reconcile(*read_tables(spark, data_dir, "rides", "payments"))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment events that repeat an earlier charge for the same ride."""
-    return integrity.repeated_charges(read_table(spark, data_dir, "payments"))
+    return payments.repeated_charges(read_table(spark, data_dir, "payments"))

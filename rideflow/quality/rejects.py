@@ -2,41 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rideflow.event_schema import ALL_FIELDS, COMMON_FIELDS, EVENT_TYPES, Kind, kind_of
-from rideflow.functions.columns import evaluate_once, named, one_of
+from rideflow.functions.choices import any_of
 from rideflow.functions.json_values import is_json_object, json_kind
+from rideflow.operators.frames import evaluate_once
 from rideflow.operators.joins import lookup
-from rideflow.operators.payloads import missing, read_fields
+from rideflow.operators.payloads import missing, read_fields, sent
 from rideflow.operators.ranking import top_per_key
-from rideflow.plans.validation import is_malformed, is_out_of_range, judge_landed, with_payload
-from rideflow.sources.landing import LANDED_DATE
+from rideflow.plans.validation import NO_ERROR, is_malformed, is_out_of_range, judge_landed
+from rideflow.sources.landing import landed_date
+from rideflow.sources.layouts import with_payload
 from rideflow.sources.scratch import checkpoint
 
-_IS_REQUIRED = " OR ".join(
-    [
-        one_of("field_name", COMMON_FIELDS),
-        *(
-            f"event_type <=> '{event.name}' AND {one_of('field_name', event.required)}"
-            for event in EVENT_TYPES
-        ),
-    ]
-)
-
 
 def reasons_per_day(landed: DataFrame) -> DataFrame:
     """Per landing day and reason: the rows and files rejected, and their share of the day."""
     per_file = judge_landed(landed).groupBy("source_file", "error_reason").count()
     per_reason = checkpoint(
-        per_file.groupBy(*named(landed_date=LANDED_DATE), "error_reason").agg(
-            *named(rejected_rows="sum(count)", files_affected="count(*)", first_file="min(source_file)")
+        per_file.groupBy(landed_date().alias("landed_date"), "error_reason").agg(
+            F.sum("count").alias("rejected_rows"),
+            F.count("*").alias("files_affected"),
+            F.min("source_file").alias("first_file"),
         )
     )
-    per_day = per_reason.groupBy("landed_date").agg(*named(landed_rows="sum(rejected_rows)"))
-    rejects = per_reason.where("error_reason != ''")
-    return lookup(rejects, per_day, ["landed_date"], match_nulls=True).selectExpr(
-        "*", "rejected_rows / landed_rows AS reject_share"
+    per_day = per_reason.groupBy("landed_date").agg(F.sum("rejected_rows").alias("landed_rows"))
+    rejects = per_reason.where(F.col("error_reason") != NO_ERROR)
+    return lookup(rejects, per_day, ["landed_date"], match_nulls=True).withColumn(
+        "reject_share", F.col("rejected_rows") / F.col("landed_rows")
     )
 
 
@@ -45,54 +42,67 @@ def review_sample(landed: DataFrame, per_reason: int = 20, seed: int = 0) -> Dat
 
     Rows are drawn by a hash of the seed and their identity, so their order doesn't matter.
     """
-    rejects = checkpoint(
-        judge_landed(landed).where("NOT is_valid").select("source_file", "row_no", "error_reason")
-    )
-    lots = rejects.selectExpr("*", f"xxhash64({seed}L, source_file, row_no) AS lot")
-    drawn = top_per_key(lots, ["error_reason"], "lot, source_file, row_no", per_reason, "draw")
-    sizes = rejects.groupBy("error_reason").agg(*named(reason_rows="count(*)"))
-    return drawn.join(sizes, "error_reason").selectExpr(
-        *rejects.columns, "reason_rows", f"reason_rows / least(reason_rows, {per_reason}) AS weight"
+    identity = ("source_file", "row_no")
+    invalid = judge_landed(landed).where("NOT is_valid")
+    rejects = checkpoint(invalid.select(*identity, "error_reason"))
+    lot = F.xxhash64(F.lit(seed), *identity)
+    drawn = top_per_key(rejects, ["error_reason"], [lot, *identity], per_reason, "draw")
+    sizes = rejects.groupBy("error_reason").agg(F.count("*").alias("reason_rows"))
+    weight = F.col("reason_rows") / F.least("reason_rows", F.lit(per_reason))
+    return drawn.join(sizes, "error_reason").select(
+        *identity, "error_reason", "reason_rows", weight.alias("weight")
     )
 
 
 def violations_per_field(landed: DataFrame) -> DataFrame:
     """Per event type and field, every broken rule, not just the first of each event."""
-
-    def tally(field: str) -> str:
-        kind = kind_of(field)
-        malformed = f"count_if(NOT {missing(field)} AND {is_malformed(field)})"
-        out_of_range = f"count_if({is_out_of_range(field)})"
-        return f"""struct(
-            '{field}' AS field_name,
-            count(*) AS checked,
-            count_if({missing(field)}) AS missing,
-            {"0L" if kind is Kind.TEXT else malformed} AS malformed,
-            {out_of_range if kind is Kind.NUMBER else "0L"} AS out_of_range)"""
-
-    tallies = ", ".join(tally(field) for field in ALL_FIELDS if field != "event_type")
+    tallies = F.array(*(_tally(field) for field in ALL_FIELDS if field != "event_type"))
     return (
         read_fields(with_payload(landed))
-        .where(one_of("sent.event_type", (event.name for event in EVENT_TYPES)))
-        .groupBy(*named(event_type="sent.event_type"))
-        .agg(*named(tallies=f"array({tallies})"))
-        .selectExpr("event_type", "inline(tallies)")
-        .where(_IS_REQUIRED)
+        .where(sent("event_type").isin(*(kind.name for kind in EVENT_TYPES)))
+        .groupBy(sent("event_type").alias("event_type"))
+        .agg(tallies.alias("tallies"))
+        .select("event_type", F.inline("tallies"))
+        .where(_is_in_schema())
     )
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level keys and JSON kinds arrive per event type, and whether the schema has them."""
-    members = "cast(parse_json(raw_message) AS map<string, variant>)"
-    objects = evaluate_once(messages, "members", f"if({is_json_object('raw_message')}, {members}, NULL)")
-    fields = objects.selectExpr(
-        "received_at",
-        "try_cast(members['event_type'] AS string) AS event_type",
-        "members",
-    ).selectExpr("received_at", "event_type", "explode(members) AS (field_name, value)")
-    seen = named(message_count="count(*)", first_seen="min(received_at)", last_seen="max(received_at)")
+    """Which top-level keys and JSON kinds arrive per event type, and if the schema has them."""
+    text = F.col("raw_message")
+    members = F.when(is_json_object(text), F.parse_json(text).cast("map<string, variant>"))
     return (
-        fields.groupBy("event_type", "field_name", *named(json_kind=json_kind("value")))
-        .agg(*seen)
-        .selectExpr("*", f"{_IS_REQUIRED} AS in_schema")
+        evaluate_once(messages, "members", members)
+        .withColumn("event_type", F.col("members")["event_type"].try_cast("string"))
+        .select("received_at", "event_type", F.explode("members").alias("field_name", "value"))
+        .groupBy("event_type", "field_name", json_kind(F.col("value")).alias("json_kind"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+        .withColumn("in_schema", _is_in_schema())
     )
+
+
+@cache
+def _tally(field: str) -> Column:
+    """How many of a group's rows break each rule of the field."""
+    kind, none = kind_of(field), F.lit(0).cast("bigint")
+    malformed = none if kind is Kind.TEXT else F.count_if(~missing(field) & is_malformed(field))
+    out_of_range = F.count_if(is_out_of_range(field)) if kind is Kind.NUMBER else none
+    return F.struct(
+        F.lit(field).alias("field_name"),
+        F.count("*").alias("checked"),
+        F.count_if(missing(field)).alias("missing"),
+        malformed.alias("malformed"),
+        out_of_range.alias("out_of_range"),
+    )
+
+
+@cache
+def _is_in_schema() -> Column:
+    """Whether ``field_name`` is a common field or one that ``event_type`` requires."""
+    field, event_type = F.col("field_name"), F.col("event_type")
+    required = (event_type.eqNullSafe(t.name) & field.isin(*t.required) for t in EVENT_TYPES)
+    return any_of([field.isin(*COMMON_FIELDS), *required])

@@ -48,7 +48,13 @@ class Upsert:
         return self._table.draft(rows, rewritten)
 
 
-def upsert(table: Table, rows: DataFrame, keys: KeySet, batch: Batch | None = None) -> None:
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    keys: KeySet,
+    batch: Batch | None = None,
+    days: Collection[Day] | None = None,
+) -> None:
     """Put the rows in place of the stored rows that have the keys, and publish that."""
     if not table.holds(batch):
-        Upsert(table, keys).draft(rows).publish(batch)
+        Upsert(table, keys, days).draft(rows).publish(batch)

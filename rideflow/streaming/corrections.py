@@ -2,75 +2,90 @@
 
 Spark's streaming deduplication keeps the first copy and cannot take anything back. So each job
 keeps the latest copy of every event in a table, and computes again whatever the old or the new
-copy of an arriving event counts in.
+copy of an arriving event counts in. The copies are published last: until then, a repeated batch
+finds the same old copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.operators.joins import with_keys
-from rideflow.operators.payloads import read_fields
-from rideflow.plans import silver
+from rideflow.functions.ride_terms import ride_date
+from rideflow.operators.joins import KeySet
+from rideflow.operators.payloads import read_fields, sent
+from rideflow.plans.copies import latest_copies, with_message_id
 from rideflow.plans.gold import PAYMENT_METHOD_DAILY
-from rideflow.plans.incremental import merge_latest_copies
+from rideflow.plans.ride_fold import EARLIEST, PARTIES, fold_rides
+from rideflow.plans.silver import PAYMENTS, RIDE_EVENTS
+from rideflow.sources.day_folders import DayFolders
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.scratch import cached, checkpoint
-from rideflow.sources.tables import Batch, TableSpec
+from rideflow.sources.tables import TableSpec
+from rideflow.sources.upserts import Upsert, upsert
 from rideflow.streaming.runner import Continuously, run_stream
 
 LATEST_EVENTS = TableSpec("live", "latest_events", "event_date")
-RIDE_STATE = TableSpec("live", "ride_state", "business_date", silver.RIDES.partition_value)
-PAYMENT_MART = TableSpec("live", "payment_method_daily", "business_date")
+RIDE_STATE = TableSpec("live", "ride_state", "business_date", ride_date)
+PAYMENT_MART = TableSpec("live", "payment_method_daily", "business_date", whole_days=True)
 
 # Each stream has copies of its own, so that the streams can run and fall behind independently.
 _RIDE_COPIES = TableSpec("ops", "ride_state_events", "event_date")
-_PAYMENT_COPIES = TableSpec("ops", "payment_mart_events", "utc_date", "date(event_ts)")
-
-RIDE_STATE_COLUMNS = (
-    "ride_id",
-    *silver.RIDE_PARTIES,
-    *silver.RIDE_TIMES,
-    *("distance_km", "fare", "ride_status", "event_count"),
+_PAYMENT_COPIES = TableSpec(
+    "ops", "payment_mart_events", "utc_date", partial(F.to_date, "event_ts")
 )
 
+_RIDE_STATE_COLUMNS = (*PARTIES, *EARLIEST, "distance_km", "fare", "ride_status", "event_count")
 
-def keep_latest_events(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
-    """Keep a table of each event's latest copy and the number of its copies."""
+# Updates a table from all latest copies, given the old and new copies of the events that arrived.
+Refresh = Callable[[DayFolders, DataFrame, Batch], None]
 
-    def write(arrivals: DataFrame, batch: Batch) -> None:
-        merge_latest_copies(lake.table(LATEST_EVENTS), arrivals, batch)
 
+def keep_latest_events(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
+    """Keep a table of each event's latest copy and the number of its ``copies``."""
+    write = partial(_merge_copies, lake, LATEST_EVENTS)
     run_stream(lake, LATEST_EVENTS.name, bronze, write, schedule)
 
 
 def keep_ride_state(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
     """Keep each ride's current state. A ride that loses its last event disappears."""
 
-    def write(arrivals: DataFrame, batch: Batch) -> None:
-        copies = lake.table(_RIDE_COPIES)
-        merge_latest_copies(copies, arrivals, batch)
-        changed = with_keys(copies.rewritten_by(batch), arrivals, ["event_id"])
-        ride_ids = checkpoint(changed.select("ride_id").dropna().distinct())
-        events = silver.RIDE_EVENTS.from_latest(copies.matching(ride_ids, ["ride_id"]))
-        rides = silver.fold_rides(events, event_count="count(*)").selectExpr(*RIDE_STATE_COLUMNS)
-        with cached(rides):
-            lake.table(RIDE_STATE).upsert(rides, ["ride_id"], scope=ride_ids, batch=batch)
-
-    ride_id = f"if({silver.RIDE_EVENTS.is_own_event}, sent.ride_id, NULL) AS ride_id"
-    tagged = read_fields(bronze, ["ride_id"]).selectExpr(*bronze.columns, ride_id)
+    def refold(latest: DayFolders, old_and_new: DataFrame, batch: Batch) -> None:
+        ride_ids = KeySet(old_and_new.dropna(subset="ride_id"), "ride_id")
+        events = RIDE_EVENTS.from_latest(latest.read_matching(ride_ids))
+        rides = fold_rides(events, event_count=F.count("*"))
+        upsert(lake.table(RIDE_STATE), rides.select("ride_id", *_RIDE_STATE_COLUMNS), ride_ids, batch)
+
+    ride_id = F.when(RIDE_EVENTS.is_own_event(), sent("ride_id")).alias("ride_id")
+    tagged = read_fields(bronze, ["ride_id"]).select(*bronze.columns, ride_id)
+    write = partial(_merge_copies, lake, _RIDE_COPIES, refresh=refold)
     run_stream(lake, RIDE_STATE.name, tagged, write, schedule)
 
 
 def keep_payment_mart(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
     """Keep the daily payment mart. Days are summed afresh, so no float error builds up."""
 
-    def write(arrivals: DataFrame, batch: Batch) -> None:
-        copies = lake.table(_PAYMENT_COPIES)
-        merge_latest_copies(copies, arrivals, batch)
-        changed = with_keys(copies.rewritten_by(batch), arrivals, ["event_id"])
-        days = PAYMENT_METHOD_DAILY.days_of(changed.where(silver.PAYMENTS.is_own_event))
-        mart = PAYMENT_METHOD_DAILY.build(silver.PAYMENTS.from_latest(copies.read(days)))
-        lake.table(PAYMENT_MART).replace_days(mart, days, batch)
+    def sum_again(latest: DayFolders, old_and_new: DataFrame, batch: Batch) -> None:
+        days = PAYMENT_METHOD_DAILY.days_of(old_and_new.where(PAYMENTS.is_own_event()))
+        payments = PAYMENTS.from_latest(latest.of_days(days).read())
+        lake.table(PAYMENT_MART).replace_days(PAYMENT_METHOD_DAILY.build(payments), days, batch)
 
+    write = partial(_merge_copies, lake, _PAYMENT_COPIES, refresh=sum_again)
     run_stream(lake, PAYMENT_MART.name, bronze, write, schedule)
+
+
+def _merge_copies(
+    lake: Lake, spec: TableSpec, arrivals: DataFrame, batch: Batch, refresh: Refresh | None = None
+) -> None:
+    table = lake.table(spec)
+    if table.holds(batch):
+        return
+    change = Upsert(table, KeySet(arrivals, "event_id"))
+    old_and_new = change.stored_and(with_message_id(arrivals).withColumn("copies", F.lit(1)))
+    draft = change.draft(latest_copies(old_and_new, copies=F.sum("copies")))
+    if refresh:
+        refresh(draft.result, old_and_new, batch)
+    draft.publish(batch)

@@ -1,68 +1,74 @@
-"""Live counts and alerts, kept by Spark's stateful aggregation and upserted into tables.
+"""Live counts, kept by Spark's stateful aggregation and upserted into tables.
 
 There is no watermark, because an event counts however late it comes. The state is one small row
-per key, and each batch writes only the days whose rows it changed.
+per key, and each batch reads and writes only the days that its keys can lie in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import named, one_of
-from rideflow.functions.times import on_days
-from rideflow.operators.payloads import read_fields
+from rideflow.functions.times import interval
+from rideflow.operators.days import distinct_days
+from rideflow.operators.joins import KeySet
+from rideflow.operators.payloads import is_object, read_fields, sent
 from rideflow.plans.ingest import fill_defaults
-from rideflow.plans.silver import RIDE_EVENTS
 from rideflow.plans.validation import judge_payloads
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.tables import Batch, TableSpec, distinct_days
+from rideflow.sources.tables import TableSpec
+from rideflow.sources.upserts import upsert
 from rideflow.streaming.runner import Continuously, run_stream
 
-DEMAND = TableSpec("live", "demand_windows", "window_date", "date(window_start)")
-FEED_HEALTH = TableSpec("live", "feed_health", "window_date", "date(window_start)")
-PAYMENT_MATCHES = TableSpec("live", "trip_payments", "completed_date", "date(completed_ts)")
-STALLED_RIDES = TableSpec("live", "stalled_rides", "deadline_date", "date(deadline)")
+DEMAND = TableSpec("live", "demand_windows", "window_date", partial(F.to_date, "window_start"))
+FEED_HEALTH = TableSpec("live", "feed_health", "window_date", partial(F.to_date, "window_start"))
+PAYMENT_MATCHES = TableSpec(
+    "live", "trip_payments", "completed_date", partial(F.to_date, "completed_ts")
+)
 
-_OPEN_RIDES = TableSpec("ops", "open_rides", "deadline_date", "date(deadline)")
-_CLOCK = TableSpec("ops", "stalled_rides_clock", "clock_date", "date(clock)")
-
-PAY_WITHIN = "INTERVAL 60 MINUTES"
-START_WITHIN = "INTERVAL 30 MINUTES"
-COMPLETE_WITHIN = "INTERVAL 6 HOURS"
+PAY_WITHIN = timedelta(minutes=60)
 
 
 def count_demand(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
     """Count each service's distinct requests in one-hour windows that start every 15 minutes."""
-    timed = bronze.where("event_type = 'ride_requested' AND event_ts IS NOT NULL")
+    requests = bronze.where(F.col("event_type") == "ride_requested").dropna(subset="event_ts")
     windows = (
-        read_fields(timed, ["service_id"])
-        .selectExpr("event_id", "event_ts", "sent.service_id")
-        .where("service_id IS NOT NULL")
+        read_fields(requests, ["service_id"])
+        .select("event_id", "event_ts", sent("service_id"))
+        .dropna(subset="service_id")
         .dropDuplicates()
-        .groupBy("service_id", *named(window="window(event_ts, '60 minutes', '15 minutes')"))
-        .agg(*named(requests="count(*)"))
-        .selectExpr("service_id", "window.start AS window_start", "window.end AS window_end", "requests")
+        .groupBy("service_id", F.window("event_ts", "60 minutes", "15 minutes"))
+        .agg(F.count("*").alias("requests"))
+        .select(
+            "service_id",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "requests",
+        )
     )
-    _keep_table(lake, DEMAND, windows, ["service_id", "window_start"], schedule)
+    _keep_windows(lake, DEMAND, windows, "service_id", schedule)
 
 
-def watch_feed(lake: Lake, messages: DataFrame, schedule: Continuously | None = None) -> None:
+def count_rejects(lake: Lake, messages: DataFrame, schedule: Continuously | None = None) -> None:
     """Count messages, broken JSON and schema errors per connection and hour."""
-    counts = named(
-        messages="count(*)",
-        invalid_json="count_if(raw_payload IS NULL)",
-        defaulted="count_if(id_defaulted OR ts_defaulted)",
-        schema_errors="count_if(raw_payload IS NOT NULL AND NOT is_valid)",
-    )
+    lacked_a_key = F.col("id_defaulted") | F.col("ts_defaulted")
+    rejects = F.col("invalid_json") + F.col("schema_errors")
     hours = (
         judge_payloads(fill_defaults(messages))
-        .groupBy("connection_id", *named(window_start="date_trunc('hour', received_at)"))
-        .agg(*counts)
-        .selectExpr("*", "(invalid_json + schema_errors) / messages AS reject_rate")
+        .groupBy("connection_id", F.date_trunc("hour", "received_at").alias("window_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(~is_object()).alias("invalid_json"),
+            F.count_if(is_object() & lacked_a_key).alias("defaulted"),
+            F.count_if(is_object() & ~F.col("is_valid")).alias("schema_errors"),
+        )
+        .withColumn("reject_rate", rejects / F.col("messages"))
     )
-    _keep_table(lake, FEED_HEALTH, hours, ["connection_id", "window_start"], schedule)
+    _keep_windows(lake, FEED_HEALTH, hours, "connection_id", schedule)
 
 
 def match_payments(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
@@ -71,87 +77,47 @@ def match_payments(lake: Lake, bronze: DataFrame, schedule: Continuously | None
     Two minima per ride do it, where a join of the streams would keep every event and pair each
     completion of a ride with each of its payments.
     """
-    wanted = one_of("event_type", ["trip_completed", "payment_completed"])
-    firsts = named(
-        completed_ts="min(if(event_type = 'trip_completed', event_ts, NULL))",
-        payment="min(if(event_type = 'payment_completed', struct(event_ts, event_id), NULL))",
+    is_completion = F.col("event_type") == "trip_completed"
+    is_payment = F.col("event_type") == "payment_completed"
+    completion_time = F.when(is_completion, F.col("event_ts"))
+    trips = (
+        read_fields(bronze.where(is_completion | is_payment).dropna(subset="event_ts"), ["ride_id"])
+        .where(sent("ride_id").isNotNull())
+        .groupBy(sent("ride_id").alias("ride_id"))
+        .agg(
+            F.min(completion_time).alias("completed_ts"),
+            F.min(F.when(is_payment, F.struct("event_ts", "event_id"))).alias("payment"),
+            # Every day under which an earlier batch may have stored the ride.
+            F.collect_set(F.to_date(completion_time)).alias("days"),
+        )
+        .dropna(subset="completed_ts")
     )
-    status = f"""
-        CASE WHEN payment IS NULL THEN 'unpaid'
-             WHEN payment.event_ts <= completed_ts + {PAY_WITHIN} THEN 'on_time'
-             ELSE 'late' END"""
-    matches = (
-        read_fields(bronze.where(f"{wanted} AND event_ts IS NOT NULL"), ["ride_id"])
-        .where("sent.ride_id IS NOT NULL")
-        .groupBy(*named(ride_id="sent.ride_id"))
-        .agg(*firsts)
-        .where("completed_ts IS NOT NULL")
-        .select(
+
+    def write(updated: DataFrame, batch: Batch) -> None:
+        paid_ts = F.col("payment.event_ts")
+        status = (
+            F.when(paid_ts.isNull(), "unpaid")
+            .when(paid_ts <= F.col("completed_ts") + interval(PAY_WITHIN), "on_time")
+            .otherwise("late")
+        )
+        matches = updated.select(
             "ride_id",
             "completed_ts",
-            *named(payment_event_id="payment.event_id", paid_ts="payment.event_ts", status=status),
+            F.col("payment.event_id").alias("payment_event_id"),
+            paid_ts.alias("paid_ts"),
+            status.alias("status"),
         )
-    )
-    _keep_table(lake, PAYMENT_MATCHES, matches, ["ride_id"], schedule)
-
+        days = distinct_days(updated, F.explode("days"))
+        upsert(lake.table(PAYMENT_MATCHES), matches, KeySet(updated, "ride_id"), batch, days)
 
-def watch_stalled_rides(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
-    """List rides that were not started, or not completed, by their deadline.
+    run_stream(lake, PAYMENT_MATCHES.name, trips, write, schedule, output_mode="update")
 
-    The clock is the latest load time seen, so any event can raise alerts on other rides, and a
-    replay gives the same list. A late start or completion withdraws its ride's alert.
-    """
 
-    def write(rides: DataFrame, batch: Batch) -> None:
-        unfinished = rides.where("ride_id IS NOT NULL AND NOT is_completed").select(
-            "ride_id",
-            *named(
-                stage="nvl2(started, 'started', 'requested')",
-                since="coalesce(started, requested)",
-                deadline=f"coalesce(started + {COMPLETE_WITHIN}, requested + {START_WITHIN})",
-            ),
-        )
-        open_rides = lake.table(_OPEN_RIDES)
-        open_rides.upsert(unfinished, ["ride_id"], scope=rides, batch=batch)
-        before, now = _advance_clock(lake, rides, batch)
-        overdue = open_rides.read().where(f"deadline < {now}")
-        newly_overdue = overdue.where(f"{before} IS NULL OR deadline >= {before}")
-        days = distinct_days(newly_overdue.union(open_rides.rewritten_by(batch)), "deadline_date")
-        alerts = overdue.where(on_days("deadline_date", days))
-        lake.table(STALLED_RIDES).replace_days(alerts, days, batch)
-
-    time = "coalesce(event_ts, ingested_at)"
-    progress = named(
-        requested=f"min(if(event_type = 'ride_requested', {time}, NULL))",
-        started=f"min(if(event_type = 'ride_started', {time}, NULL))",
-        is_completed="bool_or(event_type = 'trip_completed')",
-        clock="max(ingested_at)",
-    )
-    # Events that belong to no ride form one group, which only moves the clock.
-    ride_id = named(ride_id=f"if({RIDE_EVENTS.is_own_event}, sent.ride_id, NULL)")
-    stages = read_fields(bronze, ["ride_id"]).groupBy(*ride_id).agg(*progress)
-    run_stream(lake, STALLED_RIDES.name, stages, write, schedule, output_mode="update")
-
-
-def _advance_clock(lake: Lake, rides: DataFrame, batch: Batch) -> tuple[str, str]:
-    """Move the stored clock on; return its readings before and after the batch, as SQL."""
-    table = lake.table(_CLOCK)
-    readings = rides.selectExpr("timestamp(NULL) AS before", "clock")
-    if table.exists():
-        readings = readings.union(table.read().select("clock", "clock"))
-    table.replace(readings.agg(*named(before="max(before)", clock="max(clock)")), batch)
-    as_sql = "concat('timestamp_micros(', nvl(string(unix_micros({})), 'NULL'), ')')"
-    return table.read().selectExpr(as_sql.format("before"), as_sql.format("clock")).first()
-
-
-def _keep_table(
-    lake: Lake,
-    spec: TableSpec,
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    schedule: Continuously | None,
+def _keep_windows(
+    lake: Lake, spec: TableSpec, windows: DataFrame, key: str, schedule: Continuously | None
 ) -> None:
     def write(updated: DataFrame, batch: Batch) -> None:
-        lake.table(spec).upsert(updated, keys, batch=batch)
+        days = distinct_days(updated, F.to_date("window_start"))
+        upsert(lake.table(spec), updated, KeySet(updated, key, "window_start"), batch, days)
 
-    run_stream(lake, spec.name, aggregate, write, schedule, output_mode="update")
+    run_stream(lake, spec.name, windows, write, schedule, output_mode="update")

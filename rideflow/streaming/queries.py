@@ -10,13 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.functions.columns import no_rows
+from rideflow.operators.frames import no_rows
 from rideflow.plans import bronze
 from rideflow.sources.datasets import stream_table
 from rideflow.sources.lake import Lake
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.sources.tables import TableSpec
-from rideflow.streaming import corrections, loading, monitors, sessions
+from rideflow.streaming import alerts, corrections, loading, monitors, sessions
 
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     is_written = lake.has(bronze.BRONZE)
     rows = lake.read(bronze.BRONZE) if is_written else no_rows(spark, SCHEMAS["bronze_events"])
     event = ("event_id", "event_type", "event_ts", "event_date")
-    return rows.selectExpr("source_file", "row_no", *event, "run_id", "ingested_at")
+    return rows.select("source_file", "row_no", *event, "run_id", "ingested_at")
 
 
 def stream_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest copy of every event, and how many copies there were."""
     events = stream_table(spark, data_dir, "bronze_events")
     latest = _drained(corrections.keep_latest_events, events, corrections.LATEST_EVENTS)
-    return latest.selectExpr(*bronze.EVENT_COLUMNS, "copies")
+    return latest.select(*bronze.EVENT_COLUMNS, "copies")
 
 
 def stream_ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_payment_method_daily(spark: SparkSession, data_dir: str) -> DataFrame
     """The daily payment mart, with corrected payments taken back."""
     events = stream_table(spark, data_dir, "bronze_events")
     mart = _drained(corrections.keep_payment_mart, events, corrections.PAYMENT_MART)
-    return mart.selectExpr("business_date", "payment_method", "payment_count", "payment_amount")
+    return mart.select("business_date", "payment_method", "payment_count", "payment_amount")
 
 
 def stream_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,13 @@ def stream_trip_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stalled_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides that were requested but not started, or started but not completed, in time."""
     events = stream_table(spark, data_dir, "bronze_events")
-    return _drained(monitors.watch_stalled_rides, events, monitors.STALLED_RIDES)
+    return _drained(alerts.watch_stalled_rides, events, alerts.STALLED_RIDES)
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, broken JSON and schema errors per connection and hour."""
     messages = stream_table(spark, data_dir, "feed_messages")
-    return _drained(monitors.watch_feed, messages, monitors.FEED_HEALTH)
+    return _drained(monitors.count_rejects, messages, monitors.FEED_HEALTH)
 
 
 def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,9 @@ def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(sessions.keep_sessions, landed, sessions.SESSIONS)
 
 
-def _drained(job: Callable[[Lake, DataFrame], None], stream: DataFrame, spec: TableSpec) -> DataFrame:
+def _drained(
+    job: Callable[[Lake, DataFrame], None], stream: DataFrame, spec: TableSpec
+) -> DataFrame:
     lake = Lake.temporary(stream.sparkSession)
     job(lake, stream)
     rows = lake.read(spec)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rideflow.sources.files import FileSystem
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import cached
-from rideflow.sources.tables import Batch
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def run_stream(
     tables and folders, which take it only once. A scheduled stream drains its source once more
     when told to stop, so nothing that has arrived is left waiting.
     """
-    folder = lake.stream_checkpoint(job)
+    folder = lake.progress_folder(job)
     files = FileSystem(lake.spark, folder)
 
     def write_batch(rows: DataFrame, number: int) -> None:

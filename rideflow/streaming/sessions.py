@@ -6,44 +6,62 @@ after that. Here a row of any age can still join two stored sessions into one.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rideflow.functions.columns import evaluate_once, named
 from rideflow.functions.json_values import as_timestamp, is_missing
-from rideflow.operators.joins import differences
+from rideflow.functions.numbers import one_if
+from rideflow.operators.frames import differences, evaluate_once
+from rideflow.operators.joins import KeySet
 from rideflow.operators.sessions import merge_spans
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import cached
-from rideflow.sources.tables import Batch, TableSpec
+from rideflow.sources.tables import Table, TableSpec
+from rideflow.sources.upserts import upsert
 from rideflow.streaming.runner import Continuously, run_stream
 
-SESSIONS = TableSpec("live", "rider_sessions", "session_date", "date(session_start)")
+SESSIONS = TableSpec("live", "rider_sessions", "session_date", partial(F.to_date, "session_start"))
 
-GAP_SECONDS = 30 * 60
+LONGEST_SILENCE = timedelta(minutes=30)
 
 
 def keep_sessions(lake: Lake, landed: DataFrame, schedule: Continuously | None = None) -> None:
     """Keep a table of sessions, which a silence of more than 30 minutes ends."""
 
-    def sessions_of(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, "rider_id", "session_start", "session_end", GAP_SECONDS)
-
     def write(spans: DataFrame, batch: Batch) -> None:
-        table, keys = lake.table(SESSIONS), ["rider_id", "session_start"]
+        table = lake.table(SESSIONS)
         if not table.exists():
-            table.upsert(sessions_of(spans), keys, batch=batch)
+            table.replace(_merged(spans), batch, keep_if_empty=False)
         elif not table.holds(batch):
-            stored = table.matching(spans, ["rider_id"]).select(*spans.columns)
-            with cached(differences(stored, sessions_of(stored.union(spans)))) as changes:
-                table.upsert(changes.where("is_new").drop("is_new"), keys, changes, batch)
-
-    of_riders = landed.where(f"NOT {is_missing('rider_id')}")
-    timed = evaluate_once(of_riders, "instant", as_timestamp("event_ts")).where("instant IS NOT NULL")
-    span = named(
-        session_start="instant",
-        session_end="instant",
-        row_count="1L",
-        request_count="if(event_type = 'ride_requested', 1L, 0L)",
-        payment_count="if(event_type = 'payment_completed', 1L, 0L)",
+            _merge_into(table, spans, batch)
+
+    run_stream(lake, SESSIONS.name, _one_row_sessions(landed), write, schedule)
+
+
+def _one_row_sessions(landed: DataFrame) -> DataFrame:
+    of_riders = landed.where(~is_missing(F.col("rider_id")))
+    timed = evaluate_once(of_riders, "instant", as_timestamp(F.col("event_ts")))
+    return timed.dropna(subset="instant").select(
+        "rider_id",
+        F.col("instant").alias("session_start"),
+        F.col("instant").alias("session_end"),
+        F.lit(1).cast("bigint").alias("row_count"),
+        one_if(F.col("event_type") == "ride_requested").alias("request_count"),
+        one_if(F.col("event_type") == "payment_completed").alias("payment_count"),
     )
-    run_stream(lake, SESSIONS.name, timed.select("rider_id", *span), write, schedule)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, "rider_id", "session_start", "session_end", LONGEST_SILENCE)
+
+
+def _merge_into(table: Table, spans: DataFrame, batch: Batch) -> None:
+    """Merge spans with their riders' stored sessions, and write only the sessions that change."""
+    stored = KeySet(spans, "rider_id").keep(table.read()).select(*spans.columns)
+    with cached(differences(stored, _merged(stored.union(spans)))) as changes:
+        replaced = KeySet(changes.where("NOT is_new"), "rider_id", "session_start")
+        upsert(table, changes.where("is_new").drop("is_new"), replaced, batch)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rideflow import Lake, configure
+from rideflow.session import STARTUP_SETTINGS
 from tests.awkward_data import write_awkward_dataset
 
 
@@ -15,11 +16,10 @@ from tests.awkward_data import write_awkward_dataset
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )

@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from rideflow.plans import bronze, file_runs, gold, maintenance, silver
+from rideflow.plans import bronze, compaction, file_ledger, file_runs, gold, repairs, silver
 from rideflow.plans.bronze import BRONZE
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
-from rideflow.sources.landing import LandingFolder, read_landed_folder, with_layout
+from rideflow.sources.landing import LandingFolder, read_landed_folder
+from rideflow.sources.layouts import with_layout
 from tests.support import (
     assert_same_rows,
     at,
@@ -48,7 +49,7 @@ def assert_loaded_once(lake):
 
 
 def ledger(lake) -> dict:
-    return dict(values_of(file_runs.current_ledger(lake), "source_file", "status"))
+    return dict(values_of(file_ledger.current_ledger(lake), "source_file", "status"))
 
 
 def test_a_second_load_adds_nothing_even_for_a_file_without_valid_rows(lake, landed):
@@ -102,7 +103,7 @@ def test_every_file_passes_through_each_state_and_a_second_run_finds_nothing(
 ):
     file_runs.Run(lake, LandingFolder(spark, store.root, files_at_once)).process_pending()
     assert ledger(lake) == {MIXED: "processed", ALL_BAD: "processed", BROKEN: "failed"}
-    entries = lake.read(file_runs.LEDGER).where(f"source_file = '{MIXED}'")
+    entries = lake.read(file_ledger.LEDGER).where(f"source_file = '{MIXED}'")
     states = [status for _, status in values_of(entries, "entry_no", "status")]
     assert states == ["pending", "processing", "processed"]
 
@@ -153,18 +154,18 @@ def test_withdrawing_rewrites_only_the_days_of_failed_files_and_only_once(spark,
     lake.table(BRONZE).append(frame(spark, "bronze_events", rows))
     untouched = lake.table(BRONZE).read(["2025-03-03"]).inputFiles()
     objects = frame(spark, "landing_objects", [{"object_key": "failed/bad.parquet"}])
-    assert values_of(maintenance.withdraw_failed_files(lake, objects), "effect") == ["reverted"]
+    assert values_of(repairs.withdraw_failed_files(lake, objects), "effect") == ["reverted"]
     assert lake.read(BRONZE).inputFiles() == untouched
-    assert maintenance.withdraw_failed_files(lake, objects).isEmpty()
+    assert repairs.withdraw_failed_files(lake, objects).isEmpty()
 
 
 def test_a_second_replay_appends_nothing_and_open_letters_are_kept_once(spark, lake):
     payloads = [event("new_rider"), event("new_rider"), "{", "{"]
     letters = [row | {"failed_at": at()} for row in landed_rows(MIXED, *payloads)]
     for run_id in ("first", "second"):
-        maintenance.replay_dead_letters(lake, frame(spark, "dead_letters", letters), run_id)
+        repairs.replay_dead_letters(lake, frame(spark, "dead_letters", letters), run_id)
     assert values_of(lake.read(BRONZE), "source_file", "run_id") == [(MIXED, "first")]
-    still_open = values_of(lake.read(maintenance.OPEN_DEAD_LETTERS), "error_reason")
+    still_open = values_of(lake.read(repairs.OPEN_DEAD_LETTERS), "error_reason")
     assert still_open == ["raw_payload is invalid JSON"]
 
 
@@ -177,23 +178,23 @@ def fragmented(spark, lake):
 
 
 def test_compaction_keeps_every_row_and_sizes_files_by_the_target(lake, fragmented):
-    day_bytes = max(values_of(maintenance.file_counts(lake.table(BRONZE)), "bytes"))
-    halves = maintenance.compact_bronze(lake, day_bytes // 2 + 1)
+    day_bytes = max(values_of(compaction.file_counts(lake.table(BRONZE).folders), "bytes"))
+    halves = compaction.compact_bronze(lake, day_bytes // 2 + 1)
     assert values_of(halves, "files_before", "files_after") == [(4, 2), (4, 2)]
-    assert values_of(maintenance.compact_bronze(lake), "files_after") == [1, 1]
+    assert values_of(compaction.compact_bronze(lake), "files_after") == [1, 1]
     assert_same_rows(lake.spark.table(lake.table(BRONZE).name), fragmented)
 
 
 def test_a_stopped_compaction_loses_and_repeats_nothing(lake, fragmented):
     with stopped_at("events_valid/_versions"):
-        maintenance.compact_bronze(lake)
+        compaction.compact_bronze(lake)
     assert_same_rows(lake.read(BRONZE), fragmented)
 
 
 def test_a_compaction_that_loses_rows_is_not_published(lake, fragmented, monkeypatch):
     table = lake.table(BRONZE)
-    repack = table.repack_days
-    monkeypatch.setattr(table, "repack_days", lambda rows, *rest: repack(rows.limit(5), *rest))
-    with pytest.raises(maintenance.AuditFailed):
-        maintenance.compact(table)
+    draft = table.draft
+    monkeypatch.setattr(table, "draft", lambda rows, old, **how: draft(rows.limit(5), old, **how))
+    with pytest.raises(compaction.AuditFailed):
+        compaction.compact(table)
     assert_same_rows(lake.read(BRONZE), fragmented)

@@ -9,7 +9,7 @@ from rideflow.analytics import queries as analytics
 from rideflow.analytics import riders
 from rideflow.operators.bloom import build_filter, might_contain
 from rideflow.plain_sql import statement
-from rideflow.quality import deliveries, queries, rejects
+from rideflow.quality import queries, rejects, sketches
 from rideflow.sources.datasets import read_table
 from tests.support import rows_of, sql_rows, table_rows, values_of
 
@@ -59,7 +59,7 @@ def test_hot_keys_stand_out_among_more_ids_than_the_sketch_holds(spark):
         "string(NULL) AS rider_id",
         "if(id < 10, 'only', NULL) AS driver_id",
     )
-    found = values_of(deliveries.hot_keys(landed), "key_value", "total_rows", "estimated_rows")
+    found = values_of(sketches.hot_keys(landed), "key_value", "total_rows", "estimated_rows")
     assert found == [
         ("", 600_000, pytest.approx(200_000, abs=1500)),
         ("at the limit", 600_000, pytest.approx(3000, abs=1500)),

@@ -7,13 +7,13 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rideflow.analytics import pooling, queries
 from rideflow.operators import graphs
 from rideflow.operators.asof import join_as_of
-from rideflow.operators.numbering import sums_ahead
 from rideflow.operators.quantiles import exact_quantiles
-from rideflow.operators.timeline import running_aggregates
+from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.plain_sql import statement
 from rideflow.sources.datasets import read_table
 from tests.support import assert_same_rows, at, frame, sql_rows, values_of
@@ -22,12 +22,14 @@ from tests.support import assert_same_rows, at, frame, sql_rows, values_of
 def test_sums_ahead_run_across_ranges(spark):
     sizes = [number % 7 for number in range(500)]
     rows = frame(spark, "n bigint, size bigint", [{"n": n, "size": s} for n, s in enumerate(sizes)])
-    found = sums_ahead(rows.repartition(5), ["n"], place="1", ahead="size")
+    sums = {"place": earlier(F.sum, F.lit(1)), "ahead": earlier(F.sum, F.col("size"))}
+    found = running_aggregates(rows.repartition(5), [], ["n"], **sums).fillna(0)
     assert values_of(found, "place", "ahead") == list(enumerate(accumulate([0, *sizes[:-1]])))
 
 
-@pytest.mark.parametrize("block_seconds", [1, 30, 10**9])
-def test_running_aggregates_equal_a_plain_window(spark, block_seconds):
+@pytest.mark.parametrize("ranges", [1, 7, 200])
+def test_running_aggregates_equal_a_plain_window(spark, settings, ranges):
+    settings({"spark.sql.shuffle.partitions": ranges, "spark.sql.adaptive.enabled": "false"})
     make = random.Random(0)
     rows = [
         {"key": make.choice(["a", "a", None]), "t": at(seconds=make.randrange(200)), "n": n, "v": v}
@@ -40,14 +42,14 @@ def test_running_aggregates_equal_a_plain_window(spark, block_seconds):
         f"sum(v) {window} UNBOUNDED PRECEDING AND 1 PRECEDING) AS so_far",
         f"min(v) {window} 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS to_come",
     )
-    wanted = {"earlier": {"so_far": ("sum", "v")}, "later": {"to_come": ("min", "v")}}
-    found = running_aggregates(rows, ["key"], "t", ties=["n"], block_seconds=block_seconds, **wanted)
-    assert_same_rows(found, expected)
+    wanted = {"so_far": earlier(F.sum, F.col("v")), "to_come": later(F.min, F.col("v"))}
+    assert_same_rows(running_aggregates(rows, ["key"], ["t", "n"], **wanted), expected)
 
 
 def test_both_ways_of_the_as_of_join_agree(spark, awkward):
     rides, drivers = (read_table(spark, awkward, name) for name in ("rides", "drivers"))
-    arguments = (rides, drivers, "driver_id", "requested_at", "effective_at", {"version": "event_id"})
+    values = {"version": F.col("event_id")}
+    arguments = (rides, drivers, "driver_id", "requested_at", "effective_at", values)
     by_timeline = join_as_of(*arguments, tie="event_id", short_history=1)
     assert_same_rows(by_timeline, join_as_of(*arguments, tie="event_id"))
 
@@ -163,5 +165,5 @@ def test_zone_travel_times_are_the_shortest(spark, dataset):
 
 
 def test_splitting_crowded_cells_changes_no_partner(spark, awkward):
-    found = pooling.partners(read_table(spark, awkward, "rides"), points_per_task=2)
+    found = pooling.partners(read_table(spark, awkward, "rides"), crowd_size=2)
     assert_same_rows(found, sql_rows(awkward, statement("poolable_rides")))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from rideflow.plans import driver_history, gold, incremental, merges, silver
-from rideflow.plans.bronze import BRONZE
+from rideflow.plans import driver_history, gold, incremental, merges, repairs, silver
+from rideflow.plans.bronze import BRONZE, load_time
 from rideflow.sources.datasets import read_table
 from rideflow.sources.tables import TableNotFound
 from tests.support import (
@@ -26,6 +26,12 @@ def log(spark):
     return lambda *events: frame(spark, "bronze_events", map(bronze_row, events))
 
 
+def load(lake, events):
+    """Append events as a load does, with a load time after that of all stored rows."""
+    table = lake.table(BRONZE)
+    table.append(events.withColumn("ingested_at", load_time(table)))
+
+
 def assert_equals_full_rebuild(lake):
     events = lake.read(BRONZE)
     expected = {table.spec: table.from_bronze(events) for table in silver.EVENT_LOGS}
@@ -57,10 +63,16 @@ def test_tables_without_rows_and_marts_without_a_source_are_not_written(lake, lo
     assert values_of(silver.control_totals(lake), "row_count") == [0] * 6 + [1, 1]
 
 
-def test_every_table_equals_a_full_rebuild_after_each_increment(spark, lake, awkward):
+def slip_in(lake, events):
+    """Append events with the load times that they have, which may be before those applied."""
+    lake.table(BRONZE).append(events)
+
+
+@pytest.mark.parametrize("append", [load, slip_in])
+def test_every_table_equals_a_full_rebuild_after_each_increment(spark, lake, awkward, append):
     events = read_table(spark, awkward, "bronze_events")
     for part in events.randomSplit([1.0, 1.0, 1.0], seed=3):
-        lake.table(BRONZE).append(part)
+        append(lake, part)
         incremental.catch_up(lake)
         assert_equals_full_rebuild(lake)
     versions = [table.version for table in lake.tables()]
@@ -70,20 +82,20 @@ def test_every_table_equals_a_full_rebuild_after_each_increment(spark, lake, awk
 
 def test_an_increment_survives_a_stop_before_each_write_and_new_rows_meanwhile(lake, log):
     trip, payment = event("trip_completed", "trip"), event("payment_completed", "payment")
-    lake.table(BRONZE).append(log(trip, payment, event("new_rider", "other", at(days=9))))
+    load(lake, log(trip, payment, event("ride_started", "other", at(days=9), ride_id="other")))
     incremental.catch_up(lake)
-    untouched = files_of(lake, incremental.APPLIED_EVENTS, "2025-03-12")
+    untouched = files_of(lake, silver.RIDE_EVENTS.spec, "2025-03-12")
 
     moved_trip = event("trip_completed", "trip", at(days=1), ride_id="another")
-    lake.table(BRONZE).append(log(moved_trip, event("fare_changed", "payment", at(days=1))))
-    writes = ["ops/applied_events", "silver/ride_events", "silver/rides", "gold/daily_ride_kpis"]
-    for write in [*writes, "ops/applied_events"]:
+    load(lake, log(moved_trip, event("fare_changed", "payment", at(days=1))))
+    writes = ["progress/increments", "gold/daily_ride_kpis", "silver/rides", "silver/ride_events"]
+    for write in [*writes, "progress/increments"]:
         with stopped_at(write):
             incremental.catch_up(lake)
-        lake.table(BRONZE).append(log(event("ride_started", write, ride_id="late")))
+        load(lake, log(event("ride_started", write, ride_id="late")))
     incremental.catch_up(lake)
     assert_equals_full_rebuild(lake)
-    assert files_of(lake, incremental.APPLIED_EVENTS, "2025-03-12") == untouched
+    assert files_of(lake, silver.RIDE_EVENTS.spec, "2025-03-12") == untouched
 
 
 def test_an_older_copy_counts_again_once_its_correction_is_withdrawn(spark, lake):
@@ -91,7 +103,7 @@ def test_an_older_copy_counts_again_once_its_correction_is_withdrawn(spark, lake
     rows = frame(spark, "bronze_events", [bronze_row(event("trip_completed", "a")), correction])
     lake.table(BRONZE).append(rows)
     incremental.catch_up(lake)
-    lake.table(BRONZE).delete(rows.where("source_file = 'bad'"), ["source_file"])
+    repairs.withdraw_files(lake, rows.where("source_file = 'bad'"))
     incremental.catch_up(lake)
     assert values_of(lake.read(KPIS.spec), "total_revenue") == [10.0]
 
@@ -103,10 +115,10 @@ def test_a_late_request_moves_its_ride_and_only_those_days_are_refreshed(lake, l
     untouched = files_of(lake, KPIS.spec, "2025-03-08")
 
     late = log(event("ride_requested", "c", at(days=0)))
-    with stopped_at("silver/rides"):
-        merges.merge_rides_and_refresh(lake, late)
-    with stopped_at("gold/daily_ride_kpis"):
-        merges.merge_rides_and_refresh(lake, late)
+    for write in ("gold/daily_ride_kpis", "silver/rides"):
+        with stopped_at(write):
+            merges.merge_rides_and_refresh(lake, late)
+    merges.merge_rides_and_refresh(lake, late)
     merged = rows_of(lake.read(silver.RIDES))
     merges.merge_rides_and_refresh(lake, late)
 

@@ -5,12 +5,12 @@ import random
 import pytest
 
 from rideflow.plain_sql import statement
-from rideflow.plans import maintenance
+from rideflow.plans import compaction
 from rideflow.plans.bronze import BRONZE
 from rideflow.sources.datasets import watch_parquet
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.schemas import SCHEMAS
-from rideflow.streaming import corrections, loading, monitors, sessions
+from rideflow.streaming import alerts, corrections, loading, monitors, sessions
 from tests.support import (
     assert_same_rows,
     at,
@@ -27,10 +27,10 @@ from tests.support import (
 JOBS = {
     "stream_bronze_load": (loading.load_bronze, "landing_rows", BRONZE),
     "stream_rider_sessions": (sessions.keep_sessions, "landing_rows", sessions.SESSIONS),
-    "stream_reject_rate": (monitors.watch_feed, "feed_messages", monitors.FEED_HEALTH),
+    "stream_reject_rate": (monitors.count_rejects, "feed_messages", monitors.FEED_HEALTH),
     "stream_demand_windows": (monitors.count_demand, "bronze_events", monitors.DEMAND),
     "stream_trip_payment_match": (monitors.match_payments, "bronze_events", monitors.PAYMENT_MATCHES),
-    "stream_stalled_rides": (monitors.watch_stalled_rides, "bronze_events", monitors.STALLED_RIDES),
+    "stream_stalled_rides": (alerts.watch_stalled_rides, "bronze_events", alerts.STALLED_RIDES),
     "stream_latest_events": (corrections.keep_latest_events, "bronze_events", corrections.LATEST_EVENTS),
     "stream_ride_state": (corrections.keep_ride_state, "bronze_events", corrections.RIDE_STATE),
     "stream_payment_method_daily": (corrections.keep_payment_mart, "bronze_events", corrections.PAYMENT_MART),
@@ -62,8 +62,8 @@ def test_an_alert_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_start(spa
     def alerts_after(payload: dict, minutes: float) -> list:
         row = bronze_row(payload, ingested_at=at(minutes=minutes))
         lake.table(BRONZE).append(frame(spark, "bronze_events", [row]))
-        monitors.watch_stalled_rides(lake, lake.table(BRONZE).watch_appends())
-        return values_of(lake.read(monitors.STALLED_RIDES), "stage")
+        alerts.watch_stalled_rides(lake, lake.table(BRONZE).watch_appends())
+        return values_of(lake.read(alerts.STALLED_RIDES), "stage")
 
     assert alerts_after(event("ride_requested", "request"), 30) == []
     assert alerts_after(event("new_rider", "unrelated"), 31) == ["requested"]
@@ -73,6 +73,6 @@ def test_an_alert_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_start(spa
 def test_compacting_bronze_does_not_feed_its_rows_to_a_stream_again(spark, lake):
     for _ in range(2):
         lake.table(BRONZE).append(frame(spark, "bronze_events", [bronze_row(event("new_rider"))]))
-    maintenance.compact(lake.table(BRONZE))
+    compaction.compact(lake.table(BRONZE))
     corrections.keep_latest_events(lake, lake.table(BRONZE).watch_appends())
     assert values_of(lake.read(corrections.LATEST_EVENTS), "copies") == [2]

@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from rideflow import Lake
-from rideflow.sources.tables import Batch, ConcurrentWrite, TableNotFound, TableSpec
+from rideflow.operators.joins import KeySet
+from rideflow.sources.journal import Batch, ConcurrentWrite
+from rideflow.sources.tables import TableNotFound, TableSpec
+from rideflow.sources.upserts import upsert
 from tests.support import frame, local, stopped_at, values_of
 
-PLAIN = TableSpec("silver", "things", "day")
-LOG = TableSpec("bronze", "things", "day", is_log=True)
+PLAIN = TableSpec("silver", "things", "day", whole_days=True)
+LOG = TableSpec("bronze", "things", "day")
 
 
 @pytest.fixture
@@ -70,19 +73,21 @@ def test_a_batch_is_taken_once(lake, things):
 
 
 def test_upsert_rewrites_only_the_days_that_change(lake, things):
-    table = lake.table(PLAIN)
+    table = lake.table(LOG)
     table.replace(things(stays=1, moves=2, leaves=3, neighbour=3, undated=None))
     untouched = table.read(["2025-03-01"]).inputFiles()
-    table.upsert(things(moves=4, new=None), ["key"], scope=things(moves=1, new=1, leaves=1))
-    assert content(lake, PLAIN) == {"stays": 1, "moves": 4, "neighbour": 3, "undated": None, "new": None}
+    upsert(table, things(moves=4, new=None), KeySet(things(moves=1, new=1, leaves=1), "key"))
+    expected = {"stays": 1, "moves": 4, "neighbour": 3, "undated": None, "new": None}
+    assert content(lake, LOG) == expected
     assert table.read(["2025-03-01"]).inputFiles() == untouched
     assert "2025-03-02" not in table.days()
 
 
 def test_a_null_key_is_upserted_like_any_other(lake, things):
     for day in (1, 2):
-        lake.table(PLAIN).upsert(things(a=day).selectExpr("string(NULL) AS key", "day"), ["key"])
-    assert content(lake, PLAIN) == {None: 2}
+        rows = things(a=day).selectExpr("string(NULL) AS key", "day")
+        upsert(lake.table(LOG), rows, KeySet(rows, "key"))
+    assert content(lake, LOG) == {None: 2}
 
 
 def test_earlier_versions_stay_readable_and_are_listed_as_retired(lake, things):

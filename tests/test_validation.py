@@ -3,10 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from rideflow.event_schema import ALL_FIELDS, COMMON_FIELDS, EVENT_TYPES
 from rideflow.functions.json_values import as_number, as_timestamp, is_json, is_json_object
-from rideflow.operators.payloads import read_fields
+from rideflow.operators.payloads import is_object, read_fields
 from rideflow.plans import queries
 from rideflow.plans.validation import judge_payloads
 from tests.awkward_data import BROKEN_TEXTS, mutations
@@ -21,7 +22,7 @@ def judge(spark, *payloads) -> list[dict]:
 
 def evaluate(spark, function, texts) -> list:
     rows = frame(spark, "text string", [{"text": text} for text in texts])
-    return [row["result"] for row in rows_of(rows.selectExpr(f"{function('text')} AS result"))]
+    return [row["result"] for row in rows_of(rows.withColumn("result", function(F.col("text"))))]
 
 
 def without(payload: dict, field: str) -> dict:
@@ -111,9 +112,8 @@ def test_both_json_readers_are_as_strict_as_the_standard_library(spark):
     source = json.dumps(event("ride_requested", note='a "b" \\ é', tags=[1, {"c": None}], n=-1.5e3))
     texts = [*BROKEN_TEXTS, *mutations(source, 6000), *mutations('{"ride_id":"a","b":[1]}', 6000)]
     rows = frame(spark, "raw_payload string", [{"raw_payload": text} for text in texts])
-    found = read_fields(rows).selectExpr(
-        "raw_payload", is_json("raw_payload"), is_json_object("raw_payload"), "sent IS NOT NULL"
-    )
+    payload = F.col("raw_payload")
+    found = read_fields(rows).select(payload, is_json(payload), is_json_object(payload), is_object())
     for text, *answers in found.collect():
         value = strict_json(text)
         assert answers == [value is not ValueError, *[isinstance(value, dict)] * 2], text
