@@ -64,9 +64,7 @@ def partners(
         facing = checkpoint(_near_crowds(visitors, crowds, reach))
         findings.append(_compared_one_by_one(visitors, loners, reach))
         findings.append(_counted_off(facing.where("reaches_all"), members, reach))
-        parts = members.select("cell", "part").distinct()
-        undecided = lookup(facing.where("NOT reaches_all"), parts, ["cell"], "inner")
-        residents, visitors = _parts_as_cells(members), _parts_as_cells(undecided)
+        residents, visitors = _in_parts(members, facing.where("NOT reaches_all"))
     findings.append(_compared_one_by_one(visitors, residents, reach))
     return (
         union_all(findings)
@@ -119,8 +117,12 @@ def _with_part(members: DataFrame) -> DataFrame:
     return members.select(*_REQUEST, "cell", F.xxhash64("cell", *halves).alias("part"))
 
 
-def _parts_as_cells(requests: DataFrame) -> DataFrame:
-    return requests.select(*_REQUEST, F.col("part").alias("cell"))
+def _in_parts(members: DataFrame, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make the parts of the crowds that these visitors face the new cells."""
+    residents = lookup(members, visitors.select("cell").distinct(), ["cell"], "left_semi")
+    visits = lookup(visitors, members.select("cell", "part").distinct(), ["cell"], "inner")
+    cell = F.col("part").alias("cell")
+    return residents.select(*_REQUEST, cell), visits.select(*_REQUEST, cell)
 
 
 def _near_crowds(visitors: DataFrame, crowds: DataFrame, reach: Reach) -> DataFrame:

@@ -40,10 +40,10 @@ FLUSH_INTERVAL_SECONDS = 60
 
 _SLOT = ("connection_id", "slot")
 
-# What the walk finds per slot: its first ``carried`` messages join batch ``batch_no``, which is
-# due at ``due``. Then come ``alone`` messages (0 or 1) flushed on arrival, and then full batches,
-# with a remainder that is due at ``next_due``. Times are in microseconds.
-_CUT_COLUMNS = (*_SLOT, "batch_no", "carried", "due", "alone", "next_due")
+# What the walk finds per slot: its ``leading`` messages are in batch ``batch_no``, which is due at
+# ``due``. Then come full batches, and a remainder that is due at ``next_due``. Times are in
+# microseconds.
+_CUT_COLUMNS = (*_SLOT, "batch_no", "leading", "due", "next_due")
 
 
 def batch_cuts(
@@ -98,13 +98,12 @@ def _cuts_per_slot(arrivals: DataFrame, size: int, interval: timedelta) -> DataF
 
 
 def _assigned_to_batches(arrivals: DataFrame, cuts: DataFrame, size: int) -> DataFrame:
-    ahead, carried, alone, open_batch = map(F.col, ("ahead", "carried", "alone", "batch_no"))
-    is_carried, is_alone = ahead < carried, ahead < carried + alone
-    counted_off = open_batch + 1 + alone + whole_quotient(ahead - carried - alone, size)
-    batch_no = F.when(is_carried, open_batch).when(is_alone, open_batch + 1).otherwise(counted_off)
-    due = F.when(is_carried, F.col("due")).when(is_alone, F.col("time"))
+    past_leading = F.col("ahead") - F.col("leading")
+    is_leading = past_leading < 0
+    batches_on = F.when(is_leading, 0).otherwise(whole_quotient(past_leading, size) + 1)
+    due = F.when(is_leading, F.col("due")).otherwise(F.col("next_due"))
     return lookup(arrivals, cuts, _SLOT, "inner").withColumns(
-        {"batch_no": batch_no, "due": due.otherwise(F.col("next_due"))}
+        {"batch_no": F.col("batch_no") + batches_on, "due": due}
     )
 
 
@@ -127,25 +126,27 @@ def _walk(slots: Iterable[dict], size: int, interval: int) -> Iterator[tuple[int
     batches, waiting, due = 0, 0, None
     for slot in slots:
         head, tail, count = slot["head"], slot["tail"], slot["count"]
-        due = next_due = head[0] + interval if due is None else due
-
-        # The batch left open by earlier slots fills up, runs out of time, or stays open.
-        carried = min(bisect_left(head, due), size - waiting) if waiting else 0
-        waiting += carried
+        if due is None:
+            due = head[0] + interval
+        elif waiting and due <= head[0]:
+            # The batch left open by earlier slots ran out of time before this slot's messages.
+            waiting, due = 0, due + interval
+        if not waiting:
+            batches += 1
+
+        # After a silence the first message is overdue already, and is flushed alone on arrival.
+        due = next_due = max(due, head[0])
+        leading = min(max(bisect_left(head, due), 1), size - waiting)
+        waiting += leading
         if waiting == size:
-            waiting, next_due = 0, head[carried - 1] + interval
-        elif waiting and carried < count:
+            waiting, next_due = 0, head[leading - 1] + interval
+        elif due <= tail[-1]:
             waiting, next_due = 0, due + interval
 
-        # After a silence the next message is overdue already.
-        alone = int(carried < count and head[carried] >= next_due)
-        if alone:
-            next_due = head[carried] + interval
-
-        full, remainder = divmod(count - carried - alone, size)
+        full, remainder = divmod(count - leading, size)
         if full:
             next_due = tail[-1 - remainder] + interval
 
-        yield slot["connection_id"], slot["slot"], batches, carried, due, alone, next_due
-        batches += alone + full + (remainder > 0)
+        yield slot["connection_id"], slot["slot"], batches, leading, due, next_due
+        batches += full + (remainder > 0)
         waiting, due = waiting + remainder, next_due

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -162,13 +163,15 @@ class Stop(BaseException):
 
 
 @contextmanager
-def stopped_at(path_part: str, method: str = "create_text") -> Iterator[None]:
+def stopped_at(
+    path_part: str, method: str = "create_text", stop: type[BaseException] = Stop
+) -> Iterator[None]:
     """Expect the block to be stopped just before it publishes a matching file."""
     original = getattr(FileSystem, method)
 
     def intercept(self, *arguments):
         if path_part in arguments[-1 if method == "move" else 0]:
-            raise Stop(f"stopped at {path_part}")
+            raise stop(f"stopped at {path_part}")
         return original(self, *arguments)
 
     with mock.patch.object(FileSystem, method, intercept):
@@ -176,6 +179,10 @@ def stopped_at(path_part: str, method: str = "create_text") -> Iterator[None]:
             yield
 
 
+# Only ordinary errors get from a batch's Python code to Spark, which would otherwise wait forever.
+stream_stopped_at = partial(stopped_at, stop=OSError)
+
+
 def _sort_key(values: tuple) -> list:
     return [(v is not None, float(f"{v:.7g}") if isinstance(v, float) else v) for v in values]
 

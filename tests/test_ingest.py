@@ -24,7 +24,7 @@ from tests.support import (
     frame,
     local,
     rows_of,
-    stopped_at,
+    stream_stopped_at,
     strict_json,
     table_rows,
     values_of,
@@ -81,7 +81,7 @@ def test_files_are_flushed_by_size_and_never_empty(spark, lake, tmp_path):
 def test_a_restart_neither_loses_nor_repeats_and_keeps_landed_ids(spark, lake, tmp_path, stop):
     write_file(tmp_path / "feed/1.parquet", "feed_messages", messages(["{}", "{", "{}"]))
     feed = watch_feed(spark, str(tmp_path / "feed"))
-    with stopped_at(*stop):
+    with stream_stopped_at(*stop):
         ingest(lake, feed)
     before = {file: file.read_bytes() for file in pending_files(lake)}
     ingest(lake, feed)

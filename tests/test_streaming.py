@@ -18,7 +18,7 @@ from tests.support import (
     event,
     frame,
     sql_rows,
-    stopped_at,
+    stream_stopped_at,
     table_rows,
     values_of,
     write_file,
@@ -48,7 +48,7 @@ def test_shuffled_batches_and_a_stop_give_the_batch_result(spark, lake, awkward,
     stream = watch_parquet(spark, str(tmp_path / "in"), SCHEMAS[source], files_per_batch=1)
     job(lake, stream)
     write_file(tmp_path / "in/1.parquet", source, parts[1])
-    with stopped_at(f"{spec.layer}/{spec.name}/"):
+    with stream_stopped_at(f"{spec.layer}/{spec.name}/"):
         job(lake, stream)
     write_file(tmp_path / "in/2.parquet", source, parts[2])
     job(lake, stream)
