@@ -161,7 +161,7 @@ def _counted_off(visitors: DataFrame, members: DataFrame, reach: Reach) -> DataF
     # A visitor marks the start of its window (edge -1), its own time (0) and the end (1). Times
     # are doubled so that the edges fall between members.
     edge = F.col("edge")
-    marks = visitors.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumn("members", F.lit(0))
+    marks = visitors.withColumns({"edge": F.explode(F.lit([-1, 0, 1])), "members": F.lit(0)})
     entries = members.withColumns({"edge": F.lit(0), "members": F.lit(1)})
     timeline = (
         marks.unionByName(entries, allowMissingColumns=True)

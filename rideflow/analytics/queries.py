@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rideflow.analytics import fares, fleet, pooling, revenue, riders, rides, zones
-from rideflow.sources.datasets import read_table, read_tables
+from rideflow.datasets import read_table, read_tables
 from rideflow.sources.lake import Lake
 
 

@@ -13,7 +13,8 @@ WITH reach AS (
 SELECT driver_id, min(started_at) AS shift_start, max(completed_at) AS shift_end,
        count(*) AS trips,
        count(*) FILTER (started_at < earlier_end) AS overlapping_trips,
-       sum(epoch_us(greatest(completed_at, earlier_end)) - epoch_us(greatest(started_at, earlier_end)))
+       sum(epoch_us(greatest(completed_at, earlier_end))
+           - epoch_us(greatest(started_at, earlier_end)))
            / 1e6 AS busy_seconds,
        sum(coalesce(fare, 0)) AS revenue
 FROM numbered

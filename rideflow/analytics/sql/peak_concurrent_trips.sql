@@ -1,7 +1,8 @@
 -- uses: trips
 WITH hourly AS (
     SELECT service_id, started_at, completed_at,
-           unnest(range(date_trunc('hour', started_at), completed_at, INTERVAL 1 HOUR)) AS hour_start
+           unnest(range(date_trunc('hour', started_at), completed_at, INTERVAL 1 HOUR))
+               AS hour_start
     FROM trips
 ), instants AS (
     SELECT DISTINCT service_id, hour_start, greatest(started_at, hour_start) AS instant FROM hourly

@@ -8,7 +8,8 @@ WITH pairs AS (
                    + cos(radians(p[1])) * cos(radians(p[3])) * sin(radians(p[4] - p[2]) / 2) ^ 2)))
                FOR p IN [
                    [a.pickup_latitude, a.pickup_longitude, b.pickup_latitude, b.pickup_longitude],
-                   [a.dropoff_latitude, a.dropoff_longitude, b.dropoff_latitude, b.dropoff_longitude]
+                   [a.dropoff_latitude, a.dropoff_longitude,
+                   b.dropoff_latitude, b.dropoff_longitude]
                ]
            ] AS km
     FROM routes a

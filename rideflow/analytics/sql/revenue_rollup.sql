@@ -8,7 +8,8 @@ WITH service AS (
     FROM rides LEFT JOIN service USING (service_id)
     WHERE completed_at IS NOT NULL
 )
-SELECT (3 - grouping(month_start) - grouping(service_type) - grouping(service_id))::INT AS rollup_level,
+SELECT (3 - grouping(month_start) - grouping(service_type) - grouping(service_id))::INT
+           AS rollup_level,
        month_start, service_type, service_id,
        count(*) AS trips, count(DISTINCT rider_id) AS rider_count, sum(coalesce(fare, 0)) AS revenue
 FROM completed

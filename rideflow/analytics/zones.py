@@ -65,7 +65,8 @@ def travel_times(rides: DataFrame) -> DataFrame:
         whole_quotient(duration, MICROS_PER_SECOND).alias("length"),
     )
     busiest = F.min_by("source", F.struct(-F.col("count"), "source")).alias("hub")
-    hubs = checkpoint(trips.groupBy("service_id", "source").count().groupBy("service_id").agg(busiest))
+    pickups = trips.groupBy("service_id", "source").count()
+    hubs = checkpoint(pickups.groupBy("service_id").agg(busiest))
     between_zones = trips.where(F.col("source") != F.col("target"))
     legs = lower_median(between_zones, ["service_id", "source", "target"], "length")
     reached = shortest_paths(legs, hubs.select(F.col("hub").alias("node")), network="service_id")

@@ -1,12 +1,22 @@
-"""A dataset is a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+"""Where the named queries find their tables.
+
+A dataset is a folder with one Parquet file or folder per table, named ``<table>.parquet``. For
+reports and models the root of a lakehouse serves as well: they then read its current tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.operators.frames import finite_doubles
+from rideflow.operators.frames import conformed, finite_doubles
+from rideflow.plans.adoption import STORED_TABLES
+from rideflow.plans.file_ledger import objects_by_state
 from rideflow.session import configure
+from rideflow.sources.dead_letters import SCHEMA_ERRORS
+from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.files import FileSystem
+from rideflow.sources.lake import WAREHOUSE, Lake
+from rideflow.sources.landing import LandingFolder
 from rideflow.sources.layouts import with_payload
 from rideflow.sources.schemas import SCHEMAS
 
@@ -16,8 +26,11 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    reader = configure(spark).read.schema(SCHEMAS[table])
-    return finite_doubles(reader.parquet(table_path(data_dir, table)))
+    """The table in its declared schema, with NaN and infinities read as null."""
+    files, path = FileSystem(configure(spark), data_dir), table_path(data_dir, table)
+    if not files.exists(path) and files.exists(f"{data_dir}/{WAREHOUSE}"):
+        return conformed(_from_lakehouse(Lake(spark, data_dir), table), SCHEMAS[table])
+    return finite_doubles(spark.read.schema(SCHEMAS[table]).parquet(path))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -36,24 +49,25 @@ def read_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_all_cores(landed, table_path(data_dir, "landing_rows"))
 
 
-def watch_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files at a path, oldest first. The path may be a single file."""
-    reader = configure(spark).readStream.schema(schema).option("pathGlobFilter", "*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if FileSystem(spark, path).is_file(path):
-        # The file source takes a folder or a pattern; this pattern matches just the one file.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
-
-
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     return _on_all_cores(watch_parquet(spark, path, SCHEMAS[table]), path)
 
 
+def _from_lakehouse(lake: Lake, table: str) -> DataFrame:
+    store = LandingFolder(lake.spark, lake.landing)
+    match table:
+        case "feed_messages":
+            raise ValueError("a lakehouse does not keep the raw feed; name a dataset folder")
+        case "landing_rows":
+            return store.all_rows()
+        case "landing_objects":
+            return objects_by_state(lake, store.described_objects())
+        case "dead_letters":
+            return SCHEMA_ERRORS.read(lake)
+    return lake.read_or_empty(STORED_TABLES[table], SCHEMAS[table])
+
+
 def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a single file that has too few row groups to keep every core busy."""
     spark = rows.sparkSession

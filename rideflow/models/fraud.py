@@ -55,7 +55,10 @@ def score_rides(rides: DataFrame, payments: DataFrame, drivers: DataFrame) -> Da
 
     signals = {name: _deviation(ratio, F.col(f"usual_{name}")) for name, ratio in ratios.items()}
     signals |= _checks()
-    excess = [F.greatest(z - USUAL_DEVIATION, F.lit(0.0)).alias(name) for name, z in signals.items()]
+    excess = [
+        F.greatest(signal - USUAL_DEVIATION, F.lit(0.0)).alias(name)
+        for name, signal in signals.items()
+    ]
     evidence = F.sqrt(sum(F.col(name) ** 2 for name in signals))
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in signals)

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rideflow.datasets import read_table, read_tables
 from rideflow.models import fraud, planning, predictions, segments
-from rideflow.sources.datasets import read_table, read_tables
 from rideflow.sources.scratch import scratch_folder
 
 # By default, models learn from the rides before this day and are tried on those from it on.

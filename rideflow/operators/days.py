@@ -24,3 +24,9 @@ def is_on_days(column: str, days: Iterable[Day]) -> Column:
     """
     tests = [f"{column} IS NULL" if day is None else f"{column} = DATE '{day}'" for day in days]
     return F.expr(" OR ".join(tests) or "false")
+
+
+def overlaps_days(start: str, end: str, days: Iterable[str]) -> Column:
+    """Whether the span between two timestamp columns reaches into one of the days."""
+    tests = [f"date({start}) <= DATE '{day}' AND date({end}) >= DATE '{day}'" for day in days]
+    return F.expr(" OR ".join(tests) or "false")

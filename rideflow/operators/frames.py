@@ -16,6 +16,17 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with exactly the columns and types of a flat schema. Columns they lack are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {dtype}) AS {name}"
+            for name, dtype in map(str.split, schema.split(","))
+        )
+    )
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

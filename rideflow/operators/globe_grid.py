@@ -37,7 +37,8 @@ class GlobeGrid:
         """Each point once for every cell that lies partly within its reach."""
         south, north = (self._row_at(self._latitude + side * self._reach) for side in (-1, 1))
         columns, spread = F.col("_columns"), F.col("_spread")
-        west, east = (F.floor((self._longitude + side * spread) / 360 * columns) for side in (-1, 1))
+        west = F.floor((self._longitude - spread) / 360 * columns)
+        east = F.floor((self._longitude + spread) / 360 * columns)
         at_most_all_around = F.sequence(west, F.least(east, west + columns - 1))
         return (
             points.withColumn("_spread", self._reach_in_longitude())

@@ -13,15 +13,15 @@ _USES = "-- uses:"
 
 
 def statement(name: str) -> str:
-    """The named statement, with the shared steps that its ``-- uses:`` line lists put in front.
+    """The named statement, with the shared steps that its ``-- uses:`` lines list put in front.
 
     A step written as ``latest_events as payloads`` is known under the second name.
     """
     text = _read(name)
-    uses = next((line for line in text.splitlines() if line.startswith(_USES)), None)
-    if uses is None:
+    uses = [line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES)]
+    if not uses:
         return text
-    steps = [step.split() for step in uses.removeprefix(_USES).split(",")]
+    steps = [step.split() for line in uses for step in line.split(",")]
     shared = ",\n".join(f"{step[-1]} AS MATERIALIZED (\n{_read(step[0])})" for step in steps)
     return f"WITH {shared}\nSELECT * FROM (\n{text})"
 

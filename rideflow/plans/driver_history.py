@@ -66,7 +66,9 @@ def merge(lake: Lake, bronze: DataFrame) -> None:
     that differ are written. The registrations are published last: until then, a repeated merge
     finds the same drivers.
     """
-    history = lake.table(HISTORY).require()
+    if not lake.has(HISTORY):
+        rebuild(lake)
+    history = lake.table(HISTORY)
     incoming = checkpoint(DRIVERS.from_bronze(bronze))
     change = Upsert(lake.table(DRIVERS.spec), KeySet(incoming, "event_id"))
     registrations = change.draft(incoming)

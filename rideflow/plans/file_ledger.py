@@ -73,6 +73,19 @@ def file_states(lake: Lake, objects: DataFrame) -> DataFrame:
     )
 
 
+def objects_by_state(lake: Lake, objects: DataFrame) -> DataFrame:
+    """The batch files with their ``state``, keyed as if each had been moved to its folder."""
+    statuses = current_ledger(lake).select("source_file", "status")
+    moved_key = F.concat("status", F.lit("/"), "source_file")
+    return (
+        with_folder_and_name(objects)
+        .where(is_batch_file())
+        .join(statuses, "source_file", "left")
+        .withColumn("object_key", F.coalesce(moved_key, "object_key"))
+        .select(*objects.columns, F.coalesce("status", "folder").alias("state"))
+    )
+
+
 def record_status(lake: Lake, files: DataFrame, status: str, run_id: str) -> None:
     """Enter a state for files that have not contributed any rows in it."""
     no_counts = files.selectExpr(

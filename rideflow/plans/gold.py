@@ -17,7 +17,7 @@ from rideflow.plans.silver import PAYMENTS, RIDES
 from rideflow.session import side_by_side
 from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.tables import TableSpec
+from rideflow.sources.tables import Draft, TableSpec
 
 
 @dataclass(frozen=True)
@@ -153,6 +153,16 @@ def rebuild(lake: Lake, batch: Batch | None = None, keep_if_empty: bool = True)
     side_by_side(lake.spark, [partial(write, mart) for mart in MARTS if mart.source in sources])
 
 
+def refresh_stored_marts(
+    lake: Lake, source: Draft, changed: DataFrame, batch: Batch | None = None
+) -> dict[Mart, set[Day]]:
+    """Refresh the marts of a silver table for a change that is about to be published to it."""
+    marts = [m for m in MARTS if m.source == source.table.spec and lake.table(m.spec).exists()]
+    rows = source.result.read() if marts else None
+    refreshes = [partial(mart.refresh, lake, rows, changed, batch) for mart in marts]
+    return dict(zip(marts, side_by_side(lake.spark, refreshes), strict=True))
+
+
 def main_figures(lake: Lake) -> DataFrame:
     """The count and the amount of every row of every stored mart, in one list."""
     schema = "mart string, business_date date, group_key string, item_count bigint, amount double"

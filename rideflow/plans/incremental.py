@@ -69,11 +69,11 @@ def catch_up(lake: Lake, up_to: int | None = None) -> None:
 
 def backfill(lake: Lake, increments: int) -> None:
     """Work through a bronze table in about equal steps, so that a stop costs at most one."""
-    shares = [step / increments for step in range(1, increments + 1)]
-    load_times = F.approx_percentile(F.unix_micros("ingested_at"), shares)
-    (cuts,) = lake.read(BRONZE).agg(load_times).first()
-    for cut in (cuts or [])[:-1]:
-        catch_up(lake, cut)
+    if shares := [step / increments for step in range(1, increments)]:
+        load_times = F.approx_percentile(F.unix_micros("ingested_at"), shares)
+        (cuts,) = lake.read(BRONZE).agg(load_times).first()
+        for cut in cuts or ():
+            catch_up(lake, cut)
     catch_up(lake)
 
 
@@ -144,12 +144,7 @@ def _update(lake: Lake, spec: TableSpec, rows: DataFrame, keys: KeySet, batch: B
     old_and_new = change.stored_and(rows)
     if spec == silver.RIDE_EVENTS.spec:
         _refold_rides(lake, draft, KeySet(old_and_new, "ride_id"), batch)
-    refreshes = [
-        partial(mart.refresh, lake, draft.result.read(), old_and_new, batch)
-        for mart in gold.MARTS
-        if mart.source == spec
-    ]
-    side_by_side(lake.spark, refreshes)
+    gold.refresh_stored_marts(lake, draft, old_and_new, batch)
     draft.publish(batch)
 
 

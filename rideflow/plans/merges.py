@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rideflow.operators.days import Day
 from rideflow.operators.joins import KeySet
 from rideflow.plans import silver
-from rideflow.plans.gold import DAILY_RIDE_KPIS
+from rideflow.plans.gold import Mart, refresh_stored_marts
 from rideflow.plans.ride_fold import (
     EARLIEST,
     FIRST_KNOWN,
@@ -19,7 +19,7 @@ from rideflow.plans.ride_fold import (
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import checkpoint
 from rideflow.sources.tables import Draft, Table
-from rideflow.sources.upserts import Upsert, upsert
+from rideflow.sources.upserts import Upsert
 
 
 def merged_rides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -46,16 +46,15 @@ def merge_rides(lake: Lake, bronze: DataFrame) -> DataFrame:
     return merged
 
 
-def merge_rides_and_refresh(lake: Lake, bronze: DataFrame) -> set[Day]:
-    """Merge events into the rides, refresh the daily mart where they fall, and return those days.
+def merge_rides_and_refresh(lake: Lake, bronze: DataFrame) -> dict[Mart, set[Day]]:
+    """Merge events into the rides, refresh the stored marts where they fall; return those days.
 
     A late request can move a ride to an earlier day, so both its old and its new day count. The
     rides are published last: until then, a repeated call finds the same old days.
     """
     merged, draft = _draft_ride_merge(lake.table(silver.RIDES), bronze)
     before = merged.dropna(subset="stored").select("stored.*")
-    old_and_new = before.union(merged.select(*RIDE_COLUMNS))
-    days = DAILY_RIDE_KPIS.refresh(lake, draft.result.read(), old_and_new)
+    days = refresh_stored_marts(lake, draft, before.union(merged.select(*RIDE_COLUMNS)))
     draft.publish()
     return days
 
@@ -63,7 +62,8 @@ def merge_rides_and_refresh(lake: Lake, bronze: DataFrame) -> set[Day]:
 def upsert_payments(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Add new payment events and replace stored ones by newer copies, never by stale ones.
 
-    Returns the rows that were written, with their ``change_kind``: 'inserted' or 'updated'.
+    A stored payment mart is refreshed too. Returns the rows that were written, with their
+    ``change_kind``: 'inserted' or 'updated'.
     """
     table = lake.table(silver.PAYMENTS.spec).require()
     incoming = checkpoint(silver.PAYMENTS.from_bronze(bronze))
@@ -75,8 +75,11 @@ def upsert_payments(lake: Lake, bronze: DataFrame) -> DataFrame:
         .withColumn("change_kind", F.when(is_new, "inserted").otherwise("updated"))
         .drop("stored")
     )
-    replaced = KeySet(written.where("change_kind = 'updated'"), "event_id")
-    upsert(table, written.drop("change_kind"), replaced)
+    change = Upsert(table, KeySet(written.where("change_kind = 'updated'"), "event_id"))
+    rows = written.drop("change_kind")
+    draft = change.draft(rows)
+    refresh_stored_marts(lake, draft, change.stored_and(rows))
+    draft.publish()
     return written
 
 

@@ -9,6 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rideflow.datasets import (
+    read_landed_payloads,
+    read_messages,
+    read_table,
+    stream_table,
+    table_path,
+)
 from rideflow.event_schema import FIELDS_BY_KIND, Kind
 from rideflow.operators.days import is_on_days
 from rideflow.operators.frames import no_rows
@@ -26,16 +33,10 @@ from rideflow.plans import (
     silver,
     validation,
 )
+from rideflow.plans.adoption import STORED_TABLES, adopt
 from rideflow.plans.batch_cuts import batch_cuts
 from rideflow.plans.copies import latest_copies
-from rideflow.plans.ride_fold import RIDE_COLUMNS, with_ride_status
-from rideflow.sources.datasets import (
-    read_landed_payloads,
-    read_messages,
-    read_table,
-    stream_table,
-    table_path,
-)
+from rideflow.plans.ride_fold import RIDE_COLUMNS
 from rideflow.sources.dead_letters import INVALID_JSON, SCHEMA_ERRORS
 from rideflow.sources.files import FileSystem
 from rideflow.sources.lake import Lake
@@ -45,14 +46,6 @@ from rideflow.sources.schemas import LANDED_FILE, SCHEMAS
 from rideflow.sources.scratch import scratch_folder
 from rideflow.sources.tables import TableSpec
 
-# The lakehouse table that each table of a dataset stands for.
-_TABLES = {
-    "bronze_events": bronze.BRONZE,
-    "rides": silver.RIDES,
-    "payments": silver.PAYMENTS.spec,
-    "drivers": silver.DRIVERS.spec,
-}
-
 
 def ingest_feed_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into pending batch files; return the landed events."""
@@ -278,7 +271,7 @@ def gold_refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, mart = _lake_with(spark, data_dir, "rides"), gold.DAILY_RIDE_KPIS
     lake.table(mart.spec).replace(mart.build(lake.read(silver.RIDES)), keep_if_empty=False)
     days = merges.merge_rides_and_refresh(lake, read_table(spark, data_dir, "bronze_events"))
-    refreshed = F.coalesce(is_on_days("business_date", days), F.lit(False))
+    refreshed = F.coalesce(is_on_days("business_date", days[mart]), F.lit(False))
     return _ride_mart(lake, mart).withColumn("refreshed", refreshed)
 
 
@@ -292,12 +285,8 @@ def driver_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with(spark: SparkSession, data_dir: str, name: str) -> Lake:
     """A lakehouse that starts with its own copy of a table, for a job that changes that table."""
-    lake, spec, rows = Lake.temporary(spark), _TABLES[name], read_table(spark, data_dir, name)
-    if spec == silver.RIDES:
-        rows = with_ride_status(rows)
-    elif spec.layer == "silver":
-        rows = rows.withColumn("updated_at", F.now())
-    lake.table(spec).replace(rows, keep_if_empty=False)
+    lake = Lake.temporary(spark)
+    adopt(lake, name, read_table(spark, data_dir, name))
     return lake
 
 
@@ -305,7 +294,7 @@ def _lake_reading(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A lakehouse that finds tables by name where they lie, for a job that only reads them."""
     lake = Lake.temporary(spark)
     for name in names:
-        lake.link(_TABLES[name], table_path(data_dir, name), SCHEMAS[name])
+        lake.link(STORED_TABLES[name], table_path(data_dir, name), SCHEMAS[name])
     return lake
 
 

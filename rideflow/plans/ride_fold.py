@@ -27,15 +27,19 @@ def fold_rides(ride_events: DataFrame, **totals: Column) -> DataFrame:
     Every column is a minimum or a maximum, so each task folds its own rows first and a stuck
     ride with endless events costs no more to shuffle than any other.
     """
-    sequence = F.struct(F.isnull("event_ts"), "event_ts", "message_id", "event_id")
     rides = (
-        ride_events.withColumn("_sequence", sequence)
+        ride_events.withColumn("_sequence", event_order())
         .groupBy("ride_id")
         .agg(*_ride_columns(), *(value.alias(name) for name, value in totals.items()))
     )
     return with_ride_status(rides)
 
 
+def event_order() -> Column:
+    """Sorts a ride's events by time, untimed ones last, and then by how they arrived."""
+    return F.struct(F.isnull("event_ts"), "event_ts", "message_id", "event_id")
+
+
 def with_ride_status(rides: DataFrame) -> DataFrame:
     return rides.withColumns({"ride_status": ride_status(), "updated_at": F.now()})
 

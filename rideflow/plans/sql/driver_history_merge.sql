@@ -10,7 +10,8 @@ WITH registrations AS (
     QUALIFY event_id = max(event_id) OVER (PARTITION BY driver_id, effective_at)
 ), changes AS (
     SELECT * FROM counted
-    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY driver_id ORDER BY effective_at)
+    QUALIFY details IS DISTINCT FROM lag(details)
+        OVER (PARTITION BY driver_id ORDER BY effective_at)
 )
 SELECT driver_id, (row_number() OVER timeline)::INT AS version_no,
        name, license_number, rating, vehicle_id,

@@ -1,2 +1,3 @@
--- uses: defaulted_payloads as payloads, parsed, event_types, verdicts, rides_from_feed as rides, gold_service_revenue_daily as mart
+-- uses: defaulted_payloads as payloads, parsed, event_types, verdicts, rides_from_feed as rides
+-- uses: gold_service_revenue_daily as mart
 SELECT * FROM mart

@@ -1,4 +1,5 @@
--- uses: gold_daily_ride_kpis as days, gold_driver_performance_daily as per_driver, gold_service_revenue_daily as per_service, gold_payment_method_daily as per_method
+-- uses: gold_daily_ride_kpis as days, gold_driver_performance_daily as per_driver
+-- uses: gold_service_revenue_daily as per_service, gold_payment_method_daily as per_method
 SELECT 'daily_ride_kpis' AS mart, business_date, NULL::TEXT AS group_key,
        total_rides_requested AS item_count, total_revenue AS amount
 FROM days

@@ -1,6 +1,7 @@
 -- One row per ride from its shredded events.
 SELECT ride_id,
-       any_value(COLUMNS('^(rider_id|driver_id|service_id)$') ORDER BY event_ts NULLS LAST, event_id),
+       any_value(COLUMNS('^(rider_id|driver_id|service_id)$')
+           ORDER BY event_ts NULLS LAST, event_id),
        min(event_ts) FILTER (event_type = 'ride_requested') AS requested_at,
        min(coalesce(started_at, event_ts)) FILTER (event_type = 'ride_started') AS started_at,
        min(coalesce(completed_at, event_ts)) FILTER (event_type = 'trip_completed') AS completed_at,

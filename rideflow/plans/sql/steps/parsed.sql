@@ -51,7 +51,8 @@ WITH checked AS (
 )
 SELECT * EXCLUDE (keys, texts, entries, places, readings),
        map_from_entries(entries) AS text,
-       map_from_entries([(r.key, if(isfinite(r.number), r.number, NULL)) FOR r IN readings]) AS number,
+       map_from_entries([(r.key, if(isfinite(r.number), r.number, NULL)) FOR r IN readings])
+           AS number,
        map_from_entries([
            (r.key, try_cast(r.iso.day AS DATE)::TIMESTAMPTZ + to_microseconds(
                ('0' || r.iso.h)::BIGINT * 3600000000

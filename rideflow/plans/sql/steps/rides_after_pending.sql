@@ -13,7 +13,8 @@ WITH latest AS (
 )
 SELECT min(instant) FILTER (kind = 'ride_requested') AS requested_at,
        min(coalesce(time['started_at'], instant)) FILTER (kind = 'ride_started') AS started_at,
-       min(coalesce(time['completed_at'], instant)) FILTER (kind = 'trip_completed') AS completed_at,
+       min(coalesce(time['completed_at'], instant)) FILTER (kind = 'trip_completed')
+           AS completed_at,
        max(number['distance_km']) AS distance_km,
        max(number['fare']) AS fare
 FROM latest

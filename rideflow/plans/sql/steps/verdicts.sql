@@ -10,7 +10,8 @@ WITH faults AS (
             WHEN f IN ('event_ts', 'started_at', 'completed_at') AND time[f] IS NULL
                 THEN 'must be an ISO timestamp'
             WHEN f IN ('pickup', 'dropoff') AND NOT coalesce(
-                abs(number[f || '/latitude']) <= 90 AND abs(number[f || '/longitude']) <= 180, false)
+                abs(number[f || '/latitude']) <= 90
+                    AND abs(number[f || '/longitude']) <= 180, false)
                 THEN 'must contain latitude and longitude' END)
         FOR f IN ['event_id', 'event_type', 'event_ts'] || coalesce(required, [])
     ]) AS fault

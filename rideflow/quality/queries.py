@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.quality import deliveries, integrity, payments, rejects, sketches
-from rideflow.sources.datasets import read_landed_payloads, read_messages, read_table, read_tables
+from rideflow.datasets import read_landed_payloads, read_messages, read_table, read_tables
+from rideflow.quality import deliveries, figures, integrity, losses, payments, rejects, sketches
 from rideflow.sources.lake import Lake
 
 
@@ -76,3 +76,33 @@ def ride_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment events that repeat an earlier charge for the same ride."""
     return payments.repeated_charges(read_table(spark, data_dir, "payments"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of more than 15 minutes on a connection of the feed."""
+    return losses.outages(read_table(spark, data_dir, "feed_messages"))
+
+
+def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load run took into bronze and what it refused."""
+    return losses.run_history(*read_tables(spark, data_dir, "bronze_events", "dead_letters"))
+
+
+def dead_letter_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rejected events were sent again in good form, and which are still lost."""
+    return losses.letter_resolution(*read_tables(spark, data_dir, "dead_letters", "bronze_events"))
+
+
+def ride_event_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose events disagree about the rider, the driver or the service."""
+    return figures.party_conflicts(read_table(spark, data_dir, "bronze_events"))
+
+
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's reported revenue is quotes that nobody was charged."""
+    return figures.overstated_revenue(read_table(spark, data_dir, "bronze_events"))
+
+
+def daily_kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events would change the daily figures that were reported for the stored rides."""
+    return figures.restatements(*read_tables(spark, data_dir, "rides", "bronze_events"))

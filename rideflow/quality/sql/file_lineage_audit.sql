@@ -1,7 +1,8 @@
 -- uses: landed_files
 WITH stored AS (
     SELECT source_file,
-           list_sort(list_intersect(folders, ['pending', 'processing', 'processed', 'failed'])) AS states
+           list_sort(list_intersect(folders, ['pending', 'processing', 'processed', 'failed']))
+               AS states
     FROM landed_files
     WHERE ends_with(source_file, '.parquet') AND len(states) > 0
 ), files AS (
@@ -11,7 +12,8 @@ WITH stored AS (
 ), counted AS (
     SELECT source_file, coalesce(array_to_string(states, ','), '') AS folders,
            (SELECT count(*) FROM landing_rows r WHERE r.source_file = f.source_file) AS landed_rows,
-           (SELECT count(*) FROM bronze_events b WHERE b.source_file = f.source_file) AS bronze_rows,
+           (SELECT count(*) FROM bronze_events b WHERE b.source_file = f.source_file)
+               AS bronze_rows,
            (SELECT count(DISTINCT run_id) FROM bronze_events b WHERE b.source_file = f.source_file)
                AS run_count
     FROM files f LEFT JOIN stored USING (source_file)

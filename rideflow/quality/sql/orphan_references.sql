@@ -1,6 +1,7 @@
 SELECT relation, missing_id, count(*) AS row_count, min(seen) AS first_seen
 FROM (
-    SELECT 'rides.rider_id', rider_id, bronze_ingested_at FROM rides ANTI JOIN riders USING (rider_id)
+    SELECT 'rides.rider_id', rider_id, bronze_ingested_at
+    FROM rides ANTI JOIN riders USING (rider_id)
     UNION ALL
     SELECT 'rides.driver_id', driver_id, bronze_ingested_at
     FROM rides ANTI JOIN drivers USING (driver_id)

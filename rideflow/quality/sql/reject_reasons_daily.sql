@@ -1,5 +1,6 @@
 -- uses: landed_payloads as payloads, parsed, event_types, verdicts
-SELECT try_strptime(regexp_extract(source_file, '^events_(\d{8})', 1), '%Y%m%d')::DATE AS landed_date,
+SELECT try_strptime(regexp_extract(source_file, '^events_(\d{8})', 1), '%Y%m%d')::DATE
+           AS landed_date,
        error_reason,
        count(*) AS rejected_rows,
        count(DISTINCT source_file) AS files_affected,

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.session import configure
-from rideflow.sources.datasets import watch_parquet
+from rideflow.sources.file_streams import file_stream, watch_parquet
 from rideflow.sources.schemas import SCHEMAS
 
 FORMATS = ("parquet", "text")
@@ -23,8 +22,7 @@ def watch_feed(
     """
     if file_format == "parquet":
         return watch_parquet(spark, path, SCHEMAS["feed_messages"], files_per_batch)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    lines = configure(spark).readStream.options(**limit).text(path)
+    lines = file_stream(spark, files_per_batch).text(path)
     return lines.selectExpr(
         "bigint(NULL) AS message_id",
         "bigint(NULL) AS connection_id",

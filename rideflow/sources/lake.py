@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rideflow.operators.frames import finite_doubles
+from rideflow.operators.frames import finite_doubles, no_rows
 from rideflow.session import configure
 from rideflow.sources.catalog import create_namespace
 from rideflow.sources.files import FileSystem
@@ -17,6 +17,8 @@ from rideflow.sources.journal import Journal
 from rideflow.sources.scratch import scratch_folder
 from rideflow.sources.tables import VERSIONS, Table, TableSpec
 
+WAREHOUSE = "warehouse"
+
 _TEMPORARY_PREFIX = f"temporary_{uuid.uuid4().hex[:12]}_"
 _temporary_numbers = itertools.count()
 
@@ -50,7 +52,7 @@ class Lake:
         self.root = self._absolute(root)
         self.landing = self._absolute(landing) if landing else f"{self.root}/landing"
         self.dead_letters = self._absolute(dead_letters) if dead_letters else f"{self.root}/dlq"
-        self.warehouse = self._absolute(warehouse) if warehouse else f"{self.root}/warehouse"
+        self.warehouse = self._absolute(warehouse) if warehouse else f"{self.root}/{WAREHOUSE}"
         self.pending = f"{self.landing}/pending"
 
     @classmethod
@@ -92,6 +94,10 @@ class Lake:
             return finite_doubles(self.spark.table(table.name))
         return table.read()
 
+    def read_or_empty(self, spec: TableSpec, schema: str) -> DataFrame:
+        """Read a table that was not written if it never had a row."""
+        return self.read(spec) if self.has(spec) else no_rows(self.spark, schema)
+
     def link(self, spec: TableSpec, path: str, schema: str) -> None:
         """Enter Parquet files that lie elsewhere in the catalog, for jobs to read as this table."""
         table, columns = self.table(spec), StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rideflow.operators.frames import finite_doubles
 from rideflow.operators.joins import KeySet
-from rideflow.sources.datasets import watch_parquet
+from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.files import FileSystem
 from rideflow.sources.schemas import LANDED_FILE
 
@@ -87,10 +87,24 @@ class LandingFolder:
         keys = pa.array(_list_files(self.spark, self.root), pa.string())
         return self.spark.createDataFrame(pa.table({"object_key": keys}))
 
+    def described_objects(self) -> DataFrame:
+        """The objects with ``size_bytes`` and, unless they are empty, ``last_modified``."""
+        root = FileSystem(self.spark, self.root).absolute(self.root)
+        details = _file_listing(self.spark, self.root).select(
+            F.substr("path", F.lit(len(f"{root}/") + 1)).alias("object_key"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("last_modified"),
+        )
+        return self.objects().select("object_key").join(details, "object_key", "left").fillna(0)
+
     def rows(self, files: DataFrame) -> DataFrame:
         portion = files.select("object_key").collect()
         return _read_files(self.spark, [f"{self.root}/{key}" for (key,) in portion])
 
+    def all_rows(self) -> DataFrame:
+        """The rows of every readable batch file, in whatever state."""
+        return _read_files(self.spark, _batch_files(self.spark, self.root))
+
 
 def read_landed_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read the Parquet files at a path into the one landing schema, whatever columns each has."""
@@ -108,11 +122,9 @@ def watch_landed_folder(
 
 def read_landed_input(spark: SparkSession, path: str) -> DataFrame:
     """The batch file at a path, or all below it. Unlike in a run, an unreadable one is an error."""
-    names = [name for name in _list_files(spark, path) if name.endswith(BATCH_SUFFIX)]
-    if not names:
+    paths = [path] if FileSystem(spark, path).is_file(path) else _batch_files(spark, path)
+    if not paths:
         raise FileNotFoundError(f"no Parquet file at {path}")
-    is_file = FileSystem(spark, path).is_file(path)
-    paths = [path] if is_file else [f"{path}/{name}" for name in names]
     return _read_files(spark, paths, skip_unreadable=False)
 
 
@@ -128,15 +140,24 @@ def _with_origin(scan: DataFrame) -> DataFrame:
     )
 
 
+def _file_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's listing of all files below a folder, which it makes in parallel for large trees."""
+    folders = [folder] if FileSystem(spark, folder).exists(folder) else []
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+
+
 def _list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of all files below a folder, relative to it. Spark lists large trees in parallel."""
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
-        return []
-    # The rows of this source would leave out empty files, which have to be reported as failed.
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    prefix = urlsplit(files.absolute(folder)).path + "/"
-    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in listing.inputFiles()]
+    """Paths of all files below a folder, relative to it."""
+    # The rows of the listing would leave out empty files, which have to be reported as failed.
+    uris = _file_listing(spark, folder).inputFiles()
+    prefix = urlsplit(FileSystem(spark, folder).absolute(folder)).path + "/"
+    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
+
+
+def _batch_files(spark: SparkSession, folder: str) -> list[str]:
+    """One path per batch file name below a folder. An interrupted move leaves a name twice."""
+    keys = sorted(key for key in _list_files(spark, folder) if key.endswith(BATCH_SUFFIX))
+    return list({key.rpartition("/")[2]: f"{folder}/{key}" for key in keys}.values())
 
 
 def _read_files(spark: SparkSession, paths: list[str], skip_unreadable: bool = True) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from rideflow.operators.days import Day
 from rideflow.sources.catalog import CatalogEntry
 from rideflow.sources.day_folders import DayFolders
+from rideflow.sources.file_streams import file_stream
 from rideflow.sources.files import FileSystem
 from rideflow.sources.journal import Batch, Journal
 
@@ -28,6 +29,9 @@ logger = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 
+# Folders of appended rows start with this, so that a stream can tell them from rewritten ones.
+_APPEND = "append"
+
 
 class TableNotFound(LookupError):
     """A job needs a table that no earlier job has written."""
@@ -106,15 +110,22 @@ class Table:
         Files show when their write ends, a moment before it is published. If a job dies just
         then and is repeated, the stream sees its rows twice.
         """
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.schema(f"{self.require().folders.schema}, write_id string")
-        appends = f"{self.path}/write_id=append-*/*"
-        return reader.options(basePath=self.path, **limit).parquet(appends).drop("write_id")
+        schema = f"{self.require().folders.schema}, write_id string"
+        reader = file_stream(self.spark, files_per_batch).schema(schema)
+        # Naming the day folders keeps out the working folder of a write that is under way.
+        appends = f"{self.path}/write_id={_APPEND}-*/{self.spec.partition_by}=*"
+        return reader.option("basePath", self.path).parquet(appends).drop("write_id")
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with these rows as its first append, even if there are none."""
+        if self.exists():
+            raise FileExistsError(f"table {self.name} already exists at {self.path}")
+        self.draft(rows, self.folders, _APPEND).publish()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table on first use. Without rows nothing is written."""
         if not self.holds(batch):
-            draft = self.draft(rows, self.folders.of_days(()), label="append")
+            draft = self.draft(rows, self.folders.of_days(()), _APPEND)
             if draft.added:
                 draft.publish(batch)
 

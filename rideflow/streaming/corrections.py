@@ -56,8 +56,8 @@ def keep_ride_state(lake: Lake, bronze: DataFrame, schedule: Continuously | None
     def refold(latest: DayFolders, old_and_new: DataFrame, batch: Batch) -> None:
         ride_ids = KeySet(old_and_new.dropna(subset="ride_id"), "ride_id")
         events = RIDE_EVENTS.from_latest(latest.read_matching(ride_ids))
-        rides = fold_rides(events, event_count=F.count("*"))
-        upsert(lake.table(RIDE_STATE), rides.select("ride_id", *_RIDE_STATE_COLUMNS), ride_ids, batch)
+        rides = fold_rides(events, event_count=F.count("*")).select("ride_id", *_RIDE_STATE_COLUMNS)
+        upsert(lake.table(RIDE_STATE), rides, ride_ids, batch)
 
     ride_id = F.when(RIDE_EVENTS.is_own_event(), sent("ride_id")).alias("ride_id")
     tagged = read_fields(bronze, ["ride_id"]).select(*bronze.columns, ride_id)

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.functions.times import interval
-from rideflow.operators.days import distinct_days
+from rideflow.operators.days import Day, distinct_days
 from rideflow.operators.joins import KeySet
 from rideflow.operators.payloads import is_object, read_fields, sent
 from rideflow.plans.ingest import fill_defaults
 from rideflow.plans.validation import judge_payloads
 from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
+from rideflow.sources.scratch import checkpoint
 from rideflow.sources.tables import TableSpec
-from rideflow.sources.upserts import upsert
+from rideflow.sources.upserts import Upsert, upsert
 from rideflow.streaming.runner import Continuously, run_stream
 
 DEMAND = TableSpec("live", "demand_windows", "window_date", partial(F.to_date, "window_start"))
@@ -35,22 +36,26 @@ PAY_WITHIN = timedelta(minutes=60)
 
 def count_demand(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
     """Count each service's distinct requests in one-hour windows that start every 15 minutes."""
-    requests = bronze.where(F.col("event_type") == "ride_requested").dropna(subset="event_ts")
-    windows = (
-        read_fields(requests, ["service_id"])
-        .select("event_id", "event_ts", sent("service_id"))
-        .dropna(subset="service_id")
-        .dropDuplicates()
-        .groupBy("service_id", F.window("event_ts", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("requests"))
-        .select(
-            "service_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "requests",
+    window = ("service_id", "window_start", "window_end")
+
+    def write(requests: DataFrame, batch: Batch) -> None:
+        table = lake.table(DEMAND)
+        if table.holds(batch):
+            return
+        gains = checkpoint(
+            requests.groupBy("service_id", F.window("event_ts", "60 minutes", "15 minutes"))
+            .count()
+            .select("service_id", "window.start", "window.end", "count")
+            .toDF(*window, "requests")
         )
-    )
-    _keep_windows(lake, DEMAND, windows, "service_id", schedule)
+        change = Upsert(table, KeySet(gains, *window), _window_days(gains))
+        counts = change.stored_and(gains).groupBy(*window).agg(F.sum("requests").alias("requests"))
+        change.draft(counts).publish(batch)
+
+    timed = bronze.where(F.col("event_type") == "ride_requested").dropna(subset="event_ts")
+    requests = read_fields(timed, ["service_id"]).select("event_id", "event_ts", sent("service_id"))
+    new_requests = _first_sightings(requests.dropna(subset="service_id"))
+    run_stream(lake, DEMAND.name, new_requests, write, schedule, output_mode="update")
 
 
 def count_rejects(lake: Lake, messages: DataFrame, schedule: Continuously | None = None) -> None:
@@ -68,7 +73,12 @@ def count_rejects(lake: Lake, messages: DataFrame, schedule: Continuously | None
         )
         .withColumn("reject_rate", rejects / F.col("messages"))
     )
-    _keep_windows(lake, FEED_HEALTH, hours, "connection_id", schedule)
+
+    def write(updated: DataFrame, batch: Batch) -> None:
+        keys = KeySet(updated, "connection_id", "window_start")
+        upsert(lake.table(FEED_HEALTH), updated, keys, batch, _window_days(updated))
+
+    run_stream(lake, FEED_HEALTH.name, hours, write, schedule, output_mode="update")
 
 
 def match_payments(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
@@ -113,11 +123,17 @@ def match_payments(lake: Lake, bronze: DataFrame, schedule: Continuously | None
     run_stream(lake, PAYMENT_MATCHES.name, trips, write, schedule, output_mode="update")
 
 
-def _keep_windows(
-    lake: Lake, spec: TableSpec, windows: DataFrame, key: str, schedule: Continuously | None
-) -> None:
-    def write(updated: DataFrame, batch: Batch) -> None:
-        days = distinct_days(updated, F.to_date("window_start"))
-        upsert(lake.table(spec), updated, KeySet(updated, key, "window_start"), batch, days)
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in update mode, in the first batch that has it.
+
+    ``dropDuplicates`` would send every copy of a retry storm to the one task with its state. An
+    aggregate combines the copies before the shuffle.
+    """
+    # In a stream this is the time of the batch, which Spark keeps if it has to repeat the batch.
+    batch_time = F.now()
+    is_new = (F.min(batch_time) == F.max(batch_time)).alias("is_new")
+    return stream.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
+
 
-    run_stream(lake, spec.name, windows, write, schedule, output_mode="update")
+def _window_days(windows: DataFrame) -> set[Day]:
+    return distinct_days(windows, F.to_date("window_start"))

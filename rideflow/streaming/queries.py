@@ -10,9 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.operators.frames import no_rows
+from rideflow.datasets import stream_table
 from rideflow.plans import bronze
-from rideflow.sources.datasets import stream_table
 from rideflow.sources.lake import Lake
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.sources.tables import TableSpec
@@ -23,8 +22,7 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed rows into an empty bronze table as they appear."""
     lake = Lake.temporary(spark)
     loading.load_bronze(lake, stream_table(spark, data_dir, "landing_rows"))
-    is_written = lake.has(bronze.BRONZE)
-    rows = lake.read(bronze.BRONZE) if is_written else no_rows(spark, SCHEMAS["bronze_events"])
+    rows = lake.read_or_empty(bronze.BRONZE, SCHEMAS["bronze_events"])
     event = ("event_id", "event_type", "event_ts", "event_date")
     return rows.select("source_file", "row_no", *event, "run_id", "ingested_at")
 

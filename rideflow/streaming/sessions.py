@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rideflow.functions.json_values import as_timestamp, is_missing
 from rideflow.functions.numbers import one_if
+from rideflow.functions.times import interval
+from rideflow.operators.days import distinct_days, overlaps_days
 from rideflow.operators.frames import differences, evaluate_once
 from rideflow.operators.joins import KeySet
 from rideflow.operators.sessions import merge_spans
@@ -60,8 +62,13 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _merge_into(table: Table, spans: DataFrame, batch: Batch) -> None:
-    """Merge spans with their riders' stored sessions, and write only the sessions that change."""
-    stored = KeySet(spans, "rider_id").keep(table.read()).select(*spans.columns)
+    """Merge spans with the stored sessions around them, and write only the sessions that change."""
+    silence = interval(LONGEST_SILENCE)
+    reach = F.array(F.col("session_start") - silence, F.col("session_end") + silence)
+    days = distinct_days(spans, F.explode(reach.cast("array<date>")))
+    nearby = table.read().where(overlaps_days("session_start", "session_end", days))
+    stored = KeySet(spans, "rider_id").keep(nearby).select(*spans.columns)
     with cached(differences(stored, _merged(stored.union(spans)))) as changes:
-        replaced = KeySet(changes.where("NOT is_new"), "rider_id", "session_start")
-        upsert(table, changes.where("is_new").drop("is_new"), replaced, batch)
+        old, new = changes.where("NOT is_new"), changes.where("is_new").drop("is_new")
+        old_days = distinct_days(old, F.to_date("session_start"))
+        upsert(table, new, KeySet(old, "rider_id", "session_start"), batch, old_days)

@@ -37,7 +37,8 @@ ODD_VALUES = {
     ],
     Kind.LOCATION: [
         *({"latitude": 90, "longitude": -180}, {"latitude": "1.5", "longitude": "2", "address": 7}),
-        *('{"latitude": 1, "longitude": 2, "address": "Quay"}', '{"latitude": 1, "longitude": 2} x'),
+        '{"latitude": 1, "longitude": 2, "address": "Quay"}',
+        '{"latitude": 1, "longitude": 2} x',
         *({"latitude": 90.1, "longitude": 0}, {"latitude": True, "longitude": 0}, {"latitude": 1}),
         *({"Latitude": 1, "longitude": 2}, [1, 2], "by the gate", {}),
     ],
@@ -98,7 +99,8 @@ class _Generator(random.Random):
         if self.random() < odd:
             event[self.choice(["event_id", "event_type"])] = self.choice([17, "Other", *BLANKS])
         if self.random() < odd:
-            event |= {"Fare": "x", "app.build": [1], "device": {"event_id": 9, "b": {"z": 1, "a": 2}}}
+            device = {"event_id": 9, "b": {"z": 1, "a": 2}}
+            event |= {"Fare": "x", "app.build": [1], "device": device}
         return {key: value for key, value in event.items() if self.random() >= odd / 4}
 
     def text(self, event: dict) -> str:
@@ -216,7 +218,8 @@ def mutations(text: str, count: int) -> list[str]:
     for _ in range(count):
         copy = text
         for _ in range(make.randrange(1, 4)):
-            place = make.choice([0, len(copy), make.randrange(len(copy)), make.randrange(len(copy))])
+            end = len(copy)
+            place = make.choice([0, end, make.randrange(end), make.randrange(end)])
             copy = copy[:place] + make.choice(pieces) + copy[place + make.randrange(2) :]
         damaged.append(copy)
     return damaged

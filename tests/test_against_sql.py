@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 import rideflow
-from rideflow.cli import named_queries
 from rideflow.plain_sql import statement
+from rideflow.queries import named_queries
 from tests.support import assert_same_rows, sql_rows
 
 STATED = sorted(path.stem for path in Path(rideflow.__file__).parent.glob("*/sql/*.sql"))

@@ -24,7 +24,10 @@ from tests.support import (
 )
 
 MIXED, ALL_BAD, BROKEN = (f"events_2025032{day}T000000_f.parquet" for day in (4, 5, 6))
-CONTENTS = {MIXED: [event("trip_completed", "a"), event("new_rider", "b"), "{"], ALL_BAD: ["[]", ""]}
+CONTENTS = {
+    MIXED: [event("trip_completed", "a"), event("new_rider", "b"), "{"],
+    ALL_BAD: ["[]", ""],
+}
 
 
 @pytest.fixture
@@ -80,7 +83,8 @@ def test_files_of_different_layouts_are_read_into_one_schema(spark, tmp_path):
     write_file(tmp_path / "c.parquet", "event_id string, raw_payload string", [row])
     (tmp_path / "notes.txt").write_text("not a batch file")
     rows = with_layout(read_landed_folder(spark, str(tmp_path)))
-    assert values_of(rows, "source_file", "row_no", "layout", "event_id", "fare", "raw_payload") == [
+    columns = ("source_file", "row_no", "layout", "event_id", "fare", "raw_payload")
+    assert values_of(rows, *columns) == [
         ("a b.parquet", 0, "columns", "", 1.5, None),
         ("b.parquet", 0, "payload", None, None, "{}"),
         ("b.parquet", 1, "payload", None, None, "{}"),
@@ -90,7 +94,8 @@ def test_files_of_different_layouts_are_read_into_one_schema(spark, tmp_path):
 
 def test_a_file_with_inferred_column_types_is_loaded_from_its_payloads(spark, lake):
     row = {"phone": 555, "rating": None, "raw_payload": json.dumps(event("new_rider", phone=555))}
-    write_file(local(lake.pending) / MIXED, "phone bigint, rating bigint, raw_payload string", [row])
+    inferred = "phone bigint, rating bigint, raw_payload string"
+    write_file(local(lake.pending) / MIXED, inferred, [row])
     (local(lake.pending) / BROKEN).touch()
     file_runs.Run(lake, LandingFolder(spark, lake.landing)).process_pending()
     assert ledger(lake) == {MIXED: "processed", BROKEN: "failed"}

@@ -7,10 +7,10 @@ import pytest
 
 from rideflow.analytics import queries as analytics
 from rideflow.analytics import riders
+from rideflow.datasets import read_table
 from rideflow.operators.bloom import build_filter, might_contain
 from rideflow.plain_sql import statement
 from rideflow.quality import queries, rejects, sketches
-from rideflow.sources.datasets import read_table
 from tests.support import rows_of, sql_rows, table_rows, values_of
 
 
@@ -19,7 +19,8 @@ def test_active_riders_are_within_five_percent(spark, dataset):
     for ride in table_rows(dataset, "rides"):
         if ride["requested_at"] and ride["rider_id"] is not None:
             by_day[ride["requested_at"].date()].append(ride["rider_id"])
-    found = {row["business_date"]: row for row in rows_of(analytics.approx_active_riders(spark, dataset))}
+    estimates = rows_of(analytics.approx_active_riders(spark, dataset))
+    found = {row["business_date"]: row for row in estimates}
     assert found.keys() == by_day.keys()
     for day, row in found.items():
         assert row["ride_count"] == len(by_day[day])
@@ -42,7 +43,8 @@ def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, dataset):
     exact = {(row["service_id"], row["week"]): row["fares"] for row in sql_rows(dataset, groups)}
     for row in rows_of(analytics.approx_fare_quantiles(spark, dataset)):
         fares = exact.pop((row["service_id"], row["week_start"]))
-        assert (row["trips"], row["min_fare"], row["max_fare"]) == (len(fares), min(fares), max(fares))
+        assert row["trips"] == len(fares)
+        assert (row["min_fare"], row["max_fare"]) == (min(fares), max(fares))
         for share, value in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
             assert value in fares
             assert sum(fare < value for fare in fares) <= (share + 0.005) * len(fares) + 1

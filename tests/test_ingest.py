@@ -117,7 +117,8 @@ def cuts_one_by_one(feed: list[dict], size: int, seconds: int) -> list[dict]:
             taken = [row for row in queue[:size] if row["received_at"] < deadline]
             on_arrival = len(taken) in (0, size)
             taken = taken or queue[:1]
-            flushed, queue = taken[-1]["received_at"] if on_arrival else deadline, queue[len(taken) :]
+            flushed = taken[-1]["received_at"] if on_arrival else deadline
+            queue = queue[len(taken) :]
             batches.append(
                 {
                     "connection_id": connection,

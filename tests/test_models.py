@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rideflow.datasets import read_table, read_tables
 from rideflow.models import fraud, planning, predictions, queries, segments
 from rideflow.plain_sql import statement
-from rideflow.sources.datasets import read_table, read_tables
 from tests.support import assert_same_rows, at, frame, rows_of, sql_rows, table_rows, values_of
 
 HOLDOUT = datetime(2025, 2, 17, tzinfo=UTC)
@@ -99,7 +99,9 @@ def test_segments_separate_commuters_from_weekend_night_riders(spark):
     def ride(rider: str, when, fare: float) -> dict:
         return {"rider_id": rider, "requested_at": when, "completed_at": when, "fare": fare}
 
-    commuters = [ride(f"c{n}", at(days=day, hours=8), 9 + n % 3) for n in range(20) for day in range(5)]
+    commuters = [
+        ride(f"c{n}", at(days=day, hours=8), 9 + n % 3) for n in range(20) for day in range(5)
+    ]
     revellers = [ride(f"r{n}", at(days=5, hours=23), 40 + n) for n in range(20)]
     rides, payments = frame(spark, "rides", commuters + revellers), frame(spark, "payments", [])
     found = segments.segment_riders(segments.rider_profiles(rides, payments), segments=2)
@@ -119,7 +121,7 @@ def test_every_rider_gets_one_segment_and_every_completed_ride_one_score(spark,
 
 def test_planted_overcharges_get_the_highest_scores(spark, sample):
     rides = table_rows(sample, "rides")
-    planted = [ride for ride in rides if ride["completed_at"] and ride["fare"] and ride["distance_km"]][::50]
+    planted = [r for r in rides if r["completed_at"] and r["fare"] and r["distance_km"]][::50]
     for ride in planted:
         ride["fare"] *= 6
     others = read_tables(spark, sample, "payments", "drivers")

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rideflow.analytics import pooling, queries
+from rideflow.datasets import read_table
 from rideflow.operators import graphs
 from rideflow.operators.asof import join_as_of
 from rideflow.operators.quantiles import exact_quantiles
 from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.plain_sql import statement
-from rideflow.sources.datasets import read_table
 from tests.support import assert_same_rows, at, frame, sql_rows, values_of
 
 
@@ -119,7 +119,8 @@ def test_page_rank_converges_across_blocks(spark):
     edges = random_edges(lowest_weight=1)
     rows = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
     found = graphs.page_rank(rows, tolerance=1e-6, edges_per_block=50)
-    assert dict(values_of(found, "node", "score")) == pytest.approx(power_iteration(edges), rel=1e-5)
+    scores = dict(values_of(found, "node", "score"))
+    assert scores == pytest.approx(power_iteration(edges), rel=1e-5)
 
 
 def test_shortest_paths_cross_blocks_and_prefer_fewer_legs(spark):
@@ -148,7 +149,8 @@ def test_zone_ranks_are_the_fixed_point(spark, dataset):
 
 def test_zone_travel_times_are_the_shortest(spark, dataset):
     legs = f"""
-        SELECT service_id, pickup_zone, dropoff_zone, list(micros // 1000000 ORDER BY micros) AS times
+        SELECT service_id, pickup_zone, dropoff_zone,
+               list(micros // 1000000 ORDER BY micros) AS times
         FROM ({statement("routes")}) JOIN ({statement("trips")}) USING (ride_id, service_id)
         GROUP BY ALL"""
     edges, pickups = defaultdict(list), defaultdict(lambda: defaultdict(int))

@@ -2,9 +2,9 @@
 
 import pytest
 
+from rideflow.datasets import read_table
 from rideflow.plans import driver_history, gold, incremental, merges, repairs, silver
 from rideflow.plans.bronze import BRONZE, load_time
-from rideflow.sources.datasets import read_table
 from rideflow.sources.tables import TableNotFound
 from tests.support import (
     assert_same_rows,
@@ -109,7 +109,10 @@ def test_an_older_copy_counts_again_once_its_correction_is_withdrawn(spark, lake
 
 
 def test_a_late_request_moves_its_ride_and_only_those_days_are_refreshed(lake, log):
-    stored = [event("trip_completed", "a", at(days=1)), event("ride_started", "b", at(days=5), ride_id="x")]
+    stored = [
+        event("trip_completed", "a", at(days=1)),
+        event("ride_started", "b", at(days=5), ride_id="x"),
+    ]
     lake.table(silver.RIDES).replace(silver.rides_from_bronze(log(*stored)))
     gold.rebuild(lake)
     untouched = files_of(lake, KPIS.spec, "2025-03-08")

@@ -7,8 +7,8 @@ import pytest
 from rideflow.plain_sql import statement
 from rideflow.plans import compaction
 from rideflow.plans.bronze import BRONZE
-from rideflow.sources.datasets import watch_parquet
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
+from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.streaming import alerts, corrections, loading, monitors, sessions
 from tests.support import (
@@ -24,16 +24,21 @@ from tests.support import (
     write_file,
 )
 
+LANDED, FEED, EVENTS = "landing_rows", "feed_messages", "bronze_events"
 JOBS = {
-    "stream_bronze_load": (loading.load_bronze, "landing_rows", BRONZE),
-    "stream_rider_sessions": (sessions.keep_sessions, "landing_rows", sessions.SESSIONS),
-    "stream_reject_rate": (monitors.count_rejects, "feed_messages", monitors.FEED_HEALTH),
-    "stream_demand_windows": (monitors.count_demand, "bronze_events", monitors.DEMAND),
-    "stream_trip_payment_match": (monitors.match_payments, "bronze_events", monitors.PAYMENT_MATCHES),
-    "stream_stalled_rides": (alerts.watch_stalled_rides, "bronze_events", alerts.STALLED_RIDES),
-    "stream_latest_events": (corrections.keep_latest_events, "bronze_events", corrections.LATEST_EVENTS),
-    "stream_ride_state": (corrections.keep_ride_state, "bronze_events", corrections.RIDE_STATE),
-    "stream_payment_method_daily": (corrections.keep_payment_mart, "bronze_events", corrections.PAYMENT_MART),
+    "stream_bronze_load": (loading.load_bronze, LANDED, BRONZE),
+    "stream_rider_sessions": (sessions.keep_sessions, LANDED, sessions.SESSIONS),
+    "stream_reject_rate": (monitors.count_rejects, FEED, monitors.FEED_HEALTH),
+    "stream_demand_windows": (monitors.count_demand, EVENTS, monitors.DEMAND),
+    "stream_trip_payment_match": (monitors.match_payments, EVENTS, monitors.PAYMENT_MATCHES),
+    "stream_stalled_rides": (alerts.watch_stalled_rides, EVENTS, alerts.STALLED_RIDES),
+    "stream_latest_events": (corrections.keep_latest_events, EVENTS, corrections.LATEST_EVENTS),
+    "stream_ride_state": (corrections.keep_ride_state, EVENTS, corrections.RIDE_STATE),
+    "stream_payment_method_daily": (
+        corrections.keep_payment_mart,
+        EVENTS,
+        corrections.PAYMENT_MART,
+    ),
 }
 
 

@@ -57,7 +57,8 @@ def test_replace_keeps_the_table_when_there_are_no_rows_unless_told_otherwise(la
 
 def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(lake, things):
     lake.table(PLAIN).replace(things(a=1))
-    failing = things(b=1, c=2).selectExpr("if(key = 'c', raise_error('no disk'), key) AS key", "day")
+    failing_key = "if(key = 'c', raise_error('no disk'), key) AS key"
+    failing = things(b=1, c=2).selectExpr(failing_key, "day")
     with pytest.raises(Exception, match="no disk"):
         lake.table(PLAIN).replace(failing)
     with stopped_at("_versions/2.json"):

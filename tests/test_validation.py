@@ -51,7 +51,7 @@ def test_each_required_field_is_named_when_it_is_missing(spark):
 
 
 def test_the_first_broken_rule_is_the_reason(spark):
-    off_the_map = {"latitude": 200, "longitude": 0}
+    nowhere = {"latitude": 200, "longitude": 0}
     cases = [
         (None, "raw_payload is empty"),
         ("", "raw_payload is empty"),
@@ -71,7 +71,7 @@ def test_the_first_broken_rule_is_the_reason(spark):
         (event("new_driver", rating=-1), "rating must be between 0 and 5"),
         (event("new_driver", rating="5.1"), "rating must be between 0 and 5"),
         (event("ride_started", started_at=1743429809), "started_at must be an ISO timestamp"),
-        (event("ride_requested", dropoff=off_the_map), "dropoff must contain latitude and longitude"),
+        (event("ride_requested", dropoff=nowhere), "dropoff must contain latitude and longitude"),
         (event("new_driver", rating="5"), ""),
         (event("new_vehicle", type=False, model=0, license_plate={}), ""),
         (event("ride_requested", fare="unchecked", pickup='{"latitude":90,"longitude":"180"}'), ""),
@@ -112,8 +112,8 @@ def test_both_json_readers_are_as_strict_as_the_standard_library(spark):
     source = json.dumps(event("ride_requested", note='a "b" \\ é', tags=[1, {"c": None}], n=-1.5e3))
     texts = [*BROKEN_TEXTS, *mutations(source, 6000), *mutations('{"ride_id":"a","b":[1]}', 6000)]
     rows = frame(spark, "raw_payload string", [{"raw_payload": text} for text in texts])
-    payload = F.col("raw_payload")
-    found = read_fields(rows).select(payload, is_json(payload), is_json_object(payload), is_object())
+    raw = F.col("raw_payload")
+    found = read_fields(rows).select(raw, is_json(raw), is_json_object(raw), is_object())
     for text, *answers in found.collect():
         value = strict_json(text)
         assert answers == [value is not ValueError, *[isinstance(value, dict)] * 2], text
