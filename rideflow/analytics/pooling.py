@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.functions.choices import all_of
-from rideflow.functions.geo import box_radius_km, distance_km
+from rideflow.functions.geo import box_radius_km, direction_columns, distance_km, is_within
 from rideflow.functions.numbers import zero_if_null
 from rideflow.functions.ride_terms import has_route
 from rideflow.functions.times import as_seconds, micros
@@ -143,9 +143,12 @@ def _near_crowds(visitors: DataFrame, crowds: DataFrame, reach: Reach) -> DataFr
 
 def _compared_one_by_one(visitors: DataFrame, residents: DataFrame, reach: Reach) -> DataFrame:
     others = residents.withColumnsRenamed({column: f"other_{column}" for column in _REQUEST})
+    for place in reach.places:
+        visitors = visitors.withColumns(direction_columns(place))
+        others = others.withColumns(direction_columns(f"other_{place}"))
     gap = F.abs(F.col("time") - F.col("other_time"))
     tests = [gap <= micros(reach.time), F.col("ride_id") != F.col("other_ride_id")]
-    tests += [distance_km(place, f"other_{place}") <= km for place, km in reach.places.items()]
+    tests += [is_within(place, f"other_{place}", km) for place, km in reach.places.items()]
     return lookup(visitors, others, ["cell"], "inner", where=all_of(tests)).select(
         "ride_id", F.lit(1).alias("partners"), _candidate(gap, "other_ride_id").alias("nearest")
     )

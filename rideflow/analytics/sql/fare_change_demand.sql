@@ -8,6 +8,7 @@ SELECT event_id, c.service_id, event_ts, new_fare / nullif(old_fare, 0) AS fare_
 FROM fare_changes c
 LEFT JOIN rides r ON r.service_id = c.service_id
    
-    AND requested_at >= event_ts - INTERVAL 168 HOURS AND requested_at < event_ts + INTERVAL 168 HOURS
+    AND requested_at >= event_ts - INTERVAL 168 HOURS
+    AND requested_at < event_ts + INTERVAL 168 HOURS
 WHERE event_ts IS NOT NULL
 GROUP BY ALL

@@ -117,9 +117,10 @@ def merge(options: Options) -> None:
 
 
 def compact(options: Options) -> None:
-    """Rewrite the days of all tables that have more files than their size calls for."""
+    """Rewrite the days of a layer's tables that have more files than their size calls for."""
     for table in _lake(options).tables():
-        compaction.compact(table, options.target_mb * 2**20)
+        if table.spec.layer == options.layer:
+            compaction.compact(table, options.target_mb * 2**20)
 
 
 def withdraw(options: Options) -> None:

@@ -63,6 +63,7 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--loaded-since", type=date.fromisoformat, help="default: all of bronze")
 
     compact = command(commands.compact, _folders)
+    compact.add_argument("--layer", choices=("bronze", "silver", "live", "ops"), default="bronze")
     compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20)
 
     command(commands.withdraw, _folders, _inventory)

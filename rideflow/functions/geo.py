@@ -51,6 +51,23 @@ def distance_km(origin: str, destination: str) -> Column:
     return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
+def direction_columns(place: str) -> dict[str, Column]:
+    """The place as a unit vector from the centre of the earth, for ``is_within``."""
+    latitude, longitude = map(F.radians, coordinates(place))
+    return {
+        f"{place}_x": F.cos(latitude) * F.cos(longitude),
+        f"{place}_y": F.cos(latitude) * F.sin(longitude),
+        f"{place}_z": F.sin(latitude),
+    }
+
+
+def is_within(place: str, other: str, kilometres: float) -> Column:
+    """Compare a great-circle distance by the places' ``direction_columns``, with no sines."""
+    chord = 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2)
+    x, y, z = (F.col(f"{place}_{axis}") - F.col(f"{other}_{axis}") for axis in "xyz")
+    return x * x + y * y + z * z <= chord**2
+
+
 def box_radius_km(south_west: str, north_east: str) -> Column:
     """A distance from the middle of a box of coordinates that no point in the box exceeds."""
     (south, west), (north, east) = coordinates(south_west), coordinates(north_east)

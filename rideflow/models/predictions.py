@@ -75,7 +75,7 @@ def labelled_requests(rides: DataFrame, drivers: DataFrame) -> DataFrame:
         "requested_at",
         length=zero_if_null("km"),
         no_length=one_if(F.isnull("km")),
-        rating_edge=zero_if_null(F.col("rating") - _TYPICAL_RATING),
+        rating_edge=clamp(zero_if_null(F.col("rating") - _TYPICAL_RATING), -5, 5),
         no_rating=one_if(F.isnull("rating")),
     )
 

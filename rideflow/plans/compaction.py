@@ -9,9 +9,10 @@ from rideflow.operators.frames import no_rows
 from rideflow.operators.joins import lookup
 from rideflow.plans.bronze import BRONZE
 from rideflow.sources.day_folders import DayFolders
+from rideflow.sources.journal import ConcurrentWrite
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import checkpoint
-from rideflow.sources.tables import Table
+from rideflow.sources.tables import Draft, Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -34,8 +35,8 @@ def file_counts(folders: DayFolders) -> DataFrame:
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each day that has more files than its size calls for.
 
-    The old files stay in use until the new ones have the same row counts. Returns the
-    ``file_counts`` from before.
+    The old files stay in use until the new ones have the same row counts, and rows that are
+    appended meanwhile are kept. Returns the ``file_counts`` from before.
     """
     before = checkpoint(file_counts(table.require().folders))
     needed = F.ceil(F.col("bytes") / target_file_bytes)
@@ -49,14 +50,17 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     draft = table.draft(dealt, old, rebalance=False)
     if dict(file_counts(draft.added).select("day", "rows").collect()) != expected:
         raise AuditFailed(f"compacting {table.name} would change its row counts")
-    draft.publish()
+    current = table.reopened()
+    if old - current.folders:
+        raise ConcurrentWrite(f"another job has rewritten the days of {table.name} being compacted")
+    Draft(current, draft.added, old).publish()
     return before
 
 
 def compact_bronze(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact bronze; return each day's control totals and its file count before and after."""
+    before = compact(lake.table(BRONZE), target_file_bytes)
     table = lake.table(BRONZE)
-    before = compact(table, target_file_bytes)
     after = file_counts(table.folders)
     return (
         table.read()

@@ -57,12 +57,14 @@ def catch_up(lake: Lake, up_to: int | None = None) -> None:
         journal.append(asdict(replace(increment, is_finished=True)))
 
     previous = Increment(**journal.last) if journal.last else None
-    if previous and not previous.is_finished:
-        finish(previous)
-    if previous and up_to is not None and up_to <= previous.up_to:
+    # After a full rebuild by another job there is no telling which rows silver has.
+    applied = None if _was_rebuilt(lake) else previous
+    if applied and not applied.is_finished:
+        finish(applied)
+    if applied and up_to is not None and up_to <= applied.up_to:
         return
     offered = events if up_to is None else events.where(_loaded_by(up_to))
-    if increment := _next_increment(offered, previous):
+    if increment := _next_increment(offered, applied, previous.number + 1 if previous else 1):
         journal.append(asdict(increment))
         finish(increment)
 
@@ -81,21 +83,26 @@ def _loaded_by(micros: int | None) -> Column:
     return F.col("ingested_at") <= instant_at(micros)
 
 
-def _next_increment(events: DataFrame, previous: Increment | None) -> Increment | None:
+def _was_rebuilt(lake: Lake) -> bool:
+    tables = map(lake.table, silver.TABLES)
+    return any(table.exists() and not table.holds(Batch(JOB, 1)) for table in tables)
+
+
+def _next_increment(events: DataFrame, applied: Increment | None, number: int) -> Increment | None:
     """What there is to apply, found from the load times alone; None if there is nothing."""
     weight = F.pmod(F.hash("ingested_at"), F.lit(2**16)) + 1
     latest, checksum, applied_checksum = events.agg(
         F.unix_micros(F.max("ingested_at")),
         total(weight),
-        total(F.when(_loaded_by(previous and previous.up_to), weight)),
+        total(F.when(_loaded_by(applied and applied.up_to), weight)),
     ).first()
-    if previous is None:
-        return Increment(1, None, latest, checksum) if checksum else None
-    if applied_checksum != previous.checksum:
+    if applied is None:
+        return Increment(number, None, latest, checksum) if checksum else None
+    if applied_checksum != applied.checksum:
         # Rows that were applied have changed, so older copies of any event may count again.
-        return Increment(previous.number + 1, None, latest or previous.up_to, checksum)
-    if checksum != previous.checksum:
-        return Increment(previous.number + 1, previous.up_to, latest, checksum)
+        return Increment(number, None, latest or applied.up_to, checksum)
+    if checksum != applied.checksum:
+        return Increment(number, applied.up_to, latest, checksum)
     return None
 
 

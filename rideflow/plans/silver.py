@@ -26,10 +26,11 @@ from rideflow.operators.payloads import read_fields, typed
 from rideflow.plans.bronze import BRONZE
 from rideflow.plans.copies import latest_copies, latest_copies_where
 from rideflow.plans.ride_fold import PARTIES, PLACES, fold_rides
+from rideflow.plans.validation import target_table
 from rideflow.session import side_by_side
 from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.scratch import cached
+from rideflow.sources.scratch import staged
 from rideflow.sources.tables import TableSpec
 
 LINEAGE = ("source_file", "run_id", "event_id", "bronze_ingested_at", "updated_at")
@@ -113,6 +114,8 @@ EVENT_LOGS = (RIDE_EVENTS, PAYMENTS, VEHICLES, SERVICES, DRIVERS, RIDERS, FARE_C
 
 RIDES = TableSpec("silver", "rides", "business_date", ride_date)
 
+TABLES = (RIDES, *(log.spec for log in EVENT_LOGS))
+
 # Per table, the key, time and amount that its control totals are taken over.
 _CONTROLS = {
     VEHICLES.spec: ("vehicle_id", "effective_at", None),
@@ -148,13 +151,18 @@ def replace_tables(
 ) -> None:
     """Write all eight tables from bronze rows, which are deduplicated and parsed only once."""
 
+    def rows_of(log: EventLog) -> DataFrame:
+        return log.rows(events.where(F.col("target_table") == log.spec.name))
+
     def write_log(log: EventLog) -> None:
-        lake.table(log.spec).replace(log.rows(events), batch, keep_if_empty)
+        lake.table(log.spec).replace(rows_of(log), batch, keep_if_empty)
 
     def write_rides() -> None:
-        lake.table(RIDES).replace(fold_rides(RIDE_EVENTS.rows(events)), batch, keep_if_empty)
+        lake.table(RIDES).replace(fold_rides(rows_of(RIDE_EVENTS)), batch, keep_if_empty)
 
-    with cached(shred(latest_copies(bronze))) as events:
+    route = target_table(F.col("event_type"))
+    routed = shred(latest_copies(bronze)).withColumn("target_table", route)
+    with staged(routed, "target_table") as events:
         side_by_side(lake.spark, [write_rides, *(partial(write_log, log) for log in EVENT_LOGS)])
 
 

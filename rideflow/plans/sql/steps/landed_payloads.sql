@@ -2,6 +2,7 @@
 SELECT source_file, row_no, event_id, event_type, event_ts,
        coalesce(
            raw_payload,
-           json_merge_patch('{}', to_json(landing_rows), '{"source_file": null, "row_no": null}')::TEXT
+           json_merge_patch(
+               '{}', to_json(landing_rows), '{"source_file": null, "row_no": null}')::TEXT
        ) AS raw_payload
 FROM landing_rows

@@ -41,13 +41,19 @@ def judge_payloads(rows: DataFrame) -> DataFrame:
     """
     judged = evaluate_once(read_fields(rows), "error_reason", _first_broken_rule())
     is_valid = F.col("error_reason") == NO_ERROR
-    return judged.withColumns({"is_valid": is_valid, "target_table": F.when(is_valid, _route())})
+    route = F.when(is_valid, target_table(sent("event_type")))
+    return judged.withColumns({"is_valid": is_valid, "target_table": route})
 
 
 def judge_landed(landed: DataFrame) -> DataFrame:
     return judge_payloads(with_payload(landed))
 
 
+def target_table(event_type: Column) -> Column:
+    """The silver table for an event type; null for an unknown one."""
+    return translated(event_type, {kind.name: kind.target_table for kind in EVENT_TYPES})
+
+
 def is_malformed(field: str) -> Column:
     """Whether a field that is present is not of its kind."""
     value = typed(field)
@@ -62,11 +68,6 @@ def is_out_of_range(field: str) -> Column:
     return ~number.between(0, UPPER_LIMITS[field]) if field in UPPER_LIMITS else number < 0
 
 
-@cache
-def _route() -> Column:
-    return translated(sent("event_type"), {kind.name: kind.target_table for kind in EVENT_TYPES})
-
-
 @cache
 def _first_broken_rule() -> Column:
     payload, event_type = F.col("raw_payload"), sent("event_type")

@@ -47,6 +47,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FEWEST_CLUSTER_PARTITIONS = 2048
+_PARTITIONS_PER_CORE = 8
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -56,10 +59,14 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library. Calling it again changes nothing."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = dict(PREFERRED_SETTINGS)
+    defaults, cores = dict(PREFERRED_SETTINGS), spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
         defaults |= SINGLE_MACHINE_SETTINGS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(cores)
+    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Spark can merge the partitions of a shuffle, but not divide those of an aggregate.
+        partitions = max(_FEWEST_CLUSTER_PARTITIONS, _PARTITIONS_PER_CORE * cores)
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

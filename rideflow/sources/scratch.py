@@ -60,6 +60,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """Write rows once for several readers, each of which then scans only its own partitions."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder, partition_by)
+    finally:
+        folder.discard()
+
+
 class LoopState:
     """The rows that one pass of an iteration hands to the next, kept as a Parquet table.
 
@@ -72,10 +82,14 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The one before stays readable; older ones are discarded."""
-        spark = rows.sparkSession
-        folder = scratch_folder(spark)
-        rows.write.parquet(f"{folder.path}/rows")
-        self._folders.append(folder)
+        self._folders.append(scratch_folder(rows.sparkSession))
+        stored = _written(rows, self._folders[-1])
         if len(self._folders) > 2:
             self._folders.pop(0).discard()
-        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        return stored
+
+
+def _written(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

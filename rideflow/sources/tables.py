@@ -134,12 +134,13 @@ class Table:
     ) -> None:
         """Replace the whole content.
 
-        By default no rows are taken for a fault upstream, and the table stays as it is.
+        By default no rows are taken for a fault upstream, and the table stays as it is. Once
+        replaced, it no longer holds the batches that it took before.
         """
         if not self.holds(batch):
             draft = self.draft(rows, self.folders)
             if draft.added or not keep_if_empty:
-                draft.publish(batch)
+                self._record(draft.added, _batch_numbers(batch))
 
     def replace_days(
         self, rows: DataFrame, days: Collection[Day], batch: Batch | None = None
@@ -172,6 +173,23 @@ class Table:
 
     def switch_to(self, folders: DayFolders, batch: Batch | None = None) -> None:
         """Make these folders the table, in the same step as noting that the batch is taken."""
+        self._record(folders, self._batches() | _batch_numbers(batch))
+
+    def reopened(self) -> Table:
+        """The table as it is now, with whatever other jobs have published meanwhile."""
+        return Table(self.spark, self.spec, self.path, self.name)
+
+    def register(self) -> None:
+        """Make the catalog show this version, as a new session or an interrupted job needs."""
+        if self.exists() and self._entry.version() != self.version:
+            self._entry.create(self.folders.schema, self.folders.names, self.version)
+
+    def retired_folders(self) -> list[str]:
+        """Folders that earlier versions used and the current one does not."""
+        used = {name for version in self._versions.records() for name in version["folders"]}
+        return sorted(f"{self.path}/{name}" for name in used - self.folders.names)
+
+    def _record(self, folders: DayFolders, batches: dict[str, int]) -> None:
         if self.spec.whole_days and max(folders.days().values(), default=0) > 1:
             raise ValueError(f"rows for {self.name} lie outside the days to be replaced")
         before, is_registered = self.folders, self._entry.version() == self.version
@@ -181,7 +199,7 @@ class Table:
                 "partition_by": self.spec.partition_by,
                 "whole_days": self.spec.whole_days,
                 "folders": sorted(folders.names),
-                "batches": self._batches() | ({batch.writer: batch.number} if batch else {}),
+                "batches": batches,
             }
         )
         added, retired = (folders - before).names, (before - folders).names
@@ -191,18 +209,12 @@ class Table:
         else:
             self.register()
 
-    def register(self) -> None:
-        """Make the catalog show this version, as a new session or an interrupted job needs."""
-        if self.exists() and self._entry.version() != self.version:
-            self._entry.create(self.folders.schema, self.folders.names, self.version)
-
-    def retired_folders(self) -> list[str]:
-        """Folders that earlier versions used and the current one does not."""
-        used = {name for version in self._versions.records() for name in version["folders"]}
-        return sorted(f"{self.path}/{name}" for name in used - self.folders.names)
-
     def _batches(self) -> dict[str, int]:
         return self._versions.last["batches"] if self.exists() else {}
 
     def _folders(self, schema: str, names: Iterable[str]) -> DayFolders:
         return DayFolders(self.spark, self.path, schema, self.spec.partition_by, frozenset(names))
+
+
+def _batch_numbers(batch: Batch | None) -> dict[str, int]:
+    return {batch.writer: batch.number} if batch else {}

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rideflow.sources.files import FileSystem
@@ -15,6 +16,8 @@ from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import cached
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Continuously:
@@ -45,7 +48,7 @@ def run_stream(
         # Batch numbers restart with a new checkpoint, so the writer is named after that.
         stream_id = json.loads(files.read_text(f"{folder}/metadata"))["id"]
         # Caching runs every partition once, which commits the state even of a repeated batch.
-        with cached(rows):
+        with _adaptive_like(lake.spark, rows.sparkSession), cached(rows):
             write(rows, Batch(f"{job}-{stream_id}", number))
 
     def start(**trigger: str | bool) -> StreamingQuery:
@@ -60,3 +63,18 @@ def run_stream(
         finally:
             query.stop()
     start(availableNow=True).awaitTermination()
+
+
+@contextmanager
+def _adaptive_like(spark: SparkSession, stream_session: SparkSession) -> Iterator[None]:
+    """Let the writes of a batch split hot keys and size their files, as other jobs do.
+
+    Spark turns adaptive execution off in the session of a stateful stream, so that the state
+    keeps its partitions. The batch's own plan is fixed by now, so it can be on for a while.
+    """
+    for_stream = stream_session.conf.get(_ADAPTIVE)
+    stream_session.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        stream_session.conf.set(_ADAPTIVE, for_stream)

@@ -7,6 +7,7 @@ import pytest
 from rideflow.plans import bronze, compaction, file_ledger, file_runs, gold, repairs, silver
 from rideflow.plans.bronze import BRONZE
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
+from rideflow.sources.journal import ConcurrentWrite
 from rideflow.sources.landing import LandingFolder, read_landed_folder
 from rideflow.sources.layouts import with_layout
 from tests.support import (
@@ -196,6 +197,21 @@ def test_a_stopped_compaction_loses_and_repeats_nothing(lake, fragmented):
     assert_same_rows(lake.read(BRONZE), fragmented)
 
 
+def test_rows_appended_during_a_compaction_are_kept(spark, lake, fragmented):
+    as_first_seen = lake.table(BRONZE)
+    lake.table(BRONZE).append(frame(spark, "bronze_events", fragmented[:1]))
+    compaction.compact(as_first_seen)
+    assert_same_rows(lake.read(BRONZE), [*fragmented, fragmented[0]])
+
+
+def test_rows_withdrawn_during_a_compaction_do_not_come_back(lake, fragmented):
+    as_first_seen = lake.table(BRONZE)
+    repairs.withdraw_files(lake, lake.read(BRONZE))
+    with pytest.raises(ConcurrentWrite):
+        compaction.compact(as_first_seen)
+    assert lake.read(BRONZE).isEmpty()
+
+
 def test_a_compaction_that_loses_rows_is_not_published(lake, fragmented, monkeypatch):
     table = lake.table(BRONZE)
     draft = table.draft

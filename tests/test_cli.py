@@ -5,11 +5,24 @@ import json
 import pytest
 
 from rideflow.cli import main
-from rideflow.plans import gold
+from rideflow.datasets import table_path
+from rideflow.plain_sql import statement
+from rideflow.plans import gold, silver
 from rideflow.plans.bronze import BRONZE
+from rideflow.queries import named_queries
 from rideflow.sources.dead_letters import INVALID_JSON, SCHEMA_ERRORS
 from rideflow.streaming.corrections import RIDE_STATE
-from tests.support import at, event, landed_rows, values_of, write_file
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    landed_rows,
+    local,
+    rows_of,
+    sql_rows,
+    values_of,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -34,12 +47,13 @@ def test_a_feed_reaches_gold_and_every_message_is_accounted_for(lake, command, t
     places = [lake.read(BRONZE), INVALID_JSON.read(lake), SCHEMA_ERRORS.read(lake)]
     assert [rows.count() for rows in places] == [2, 1, 1]
 
-    for upkeep in ("compact", "replay", "withdraw", "recover", "update", "retired"):
+    for upkeep in ("compact", "replay", "withdraw", "recover", "update", "retired", "status"):
         command(upkeep)
     command("stream", "ride-state")
     command("sql", f"SELECT fare * 2 FROM {lake.namespace_prefix}silver.rides")
     assert revenue(lake) == values_of(lake.read(RIDE_STATE), "fare") == [20.0]
-    assert "40.0" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "40.0" in printed and "|processed|    2|" in printed
 
 
 def test_layers_run_one_at_a_time(lake, command, tmp_path):
@@ -64,3 +78,40 @@ def test_a_stream_names_rows_after_their_landed_file(lake, command, tmp_path):
 def test_a_named_query_writes_its_result(spark, sample, tmp_path):
     main(["query", "fare_model", "--data", sample, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+def test_reports_read_a_lakehouse_with_the_states_from_its_ledger(spark, lake, command):
+    rows = landed_rows("", event("trip_completed"), event("payment_completed", "p", amount=4), "{")
+    write_file(local(lake.pending) / "loaded.parquet", "raw_payload string", rows)
+    command("run", "--run-id", "nightly")
+    write_file(local(lake.pending) / "waiting.parquet", "raw_payload string", rows[:1])
+
+    def report(name: str, *columns: str) -> list:
+        return values_of(named_queries()[name](spark, lake.root), *columns)
+
+    assert report("ride_payment_reconciliation", "status") == ["underpaid"]
+    assert report("load_run_history", "run_id", "rows_rejected") == [("nightly", 1)]
+    assert report("current_fleet", "driver_id") == []
+    assert report("file_lineage_audit", "folders", "landed_rows", "bronze_rows", "finding") == [
+        ("pending", 1, 0, "ok"),
+        ("processed", 3, 2, "ok"),
+    ]
+    size = (local(lake.pending) / "waiting.parquet").stat().st_size
+    assert report("pending_file_queue", "source_file", "size_bytes") == [("waiting.parquet", size)]
+
+
+def test_adopted_tables_are_kept_up_by_merging(lake, command, awkward):
+    for table in ("payments", "bronze_events"):
+        command("adopt", table, "--parquet", table_path(awkward, table))
+    with pytest.raises(FileExistsError):
+        command("adopt", "payments", "--parquet", table_path(awkward, "payments"))
+    command("merge", "payments", "--loaded-since", "2025-01-01")
+    expected = sql_rows(awkward, statement("silver_payments_upsert"))
+    assert_same_rows(lake.read(silver.PAYMENTS.spec), rows_of(expected, "event_id", "amount"))
+
+
+def test_every_named_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == named_queries().keys()
+    assert all(purpose.endswith(".") for purpose in listed.values())

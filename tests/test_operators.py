@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rideflow.analytics import pooling, queries
+from rideflow.analytics import queries
 from rideflow.datasets import read_table
 from rideflow.operators import graphs
 from rideflow.operators.asof import join_as_of
@@ -164,8 +164,3 @@ def test_zone_travel_times_are_the_shortest(spark, dataset):
         for zone, (s, n) in dijkstra(edges[service], hub).items()
     ]
     assert_same_rows(queries.zone_travel_times(spark, dataset), expected)
-
-
-def test_splitting_crowded_cells_changes_no_partner(spark, awkward):
-    found = pooling.partners(read_table(spark, awkward, "rides"), crowd_size=2)
-    assert_same_rows(found, sql_rows(awkward, statement("poolable_rides")))

@@ -17,7 +17,7 @@ from tests.support import (
     values_of,
 )
 
-ALL_TABLES = [silver.RIDES, *(table.spec for table in (*silver.EVENT_LOGS, *gold.MARTS))]
+ALL_TABLES = [*silver.TABLES, *(mart.spec for mart in gold.MARTS)]
 KPIS = gold.DAILY_RIDE_KPIS
 
 
@@ -98,6 +98,15 @@ def test_an_increment_survives_a_stop_before_each_write_and_new_rows_meanwhile(l
     assert files_of(lake, silver.RIDE_EVENTS.spec, "2025-03-12") == untouched
 
 
+def test_a_full_rebuild_between_increments_repeats_no_row(lake, log):
+    load(lake, log(event("new_rider", "a")))
+    incremental.catch_up(lake)
+    load(lake, log(event("new_rider", "b")))
+    silver.rebuild(lake)
+    incremental.catch_up(lake)
+    assert values_of(lake.read(silver.RIDERS.spec), "event_id") == ["a", "b"]
+
+
 def test_an_older_copy_counts_again_once_its_correction_is_withdrawn(spark, lake):
     correction = bronze_row(event("trip_completed", "a", at(days=1), fare=99), source_file="bad")
     rows = frame(spark, "bronze_events", [bronze_row(event("trip_completed", "a")), correction])
@@ -136,12 +145,14 @@ def test_a_corrected_payment_leaves_its_old_day_and_a_stale_one_changes_nothing(
 
     spec = silver.PAYMENTS.spec
     lake.table(spec).replace(silver.PAYMENTS.from_bronze(payments(corrected=0, stale=5)))
+    mart = gold.PAYMENT_METHOD_DAILY
+    lake.table(mart.spec).replace(mart.build(lake.read(spec)))
     untouched = files_of(lake, spec, "2025-03-08")
     incoming = payments(corrected=1, stale=4, new=1)
     written = values_of(merges.upsert_payments(lake, incoming), "event_id", "change_kind")
     assert written == [("corrected", "updated"), ("new", "inserted")]
     assert merges.upsert_payments(lake, incoming).isEmpty()
-    assert lake.table(spec).days() == {"2025-03-04", "2025-03-08"}
+    assert lake.table(spec).days() == lake.table(mart.spec).days() == {"2025-03-04", "2025-03-08"}
     assert files_of(lake, spec, "2025-03-08") == untouched
 
 

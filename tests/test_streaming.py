@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rideflow.datasets import stream_table
 from rideflow.plain_sql import statement
 from rideflow.plans import compaction
 from rideflow.plans.bronze import BRONZE
@@ -11,12 +12,15 @@ from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.streaming import alerts, corrections, loading, monitors, sessions
+from rideflow.streaming.runner import run_stream
 from tests.support import (
     assert_same_rows,
     at,
     bronze_row,
     event,
+    final_plan,
     frame,
+    local,
     sql_rows,
     stream_stopped_at,
     table_rows,
@@ -81,3 +85,22 @@ def test_compacting_bronze_does_not_feed_its_rows_to_a_stream_again(spark, lake)
     compaction.compact(lake.table(BRONZE))
     corrections.keep_latest_events(lake, lake.table(BRONZE).watch_appends())
     assert values_of(lake.read(corrections.LATEST_EVENTS), "copies") == [2]
+
+
+def test_a_stream_does_not_see_a_write_that_is_under_way(spark, lake):
+    table = lake.table(BRONZE)
+    table.append(frame(spark, "bronze_events", [bronze_row(event("new_rider", "written"))]))
+    unfinished = "write_id=append-1/_temporary/0/task_1/event_date=2025-03-03/part-1.parquet"
+    write_file(local(table.path) / unfinished, "event_id string", [{"event_id": "under way"}])
+    corrections.keep_latest_events(lake, table.watch_appends())
+    assert values_of(lake.read(corrections.LATEST_EVENTS), "event_id") == ["written"]
+
+
+def test_the_batches_of_a_stateful_stream_are_written_with_adaptive_execution(spark, lake, awkward):
+    counts, plans = stream_table(spark, awkward, EVENTS).groupBy("event_type").count(), []
+
+    def write(rows, _):
+        plans.append(final_plan(rows.groupBy("count").count()))
+
+    run_stream(lake, "counts", counts, write, output_mode="update")
+    assert plans[0].startswith("AdaptiveSparkPlan")
