@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rideflow.functions.numbers import total, zero_if_null
 from rideflow.functions.ride_terms import final_fare
-from rideflow.functions.times import interval, week_start
+from rideflow.functions.times import interval, time_slot, week_start
 from rideflow.operators.asof import join_as_of
 from rideflow.operators.joins import lookup
 from rideflow.operators.ranking import greatest_per_key
@@ -21,8 +21,8 @@ FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 COMPARISON_WINDOW = timedelta(hours=168)
 
-# Where the edges of the two windows around a fare change lie, in window lengths from it.
-_BEFORE, _AT_CHANGE, _AFTER = _SIDES = (-1, 0, 1)
+# Where the two windows around a fare change start, in window lengths from it.
+_BEFORE, _AFTER = -1, 0
 
 
 def weekly_quantiles(rides: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -57,7 +57,8 @@ def periods(fare_changes: DataFrame, rides: DataFrame) -> DataFrame:
         valid_to=later(F.min, F.col("cut")),
     )
     differs = F.col("old_fare") != F.col("previous.new_fare")
-    return chained.join(_demand_from(changes, rides), ["service_id", "cut"]).select(
+    demand = _demand_from(changes, rides, "service_id")
+    return chained.join(demand, ["service_id", "cut"]).select(
         "service_id",
         F.col("cut").alias("valid_from"),
         "valid_to",
@@ -75,56 +76,67 @@ def demand_around_changes(
     """Requests and average fare in the windows before and after each fare change.
 
     Windows overlap, so joining rides to them would repeat each ride. Instead the timeline is cut
-    at every window edge, each ride is counted once, and a window is the difference of two
-    running totals.
+    at every window edge and each ride is counted once. The pieces are summed in blocks as long as
+    a window, which makes a window the end of one block and the start of the next. Nothing is
+    subtracted, so an absurd fare spoils no window but its own.
     """
     ratio = F.try_divide("new_fare", "old_fare").alias("fare_ratio")
     timed = fare_changes.dropna(subset="event_ts")
     changes = timed.select("event_id", "service_id", "event_ts", ratio)
-    edges = changes.withColumn("side", F.explode(F.lit(list(_SIDES)))).withColumn(
-        "cut", F.col("event_ts") + F.col("side") * interval(window)
+    side = F.col("side")
+    edges = (
+        changes.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("cut", F.col("event_ts") + side * interval(window))
+        .withColumn("block", _block_of("cut", window))
     )
-    cuts = checkpoint(edges.select("service_id", "cut").distinct())
-    running = running_aggregates(
-        checkpoint(_demand_from(cuts, rides)),
-        ["service_id"],
-        ["cut"],
-        requests_so_far=earlier(F.sum, F.col("rides_requested")),
-        fares_so_far=earlier(F.sum, F.col("fares")),
-        revenue_so_far=earlier(F.sum, F.col("revenue")),
-    )
-
-    def gained(running_total: str, start: int, end: int) -> Column:
-        def at(side: int) -> Column:
-            return zero_if_null(F.max(F.when(F.col("side") == side, F.col(running_total))))
 
-        return at(end) - at(start)
+    def in_window(figure: str, start: int) -> Column:
+        end_of_block = F.col(figure) + zero_if_null(f"later_{figure}")
+        start_of_next = F.col(f"earlier_{figure}")
+        return total(F.when(side == start, end_of_block).when(side == start + 1, start_of_next))
 
-    def average_fare(*span: int) -> Column:
-        return F.try_divide(gained("revenue_so_far", *span), gained("fares_so_far", *span))
+    def average_fare(start: int) -> Column:
+        return F.try_divide(in_window("revenue", start), in_window("fares", start))
 
     return (
-        lookup(edges, running, ["service_id", "cut"])
+        lookup(edges, _demand_within_blocks(edges, rides, window), ["block", "cut"])
         .groupBy(*changes.columns)
         .agg(
-            gained("requests_so_far", _BEFORE, _AT_CHANGE).alias("requests_before"),
-            gained("requests_so_far", _AT_CHANGE, _AFTER).alias("requests_after"),
-            average_fare(_BEFORE, _AT_CHANGE).alias("average_fare_before"),
-            average_fare(_AT_CHANGE, _AFTER).alias("average_fare_after"),
+            in_window("rides_requested", _BEFORE).alias("requests_before"),
+            in_window("rides_requested", _AFTER).alias("requests_after"),
+            average_fare(_BEFORE).alias("average_fare_before"),
+            average_fare(_AFTER).alias("average_fare_after"),
         )
     )
 
 
-def _demand_from(cuts: DataFrame, rides: DataFrame) -> DataFrame:
-    """Per distinct ``cut`` of a service's timeline, the rides requested from it to the next."""
+def _block_of(time: str, length: timedelta) -> Column:
+    return F.concat_ws("@", "service_id", time_slot(time, length))
+
+
+def _demand_within_blocks(edges: DataFrame, rides: DataFrame, length: timedelta) -> DataFrame:
+    """Per ``cut``, the demand up to the next one, and all earlier and later in its ``block``."""
+    block_start = F.timestamp_seconds(time_slot("cut", length) * int(length.total_seconds()))
+    cuts = edges.select("block", F.explode(F.array("cut", block_start)).alias("cut")).distinct()
+    in_blocks = rides.withColumn("block", _block_of("requested_at", length))
+    sums = {}
+    for figure in ("rides_requested", "fares", "revenue"):
+        sums[f"earlier_{figure}"] = earlier(F.sum, F.col(figure))
+        sums[f"later_{figure}"] = later(F.sum, F.col(figure))
+    demand = checkpoint(_demand_from(checkpoint(cuts), in_blocks, "block"))
+    return running_aggregates(demand, ["block"], ["cut"], **sums)
+
+
+def _demand_from(cuts: DataFrame, rides: DataFrame, timeline: str) -> DataFrame:
+    """Per distinct ``cut`` of a timeline, the rides requested from it to the next."""
     requests = rides.dropna(subset=["service_id", "requested_at"]).select(
-        "service_id", "requested_at", "completed_at", final_fare().alias("fare")
+        timeline, "requested_at", "completed_at", final_fare().alias("fare")
     )
-    placed = join_as_of(requests, cuts, "service_id", "requested_at", "cut", {"cut": F.col("cut")})
-    demand = placed.groupBy("service_id", "cut").agg(
+    placed = join_as_of(requests, cuts, timeline, "requested_at", "cut", {"cut": F.col("cut")})
+    demand = placed.groupBy(timeline, "cut").agg(
         F.count("*").alias("rides_requested"),
         F.count("completed_at").alias("rides_completed"),
         F.count("fare").alias("fares"),
         total("fare").alias("revenue"),
     )
-    return cuts.select("service_id", "cut").join(demand, ["service_id", "cut"], "left").fillna(0)
+    return cuts.select(timeline, "cut").join(demand, [timeline, "cut"], "left").fillna(0)

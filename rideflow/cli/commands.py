@@ -28,7 +28,8 @@ from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.feed import watch_feed
 from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.lake import Lake, drop_temporary_namespaces
-from rideflow.sources.landing import LandingFolder, read_landed_input, watch_landed_folder
+from rideflow.sources.landed_files import read_landed_input, watch_landed_folder
+from rideflow.sources.landing import LandingFolder
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.streaming import alerts, corrections, loading, monitors, sessions
 from rideflow.streaming.runner import Continuously

@@ -40,7 +40,8 @@ from rideflow.plans.ride_fold import RIDE_COLUMNS
 from rideflow.sources.dead_letters import INVALID_JSON, SCHEMA_ERRORS
 from rideflow.sources.files import FileSystem
 from rideflow.sources.lake import Lake
-from rideflow.sources.landing import LandingTables, read_landed_folder
+from rideflow.sources.landed_files import read_landed_folder
+from rideflow.sources.landing import LandingTables
 from rideflow.sources.layouts import rebuilt_payloads
 from rideflow.sources.schemas import LANDED_FILE, SCHEMAS
 from rideflow.sources.scratch import scratch_folder

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rideflow.operators.frames import finite_doubles
 from rideflow.operators.joins import KeySet
-from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.files import FileSystem
-from rideflow.sources.schemas import LANDED_FILE
+from rideflow.sources.landed_files import (
+    BATCH_SUFFIX,
+    batch_files,
+    file_keys,
+    file_listing,
+    read_what_is_readable,
+)
 
 PENDING, PROCESSING, PROCESSED, FAILED = STATES = ("pending", "processing", "processed", "failed")
 
-BATCH_SUFFIX = ".parquet"
-
 
 def is_batch_file() -> Column:
     return F.col("source_file").endswith(BATCH_SUFFIX)
@@ -84,13 +85,13 @@ class LandingFolder:
     def objects(self) -> DataFrame:
         if self.inventory is not None:
             return self.inventory
-        keys = pa.array(_list_files(self.spark, self.root), pa.string())
+        keys = pa.array(file_keys(self.spark, self.root), pa.string())
         return self.spark.createDataFrame(pa.table({"object_key": keys}))
 
     def described_objects(self) -> DataFrame:
         """The objects with ``size_bytes`` and, unless they are empty, ``last_modified``."""
         root = FileSystem(self.spark, self.root).absolute(self.root)
-        details = _file_listing(self.spark, self.root).select(
+        details = file_listing(self.spark, self.root).select(
             F.substr("path", F.lit(len(f"{root}/") + 1)).alias("object_key"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("last_modified"),
@@ -99,84 +100,10 @@ class LandingFolder:
 
     def rows(self, files: DataFrame) -> DataFrame:
         portion = files.select("object_key").collect()
-        return _read_files(self.spark, [f"{self.root}/{key}" for (key,) in portion])
+        rows, _ = read_what_is_readable(self.spark, [f"{self.root}/{key}" for (key,) in portion])
+        return rows
 
     def all_rows(self) -> DataFrame:
         """The rows of every readable batch file, in whatever state."""
-        return _read_files(self.spark, _batch_files(self.spark, self.root))
-
-
-def read_landed_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read the Parquet files at a path into the one landing schema, whatever columns each has."""
-    reader = spark.read.schema(LANDED_FILE)
-    scan = reader.parquet(path, recursiveFileLookup=True, pathGlobFilter=f"*{BATCH_SUFFIX}")
-    return finite_doubles(_with_origin(scan))
-
-
-def watch_landed_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, oldest first."""
-    return _with_origin(watch_parquet(spark, folder, LANDED_FILE, files_per_batch))
-
-
-def read_landed_input(spark: SparkSession, path: str) -> DataFrame:
-    """The batch file at a path, or all below it. Unlike in a run, an unreadable one is an error."""
-    paths = [path] if FileSystem(spark, path).is_file(path) else _batch_files(spark, path)
-    if not paths:
-        raise FileNotFoundError(f"no Parquet file at {path}")
-    return _read_files(spark, paths, skip_unreadable=False)
-
-
-def _with_origin(scan: DataFrame) -> DataFrame:
-    """Give scanned rows the name of their file and their place in it, unless they carry both."""
-    # Spark escapes the name as in a URL's path, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return scan.withColumns(
-        {
-            "source_file": F.coalesce("source_file", file_name),
-            "row_no": F.coalesce("row_no", "_metadata.row_index"),
-        }
-    )
-
-
-def _file_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's listing of all files below a folder, which it makes in parallel for large trees."""
-    folders = [folder] if FileSystem(spark, folder).exists(folder) else []
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
-
-
-def _list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of all files below a folder, relative to it."""
-    # The rows of the listing would leave out empty files, which have to be reported as failed.
-    uris = _file_listing(spark, folder).inputFiles()
-    prefix = urlsplit(FileSystem(spark, folder).absolute(folder)).path + "/"
-    return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
-
-
-def _batch_files(spark: SparkSession, folder: str) -> list[str]:
-    """One path per batch file name below a folder. An interrupted move leaves a name twice."""
-    keys = sorted(key for key in _list_files(spark, folder) if key.endswith(BATCH_SUFFIX))
-    return list({key.rpartition("/")[2]: f"{folder}/{key}" for key in keys}.values())
-
-
-def _read_files(spark: SparkSession, paths: list[str], skip_unreadable: bool = True) -> DataFrame:
-    """Read files of unknown quality. One that cannot be read gives no rows and stops no other.
-
-    A writer that infers types per batch may store a flat column as another type, say ids as
-    integers. Such a file is read again for its payloads alone, which hold the whole events.
-    """
-
-    def scan(schema: str, chosen: list[str], lenient: bool) -> DataFrame:
-        reader = spark.read.schema(schema).option("ignoreCorruptFiles", lenient)
-        return _with_origin(reader.parquet(*chosen))
-
-    # A wrong type only shows when its column is decoded, which the hash makes the scan do.
-    trial = scan(LANDED_FILE, paths, lenient=True).groupBy("source_file").agg(F.max(F.hash("*")))
-    regular_names = {file.source_file for file in trial.collect()}
-    regular = [path for path in paths if path.rpartition("/")[2] in regular_names]
-    others = sorted(set(paths) - set(regular))
-    payload_schema = "source_file string, row_no bigint, raw_payload string"
-    payloads = scan(payload_schema, others, skip_unreadable).dropna(subset="raw_payload")
-    whole = finite_doubles(scan(LANDED_FILE, regular, lenient=False))
-    return whole.unionByName(payloads, allowMissingColumns=True)
+        rows, _ = read_what_is_readable(self.spark, batch_files(self.spark, self.root))
+        return rows

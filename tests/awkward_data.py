@@ -10,6 +10,7 @@ import json
 import math
 import random
 from datetime import UTC, datetime, timedelta, timezone
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -203,6 +204,9 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
         "fare_changes": [make.log_row(number) for number in range(30)],
         **{name: [make.log_row(n) for n in range(count)] for name, count in logs.items()},
     }
+    letter_ids = cycle([*BLANKS, *(f"event-{number}" for number in range(0, 400, 9))])
+    for letter in tables["dead_letters"]:
+        letter["event_id"] = next(letter_ids)
     for name, rows in tables.items():
         make.shuffle(rows)
         table = arrow_table(name, rows)

@@ -1,19 +1,51 @@
 """Every query that has a plain SQL statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import rideflow
+from rideflow.datasets import table_path
 from rideflow.plain_sql import statement
 from rideflow.queries import named_queries
-from tests.support import assert_same_rows, sql_rows
+from rideflow.sources.schemas import SCHEMAS
+from tests.support import assert_same_rows, rows_of, sql_rows, write_file
 
 STATED = sorted(path.stem for path in Path(rideflow.__file__).parent.glob("*/sql/*.sql"))
 
 
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for table in SCHEMAS:
+        write_file(Path(table_path(folder, table)), table, [])
+    return folder
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The rows for this module's selected tests. Small queries idle most cores, so they overlap."""
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return rows_of(named_queries()[name](spark, data_dir))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, dataset, name):
-    expected = sql_rows(dataset, statement(name))
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_query_matches_its_statement(request, results, name, data):
+    expected = sql_rows(request.getfixturevalue(data), statement(name))
     assert expected
-    assert_same_rows(named_queries()[name](spark, dataset), expected)
+    assert_same_rows(results[name, data].result(), expected)
+
+
+@pytest.mark.parametrize("name", named_queries())
+@pytest.mark.parametrize("data", ["empty"])
+def test_query_on_empty_tables_has_no_rows_or_only_zero_counts(results, name, data):
+    assert all(row["row_count"] == 0 for row in results[name, data].result())

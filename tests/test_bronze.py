@@ -2,15 +2,18 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from rideflow.plans import bronze, compaction, file_ledger, file_runs, gold, repairs, silver
 from rideflow.plans.bronze import BRONZE
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.journal import ConcurrentWrite
-from rideflow.sources.landing import LandingFolder, read_landed_folder
+from rideflow.sources.landed_files import read_landed_folder, read_landed_input
+from rideflow.sources.landing import LandingFolder
 from rideflow.sources.layouts import with_layout
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     at,
     bronze_row,
@@ -103,6 +106,20 @@ def test_a_file_with_inferred_column_types_is_loaded_from_its_payloads(spark, la
     assert values_of(lake.read(BRONZE), "event_id") == ["e1"]
 
 
+def test_a_file_that_breaks_off_half_way_adds_nothing_and_stops_no_other(spark, lake, store):
+    file = local(lake.pending) / BROKEN
+    rows = landed_rows(BROKEN, event("new_rider", "x"), event("new_rider", "y"))
+    pq.write_table(arrow_table("raw_payload string", rows), file, row_group_size=1)
+    with file.open("r+b") as stream:
+        stream.seek(pq.read_metadata(file).row_group(1).column(0).data_page_offset)
+        stream.write(b"corrupted on purpose")
+    file_runs.Run(lake, store).process_pending()
+    assert ledger(lake) == {MIXED: "processed", ALL_BAD: "processed", BROKEN: "failed"}
+    assert_loaded_once(lake)
+    with pytest.raises(OSError, match=BROKEN):
+        read_landed_input(spark, lake.pending)
+
+
 @pytest.mark.parametrize("files_at_once", [10, 2])
 def test_every_file_passes_through_each_state_and_a_second_run_finds_nothing(
     spark, lake, store, files_at_once

@@ -16,7 +16,7 @@ from rideflow.plans.batch_cuts import batch_cuts
 from rideflow.plans.ingest import ingest
 from rideflow.sources.dead_letters import INVALID_JSON
 from rideflow.sources.feed import watch_feed
-from rideflow.sources.landing import read_landed_folder
+from rideflow.sources.landed_files import read_landed_folder
 from rideflow.streaming.runner import Continuously
 from tests.support import (
     assert_same_rows,
