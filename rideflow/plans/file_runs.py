@@ -78,7 +78,10 @@ class Run:
 
     def _files(self, condition: str) -> tuple[DataFrame, int]:
         states = file_ledger.file_states(self.lake, self.store.objects())
-        return checkpoint_and_measure(states.where(is_batch_file()).where(condition), F.count("*"))
+        wanted = states.where(is_batch_file()).where(condition)
+        files, count = checkpoint_and_measure(wanted, F.count("*"))
+        logger.info("run %s takes %d files", self.run_id, count)
+        return files, count
 
     def _portions(self, files: DataFrame, count: int) -> list[DataFrame]:
         """Cut the files, oldest name first, into as many portions as the store needs."""
@@ -101,6 +104,7 @@ class Run:
             file_ledger.record_status(self.lake, files, FAILED, self.run_id)
             raise
         file_ledger.record_outcomes(self.lake, outcomes, self.run_id)
+        logger.info("run %s has been through bronze and all later stages", self.run_id)
 
     def _load(self, files: DataFrame) -> DataFrame:
         """The bronze stage. Returns the files' final ledger entries."""

@@ -8,10 +8,13 @@ from pyspark.sql.streaming import DataStreamReader
 from rideflow.session import configure
 from rideflow.sources.files import FileSystem
 
+# By default Spark would pass over a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes files oldest first, by default all that are waiting at once."""
-    reader = configure(spark).readStream
+    reader = configure(spark).readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -1,6 +1,8 @@
 """A stream's result depends neither on order and batch cuts nor on being stopped."""
 
+import os
 import random
+from datetime import timedelta
 
 import pytest
 
@@ -104,3 +106,14 @@ def test_the_batches_of_a_stateful_stream_are_written_with_adaptive_execution(sp
 
     run_stream(lake, "counts", counts, write, output_mode="update")
     assert plans[0].startswith("AdaptiveSparkPlan")
+
+
+def test_a_file_that_turns_up_with_an_old_modification_time_is_still_read(spark, lake, tmp_path):
+    for name, age in (("recent", timedelta(0)), ("restored", timedelta(days=400))):
+        file = tmp_path / f"in/{name}.parquet"
+        write_file(file, EVENTS, [bronze_row(event("new_rider", name))])
+        modified = file.stat().st_mtime - age.total_seconds()
+        os.utime(file, (modified, modified))
+        stream = watch_parquet(spark, str(file.parent), SCHEMAS[EVENTS])
+        corrections.keep_latest_events(lake, stream)
+    assert values_of(lake.read(corrections.LATEST_EVENTS), "event_id") == ["recent", "restored"]
