@@ -8,15 +8,16 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rideflow.event_schema import ALL_FIELDS, FIELDS_BY_KIND, Kind
+from rideflow.functions.json_values import as_number
 from rideflow.operators.frames import finite_doubles, no_rows
 from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.files import FileSystem
+from rideflow.sources.retyping import columns_as_text
 from rideflow.sources.schemas import LANDED_FILE
 
 BATCH_SUFFIX = ".parquet"
 
-_PAYLOADS_ONLY = "source_file string, row_no bigint, raw_payload string"
-
 
 def read_landed_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read the sound Parquet files at a path. A column that a file lacks is null."""
@@ -37,25 +38,24 @@ def read_landed_input(spark: SparkSession, path: str) -> DataFrame:
     paths = [path] if FileSystem(spark, path).is_file(path) else batch_files(spark, path)
     if not paths:
         raise FileNotFoundError(f"no Parquet file at {path}")
-    rows, unreadable = read_what_is_readable(spark, paths)
-    if unreadable:
-        raise OSError(f"{len(unreadable)} landed files cannot be read, such as {min(unreadable)}")
+    rows = read_batch_files(spark, paths)
+    found = {name for (name,) in rows.select("source_file").distinct().collect()}
+    if unreadable := sorted(set(map(_name_of, paths)) - found):
+        raise OSError(f"{len(unreadable)} landed files cannot be read, such as {unreadable[0]}")
     return rows
 
 
-def read_what_is_readable(
-    spark: SparkSession, paths: Collection[str]
-) -> tuple[DataFrame, set[str]]:
-    """The rows of the files that can be read to their end, and the paths of the others.
-
-    A writer that infers types per batch may store a flat column as another type, say ids as
-    integers. Such a file is read for its payloads alone, which hold the whole events.
-    """
-    regular = _readable(spark, LANDED_FILE, paths, F.lit(True))
-    mistyped = _readable(spark, _PAYLOADS_ONLY, set(paths) - regular, F.isnotnull("raw_payload"))
-    whole = finite_doubles(_with_origin(_scan(spark, LANDED_FILE, regular)))
-    payloads = _with_origin(_scan(spark, _PAYLOADS_ONLY, mistyped))
-    return whole.unionByName(payloads, allowMissingColumns=True), set(paths) - regular - mistyped
+def read_batch_files(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    """Read files of unknown quality. One that cannot be read gives no rows and stops no other."""
+    regular = _regular(spark, paths)
+    rows = _scan(spark, regular).withColumns(_origin())
+    if others := sorted(set(paths) - regular):
+        files = spark.read.format("binaryFile").load(others)
+        contents = files.select(_file_name().alias("name"), "content")
+        texts = columns_as_text(contents, [*ALL_FIELDS, "raw_payload"])
+        numbers = {field: as_number(F.col(field)) for field in FIELDS_BY_KIND[Kind.NUMBER]}
+        rows = rows.unionByName(texts.withColumns(numbers), allowMissingColumns=True)
+    return finite_doubles(rows)
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,31 +79,27 @@ def batch_files(spark: SparkSession, folder: str) -> list[str]:
     return list({_name_of(key): f"{folder}/{key}" for key in keys}.values())
 
 
-def _readable(spark: SparkSession, schema: str, paths: Collection[str], usable: Column) -> set[str]:
-    """The files that yield as many usable rows in the schema as their footers promise."""
-    if not paths:
-        return set()
-    per_file = _scan(spark, schema, paths, lenient=True).groupBy(_file_name().alias("file"))
+def _regular(spark: SparkSession, paths: Collection[str]) -> set[str]:
+    """The files that yield as many rows in the landing schema as their footers promise."""
+    per_file = _scan(spark, paths, lenient=True).groupBy(_file_name().alias("file"))
     # A fault only shows when its column is decoded, which the hash makes the scan do.
-    decoded = per_file.agg(F.count_if(usable).alias("count"), F.max(F.hash("*")))
+    decoded = per_file.agg(F.count("*").alias("count"), F.max(F.hash("*")))
     names = {row.file for row in decoded.join(per_file.count(), ["file", "count"]).collect()}
     return {path for path in paths if _name_of(path) in names}
 
 
-def _scan(
-    spark: SparkSession, schema: str, paths: Collection[str], lenient: bool = False
-) -> DataFrame:
-    return spark.read.schema(schema).option("ignoreCorruptFiles", lenient).parquet(*sorted(paths))
+def _scan(spark: SparkSession, paths: Collection[str], lenient: bool = False) -> DataFrame:
+    reader = spark.read.schema(LANDED_FILE).option("ignoreCorruptFiles", lenient)
+    return reader.parquet(*sorted(paths))
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:
     """Give scanned rows the name of their file and their place in it, unless they carry both."""
-    return scan.withColumns(
-        {
-            "source_file": F.coalesce("source_file", _file_name()),
-            "row_no": F.coalesce("row_no", "_metadata.row_index"),
-        }
-    )
+    return scan.withColumns({name: F.coalesce(name, value) for name, value in _origin().items()})
+
+
+def _origin() -> dict[str, Column]:
+    return {"source_file": _file_name(), "row_no": F.col("_metadata.row_index")}
 
 
 def _file_name() -> Column:

@@ -16,7 +16,7 @@ from rideflow.sources.landed_files import (
     batch_files,
     file_keys,
     file_listing,
-    read_what_is_readable,
+    read_batch_files,
 )
 
 PENDING, PROCESSING, PROCESSED, FAILED = STATES = ("pending", "processing", "processed", "failed")
@@ -100,10 +100,8 @@ class LandingFolder:
 
     def rows(self, files: DataFrame) -> DataFrame:
         portion = files.select("object_key").collect()
-        rows, _ = read_what_is_readable(self.spark, [f"{self.root}/{key}" for (key,) in portion])
-        return rows
+        return read_batch_files(self.spark, [f"{self.root}/{key}" for (key,) in portion])
 
     def all_rows(self) -> DataFrame:
         """The rows of every readable batch file, in whatever state."""
-        rows, _ = read_what_is_readable(self.spark, batch_files(self.spark, self.root))
-        return rows
+        return read_batch_files(self.spark, batch_files(self.spark, self.root))

@@ -1,0 +1,55 @@
+"""Read Parquet files whose columns are not of the declared types, which Spark's reader refuses.
+
+A writer that infers types per batch stores ids that happen to be digits as integers, and a column
+without any value as a type of its own. Each such file is decoded by Arrow inside a task.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Tasks get the decoder as code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def columns_as_text(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of files given as name and content: ``source_file``, ``row_no`` and the columns.
+
+    A column that a file lacks is null. A file that cannot be read to its end gives no rows.
+    """
+    schema = ", ".join(["source_file string", "row_no bigint", *(f"{c} string" for c in columns)])
+    return files.mapInArrow(partial(_decode_files, columns=columns), schema)
+
+
+def _decode_files(
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, content in zip(*batch.columns, strict=True):
+            try:
+                table = pq.ParquetFile(pa.BufferReader(content.as_buffer())).read()
+                texts = {column: _as_text(table, column) for column in columns}
+            except (pa.ArrowInvalid, OSError):
+                continue
+            origin = {
+                "source_file": pa.repeat(name, len(table)),
+                "row_no": pa.array(range(len(table)), pa.int64()),
+            }
+            yield from pa.table(origin | texts).to_batches(max_chunksize=10_000)
+
+
+def _as_text(table: pa.Table, column: str) -> pa.Array | pa.ChunkedArray:
+    if column not in table.column_names:
+        return pa.nulls(len(table), pa.string())
+    if not pa.types.is_nested(table[column].type):
+        return table[column].cast(pa.string())
+    values = table[column].to_pylist()
+    return pa.array([None if v is None else json.dumps(v, default=str) for v in values], "string")

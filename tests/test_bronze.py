@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -106,6 +107,16 @@ def test_a_file_with_inferred_column_types_is_loaded_from_its_payloads(spark, la
     assert values_of(lake.read(BRONZE), "event_id") == ["e1"]
 
 
+def test_a_file_with_inferred_column_types_and_no_payloads_is_loaded_from_its_columns(spark, lake):
+    request = event("ride_requested", rider_id=17, fare="12.5", model=None)
+    local(lake.pending).mkdir(parents=True)
+    pq.write_table(pa.Table.from_pylist([request]), local(lake.pending) / MIXED)
+    file_runs.Run(lake, LandingFolder(spark, lake.landing)).process_pending()
+    rides = silver.rides_from_bronze(lake.read(BRONZE))
+    found = values_of(rides, "rider_id", "fare", "pickup_latitude", "source_file")
+    assert found == [("17", 12.5, 41.3, MIXED)]
+
+
 def test_a_file_that_breaks_off_half_way_adds_nothing_and_stops_no_other(spark, lake, store):
     file = local(lake.pending) / BROKEN
     rows = landed_rows(BROKEN, event("new_rider", "x"), event("new_rider", "y"))
