@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rideflow.analytics.registrations import as_registered
 from rideflow.functions.numbers import clamp, one_if, zero_if_null
 from rideflow.functions.ride_terms import LONGEST_TRIP, has_route, is_completed, is_trip, route_km
-from rideflow.functions.times import is_weekend, seconds_between
+from rideflow.functions.times import NIGHT_HOURS, is_weekend, seconds_between
 from rideflow.sources.scratch import cached
 
 # Categories are hashed, so that an unseen service needs no refit and no list of ids is gathered.
@@ -98,6 +98,8 @@ def _with_features(rows: DataFrame, time: str, **numbers: Column) -> DataFrame:
     categories = {
         "service": F.col("service_id"),
         "hour": F.hour(time).cast("string"),
+        # Single night hours have too few rides to learn from, so they also share a category.
+        "is_night": F.hour(time).isin(*NIGHT_HOURS),
         "is_weekend": is_weekend(time),
     }
     hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=[*categories], outputCol="slots")

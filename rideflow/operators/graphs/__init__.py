@@ -4,6 +4,9 @@ Moving one edge per Spark job would take hundreds of jobs. So edges are cut into
 bounded size, each task takes its block as far as it can go, and Spark only iterates on what
 crosses between blocks (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013).
 Every loop runs until its answer is final; none has an iteration limit.
+
+Blocks follow a column named by ``region``, which must be the same on all edges from one source.
+Any choice gives the same answer; the fewer edges lead out of a region, the fewer passes it takes.
 """
 
 import sys

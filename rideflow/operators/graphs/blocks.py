@@ -10,16 +10,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.sources.scratch import checkpoint, checkpoint_and_measure
+from rideflow.functions.numbers import total
+from rideflow.sources.scratch import checkpoint
 
 EDGES_PER_BLOCK = 1_000_000
 
 
-def in_blocks(edges: DataFrame, order: Sequence[str], edges_per_block: int) -> DataFrame:
-    """Add ``block``. Blocks are ranges, which keeps nodes with similar names together."""
-    edges, count = checkpoint_and_measure(edges, F.count("*"))
-    ranges = edges.repartitionByRange(max(1, math.ceil(count / edges_per_block)), *order)
-    return checkpoint(ranges.withColumn("block", F.spark_partition_id()))
+def in_blocks(
+    edges: DataFrame, region: str, order: Sequence[str], edges_per_block: int
+) -> DataFrame:
+    """Add ``block``: the edge's region, or a range of it if regions are too large for a task.
+
+    Ranges keep nodes with similar names together, and never part edges that are equal in ``order``.
+    """
+    edges = checkpoint(edges)
+    count, largest = edges.groupBy(region).count().agg(total("count"), F.max("count")).first()
+    if not count or largest <= edges_per_block:
+        return edges.withColumn("block", F.xxhash64(region))
+    ranges = edges.repartitionByRange(math.ceil(count / edges_per_block), region, *order)
+    return checkpoint(ranges.withColumn("block", F.xxhash64(region, F.spark_partition_id())))
 
 
 def home_blocks(blocks: DataFrame) -> DataFrame:

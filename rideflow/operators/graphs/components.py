@@ -12,19 +12,23 @@ from rideflow.operators.joins import lookup
 from rideflow.sources.scratch import LoopState, checkpoint
 
 
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, region: str | None = None, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
     """Per ``node`` of the undirected edges, its ``component``: the least node that it reaches.
 
-    Nodes that are the least of their component are left out. What the blocks leave unjoined is
-    finished by alternating large and small stars (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014), where a hub is only ever aggregated or looked up.
+    Nodes that are the least of their component are left out. Components are found by alternating
+    large and small stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
+    where a hub is only ever aggregated or looked up. Regions, if the graph has any, are joined up
+    within their blocks first.
     """
-    node_type = dict(edges.dtypes)["source"]
-    blocks = in_blocks(edges.where("source != target"), ["target", "source"], edges_per_block)
+    edges = edges.where("source != target")
+    links = edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS parent")
+    if region:
+        blocks = in_blocks(edges, region, ["target", "source"], edges_per_block)
+        links = blocks.groupBy("block").applyInPandas(_link_block, links.schema)
     state = LoopState()
-    links = state.advance(
-        blocks.groupBy("block").applyInPandas(_link_block, f"node {node_type}, parent {node_type}")
-    )
+    links = state.advance(links)
     while not _is_star_forest(links):
         links = state.advance(_merge_parents(checkpoint(_skip_to_grandparents(links))))
     return links.withColumnRenamed("parent", "component")

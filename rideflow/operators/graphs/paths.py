@@ -12,20 +12,13 @@ from rideflow.sources.scratch import LoopState, checkpoint_and_measure
 
 
 def shortest_paths(
-    edges: DataFrame,
-    starts: DataFrame,
-    edges_per_block: int = EDGES_PER_BLOCK,
-    network: str | None = None,
+    edges: DataFrame, starts: DataFrame, region: str, edges_per_block: int = EDGES_PER_BLOCK
 ) -> DataFrame:
     """Per ``node`` reachable from a start, the least ``length`` and the fewest ``legs`` for it.
 
-    Edges are distinct and have a whole ``length`` of 0 or more. Where they form networks that
-    share no node, ``network`` names the column that tells them apart, so that even small ones
-    are searched in parallel.
+    Edges are distinct and have a whole ``length`` of 0 or more.
     """
-    blocks = in_blocks(edges, ["source"], edges_per_block)
-    if network:
-        blocks = blocks.withColumn("block", F.xxhash64("block", network))
+    blocks = in_blocks(edges, region, ["source"], edges_per_block)
     homes = home_blocks(blocks)
     # A label is open until the block with its node's edges has seen it.
     labels = starts.selectExpr("node", "0L AS length", "0L AS legs", "true AS is_open")

@@ -16,6 +16,7 @@ from rideflow.sources.scratch import LoopState, checkpoint_and_measure
 
 def page_rank(
     edges: DataFrame,
+    region: str,
     damping: float = 0.85,
     tolerance: float = 1e-10,
     edges_per_block: int = EDGES_PER_BLOCK,
@@ -25,7 +26,7 @@ def page_rank(
     Teleports and dead ends both feed all nodes evenly. So the scores are proportional to the
     solution of ``x = 1 + damping * inflow(x)``, and one division at the end accounts for both.
     """
-    blocks = in_blocks(edges, ["source"], edges_per_block)
+    blocks = in_blocks(edges, region, ["source"], edges_per_block)
     homes = home_blocks(blocks)
     schema = f"node {dict(edges.dtypes)['source']}, flow double, leaves_block boolean"
     solve_block = partial(_solve_block, damping=damping)
