@@ -22,12 +22,13 @@ from rideflow.functions.ride_terms import has_route
 from rideflow.functions.times import as_seconds, micros
 from rideflow.operators.frames import union_all
 from rideflow.operators.globe_grid import CELL_WIDTH, GlobeGrid
-from rideflow.operators.joins import lookup
+from rideflow.operators.joins import BROADCAST_BYTES, lookup
 from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.sources.scratch import checkpoint, checkpoint_and_measure
 
 _AXES = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
 _REQUEST = ("ride_id", "time", *_AXES)
+_BYTES_PER_CROWD = 200
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,9 @@ def _crowds(residents: DataFrame, crowd_size: int) -> DataFrame | None:
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
     crowds, count = checkpoint_and_measure(boxes.where(F.col("size") > crowd_size), F.count("*"))
-    return crowds if count else None
+    if not count:
+        return None
+    return F.broadcast(crowds) if count * _BYTES_PER_CROWD <= BROADCAST_BYTES else crowds
 
 
 def _with_part(members: DataFrame) -> DataFrame:
@@ -149,7 +152,8 @@ def _compared_one_by_one(visitors: DataFrame, residents: DataFrame, reach: Reach
     gap = F.abs(F.col("time") - F.col("other_time"))
     tests = [gap <= micros(reach.time), F.col("ride_id") != F.col("other_ride_id")]
     tests += [is_within(place, f"other_{place}", km) for place, km in reach.places.items()]
-    return lookup(visitors, others, ["cell"], "inner", where=all_of(tests)).select(
+    # Spark's size estimate ignores that visitors are repeated per cell, and might broadcast them.
+    return lookup(visitors.hint("merge"), others, ["cell"], "inner", where=all_of(tests)).select(
         "ride_id", F.lit(1).alias("partners"), _candidate(gap, "other_ride_id").alias("nearest")
     )
 

@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached rows by their data, like those of any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams drop nothing as late, so their state has to live off the heap.
@@ -47,8 +49,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_FEWEST_CLUSTER_PARTITIONS = 2048
-_PARTITIONS_PER_CORE = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_PER_CLUSTER_CORE = 8
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -59,15 +61,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library. Calling it again changes nothing."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults, cores = dict(PREFERRED_SETTINGS), spark.sparkContext.defaultParallelism
-    if is_single_machine(spark):
-        defaults |= SINGLE_MACHINE_SETTINGS
-        defaults["spark.sql.shuffle.partitions"] = str(cores)
-    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        # Spark can merge the partitions of a shuffle, but not divide those of an aggregate.
-        partitions = max(_FEWEST_CLUSTER_PARTITIONS, _PARTITIONS_PER_CORE * cores)
-        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
-    for key, value in defaults.items():
+    for key, value in (PREFERRED_SETTINGS | _sizing(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -87,3 +81,15 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _sizing(spark: SparkSession) -> dict[str, str]:
+    """Settings that depend on where Spark runs and on how many cores it has."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return SINGLE_MACHINE_SETTINGS | {_SHUFFLE_PARTITIONS: str(cores)}
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        return {}
+    # Spark can merge the partitions of a shuffle later, but not divide those of an aggregate.
+    partitions = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), _PARTITIONS_PER_CLUSTER_CORE * cores)
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
