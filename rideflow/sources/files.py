@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def existing(self, paths: Sequence[str]) -> list[str]:
+        """Those of the paths that exist. An object store answers many such questions at once."""
+        with ThreadPoolExecutor(max_workers=32) as pool:
+            return list(compress(paths, pool.map(self.exists, paths)))
+
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from urllib.parse import unquote, urlsplit
 
@@ -49,8 +50,8 @@ def read_batch_files(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     """Read files of unknown quality. One that cannot be read gives no rows and stops no other."""
     regular = _regular(spark, paths)
     rows = _scan(spark, regular).withColumns(_origin())
-    if others := sorted(set(paths) - regular):
-        files = spark.read.format("binaryFile").load(others)
+    if others := set(paths) - regular:
+        files = spark.read.format("binaryFile").load(_literally(others))
         contents = files.select(_file_name().alias("name"), "content")
         texts = columns_as_text(contents, [*ALL_FIELDS, "raw_payload"])
         numbers = {field: as_number(F.col(field)) for field in FIELDS_BY_KIND[Kind.NUMBER]}
@@ -90,7 +91,12 @@ def _regular(spark: SparkSession, paths: Collection[str]) -> set[str]:
 
 def _scan(spark: SparkSession, paths: Collection[str], lenient: bool = False) -> DataFrame:
     reader = spark.read.schema(LANDED_FILE).option("ignoreCorruptFiles", lenient)
-    return reader.parquet(*sorted(paths))
+    return reader.parquet(*_literally(paths))
+
+
+def _literally(paths: Collection[str]) -> list[str]:
+    """Escape the characters that would make Spark take a path for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

@@ -100,7 +100,11 @@ class LandingFolder:
 
     def rows(self, files: DataFrame) -> DataFrame:
         portion = files.select("object_key").collect()
-        return read_batch_files(self.spark, [f"{self.root}/{key}" for (key,) in portion])
+        paths = [f"{self.root}/{key}" for (key,) in portion]
+        if self.inventory is not None:
+            # An inventory is taken now and then, so it may name files that are gone.
+            paths = FileSystem(self.spark, self.root).existing(paths)
+        return read_batch_files(self.spark, paths)
 
     def all_rows(self) -> DataFrame:
         """The rows of every readable batch file, in whatever state."""

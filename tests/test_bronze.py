@@ -117,6 +117,15 @@ def test_a_file_with_inferred_column_types_and_no_payloads_is_loaded_from_its_co
     assert found == [("17", 12.5, 41.3, MIXED)]
 
 
+def test_file_names_are_not_taken_for_patterns_or_escapes(spark, lake):
+    names = ["copy [1].parquet", "a+b%20c.parquet", "all*{}.parquet", "ünï.parquet"]
+    for name in names:
+        rows = landed_rows(name, event("new_rider", name))
+        write_file(local(lake.pending) / name, "raw_payload string", rows)
+    file_runs.Run(lake, LandingFolder(spark, lake.landing)).process_pending()
+    assert values_of(lake.read(BRONZE), "source_file", "event_id") == sorted((n, n) for n in names)
+
+
 def test_a_file_that_breaks_off_half_way_adds_nothing_and_stops_no_other(spark, lake, store):
     file = local(lake.pending) / BROKEN
     rows = landed_rows(BROKEN, event("new_rider", "x"), event("new_rider", "y"))

@@ -9,6 +9,7 @@ from rideflow.datasets import table_path
 from rideflow.plain_sql import statement
 from rideflow.plans import gold, silver
 from rideflow.plans.bronze import BRONZE
+from rideflow.plans.file_ledger import current_ledger
 from rideflow.queries import named_queries
 from rideflow.sources.dead_letters import INVALID_JSON, SCHEMA_ERRORS
 from rideflow.streaming.corrections import RIDE_STATE
@@ -115,3 +116,15 @@ def test_every_named_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == named_queries().keys()
     assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_an_inventory_takes_the_place_of_listing_the_landing_store(lake, command, tmp_path):
+    for name in ("listed", "unlisted"):
+        rows = landed_rows("", event("new_rider", name))
+        write_file(local(lake.pending) / f"{name}.parquet", "raw_payload string", rows)
+    keys = [{"object_key": f"pending/{name}.parquet"} for name in ("listed", "gone")]
+    write_file(tmp_path / "inventory.parquet", "landing_objects", keys)
+    command("run", "--inventory", tmp_path / "inventory.parquet", "--retry-delay", 0)
+    assert values_of(lake.read(BRONZE), "event_id") == ["listed"]
+    ledger = values_of(current_ledger(lake), "source_file", "status")
+    assert ledger == [("gone.parquet", "failed"), ("listed.parquet", "processed")]

@@ -6,6 +6,7 @@ import pytest
 
 from rideflow import Lake
 from rideflow.operators.joins import KeySet
+from rideflow.plans.compaction import compact
 from rideflow.sources.journal import Batch, ConcurrentWrite
 from rideflow.sources.tables import TableNotFound, TableSpec
 from rideflow.sources.upserts import upsert
@@ -132,3 +133,20 @@ def test_a_root_may_hold_spaces_and_quotes(spark, things, tmp_path):
     for day in (1, 1, 2):
         lake.table(PLAIN).replace(things(a=day))
     assert content(lake, PLAIN) == {"a": 2}
+
+
+def test_undated_rows_are_compacted_like_any_day(lake, things):
+    for key in "ab":
+        lake.table(LOG).append(things(**{key: None}))
+    compact(lake.table(LOG))
+    assert len(lake.read(LOG).inputFiles()) == 1
+    assert content(lake, LOG) == {"a": None, "b": None}
+
+
+def test_upserts_fold_a_day_together_before_it_has_too_many_folders(lake, things, monkeypatch):
+    monkeypatch.setattr("rideflow.sources.upserts.FOLDERS_PER_DAY", 2)
+    for key in "abc":
+        rows = things(**{key: 1})
+        upsert(lake.table(LOG), rows, KeySet(rows, "key"))
+    assert lake.table(LOG).folders.days() == {"2025-03-01": 1}
+    assert content(lake, LOG) == {"a": 1, "b": 1, "c": 1}
