@@ -43,6 +43,14 @@ def lookup(
     return rows.join(other, condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute one side of a join and measure it. If it is too large to broadcast, it is shuffled."""
+    kept, size = checkpoint_and_measure(
+        rows, total(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_KEY)
+    )
+    return F.broadcast(kept) if size <= broadcast_bytes else kept
+
+
 class KeySet:
     """The distinct keys of some rows, for picking other rows by. Null is a key like any other.
 

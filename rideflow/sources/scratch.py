@@ -49,6 +49,11 @@ def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return kept, observation.get["measure"]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like a checkpoint, but as a Parquet table: compressed, and read column by column."""
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several writes. Blocks that get lost are computed again."""
