@@ -44,7 +44,7 @@ def lookup(
 
 
 def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute one side of a join and measure it. If it is too large to broadcast, it is shuffled."""
+    """Compute and measure one side of a join. If too large to broadcast, it will be shuffled."""
     kept, size = checkpoint_and_measure(
         rows, total(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_KEY)
     )
