@@ -37,6 +37,9 @@ _SHAPE = (len(_ALPHABET) + 1,) * 3
 # How many observations a context needs to count as much as the shorter context behind it.
 _PRIOR_STRENGTH = 32
 
+# The chance of a character that follows no pattern. It limits what one odd spelling can prove.
+_NOISE = 0.02
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -165,7 +168,7 @@ def _probabilities(counts: np.ndarray) -> np.ndarray:
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
         contexts = seen.sum(axis=-1, keepdims=True)
         estimate = (seen + _PRIOR_STRENGTH * estimate) / (contexts + _PRIOR_STRENGTH)
-    return estimate
+    return (1 - _NOISE) * estimate + _NOISE / len(_ALPHABET)
 
 
 def _identifier_styles(phrase: Column, number: Column) -> list[Column]:
