@@ -36,7 +36,7 @@ _CANDIDATE_LEAN, _SELECTED_LEAN = 3.0, 4.5
 _TERMS_PER_EXAMPLE = 4
 
 # Added to every inverse document frequency, so that a term found everywhere keeps some weight.
-_IDF_FLOOR = 0.5
+_IDF_FLOOR = 1.0
 
 # Added to every distance, so that an identical example does not get an infinite vote.
 _DISTANCE_FLOOR = 0.1
@@ -118,7 +118,7 @@ def fit_toxicity(
     *,
     max_examples: int = 20_000,
     max_terms: int = 20_000,
-    neighbours: int = 7,
+    neighbours: int = 15,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the labels (``doc_id``, ``toxic``).
 
