@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rideflow.functions.geo import ZONES_PER_DEGREE, grid_cell, is_known, zone
+from rideflow.functions.geo import grid_cell, is_known, zone
 from rideflow.functions.numbers import total, whole_quotient
 from rideflow.functions.ride_terms import has_route, is_completed, is_trip
 from rideflow.functions.times import MICROS_PER_SECOND, micros_between
@@ -51,7 +51,7 @@ def flow_rank(rides: DataFrame) -> DataFrame:
             rides_with_zone_as("target").alias("arrivals"),
         )
     )
-    scores = page_rank(_with_area(edges), region="area")
+    scores = page_rank(edges)
     return traffic.join(scores, "node").withColumnRenamed("node", "zone_id")
 
 
@@ -73,7 +73,7 @@ def travel_times(rides: DataFrame) -> DataFrame:
     hubs = checkpoint(pickups.groupBy("service_id").agg(busiest))
     between_zones = trips.where(F.col("source") != F.col("target"))
     legs = lower_median(between_zones, ["service_id", "source", "target"], "length")
-    reached = shortest_paths(legs, hubs.select(F.col("hub").alias("node")), region="service_id")
+    reached = shortest_paths(legs, hubs.select(F.col("hub").alias("node")))
     service_id = F.regexp_replace("node", r"@[^@]*\z", "")
     return lookup(reached.withColumn("service_id", service_id), hubs, ["service_id"]).select(
         "service_id",
@@ -87,11 +87,9 @@ def travel_times(rides: DataFrame) -> DataFrame:
 def hotspot_regions(rides: DataFrame, per_degree: int = HOTSPOT_CELLS_PER_DEGREE) -> DataFrame:
     """Regions of touching grid cells that each have more pickups than the average cell."""
     node, y, x = F.col("node"), F.col("y"), F.col("x")
-    busy = _busy_cells(rides, per_degree).withColumns(
-        {"node": _cell_number(y, x, per_degree), "band": F.floor(y / per_degree)}
-    )
+    busy = _busy_cells(rides, per_degree).withColumn("node", y * (_ROW_DEGREES * per_degree) + x)
     return (
-        busy.join(connected_components(_touching(busy, per_degree), region="band"), "node", "left")
+        busy.join(connected_components(_touching(busy, per_degree)), "node", "left")
         .groupBy(F.coalesce("component", node).alias("region"))
         .agg(
             F.min_by("y", node).alias("cell_y"),
@@ -105,10 +103,6 @@ def hotspot_regions(rides: DataFrame, per_degree: int = HOTSPOT_CELLS_PER_DEGREE
     )
 
 
-def _cell_number(y: Column, x: Column, per_degree: int) -> Column:
-    return y * (_ROW_DEGREES * per_degree) + x
-
-
 def _touching(cells: DataFrame, per_degree: int) -> DataFrame:
     """An edge from each cell, numbered in ``node``, to those of its neighbours that follow it."""
     row = _ROW_DEGREES * per_degree
@@ -120,20 +114,6 @@ def _touching(cells: DataFrame, per_degree: int) -> DataFrame:
     )
 
 
-def _with_area(edges: DataFrame) -> DataFrame:
-    """Add the ``area`` of each edge's source zone, which few rides lead out of.
-
-    An area is a patch of touching one-degree squares with pickups. Unlike the squares of a fixed
-    grid, it never cuts a city in two.
-    """
-    row, column = (F.substring_index("source", ":", part).cast("bigint") for part in (1, -1))
-    square = _cell_number(F.floor(row / ZONES_PER_DEGREE), F.floor(column / ZONES_PER_DEGREE), 1)
-    placed = edges.withColumn("node", square)
-    patches = connected_components(_touching(placed.select("node").distinct(), 1))
-    area = F.coalesce("component", "node").alias("area")
-    return lookup(placed, patches, ["node"]).select(*edges.columns, area)
-
-
 def _rides_between_zones(rides: DataFrame) -> DataFrame:
     return (
         rides.where(is_completed() & has_route())

@@ -1,23 +1,11 @@
 """Connected components, PageRank and shortest paths on tables of edges (source, target).
 
-Moving one edge per Spark job would take hundreds of jobs. So edges are cut into blocks of
-bounded size, each task takes its block as far as it can go, and Spark only iterates on what
-crosses between blocks (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013).
-Every loop runs until its answer is final; none has an iteration limit.
-
-Blocks follow a column named by ``region``, which must be the same on all edges from one source.
-Any choice gives the same answer; the fewer edges lead out of a region, the fewer passes it takes.
+Every pass is joins and partial aggregates, so a hub's edges are spread like any others. Every
+loop runs until its answer is final; none has an iteration limit.
 """
 
-import sys
-
-from pyspark import cloudpickle
-
 from rideflow.operators.graphs.components import connected_components
 from rideflow.operators.graphs.paths import shortest_paths
 from rideflow.operators.graphs.ranks import page_rank
 
 __all__ = ["connected_components", "page_rank", "shortest_paths"]
-
-# Tasks get the block solvers as code, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

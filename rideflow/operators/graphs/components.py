@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.operators.graphs.blocks import EDGES_PER_BLOCK, in_blocks, numbered
 from rideflow.operators.joins import lookup
 from rideflow.sources.scratch import LoopState, checkpoint
 
 
-def connected_components(
-    edges: DataFrame, region: str | None = None, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` of the undirected edges, its ``component``: the least node that it reaches.
 
     Nodes that are the least of their component are left out. Components are found by alternating
     large and small stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
-    where a hub is only ever aggregated or looked up. Regions, if the graph has any, are joined up
-    within their blocks first.
+    where a hub is only ever aggregated or looked up.
     """
     edges = edges.where("source != target")
     links = edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS parent")
-    if region:
-        blocks = in_blocks(edges, region, ["target", "source"], edges_per_block)
-        links = blocks.groupBy("block").applyInPandas(_link_block, links.schema)
     state = LoopState()
     links = state.advance(links)
     while not _is_star_forest(links):
@@ -63,16 +54,3 @@ def _is_star_forest(links: DataFrame) -> bool:
         .where("has_parent AND links > 1")
         .isEmpty()
     )
-
-
-def _link_block(edges: pd.DataFrame) -> pd.DataFrame:
-    """Link each node of a block to the least node that it reaches inside the block."""
-    nodes, source, target = numbered(edges)
-    root = np.arange(len(nodes))
-    while (root[source] != root[target]).any():
-        ends = root[source], root[target]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
-    linked = root != np.arange(len(nodes))
-    return pd.DataFrame({"node": nodes[linked], "parent": nodes[root[linked]]})

@@ -2,65 +2,30 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.operators.graphs.blocks import EDGES_PER_BLOCK, home_blocks, in_blocks, numbered
-from rideflow.sources.scratch import LoopState, checkpoint_and_measure
+from rideflow.operators.joins import lookup
+from rideflow.sources.scratch import LoopState, stored
 
 
-def shortest_paths(
-    edges: DataFrame, starts: DataFrame, region: str, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Per ``node`` reachable from a start, the least ``length`` and the fewest ``legs`` for it.
 
-    Edges are distinct and have a whole ``length`` of 0 or more.
+    Edges have a whole ``length`` of 0 or more. Each pass follows the edges of the nodes whose
+    label has just improved.
     """
-    blocks = in_blocks(edges, region, ["source"], edges_per_block)
-    homes = home_blocks(blocks)
-    # A label is open until the block with its node's edges has seen it.
-    labels = starts.selectExpr("node", "0L AS length", "0L AS legs", "true AS is_open")
-    schema, state = labels.schema, LoopState()
-    while True:
-        frontier = labels.where("is_open").join(homes, "node")
-        frontier, waiting = checkpoint_and_measure(frontier, F.count("*"))
-        if not waiting:
-            return labels.drop("is_open")
-        paired = blocks.groupBy("block").cogroup(frontier.groupBy("home"))
-        labels = state.advance(
-            labels.withColumn("is_open", F.lit(False))
-            .union(paired.applyInPandas(_search_block, schema))
+    edges = stored(edges.selectExpr("source AS node", "target", "length AS step"))
+    labels = starts.selectExpr("node", "0L AS length", "0L AS legs", "true AS is_new")
+    state, improved = LoopState(), True
+    while improved:
+        offers = lookup(edges, labels.where("is_new"), ["node"], "inner")
+        labels, improved = state.advance_and_measure(
+            labels.withColumn("is_new", F.lit(False))
+            .union(offers.selectExpr("target", "length + step", "legs + 1", "true"))
             .groupBy("node")
-            .agg(F.min(F.struct("length", "legs", "is_open")).alias("best"))
-            .select("node", "best.*")
+            .agg(F.min(F.struct("length", "legs", "is_new")).alias("best"))
+            .select("node", "best.*"),
+            F.count_if("is_new"),
         )
-
-
-def _search_block(edges: pd.DataFrame, frontier: pd.DataFrame) -> pd.DataFrame:
-    """The best labels that the frontier reaches inside a block: lengths first, then legs."""
-    nodes, source, target = numbered(edges)
-    cost = edges["length"].to_numpy(float)
-    given = frontier.set_index("node")[["length", "legs"]].astype(float)
-    given = given.reindex(nodes, fill_value=np.inf)
-    length = _relax(given["length"].to_numpy(), source, target, cost)
-    on_a_best_path = length[source] + cost == length[target]
-    legs = _relax(
-        np.where(given["length"] == length, given["legs"], np.inf),
-        source[on_a_best_path],
-        target[on_a_best_path],
-        np.ones(on_a_best_path.sum()),
-    )
-    is_open = np.bincount(source, minlength=len(nodes)) == 0
-    found = pd.DataFrame({"node": nodes, "length": length, "legs": legs, "is_open": is_open})
-    return found[np.isfinite(length)].astype({"length": "int64", "legs": "int64"})
-
-
-def _relax(
-    known: np.ndarray, source: np.ndarray, target: np.ndarray, cost: np.ndarray
-) -> np.ndarray:
-    best = known.copy()
-    while (better := best[source] + cost < best[target]).any():
-        np.minimum.at(best, target[better], best[source[better]] + cost[better])
-    return best
+    return labels.drop("is_new")

@@ -2,61 +2,37 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.functions.numbers import total
-from rideflow.operators.graphs.blocks import EDGES_PER_BLOCK, home_blocks, in_blocks, numbered
-from rideflow.sources.scratch import LoopState, checkpoint_and_measure
+from rideflow.operators.joins import broadcast_if_small, lookup
+from rideflow.sources.scratch import LoopState, stored
+
+# Steps are chained in one plan, since storing the scores costs more than moving them on.
+_STEPS_PER_PASS = 8
 
 
-def page_rank(
-    edges: DataFrame,
-    region: str,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``node`` of the distinct edges, which have a ``weight``.
 
     Teleports and dead ends both feed all nodes evenly. So the scores are proportional to the
     solution of ``x = 1 + damping * inflow(x)``, and one division at the end accounts for both.
     """
-    blocks = in_blocks(edges, region, ["source"], edges_per_block)
-    homes = home_blocks(blocks)
-    schema = f"node {dict(edges.dtypes)['source']}, flow double, leaves_block boolean"
-    solve_block = partial(_solve_block, damping=damping)
-
-    state = LoopState()
-    imports, imported = homes.withColumn("flow", F.lit(0.0)).limit(0), 0.0
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = lookup(edges, outgoing, ["source"]).withColumnRenamed("source", "node")
+    shares = broadcast_if_small(shares.select("node", "target", share))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    ones = stored(nodes.withColumn("score", F.lit(1.0)))
+
+    state, scores, whole = LoopState(), ones, 0.0
     while True:
-        paired = blocks.groupBy("block").cogroup(imports.groupBy("home"))
-        flows = state.advance(paired.applyInPandas(solve_block, schema))
-        crossing = flows.where("leaves_block").groupBy("node").agg(F.sum("flow").alias("flow"))
-        before = imported
-        imports, imported = checkpoint_and_measure(crossing.join(homes, "node"), total("flow"))
-        # Flows only ever grow, so the growth of their sum is the total change.
-        if imported - before <= tolerance * imported:
-            break
-
-    weights = flows.groupBy("node").agg((F.sum("flow") + 1).alias("weight"))
-    weights, whole = checkpoint_and_measure(weights, F.sum("weight"))
-    return weights.select("node", (F.col("weight") / whole).alias("score"))
-
-
-def _solve_block(edges: pd.DataFrame, imports: pd.DataFrame, *, damping: float) -> pd.DataFrame:
-    """Solve a block for fixed imports; return what it sends to each of its nodes."""
-    nodes, source, target = numbered(edges)
-    weight = edges["weight"].to_numpy(float)
-    outgoing = np.bincount(source, weight, len(nodes))
-    share = damping * weight / outgoing[source]
-    fixed = np.ones(len(nodes))
-    fixed[nodes.get_indexer(imports["node"])] += imports["flow"].to_numpy(float)
-    flow, previous = np.zeros(len(nodes)), np.ones(len(nodes))
-    while not np.allclose(flow, previous, rtol=1e-13, atol=0):
-        flow, previous = np.bincount(target, share * (fixed + flow)[source], len(nodes)), flow
-    return pd.DataFrame({"node": nodes, "flow": flow, "leaves_block": outgoing == 0})
+        for _ in range(_STEPS_PER_PASS):
+            inflow = lookup(shares, scores, ["node"], "inner").selectExpr("target", "share * score")
+            scores = ones.union(inflow).groupBy("node").agg(F.sum("score").alias("score"))
+        before = whole
+        scores, whole = state.advance_and_measure(scores, total("score"))
+        # Scores only ever grow, so the growth of their sum is the total change.
+        if whole - before <= tolerance * whole:
+            return scores.withColumn("score", F.col("score") / whole)

@@ -6,50 +6,27 @@ so it ends at most at that of the seeds.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.operators.joins import lookup
-from rideflow.sources.scratch import LoopState, checkpoint
-
-# Tasks get the solver as code, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The largest summary of one group that a task works on.
-CELLS_PER_TASK = 500_000
-
-_CELLS_PER_TOLERANCE = 2
+from rideflow.sources.scratch import LoopState
 
 
 def settle_centres(
-    points: DataFrame,
-    seeds: DataFrame,
-    key: str,
-    most_centres: int,
-    tolerance: float,
-    cells_per_task: int = CELLS_PER_TASK,
+    points: DataFrame, seeds: DataFrame, key: str, most_centres: int, tolerance: float
 ) -> DataFrame:
     """Move each group's centres until each lies within the tolerance of its points' mean.
 
     A group has at most ``most_centres`` seeds. Returns the centres, numbered by y and x, with
     the ``points`` nearest to each; a tie goes to the lower number.
 
-    The many small moves are made on a grid summary of each group. Passes over the points
-    themselves then check the result, and finish the groups that it does not hold for. Such a
-    pass is one lookup and one partial aggregate, so a large group is spread over many tasks.
+    A pass is one lookup and one partial aggregate, so a large group is spread over many tasks.
+    Groups that have settled take no further part.
     """
-    seeded = checkpoint(
-        seeds.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("y", "x"))).alias("centres"))
-    )
-    cell_size = tolerance / _CELLS_PER_TOLERANCE
-    start = _head_start(points, seeded, key, most_centres, cell_size, cells_per_task)
-    state = LoopState()
-    groups = state.advance(_one_pass(points, start, key, most_centres))
+    state, centres = LoopState(), F.sort_array(F.collect_list(F.struct("y", "x")))
+    seeded = state.advance(seeds.groupBy(key).agg(centres.alias("centres")))
+    groups = state.advance(_one_pass(points, seeded, key, most_centres))
     is_settled = F.col("largest_move") <= tolerance
     while not groups.where(~is_settled).isEmpty():
         moved = groups.where(~is_settled).select(key, F.sort_array("means").alias("centres"))
@@ -93,39 +70,3 @@ def _one_pass(points: DataFrame, groups: DataFrame, key: str, most_centres: int)
         .withColumn("means", targets)
         .withColumn("largest_move", F.array_max(moves))
     )
-
-
-def _head_start(
-    points: DataFrame,
-    seeded: DataFrame,
-    key: str,
-    most_centres: int,
-    cell_size: float,
-    cells_per_task: int,
-) -> DataFrame:
-    """The centres that settle each group's grid summary; the seeds where that is too large."""
-    cell = [F.floor(F.col(axis) / cell_size).alias(f"cell_{axis}") for axis in ("y", "x")]
-    # Cells are divided by their points' nearest seed, so the first move is the exact one.
-    cells = checkpoint(
-        _with_nearest(points, seeded, key, most_centres)
-        .groupBy(key, "nearest", *cell)
-        .agg(F.count("*").alias("weight"), F.avg("y").alias("y"), F.avg("x").alias("x"))
-    )
-    fitting = cells.groupBy(key).count().where(F.col("count") <= cells_per_task)
-    summaries = lookup(cells, fitting, [key], "left_semi")
-    paired = summaries.groupBy(key).cogroup(seeded.groupBy(key))
-    return checkpoint(paired.applyInPandas(_settle_summary, seeded.schema))
-
-
-def _settle_summary(cells: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-    centres = np.array([(centre["y"], centre["x"]) for centre in group["centres"].iloc[0]])
-    places, weight = cells[["y", "x"]].to_numpy(), cells["weight"].to_numpy()
-    nearest, error = cells["nearest"].to_numpy(), np.inf
-    while True:
-        for centre in np.unique(nearest):
-            own = nearest == centre
-            centres[centre] = np.average(places[own], axis=0, weights=weight[own])
-        squares = ((places[:, None] - centres) ** 2).sum(axis=2)
-        nearest, error, before = squares.argmin(axis=1), squares.min(axis=1) @ weight, error
-        if error >= before:
-            return group.assign(centres=[[{"y": y, "x": x} for y, x in sorted(centres.tolist())]])

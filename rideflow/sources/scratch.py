@@ -88,10 +88,16 @@ class LoopState:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The one before stays readable; older ones are discarded."""
         self._folders.append(scratch_folder(rows.sparkSession))
-        stored = _written(rows, self._folders[-1])
+        state = _written(rows, self._folders[-1])
         if len(self._folders) > 2:
             self._folders.pop(0).discard()
-        return stored
+        return state
+
+    def advance_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Store the next state, and get the value of an aggregate over it from the same pass."""
+        observation = Observation()
+        state = self.advance(rows.observe(observation, measure.alias("measure")))
+        return state, observation.get["measure"]
 
 
 def _written(rows: DataFrame, folder: OwnFolder, *partition_by: str) -> DataFrame:

@@ -73,17 +73,11 @@ def test_quantiles_are_exact_for_clustered_negative_and_single_values(spark, max
     assert_same_rows(exact_quantiles(rows, ["key"], "v", shares, max_slices=max_slices), expected)
 
 
-def in_halves(edges):
-    """Two regions that fit the graph as badly as possible."""
-    return edges.withColumn("half", F.col("source") % 2)
-
-
-@pytest.mark.parametrize("blocks", [(), ("half", 25), ("half", 10_000)])
-def test_components_join_a_long_chain_and_a_hub(spark, blocks):
+def test_components_join_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(100), 100)
     pairs = [*zip(chain, chain[1:], strict=False), *((n, 250) for n in range(200, 300)), (400, 400)]
     edges = spark.createDataFrame(pairs, "source bigint, target bigint")
-    found = values_of(graphs.connected_components(in_halves(edges), *blocks), "node", "component")
+    found = values_of(graphs.connected_components(edges), "node", "component")
     assert found == [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 300))]
 
 
@@ -120,19 +114,19 @@ def random_edges(lowest_weight: int) -> list[tuple]:
     return [(*pair, make.randrange(lowest_weight, 4)) for pair in sorted(pairs)]
 
 
-def test_page_rank_converges_across_blocks(spark):
+def test_page_rank_equals_power_iteration(spark):
     edges = random_edges(lowest_weight=1)
     rows = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
-    found = graphs.page_rank(in_halves(rows), "half", tolerance=1e-6, edges_per_block=50)
+    found = graphs.page_rank(rows, tolerance=1e-6)
     scores = dict(values_of(found, "node", "score"))
     assert scores == pytest.approx(power_iteration(edges), rel=1e-5)
 
 
-def test_shortest_paths_cross_blocks_and_prefer_fewer_legs(spark):
+def test_shortest_paths_prefer_fewer_legs(spark):
     edges = random_edges(lowest_weight=0)
     rows = spark.createDataFrame(edges, "source bigint, target bigint, length bigint")
     start = spark.range(2, 3).toDF("node")
-    found = graphs.shortest_paths(in_halves(rows), start, "half", edges_per_block=20)
+    found = graphs.shortest_paths(rows, start)
     expected = sorted((node, *label) for node, label in dijkstra(edges, 2).items())
     assert len(expected) > 20
     assert values_of(found, "node", "length", "legs") == expected
