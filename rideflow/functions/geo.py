@@ -27,6 +27,12 @@ def is_known(place: str) -> Column:
     return on_earth(*coordinates(place))
 
 
+def is_failed_fix(place: str) -> Column:
+    """Whether the place is (0, 0), which a phone reports when it has no position."""
+    latitude, longitude = coordinates(place)
+    return latitude.eqNullSafe(0) & longitude.eqNullSafe(0)
+
+
 def grid_cell(place: str, per_degree: int = ZONES_PER_DEGREE) -> tuple[Column, Column]:
     """Row and column of the place on a grid with so many cells per degree."""
     latitude, longitude = coordinates(place)

@@ -8,12 +8,11 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rideflow.functions.geo import distance_km, is_known
+from rideflow.functions.geo import distance_km, is_failed_fix, is_known
 from rideflow.functions.times import interval
 
-# Longer durations come from broken clocks, and longer routes from failed position fixes.
+# Longer durations come from broken clocks.
 LONGEST_TRIP = timedelta(hours=6)
-LONGEST_ROUTE_KM = 300
 
 
 def ride_at() -> Column:
@@ -58,8 +57,12 @@ def has_route() -> Column:
     return is_known("pickup") & is_known("dropoff")
 
 
+@cache
+def has_failed_fix() -> Column:
+    return is_failed_fix("pickup") | is_failed_fix("dropoff")
+
+
 @cache
 def route_km() -> Column:
-    """The straight-line length of the route; null if it is unknown or not believable."""
-    straight = distance_km("pickup", "dropoff")
-    return F.when(has_route() & (straight < LONGEST_ROUTE_KM), straight)
+    """The straight-line length of the route, however long; null if an end is not really known."""
+    return F.when(has_route() & ~has_failed_fix(), distance_km("pickup", "dropoff"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.analytics.registrations import as_registered
-from rideflow.functions.ride_terms import is_completed, ride_at, route_km
+from rideflow.functions.ride_terms import has_failed_fix, is_completed, ride_at, route_km
 from rideflow.functions.times import seconds_between
 from rideflow.operators.joins import lookup
 from rideflow.quality.payments import paid_per_ride
@@ -32,7 +32,10 @@ _QUARTILE_DISTANCE = 1.349
 
 
 def score_rides(rides: DataFrame, payments: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Per completed ride: a ``score`` from 0 (usual) towards 1, its signals, and the strongest."""
+    """Per completed ride: a ``score`` from 0 (usual) towards 1, its signals, and the strongest.
+
+    ``failed_fix`` marks rides with an end at (0, 0), whose distance cannot be held against a route.
+    """
     ids = ("ride_id", "driver_id", "service_id")
     ratios = _ratios()
     measured = rides.where(is_completed()).select(
@@ -41,6 +44,7 @@ def score_rides(rides: DataFrame, payments: DataFrame, drivers: DataFrame) -> Da
         "distance_km",
         ride_at().alias("ride_at"),
         route_km().alias("route_km"),
+        has_failed_fix().alias("failed_fix"),
         seconds_between("started_at", "completed_at").alias("seconds"),
     )
     usual = measured.groupBy("service_id").agg(
@@ -63,11 +67,12 @@ def score_rides(rides: DataFrame, payments: DataFrame, drivers: DataFrame) -> Da
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in signals)
     )
-    return facts.select(*ids, *excess).select(
+    return facts.select(*ids, "failed_fix", *excess).select(
         *ids,
         (evidence / (evidence + EVIDENCE_FOR_HALF_SCORE)).alias("score"),
         F.when(evidence > 0, strongest["name"]).alias("main_signal"),
         *signals,
+        "failed_fix",
     )
 
 

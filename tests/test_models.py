@@ -119,6 +119,23 @@ def test_every_rider_gets_one_segment_and_every_completed_ride_one_score(spark,
     assert scores.score.between(0, 1).all()
 
 
+def test_a_long_route_is_still_held_against_the_distance_but_a_failed_fix_is_not(spark):
+    def ride(ride_id: str, start: float, end: float, km: float) -> dict:
+        places = {"pickup_latitude": start, "dropoff_latitude": end, "distance_km": km}
+        meridian = {"pickup_longitude": 0.0, "dropoff_longitude": 0.0}
+        return {"ride_id": ride_id, "completed_at": at()} | places | meridian
+
+    rides = [ride(f"usual {n}", 40, 40.1, 14 + n / 10) for n in range(20)]
+    rides += [ride("long", 40, 43.6, 500), ride("inflated", 40, 43.6, 2000), ride("lost", 0, 40, 9)]
+    others = (frame(spark, name, []) for name in ("payments", "drivers"))
+    scores = fraud.score_rides(frame(spark, "rides", rides), *others)
+    flagged = scores.where("score > 0.5 OR failed_fix")
+    assert values_of(flagged, "ride_id", "main_signal", "failed_fix") == [
+        ("inflated", "distance_for_route", False),
+        ("lost", None, True),
+    ]
+
+
 def test_planted_overcharges_get_the_highest_scores(spark, sample):
     rides = table_rows(sample, "rides")
     planted = [r for r in rides if r["completed_at"] and r["fare"] and r["distance_km"]][::50]
