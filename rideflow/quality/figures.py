@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rideflow.functions.numbers import total, zero_if_null
 from rideflow.functions.ride_terms import is_completed, ride_date
+from rideflow.operators.joins import KeySet
 from rideflow.plans.copies import latest_copies
 from rideflow.plans.merges import incoming_rides, merged_rides
 from rideflow.plans.ride_fold import PARTIES, event_order, fold_rides
@@ -57,19 +58,20 @@ def overstated_revenue(bronze: DataFrame) -> DataFrame:
 def restatements(rides: DataFrame, bronze: DataFrame) -> DataFrame:
     """How merging bronze events would change days that are reported already, before doing so.
 
-    One row per day on which a stored ride would be added or taken away, completed, or priced
-    differently. Rides that are new altogether are ordinary growth and are left out.
+    One row per day of the stored rides, the null day included, on which a ride would be added or
+    taken away, completed, or priced differently. Days that are new altogether are left out.
     """
-    merged = merged_rides(rides, incoming_rides(bronze)).dropna(subset="stored")
+    merged = merged_rides(rides, incoming_rides(bronze))
     figures = ("requested_at", "started_at", "completed_at", "fare")
 
     def entry(sign: int, prefix: str) -> Column:
         return F.struct(F.lit(sign).alias("sign"), *(prefix + figure for figure in figures))
 
     sign = F.col("sign")
+    entries = F.array(F.when(F.isnotnull("stored"), entry(-1, "stored.")), entry(1, ""))
     # Each ride is netted by itself, so that one that does not change leaves no float residue.
     per_ride = (
-        merged.select("ride_id", F.inline(F.array(entry(-1, "stored."), entry(1, ""))))
+        merged.select("ride_id", F.inline(F.array_compact(entries)))
         .groupBy("ride_id", ride_date().alias("business_date"))
         .agg(
             F.sum(sign).alias("rides"),
@@ -79,4 +81,5 @@ def restatements(rides: DataFrame, bronze: DataFrame) -> DataFrame:
         .where("rides != 0 OR completed != 0 OR revenue != 0")
     )
     changes = (F.sum(name).alias(f"{name}_change") for name in ("rides", "completed", "revenue"))
-    return per_ride.groupBy("business_date").agg(F.count("*").alias("rides_restated"), *changes)
+    days = per_ride.groupBy("business_date").agg(F.count("*").alias("rides_restated"), *changes)
+    return KeySet(rides.select(ride_date().alias("business_date")), "business_date").keep(days)

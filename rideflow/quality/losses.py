@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rideflow.functions.json_values import is_missing
-from rideflow.functions.times import seconds_between
+from rideflow.functions.numbers import total
+from rideflow.functions.times import instant_at, seconds_between
 from rideflow.operators.joins import KeySet
+from rideflow.operators.payloads import read_fields, sent
 from rideflow.operators.sessions import merge_spans
+from rideflow.sources.scratch import checkpoint, checkpoint_and_measure
 
 LONGEST_PAUSE = timedelta(minutes=15)
 
@@ -19,56 +22,71 @@ def outages(messages: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> Da
     """Each silence of a connection that lasted longer than the pause, and the traffic around it.
 
     The counts are the messages of the unbroken stretches just before and just after the silence.
+    A silence that has not ended ``is_open``, and is measured to the last message of the whole feed.
     """
     time = F.col("received_at")
     arrivals = messages.select(
         "connection_id", time.alias("first"), time.alias("last"), F.lit(1).alias("messages")
     )
-    stretches = merge_spans(arrivals, "connection_id", "first", "last", longest_pause)
+    stretches, feed_end = checkpoint_and_measure(
+        merge_spans(arrivals, "connection_id", "first", "last", longest_pause),
+        F.unix_micros(F.max("last")),
+    )
     # Stretches lie more than a pause apart, so the calendar bounds this window, not the traffic.
     in_order = Window.partitionBy("connection_id").orderBy("first")
+    resumed = F.lead("first").over(in_order)
     return (
         stretches.select(
             "connection_id",
             F.col("last").alias("silent_from"),
-            F.lead("first").over(in_order).alias("silent_until"),
+            F.coalesce(resumed, instant_at(feed_end)).alias("silent_until"),
+            resumed.isNull().alias("is_open"),
             F.col("messages").alias("messages_before"),
-            F.lead("messages").over(in_order).alias("messages_after"),
+            F.lead("messages", default=0).over(in_order).alias("messages_after"),
         )
-        .dropna(subset="silent_until")
         .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
+        .where(F.col("silent_seconds") > longest_pause.total_seconds())
     )
 
 
 def run_history(bronze: DataFrame, letters: DataFrame) -> DataFrame:
-    """Per load run, from the lineage it left: its files, what it took and refused, and when."""
-    columns = ("run_id", "source_file", "written_at", "is_accepted")
-    accepted = bronze.select("run_id", "source_file", "ingested_at", F.lit(True)).toDF(*columns)
-    rejected = letters.select("run_id", "source_file", "failed_at", F.lit(False)).toDF(*columns)
-    rows_rejected = F.count_if(~F.col("is_accepted"))
+    """Per load run, from the lineage it left: its files, what it took and refused, and when.
+
+    Letters of a run that agree in file, id and payload are one rejected row, which retries wrote
+    again; the further ones count as ``letters_repeated``.
+    """
+    accepted = bronze.select("run_id", "source_file", F.col("ingested_at").alias("first"))
+    rejected = letters.groupBy("run_id", "source_file", "event_id", "raw_payload").agg(
+        F.min("failed_at").alias("first"),
+        F.max("failed_at").alias("last"),
+        F.count("*").alias("letters"),
+    )
     return (
-        accepted.union(rejected)
+        accepted.unionByName(rejected, allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
             F.count_distinct("source_file").alias("files"),
-            F.count_if("is_accepted").alias("rows_accepted"),
-            rows_rejected.alias("rows_rejected"),
-            (rows_rejected / F.count("*")).alias("reject_share"),
-            F.min("written_at").alias("first_written_at"),
-            F.max("written_at").alias("last_written_at"),
+            F.count_if(F.isnull("letters")).alias("rows_accepted"),
+            F.count("letters").alias("rows_rejected"),
+            total(F.col("letters") - 1).alias("letters_repeated"),
+            (F.count("letters") / F.count("*")).alias("reject_share"),
+            F.min("first").alias("first_written_at"),
+            F.max(F.coalesce("last", "first")).alias("last_written_at"),
         )
     )
 
 
 def letter_resolution(letters: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Per rejected event, whether a valid copy is in bronze. Letters without an id cannot tell.
+    """Per rejected event, whether a valid copy is in bronze.
 
     ``resolution`` is 'resent' if a copy was loaded since the event last failed, 'older_copy' if
-    bronze has only copies from before that, and 'lost' if it has none.
+    bronze has only copies from before that, and 'lost' if it has none. As in bronze, the id is that
+    of the payload, and only else the landed one. Letters without either form one row, 'no_id'.
     """
-    failures = (
-        letters.where(~is_missing(F.col("event_id")))
-        .groupBy("event_id")
+    ids = (F.when(~is_missing(text), text) for text in (sent("event_id"), F.col("event_id")))
+    failures = checkpoint(
+        read_fields(letters, ["event_id"])
+        .groupBy(F.coalesce(*ids).alias("event_id"))
         .agg(F.count("*").alias("letters"), F.max("failed_at").alias("last_failed_at"))
     )
     loads = (
@@ -78,7 +96,8 @@ def letter_resolution(letters: DataFrame, bronze: DataFrame) -> DataFrame:
         .agg(F.max("ingested_at").alias("last_loaded_at"))
     )
     resolution = (
-        F.when(F.isnull("last_loaded_at"), "lost")
+        F.when(F.isnull("event_id"), "no_id")
+        .when(F.isnull("last_loaded_at"), "lost")
         .when(F.col("last_loaded_at") >= F.col("last_failed_at"), "resent")
         .otherwise("older_copy")
     )

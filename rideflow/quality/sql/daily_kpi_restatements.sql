@@ -4,7 +4,6 @@ WITH states AS (
            coalesce(requested_at, started_at, completed_at)::DATE AS business_date,
            (completed_at IS NOT NULL)::INT AS completed, coalesce(fare, 0) AS fare
     FROM (SELECT *, -1 AS side FROM rides UNION ALL BY NAME SELECT *, 1 AS side FROM merged_rides)
-    WHERE ride_id IN (SELECT ride_id FROM rides)
 ), changed AS (
     SELECT * FROM states
     QUALIFY count(*) OVER (PARTITION BY ride_id, business_date, completed, fare) = 1
@@ -15,4 +14,6 @@ SELECT business_date,
        sum(side * completed)::BIGINT AS completed_change,
        sum(side * fare) AS revenue_change
 FROM changed
+WHERE EXISTS (
+    FROM states s WHERE s.side = -1 AND s.business_date IS NOT DISTINCT FROM changed.business_date)
 GROUP BY business_date

@@ -13,8 +13,10 @@ WITH marked AS (
     FROM numbered
     GROUP BY ALL
 )
-SELECT a.connection_id, a.last_at AS silent_from, b.first_at AS silent_until,
-       a.messages AS messages_before, b.messages AS messages_after,
-       (epoch_us(b.first_at) - epoch_us(a.last_at)) / 1e6 AS silent_seconds
-FROM stretches a
-JOIN stretches b ON b.connection_id = a.connection_id AND b.stretch = a.stretch + 1
+SELECT a.connection_id, a.last_at AS silent_from, coalesce(b.first_at, a.feed_end) AS silent_until,
+       b.first_at IS NULL AS is_open,
+       a.messages AS messages_before, coalesce(b.messages, 0) AS messages_after,
+       (epoch_us(silent_until) - epoch_us(a.last_at)) / 1e6 AS silent_seconds
+FROM (SELECT *, max(last_at) OVER () AS feed_end FROM stretches) a
+LEFT JOIN stretches b ON b.connection_id = a.connection_id AND b.stretch = a.stretch + 1
+WHERE silent_seconds > 900

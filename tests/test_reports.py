@@ -1,8 +1,14 @@
 """Reports on a handful of rows whose answers can be worked out by hand."""
 
-from rideflow.analytics import fares, fleet, riders
-from rideflow.quality import figures, losses
-from tests.support import START, at, bronze_row, event, frame, rows_of, values_of
+import numpy as np
+import pytest
+
+from rideflow.analytics import fares, fleet, revenue, riders, zones
+from rideflow.analytics.rides import funnel
+from rideflow.plain_sql import statement
+from rideflow.quality import deliveries, figures, losses, payments
+from rideflow.quality import queries as quality
+from tests.support import START, at, bronze_row, event, frame, rows_of, sql_rows, values_of
 
 
 def trip(ride_id: str, start: float, end: float) -> dict:
@@ -53,6 +59,78 @@ def test_accounts_are_linked_through_others_but_not_by_empty_contacts(spark):
     assert values_of(found, "cluster_id", "cluster_size") == [("a", 3)] * 3 + [("d", 1)]
 
 
+def test_the_funnel_narrows_and_a_negative_wait_is_left_out(spark):
+    steps = [trip("paid", 1, 9), trip("owed", 3, 9), trip("early", -1, 9) | {"completed_at": None}]
+    rides = [ride | {"requested_at": START} for ride in [*steps, {"service_id": "s"}]]
+    paid = frame(spark, "payments", [{"ride_id": name} for name in ("paid", "paid", "early")])
+    (found,) = funnel(frame(spark, "rides", rides), paid).collect()
+    assert tuple(found) == ("s", 0, 4, 3, 2, 1, 120, 168)
+
+
+def test_a_subtotal_counts_a_rider_once_and_is_told_from_an_unknown_service(spark):
+    rides = [trip("a", 0, 1) | {"rider_id": "r", "service_id": name} for name in ("s", None)]
+    services = frame(spark, "services", [{"service_id": "s", "service_type": "van"}])
+    found = revenue.monthly_rollup(frame(spark, "rides", rides), services)
+    assert values_of(found, "rollup_level", "service_type", "rider_count", "revenue") == [
+        *((0, None, 1, 20), (1, None, 1, 20)),
+        *((2, None, 1, 10), (2, "van", 1, 10), (3, None, 1, 10), (3, "van", 1, 10)),
+    ]
+
+
+def test_drivers_with_equal_cents_are_ranked_by_trips_and_then_by_id(spark):
+    earned = [("b", 10.004), ("a", 9.996), ("c", 10), ("c", None), ("d", 10.005)]
+    rides = [trip("r", 0, 1) | {"driver_id": driver, "fare": fare} for driver, fare in earned]
+    found = revenue.top_drivers(frame(spark, "rides", rides), count=3)
+    assert values_of(found, "driver_rank", "driver_id") == [(1, "d"), (2, "c"), (3, "a")]
+
+
+def test_a_ride_at_a_fare_change_is_under_the_new_fare_and_a_lost_change_shows(spark):
+    changes = [
+        {"service_id": "s", "event_ts": at(hours=hour), "old_fare": old, "new_fare": old + 1}
+        for hour, old in ((1, 1.0), (2, 2.0), (3, 4.0))
+    ]
+    rides = [trip("r", 0, 1) | {"requested_at": at(hours=hour)} for hour in (0, 2, 2.5)]
+    found = fares.periods(frame(spark, "fare_changes", changes), frame(spark, "rides", rides))
+    expected = [(2, False, 0), (3, False, 20), (5, True, 0)]
+    assert values_of(found, "base_fare", "chain_broken", "revenue") == expected
+
+
+def test_a_repeated_charge_is_resent_only_if_its_payment_id_came_before(spark):
+    charges = [
+        {"event_id": f"e{n}", "payment_id": name, "amount": amount, "event_ts": at(seconds=n)}
+        for n, (name, amount) in enumerate([("p", 5), ("q", 5), ("q", 5), ("r", 6)])
+    ]
+    rows = frame(spark, "payments", [{"ride_id": "a", "rider_id": "b"} | c for c in charges])
+    found = values_of(payments.repeated_charges(rows), "seconds_later", "original_event_id", "kind")
+    assert found == [(1, "e0", "charged_again"), (2, "e0", "resent")]
+
+
+def test_redeliveries_are_identical_corrected_or_conflicting(spark):
+    seconds = {"same": {}, "stale": {"when": at(hours=-1)}, "tied": {"name": "other"}}
+    rows = [bronze_row(event("new_rider", name)) for name in (*seconds, "single")]
+    for name, change in seconds.items():
+        rows.append(bronze_row(event("new_rider", name, **change), ingested_at=at(days=31)))
+    found = deliveries.redeliveries(frame(spark, "bronze_events", rows))
+    expected = [("same", "identical", 0), ("stale", "corrected", 1), ("tied", "conflicting", 0)]
+    assert values_of(found, "event_id", "kind", "stale_copies") == expected
+
+
+def test_lateness_counts_reopened_days_and_interpolates_lags(spark):
+    times = [at(seconds=n) for n in (10, -10, -30, -90_000)]
+    rows = [bronze_row(event("new_rider", when=time), ingested_at=START) for time in times]
+    found = deliveries.lateness(frame(spark, "bronze_events", rows))
+    measures = ("late_rows", "dates_reopened", "median_lag_seconds", "max_lag_seconds")
+    assert values_of(found, *measures) == [(3, 2, 20, 90_000)]
+
+
+def test_busy_cells_join_across_a_corner_but_not_through_a_quiet_cell(spark):
+    cells = [(0, 0), (1, 1), (1, 3)] * 3 + [(1, 2)]
+    places = [((y + 0.5) / 500, (x + 0.5) / 500) for y, x in cells]
+    rides = [{"pickup_latitude": y, "pickup_longitude": x} for y, x in places]
+    found = zones.hotspot_regions(frame(spark, "rides", rides))
+    assert values_of(found, "cell_y", "cell_x", "cells", "pickups") == [(0, 0, 2, 6), (1, 3, 1, 3)]
+
+
 def test_only_a_silence_longer_than_the_pause_is_an_outage(spark):
     messages = [{"connection_id": 1, "received_at": at(minutes=n)} for n in (0, 15, 31)]
     found = losses.outages(frame(spark, "feed_messages", messages))
@@ -70,11 +148,58 @@ def test_reported_revenue_is_charges_and_two_kinds_of_quotes(spark):
     assert values_of(found, "reported_revenue", *parts) == [(19, 10, 7, 2)]
 
 
-def test_a_late_request_restates_both_days_and_a_new_ride_neither(spark):
-    late = [event("ride_requested", name, at(days=-1), ride_id=name) for name in ("stored", "new")]
-    rides = frame(spark, "rides", [trip("stored", 0, 10)])
+def test_a_connection_that_never_returns_is_silent_until_the_feed_ends(spark):
+    arrivals = [(1, 0), (2, 10), (2, 20), (3, 5)]
+    messages = [{"connection_id": c, "received_at": at(minutes=n)} for c, n in arrivals]
+    found = losses.outages(frame(spark, "feed_messages", messages))
+    assert values_of(found, "connection_id", "silent_seconds", "is_open") == [(1, 1200, True)]
+
+
+def test_a_letter_that_a_retry_wrote_again_is_one_rejected_row(spark):
+    letter = {"run_id": "run-0", "source_file": "f", "raw_payload": "{", "failed_at": START}
+    letters = frame(spark, "dead_letters", [letter, letter | {"failed_at": at(minutes=2)}])
+    events = frame(spark, "bronze_events", [bronze_row(event("new_rider"))])
+    found = losses.run_history(events, letters)
+    assert values_of(found, "rows_rejected", "letters_repeated", "reject_share") == [(1, 1, 0.5)]
+
+
+def test_a_letter_is_known_by_the_id_in_its_payload_or_else_by_the_landed_one(spark):
+    letters = [
+        {"event_id": None, "raw_payload": '{"event_id": "e1"}'},
+        {"event_id": "other", "raw_payload": '{"event_id": "e1"}'},
+        {"event_id": "landed", "raw_payload": "{"},
+        {"event_id": " ", "raw_payload": None},
+    ]
+    letters = frame(spark, "dead_letters", [letter | {"failed_at": START} for letter in letters])
+    events = frame(spark, "bronze_events", [bronze_row(event("new_rider"))])
+    found = losses.letter_resolution(letters, events)
+    expected = [(None, 1, "no_id"), ("e1", 2, "resent"), ("landed", 1, "lost")]
+    assert values_of(found, "event_id", "letters", "resolution") == expected
+
+
+def test_only_reported_days_are_restated_also_by_rides_that_are_new(spark):
+    late = [
+        event("ride_requested", "e1", at(days=-1), ride_id="moves"),
+        event("trip_completed", "e2", at(days=1), ride_id="new", fare=4),
+        event("trip_completed", "e3", at(days=9), ride_id="on a new day"),
+    ]
+    rides = frame(spark, "rides", [trip("moves", 0, 10), trip("stays", 1500, 1510)])
     found = figures.restatements(rides, frame(spark, "bronze_events", map(bronze_row, late)))
     assert values_of(found, "business_date", "rides_change", "revenue_change") == [
-        (at(days=-1).date(), 1, 10),
         (START.date(), -1, -10),
+        (at(days=1).date(), 1, 4),
     ]
+
+
+def test_restatements_are_the_refreshed_mart_less_the_stored_one(spark, sample):
+    def by_day(rows: list[dict], *columns: str) -> dict:
+        return {row["business_date"]: np.array([row[c] for c in columns]) for row in rows}
+
+    measures = ("total_rides_requested", "total_rides_completed", "total_revenue")
+    stored = by_day(sql_rows(sample, statement("gold_daily_ride_kpis")), *measures)
+    refreshed = by_day(sql_rows(sample, statement("gold_refresh_touched_days")), *measures)
+    changes = ("rides_change", "completed_change", "revenue_change")
+    found = by_day(rows_of(quality.daily_kpi_restatements(spark, sample)), *changes)
+    assert found and found.keys() <= stored.keys()
+    for day, before in stored.items():
+        assert before + found.get(day, 0) == pytest.approx(refreshed.get(day, np.zeros(3)))
