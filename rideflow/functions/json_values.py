@@ -21,6 +21,9 @@ _OFFSET = r"([+-])([01]\d|2[0-3]):?([0-5]\d)"
 # second element only if the text was exactly one value.
 _MARKER = f"m{secrets.token_hex(8)}"
 
+# The text up to the next number outside any string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,7 +46,13 @@ def is_json_object(text: Column) -> Column:
 def with_sorted_keys(text: Column) -> Column:
     """A JSON object written compactly with its keys in order at every level, else null."""
     # A variant keeps the keys of every object in order, so printing it sorts them.
-    return F.when(is_json_object(text), F.parse_json(text).cast("string"))
+    return F.when(is_json_object(text), _with_numbers(_parse_keeping_numbers(text).cast("string")))
+
+
+def without_keys(text: Column, keys: Iterable[str]) -> Column:
+    """A JSON object without some of its top-level keys. The text must be one."""
+    members = _parse_keeping_numbers(text).cast("map<string, variant>")
+    return _with_numbers(F.to_json(F.map_filter(members, lambda key, _: ~key.isin(*keys))))
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
@@ -101,5 +110,14 @@ def as_timestamp(text: Column) -> Column:
     return F.when(is_iso, F.coalesce(text.try_cast("timestamp"), by_hand))
 
 
+def _parse_keeping_numbers(text: Column) -> Column:
+    """A variant in which numbers are marked strings, since it would round or overflow some."""
+    return F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARKER}$2"'))
+
+
+def _with_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARKER}([^"]*+)"', "$1")
+
+
 def _with_marker(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
