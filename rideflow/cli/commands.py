@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import signal
 from argparse import Namespace as Options
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,23 @@ from rideflow.plans import (
     bronze,
     compaction,
     driver_history,
+    erasure,
     file_ledger,
     file_runs,
     gold,
     incremental,
     merges,
+    publishing,
     repairs,
+    retention,
+    ride_history,
     silver,
 )
+from rideflow.plans.backfill import add_fields
 from rideflow.plans.ingest import ingest as land_feed
 from rideflow.queries import named_queries
 from rideflow.session import start_session
+from rideflow.sources.catalog import CatalogSettings
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.feed import watch_feed
 from rideflow.sources.file_streams import watch_parquet
@@ -32,6 +39,7 @@ from rideflow.sources.landed_files import read_landed_input, watch_landed_folder
 from rideflow.sources.landing import LandingFolder
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.streaming import alerts, corrections, loading, monitors, sessions
+from rideflow.streaming.following import follow_bronze
 from rideflow.streaming.runner import Continuously
 
 # Each streaming job with the kind of input it reads.
@@ -53,6 +61,8 @@ MERGES = {
     "drivers": driver_history.merge,
 }
 
+LOGS = {log.spec.name: log for log in silver.EVENT_LOGS}
+
 
 def ingest(options: Options) -> None:
     """Land feed messages as pending batch files."""
@@ -96,7 +106,8 @@ def stream(options: Options) -> None:
     elif source:
         rows = watch_parquet(spark, source, SCHEMAS["bronze_events"], limit)
     else:
-        rows = lake.table(bronze.BRONZE).watch_appends(limit)
+        follow_bronze(lake, job, _schedule(options), limit)
+        return
     job(lake, rows, _schedule(options))
 
 
@@ -121,7 +132,7 @@ def compact(options: Options) -> None:
     """Rewrite the days of a layer's tables that have more files than their size calls for."""
     for table in _lake(options).tables():
         if table.spec.layer == options.layer:
-            compaction.compact(table, options.target_mb * 2**20)
+            compaction.compact(table.recovered(), options.target_mb * 2**20)
 
 
 def withdraw(options: Options) -> None:
@@ -136,18 +147,52 @@ def replay(options: Options) -> None:
     _show_counts(repairs.replay_dead_letters(lake, SCHEMA_ERRORS.read(lake)), "outcome")
 
 
+def archive(options: Options) -> None:
+    """Move old copies that no longer count from bronze to its archive."""
+    retention.archive_old_copies(_lake(options), timedelta(hours=options.retention_hours))
+
+
+def erase(options: Options) -> None:
+    """Remove the personal fields of the riders who asked for it."""
+    lake = _lake(options)
+    erasure.erase_riders(lake, lake.spark.read.parquet(options.requests))
+
+
+def backfill(options: Options) -> None:
+    """Add payload fields to a silver table, and fill their history from bronze."""
+    add_fields(_lake(options), LOGS[options.table], dict(options.fields))
+
+
+def publish(options: Options) -> None:
+    """Publish a dataset's bronze and silver tables, and the marts built from them."""
+    lake = _lake(options)
+    publishing.publish_dataset(lake, options.data)
+    publishing.catalog_report(lake).show(truncate=False)
+
+
+def changes(options: Options) -> None:
+    """Write each load day's inserts, updates and deletes of the rides."""
+    ride_history.publish_ride_changes(_lake(options))
+
+
+def recall(options: Options) -> None:
+    """Give the daily ride mart as it stood at an earlier load time."""
+    events = _lake(options).read(bronze.BRONZE)
+    _show_or_write(ride_history.mart_as_of(events, options.as_of), options)
+
+
 def status(options: Options) -> None:
     """Count the landed files in each state, and list the tables."""
     lake = _lake(options)
     _show_counts(file_ledger.objects_by_state(lake, _store(lake, options).objects()), "state")
     for table in lake.tables():
-        print(f"{table.name}: version {table.version}, {len(table.days())} partitions")
+        print(f"{table.name}: {len(table.days())} partitions")
 
 
-def retired(options: Options) -> None:
-    """List the folders that no current table version uses, for a retention job."""
+def leftovers(options: Options) -> None:
+    """List the staged rows that stopped jobs left behind, for a cleaning job."""
     for table in _lake(options).tables():
-        for folder in table.retired_folders():
+        for folder in table.leftovers():
             print(folder)
 
 
@@ -168,11 +213,7 @@ def query(options: Options) -> None:
     """Run a named query."""
     spark = start_session(f"rideflow {options.name}")
     try:
-        rows = named_queries()[options.name](spark, options.data)
-        if options.output:
-            rows.write.parquet(options.output)
-        else:
-            rows.show(truncate=40)
+        _show_or_write(named_queries()[options.name](spark, options.data), options)
     finally:
         drop_temporary_namespaces(spark)
 
@@ -181,6 +222,12 @@ def _lake(options: Options) -> Lake:
     return Lake(
         start_session(f"rideflow {options.command}"),
         options.root,
+        catalog=CatalogSettings(
+            options.catalog,
+            options.table_format,
+            dict(options.namespace),
+            not options.no_create_namespaces,
+        ),
         namespace_prefix=options.namespace_prefix,
         landing=options.landing,
         dead_letters=options.dead_letters,
@@ -213,5 +260,12 @@ def _schedule(options: Options) -> Continuously | None:
     return schedule
 
 
+def _show_or_write(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=40)
+
+
 def _show_counts(rows: DataFrame, column: str) -> None:
     rows.groupBy(column).count().orderBy(column).show()

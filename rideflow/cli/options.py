@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from rideflow.cli import commands
 from rideflow.plans.adoption import STORED_TABLES
 from rideflow.plans.compaction import TARGET_FILE_BYTES
 from rideflow.plans.ingest import EVENTS_PER_FILE
+from rideflow.plans.retention import RETENTION
 from rideflow.queries import named_queries
+from rideflow.sources.catalog import SESSION_CATALOG
 from rideflow.sources.feed import FORMATS
 
 
@@ -66,17 +68,33 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--layer", choices=("bronze", "silver", "live", "ops"), default="bronze")
     compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20)
 
+    archive = command(commands.archive, _folders)
+    archive.add_argument("--retention-hours", type=float, default=RETENTION / timedelta(hours=1))
+
+    erase = command(commands.erase, _folders)
+    erase.add_argument("--requests", required=True, help="Parquet with a rider_id column")
+
+    backfill = command(commands.backfill, _folders)
+    backfill.add_argument("table", choices=commands.LOGS)
+    backfill.add_argument("fields", nargs="+", type=_pair, metavar="FIELD=TYPE")
+
+    publish = command(commands.publish, _folders)
+    publish.add_argument("--data", required=True, help="dataset folder")
+
+    recall = command(commands.recall, _folders, _output)
+    recall.add_argument("--as-of", required=True, type=_instant, help="ISO time; default zone: UTC")
+
+    command(commands.changes, _folders)
     command(commands.withdraw, _folders, _inventory)
     command(commands.replay, _folders)
     command(commands.status, _folders, _inventory)
-    command(commands.retired, _folders)
+    command(commands.leftovers, _folders)
     command(commands.sql, _folders).add_argument("statement")
     command(commands.queries)
 
-    query = command(commands.query)
+    query = command(commands.query, _output)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see: queries")
     query.add_argument("--data", required=True, help="dataset folder, or root of a lakehouse")
-    query.add_argument("--output", help="new folder for the result; default: show a few rows")
     return parser
 
 
@@ -86,6 +104,16 @@ def _folders(parser: ArgumentParser) -> None:
     parser.add_argument("--dead-letters", help="dead letters, if not ROOT/dlq")
     parser.add_argument("--warehouse", help="tables, if not ROOT/warehouse")
     parser.add_argument("--namespace-prefix", default="", help="put before each layer's name")
+    parser.add_argument("--catalog", default=SESSION_CATALOG)
+    parser.add_argument("--table-format", default="parquet", help="such as orc, iceberg or delta")
+    parser.add_argument(
+        "--namespace", type=_pair, action="append", default=[], metavar="LAYER=NAMESPACE"
+    )
+    parser.add_argument("--no-create-namespaces", action="store_true", help="fail on absent ones")
+
+
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result; default: show a few rows")
 
 
 def _inventory(parser: ArgumentParser) -> None:
@@ -104,3 +132,13 @@ def _stages(parser: ArgumentParser) -> None:
     parser.add_argument("--run-id", help="default: a new UUID")
     parser.add_argument("--incremental", action="store_true", help="update instead of rebuilding")
     parser.add_argument("--retry-delay", type=float, default=120, help="seconds before a retry")
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=")
+    return name, value
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -37,41 +37,25 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed, ready for a job that parses every message."""
-    messages = read_table(spark, data_dir, "feed_messages")
-    return _on_all_cores(messages, table_path(data_dir, "feed_messages"))
-
-
 def read_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed rows, ready for a job that parses every payload."""
-    landed = with_payload(read_table(spark, data_dir, "landing_rows"))
-    return _on_all_cores(landed, table_path(data_dir, "landing_rows"))
+    """The landed rows, each with a payload."""
+    return with_payload(read_table(spark, data_dir, "landing_rows"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    path = table_path(data_dir, table)
-    return _on_all_cores(watch_parquet(spark, path, SCHEMAS[table]), path)
+    return watch_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
 def _from_lakehouse(lake: Lake, table: str) -> DataFrame:
     store = LandingFolder(lake.spark, lake.landing)
     match table:
-        case "feed_messages":
-            raise ValueError("a lakehouse does not keep the raw feed; name a dataset folder")
+        case "feed_messages" | "erasure_requests":
+            raise ValueError(f"a lakehouse does not keep {table}; name a dataset folder")
         case "landing_rows":
             return store.all_rows()
         case "landing_objects":
             return objects_by_state(lake, store.described_objects())
         case "dead_letters":
-            return SCHEMA_ERRORS.read(lake)
+            adopted = lake.read_or_empty(STORED_TABLES[table], SCHEMAS[table])
+            return SCHEMA_ERRORS.read(lake).unionByName(adopted, allowMissingColumns=True)
     return lake.read_or_empty(STORED_TABLES[table], SCHEMAS[table])
-
-
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a single file that has too few row groups to keep every core busy."""
-    spark = rows.sparkSession
-    files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
-    if files.is_file(path) and files.row_groups(path) < cores:
-        return rows.repartition(cores)
-    return rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,15 @@ from rideflow.plans.ride_fold import with_ride_status
 from rideflow.plans.silver import EVENT_LOGS, RIDES
 from rideflow.sources.lake import Lake
 from rideflow.sources.schemas import SCHEMAS
+from rideflow.sources.tables import TableSpec
+
+# Letters that another program wrote. They lack the reasons and row numbers of the quarantine's.
+ADOPTED_LETTERS = TableSpec("ops", "dead_letters", "failed_date", partial(F.to_date, "failed_at"))
 
 # The warehouse table for each input table that has one.
 STORED_TABLES = {
     "bronze_events": BRONZE,
+    "dead_letters": ADOPTED_LETTERS,
     "rides": RIDES,
     **{log.spec.name: log.spec for log in EVENT_LOGS if log.spec.name in SCHEMAS},
 }
@@ -29,6 +36,6 @@ def adopt(lake: Lake, name: str, rows: DataFrame) -> None:
     spec, rows = STORED_TABLES[name], finite_doubles(conformed(rows, SCHEMAS[name]))
     if spec == RIDES:
         rows = with_ride_status(rows)
-    elif spec != BRONZE:
+    elif spec.layer == RIDES.layer:
         rows = rows.withColumn("updated_at", F.now())
     lake.table(spec).create(rows)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rideflow.event_schema import COMMON_FIELDS
 from rideflow.functions.times import instant_at
-from rideflow.operators.days import distinct_days, is_on_days
+from rideflow.operators.days import distinct_days
+from rideflow.operators.frames import union_all
 from rideflow.operators.joins import KeySet
 from rideflow.operators.payloads import sent, typed
 from rideflow.plans.validation import judge_landed
@@ -20,7 +21,10 @@ from rideflow.sources.landing import landed_date
 from rideflow.sources.scratch import cached, checkpoint, checkpoint_and_measure
 from rideflow.sources.tables import Table, TableSpec
 
-BRONZE = TableSpec("bronze", "events_valid", "event_date")
+BRONZE = TableSpec("bronze", "events_valid", "event_date", loaded_at="ingested_at")
+
+# Old copies that no longer count, moved out of bronze by the retention job.
+ARCHIVE = TableSpec("bronze", "events_archive", "event_date")
 
 # The columns of every bronze row. Rows loaded here also have row_no and message_id as lineage.
 EVENT_COLUMNS = (
@@ -41,27 +45,29 @@ def new_run_id() -> str:
 
 def load(lake: Lake, landed: DataFrame, run_id: str | None = None) -> DataFrame:
     """Load landed rows, skipping whole files that are in bronze already; return counts per file."""
-    new_rows = already_loaded(lake.table(BRONZE), landed).remove(landed)
+    new_rows = already_loaded(lake, landed).remove(landed)
     return append_new_files(lake, new_rows, run_id or new_run_id())
 
 
-def already_loaded(bronze: Table, files: DataFrame) -> KeySet:
-    """Those of the files named in ``source_file`` that have rows in bronze."""
-    if not bronze.exists():
+def already_loaded(lake: Lake, files: DataFrame) -> KeySet:
+    """Those of the files named in ``source_file`` that have rows in bronze or in its archive."""
+    tables = [table for table in (lake.table(BRONZE), lake.view(ARCHIVE)) if table.exists()]
+    if not tables:
         return KeySet(files.limit(0), "source_file")
     name = F.col("source_file")
     extent = F.array(F.min(name), F.max(name))
     names, (first, last) = checkpoint_and_measure(files.select(name).distinct(), extent)
     # Names begin with the time of landing, so their range skips nearly all of bronze's history.
-    stored = bronze.read().select(name).where(name.between(first, last)).distinct()
+    stored = union_all(table.read().select(name) for table in tables)
+    stored = stored.where(name.between(first, last)).distinct()
     return KeySet(stored.join(names, "source_file"), "source_file")
 
 
 def append_new_files(lake: Lake, landed: DataFrame, run_id: str) -> DataFrame:
     """Load rows of files that are not in bronze; return each file's valid and invalid count.
 
-    The quarantine is written first and takes only rows it lacks. The append to bronze is atomic
-    and marks the files as loaded. So a load can stop anywhere and simply be run again.
+    The quarantine is written first and takes only rows it lacks. The append to bronze, once begun,
+    gets finished and marks the files as loaded. So a load can stop anywhere and be run again.
     """
     bronze = lake.table(BRONZE)
     with cached(verdicts(landed)) as judged:
@@ -118,12 +124,8 @@ def schema_error_letters(judged: DataFrame, run_id: str) -> DataFrame:
 
 def load_time(bronze: Table) -> Column:
     """Now, but after every stored row, so that a new load wins ties even if clocks disagree."""
-    if not bronze.exists():
-        return F.now()
-    # Row group statistics answer this filter; normally no row is read.
-    ahead = bronze.read().where("ingested_at >= now()")
-    (latest,) = ahead.agg(F.unix_micros(F.max("ingested_at"))).first()
-    return F.now() if latest is None else instant_at(latest + 1)
+    latest = bronze.loaded_until()
+    return F.now() if latest is None else F.greatest(F.now(), instant_at(latest + 1))
 
 
 def _counts_per_file(judged: DataFrame) -> DataFrame:
@@ -134,8 +136,7 @@ def _counts_per_file(judged: DataFrame) -> DataFrame:
 
 
 def _quarantine_once(lake: Lake, letters: DataFrame) -> None:
-    if SCHEMA_ERRORS.exists(lake):
-        days = distinct_days(letters, F.col("landed_date"))
-        earlier = SCHEMA_ERRORS.read(lake).where(is_on_days("landed_date", days))
+    if (quarantine := SCHEMA_ERRORS.table(lake)).exists():
+        earlier = quarantine.read(distinct_days(letters, F.col("landed_date")))
         letters = letters.join(earlier, ["source_file", "row_no"], "left_anti")
     SCHEMA_ERRORS.append(lake, letters)

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rideflow.operators.frames import no_rows
 from rideflow.operators.joins import lookup
 from rideflow.plans.bronze import BRONZE
-from rideflow.sources.day_folders import DayFolders
-from rideflow.sources.journal import ConcurrentWrite
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import checkpoint
-from rideflow.sources.tables import Draft, Table
+from rideflow.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
 class AuditFailed(RuntimeError):
-    """Rewritten files do not hold the rows of the old ones, so they were not published."""
+    """The staged copy does not hold the rows of the old files, so those were kept."""
 
 
-def file_counts(folders: DayFolders) -> DataFrame:
-    """Per ``day``, as text, the number of ``rows``, ``files`` and ``bytes`` in the folders."""
-    if not folders:
-        return no_rows(folders.spark, "day string, rows bigint, files bigint, bytes bigint")
-    day = F.col(folders.day_column).cast("string").alias("day")
-    per_file = folders.read().groupBy(day, "_metadata.file_path", "_metadata.file_size").count()
+def file_counts(table: Table) -> DataFrame:
+    """Per ``day``, as text, the number of ``rows``, ``files`` and ``bytes`` of a file table."""
+    day = table.entry.day().cast("string").alias("day")
+    per_file = table.read().groupBy(day, "_metadata.file_path", "_metadata.file_size").count()
     return per_file.groupBy("day").agg(
         F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     )
@@ -35,25 +32,21 @@ def file_counts(folders: DayFolders) -> DataFrame:
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each day that has more files than its size calls for.
 
-    The old files stay in use until the new ones have the same row counts, and rows that are
-    appended meanwhile are kept. Returns the ``file_counts`` from before.
+    Spark replaces the old files only once a staged copy has the same row counts. Returns the
+    ``file_counts`` from before. Formats with transactions bring their own compaction.
     """
-    before = checkpoint(file_counts(table.require().folders))
+    before = checkpoint(file_counts(table))
     needed = F.ceil(F.col("bytes") / target_file_bytes)
     crowded = before.where(F.col("files") > needed).select("day", "rows", needed.alias("_files"))
     plan = crowded.collect()
     if not plan:
         return before
     expected = {day: rows for day, rows, _ in plan}
-    old = table.folders.of_days(expected)
-    dealt = _one_task_per_file(old, crowded, tasks=sum(files for _, _, files in plan))
-    draft = table.draft(dealt, old, rebalance=False)
-    if dict(file_counts(draft.added).select("day", "rows").collect()) != expected:
+    draft = table.draft(table.read(expected), expected, is_upkeep=True)
+    if dict(draft.staged().groupBy(table.entry.day().cast("string")).count().collect()) != expected:
         raise AuditFailed(f"compacting {table.name} would change its row counts")
-    current = table.reopened()
-    if old - current.folders:
-        raise ConcurrentWrite(f"another job has rewritten the days of {table.name} being compacted")
-    Draft(current, draft.added, old).publish()
+    tasks = sum(files for _, _, files in plan)
+    draft.publish(arrange=partial(_one_task_per_file, table, crowded, tasks))
     return before
 
 
@@ -61,7 +54,7 @@ def compact_bronze(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
     """Compact bronze; return each day's control totals and its file count before and after."""
     before = compact(lake.table(BRONZE), target_file_bytes)
     table = lake.table(BRONZE)
-    after = file_counts(table.folders)
+    after = file_counts(table)
     return (
         table.read()
         .groupBy("event_date")
@@ -77,7 +70,7 @@ def compact_bronze(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
     )
 
 
-def _one_task_per_file(folders: DayFolders, days: DataFrame, tasks: int) -> DataFrame:
+def _one_task_per_file(table: Table, days: DataFrame, tasks: int, rows: DataFrame) -> DataFrame:
     """Deal each day's rows out to as many tasks as it is to have ``_files``.
 
     So a day that holds much of the table is spread as widely as any other. Rows are dealt by
@@ -86,10 +79,9 @@ def _one_task_per_file(folders: DayFolders, days: DataFrame, tasks: int) -> Data
     first_task = F.sum("_files").over(Window.orderBy("day")) - F.col("_files")
     # One row per calendar day, however large the table is.
     shares = F.broadcast(days.select(F.col("day").alias("_day"), "_files", first_task.alias("_at")))
-    rows = folders.read()
     placed = rows.withColumns(
         {
-            "_day": F.col(folders.day_column).cast("string"),
+            "_day": table.entry.day().cast("string"),
             "_place": F.xxhash64("_metadata.file_path", "_metadata.row_index"),
         }
     )

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.operators.joins import KeySet
 from rideflow.operators.ranking import greatest_per_key
 
-# Of an event's copies the greatest in this order counts: first by what was sent, then by when it
-# was loaded. Only rows that came through the feed ingestion have a message_id. The last columns
-# only make the choice between equals repeatable.
-SENT_ORDER = ("event_ts", "message_id")
-COPY_ORDER = (
-    *SENT_ORDER,
-    "ingested_at",
-    "source_file",
-    "raw_payload",
-    "run_id",
-    "event_type",
-    "event_date",
-)
+# Of an event's copies the greatest in this order counts: first by its time, then by when it was
+# loaded. Only rows that came through the feed ingestion have a message_id. The last columns only
+# make the choice between equals repeatable.
+_AMONG_EQUALS = ("source_file", "raw_payload", "run_id", "event_type", "event_date")
+COPY_ORDER = ("event_ts", "ingested_at", "message_id", *_AMONG_EQUALS)
+
+# For a log of numbered messages alone. The result then does not depend on how they were loaded.
+FEED_ORDER = ("event_ts", "message_id", "ingested_at", *_AMONG_EQUALS)
 
 
 def with_message_id(bronze: DataFrame) -> DataFrame:
@@ -30,9 +27,11 @@ def with_message_id(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("message_id", F.lit(None).cast("bigint"))
 
 
-def latest_copies(bronze: DataFrame, **totals: Column) -> DataFrame:
+def latest_copies(
+    bronze: DataFrame, order: Sequence[str] = COPY_ORDER, **totals: Column
+) -> DataFrame:
     """One row per event_id: a correction with a newer time wins, a stale copy never does."""
-    return greatest_per_key(with_message_id(bronze), ["event_id"], COPY_ORDER, **totals)
+    return greatest_per_key(with_message_id(bronze), ["event_id"], order, **totals)
 
 
 def latest_copies_where(bronze: DataFrame, wanted: Column) -> DataFrame:

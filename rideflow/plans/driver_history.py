@@ -69,11 +69,11 @@ def merge(lake: Lake, bronze: DataFrame) -> None:
     if not lake.has(HISTORY):
         rebuild(lake)
     history = lake.table(HISTORY)
-    incoming = checkpoint(DRIVERS.from_bronze(bronze))
+    incoming = checkpoint(DRIVERS.as_stored(lake).from_bronze(bronze))
     change = Upsert(lake.table(DRIVERS.spec), KeySet(incoming, "event_id"))
     registrations = change.draft(incoming)
     concerned = KeySet(change.stored_and(incoming), "driver_id")
-    revised = versions(concerned.keep(registrations.result.read()))
+    revised = versions(concerned.keep(registrations.read()))
     changes = checkpoint(differences(concerned.keep(history.read()), revised))
     new_versions = changes.where("is_new").drop("is_new")
     upsert(history, new_versions, KeySet(changes, "driver_id", "version_no"))

@@ -1,8 +1,7 @@
 """The state of every landed file: pending, processing, then processed or failed.
 
-States are rows in a ledger table rather than moves between folders, so one write changes the
-state of any number of files at once and landed files are never touched. A file that the ledger
-does not know yet has the state of the folder it lies in.
+States are rows in a ledger table, so one write changes the state of any number of files at once.
+A file that the ledger does not know yet has the state of the folder it lies in.
 """
 
 from __future__ import annotations
@@ -12,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.operators.frames import no_rows
 from rideflow.operators.ranking import greatest_per_key
 from rideflow.operators.running import earlier, running_aggregates
+from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
 from rideflow.sources.landing import PENDING, STATES, is_batch_file, with_folder_and_name
+from rideflow.sources.scratch import checkpoint_and_measure
 from rideflow.sources.tables import TableSpec
 
 LEDGER = TableSpec("ops", "file_ledger", "entry_date", partial(F.to_date, "updated_at"))
@@ -47,9 +47,7 @@ def pending_queue(objects: DataFrame) -> DataFrame:
 
 def current_ledger(lake: Lake) -> DataFrame:
     """The last ledger entry of every file."""
-    ledger = lake.table(LEDGER)
-    entries = ledger.read() if ledger.exists() else no_rows(lake.spark, _SCHEMA)
-    return greatest_per_key(entries, ["source_file"], ["entry_no"])
+    return greatest_per_key(lake.read_or_empty(LEDGER, _SCHEMA), ["source_file"], ["entry_no"])
 
 
 def file_states(lake: Lake, objects: DataFrame) -> DataFrame:
@@ -65,7 +63,11 @@ def file_states(lake: Lake, objects: DataFrame) -> DataFrame:
             *(F.bool_or(folder.eqNullSafe(state)).alias(f"in_{state}") for state in STATES),
         )
     )
-    return files.join(current_ledger(lake), "source_file", "left").select(
+    name = F.col("source_file")
+    files, (first, last) = checkpoint_and_measure(files, F.array(F.min(name), F.max(name)))
+    # Names begin with the time of landing, so the range of waiting files skips the ledger's past.
+    entries = current_ledger(lake).where(name.between(first, last))
+    return files.join(entries, "source_file", "left").select(
         "source_file",
         "object_key",
         status.isNotNull().alias("is_recorded"),
@@ -86,21 +88,25 @@ def objects_by_state(lake: Lake, objects: DataFrame) -> DataFrame:
     )
 
 
-def record_status(lake: Lake, files: DataFrame, status: str, run_id: str) -> None:
+def record_status(
+    lake: Lake, files: DataFrame, status: str, run_id: str, batch: Batch | None = None
+) -> None:
     """Enter a state for files that have not contributed any rows in it."""
     no_counts = files.selectExpr(
         "source_file", "false AS skipped", "0L AS rows_valid", "0L AS rows_invalid"
     )
-    record_outcomes(lake, no_counts.withColumn("status", F.lit(status)), run_id)
+    record_outcomes(lake, no_counts.withColumn("status", F.lit(status)), run_id, batch)
 
 
-def record_outcomes(lake: Lake, outcomes: DataFrame, run_id: str) -> None:
+def record_outcomes(
+    lake: Lake, outcomes: DataFrame, run_id: str, batch: Batch | None = None
+) -> None:
     """Enter each file's ``status``, whether it was ``skipped``, and its row counts."""
     ledger = lake.table(LEDGER)
     entries = outcomes.select("source_file", "status", "skipped", "rows_valid", "rows_invalid")
     stamps = {
         "run_id": F.lit(run_id),
-        "entry_no": F.lit(ledger.version + 1).cast("bigint"),
+        "entry_no": F.lit(ledger.steps + 1).cast("bigint"),
         "updated_at": F.now(),
     }
-    ledger.append(entries.withColumns(stamps))
+    ledger.append(entries.withColumns(stamps), batch)

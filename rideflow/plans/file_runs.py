@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.functions.numbers import whole_quotient, zero_if_null
+from rideflow.operators.frames import union_all
 from rideflow.operators.running import earlier, running_aggregates
 from rideflow.plans import bronze, file_ledger, gold, incremental, silver
 from rideflow.sources.lake import Lake
@@ -21,6 +22,7 @@ from rideflow.sources.landing import (
     PENDING,
     PROCESSED,
     PROCESSING,
+    STATES,
     LandingStore,
     is_batch_file,
 )
@@ -57,27 +59,27 @@ class Run:
     def process_pending(self) -> None:
         """Load all pending files, oldest name first, and those a stopped run left in processing.
 
-        An unreadable file fails alone. If a stage fails for good, all files taken with it are
-        recorded as failed and the error is raised.
+        The later stages then run once, also if no file was waiting. An unreadable file fails
+        alone. If a stage fails for good, all files are recorded as failed and the error is raised.
         """
-        files, count = self._files("is_pending OR (is_recorded AND is_processing)")
+        condition = "is_pending OR (is_recorded AND is_processing)"
+        files, count = self._files(condition, [PENDING, PROCESSING])
         file_ledger.record_status(self.lake, files.where("NOT is_recorded"), PENDING, self.run_id)
-        for portion in self._portions(files.withColumn("is_cleared", F.lit(False)), count):
-            self._process(portion)
+        self._process(files.withColumn("is_cleared", F.lit(False)), count)
 
     def recover(self) -> DataFrame:
         """Finish files left in processing and try failed ones again; report what each needed.
 
         A file that is among the processed ones as well was only interrupted while being moved.
         """
-        files, count = self._files("is_processing OR is_failed")
+        files, count = self._files("is_processing OR is_failed", STATES)
         files = files.withColumn("is_cleared", F.col("is_processed"))
-        for portion in self._portions(files, count):
-            self._process(portion)
+        self._process(files, count)
         return _recovery_report(self.lake, files)
 
-    def _files(self, condition: str) -> tuple[DataFrame, int]:
-        states = file_ledger.file_states(self.lake, self.store.objects())
+    def _files(self, condition: str, folders: Sequence[str]) -> tuple[DataFrame, int]:
+        self.lake.view(file_ledger.LEDGER).recovered()
+        states = file_ledger.file_states(self.lake, self.store.objects(folders))
         wanted = states.where(is_batch_file()).where(condition)
         files, count = checkpoint_and_measure(wanted, F.count("*"))
         logger.info("run %s takes %d files", self.run_id, count)
@@ -92,10 +94,11 @@ class Run:
         queue = checkpoint(queue.withColumn("portion", whole_quotient(zero_if_null("ahead"), size)))
         return [queue.where(F.col("portion") == start // size) for start in range(0, count, size)]
 
-    def _process(self, files: DataFrame) -> None:
+    def _process(self, files: DataFrame, count: int) -> None:
         file_ledger.record_status(self.lake, files, PROCESSING, self.run_id)
         try:
-            outcomes = self._with_retries(partial(self._load, files))
+            loads = [partial(self._load, portion) for portion in self._portions(files, count)]
+            outcomes = list(map(self._with_retries, loads))
             # If no file ever had a valid row, there is nothing to build on yet.
             if self.lake.has(bronze.BRONZE):
                 for stage in self.after_bronze:
@@ -103,12 +106,15 @@ class Run:
         except Exception:
             file_ledger.record_status(self.lake, files, FAILED, self.run_id)
             raise
-        file_ledger.record_outcomes(self.lake, outcomes, self.run_id)
+        if outcomes:
+            file_ledger.record_outcomes(self.lake, union_all(outcomes), self.run_id)
+        for portion in outcomes:
+            self.store.put_away(portion)
         logger.info("run %s has been through bronze and all later stages", self.run_id)
 
     def _load(self, files: DataFrame) -> DataFrame:
         """The bronze stage. Returns the files' final ledger entries."""
-        loaded = bronze.already_loaded(self.lake.table(bronze.BRONZE), files)
+        loaded = bronze.already_loaded(self.lake, files)
         skipped = F.col("is_loaded") | F.col("is_cleared")
         files = loaded.mark(files, "is_loaded").withColumn("skipped", skipped)
         rows = self.store.rows(files.where("NOT skipped"))
@@ -131,7 +137,7 @@ class Run:
 
 
 def _recovery_report(lake: Lake, files: DataFrame) -> DataFrame:
-    table = lake.table(bronze.BRONZE)
+    table = lake.view(bronze.BRONZE)
     in_bronze = (table.read() if table.exists() else files.limit(0)).groupBy("source_file").count()
     action = (
         F.when(F.col("is_cleared"), "cleared")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rideflow.functions.numbers import total
 from rideflow.functions.ride_terms import completion_date, is_completed, ride_date
 from rideflow.operators.days import Day, distinct_days, is_on_days
-from rideflow.operators.frames import no_rows, union_all
+from rideflow.operators.frames import finite_doubles, no_rows, union_all
 from rideflow.plans.silver import PAYMENTS, RIDES
 from rideflow.session import side_by_side
 from rideflow.sources.journal import Batch
@@ -36,7 +36,7 @@ class Mart:
 
     @property
     def spec(self) -> TableSpec:
-        return TableSpec("gold", self.name, "business_date", whole_days=True)
+        return TableSpec("gold", self.name, "business_date")
 
     def build(self, source: DataFrame, days: Collection[Day] | None = None) -> DataFrame:
         """The mart's rows, for all days or only for some."""
@@ -143,9 +143,13 @@ MARTS = (DAILY_RIDE_KPIS, DRIVER_PERFORMANCE_DAILY, SERVICE_REVENUE_DAILY, PAYME
 
 def rebuild(lake: Lake, batch: Batch | None = None, keep_if_empty: bool = True) -> None:
     """Rebuild all marts. Silver rides must exist; without payments their mart is skipped."""
-    sources = {RIDES: lake.read(RIDES)}
-    if lake.has(PAYMENTS.spec):
-        sources[PAYMENTS.spec] = lake.read(PAYMENTS.spec)
+    lake.view(RIDES).require()
+    replace_marts(lake, batch, keep_if_empty)
+
+
+def replace_marts(lake: Lake, batch: Batch | None = None, keep_if_empty: bool = True) -> None:
+    """Rebuild the marts whose silver table exists."""
+    sources = {spec: lake.read(spec) for spec in (RIDES, PAYMENTS.spec) if lake.has(spec)}
 
     def write(mart: Mart) -> None:
         lake.table(mart.spec).replace(mart.build(sources[mart.source]), batch, keep_if_empty)
@@ -157,8 +161,8 @@ def refresh_stored_marts(
     lake: Lake, source: Draft, changed: DataFrame, batch: Batch | None = None
 ) -> dict[Mart, set[Day]]:
     """Refresh the marts of a silver table for a change that is about to be published to it."""
-    marts = [m for m in MARTS if m.source == source.table.spec and lake.table(m.spec).exists()]
-    rows = source.result.read() if marts else None
+    marts = [m for m in MARTS if m.source == source.table.spec and lake.has(m.spec)]
+    rows = finite_doubles(source.read()) if marts else None
     refreshes = [partial(mart.refresh, lake, rows, changed, batch) for mart in marts]
     return dict(zip(marts, side_by_side(lake.spark, refreshes), strict=True))
 

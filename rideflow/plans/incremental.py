@@ -8,24 +8,25 @@ say what its dependants have to take back.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.functions.numbers import total
-from rideflow.functions.times import instant_at
+from rideflow.event_schema import types_routed_to
+from rideflow.operators.days import Day
 from rideflow.operators.joins import KeySet
 from rideflow.plans import gold, silver
 from rideflow.plans.bronze import BRONZE
-from rideflow.plans.copies import SENT_ORDER, latest_copies, with_message_id
+from rideflow.plans.copies import latest_copies
 from rideflow.plans.ride_fold import fold_rides
 from rideflow.session import side_by_side
 from rideflow.sources.journal import Batch, Journal
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import cached
-from rideflow.sources.tables import Draft, TableSpec
+from rideflow.sources.tables import Draft, Table, TableSpec
 from rideflow.sources.upserts import Upsert
 
 JOB = "increments"
@@ -39,21 +40,22 @@ class Increment:
     # None where silver and gold are built afresh from all rows.
     after: int | None
     up_to: int
-    # Over all bronze rows up to the end, to notice if some are later withdrawn or slipped in.
-    checksum: int
+    # Bronze's count of changes other than loads, to notice rows that are withdrawn or slipped in.
+    revision: int
     is_finished: bool = False
 
 
 def catch_up(lake: Lake, up_to: int | None = None) -> None:
     """Apply what bronze has gained since the last call, after finishing an interrupted one.
 
-    ``up_to`` leaves rows with a later load time, in microseconds, for another call.
+    ``up_to`` leaves rows with a later load time, in microseconds, for another call. A bronze table
+    that another program writes must only ever be appended to, with rising load times.
     """
-    events = with_message_id(lake.read(BRONZE))
+    bronze = lake.view(BRONZE).require()
     journal = Journal(lake.spark, lake.progress_folder(JOB))
 
     def finish(increment: Increment) -> None:
-        _apply(lake, events, increment)
+        _apply(lake, bronze, increment)
         journal.append(asdict(replace(increment, is_finished=True)))
 
     previous = Increment(**journal.last) if journal.last else None
@@ -63,8 +65,7 @@ def catch_up(lake: Lake, up_to: int | None = None) -> None:
         finish(applied)
     if applied and up_to is not None and up_to <= applied.up_to:
         return
-    offered = events if up_to is None else events.where(_loaded_by(up_to))
-    if increment := _next_increment(offered, applied, previous.number + 1 if previous else 1):
+    if increment := _next_increment(bronze, up_to, applied, previous.number + 1 if previous else 1):
         journal.append(asdict(increment))
         finish(increment)
 
@@ -79,74 +80,80 @@ def backfill(lake: Lake, increments: int) -> None:
     catch_up(lake)
 
 
-def _loaded_by(micros: int | None) -> Column:
-    return F.col("ingested_at") <= instant_at(micros)
-
-
 def _was_rebuilt(lake: Lake) -> bool:
     tables = map(lake.table, silver.TABLES)
     return any(table.exists() and not table.holds(Batch(JOB, 1)) for table in tables)
 
 
-def _next_increment(events: DataFrame, applied: Increment | None, number: int) -> Increment | None:
-    """What there is to apply, found from the load times alone; None if there is nothing."""
-    weight = F.pmod(F.hash("ingested_at"), F.lit(2**16)) + 1
-    latest, checksum, applied_checksum = events.agg(
-        F.unix_micros(F.max("ingested_at")),
-        total(weight),
-        total(F.when(_loaded_by(applied and applied.up_to), weight)),
-    ).first()
-    if applied is None:
-        return Increment(number, None, latest, checksum) if checksum else None
-    if applied_checksum != applied.checksum:
-        # Rows that were applied have changed, so older copies of any event may count again.
-        return Increment(number, None, latest or applied.up_to, checksum)
-    if checksum != applied.checksum:
-        return Increment(number, applied.up_to, latest, checksum)
-    return None
-
-
-def _apply(lake: Lake, events: DataFrame, increment: Increment) -> None:
-    events, batch = events.where(_loaded_by(increment.up_to)), Batch(JOB, increment.number)
+def _next_increment(
+    bronze: Table, up_to: int | None, applied: Increment | None, number: int
+) -> Increment | None:
+    """What there is to apply, found without reading a row; None if there is nothing."""
+    latest, revision = bronze.loaded_until(), bronze.progress.revision
+    if latest is None:
+        return None
+    latest = latest if up_to is None else min(latest, up_to)
+    if applied is None or applied.revision != revision:
+        # If rows that were applied have changed, older copies of any event may count again.
+        return Increment(number, None, latest, revision)
+    return Increment(number, applied.up_to, latest, revision) if latest > applied.up_to else None
+
+
+def _apply(lake: Lake, bronze: Table, increment: Increment) -> None:
+    batch = Batch(JOB, increment.number)
+    arrivals = bronze.read_loaded(increment.after, increment.up_to)
     if increment.after is None:
-        silver.replace_tables(lake, events, batch, keep_if_empty=False)
+        silver.replace_tables(lake, latest_copies(arrivals), batch, keep_if_empty=False)
         gold.rebuild(lake, batch, keep_if_empty=False)
         return
 
     def update_log(log: silver.EventLog) -> None:
-        # Every log looks for every corrected event, since a correction can change its type.
-        _update(lake, log.spec, log.rows(winners), corrected, batch)
-
-    is_applied = _loaded_by(increment.after)
-    new_copies = _winning_copies(events.where(~is_applied), events.where(is_applied))
-    with cached(silver.shred(new_copies)) as winners:
-        corrected = KeySet(winners.where("is_correction"), "event_id")
-        side_by_side(lake.spark, [partial(update_log, log) for log in silver.EVENT_LOGS])
+        # A correction can change an event's type and day, so its old row lies by an older copy's.
+        types = set(types_routed_to(log.spec.name))
+        days = {day for event_type, day in old_places if event_type in types}
+        if days or types.intersection(new_types):
+            is_dated_otherwise = days and log.spec.partition_value
+            among = None if is_dated_otherwise else days
+            _update(lake, log.spec, log.rows(winners), corrected, batch, among)
+
+    logs = [log.as_stored(lake) for log in silver.EVENT_LOGS]
+    new_copies = _winning_copies(arrivals, bronze.read_loaded(None, increment.after))
+    with cached(silver.shred(new_copies, logs=logs)) as winners:
+        corrected = KeySet(winners.dropna(subset="old_places"), "event_id")
+        places = winners.select("event_type", F.explode_outer("old_places").alias("place"))
+        new_types, old_places = places.agg(*map(F.collect_set, places.columns)).first()
+        side_by_side(lake.spark, [partial(update_log, log) for log in logs])
 
 
 def _winning_copies(arrivals: DataFrame, applied: DataFrame) -> DataFrame:
-    """The arrivals that become the latest copy of their event.
+    """The arrivals that become their event's latest copy, with the types and days of older ones.
 
     They were loaded after all applied rows and so win every tie: no old payload is read.
     """
-    as_sent = F.struct(*SENT_ORDER)
-    rivals = KeySet(arrivals, "event_id").keep(applied)
-    to_beat = rivals.groupBy("event_id").agg(F.max(as_sent).alias("to_beat"))
-    return (
-        latest_copies(arrivals)
-        .join(to_beat, "event_id", "left")
-        .withColumn("is_correction", F.isnotnull("to_beat"))
-        .where(~F.col("is_correction") | (as_sent >= F.col("to_beat")))
-        .drop("to_beat")
+    time, place = F.struct("event_ts"), F.struct("event_type", F.col("event_date").cast("string"))
+    rivals = (
+        KeySet(arrivals, "event_id")
+        .keep(applied)
+        .groupBy("event_id")
+        .agg(F.max(time).alias("to_beat"), F.collect_set(place).alias("old_places"))
     )
-
-
-def _update(lake: Lake, spec: TableSpec, rows: DataFrame, keys: KeySet, batch: Batch) -> None:
+    contest = latest_copies(arrivals).join(rivals, "event_id", "left")
+    return contest.where(F.isnull("to_beat") | (time >= F.col("to_beat"))).drop("to_beat")
+
+
+def _update(
+    lake: Lake,
+    spec: TableSpec,
+    rows: DataFrame,
+    keys: KeySet,
+    batch: Batch,
+    days: Collection[Day] | None = None,
+) -> None:
     """Upsert into a silver table, after updating all that depends on it."""
     table = lake.table(spec)
     if table.holds(batch):
         return
-    change = Upsert(table, keys)
+    change = Upsert(table, keys, days)
     draft = change.draft(rows)
     old_and_new = change.stored_and(rows)
     if spec == silver.RIDE_EVENTS.spec:
@@ -156,5 +163,5 @@ def _update(lake: Lake, spec: TableSpec, rows: DataFrame, keys: KeySet, batch: B
 
 
 def _refold_rides(lake: Lake, ride_events: Draft, ride_ids: KeySet, batch: Batch) -> None:
-    with cached(fold_rides(ride_events.result.read_matching(ride_ids))) as rides:
+    with cached(fold_rides(ride_events.read_matching(ride_ids))) as rides:
         _update(lake, silver.RIDES, rides, ride_ids, batch)

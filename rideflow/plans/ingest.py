@@ -25,8 +25,8 @@ NOT_AN_OBJECT = "websocket message must be a JSON object"
 # How the time of receipt is written into an event that has no time of its own.
 DEFAULT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
-# About 100 MB of Parquet.
-EVENTS_PER_FILE = 1_000_000
+# About 20 MB of Parquet, which a task can decode whole.
+EVENTS_PER_FILE = 200_000
 
 
 def fill_defaults(messages: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def land(lake: Lake, events: DataFrame, events_per_file: int, batch: Batch | Non
     # A partitioned write opens a file only for a row, so an idle task leaves no empty batch.
     writer = events.withColumn("flush", F.lit(0)).write.format("parquet").partitionBy("flush")
     writer = writer.option("maxRecordsPerFile", events_per_file)
-    deliver(lake.spark, writer, lake.pending, batch, _batch_file_name)
+    deliver(lake.spark, writer, lake.pending, _batch_file_name, batch)
 
 
 def ingest(
@@ -100,8 +100,8 @@ def ingest(
 ) -> None:
     """Land a stream of messages. Each ends in a pending file or in the quarantine, once.
 
-    A file is flushed when it holds ``events_per_file`` events, at the end of each interval of
-    the schedule, and when the job stops.
+    What has arrived is flushed at the end of each interval of the schedule and when the job stops,
+    in files of at most ``events_per_file`` events. Reaching that size does not end an interval.
     """
 
     def write(normalized: DataFrame, batch: Batch) -> None:

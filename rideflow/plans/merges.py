@@ -66,16 +66,18 @@ def upsert_payments(lake: Lake, bronze: DataFrame) -> DataFrame:
     ``change_kind``: 'inserted' or 'updated'.
     """
     table = lake.table(silver.PAYMENTS.spec).require()
-    incoming = checkpoint(silver.PAYMENTS.from_bronze(bronze))
+    incoming = checkpoint(silver.PAYMENTS.as_stored(lake).from_bronze(bronze))
     recency, is_new = F.struct("event_ts", "bronze_ingested_at"), F.isnull("stored")
-    stored = table.folders.read_matching(KeySet(incoming, "event_id"))
+    ids = KeySet(incoming, "event_id")
+    days = table.days_holding(ids)
+    stored = ids.keep(table.read(days))
     written = checkpoint(
         incoming.join(stored.select("event_id", recency.alias("stored")), "event_id", "left")
         .where(is_new | (recency > F.col("stored")))
         .withColumn("change_kind", F.when(is_new, "inserted").otherwise("updated"))
         .drop("stored")
     )
-    change = Upsert(table, KeySet(written.where("change_kind = 'updated'"), "event_id"))
+    change = Upsert(table, KeySet(written.where("change_kind = 'updated'"), "event_id"), days)
     rows = written.drop("change_kind")
     draft = change.draft(rows)
     refresh_stored_marts(lake, draft, change.stored_and(rows))
@@ -85,8 +87,9 @@ def upsert_payments(lake: Lake, bronze: DataFrame) -> DataFrame:
 
 def _draft_ride_merge(table: Table, bronze: DataFrame) -> tuple[DataFrame, Draft]:
     incoming = checkpoint(incoming_rides(bronze))
-    stored = table.require().folders.read_matching(KeySet(incoming, "ride_id"))
-    merged = checkpoint(merged_rides(stored, incoming))
+    ids = KeySet(incoming, "ride_id")
+    days = table.require().days_holding(ids)
+    merged = checkpoint(merged_rides(ids.keep(table.read(days)), incoming))
     changed = merged.where(~F.struct(*RIDE_COLUMNS).eqNullSafe(F.col("stored")))
     replaced = KeySet(changed.dropna(subset="stored"), "ride_id")
-    return merged, Upsert(table, replaced).draft(changed.drop("stored"))
+    return merged, Upsert(table, replaced, days).draft(changed.drop("stored"))

@@ -6,37 +6,41 @@ tables, and returns what it reads back from there.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rideflow.datasets import (
-    read_landed_payloads,
-    read_messages,
-    read_table,
-    stream_table,
-    table_path,
-)
+from rideflow.datasets import read_landed_payloads, read_table, stream_table, table_path
 from rideflow.event_schema import FIELDS_BY_KIND, Kind
 from rideflow.operators.days import is_on_days
-from rideflow.operators.frames import no_rows
+from rideflow.operators.frames import conformed, no_rows, union_all
+from rideflow.operators.joins import KeySet
 from rideflow.plans import (
+    backfill,
     bronze,
     driver_history,
+    erasure,
     file_ledger,
     file_runs,
     gold,
     incremental,
     ingest,
     merges,
+    publishing,
     repairs,
+    retention,
+    ride_history,
     routing,
     silver,
     validation,
 )
 from rideflow.plans.adoption import STORED_TABLES, adopt
 from rideflow.plans.batch_cuts import batch_cuts
-from rideflow.plans.copies import latest_copies
+from rideflow.plans.copies import FEED_ORDER, latest_copies
 from rideflow.plans.ride_fold import RIDE_COLUMNS
+from rideflow.session import side_by_side
+from rideflow.sources.catalog import CatalogSettings
 from rideflow.sources.dead_letters import INVALID_JSON, SCHEMA_ERRORS
 from rideflow.sources.files import FileSystem
 from rideflow.sources.lake import Lake
@@ -66,7 +70,7 @@ def quarantine_invalid_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_batch_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that flushing at 100 events or 60 seconds cuts each connection into."""
-    return batch_cuts(read_messages(spark, data_dir))
+    return batch_cuts(read_table(spark, data_dir, "feed_messages"))
 
 
 def pending_file_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +106,10 @@ def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files that bronze lacks; return the appended rows."""
     lake = _lake_with(spark, data_dir, "bronze_events")
-    before = lake.table(bronze.BRONZE).folders
+    before = lake.view(bronze.BRONZE).loaded_until()
     bronze.load(lake, read_landed_payloads(spark, data_dir))
-    appended = lake.table(bronze.BRONZE).folders - before
-    return appended.read().select(*bronze.EVENT_COLUMNS)
+    table = lake.view(bronze.BRONZE)
+    return table.read_loaded(before, table.loaded_until()).select(*bronze.EVENT_COLUMNS)
 
 
 def landing_file_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,8 +239,9 @@ def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_landed_feed(spark, data_dir)
     bronze.load(lake, read_landed_folder(spark, lake.pending))
     if lake.has(bronze.BRONZE):
-        for stage in file_runs.FULL_REBUILD:
-            stage(lake)
+        silver.rebuild(lake, FEED_ORDER)
+    if lake.has(silver.RIDES):
+        gold.rebuild(lake)
     return _ride_mart(lake, gold.SERVICE_REVENUE_DAILY)
 
 
@@ -284,10 +289,66 @@ def driver_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(driver_history.HISTORY).drop(driver_history.HISTORY.partition_by)
 
 
-def _lake_with(spark: SparkSession, data_dir: str, name: str) -> Lake:
-    """A lakehouse that starts with its own copy of a table, for a job that changes that table."""
+def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive superseded copies loaded over a week ago; return what each day keeps and loses."""
+    lake = _lake_with(spark, data_dir, "bronze_events")
+    retention.archive_old_copies(lake)
+    return retention.kept_and_archived(lake)
+
+
+def gold_as_of_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily ride mart as it stood at the end of every day on which rows were loaded."""
+    return ride_history.marts_by_load_date(read_table(spark, data_dir, "bronze_events"))
+
+
+def ride_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each load day's inserts, updates and deletes of the rides; return them."""
+    lake = _lake_reading(spark, data_dir, "bronze_events")
+    ride_history.publish_ride_changes(lake)
+    changes = lake.read(ride_history.RIDE_CHANGES)
+    return changes.select("load_date", *changes.drop("load_date").columns)
+
+
+def rider_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the riders who asked for it; return every row with the personal fields it has left."""
+    names = ("bronze_events", "dead_letters", "riders", "rides")
+    lake = _lake_with(spark, data_dir, *names)
+    erasure.erase_riders(lake, read_table(spark, data_dir, "erasure_requests"))
+    return union_all(erasure.erasure_report(name, lake.read(STORED_TABLES[name])) for name in names)
+
+
+def silver_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's optional fields to three silver tables; return their values for every row."""
+    lake = _lake_reading(spark, data_dir, "bronze_events")
+    events = lake.read(bronze.BRONZE)
+    in_bronze = KeySet(events, "event_id")
+    added = (" ".join(f) for fields in backfill.OPTIONAL_FIELDS.values() for f in fields.items())
+    own = "table_name string, event_id string, source_file string, in_bronze boolean"
+    schema = ", ".join([own, *added])
+
+    def widened(log: silver.EventLog, fields: dict[str, str]) -> DataFrame:
+        name = log.spec.name
+        older = in_bronze.remove(read_table(spark, data_dir, name))
+        adopt(lake, name, log.from_bronze(events).unionByName(older, allowMissingColumns=True))
+        backfill.add_fields(lake, log, fields)
+        rows = in_bronze.mark(lake.read(log.spec), "in_bronze")
+        return conformed(rows.withColumn("table_name", F.lit(name)), schema)
+
+    steps = [partial(widened, *table) for table in backfill.OPTIONAL_FIELDS.items()]
+    return union_all(side_by_side(spark, steps))
+
+
+def publish_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish bronze, silver and gold as ORC tables; return what the catalog then holds."""
+    lake = Lake.temporary(spark, CatalogSettings(table_format="orc"))
+    publishing.publish_dataset(lake, data_dir)
+    return publishing.catalog_report(lake)
+
+
+def _lake_with(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A lakehouse that starts with its own copy of some tables, for a job that changes them."""
     lake = Lake.temporary(spark)
-    adopt(lake, name, read_table(spark, data_dir, name))
+    side_by_side(spark, [partial(adopt, lake, n, read_table(spark, data_dir, n)) for n in names])
     return lake
 
 

@@ -20,11 +20,7 @@ from rideflow.sources.tables import TableSpec
 from rideflow.sources.upserts import Upsert
 
 OPEN_DEAD_LETTERS = TableSpec(
-    "ops",
-    "open_dead_letters",
-    "failed_month",
-    partial(month_start, "first_failed_at"),
-    whole_days=True,
+    "ops", "open_dead_letters", "failed_month", partial(month_start, "first_failed_at")
 )
 
 
@@ -40,8 +36,6 @@ def withdraw_files(lake: Lake, files: DataFrame) -> DataFrame:
     """
     table, withdrawn = lake.table(bronze.BRONZE), KeySet(files, "source_file")
     before, deletion = table.read(), Upsert(table, withdrawn)
-    deletion.draft(before.limit(0)).publish()
-
     copies = withdrawn.mark(KeySet(deletion.stored(), "event_id").keep(before), "is_withdrawn")
     copy, is_left = F.struct(*COPY_ORDER, "is_withdrawn"), ~F.col("is_withdrawn")
     per_event = copies.groupBy("event_id").agg(
@@ -55,7 +49,7 @@ def withdraw_files(lake: Lake, files: DataFrame) -> DataFrame:
         .when(F.col("latest_before.is_withdrawn"), "reverted")
         .otherwise("unchanged")
     )
-    return per_event.select(
+    report = per_event.select(
         "event_id",
         "rows_removed",
         "rows_left",
@@ -63,6 +57,9 @@ def withdraw_files(lake: Lake, files: DataFrame) -> DataFrame:
         F.col("latest.source_file").alias("latest_source_file"),
         F.col("latest.event_ts").alias("latest_event_ts"),
     )
+    report = checkpoint(report)
+    deletion.draft(before.limit(0)).publish()
+    return report
 
 
 def replay_dead_letters(lake: Lake, letters: DataFrame, run_id: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -44,19 +45,44 @@ def with_ride_status(rides: DataFrame) -> DataFrame:
     return rides.withColumns({"ride_status": ride_status(), "updated_at": F.now()})
 
 
+def partial_folds(ride_events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, a ``fold`` of its events that ``finish_folds`` can combine with any others."""
+    order = event_order().alias("order")
+    firsts = {
+        name: F.min(F.when(F.isnotnull(name), F.struct(order, F.col(name).alias("value"))))
+        for name in FIRST_KNOWN
+    }
+    fold = F.struct(*(value.alias(name) for name, value in (firsts | _extremes()).items()))
+    return ride_events.groupBy(*keys).agg(fold.alias("fold"))
+
+
+def finish_folds(folds: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Per key, the ride that all events of its folds give."""
+    columns = {
+        **{name: F.min(f"fold.{name}")["value"] for name in FIRST_KNOWN},
+        **{name: F.min(f"fold.{name}") for name in EARLIEST},
+        **{name: F.max(f"fold.{name}") for name in GREATEST},
+        **totals,
+    }
+    return folds.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
+
+
 @cache
 def _ride_columns() -> tuple[Column, ...]:
     def first_known(name: str) -> Column:
         return F.min_by(name, F.when(F.isnotnull(name), F.col("_sequence")))
 
+    columns = {name: first_known(name) for name in FIRST_KNOWN} | _extremes()
+    return tuple(columns[name].alias(name) for name in RIDE_COLUMNS)
+
+
+def _extremes() -> dict[str, Column]:
     def earliest(event_type: str, time: Column) -> Column:
         return F.min(F.when(F.col("event_type") == event_type, time))
 
-    columns = {
-        **{name: first_known(name) for name in FIRST_KNOWN},
+    return {
         "requested_at": earliest("ride_requested", F.col("event_ts")),
         "started_at": earliest("ride_started", F.coalesce("started_at", "event_ts")),
         "completed_at": earliest("trip_completed", F.coalesce("completed_at", "event_ts")),
         **{name: F.max(name) for name in GREATEST},
     }
-    return tuple(columns[name].alias(name) for name in RIDE_COLUMNS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,13 @@ from rideflow.event_schema import (
     types_routed_to,
 )
 from rideflow.functions.choices import translated
+from rideflow.functions.json_values import as_number, as_timestamp
 from rideflow.functions.ride_terms import ride_date
 from rideflow.functions.times import month_start
 from rideflow.operators.frames import no_rows, union_all
-from rideflow.operators.payloads import read_fields, typed
+from rideflow.operators.payloads import read_fields, sent, typed
 from rideflow.plans.bronze import BRONZE
-from rideflow.plans.copies import latest_copies, latest_copies_where
+from rideflow.plans.copies import COPY_ORDER, latest_copies, latest_copies_where
 from rideflow.plans.ride_fold import PARTIES, PLACES, fold_rides
 from rideflow.plans.validation import target_table
 from rideflow.session import side_by_side
@@ -47,6 +48,9 @@ def _payload_columns() -> Iterator[tuple[str, tuple[str, str | None]]]:
 # Every column that can be shredded out of a payload, with its field and its part of that field.
 PAYLOAD_COLUMNS = dict(_payload_columns())
 
+# The types that a further payload field can be stored as, and how its text is read for each.
+FIELD_READERS = {"string": lambda text: text, "double": as_number, "timestamp": as_timestamp}
+
 
 @dataclass(frozen=True)
 class EventLog:
@@ -54,6 +58,18 @@ class EventLog:
 
     spec: TableSpec
     columns: tuple[str, ...]
+    # The names and types of further payload fields that the table keeps.
+    added: tuple[tuple[str, str], ...] = ()
+
+    def as_stored(self, lake: Lake) -> EventLog:
+        """This log with the fields that were added to its table."""
+        declared = (*self.columns, *LINEAGE, self.spec.partition_by)
+        stored = lake.view(self.spec).read().dtypes if lake.has(self.spec) else ()
+        added = ((name, kind) for name, kind in stored if name not in declared)
+        return replace(self, added=tuple(field for field in added if field[1] in FIELD_READERS))
+
+    def added_values(self) -> dict[str, Column]:
+        return {name: FIELD_READERS[kind](F.col(f"text_{name}")) for name, kind in self.added}
 
     def is_own_event(self) -> Column:
         return F.col("event_type").isin(*types_routed_to(self.spec.name))
@@ -66,13 +82,13 @@ class EventLog:
         }
         if "ride_status" in self.columns:
             derived["ride_status"] = translated(F.col("event_type"), RIDE_STATUSES)
-        own = shredded.where(self.is_own_event()).withColumns(derived)
-        return own.selectExpr(*self.columns, *LINEAGE)
+        own = shredded.where(self.is_own_event()).withColumns(derived | self.added_values())
+        return own.selectExpr(*self.columns, *LINEAGE, *dict(self.added))
 
     def from_latest(self, latest: DataFrame) -> DataFrame:
         """This table alone: only its own events are parsed, and only for its own fields."""
         wanted = [column for column in self.columns if column in PAYLOAD_COLUMNS]
-        return self.rows(shred(latest.where(self.is_own_event()), wanted))
+        return self.rows(shred(latest.where(self.is_own_event()), wanted, [self]))
 
     def from_bronze(self, bronze: DataFrame) -> DataFrame:
         return self.from_latest(latest_copies_where(bronze, self.is_own_event()))
@@ -129,11 +145,20 @@ _CONTROLS = {
 }
 
 
-def shred(events: DataFrame, columns: Sequence[str] = tuple(PAYLOAD_COLUMNS)) -> DataFrame:
-    """Replace ``raw_payload`` by typed columns. What is absent or unreadable becomes null."""
-    fields = list(dict.fromkeys(PAYLOAD_COLUMNS[column][0] for column in columns))
+def shred(
+    events: DataFrame,
+    columns: Sequence[str] = tuple(PAYLOAD_COLUMNS),
+    logs: Sequence[EventLog] = (),
+) -> DataFrame:
+    """Replace ``raw_payload`` by typed columns. What is absent or unreadable becomes null.
+
+    The fields that were added to any of the ``logs`` are kept as text, for those to read.
+    """
+    added = sorted({name for log in logs for name, _ in log.added})
+    fields = list(dict.fromkeys([*(PAYLOAD_COLUMNS[column][0] for column in columns), *added]))
     kept = [column for column in events.columns if column not in ("raw_payload", *columns)]
-    return read_fields(events, fields).select(*kept, *map(_shredded_column, columns))
+    texts = (sent(name).alias(f"text_{name}") for name in added)
+    return read_fields(events, fields).select(*kept, *map(_shredded_column, columns), *texts)
 
 
 def rides_from_bronze(bronze: DataFrame) -> DataFrame:
@@ -141,15 +166,15 @@ def rides_from_bronze(bronze: DataFrame) -> DataFrame:
     return fold_rides(RIDE_EVENTS.from_latest(latest_copies(bronze)))
 
 
-def rebuild(lake: Lake) -> None:
+def rebuild(lake: Lake, copy_order: Sequence[str] = COPY_ORDER) -> None:
     """Rebuild silver from the whole bronze table, which must exist."""
-    replace_tables(lake, lake.read(BRONZE))
+    replace_tables(lake, latest_copies(lake.read(BRONZE), copy_order))
 
 
 def replace_tables(
-    lake: Lake, bronze: DataFrame, batch: Batch | None = None, keep_if_empty: bool = True
+    lake: Lake, latest: DataFrame, batch: Batch | None = None, keep_if_empty: bool = True
 ) -> None:
-    """Write all eight tables from bronze rows, which are deduplicated and parsed only once."""
+    """Write all eight tables from the latest copies of events, which are parsed only once."""
 
     def rows_of(log: EventLog) -> DataFrame:
         return log.rows(events.where(F.col("target_table") == log.spec.name))
@@ -161,9 +186,10 @@ def replace_tables(
         lake.table(RIDES).replace(fold_rides(rows_of(RIDE_EVENTS)), batch, keep_if_empty)
 
     route = target_table(F.col("event_type"))
-    routed = shred(latest_copies(bronze)).withColumn("target_table", route)
+    logs = [log.as_stored(lake) for log in EVENT_LOGS]
+    routed = shred(latest, logs=logs).withColumn("target_table", route)
     with staged(routed, "target_table") as events:
-        side_by_side(lake.spark, [write_rides, *(partial(write_log, log) for log in EVENT_LOGS)])
+        side_by_side(lake.spark, [write_rides, *(partial(write_log, log) for log in logs)])
 
 
 def control_totals(lake: Lake) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rideflow.datasets import read_landed_payloads, read_messages, read_table, read_tables
+from rideflow.datasets import read_landed_payloads, read_table, read_tables
 from rideflow.quality import deliveries, figures, integrity, losses, payments, rejects, sketches
 from rideflow.sources.lake import Lake
 
@@ -26,7 +26,7 @@ def field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON kinds that the feed sends per event type."""
-    return rejects.schema_drift(read_messages(spark, data_dir))
+    return rejects.schema_drift(read_table(spark, data_dir, "feed_messages"))
 
 
 def file_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rideflow.operators.bloom import build_filter, might_contain
 from rideflow.sources.lake import Lake
 from rideflow.sources.tables import TableSpec
 
-SEEN_EVENTS = TableSpec("ops", "seen_events_filter", "built_on", F.current_date, whole_days=True)
+SEEN_EVENTS = TableSpec("ops", "seen_events_filter", None)
 
 ID_COLUMNS = ("event_id", "ride_id", "rider_id", "driver_id")
 

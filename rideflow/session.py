@@ -32,12 +32,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, listing folders needs no job, and small writes to many days use every core.
-SINGLE_MACHINE_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-}
-
 # These can only be set before Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -87,7 +81,7 @@ def _sizing(spark: SparkSession) -> dict[str, str]:
     """Settings that depend on where Spark runs and on how many cores it has."""
     cores = spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        return SINGLE_MACHINE_SETTINGS | {_SHUFFLE_PARTITIONS: str(cores)}
+        return {_SHUFFLE_PARTITIONS: str(cores)}
     if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
         return {}
     # Spark can merge the partitions of a shuffle later, but not divide those of an aggregate.

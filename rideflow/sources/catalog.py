@@ -1,87 +1,174 @@
-"""Announce published tables in Spark's catalog, so that SQL users find them by name.
-
-Tables are registered as external, so no statement here touches a data file.
-"""
+"""Tables in a Spark catalog, and the writer that each kind of them needs."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rideflow.operators.days import Day, distinct_days, is_on_days
+
+SESSION_CATALOG = "spark_catalog"
+
+# Spark's own formats. Any other, such as iceberg or delta, is taken to have transactions.
+FILE_FORMATS = ("parquet", "orc", "json")
 
-from pyspark.sql import SparkSession
+# What Spark calls the partition of rows without a date.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-from rideflow.session import side_by_side
-from rideflow.sources.day_folders import NULL_DAY
 
+class NamespaceNotFound(LookupError):
+    """A namespace is absent, and the settings forbid creating it."""
 
-def create_namespace(spark: SparkSession, table_name: str, table_path: str) -> None:
-    """Make the namespace of a table if it is absent, located in the folder above the table."""
-    namespace, location = table_name.rpartition(".")[0], table_path.rpartition("/")[0]
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
+
+@dataclass(frozen=True)
+class CatalogSettings:
+    catalog: str = SESSION_CATALOG
+    table_format: str = "parquet"
+    # The namespace of each layer that is not to be named after the layer.
+    namespaces: Mapping[str, str] = field(default_factory=dict)
+    create_namespaces: bool = True
+    # Passed on to the format.
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
-class CatalogEntry:
-    """The catalog's record of the table at ``path``.
+class CatalogTable:
+    """A table in a format with transactions, where every write is one commit.
 
-    Folders are given relative to that path, like ``write_id=1f/event_date=2025-03-03``.
+    A table without a partition column has all its rows on the day ``None``.
     """
 
     spark: SparkSession
+    settings: CatalogSettings
     name: str
     path: str
-    partition_columns: tuple[str, ...]
+    partition_by: str | None
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def day(self) -> Column:
+        return F.col(self.partition_by) if self.partition_by else F.lit(None).cast("date")
+
+    def days(self) -> set[Day]:
+        return distinct_days(self.read(), self.day())
+
+    def is_on(self, days: Collection[Day]) -> Column:
+        return is_on_days(self.partition_by, days) if self.partition_by else F.lit(None in days)
+
+    def create_namespace(self) -> None:
+        namespace, location = self.name.rpartition(".")[0], self.path.rpartition("/")[0]
+        if self.spark.catalog.databaseExists(namespace):
+            return
+        if not self.settings.create_namespaces:
+            raise NamespaceNotFound(f"namespace {namespace} is absent and is not to be created")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
+
+    def declare(self, schema: str) -> None:
+        """Create the table and its namespace, or add the columns that the table lacks."""
+        if not self.exists():
+            self.create_namespace()
+            partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {self.settings.table_format}
+                {partitioning} LOCATION {_quoted(self.path)} {self._options()}
+                TBLPROPERTIES ('rideflow.path' = '{self._path_label()}')""")
+            return
+        present = self.read().columns
+        if new := [column for column in StructType.fromDDL(schema) if column.name not in present]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(new).toDDL()})")
+
+    def check_writable(self) -> None:
+        """Raise now what would otherwise stop a write half way."""
+        self.create_namespace()
+
+    def refresh(self) -> None:
+        """Take note of what other applications have written."""
+        self.spark.catalog.refreshTable(self.name)
+
+    def append(self, rows: DataFrame) -> None:
+        self._conformed(rows).writeTo(self.name).append()
+
+    def overwrite(self, rows: DataFrame, filled: set[Day], emptied: set[Day]) -> None:
+        """Replace the days that the rows lie on, and remove some others."""
+        self._conformed(rows).writeTo(self.name).overwrite(self.is_on(filled | emptied))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *(
+                f"CAST({name if name in rows.columns else 'NULL'} AS {dtype}) AS {name}"
+                for name, dtype in self.read().dtypes
+            )
+        )
 
-    def version(self) -> int | None:
-        """The table version that the catalog shows, or None if it has no such table."""
-        if not self.spark.catalog.tableExists(self.name):
-            return None
+    def _options(self, **more: str) -> str:
+        options = {**self.settings.options, **more}
+        pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in options.items())
+        return f"OPTIONS ({pairs})" if options else ""
+
+    def _path_label(self) -> str:
+        """A digest, because the catalog hides property values with words such as 'token'."""
+        return hashlib.sha256(self.path.encode()).hexdigest()
+
+
+class FileTable(CatalogTable):
+    """A table of plain files in the session catalog, which Spark replaces day by day."""
+
+    def days(self) -> set[Day]:
+        if not self.partition_by:
+            return {None}
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        values = (unquote(partition.rpartition("=")[2]) for (partition,) in partitions)
+        return {None if value == _NULL_DAY else value for value in values}
+
+    def check_writable(self) -> None:
+        if not self.exists():
+            self.create_namespace()
+            return
+        # Another program's table may lack the option without which an overwrite takes all days.
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         if properties.get("rideflow.path") != self._path_label():
             raise ValueError(
                 f"the catalog already has a table {self.name} that is not the one at {self.path};"
-                " choose another namespace prefix"
+                " choose another namespace"
             )
-        return int(properties.get("rideflow.version", -1))
-
-    def create(self, schema: str, folders: Collection[str], version: int) -> None:
-        """Register the table from scratch, in place of an outdated entry of its own."""
-        create_namespace(self.spark, self.name, self.path)
-        if self.version() is not None:
-            self.spark.sql(f"DROP TABLE {self.name}")
-        if "write_id" in self.partition_columns:
-            schema += ", write_id string"
-        self.spark.sql(f"""
-            CREATE TABLE {self.name} ({schema}) USING parquet
-            PARTITIONED BY ({", ".join(self.partition_columns)}) LOCATION {_quoted(self.path)}
-            TBLPROPERTIES ('rideflow.path' = '{self._path_label()}')""")
-        self.update(folders, (), version)
-
-    def update(self, added: Collection[str], retired: Collection[str], version: int) -> None:
-        """Point partitions at their new folders. The version goes last, to expose a stop."""
-        new = {self._partition(folder): _quoted(f"{self.path}/{folder}") for folder in added}
-        old = {self._partition(folder) for folder in retired}
-        moves = [f"{partition} SET LOCATION {new[partition]}" for partition in old & new.keys()]
-        side_by_side(self.spark, [partial(self._alter, move) for move in moves])
-        if fresh := [f"{partition} LOCATION {new[partition]}" for partition in new.keys() - old]:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(fresh)}")
-        if gone := old - new.keys():
-            self._alter(f"DROP IF EXISTS {', '.join(gone)}")
-        self._alter(f"SET TBLPROPERTIES ('rideflow.version' = '{version}')")
-
-    def _alter(self, action: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {action}")
-
-    def _partition(self, folder: str) -> str:
-        values = dict(step.split("=") for step in folder.split("/"))
-        spec = ", ".join(f"{column} = '{values[column]}'" for column in self.partition_columns)
-        return f"PARTITION ({spec})".replace(f"'{NULL_DAY}'", "NULL")
 
-    def _path_label(self) -> str:
-        """A digest, because the catalog hides property values with words such as 'token'."""
-        return hashlib.sha256(self.path.encode()).hexdigest()
+    def refresh(self) -> None:
+        if self.partition_by:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        super().refresh()
+
+    def append(self, rows: DataFrame) -> None:
+        self._conformed(rows).write.insertInto(self.name)
+
+    def overwrite(self, rows: DataFrame, filled: set[Day], emptied: set[Day]) -> None:
+        rows = self._conformed(rows)
+        if filled or not self.partition_by:
+            rows.write.insertInto(self.name, overwrite=True)
+        for day in emptied if self.partition_by else ():
+            partition = f"PARTITION ({self.partition_by} = {_quoted(day) if day else 'NULL'})"
+            nothing = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} LIMIT 0"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {nothing}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
+    def _options(self) -> str:
+        return super()._options(partitionOverwriteMode="dynamic")
+
+
+def catalog_table(
+    spark: SparkSession, settings: CatalogSettings, name: str, path: str, partition_by: str | None
+) -> CatalogTable:
+    is_plain = settings.catalog == SESSION_CATALOG and settings.table_format.lower() in FILE_FORMATS
+    return (FileTable if is_plain else CatalogTable)(spark, settings, name, path, partition_by)
 
 
 def _quoted(text: str) -> str:

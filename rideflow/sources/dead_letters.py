@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rideflow.operators.frames import no_rows
-from rideflow.sources.delivery import deliver
+from rideflow.sources.catalog import CatalogSettings
 from rideflow.sources.files import FileSystem
 from rideflow.sources.journal import Batch
-from rideflow.sources.lake import Lake
+from rideflow.sources.lake import WRITES, Lake
+from rideflow.sources.tables import Table, TableSpec
 
 # Spark's default would cut times to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -28,11 +30,18 @@ class Quarantine:
     def exists(self, lake: Lake) -> bool:
         return FileSystem(lake.spark, lake.dead_letters).exists(self.path(lake))
 
+    def table(self, lake: Lake) -> Table:
+        """The folder as a table, for the job that writes it."""
+        spec = TableSpec("dlq", self.name, self.day_column)
+        json = CatalogSettings(table_format="json", options={"timestampFormat": _TIMESTAMP_FORMAT})
+        name = f"{json.catalog}.{lake.namespace_prefix}{spec.layer}.{self.name}"
+        progress = f"{lake.dead_letters}/{WRITES}/{self.name}"
+        return Table(lake.spark, spec, json, name, self.path(lake), progress).recovered()
+
     def append(self, lake: Lake, letters: DataFrame, batch: Batch | None = None) -> None:
         """Add letters. Without any, not even the folder is made."""
-        by_day = letters.selectExpr(*self.columns).hint("rebalance", self.day_column)
-        writer = by_day.write.format("json").option("timestampFormat", _TIMESTAMP_FORMAT)
-        deliver(lake.spark, writer.partitionBy(self.day_column), self.path(lake), batch)
+        typed = (F.col(name).cast(dtype) for name, dtype in self.columns.items())
+        self.table(lake).append(letters.select(*typed), batch)
 
     def read(self, lake: Lake) -> DataFrame:
         schema = ", ".join(f"{name} {dtype}" for name, dtype in self.columns.items())

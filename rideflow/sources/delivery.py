@@ -16,14 +16,14 @@ def deliver(
     spark: SparkSession,
     writer: DataFrameWriter,
     folder: str,
+    file_name: Callable[[], str],
     batch: Batch | None = None,
-    file_name: Callable[[], str] | None = None,
 ) -> None:
     """Run a write that is partitioned by one column, and move its files into the folder.
 
-    Files keep their partition folders, unless ``file_name`` gives them names of their own. No
-    rows make no files. A stream passes its ``batch``: a receipt then names the finished write,
-    so a repeat of the batch only moves what is left of that write.
+    Spark cannot name its files, so each is given a ``file_name`` on the way. No rows make no
+    files. A stream passes its ``batch``: a receipt then names the finished write, so a repeat of
+    the batch only moves what is left of that write.
     """
     files = FileSystem(spark, folder)
     parent, _, name = folder.rpartition("/")
@@ -32,10 +32,9 @@ def deliver(
     def move_files(staged: str) -> None:
         moves = []
         for partition in files.names(staged) if files.exists(staged) else ():
-            target = folder if file_name else f"{folder}/{partition}"
-            files.make_folder(target)
+            files.make_folder(folder)
             for part in files.names(f"{staged}/{partition}"):
-                new_path = f"{target}/{file_name() if file_name else part}"
+                new_path = f"{folder}/{file_name()}"
                 moves.append(partial(files.move, f"{staged}/{partition}/{part}", new_path))
         side_by_side(spark, moves)
 

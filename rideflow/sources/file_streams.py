@@ -11,11 +11,17 @@ from rideflow.sources.files import FileSystem
 # By default Spark would pass over a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
+# A batch is cached while it is written, so a backlog is taken in batches that a cluster can hold.
+_BATCH_BYTES_PER_CORE = 2**28
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes files oldest first, by default all that are waiting at once."""
+    """A reader that takes files oldest first, in batches of so many, or else of a bounded size."""
     reader = configure(spark).readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
 
 
 def watch_parquet(

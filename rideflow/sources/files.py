@@ -32,11 +32,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
-    def row_groups(self, path: str) -> int:
-        """The row groups of a Parquet file: the most tasks that can share reading it."""
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return reader.readFooter(self._hadoop.getConf(), self._path(path)).getBlocks().size()
-
     def names(self, folder: str) -> list[str]:
         """The entries of a folder in order, without Spark's markers and checksums."""
         found = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
@@ -88,12 +83,16 @@ class OwnFolder:
         self._hadoop, self._target = files._hadoop, files._path(self.path)
 
     def discard(self) -> None:
+        self.keep_at_exit()
         self._hadoop.delete(self._target, True)
 
     def discard_at_exit(self) -> None:
         self._hadoop.mkdirs(self._target)
         self._hadoop.deleteOnExit(self._target)
 
+    def keep_at_exit(self) -> None:
+        self._hadoop.cancelDeleteOnExit(self._target)
+
     def __enter__(self) -> OwnFolder:
         return self
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,8 +35,8 @@ class Journal:
         self.length = self._count_records()
         self.last = self._read(self.length) if self.length else None
 
-    def records(self) -> list[dict]:
-        return [self._read(number) for number in range(1, self.length + 1)]
+    def newest_first(self) -> Iterator[dict]:
+        return map(self._read, range(self.length, 0, -1))
 
     def append(self, record: dict) -> None:
         try:

@@ -11,14 +11,16 @@ from pyspark.sql.types import StructType
 
 from rideflow.operators.frames import finite_doubles, no_rows
 from rideflow.session import configure
-from rideflow.sources.catalog import create_namespace
+from rideflow.sources.catalog import CatalogSettings
 from rideflow.sources.files import FileSystem
-from rideflow.sources.journal import Journal
 from rideflow.sources.scratch import scratch_folder
-from rideflow.sources.tables import VERSIONS, Table, TableSpec
+from rideflow.sources.tables import Table, TableSpec
 
 WAREHOUSE = "warehouse"
 
+# The folder, beside the tables, of their staged rows and their writers' progress.
+WRITES = "_writes"
+
 _TEMPORARY_PREFIX = f"temporary_{uuid.uuid4().hex[:12]}_"
 _temporary_numbers = itertools.count()
 
@@ -28,10 +30,10 @@ class Lake:
 
     ::
 
-        landing/pending/          landed batch files
+        landing/<state>/          landed batch files: pending, processed or failed
         dlq/invalid_json/         messages that are not JSON objects
         dlq/schema_errors/        events that break a rule
-        warehouse/<layer>/<table> tables, in the catalog as <prefix><layer>.<table>
+        warehouse/<layer>/<table> tables, named <catalog>.<prefix><layer>.<table>
         progress/<job>            how far the streaming and incremental jobs have come
     """
 
@@ -40,14 +42,17 @@ class Lake:
         spark: SparkSession,
         root: str,
         *,
+        catalog: CatalogSettings = CatalogSettings(),
         namespace_prefix: str = "",
         landing: str | None = None,
         dead_letters: str | None = None,
         warehouse: str | None = None,
     ):
-        if not re.fullmatch(r"[A-Za-z0-9_]*", namespace_prefix):
-            raise ValueError("a namespace prefix may only hold letters, digits and underscores")
+        names = (catalog.catalog, catalog.table_format, *catalog.namespaces.values())
+        if not re.fullmatch(r"[A-Za-z0-9_]*", namespace_prefix + "".join(names)):
+            raise ValueError("names in the catalog may only hold letters, digits and underscores")
         self.spark = configure(spark)
+        self.catalog = catalog
         self.namespace_prefix = namespace_prefix
         self.root = self._absolute(root)
         self.landing = self._absolute(landing) if landing else f"{self.root}/landing"
@@ -56,24 +61,31 @@ class Lake:
         self.pending = f"{self.landing}/pending"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Lake:
+    def temporary(cls, spark: SparkSession, catalog: CatalogSettings = CatalogSettings()) -> Lake:
         """An empty lakehouse with namespaces of its own, kept until the application ends."""
         prefix = f"{_TEMPORARY_PREFIX}{next(_temporary_numbers)}_"
-        return cls(spark, scratch_folder(spark).path, namespace_prefix=prefix)
+        return cls(spark, scratch_folder(spark).path, catalog=catalog, namespace_prefix=prefix)
+
+    def table(self, spec: TableSpec, catalog: CatalogSettings | None = None) -> Table:
+        """A table for the job that writes it, with any stopped write finished."""
+        return self.view(spec, catalog).recovered()
 
-    def table(self, spec: TableSpec) -> Table:
-        path = f"{self.warehouse}/{spec.layer}/{spec.name}"
-        return Table(self.spark, spec, path, f"{self.namespace_prefix}{spec.layer}.{spec.name}")
+    def view(self, spec: TableSpec, catalog: CatalogSettings | None = None) -> Table:
+        """A table for a job that only reads it."""
+        catalog = catalog or self.catalog
+        namespace = catalog.namespaces.get(spec.layer, spec.layer)
+        name = f"{catalog.catalog}.{self.namespace_prefix}{namespace}.{spec.name}"
+        place = f"{namespace}/{spec.name}"
+        path, progress = f"{self.warehouse}/{place}", f"{self.warehouse}/{WRITES}/{place}"
+        return Table(self.spark, spec, catalog, name, path, progress)
 
     def tables(self) -> list[Table]:
-        """All tables that have been published in the warehouse."""
-        files, found = FileSystem(self.spark, self.warehouse), []
-        for folder in files.find(f"{self.warehouse}/*/*/{VERSIONS}"):
-            if version := Journal(self.spark, folder).last:
-                *_, layer, name, _ = folder.split("/")
-                spec = TableSpec(layer, name, version["partition_by"], None, version["whole_days"])
-                found.append(self.table(spec))
-        return found
+        """Views of all tables that have been written in the warehouse."""
+        layers = {namespace: layer for layer, namespace in self.catalog.namespaces.items()}
+        folders = FileSystem(self.spark, self.warehouse).find(f"{self.warehouse}/{WRITES}/*/*")
+        places = (folder.split("/")[-2:] for folder in folders)
+        specs = (TableSpec(layers.get(space, space), name, None) for space, name in places)
+        return [table for table in map(self.view, specs) if table.steps]
 
     def register_tables(self) -> None:
         """Enter all tables in the catalog, for a session that has no lasting metastore."""
@@ -81,18 +93,11 @@ class Lake:
             table.register()
 
     def has(self, spec: TableSpec) -> bool:
-        table = self.table(spec)
-        return table.exists() or self.spark.catalog.tableExists(table.name)
+        return self.view(spec).exists()
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """Read a table by name, or raise ``TableNotFound``.
-
-        Where the warehouse has none, a catalog table of that name serves, in whatever format.
-        """
-        table = self.table(spec)
-        if not table.exists() and self.spark.catalog.tableExists(table.name):
-            return finite_doubles(self.spark.table(table.name))
-        return table.read()
+        """Read a table by name, whichever program wrote it, or raise ``TableNotFound``."""
+        return finite_doubles(self.view(spec).read())
 
     def read_or_empty(self, spec: TableSpec, schema: str) -> DataFrame:
         """Read a table that was not written if it never had a row."""
@@ -100,8 +105,8 @@ class Lake:
 
     def link(self, spec: TableSpec, path: str, schema: str) -> None:
         """Enter Parquet files that lie elsewhere in the catalog, for jobs to read as this table."""
-        table, columns = self.table(spec), StructType.fromDDL(schema)
-        create_namespace(self.spark, table.name, table.path)
+        table, columns = self.view(spec), StructType.fromDDL(schema)
+        table.entry.create_namespace()
         self.spark.catalog.createTable(table.name, self._absolute(path), "parquet", columns)
 
     def progress_folder(self, job: str) -> str:

@@ -12,57 +12,66 @@ from pyspark.sql import functions as F
 from rideflow.event_schema import ALL_FIELDS, FIELDS_BY_KIND, Kind
 from rideflow.functions.json_values import as_number
 from rideflow.operators.frames import finite_doubles, no_rows
-from rideflow.sources.file_streams import watch_parquet
+from rideflow.operators.joins import KeySet
+from rideflow.sources.decoding import decoded_rows
+from rideflow.sources.file_streams import file_stream
 from rideflow.sources.files import FileSystem
-from rideflow.sources.retyping import columns_as_text
 from rideflow.sources.schemas import LANDED_FILE
 
 BATCH_SUFFIX = ".parquet"
 
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_landed_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read the sound Parquet files at a path. A column that a file lacks is null."""
+    """Read sound Parquet files of the declared types. A column that a file lacks is null."""
     reader = spark.read.schema(LANDED_FILE)
     scan = reader.parquet(path, recursiveFileLookup=True, pathGlobFilter=f"*{BATCH_SUFFIX}")
-    return finite_doubles(_with_origin(scan))
+    # Spark escapes the name as in a URL's path, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return finite_doubles(_with_origin(scan, name, F.col("_metadata.row_index")))
 
 
 def watch_landed_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, oldest first."""
-    return _with_origin(watch_parquet(spark, folder, LANDED_FILE, files_per_batch))
+    """Stream the files that appear in a folder, oldest first, whatever their columns.
+
+    A file that cannot be read gives one row, for which ``is_unreadable`` holds.
+    """
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE)
+    rows = _decoded(reader.load(folder, pathGlobFilter=f"*{BATCH_SUFFIX}"))
+    return _with_origin(rows, F.col("file"), F.col("place")).drop("file", "place")
+
+
+def is_unreadable() -> Column:
+    return F.isnull("row_no")
 
 
 def read_landed_input(spark: SparkSession, path: str) -> DataFrame:
-    """The batch file at a path, or all below it. An unreadable one is an error."""
-    paths = [path] if FileSystem(spark, path).is_file(path) else batch_files(spark, path)
-    if not paths:
+    """The batch file at a path, or all below it. An unreadable one fails the job that reads it."""
+    files = batch_files(spark, path)
+    if files.select("path").isEmpty():
         raise FileNotFoundError(f"no Parquet file at {path}")
-    rows = read_batch_files(spark, paths)
-    found = {name for (name,) in rows.select("source_file").distinct().collect()}
-    if unreadable := sorted(set(map(_name_of, paths)) - found):
-        raise OSError(f"{len(unreadable)} landed files cannot be read, such as {unreadable[0]}")
-    return rows
+    complaint = F.concat(F.lit("a landed file cannot be read: "), "source_file")
+    return _named_by_file(files).where(F.assert_true(~is_unreadable(), complaint).isNull())
 
 
-def read_batch_files(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+def read_batch_files(files: DataFrame) -> DataFrame:
     """Read files of unknown quality. One that cannot be read gives no rows and stops no other."""
-    regular = _regular(spark, paths)
-    rows = _scan(spark, regular).withColumns(_origin())
-    if others := set(paths) - regular:
-        files = spark.read.format("binaryFile").load(_literally(others))
-        contents = files.select(_file_name().alias("name"), "content")
-        texts = columns_as_text(contents, [*ALL_FIELDS, "raw_payload"])
-        numbers = {field: as_number(F.col(field)) for field in FIELDS_BY_KIND[Kind.NUMBER]}
-        rows = rows.unionByName(texts.withColumns(numbers), allowMissingColumns=True)
-    return finite_doubles(rows)
+    return _named_by_file(files).where(~is_unreadable())
+
+
+def files_at(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    # These characters would make Spark take a path for a pattern.
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
+    return spark.read.format("binaryFile").load(literal) if paths else no_rows(spark, _FILE)
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's listing of all files below a folder, which it makes in parallel for large trees."""
     if not FileSystem(spark, folder).exists(folder):
-        return no_rows(spark, "path string, modificationTime timestamp, length bigint")
+        return no_rows(spark, _FILE)
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
@@ -74,44 +83,30 @@ def file_keys(spark: SparkSession, folder: str) -> list[str]:
     return [unquote(urlsplit(uri).path).removeprefix(prefix) for uri in uris]
 
 
-def batch_files(spark: SparkSession, folder: str) -> list[str]:
-    """One path per batch file name below a folder. An interrupted move leaves a name twice."""
-    keys = sorted(key for key in file_keys(spark, folder) if key.endswith(BATCH_SUFFIX))
-    return list({_name_of(key): f"{folder}/{key}" for key in keys}.values())
+def batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One file per batch file name below a folder. An interrupted move leaves a name twice."""
+    files = file_listing(spark, folder).where(F.col("path").endswith(BATCH_SUFFIX))
+    paths = files.groupBy(_name()).agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    spares = paths.select(F.posexplode("paths").alias("copy", "path")).where("copy > 0")
+    return KeySet(spares, "path").remove(files)
 
 
-def _regular(spark: SparkSession, paths: Collection[str]) -> set[str]:
-    """The files that yield as many rows in the landing schema as their footers promise."""
-    per_file = _scan(spark, paths, lenient=True).groupBy(_file_name().alias("file"))
-    # A fault only shows when its column is decoded, which the hash makes the scan do.
-    decoded = per_file.agg(F.count("*").alias("count"), F.max(F.hash("*")))
-    names = {row.file for row in decoded.join(per_file.count(), ["file", "count"]).collect()}
-    return {path for path in paths if _name_of(path) in names}
+def _decoded(files: DataFrame) -> DataFrame:
+    texts = decoded_rows(files.select(_name().alias("name"), "content"), ALL_FIELDS)
+    return texts.withColumns({name: as_number(F.col(name)) for name in FIELDS_BY_KIND[Kind.NUMBER]})
 
 
-def _scan(spark: SparkSession, paths: Collection[str], lenient: bool = False) -> DataFrame:
-    reader = spark.read.schema(LANDED_FILE).option("ignoreCorruptFiles", lenient)
-    return reader.parquet(*_literally(paths))
+def _named_by_file(files: DataFrame) -> DataFrame:
+    rows = _decoded(files).drop("source_file", "row_no")
+    return rows.withColumnsRenamed({"file": "source_file", "place": "row_no"})
 
 
-def _literally(paths: Collection[str]) -> list[str]:
-    """Escape the characters that would make Spark take a path for a pattern."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
-
-
-def _with_origin(scan: DataFrame) -> DataFrame:
-    """Give scanned rows the name of their file and their place in it, unless they carry both."""
-    return scan.withColumns({name: F.coalesce(name, value) for name, value in _origin().items()})
-
-
-def _origin() -> dict[str, Column]:
-    return {"source_file": _file_name(), "row_no": F.col("_metadata.row_index")}
-
-
-def _file_name() -> Column:
-    # Spark escapes the name as in a URL's path, where a plus sign stands for itself.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _with_origin(rows: DataFrame, file: Column, place: Column) -> DataFrame:
+    """Give rows the name of their file and their place in it, unless they carry their own."""
+    return rows.withColumns(
+        {"source_file": F.coalesce("source_file", file), "row_no": F.coalesce("row_no", place)}
+    )
 
 
-def _name_of(path: str) -> str:
-    return path.rpartition("/")[2]
+def _name() -> Column:
+    return F.substring_index("path", "/", -1)

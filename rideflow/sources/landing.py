@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -10,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rideflow.operators.joins import KeySet
+from rideflow.session import side_by_side
 from rideflow.sources.files import FileSystem
 from rideflow.sources.landed_files import (
     BATCH_SUFFIX,
     batch_files,
     file_keys,
     file_listing,
+    files_at,
     read_batch_files,
 )
 
@@ -44,15 +48,18 @@ def with_folder_and_name(objects: DataFrame) -> DataFrame:
 
 
 class LandingStore(Protocol):
-    # The most files that ``rows`` may be asked for, or None for any number.
+    # The most files that may be read or put away at a time, or None for any number.
     files_at_once: int | None
 
-    def objects(self) -> DataFrame:
-        """One row per stored object, with its ``object_key``."""
+    def objects(self, states: Sequence[str] = STATES) -> DataFrame:
+        """The ``object_key`` of every object in the folders of these states, and maybe others."""
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The landed rows of the files named in ``source_file``. An unreadable file has none."""
 
+    def put_away(self, files: DataFrame) -> None:
+        """Move each ``object_key`` to the folder of its ``status``, if the store allows that."""
+
 
 @dataclass(frozen=True)
 class LandingTables:
@@ -62,19 +69,24 @@ class LandingTables:
     content: DataFrame
     files_at_once: int | None = None
 
-    def objects(self) -> DataFrame:
+    def objects(self, states: Sequence[str] = STATES) -> DataFrame:
         return self.inventory
 
     def rows(self, files: DataFrame) -> DataFrame:
         return KeySet(files, "source_file").keep(self.content)
 
+    def put_away(self, files: DataFrame) -> None:
+        """Tables cannot be changed, so only the ledger knows how their files ended."""
+
 
 @dataclass(frozen=True)
 class LandingFolder:
     """A landing store on a file system.
 
-    Spark plans a scan from a list of paths in memory, so a long backlog is loaded in portions.
-    A store that is too large to list can be given the ``inventory`` that its provider keeps.
+    Files leave the pending folder once they are done, so a run lists only those that wait. Spark
+    plans a scan from a list of paths in memory, so a long backlog is read in portions. A store
+    that is too large to list can be given the ``inventory`` that its provider keeps; its files
+    then stay where that says they are.
     """
 
     spark: SparkSession
@@ -82,10 +94,11 @@ class LandingFolder:
     files_at_once: int = 50_000
     inventory: DataFrame | None = None
 
-    def objects(self) -> DataFrame:
+    def objects(self, states: Sequence[str] = STATES) -> DataFrame:
         if self.inventory is not None:
             return self.inventory
-        keys = pa.array(file_keys(self.spark, self.root), pa.string())
+        listed = ((state, file_keys(self.spark, f"{self.root}/{state}")) for state in states)
+        keys = pa.array([f"{state}/{key}" for state, keys in listed for key in keys], pa.string())
         return self.spark.createDataFrame(pa.table({"object_key": keys}))
 
     def described_objects(self) -> DataFrame:
@@ -104,8 +117,22 @@ class LandingFolder:
         if self.inventory is not None:
             # An inventory is taken now and then, so it may name files that are gone.
             paths = FileSystem(self.spark, self.root).existing(paths)
-        return read_batch_files(self.spark, paths)
+        return read_batch_files(files_at(self.spark, paths))
+
+    def put_away(self, files: DataFrame) -> None:
+        store = FileSystem(self.spark, self.root)
+
+        def move(key: str, status: str) -> None:
+            target = f"{self.root}/{status}/{key.rpartition('/')[2]}"
+            if not store.exists(target):
+                store.move(f"{self.root}/{key}", target)
+
+        if self.inventory is None:
+            portion = files.select("object_key", "status").collect()
+            for status in {status for _, status in portion}:
+                store.make_folder(f"{self.root}/{status}")
+            side_by_side(self.spark, [partial(move, *file) for file in portion])
 
     def all_rows(self) -> DataFrame:
         """The rows of every readable batch file, in whatever state."""
-        return read_batch_files(self.spark, batch_files(self.spark, self.root))
+        return read_batch_files(batch_files(self.spark, self.root))

@@ -50,4 +50,5 @@ SCHEMAS = {
     "fare_changes": f"""
         event_id string, service_id string, old_fare double, new_fare double,
         event_ts timestamp, event_date date, {_LINEAGE}""",
+    "erasure_requests": "request_id bigint, rider_id string, requested_at timestamp",
 }

@@ -1,36 +1,32 @@
-"""Date-partitioned Parquet tables that are written, checked and only then published.
+"""Ordinary catalog tables, changed so that a job can stop anywhere and be run again.
 
-Overwriting Parquet in place can leave a table half old and half new. So Spark always writes to
-a new folder, and one small record then says which day folders make up the table::
-
-    silver/payments/write_id=<id>/event_date=2025-03-03/part-....parquet
-    silver/payments/_versions/7.json
-
-A job that fails or is killed before that record exists has changed nothing. Replaced folders are
-left in place for queries that still read them; ``Table.retired_folders`` lists them.
+Spark's writers do all the writing, and any program can read a table by name or by path. But on
+plain files a write is no transaction. So new rows are first staged, where they can be checked. The
+job then notes what it is about to do, does it, and notes that it is done; whoever writes next
+finishes a write that was stopped in between. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from rideflow.operators.days import Day
-from rideflow.sources.catalog import CatalogEntry
-from rideflow.sources.day_folders import DayFolders
-from rideflow.sources.file_streams import file_stream
-from rideflow.sources.files import FileSystem
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from rideflow.functions.times import instant_at
+from rideflow.operators.days import Day, distinct_days
+from rideflow.operators.joins import KeySet
+from rideflow.sources.catalog import CatalogSettings, CatalogTable, catalog_table
+from rideflow.sources.files import FileSystem, OwnFolder
 from rideflow.sources.journal import Batch, Journal
 
 logger = logging.getLogger(__name__)
 
-VERSIONS = "_versions"
-
-# Folders of appended rows start with this, so that a stream can tell them from rewritten ones.
-_APPEND = "append"
+# Decides which task writes which rows, and so the number of files.
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 class TableNotFound(LookupError):
@@ -41,51 +37,92 @@ class TableNotFound(LookupError):
 class TableSpec:
     layer: str
     name: str
-    partition_by: str
+    partition_by: str | None
     # How to compute the partition date, where it is not one of the rows' own columns.
     partition_value: Callable[[], Column] | None = None
-    # Set for tables whose days are only ever replaced whole, so that each is a single folder.
-    whole_days: bool = False
+    # The timestamp that grows with every append, in a log that other jobs follow.
+    loaded_at: str | None = None
 
 
 @dataclass(frozen=True)
-class Draft:
-    """A change to a table that is written, but that no reader sees until it is published."""
+class Progress:
+    """What a table's writers remember from run to run."""
+
+    # Enough to declare the table again in a catalog that does not last.
+    schema: str = ""
+    partition_by: str | None = None
+    table_format: str = ""
+    # The last batch taken from each writer.
+    batches: dict[str, int] = field(default_factory=dict)
+    # The days that the last write put rows on, and the greatest load time so far in microseconds.
+    days: list[Day] = field(default_factory=list)
+    loaded_until: int | None = None
+    # Counts the changes that a job which follows the load times would miss.
+    revision: int = 0
 
-    table: Table
-    added: DayFolders
-    retired: DayFolders
 
-    @property
-    def result(self) -> DayFolders:
-        """The whole table as it will be."""
-        return self.added | (self.table.folders - self.retired)
+@dataclass(frozen=True)
+class Write:
+    """Staged rows that take the place of some days, and are appended on any others."""
 
-    def publish(self, batch: Batch | None = None) -> None:
-        if self.added or self.retired or not self.table.exists():
-            self.table.switch_to(self.result, batch)
+    staged: str
+    schema: str
+    days: list[Day]
+    replaced: list[Day]
 
 
-class Table:
-    """One table, as it was when this object was made or last published to it."""
+class DatedRows(ABC):
+    """A table as it is or as it will be."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, name: str):
-        self.spark, self.spec, self.path, self.name = spark, spec, path, name
-        self._versions = Journal(spark, f"{path}/{VERSIONS}")
-        partitions = (spec.partition_by,) if spec.whole_days else (spec.partition_by, "write_id")
-        self._entry = CatalogEntry(spark, name, path, partitions)
+    entry: CatalogTable
 
-    @property
-    def version(self) -> int:
-        return self._versions.length
+    @abstractmethod
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The rows, optionally of some days only."""
+
+    def days_holding(self, keys: KeySet, among: Collection[Day] | None = None) -> set[Day]:
+        """The days that have a row with one of the keys. Only the key columns are scanned."""
+        if among is not None and not among or keys.is_empty():
+            return set()
+        return distinct_days(keys.keep(self.read(among)), self.entry.day())
+
+    def read_matching(self, keys: KeySet) -> DataFrame:
+        """The rows with one of the keys. Days without any are not read in full."""
+        return keys.keep(self.read(self.days_holding(keys)))
+
+
+class Table(DatedRows):
+    """One table, with its writers' progress as it was when this object was made or last wrote."""
+
+    # Per session and table, the number of progress records that its catalog entry reflects.
+    _registered: dict[tuple[int, str], int] = {}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        settings: CatalogSettings,
+        name: str,
+        path: str,
+        progress_folder: str,
+    ):
+        self.spark, self.spec, self.name, self.path = spark, spec, name, path
+        self._folder, self._journal = progress_folder, Journal(spark, progress_folder)
+        record = dict(self._journal.last or {})
+        self._unfinished = record.pop("unfinished", None)
+        self.progress = Progress(**record)
+        if self.progress.schema:
+            settings = replace(settings, table_format=self.progress.table_format)
+        partition_by = self.progress.partition_by if self.progress.schema else spec.partition_by
+        self.entry = catalog_table(spark, settings, name, path, partition_by)
 
     @property
-    def folders(self) -> DayFolders:
-        current = self._versions.last or {"schema": "", "folders": ()}
-        return self._folders(current["schema"], current["folders"])
+    def steps(self) -> int:
+        """A number that grows with every write."""
+        return self._journal.length
 
     def exists(self) -> bool:
-        return self.version > 0
+        return bool(self.progress.schema) or self.entry.exists()
 
     def require(self) -> Table:
         if not self.exists():
@@ -93,41 +130,48 @@ class Table:
         return self
 
     def days(self) -> set[Day]:
-        return set(self.folders.days())
+        return self.register().days() if self.exists() else set()
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the table has taken this batch already."""
-        return batch is not None and self._batches().get(batch.writer, -1) >= batch.number
+        return batch is not None and self.progress.batches.get(batch.writer, -1) >= batch.number
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows, optionally of some days only. Later writes do not affect the result."""
-        folders = self.require().folders
-        return (folders if days is None else folders.of_days(days)).read()
-
-    def watch_appends(self, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the appended rows. Compaction and deletion add nothing to the stream.
-
-        Files show when their write ends, a moment before it is published. If a job dies just
-        then and is repeated, the stream sees its rows twice.
-        """
-        schema = f"{self.require().folders.schema}, write_id string"
-        reader = file_stream(self.spark, files_per_batch).schema(schema)
-        # Naming the day folders keeps out the working folder of a write that is under way.
-        appends = f"{self.path}/write_id={_APPEND}-*/{self.spec.partition_by}=*"
-        return reader.option("basePath", self.path).parquet(appends).drop("write_id")
+        rows = self.require().register().read()
+        if self._unfinished and (write := Write(**self._unfinished["write"])).replaced:
+            # A write that stopped among its renames may have left any of its days out.
+            staged = self._staged(write).where(self.entry.is_on(write.replaced))
+            rows = self._in_place_of(rows, write.replaced, staged)
+        return rows if days is None else rows.where(self.entry.is_on(days))
+
+    def loaded_until(self) -> int | None:
+        """The greatest load time of a log. Only another program's table has to be scanned."""
+        if self.steps or not self.exists():
+            return self.progress.loaded_until
+        return self.read().agg(F.unix_micros(F.max(self.spec.loaded_at))).first()[0]
+
+    def read_loaded(self, after: int | None, up_to: int | None) -> DataFrame:
+        """A log's rows with load times in a range, from just the days that have gained any."""
+        load_time, days = F.col(self.spec.loaded_at), None
+        if after is not None and self.steps:
+            days = set()
+            for record in self._journal.newest_first():
+                if (record["loaded_until"] or after) <= after:
+                    break
+                days.update(record["days"])
+        rows = self.read(days).where(load_time <= instant_at(up_to))
+        return rows if after is None else rows.where(load_time > instant_at(after))
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table with these rows as its first append, even if there are none."""
+        """Start the table with these rows, even if there are none."""
         if self.exists():
             raise FileExistsError(f"table {self.name} already exists at {self.path}")
-        self.draft(rows, self.folders, _APPEND).publish()
+        self.draft(rows).publish()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table on first use. Without rows nothing is written."""
         if not self.holds(batch):
-            draft = self.draft(rows, self.folders.of_days(()), _APPEND)
-            if draft.added:
-                draft.publish(batch)
+            self.draft(rows).publish(batch, unless_empty=True)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, keep_if_empty: bool = True
@@ -138,83 +182,165 @@ class Table:
         replaced, it no longer holds the batches that it took before.
         """
         if not self.holds(batch):
-            draft = self.draft(rows, self.folders)
-            if draft.added or not keep_if_empty:
-                self._record(draft.added, _batch_numbers(batch))
+            draft = self.draft(rows, self.days())
+            fresh = replace(draft, outcome=replace(draft.outcome, batches={}))
+            fresh.publish(batch, unless_empty=keep_if_empty)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[Day], batch: Batch | None = None
     ) -> None:
         """Make the rows the content of these days. A day that gets no rows disappears."""
         if not self.holds(batch) and (days or not self.exists()):
-            self.draft(rows, self.folders.of_days(days)).publish(batch)
+            self.draft(rows, days).publish(batch)
 
     def draft(
-        self, rows: DataFrame, replacing: DayFolders, label: str = "write", rebalance: bool = True
+        self, rows: DataFrame, replacing: Collection[Day] = (), is_upkeep: bool = False
     ) -> Draft:
-        """Write rows that are to take the place of some folders."""
-        day = self.spec.partition_by
-        if self.spec.partition_value:
+        """Stage rows that are to take the place of some days, and be appended on any others.
+
+        Columns that the table lacks will be added to it. Upkeep, such as compaction, leaves what
+        was built from the table as valid as it was.
+        """
+        if self.spec.partition_value and (day := self.entry.partition_by):
             rows = rows.drop(day).withColumn(day, self.spec.partition_value())
-        if kept := self.folders - replacing:
-            schema = kept.schema
-        else:
-            schema = ", ".join(f"{name} {dtype}" for name, dtype in rows.dtypes)
-        if rebalance:
-            # Few files per day, yet a day that holds much of the data is split over many tasks.
-            rows = rows.hint("rebalance", day)
-        files = FileSystem(self.spark, self.path)
-        with files.new_folder(self.path, f"write_id={label}-") as folder:
-            rows.write.partitionBy(day).parquet(folder.path)
-        added = [f"{folder.name}/{name}" for name in files.names(folder.path)]
-        if not added:
-            folder.discard()
-        return Draft(self, self._folders(schema, added), replacing)
-
-    def switch_to(self, folders: DayFolders, batch: Batch | None = None) -> None:
-        """Make these folders the table, in the same step as noting that the batch is taken."""
-        self._record(folders, self._batches() | _batch_numbers(batch))
-
-    def reopened(self) -> Table:
-        """The table as it is now, with whatever other jobs have published meanwhile."""
-        return Table(self.spark, self.spec, self.path, self.name)
-
-    def register(self) -> None:
-        """Make the catalog show this version, as a new session or an interrupted job needs."""
-        if self.exists() and self._entry.version() != self.version:
-            self._entry.create(self.folders.schema, self.folders.names, self.version)
-
-    def retired_folders(self) -> list[str]:
-        """Folders that earlier versions used and the current one does not."""
-        used = {name for version in self._versions.records() for name in version["folders"]}
-        return sorted(f"{self.path}/{name}" for name in used - self.folders.names)
-
-    def _record(self, folders: DayFolders, batches: dict[str, int]) -> None:
-        if self.spec.whole_days and max(folders.days().values(), default=0) > 1:
-            raise ValueError(f"rows for {self.name} lie outside the days to be replaced")
-        before, is_registered = self.folders, self._entry.version() == self.version
-        self._versions.append(
-            {
-                "schema": folders.schema,
-                "partition_by": self.spec.partition_by,
-                "whole_days": self.spec.whole_days,
-                "folders": sorted(folders.names),
-                "batches": batches,
-            }
+        load_time = F.unix_micros(F.expr(self.spec.loaded_at or "NULL").cast("timestamp"))
+        days = F.collect_set(F.coalesce(self.entry.day().cast("string"), F.lit("")))
+        found = Observation()
+        with FileSystem(self.spark, self._folder).new_folder(self._folder, "staged-") as folder:
+            folder.discard_at_exit()
+            rows.observe(found, days, F.min(load_time), F.max(load_time)).write.parquet(
+                f"{folder.path}/rows"
+            )
+        days, first, last = found.get.values()
+        days = [day or None for day in sorted(days)]
+
+        before = self.progress.loaded_until
+        is_backdated = first is not None and before is not None and first <= before
+        outcome = replace(
+            self.progress,
+            partition_by=self.entry.partition_by,
+            table_format=self.entry.settings.table_format,
+            days=days,
+            loaded_until=max((time for time in (before, last) if time is not None), default=None),
+            revision=self.progress.revision + (not is_upkeep and (is_backdated or bool(replacing))),
         )
-        added, retired = (folders - before).names, (before - folders).names
-        logger.info("%s: %d day folders added, %d retired", self.name, len(added), len(retired))
-        if is_registered and folders.schema == before.schema:
-            self._entry.update(added, retired, self.version)
-        else:
+        write = Write(f"{folder.path}/rows", _schema_of(rows), days, list(replacing))
+        return Draft(self, folder, write, outcome)
+
+    def recovered(self) -> Table:
+        """The table, after finishing a write that was stopped. Only its one writer may ask."""
+        if self._unfinished:
+            write, outcome = self._unfinished["write"], self._unfinished["outcome"]
+            logger.warning("%s: finishing the write of %s", self.name, write["staged"])
+            self._carry_out(Write(**write), Progress(**outcome), is_repeat=True)
+        return self
+
+    def register(self) -> CatalogTable:
+        """Bring the catalog up to date, as a new session or another application's write needs."""
+        key = (id(self.spark), self.path)
+        if self.steps and not (self._registered.get(key) == self.steps and self.entry.exists()):
+            self.entry.check_writable()
+            self._declare(self.progress.schema)
+            self.entry.refresh()
+            self._registered[key] = self.steps
+        return self.entry
+
+    def leftovers(self) -> list[str]:
+        """Staged rows that stopped jobs left behind. The library never removes another run's."""
+        needed = self._unfinished and self._unfinished["write"]["staged"]
+        found = FileSystem(self.spark, self._folder).find(f"{self._folder}/staged-*")
+        return [folder for folder in found if f"{folder}/rows" != needed]
+
+    def _begin(self, write: Write, outcome: Progress) -> None:
+        if self.steps:
             self.register()
+        else:
+            self.entry.check_writable()
+            self.progress = Progress(write.schema, outcome.partition_by, outcome.table_format)
+        self._note(self.progress, {"write": asdict(write), "outcome": asdict(outcome)})
+
+    def _carry_out(
+        self,
+        write: Write,
+        outcome: Progress,
+        arrange: Arrangement | None = None,
+        is_repeat: bool = False,
+    ) -> None:
+        entry = self.register() if is_repeat else self.entry
+        self._declare(write.schema)
+        arrange, staged = arrange or self._by_day, self._staged(write)
+        filled, replaced = set(write.days), set(write.replaced)
+        if replaced:
+            rows = arrange(staged.where(entry.is_on(replaced)))
+            entry.overwrite(rows, replaced & filled, replaced - filled)
+        if grown := filled - replaced:
+            rows = staged.where(entry.is_on(grown)) if replaced else staged
+            if is_repeat:
+                # Appended rows differ from older ones in a key or in their lineage.
+                rows = rows.exceptAll(entry.read().where(entry.is_on(grown)).select(*rows.columns))
+            entry.append(arrange(rows))
+        self._note(replace(outcome, schema=_schema_of(entry.read())), None)
+        self._registered[id(self.spark), self.path] = self.steps
+        logger.info("%s: %d days replaced, %d appended to", self.name, len(replaced), len(grown))
+
+    def _note(self, progress: Progress, unfinished: dict | None) -> None:
+        self._journal.append(asdict(progress) | {"unfinished": unfinished})
+        self.progress, self._unfinished = progress, unfinished
+
+    def _declare(self, schema: str) -> None:
+        FileSystem(self.spark, self.path).make_folder(self.path)
+        self.entry.declare(schema)
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Few files per day, yet a day that holds much of the data is split over many tasks."""
+        return rows.hint("rebalance", *filter(None, [self.entry.partition_by]))
+
+    def _staged(self, write: Write) -> DataFrame:
+        return self.spark.read.schema(write.schema).parquet(write.staged)
+
+    def _in_place_of(self, rows: DataFrame, days: Collection[Day], staged: DataFrame) -> DataFrame:
+        kept = rows.where(~self.entry.is_on(days).eqNullSafe(True))
+        return kept.unionByName(staged, allowMissingColumns=True)
 
-    def _batches(self) -> dict[str, int]:
-        return self._versions.last["batches"] if self.exists() else {}
 
-    def _folders(self, schema: str, names: Iterable[str]) -> DayFolders:
-        return DayFolders(self.spark, self.path, schema, self.spec.partition_by, frozenset(names))
+@dataclass(frozen=True)
+class Draft(DatedRows):
+    """A staged change to a table. Reading it gives the table as it will be once published."""
+
+    table: Table
+    folder: OwnFolder
+    write: Write
+    outcome: Progress
 
+    @property
+    def entry(self) -> CatalogTable:
+        return self.table.entry
 
-def _batch_numbers(batch: Batch | None) -> dict[str, int]:
-    return {batch.writer: batch.number} if batch else {}
+    def staged(self) -> DataFrame:
+        return self.table._staged(self.write)
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        rows = self.staged()
+        if self.table.exists():
+            rows = self.table._in_place_of(self.table.read(), self.write.replaced, rows)
+        return rows if days is None else rows.where(self.entry.is_on(days))
+
+    def publish(
+        self,
+        batch: Batch | None = None,
+        unless_empty: bool = False,
+        arrange: Arrangement | None = None,
+    ) -> None:
+        """Make the change, and note with it that the batch is taken."""
+        table, write = self.table, self.write
+        if write.days or not unless_empty:
+            taken = {batch.writer: batch.number} if batch else {}
+            outcome = replace(self.outcome, batches=self.outcome.batches | taken)
+            self.folder.keep_at_exit()
+            table._begin(write, outcome)
+            table._carry_out(write, outcome, arrange)
+        self.folder.discard()
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {dtype}" for name, dtype in rows.dtypes)

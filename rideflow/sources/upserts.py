@@ -1,4 +1,4 @@
-"""Change rows by key, as an anti-join and a union over just the folders that hold those keys."""
+"""Change rows by key, as an anti-join and a union over just the days that hold those keys."""
 
 from __future__ import annotations
 
@@ -11,41 +11,33 @@ from rideflow.operators.joins import KeySet
 from rideflow.sources.journal import Batch
 from rideflow.sources.tables import Draft, Table
 
-# Every change adds a folder to its days. A day with this many is rewritten as one.
-FOLDERS_PER_DAY = 100
-
 
 class Upsert:
     """A change to the rows of a table that have certain keys.
 
     Only the key columns of the whole table are scanned, or of the given days if the keys cannot
-    be anywhere else. New keys therefore cost no rewrite, however large their day has grown.
+    be anywhere else. A day that only gains rows is appended to, however large it has grown.
     """
 
     def __init__(self, table: Table, keys: KeySet, days: Collection[Day] | None = None):
         self._table, self._keys = table, keys
-        candidates = table.folders if days is None else table.folders.of_days(days)
-        self._holding = candidates.holding(keys)
+        self._days = table.days_holding(keys, days) if table.exists() else set()
 
     def stored(self) -> DataFrame:
-        """The rows that have the keys now, in a table that must exist."""
-        self._table.require()
-        rows = self._holding.read()
-        return self._keys.keep(rows) if self._holding else rows
+        """The rows that have the keys until the change is published. The table must exist."""
+        rows = self._table.read(self._days)
+        return self._keys.keep(rows) if self._days else rows
 
     def stored_and(self, rows: DataFrame) -> DataFrame:
         """The given rows together with any that have the keys now, in the former's columns."""
-        return rows.union(self.stored().selectExpr(*rows.columns)) if self._holding else rows
+        return rows.union(self.stored().selectExpr(*rows.columns)) if self._days else rows
 
     def draft(self, rows: DataFrame) -> Draft:
-        """Write the rows in place of the stored ones. A key that gets no row is deleted."""
-        folders = self._table.folders
-        crowded = [day for day, count in folders.days().items() if count >= FOLDERS_PER_DAY]
-        rewritten = self._holding | folders.of_days(crowded)
-        if rewritten:
-            kept = self._keys.remove(rewritten.read())
+        """Stage the rows in place of the stored ones. A key that gets no row is deleted."""
+        if self._days:
+            kept = self._keys.remove(self._table.read(self._days))
             rows = kept.unionByName(rows, allowMissingColumns=True)
-        return self._table.draft(rows, rewritten)
+        return self._table.draft(rows, self._days)
 
 
 def upsert(

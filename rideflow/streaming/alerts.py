@@ -28,7 +28,7 @@ START_WITHIN = timedelta(minutes=30)
 COMPLETE_WITHIN = timedelta(hours=6)
 
 _BY_DEADLINE = ("deadline_date", partial(F.to_date, "deadline"))
-STALLED_RIDES = TableSpec("live", "stalled_rides", *_BY_DEADLINE, whole_days=True)
+STALLED_RIDES = TableSpec("live", "stalled_rides", *_BY_DEADLINE)
 _OPEN_RIDES = TableSpec("ops", "open_rides", *_BY_DEADLINE)
 
 

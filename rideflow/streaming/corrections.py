@@ -21,16 +21,15 @@ from rideflow.plans.copies import latest_copies, with_message_id
 from rideflow.plans.gold import PAYMENT_METHOD_DAILY
 from rideflow.plans.ride_fold import EARLIEST, PARTIES, fold_rides
 from rideflow.plans.silver import PAYMENTS, RIDE_EVENTS
-from rideflow.sources.day_folders import DayFolders
 from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
-from rideflow.sources.tables import TableSpec
+from rideflow.sources.tables import Draft, TableSpec
 from rideflow.sources.upserts import Upsert, upsert
 from rideflow.streaming.runner import Continuously, run_stream
 
 LATEST_EVENTS = TableSpec("live", "latest_events", "event_date")
 RIDE_STATE = TableSpec("live", "ride_state", "business_date", ride_date)
-PAYMENT_MART = TableSpec("live", "payment_method_daily", "business_date", whole_days=True)
+PAYMENT_MART = TableSpec("live", "payment_method_daily", "business_date")
 
 # Each stream has copies of its own, so that the streams can run and fall behind independently.
 _RIDE_COPIES = TableSpec("ops", "ride_state_events", "event_date")
@@ -41,7 +40,7 @@ _PAYMENT_COPIES = TableSpec(
 _RIDE_STATE_COLUMNS = (*PARTIES, *EARLIEST, "distance_km", "fare", "ride_status", "event_count")
 
 # Updates a table from all latest copies, given the old and new copies of the events that arrived.
-Refresh = Callable[[DayFolders, DataFrame, Batch], None]
+Refresh = Callable[[Draft, DataFrame, Batch], None]
 
 
 def keep_latest_events(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
@@ -53,7 +52,7 @@ def keep_latest_events(lake: Lake, bronze: DataFrame, schedule: Continuously | N
 def keep_ride_state(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
     """Keep each ride's current state. A ride that loses its last event disappears."""
 
-    def refold(latest: DayFolders, old_and_new: DataFrame, batch: Batch) -> None:
+    def refold(latest: Draft, old_and_new: DataFrame, batch: Batch) -> None:
         ride_ids = KeySet(old_and_new.dropna(subset="ride_id"), "ride_id")
         events = RIDE_EVENTS.from_latest(latest.read_matching(ride_ids))
         rides = fold_rides(events, event_count=F.count("*")).select("ride_id", *_RIDE_STATE_COLUMNS)
@@ -68,9 +67,9 @@ def keep_ride_state(lake: Lake, bronze: DataFrame, schedule: Continuously | None
 def keep_payment_mart(lake: Lake, bronze: DataFrame, schedule: Continuously | None = None) -> None:
     """Keep the daily payment mart. Days are summed afresh, so no float error builds up."""
 
-    def sum_again(latest: DayFolders, old_and_new: DataFrame, batch: Batch) -> None:
+    def sum_again(latest: Draft, old_and_new: DataFrame, batch: Batch) -> None:
         days = PAYMENT_METHOD_DAILY.days_of(old_and_new.where(PAYMENTS.is_own_event()))
-        payments = PAYMENTS.from_latest(latest.of_days(days).read())
+        payments = PAYMENTS.from_latest(latest.read(days))
         lake.table(PAYMENT_MART).replace_days(PAYMENT_METHOD_DAILY.build(payments), days, batch)
 
     write = partial(_merge_copies, lake, _PAYMENT_COPIES, refresh=sum_again)
@@ -87,5 +86,5 @@ def _merge_copies(
     old_and_new = change.stored_and(with_message_id(arrivals).withColumn("copies", F.lit(1)))
     draft = change.draft(latest_copies(old_and_new, copies=F.sum("copies")))
     if refresh:
-        refresh(draft.result, old_and_new, batch)
+        refresh(draft, old_and_new, batch)
     draft.publish(batch)

@@ -4,27 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rideflow.plans import bronze
+from rideflow.plans import bronze, file_ledger
 from rideflow.session import side_by_side
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.journal import Batch
 from rideflow.sources.lake import Lake
+from rideflow.sources.landed_files import is_unreadable
+from rideflow.sources.landing import FAILED
 from rideflow.streaming.runner import Continuously, run_stream
 
 
 def load_bronze(
     lake: Lake, landed: DataFrame, schedule: Continuously | None = None, run_id: str | None = None
 ) -> None:
-    """Put each row of a stream of landed rows into bronze or the quarantine, exactly once."""
+    """Put each row of a stream of landed rows into bronze or the quarantine, exactly once.
+
+    A file that cannot be read is entered in the ledger as failed, and stops no other.
+    """
     run_id = run_id or bronze.new_run_id()
 
-    def write(judged: DataFrame, batch: Batch) -> None:
+    def write(rows: DataFrame, batch: Batch) -> None:
         table = lake.table(bronze.BRONZE)
+        judged, broken = rows.where(~is_unreadable()), rows.where(is_unreadable())
         accepted = bronze.bronze_rows(judged, run_id, bronze.load_time(table))
         letters = bronze.schema_error_letters(judged, run_id)
         steps = [
             lambda: table.append(accepted, batch),
             lambda: SCHEMA_ERRORS.append(lake, letters, batch),
+            lambda: file_ledger.record_status(lake, broken, FAILED, run_id, batch),
         ]
         side_by_side(lake.spark, steps)
 

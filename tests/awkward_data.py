@@ -203,6 +203,10 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
         "rides": [make.ride(number) for number in (0, *range(20, 700))],
         "fare_changes": [make.log_row(number) for number in range(30)],
         **{name: [make.log_row(n) for n in range(count)] for name, count in logs.items()},
+        "erasure_requests": [
+            {"request_id": number, "rider_id": rider_id, "requested_at": _ORIGIN}
+            for number, rider_id in enumerate([*BLANKS, "rider_id-3", "RIDER_ID-4", "rider_id-25"])
+        ],
     }
     letter_ids = cycle([*BLANKS, *(f"event-{number}" for number in range(0, 400, 9))])
     for letter in tables["dead_letters"]:

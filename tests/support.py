@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rideflow.event_schema import EVENT_TYPES
+from rideflow.sources.catalog import FileTable
 from rideflow.sources.files import FileSystem
 from rideflow.sources.schemas import SCHEMAS
 
@@ -179,6 +180,25 @@ def stopped_at(
             yield
 
 
+@contextmanager
+def stopped_inside(table_name: str, method: str, rows_written: int) -> Iterator[None]:
+    """Expect the block to be stopped when only some rows of an append or overwrite have landed."""
+    original = getattr(FileTable, method)
+
+    def intercept(self, rows, *arguments):
+        if not self.name.endswith(table_name):
+            return original(self, rows, *arguments)
+        original(self, rows.limit(rows_written), *arguments)
+        raise Stop(f"stopped inside {table_name}")
+
+    with mock.patch.object(FileTable, method, intercept), pytest.raises(Stop):
+        yield
+
+
+def data_files(table) -> list[Path]:
+    return sorted(local(table.path).rglob("part-*"))
+
+
 # Only ordinary errors get from a batch's Python code to Spark, which would otherwise wait forever.
 stream_stopped_at = partial(stopped_at, stop=OSError)
 

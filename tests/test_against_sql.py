@@ -12,7 +12,8 @@ from rideflow.queries import named_queries
 from rideflow.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, rows_of, sql_rows, write_file
 
-STATED = sorted(path.stem for path in Path(rideflow.__file__).parent.glob("*/sql/*.sql"))
+STATEMENTS = {path.stem for path in Path(rideflow.__file__).parent.glob("*/sql/*.sql")}
+STATED = sorted(STATEMENTS.intersection(named_queries()))
 
 
 @pytest.fixture(scope="module")

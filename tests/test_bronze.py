@@ -8,6 +8,7 @@ import pytest
 
 from rideflow.plans import bronze, compaction, file_ledger, file_runs, gold, repairs, silver
 from rideflow.plans.bronze import BRONZE
+from rideflow.plans.copies import FEED_ORDER, latest_copies
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.journal import ConcurrentWrite
 from rideflow.sources.landed_files import read_landed_folder, read_landed_input
@@ -18,12 +19,14 @@ from tests.support import (
     assert_same_rows,
     at,
     bronze_row,
+    data_files,
     event,
     frame,
     landed_rows,
     local,
     rows_of,
     stopped_at,
+    stopped_inside,
     values_of,
     write_file,
 )
@@ -68,7 +71,7 @@ def test_a_second_load_adds_nothing_even_for_a_file_without_valid_rows(lake, lan
 
 
 def test_a_load_stopped_between_quarantine_and_bronze_can_run_again(lake, landed):
-    with stopped_at("events_valid/_versions"):
+    with stopped_at("bronze/events_valid"):
         bronze.load(lake, landed)
     bronze.load(lake, landed)
     assert_loaded_once(lake)
@@ -81,6 +84,14 @@ def test_new_rows_count_as_later_than_stored_ones_whatever_the_clock(spark, lake
     assert values_of(silver.RIDERS.from_bronze(lake.read(BRONZE)), "name") == ["name-1"]
 
 
+def test_a_message_number_beats_a_later_load_only_in_feed_order(spark):
+    numbered = bronze_row(event("new_rider"), run_id="numbered", message_id=7)
+    later = bronze_row(event("new_rider"), run_id="later", ingested_at=at(days=31))
+    rows = frame(spark, "bronze_events", [numbered, later])
+    assert values_of(latest_copies(rows), "run_id") == ["later"]
+    assert values_of(latest_copies(rows, FEED_ORDER), "run_id") == ["numbered"]
+
+
 def test_files_of_different_layouts_are_read_into_one_schema(spark, tmp_path):
     row = {"event_id": "", "fare": 1.5, "raw_payload": "{}", "extra": "x"}
     write_file(tmp_path / "a b.parquet", "fare double, event_id string", [row])
@@ -136,8 +147,8 @@ def test_a_file_that_breaks_off_half_way_adds_nothing_and_stops_no_other(spark,
     file_runs.Run(lake, store).process_pending()
     assert ledger(lake) == {MIXED: "processed", ALL_BAD: "processed", BROKEN: "failed"}
     assert_loaded_once(lake)
-    with pytest.raises(OSError, match=BROKEN):
-        read_landed_input(spark, lake.pending)
+    with pytest.raises(Exception, match=f"cannot be read: {BROKEN}"):
+        bronze.load(lake, read_landed_input(spark, lake.landing))
 
 
 @pytest.mark.parametrize("files_at_once", [10, 2])
@@ -150,12 +161,33 @@ def test_every_file_passes_through_each_state_and_a_second_run_finds_nothing(
     states = [status for _, status in values_of(entries, "entry_no", "status")]
     assert states == ["pending", "processing", "processed"]
 
-    versions = [table.version for table in lake.tables()]
+    versions = [table.steps for table in lake.tables()]
+    file_runs.Run(lake, store).process_pending()
+    assert [table.steps for table in lake.tables()] == versions
+    assert_loaded_once(lake)
+
+
+def test_finished_files_leave_the_pending_folder(lake, store):
     file_runs.Run(lake, store).process_pending()
-    assert [table.version for table in lake.tables()] == versions
+    expected = [f"failed/{BROKEN}", "pending/notes.txt", *(f"processed/{n}" for n in CONTENTS)]
+    assert values_of(store.objects(), "object_key") == expected
+
+
+def test_several_portions_are_followed_by_one_rebuild(spark, lake, store):
+    rebuilds = []
+    one_by_one = LandingFolder(spark, store.root, files_at_once=1)
+    file_runs.Run(lake, one_by_one, [rebuilds.append]).process_pending()
+    assert len(rebuilds) == 1
     assert_loaded_once(lake)
 
 
+def test_a_run_without_pending_files_still_builds_gold_from_bronze(spark, lake):
+    lake.table(BRONZE).append(frame(spark, "bronze_events", [bronze_row(event("trip_completed"))]))
+    run = file_runs.Run(lake, LandingFolder(spark, lake.landing), file_runs.FULL_REBUILD)
+    run.process_pending()
+    assert values_of(lake.read(gold.DAILY_RIDE_KPIS.spec), "total_revenue") == [10.0]
+
+
 @pytest.mark.parametrize("stop", ["bronze/events_valid", "silver/rides", "gold/daily_ride_kpis"])
 def test_a_run_stopped_in_any_stage_is_finished_by_the_next(lake, store, stop):
     with stopped_at(stop):
@@ -195,10 +227,10 @@ def test_withdrawing_rewrites_only_the_days_of_failed_files_and_only_once(spark,
         bronze_row(event("new_rider", "a", at(days=1)), source_file="bad.parquet"),
     ]
     lake.table(BRONZE).append(frame(spark, "bronze_events", rows))
-    untouched = lake.table(BRONZE).read(["2025-03-03"]).inputFiles()
+    untouched = data_files(lake.table(BRONZE))[:1]
     objects = frame(spark, "landing_objects", [{"object_key": "failed/bad.parquet"}])
     assert values_of(repairs.withdraw_failed_files(lake, objects), "effect") == ["reverted"]
-    assert lake.read(BRONZE).inputFiles() == untouched
+    assert data_files(lake.table(BRONZE)) == untouched
     assert repairs.withdraw_failed_files(lake, objects).isEmpty()
 
 
@@ -221,31 +253,44 @@ def fragmented(spark, lake):
 
 
 def test_compaction_keeps_every_row_and_sizes_files_by_the_target(lake, fragmented):
-    day_bytes = max(values_of(compaction.file_counts(lake.table(BRONZE).folders), "bytes"))
+    day_bytes = max(values_of(compaction.file_counts(lake.table(BRONZE)), "bytes"))
     halves = compaction.compact_bronze(lake, day_bytes // 2 + 1)
     assert values_of(halves, "files_before", "files_after") == [(4, 2), (4, 2)]
     assert values_of(compaction.compact_bronze(lake), "files_after") == [1, 1]
+    assert len(data_files(lake.table(BRONZE))) == 2
     assert_same_rows(lake.spark.table(lake.table(BRONZE).name), fragmented)
 
 
 def test_a_stopped_compaction_loses_and_repeats_nothing(lake, fragmented):
-    with stopped_at("events_valid/_versions"):
+    with stopped_at("bronze/events_valid"):
         compaction.compact_bronze(lake)
     assert_same_rows(lake.read(BRONZE), fragmented)
+    with stopped_inside("events_valid", "overwrite", 5):
+        compaction.compact_bronze(lake)
+    assert_same_rows(lake.read(BRONZE), fragmented)
+    assert_same_rows(lake.spark.table(lake.table(BRONZE).name), fragmented)
 
 
 def test_rows_appended_during_a_compaction_are_kept(spark, lake, fragmented):
     as_first_seen = lake.table(BRONZE)
     lake.table(BRONZE).append(frame(spark, "bronze_events", fragmented[:1]))
-    compaction.compact(as_first_seen)
+    with pytest.raises(ConcurrentWrite):
+        compaction.compact(as_first_seen)
     assert_same_rows(lake.read(BRONZE), [*fragmented, fragmented[0]])
 
 
-def test_rows_withdrawn_during_a_compaction_do_not_come_back(lake, fragmented):
-    as_first_seen = lake.table(BRONZE)
-    repairs.withdraw_files(lake, lake.read(BRONZE))
+def test_rows_withdrawn_during_a_compaction_do_not_come_back(lake, fragmented, monkeypatch):
+    table = lake.table(BRONZE)
+    draft = table.draft
+
+    def overtaken(*arguments, **options):
+        staged = draft(*arguments, **options)
+        repairs.withdraw_files(lake, lake.read(BRONZE))
+        return staged
+
+    monkeypatch.setattr(table, "draft", overtaken)
     with pytest.raises(ConcurrentWrite):
-        compaction.compact(as_first_seen)
+        compaction.compact(table)
     assert lake.read(BRONZE).isEmpty()
 
 

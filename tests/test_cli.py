@@ -48,8 +48,10 @@ def test_a_feed_reaches_gold_and_every_message_is_accounted_for(lake, command, t
     places = [lake.read(BRONZE), INVALID_JSON.read(lake), SCHEMA_ERRORS.read(lake)]
     assert [rows.count() for rows in places] == [2, 1, 1]
 
-    for upkeep in ("compact", "replay", "withdraw", "recover", "update", "retired", "status"):
+    for upkeep in "compact replay withdraw recover archive changes update leftovers status".split():
         command(upkeep)
+    command("recall", "--as-of", "2999-01-01", "--output", tmp_path / "recalled")
+    assert lake.spark.read.parquet(str(tmp_path / "recalled")).first().total_revenue == 20.0
     command("stream", "ride-state")
     command("sql", f"SELECT fare * 2 FROM {lake.namespace_prefix}silver.rides")
     assert revenue(lake) == values_of(lake.read(RIDE_STATE), "fare") == [20.0]

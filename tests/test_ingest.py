@@ -13,7 +13,7 @@ import pytest
 
 from rideflow.plans import queries
 from rideflow.plans.batch_cuts import batch_cuts
-from rideflow.plans.ingest import ingest
+from rideflow.plans.ingest import flatten, ingest, normalize
 from rideflow.sources.dead_letters import INVALID_JSON
 from rideflow.sources.feed import watch_feed
 from rideflow.sources.landed_files import read_landed_folder
@@ -61,6 +61,13 @@ def test_a_landed_payload_is_the_message_with_defaults_and_sorted_keys(spark, da
     assert len(set(new_ids)) == len(new_ids) > 0
 
 
+def test_numbers_are_landed_as_they_were_sent(spark):
+    sent = '{"z": [1e400, -0.10], "event_id": 17.0, "event_ts": "a\\"1\\\\", "n": {"1": %s}}'
+    landed = '{"event_id":17.0,"event_ts":"a\\"1\\\\","n":{"1":%s},"z":[1e400,-0.10]}'
+    rows = flatten(normalize(frame(spark, "feed_messages", messages([sent % ("9" * 43)]))))
+    assert values_of(rows, "event_id", "raw_payload") == [("17.0", landed % ("9" * 43))]
+
+
 def test_files_are_flushed_by_size_and_never_empty(spark, lake, tmp_path):
     write_file(tmp_path / "feed/1.parquet", "feed_messages", messages(['{"fare": "x"}'] * 25))
     ingest(lake, watch_feed(spark, str(tmp_path / "feed")), events_per_file=10)
@@ -76,7 +83,7 @@ def test_files_are_flushed_by_size_and_never_empty(spark, lake, tmp_path):
 
 @pytest.mark.parametrize(
     "stop",
-    [("_staging/pending", "create_text"), ("pending/events_", "move"), ("failed_date=", "move")],
+    [("_staging/pending",), ("pending/events_", "move"), ("invalid_json/1",), ("invalid_json/2",)],
 )
 def test_a_restart_neither_loses_nor_repeats_and_keeps_landed_ids(spark, lake, tmp_path, stop):
     write_file(tmp_path / "feed/1.parquet", "feed_messages", messages(["{}", "{", "{}"]))

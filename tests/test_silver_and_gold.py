@@ -1,16 +1,20 @@
 """Full rebuilds, increments and merges, including what happens when they are stopped."""
 
+import re
+
 import pytest
 
 from rideflow.datasets import read_table
 from rideflow.plans import driver_history, gold, incremental, merges, repairs, silver
 from rideflow.plans.bronze import BRONZE, load_time
-from rideflow.sources.tables import TableNotFound
+from rideflow.sources.tables import Table, TableNotFound
 from tests.support import (
     assert_same_rows,
     at,
     bronze_row,
+    data_files,
     event,
+    final_plan,
     frame,
     rows_of,
     stopped_at,
@@ -42,7 +46,7 @@ def assert_equals_full_rebuild(lake):
 
 
 def files_of(lake, spec, day: str) -> list[str]:
-    files = lake.table(spec).read([day]).inputFiles()
+    files = [str(file) for file in data_files(lake.table(spec)) if day in file.parent.name]
     assert files
     return files
 
@@ -75,9 +79,9 @@ def test_every_table_equals_a_full_rebuild_after_each_increment(spark, lake, awk
         append(lake, part)
         incremental.catch_up(lake)
         assert_equals_full_rebuild(lake)
-    versions = [table.version for table in lake.tables()]
+    versions = [table.steps for table in lake.tables()]
     incremental.catch_up(lake)
-    assert [table.version for table in lake.tables()] == versions
+    assert [table.steps for table in lake.tables()] == versions
 
 
 def test_an_increment_survives_a_stop_before_each_write_and_new_rows_meanwhile(lake, log):
@@ -98,6 +102,25 @@ def test_an_increment_survives_a_stop_before_each_write_and_new_rows_meanwhile(l
     assert files_of(lake, silver.RIDE_EVENTS.spec, "2025-03-12") == untouched
 
 
+def test_an_increment_reads_only_days_that_gained_rows_or_hold_old_copies(lake, log, monkeypatch):
+    load(lake, log(*(event("payment_completed", f"p{day}", at(days=day)) for day in range(4))))
+    incremental.catch_up(lake)
+    applied = lake.table(BRONZE).loaded_until()
+    load(lake, log(event("payment_completed", "p1", at(days=6))))
+    arrivals = lake.table(BRONZE).read_loaded(applied, lake.table(BRONZE).loaded_until())
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025-03-09", final_plan(arrivals))
+
+    searched, search = [], Table.days_holding
+
+    def noted(table, keys, among=None):
+        searched.append((table.spec.name, among))
+        return search(table, keys, among)
+
+    monkeypatch.setattr(Table, "days_holding", noted)
+    incremental.catch_up(lake)
+    assert searched == [("payments", {"2025-03-04"})]
+
+
 def test_a_full_rebuild_between_increments_repeats_no_row(lake, log):
     load(lake, log(event("new_rider", "a")))
     incremental.catch_up(lake)

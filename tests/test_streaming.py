@@ -1,19 +1,25 @@
 """A stream's result depends neither on order and batch cuts nor on being stopped."""
 
+import json
 import os
 import random
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rideflow.datasets import stream_table
 from rideflow.plain_sql import statement
-from rideflow.plans import compaction
+from rideflow.plans import bronze, compaction
 from rideflow.plans.bronze import BRONZE
+from rideflow.plans.file_ledger import LEDGER
 from rideflow.sources.dead_letters import SCHEMA_ERRORS
 from rideflow.sources.file_streams import watch_parquet
+from rideflow.sources.landed_files import watch_landed_folder
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.streaming import alerts, corrections, loading, monitors, sessions
+from rideflow.streaming.following import follow_bronze
 from rideflow.streaming.runner import run_stream
 from tests.support import (
     assert_same_rows,
@@ -22,8 +28,9 @@ from tests.support import (
     event,
     final_plan,
     frame,
-    local,
+    landed_rows,
     sql_rows,
+    stopped_inside,
     stream_stopped_at,
     table_rows,
     values_of,
@@ -73,7 +80,7 @@ def test_an_alert_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_start(spa
     def alerts_after(payload: dict, minutes: float) -> list:
         row = bronze_row(payload, ingested_at=at(minutes=minutes))
         lake.table(BRONZE).append(frame(spark, "bronze_events", [row]))
-        alerts.watch_stalled_rides(lake, lake.table(BRONZE).watch_appends())
+        follow_bronze(lake, alerts.watch_stalled_rides)
         return values_of(lake.read(alerts.STALLED_RIDES), "stage")
 
     assert alerts_after(event("ride_requested", "request"), 30) == []
@@ -81,21 +88,45 @@ def test_an_alert_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_start(spa
     assert alerts_after(event("ride_started", "start"), 5) == []
 
 
-def test_compacting_bronze_does_not_feed_its_rows_to_a_stream_again(spark, lake):
-    for _ in range(2):
-        lake.table(BRONZE).append(frame(spark, "bronze_events", [bronze_row(event("new_rider"))]))
+def load(lake, source_file: str, *events: dict) -> None:
+    bronze.load(lake, frame(lake.spark, LANDED, landed_rows(source_file, *events)))
+
+
+def streamed_copies(lake) -> list:
+    follow_bronze(lake, corrections.keep_latest_events)
+    return values_of(lake.read(corrections.LATEST_EVENTS), "event_id", "copies")
+
+
+def test_compacting_bronze_neither_repeats_rows_in_a_stream_nor_hides_them(lake):
+    load(lake, "read before", event("new_rider"))
+    assert streamed_copies(lake) == [("e1", 1)]
+    load(lake, "not read yet", event("new_rider"))
     compaction.compact(lake.table(BRONZE))
-    corrections.keep_latest_events(lake, lake.table(BRONZE).watch_appends())
-    assert values_of(lake.read(corrections.LATEST_EVENTS), "copies") == [2]
+    with stream_stopped_at("live/latest_events/"):
+        streamed_copies(lake)
+    assert streamed_copies(lake) == [("e1", 2)]
+
 
+def test_a_stopped_and_repeated_append_is_streamed_once_and_only_when_finished(lake):
+    load(lake, "first", event("new_rider", "written"))
+    with stopped_inside("events_valid", "append", 1):
+        load(lake, "second", event("new_rider", "under way"))
+    assert streamed_copies(lake) == [("written", 1)]
+    load(lake, "second", event("new_rider", "under way"))
+    assert streamed_copies(lake) == [("under way", 1), ("written", 1)]
 
-def test_a_stream_does_not_see_a_write_that_is_under_way(spark, lake):
-    table = lake.table(BRONZE)
-    table.append(frame(spark, "bronze_events", [bronze_row(event("new_rider", "written"))]))
-    unfinished = "write_id=append-1/_temporary/0/task_1/event_date=2025-03-03/part-1.parquet"
-    write_file(local(table.path) / unfinished, "event_id string", [{"event_id": "under way"}])
-    corrections.keep_latest_events(lake, table.watch_appends())
-    assert values_of(lake.read(corrections.LATEST_EVENTS), "event_id") == ["written"]
+
+def test_inferred_and_unknown_columns_load_and_a_broken_file_fails_alone(spark, lake, tmp_path):
+    folder, rider = tmp_path / "in", event("new_rider", 17, phone=5550100, rating=None, tier="gold")
+    folder.mkdir()
+    (folder / "broken.parquet").write_text("corrupted on purpose")
+    pq.write_table(pa.Table.from_pylist([rider]), folder / "inferred.parquet")
+    for _ in range(2):
+        loading.load_bronze(lake, watch_landed_folder(spark, str(folder), files_per_batch=1))
+    (payload,) = values_of(lake.read(BRONZE), "raw_payload")
+    assert json.loads(payload) | {"rating": None} == rider
+    assert values_of(lake.read(LEDGER), "source_file", "status") == [("broken.parquet", "failed")]
+    assert not SCHEMA_ERRORS.exists(lake)
 
 
 def test_the_batches_of_a_stateful_stream_are_written_with_adaptive_execution(spark, lake, awkward):

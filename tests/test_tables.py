@@ -1,18 +1,20 @@
 """Publishing, idempotence and catalog registration of warehouse tables."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
-from rideflow import Lake
+from rideflow import CatalogSettings, Lake
 from rideflow.operators.joins import KeySet
 from rideflow.plans.compaction import compact
+from rideflow.sources.catalog import NamespaceNotFound, catalog_table
 from rideflow.sources.journal import Batch, ConcurrentWrite
 from rideflow.sources.tables import TableNotFound, TableSpec
 from rideflow.sources.upserts import upsert
-from tests.support import frame, local, stopped_at, values_of
+from tests.support import data_files, frame, local, stopped_at, stopped_inside, values_of
 
-PLAIN = TableSpec("silver", "things", "day", whole_days=True)
+PLAIN = TableSpec("silver", "things", "day")
 LOG = TableSpec("bronze", "things", "day")
 
 
@@ -26,9 +28,11 @@ def things(spark):
 
 
 def content(lake, spec) -> dict:
-    """The table's rows, which its files and its catalog entry must agree on."""
+    """The table's rows, which its folder and its catalog entry must agree on."""
     table = lake.table(spec)
     rows = values_of(table.read(), "key", "day")
+    by_path = lake.spark.read.load(table.path, lake.catalog.table_format, "key string, day date")
+    assert rows == values_of(by_path, "key", "day")
     assert rows == values_of(lake.spark.table(table.name), "key", "day")
     assert len(rows) == len(dict(rows))
     return {key: day and day.day for key, day in rows}
@@ -62,7 +66,7 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(lake, things):
     failing = things(b=1, c=2).selectExpr(failing_key, "day")
     with pytest.raises(Exception, match="no disk"):
         lake.table(PLAIN).replace(failing)
-    with stopped_at("_versions/2.json"):
+    with stopped_at("silver/things"):
         lake.table(PLAIN).replace(things(b=1))
     assert content(lake, PLAIN) == {"a": 1}
 
@@ -77,11 +81,11 @@ def test_a_batch_is_taken_once(lake, things):
 def test_upsert_rewrites_only_the_days_that_change(lake, things):
     table = lake.table(LOG)
     table.replace(things(stays=1, moves=2, leaves=3, neighbour=3, undated=None))
-    untouched = table.read(["2025-03-01"]).inputFiles()
+    untouched = data_files(table)[0]
     upsert(table, things(moves=4, new=None), KeySet(things(moves=1, new=1, leaves=1), "key"))
     expected = {"stays": 1, "moves": 4, "neighbour": 3, "undated": None, "new": None}
     assert content(lake, LOG) == expected
-    assert table.read(["2025-03-01"]).inputFiles() == untouched
+    assert list(untouched.parent.glob("part-*")) == [untouched]
     assert "2025-03-02" not in table.days()
 
 
@@ -92,14 +96,30 @@ def test_a_null_key_is_upserted_like_any_other(lake, things):
     assert content(lake, LOG) == {None: 2}
 
 
-def test_earlier_versions_stay_readable_and_are_listed_as_retired(lake, things):
+def test_replaced_and_staged_files_are_freed(lake, things):
     table = lake.table(PLAIN)
-    table.replace(things(a=1))
-    snapshot = table.read()
-    table.replace(things(b=1))
-    assert values_of(snapshot, "key") == ["a"]
-    (retired,) = table.retired_folders()
-    assert values_of(lake.spark.read.parquet(retired), "key") == ["a"]
+    table.replace(things(a=1, b=2))
+    table.replace(things(c=1))
+    assert list(local(lake.root).rglob("part-*")) == data_files(table)
+    assert len(data_files(table)) == 1
+
+
+@pytest.mark.parametrize("rows_written", [0, 1, 3])
+def test_an_append_that_was_stopped_half_way_is_finished_once(lake, things, rows_written):
+    lake.table(LOG).append(things(a=1))
+    with stopped_inside("things", "append", rows_written):
+        lake.table(LOG).append(things(b=1, c=1, d=2), Batch("stream", 0))
+    lake.table(LOG).append(things(b=1, c=1, d=2), Batch("stream", 0))
+    assert content(lake, LOG) == {"a": 1, "b": 1, "c": 1, "d": 2}
+    assert len(lake.table(LOG).leftovers()) == 1
+
+
+def test_an_overwrite_that_was_stopped_half_way_loses_no_row(lake, things):
+    lake.table(LOG).replace(things(a=1, b=1, c=1, gone=2, apart=3))
+    with stopped_inside("things", "overwrite", 1):
+        upsert(lake.table(LOG), things(), KeySet(things(c=1, gone=2), "key"))
+    assert values_of(lake.read(LOG), "key") == ["a", "apart", "b"]
+    assert content(lake, LOG) == {"a": 1, "b": 1, "apart": 3}
 
 
 def test_the_slower_of_two_writers_is_refused(lake, things):
@@ -143,10 +163,53 @@ def test_undated_rows_are_compacted_like_any_day(lake, things):
     assert content(lake, LOG) == {"a": None, "b": None}
 
 
-def test_upserts_fold_a_day_together_before_it_has_too_many_folders(lake, things, monkeypatch):
-    monkeypatch.setattr("rideflow.sources.upserts.FOLDERS_PER_DAY", 2)
-    for key in "abc":
-        rows = things(**{key: 1})
-        upsert(lake.table(LOG), rows, KeySet(rows, "key"))
-    assert lake.table(LOG).folders.days() == {"2025-03-01": 1}
-    assert content(lake, LOG) == {"a": 1, "b": 1, "c": 1}
+def test_an_upsert_leaves_a_crowded_day_alone_and_only_adds_to_one_that_gains(lake, things):
+    table = lake.table(LOG)
+    crowd = things(**{f"key{n}": 1 for n in range(2000)})
+    table.draft(crowd).publish(arrange=lambda rows: rows.repartition(120))
+    table.append(things(a=2))
+    before = data_files(table)
+    upsert(table, things(b=2), KeySet(things(b=2), "key"))
+    assert len(before) > 100
+    assert len(set(data_files(table)) ^ set(before)) == 1
+
+
+def test_format_and_namespaces_are_settings(spark, things, tmp_path):
+    settings = CatalogSettings(table_format="orc", namespaces={"silver": "cleaned"})
+    lake = Lake(spark, str(tmp_path), catalog=settings)
+    lake.table(PLAIN).replace(things(a=1))
+    (table,) = lake.tables()
+    assert (table.name, table.spec.layer) == ("spark_catalog.cleaned.things", "silver")
+    assert list(tmp_path.glob("warehouse/cleaned/things/day=2025-03-01/*.orc"))
+    assert content(lake, PLAIN) == {"a": 1}
+
+
+def test_an_absent_namespace_fails_clearly_if_it_may_not_be_created(spark, things, tmp_path):
+    settings = CatalogSettings(namespaces={"silver": "governed"}, create_namespaces=False)
+    lake = Lake(spark, str(tmp_path), catalog=settings)
+    with pytest.raises(NamespaceNotFound, match="spark_catalog.governed"):
+        lake.table(PLAIN).replace(things(a=1))
+    spark.sql("CREATE NAMESPACE governed")
+    lake.table(PLAIN).replace(things(b=1))
+    assert content(lake, PLAIN) == {"b": 1}
+
+
+def test_a_format_with_transactions_gets_each_change_as_one_commit(spark, lake, things):
+    lake.table(PLAIN).replace(things(a=1))
+    table, rows = lake.table(PLAIN), things(a=1, b=2, c=None)
+    entry = catalog_table(spark, CatalogSettings("other", "iceberg"), table.name, table.path, "day")
+    with mock.patch.object(type(rows), "writeTo") as write_to:
+        entry.append(rows)
+        entry.overwrite(rows, {"2025-03-01"}, {None})
+    write_to.assert_called_with(table.name)
+    write_to().append.assert_called_once()
+    (condition,) = write_to().overwrite.call_args.args
+    assert values_of(rows.where(condition), "key") == ["a", "c"]
+
+
+def test_a_table_may_have_no_partitions_and_gain_columns(lake, things):
+    spec = TableSpec("silver", "flat", None)
+    lake.table(spec).replace(things(a=1))
+    lake.table(spec).replace(things(b=2))
+    lake.table(spec).append(things(c=3).selectExpr("*", "7 AS extra"))
+    assert values_of(lake.read(spec), "key", "extra") == [("b", None), ("c", 7)]
