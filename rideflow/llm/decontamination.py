@@ -89,12 +89,11 @@ def contamination(
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows of each item, with the number of words that they cover together.
 
-    A copy in one case shows no names, so every item is also entered in lower case.
+    A copy in one case shows no names, so an item also has the windows of its text in lower case.
     """
     spellings = F.array_distinct(F.array(readable_text(), F.lower(readable_text())))
-    items = benchmark.select("item_id", F.explode(spellings).alias("text")).select(
-        F.struct("item_id", F.xxhash64("text").alias("spelling")).alias("item"), "text"
-    )
+    item = F.struct("item_id", F.xxhash64(readable_text()).alias("text_hash"))
+    items = benchmark.select(item.alias("item"), F.explode(spellings).alias("text"))
     first = F.struct(
         F.col("start").alias("item_start"), F.col("words").alias("item_words"), "slots"
     )
