@@ -10,15 +10,19 @@ further columns pass through whatever they are called, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rideflow.llm import queries as production
 from rideflow.llm.corpus import read_corpus
 from rideflow.llm.decontamination import benchmark_leaks
+from rideflow.llm.sharding import write_shards
 from rideflow.llm.simhash import near_duplicate_groups
 from rideflow.llm.toxicity import toxicity_scores
 from rideflow.operators.joins import KeySet
+from rideflow.session import start_session
 from rideflow.sources.scratch import LoopState, stored
 
 
@@ -75,6 +79,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Write a dataset's documents as a sharded training mix.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(start_session("corpus pipeline"), options.data), options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each ``row`` as a struct, where its columns cannot clash with those of a stage."""
     return docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
@@ -89,3 +101,7 @@ def _with_rows(plan: DataFrame, docs: DataFrame) -> DataFrame:
     key = F.struct("doc_id").alias("key")
     rows = _wrapped(docs).select(key, "row").dropDuplicates(["key"])
     return plan.select("*", key).join(rows, "key")
+
+
+if __name__ == "__main__":
+    main()
