@@ -89,9 +89,9 @@ def _next_increment(
     bronze: Table, up_to: int | None, applied: Increment | None, number: int
 ) -> Increment | None:
     """What there is to apply, found without reading a row; None if there is nothing."""
-    latest, revision = bronze.loaded_until(), bronze.progress.revision
-    if latest is None:
+    if (latest := bronze.loaded_until()) is None:
         return None
+    revision = bronze.progress.rewrites + bronze.progress.backdated_appends
     latest = latest if up_to is None else min(latest, up_to)
     if applied is None or applied.revision != revision:
         # If rows that were applied have changed, older copies of any event may count again.

@@ -57,8 +57,9 @@ class Progress:
     # The days that the last write put rows on, and the greatest load time so far in microseconds.
     days: list[Day] = field(default_factory=list)
     loaded_until: int | None = None
-    # Counts the changes that a job which follows the load times would miss.
-    revision: int = 0
+    # The changes that a job which follows the load times would miss.
+    rewrites: int = 0
+    backdated_appends: int = 0
 
 
 @dataclass(frozen=True)
@@ -215,14 +216,15 @@ class Table(DatedRows):
         days = [day or None for day in sorted(days)]
 
         before = self.progress.loaded_until
-        is_backdated = first is not None and before is not None and first <= before
+        is_backdated = not replacing and None not in (first, before) and first <= before
         outcome = replace(
             self.progress,
             partition_by=self.entry.partition_by,
             table_format=self.entry.settings.table_format,
             days=days,
             loaded_until=max((time for time in (before, last) if time is not None), default=None),
-            revision=self.progress.revision + (not is_upkeep and (is_backdated or bool(replacing))),
+            rewrites=self.progress.rewrites + (bool(replacing) and not is_upkeep),
+            backdated_appends=self.progress.backdated_appends + is_backdated,
         )
         write = Write(f"{folder.path}/rows", _schema_of(rows), days, list(replacing))
         return Draft(self, folder, write, outcome)

@@ -20,7 +20,9 @@ from rideflow.sources.schemas import SCHEMAS
 from rideflow.sources.tables import TableSpec
 from rideflow.streaming.runner import Continuously
 
-_WRITER = "bronze"
+
+class BackdatedRows(RuntimeError):
+    """Bronze has gained rows with old load times, which cannot be told from those handed over."""
 
 
 def follow_bronze(
@@ -40,7 +42,6 @@ def _hand_over(
     lake: Lake, job: Callable[[Lake, DataFrame], None], files_per_batch: int | None
 ) -> None:
     inbox = lake.table(TableSpec("ops", f"inbox_{job.__name__}", None), CatalogSettings())
-    taken = inbox.progress.batches.get(_WRITER)
 
     def drain() -> None:
         job(lake, watch_parquet(lake.spark, inbox.path, SCHEMAS["bronze_events"], files_per_batch))
@@ -49,6 +50,10 @@ def _hand_over(
     if inbox.progress.days:
         drain()
     bronze = lake.view(BRONZE).require()
-    if (latest := bronze.loaded_until()) != taken:
-        inbox.draft(bronze.read_loaded(taken, latest)).publish(Batch(_WRITER, latest))
+    writer = f"bronze-{bronze.progress.backdated_appends}"
+    if inbox.progress.batches.keys() - {writer}:
+        raise BackdatedRows(f"{job.__name__} would miss rows of {bronze.name}; start it afresh")
+    taken, latest = inbox.progress.batches.get(writer), bronze.loaded_until()
+    if latest != taken:
+        inbox.draft(bronze.read_loaded(taken, latest)).publish(Batch(writer, latest))
         drain()

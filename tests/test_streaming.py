@@ -19,7 +19,7 @@ from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.landed_files import watch_landed_folder
 from rideflow.sources.schemas import SCHEMAS
 from rideflow.streaming import alerts, corrections, loading, monitors, sessions
-from rideflow.streaming.following import follow_bronze
+from rideflow.streaming.following import BackdatedRows, follow_bronze
 from rideflow.streaming.runner import run_stream
 from tests.support import (
     assert_same_rows,
@@ -76,11 +76,11 @@ def test_shuffled_batches_and_a_stop_give_the_batch_result(spark, lake, awkward,
         assert lake.read(BRONZE).count() + SCHEMA_ERRORS.read(lake).count() == len(rows)
 
 
-def test_an_alert_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_start(spark, lake):
+def test_an_alert_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_start(spark, lake, tmp_path):
     def alerts_after(payload: dict, minutes: float) -> list:
         row = bronze_row(payload, ingested_at=at(minutes=minutes))
-        lake.table(BRONZE).append(frame(spark, "bronze_events", [row]))
-        follow_bronze(lake, alerts.watch_stalled_rides)
+        write_file(tmp_path / f"in/{minutes}.parquet", EVENTS, [row])
+        alerts.watch_stalled_rides(lake, watch_parquet(spark, f"{tmp_path}/in", SCHEMAS[EVENTS]))
         return values_of(lake.read(alerts.STALLED_RIDES), "stage")
 
     assert alerts_after(event("ride_requested", "request"), 30) == []
@@ -116,6 +116,14 @@ def test_a_stopped_and_repeated_append_is_streamed_once_and_only_when_finished(l
     assert streamed_copies(lake) == [("under way", 1), ("written", 1)]
 
 
+def test_rows_slipped_in_behind_a_stream_stop_it_rather_than_go_missing(spark, lake):
+    load(lake, "first", event("new_rider"))
+    streamed_copies(lake)
+    lake.table(BRONZE).append(frame(spark, EVENTS, [bronze_row(event("new_rider", "old"))]))
+    with pytest.raises(BackdatedRows):
+        streamed_copies(lake)
+
+
 def test_inferred_and_unknown_columns_load_and_a_broken_file_fails_alone(spark, lake, tmp_path):
     folder, rider = tmp_path / "in", event("new_rider", 17, phone=5550100, rating=None, tier="gold")
     folder.mkdir()
