@@ -25,12 +25,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table in its declared schema, with NaN and infinities read as null."""
+def read_table(spark: SparkSession, data_dir: str, table: str, where: str = "true") -> DataFrame:
+    """The table in its declared schema, with NaN and infinities read as null.
+
+    That keeps later filters on doubles from reaching the scan. One given as ``where`` does.
+    """
     files, path = FileSystem(configure(spark), data_dir), table_path(data_dir, table)
     if not files.exists(path) and files.exists(f"{data_dir}/{WAREHOUSE}"):
-        return conformed(_from_lakehouse(Lake(spark, data_dir), table), SCHEMAS[table])
-    return finite_doubles(spark.read.schema(SCHEMAS[table]).parquet(path))
+        return conformed(_from_lakehouse(Lake(spark, data_dir), table), SCHEMAS[table]).where(where)
+    return finite_doubles(spark.read.schema(SCHEMAS[table]).parquet(path).where(where))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -17,7 +17,7 @@ HOLDOUT_START = date(2025, 2, 17)
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's effective base fare and rate per kilometre."""
-    return planning.tariffs(read_table(spark, data_dir, "rides"))
+    return planning.tariffs(read_table(spark, data_dir, "rides", "fare > 0 AND distance_km > 0"))
 
 
 def trip_duration_model(
