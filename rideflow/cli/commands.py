@@ -31,7 +31,7 @@ from rideflow.plans.ingest import ingest as land_feed
 from rideflow.queries import named_queries
 from rideflow.session import start_session
 from rideflow.sources.catalog import CatalogSettings
-from rideflow.sources.dead_letters import SCHEMA_ERRORS
+from rideflow.sources.dead_letters import QUARANTINES, SCHEMA_ERRORS
 from rideflow.sources.feed import watch_feed
 from rideflow.sources.file_streams import watch_parquet
 from rideflow.sources.lake import Lake, drop_temporary_namespaces
@@ -191,7 +191,8 @@ def status(options: Options) -> None:
 
 def leftovers(options: Options) -> None:
     """List the staged rows that stopped jobs left behind, for a cleaning job."""
-    for table in _lake(options).tables():
+    lake = _lake(options)
+    for table in (*lake.tables(), *(quarantine.view(lake) for quarantine in QUARANTINES)):
         for folder in table.leftovers():
             print(folder)
 

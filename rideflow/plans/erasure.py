@@ -16,9 +16,10 @@ from rideflow.operators.joins import KeySet
 from rideflow.operators.payloads import is_object, read_fields, sent
 from rideflow.plans.ride_fold import PLACES
 from rideflow.session import side_by_side
-from rideflow.sources.dead_letters import INVALID_JSON, SCHEMA_ERRORS
+from rideflow.sources.dead_letters import QUARANTINES
 from rideflow.sources.lake import Lake
 from rideflow.sources.tables import Table
+from rideflow.streaming.following import INBOX_PREFIX
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +40,11 @@ def erase_riders(lake: Lake, requests: DataFrame) -> None:
 
     Landed files are not touched, nor is what killed jobs have left staged; that is logged.
     """
-    quarantines = (quarantine.table(lake) for quarantine in (SCHEMA_ERRORS, INVALID_JSON))
+    quarantines = (quarantine.view(lake) for quarantine in QUARANTINES)
     tables = [table.recovered() for table in (*lake.tables(), *quarantines) if table.exists()]
+    for table in tables:
+        if table.spec.name.startswith(INBOX_PREFIX) and table.progress.days:
+            raise RuntimeError(f"a stream has yet to read {table.name}; let it finish first")
     tables = [table for table in tables if {*_IDS, *_TEXT_COLUMNS} & {*table.read().columns}]
     requested = requests.where(~is_missing(F.col("rider_id")))
     riders = KeySet(requested, "rider_id")

@@ -32,11 +32,14 @@ class Quarantine:
 
     def table(self, lake: Lake) -> Table:
         """The folder as a table, for the job that writes it."""
+        return self.view(lake).recovered()
+
+    def view(self, lake: Lake) -> Table:
         spec = TableSpec("dlq", self.name, self.day_column)
         json = CatalogSettings(table_format="json", options={"timestampFormat": _TIMESTAMP_FORMAT})
         name = f"{json.catalog}.{lake.namespace_prefix}{spec.layer}.{self.name}"
         progress = f"{lake.dead_letters}/{WRITES}/{self.name}"
-        return Table(lake.spark, spec, json, name, self.path(lake), progress).recovered()
+        return Table(lake.spark, spec, json, name, self.path(lake), progress)
 
     def append(self, lake: Lake, letters: DataFrame, batch: Batch | None = None) -> None:
         """Add letters. Without any, not even the folder is made."""
@@ -80,3 +83,5 @@ SCHEMA_ERRORS = Quarantine(
         "landed_date": "date",
     },
 )
+
+QUARANTINES = (INVALID_JSON, SCHEMA_ERRORS)

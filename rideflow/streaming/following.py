@@ -20,6 +20,8 @@ from rideflow.sources.schemas import SCHEMAS
 from rideflow.sources.tables import TableSpec
 from rideflow.streaming.runner import Continuously
 
+INBOX_PREFIX = "inbox_"
+
 
 class BackdatedRows(RuntimeError):
     """Bronze has gained rows with old load times, which cannot be told from those handed over."""
@@ -41,7 +43,7 @@ def follow_bronze(
 def _hand_over(
     lake: Lake, job: Callable[[Lake, DataFrame], None], files_per_batch: int | None
 ) -> None:
-    inbox = lake.table(TableSpec("ops", f"inbox_{job.__name__}", None), CatalogSettings())
+    inbox = lake.table(TableSpec("ops", INBOX_PREFIX + job.__name__, None), CatalogSettings())
 
     def drain() -> None:
         job(lake, watch_parquet(lake.spark, inbox.path, SCHEMAS["bronze_events"], files_per_batch))
