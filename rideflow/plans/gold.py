@@ -33,6 +33,8 @@ class Mart:
     # The measures that give the mart's number of items and its money total.
     item_count: str
     amount: str
+    # Whether business_date is the silver table's second date, and not the one it is partitioned by.
+    by_second_date: bool = True
 
     @property
     def spec(self) -> TableSpec:
@@ -50,7 +52,7 @@ class Mart:
         return distinct_days(self.dated(source), F.col("business_date"))
 
     def refresh(
-        self, lake: Lake, source: DataFrame, changed: DataFrame, batch: Batch | None = None
+        self, lake: Lake, source: Draft, changed: DataFrame, batch: Batch | None = None
     ) -> set[Day]:
         """Compute again the days that changed rows count in, and return those days.
 
@@ -58,9 +60,14 @@ class Mart:
         day. The files of all other days are left alone.
         """
         days = self.days_of(changed)
-        lake.table(self.spec).replace_days(self.build(source, days), days, batch)
+        lake.table(self.spec).replace_days(self.build_days(source, days), days, batch)
         return days
 
+    def build_days(self, source: Draft, days: Collection[Day]) -> DataFrame:
+        """The mart's rows for some days, from just the silver partitions that count in them."""
+        partitions = source.days_with_second_dates(days) if self.by_second_date else None
+        return self.build(finite_doubles(source.read(partitions)), days)
+
 
 def _rides_by_first_day(rides: DataFrame) -> DataFrame:
     # The stored table is partitioned by this date, so a refresh reads only its own days.
@@ -109,6 +116,7 @@ DAILY_RIDE_KPIS = Mart(
     key=None,
     item_count="total_rides_requested",
     amount="total_revenue",
+    by_second_date=False,
 )
 DRIVER_PERFORMANCE_DAILY = Mart(
     name="driver_performance_daily",
@@ -162,8 +170,7 @@ def refresh_stored_marts(
 ) -> dict[Mart, set[Day]]:
     """Refresh the marts of a silver table for a change that is about to be published to it."""
     marts = [m for m in MARTS if m.source == source.table.spec and lake.has(m.spec)]
-    rows = finite_doubles(source.read()) if marts else None
-    refreshes = [partial(mart.refresh, lake, rows, changed, batch) for mart in marts]
+    refreshes = [partial(mart.refresh, lake, source, changed, batch) for mart in marts]
     return dict(zip(marts, side_by_side(lake.spark, refreshes), strict=True))
 
 

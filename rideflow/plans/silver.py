@@ -20,7 +20,7 @@ from rideflow.event_schema import (
 )
 from rideflow.functions.choices import translated
 from rideflow.functions.json_values import as_number, as_timestamp
-from rideflow.functions.ride_terms import ride_date
+from rideflow.functions.ride_terms import completion_date, ride_date
 from rideflow.functions.times import month_start
 from rideflow.operators.frames import no_rows, union_all
 from rideflow.operators.payloads import read_fields, sent, typed
@@ -121,14 +121,15 @@ RIDE_EVENTS = _activity(
     "fare",
     "message_id",
 )
-PAYMENTS = _activity(
-    "payments", "payment_id", "ride_id", "rider_id", "amount", "payment_method", "event_ts"
+PAYMENTS = EventLog(
+    TableSpec("silver", "payments", "event_date", second_date=partial(F.to_date, "event_ts")),
+    ("payment_id", "ride_id", "rider_id", "amount", "payment_method", "event_ts", "event_date"),
 )
 FARE_CHANGES = _activity("fare_changes", "service_id", "old_fare", "new_fare", "event_ts")
 
 EVENT_LOGS = (RIDE_EVENTS, PAYMENTS, VEHICLES, SERVICES, DRIVERS, RIDERS, FARE_CHANGES)
 
-RIDES = TableSpec("silver", "rides", "business_date", ride_date)
+RIDES = TableSpec("silver", "rides", "business_date", ride_date, second_date=completion_date)
 
 TABLES = (RIDES, *(log.spec for log in EVENT_LOGS))
 

@@ -42,6 +42,8 @@ class TableSpec:
     partition_value: Callable[[], Column] | None = None
     # The timestamp that grows with every append, in a log that other jobs follow.
     loaded_at: str | None = None
+    # A second date that rows are looked up by, such as the one that a mart reports them under.
+    second_date: Callable[[], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,8 @@ class Progress:
     # The changes that a job which follows the load times would miss.
     rewrites: int = 0
     backdated_appends: int = 0
+    # The second dates on each day for which they are known. Here null is the empty text.
+    second_dates: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -165,7 +169,7 @@ class Table(DatedRows):
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows, even if there are none."""
-        if self.exists():
+        if self.steps or self.exists() and not self.read().isEmpty():
             raise FileExistsError(f"table {self.name} already exists at {self.path}")
         self.draft(rows).publish()
 
@@ -204,16 +208,21 @@ class Table(DatedRows):
         """
         if self.spec.partition_value and (day := self.entry.partition_by):
             rows = rows.drop(day).withColumn(day, self.spec.partition_value())
+        if self.exists():
+            # A value that does not fit has to fail now, and not once the write has begun.
+            differing = set(self.read().dtypes) - set(rows.dtypes)
+            casts = {name: F.col(name).cast(to) for name, to in differing if name in rows.columns}
+            rows = rows.withColumns(casts) if casts else rows
         load_time = F.unix_micros(F.expr(self.spec.loaded_at or "NULL").cast("timestamp"))
-        days = F.collect_set(F.coalesce(self.entry.day().cast("string"), F.lit("")))
+        dates = (self.entry.day(), (self.spec.second_date or self.entry.day)())
+        dates = F.array(*(F.coalesce(date.cast("string"), F.lit("")) for date in dates))
         found = Observation()
+        rows = rows.observe(found, F.collect_set(dates), F.min(load_time), F.max(load_time))
         with FileSystem(self.spark, self._folder).new_folder(self._folder, "staged-") as folder:
             folder.discard_at_exit()
-            rows.observe(found, days, F.min(load_time), F.max(load_time)).write.parquet(
-                f"{folder.path}/rows"
-            )
-        days, first, last = found.get.values()
-        days = [day or None for day in sorted(days)]
+            rows.write.parquet(f"{folder.path}/rows")
+        dates, first, last = found.get.values()
+        days = [day or None for day in sorted({day for day, _ in dates})]
 
         before = self.progress.loaded_until
         is_backdated = not replacing and None not in (first, before) and first <= before
@@ -226,6 +235,8 @@ class Table(DatedRows):
             rewrites=self.progress.rewrites + (bool(replacing) and not is_upkeep),
             backdated_appends=self.progress.backdated_appends + is_backdated,
         )
+        if not is_upkeep:
+            outcome = replace(outcome, second_dates=self._second_dates_after(dates, replacing))
         write = Write(f"{folder.path}/rows", _schema_of(rows), days, list(replacing))
         return Draft(self, folder, write, outcome)
 
@@ -253,11 +264,24 @@ class Table(DatedRows):
         found = FileSystem(self.spark, self._folder).find(f"{self._folder}/staged-*")
         return [folder for folder in found if f"{folder}/rows" != needed]
 
+    def _second_dates_after(
+        self, written: Collection[list[str]], replaced: Collection[Day]
+    ) -> dict[str, list[str]]:
+        if not self.spec.second_date:
+            return {}
+        kept = {day or "" for day in self.days().difference(replaced)}
+        known = {day: dates for day, dates in self.progress.second_dates.items() if day in kept}
+        for day, date in written:
+            if day in known or day not in kept:
+                known[day] = sorted({*known.get(day, ()), date})
+        return known
+
     def _begin(self, write: Write, outcome: Progress) -> None:
         if self.steps:
             self.register()
         else:
             self.entry.check_writable()
+            self._declare(write.schema)
             self.progress = Progress(write.schema, outcome.partition_by, outcome.table_format)
         self._note(self.progress, {"write": asdict(write), "outcome": asdict(outcome)})
 
@@ -327,6 +351,12 @@ class Draft(DatedRows):
             rows = self.table._in_place_of(self.table.read(), self.write.replaced, rows)
         return rows if days is None else rows.where(self.entry.is_on(days))
 
+    def days_with_second_dates(self, dates: Collection[Day]) -> set[Day]:
+        """The days that may have rows with one of these second dates, found without a scan."""
+        wanted, known = {date or "" for date in dates}, self.outcome.second_dates
+        days = self.table.days() - set(self.write.replaced) | set(self.write.days)
+        return {day for day in days if wanted.intersection(known.get(day or "", wanted))}
+
     def publish(
         self,
         batch: Batch | None = None,

@@ -121,6 +121,29 @@ def test_an_increment_reads_only_days_that_gained_rows_or_hold_old_copies(lake,
     assert searched == [("payments", {"2025-03-04"})]
 
 
+@pytest.mark.parametrize("mart", gold.MARTS, ids=lambda mart: mart.name)
+def test_a_mart_refresh_opens_only_the_partitions_that_count_in_its_days(settings, lake, log, mart):
+    def rows(*events: dict):
+        if mart.source == silver.RIDES:
+            return silver.rides_from_bronze(log(*events))
+        return silver.PAYMENTS.from_bronze(log(*events))
+
+    def paid_trip(name: str, day: int) -> list[dict]:
+        kinds = ("trip_completed", "payment_completed")
+        return [event(kind, f"{name} {kind}", at(days=day), ride_id=name) for kind in kinds]
+
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    overnight = event("payment_completed", "overnight", event_ts="2025-03-04T23:00:00-05:00")
+    booking = event("ride_requested", "booking", at(days=1), ride_id="booked")
+    table = lake.table(mart.source)
+    table.replace(rows(overnight, booking, *paid_trip("booked", 2), *paid_trip("apart", 7)))
+    draft = table.draft(rows(*paid_trip("new", 2)))
+    refreshed = mart.build_days(draft, {"2025-03-05"})
+    assert_same_rows(refreshed, mart.build(draft.read(), {"2025-03-05"}).drop("updated_at"))
+    filters = "".join(re.findall(r"PartitionFilters: \[[^]]*", final_plan(refreshed)))
+    assert set(re.findall(r"2025-03-(..)", filters)) == ({"05"} if mart is KPIS else {"04", "05"})
+
+
 def test_a_full_rebuild_between_increments_repeats_no_row(lake, log):
     load(lake, log(event("new_rider", "a")))
     incremental.catch_up(lake)

@@ -71,6 +71,13 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(lake, things):
     assert content(lake, PLAIN) == {"a": 1}
 
 
+def test_a_value_of_the_wrong_type_fails_before_the_write_begins(lake, things):
+    lake.table(LOG).append(things(a=1))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        lake.table(LOG).append(things(b=1).selectExpr("key", "'no date' AS day"))
+    assert content(lake, LOG) == {"a": 1}
+
+
 def test_a_batch_is_taken_once(lake, things):
     for number, key in [(0, "a"), (1, "b"), (1, "again"), (0, "stale")]:
         lake.table(LOG).append(things(**{key: 1}), Batch("stream", number))
