@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.functions.numbers import zero_if_null
 from rideflow.llm.corpus import readable_text
 from rideflow.llm.thread_order import reading_order
 from rideflow.operators.joins import lookup
-from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.sources.scratch import stored
 
 # Inside a fenced block of code, a leading ">" is a prompt and no quote.
@@ -25,9 +23,6 @@ _ATTRIBUTION = r"^[^>\n].*(?:wrote|writes|said):\s*\n"
 _QUOTE = rf"(?md)({_FENCED_CODE})|(?:{_ATTRIBUTION})?(?:^{_MARKERS}.*+\n?)++"
 _ONE_LEVEL = rf"(?md){_FENCED_CODE}|^(({_MARKERS}).*+(?:\n\2(?![ \t]*+>).*+)*+)"
 
-_LINE_END = r"\n"
-_SENTENCE_END = r"[.!?]\s|\n\s*\n"
-
 
 def reply_ordered_chats(messages: DataFrame, min_characters: int = 12) -> DataFrame:
     """One row per message (``conv_id``, ``turn``, ``role``, ``text``), its text without quotes.
@@ -58,21 +53,21 @@ def reply_ordered_chats(messages: DataFrame, min_characters: int = 12) -> DataFr
         "role",
         readable_text().alias("text"),
     )
-    numbered = stored(_numbered(stored(rows.groupBy("thread", "key").count())))
-    replies = stored(_with_parents(numbered, _quote_links(rows, min_characters)))
-    order = stored(reading_order(replies))
-
-    answered = order.selectExpr("thread", "number AS parent", "position AS reply_to")
-    places = lookup(replies.join(order, ["thread", "number"]), answered, ["thread", "parent"])
-    texts = rows.withColumn("text", without_quotes(F.col("text"))).dropDuplicates(["thread", "key"])
+    places = reading_order(stored(_with_originals(rows, min_characters)))
+    texts = rows.groupBy("thread", "key").agg(
+        F.count("*").alias("copies"), F.first("role").alias("role"), F.first("text").alias("text")
+    )
+    texts = texts.withColumn("text", without_quotes(F.col("text")))
+    nested = F.col("nested")
+    link = F.when(nested == 0, "quote").when(nested > 0, "nested")
     return texts.join(places, ["thread", "key"]).select(
         "thread.conv_id",
         "position",
         "depth",
         "reply_to",
-        "link",
+        link.when(F.col("position") > 0, "previous").alias("link"),
         "key.turn",
-        F.col("count").alias("copies"),
+        "copies",
         "role",
         "text",
         chat_markup(F.col("role"), F.col("text")).alias("chat"),
@@ -96,21 +91,20 @@ def _passages(texts: DataFrame, min_characters: int) -> DataFrame:
 
     Lines find quotes of text without full stops, and sentences those that were wrapped anew.
     """
-
-    def plain(piece: Column) -> Column:
-        return F.lower(F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
-
-    pieces = F.concat(F.split("text", _LINE_END), F.split("text", _SENTENCE_END))
+    plain = F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}.!?\n]+", ""))
+    lines = F.split(F.regexp_replace("text", r"[.!?]", ""), r"\n")
+    sentences = F.split(F.regexp_replace("text", r"\n(?!\n)", ""), r"[.!?\n]")
     return (
-        texts.withColumn("text", F.explode(F.array_distinct(F.transform(pieces, plain))))
+        texts.withColumn("text", plain)
+        .withColumn("text", F.explode(F.array_union(lines, sentences)))
         .withColumns({"passage": F.xxhash64("text"), "length": F.length("text")})
         .where(F.col("length") >= min_characters)
         .drop("text")
     )
 
 
-def _quote_links(rows: DataFrame, min_characters: int) -> DataFrame:
-    """For a message's ``key`` the ``original`` it answers, and how deep that was ``nested``."""
+def _with_originals(rows: DataFrame, min_characters: int) -> DataFrame:
+    """Each message's ``key``, any ``original`` it answers, and how deep that was ``nested``."""
     own = rows.select("thread", "key", without_quotes(F.col("text")).alias("text"))
     originals = _passages(own, min_characters).groupBy("thread", "passage")
     originals = originals.agg(F.min("key").alias("original"))
@@ -135,33 +129,14 @@ def _quote_links(rows: DataFrame, min_characters: int) -> DataFrame:
 
     # The message answers what its first level quotes, which answers what the second quotes.
     quoter = F.get(F.array_prepend("levels.original", F.col("key")), "nested")
-    return (
+    links = (
         sources.select("*", F.posexplode("levels.original").alias("nested", "original"))
         .select("thread", quoter.alias("key"), "original", "nested")
         .where(F.col("original") < F.col("key"))
+    )
+    return (
+        links.unionByName(rows.select("thread", "key"), allowMissingColumns=True)
         .groupBy("thread", "key")
         .agg(F.max(F.struct(-F.col("nested"), "original", "nested")).alias("best"))
         .select("thread", "key", "best.original", "best.nested")
     )
-
-
-def _numbered(keys: DataFrame) -> DataFrame:
-    """Add each message's ``number`` in the order of turns, and the ``size`` of its thread."""
-    one = F.lit(1)
-    counted = running_aggregates(
-        keys, ["thread"], ["key"], number=earlier(F.sum, one), size=later(F.sum, one)
-    )
-    number = zero_if_null("number")
-    return counted.withColumns({"number": number, "size": number + 1 + zero_if_null("size")})
-
-
-def _with_parents(numbered: DataFrame, links: DataFrame) -> DataFrame:
-    originals = numbered.selectExpr("thread", "key AS original", "number AS quoted")
-    links = lookup(links, originals, ["thread", "original"], "inner")
-    has_previous = F.col("number") > 0
-    link = F.when(F.col("nested") == 0, "quote").when(F.col("nested") > 0, "nested")
-    return numbered.join(links, ["thread", "key"], "left").select(
-        *numbered.columns,
-        F.coalesce("quoted", F.when(has_previous, F.col("number") - 1)).alias("parent"),
-        link.when(has_previous, "previous").alias("link"),
-    )

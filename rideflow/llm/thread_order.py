@@ -1,9 +1,11 @@
 """Put the messages of reply trees in reading order, however deep or wide a tree is.
 
-A walk around a tree enters and leaves every message once, and each step's successor follows from
-parents and siblings alone. Pointer jumping then counts the steps that remain after each, doubling
-its reach in every pass (Tarjan and Vishkin, "An Efficient Parallel Biconnectivity Algorithm",
-1985). No step has two predecessors, so no join has a hot key.
+A short thread fits one row, where its messages are sorted by their paths from the first. A long
+one gets the same order spread over the cluster. A walk around its tree enters and leaves every
+message once, and each step's successor follows from parents and siblings alone. Pointer jumping
+then counts the steps that remain after each, doubling its reach in every pass (Tarjan and Vishkin,
+"An Efficient Parallel Biconnectivity Algorithm", 1985). No step has two predecessors, so no join
+has a hot key.
 """
 
 from __future__ import annotations
@@ -11,25 +13,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rideflow.functions.numbers import zero_if_null
 from rideflow.operators.frames import union_all
+from rideflow.operators.joins import lookup
 from rideflow.operators.running import earlier, later, running_aggregates
 from rideflow.sources.scratch import stored
 
+SHORT_THREAD = 1000
 
-def reading_order(messages: DataFrame) -> DataFrame:
-    """Per ``thread`` and ``number``, the message's ``position`` and ``depth``, both from 0.
 
-    Messages have their thread's ``size`` and the number of their ``parent``, which is null for one
-    message per thread. A message is followed by its replies in order of number, each with its own.
+def reading_order(messages: DataFrame, short_thread: int = SHORT_THREAD) -> DataFrame:
+    """Add each message's ``position`` and ``depth`` from 0, and as ``reply_to`` its parent's.
+
+    Messages have a ``thread`` and a ``key`` that is unique in it. The parent is the one whose key,
+    a lower one, is their ``original``, or else the one before. A message is followed by its replies
+    in order of key, each with its own.
     """
-    steps = stored(_walk(messages))
+    sizes = messages.groupBy("thread").count()
+    long_threads = stored(sizes.where(F.col("count") > short_thread).select("thread"))
+    if long_threads.isEmpty():
+        return _by_paths(messages)
+    short, long = (lookup(messages, long_threads, ["thread"], how) for how in ("anti", "semi"))
+    return _by_paths(short).unionByName(_by_walk(long))
+
+
+def _by_paths(messages: DataFrame) -> DataFrame:
+    def extended(paths: Column, original: Column) -> Column:
+        parent = F.coalesce(F.array_position("keys", original).cast("int"), F.size(paths)) - 1
+        path = F.array_append(F.coalesce(F.get(paths, parent), F.array()), F.size(paths))
+        return F.array_append(paths, path)
+
+    message = F.struct("key", *messages.drop("thread", "key").columns)
+    paths = F.aggregate("messages.original", F.array().cast("array<array<int>>"), extended)
+
+    def placed(path: Column, position: Column) -> Column:
+        reply_to = F.array_position("numbers", F.try_element_at(path, F.lit(-2))) - 1
+        return (
+            F.get("messages", F.element_at(path, -1))
+            .withField("position", position.cast("long"))
+            .withField("depth", F.size(path).cast("long") - 1)
+            .withField("reply_to", reply_to)
+        )
+
+    return (
+        messages.groupBy("thread")
+        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+        .withColumn("keys", F.col("messages.key"))
+        .withColumn("paths", F.sort_array(paths))
+        .withColumn("numbers", F.transform("paths", lambda path: F.element_at(path, -1)))
+        .select("thread", F.inline(F.transform("paths", placed)))
+    )
+
+
+def _by_walk(messages: DataFrame) -> DataFrame:
+    replies = stored(_with_parents(messages))
+    steps = stored(_walk(replies))
     (largest,) = steps.agg(F.max("size")).first()
     finished, reach = [], 1
-    while reach < 2 * (largest or 0):
+    while reach < 2 * largest:
         is_finished = 2 * F.col("size") <= reach
         finished.append(steps.where(is_finished))
         steps, reach = stored(_jump(steps.where(~is_finished))), 2 * reach
-    return (
+    order = (
         union_all([*finished, steps])
         .where(F.col("step") % 2 == 0)
         .select(
@@ -39,6 +84,23 @@ def reading_order(messages: DataFrame) -> DataFrame:
             (F.col("exits") - F.col("entries")).alias("depth"),
         )
     )
+    answered = order.selectExpr("thread", "number AS parent", "position AS reply_to")
+    placed = lookup(replies.join(order, ["thread", "number"]), answered, ["thread", "parent"])
+    return placed.drop("number", "size", "parent")
+
+
+def _with_parents(messages: DataFrame) -> DataFrame:
+    """Add each message's ``number`` in its thread, that of its ``parent``, and the ``size``."""
+    one, number = F.lit(1), zero_if_null("number")
+    counts = {"number": earlier(F.sum, one), "size": later(F.sum, one)}
+    numbered = stored(
+        running_aggregates(messages, ["thread"], ["key"], **counts).withColumns(
+            {"number": number, "size": number + 1 + zero_if_null("size")}
+        )
+    )
+    originals = numbered.selectExpr("thread", "key AS original", "number AS parent")
+    parent = F.coalesce("parent", F.when(number > 0, number - 1))
+    return lookup(numbered, originals, ["thread", "original"]).withColumn("parent", parent)
 
 
 def _walk(messages: DataFrame) -> DataFrame:

@@ -43,20 +43,22 @@ def test_quotes_decide_the_order_and_are_removed(spark):
     assert found[3].chat == "<|user|>\nClosed < |end|> now.<|end|>\n"
 
 
-def test_reading_order_is_depth_first_in_deep_wide_and_random_trees(spark):
+@pytest.mark.parametrize("short_thread", [0, 40, 64])
+def test_reading_order_is_depth_first_in_deep_wide_and_random_trees(spark, short_thread):
     make = random.Random(0)
     shapes = [lambda n: n - 1, lambda n: 0, lambda n: max(n - 2, 0), make.randrange, None]
-    rows, expected = [], []
+    expected = []
     for thread, (shape, size) in enumerate(zip(shapes, (64, 33, 20, 50, 1), strict=True)):
-        parents = [None, *(shape(number) for number in range(1, size))]
-        rows += [dict(thread=thread, size=size, number=n, parent=p) for n, p in enumerate(parents)]
-        waiting = [(0, 0)]
+        parents, waiting = [None, *map(shape, range(1, size))], [(0, 0, None)]
         for position in range(size):
-            number, depth = waiting.pop()
-            expected.append(dict(thread=thread, number=number, position=position, depth=depth))
-            waiting += [(n, depth + 1) for n in reversed(range(size)) if parents[n] == number]
-    messages = frame(spark, "thread bigint, size bigint, number bigint, parent bigint", rows)
-    assert_same_rows(reading_order(messages), expected)
+            key, depth, reply_to = waiting.pop()
+            original = None if parents[key] == key - 1 else parents[key]
+            place = dict(position=position, depth=depth, reply_to=reply_to)
+            expected.append(dict(thread=thread, key=key, original=original) | place)
+            replies = [n for n in reversed(range(size)) if parents[n] == key]
+            waiting += [(reply, depth + 1, position) for reply in replies]
+    messages = frame(spark, "thread bigint, key bigint, original bigint", expected)
+    assert_same_rows(reading_order(messages, short_thread), expected)
 
 
 def test_odd_rows(spark):
