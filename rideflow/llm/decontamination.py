@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.llm.corpus import ids_and_texts, readable_text
-from rideflow.llm.templates import FIXED, PRONOUN, template_windows
-from rideflow.operators.joins import broadcast_if_small, lookup
+from rideflow.llm.templates import template_windows
+from rideflow.operators.joins import KeySet, broadcast_if_small, lookup
+from rideflow.sources.scratch import stored
+
+# Room for the window hashes of some hundred thousand items. Beyond it, all windows are shuffled.
+_KEY_BROADCAST_BYTES = 2**29
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,9 @@ def benchmark_leaks(
     """
     items = _item_windows(benchmark, rule.window)
     windows = template_windows(ids_and_texts(documents), rule.window)
-    hits = lookup(windows.select("doc_id", "start", "key", "words"), items, ["key"], "inner")
+    # The keys alone can still be broadcast for a benchmark whose windows cannot.
+    keys = KeySet(items, "key", broadcast_bytes=_KEY_BROADCAST_BYTES)
+    hits = lookup(keys.keep(windows), broadcast_if_small(items), ["key"], "inner")
 
     # An inserted or dropped word shifts the rest, so one copy may consist of several alignments.
     consistent = _alignments(hits).where(F.col("consistency") >= rule.min_consistency)
@@ -94,13 +100,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     spellings = F.array_distinct(F.array(readable_text(), F.lower(readable_text())))
     item = F.struct("item_id", F.xxhash64(readable_text()).alias("text_hash"))
     items = benchmark.select(item.alias("item"), F.explode(spellings).alias("text"))
-    first = F.struct(
-        F.col("start").alias("item_start"), F.col("words").alias("item_words"), "slots"
-    )
+    first = F.struct(F.col("start").alias("item_start"), F.col("values").alias("item_values"))
     windows = template_windows(items, window).groupBy("item", "key")
-    windows = windows.agg(F.min(first).alias("first")).select("item", "key", "first.*")
+    windows = stored(windows.agg(F.min(first).alias("first")).select("item", "key", "first.*"))
     sizes = windows.groupBy("item").agg(_words_covered(window).alias("item_size"))
-    return broadcast_if_small(windows.join(sizes, "item"))
+    return windows.join(sizes, "item")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -109,15 +113,14 @@ def _alignments(hits: DataFrame) -> DataFrame:
     A binding pairs a value of the item with what the document has in its place. ``consistency``
     is 1 if they pair up one-to-one, and falls with every value that has a second partner.
     """
-    places = F.arrays_zip("slots", "item_words", "words")
-    bindings = F.filter(places, lambda place: ~place["slots"].isin(FIXED, PRONOUN))
+    bindings = F.arrays_zip("item_values", "values")
     offset = F.col("start") - F.col("item_start")
     aligned = hits.groupBy("doc_id", "item", "item_size", offset.alias("offset")).agg(
         F.collect_set("item_start").alias("item_starts"),
         F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
     )
-    values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_words", "words"))
-    changed = F.filter("bindings", lambda binding: binding["item_words"] != binding["words"])
+    values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_values", "values"))
+    changed = F.filter("bindings", lambda binding: binding["item_values"] != binding["values"])
     return aligned.withColumns(
         {
             "consistency": F.coalesce(F.try_divide(F.least(*values), F.size("bindings")), F.lit(1)),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FIXED, NUMBER, NAME, UNIT, PRONOUN = "", "<number>", "<name>", "<unit>", "<pronoun>"
+# A template has the hash of each word, or one of these placeholders.
+_NUMBER, _NAME, _UNIT, _PRONOUN = range(4)
 
 # A run of letters, a number with its separators, or a percent or currency sign.
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%\p{Sc}]"
+_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%\p{Sc}]"
 
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -39,36 +42,45 @@ _OPENERS = """
 def template_windows(texts: DataFrame, window: int) -> DataFrame:
     """One row per ``window`` words in a row of ``text``, with the other columns of its text.
 
-    ``start`` counts words from 1, ``words`` are in lower case, ``slots`` has each word's
-    placeholder, and ``key`` hashes the template. A window that is mostly placeholders would fit
-    any table of figures or list of names, so its key hashes the words themselves.
+    ``start`` counts words from 1, ``key`` hashes the window's template, and ``values`` are the
+    hashes of the numbers, names and units that fill it. A window that is mostly those would fit any
+    table of figures or list of names, so its key hashes the words themselves, leaving no values.
     """
     others = [column for column in texts.columns if column != "text"]
-    template = F.zip_with(
-        "slots", "words", lambda slot, word: F.xxhash64(F.when(slot == FIXED, word).otherwise(slot))
-    )
     last = F.size("words") - window + 1
     starts = (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("slots", F.zip_with("tokens", "words", _placeholder))
-        .withColumn("template", template)
+        .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
+        .withColumn("template", F.zip_with("tokens", "words", _in_template))
+        .withColumn("values", F.zip_with("template", "words", _value))
         .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumn("values", F.array_remove(F.slice("values", "start", window), 0))
     )
-    words, slots, hashes = (F.slice(of, "start", window) for of in ("words", "slots", "template"))
-    is_specific = F.size(F.array_remove(slots, FIXED)) <= window * 5 // 8
-    key = F.when(is_specific, F.xxhash64(hashes)).otherwise(F.xxhash64(words))
+    is_specific = F.size("values") <= window * 5 // 8
+    template, words = (F.slice(name, "start", window) for name in ("template", "words"))
     return starts.select(
-        *others, "start", key.alias("key"), words.alias("words"), slots.alias("slots")
+        *others,
+        "start",
+        F.xxhash64(F.when(is_specific, template).otherwise(words)).alias("key"),
+        F.when(is_specific, F.col("values")).otherwise(F.array()).alias("values"),
     )
 
 
-def _placeholder(token: Column, word: Column) -> Column:
-    is_capitalised = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}")
+def _in_template(token: Column, word: Column) -> Column:
+    def is_among(words: Iterable[str]) -> Column:
+        return word.isin([F.expr(f"xxhash64('{known}')") for known in words])
+
+    # Most words start with a to z, which spares them the pattern.
+    initial = F.ascii(token)
+    is_capitalised = ~initial.between(ord("a"), ord("z")) & token.rlike(r"^\p{Lu}\p{Ll}")
     return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(_NUMBER_WORDS), NUMBER)
-        .when(word.isin(_UNITS), UNIT)
-        .when(word.isin(_PRONOUNS), PRONOUN)
-        .when(is_capitalised & ~word.isin(_OPENERS), NAME)
-        .otherwise(FIXED)
+        F.when(is_among(_UNITS), _UNIT)
+        .when((initial <= ord("9")) | is_among(_NUMBER_WORDS), _NUMBER)
+        .when(is_among(_PRONOUNS), _PRONOUN)
+        .when(is_capitalised & ~is_among(_OPENERS), _NAME)
+        .otherwise(word)
     )
+
+
+def _value(in_template: Column, word: Column) -> Column:
+    return F.when(in_template.isin(_NUMBER, _NAME, _UNIT), word).otherwise(0)

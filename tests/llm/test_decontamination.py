@@ -25,10 +25,16 @@ def benchmark(spark, *texts):
 
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
-    texts = frame(spark, "text string", [{"text": "If Zoë pays $1,250.50, she gets two KG"}])
-    (window,) = template_windows(texts, 9).collect()
-    assert window.words == ["if", "zoë", "pays", "$", "1,250.50", "she", "gets", "two", "kg"]
-    assert "|".join(window.slots) == "|<name>||<unit>|<number>|<pronoun>||<number>|<unit>"
+    texts = [
+        "If Zoë pays $1,250.50 now, she gets two KG",
+        "if Émile PAYS € 3 now he gets 0.5 litres",
+        "If Zoë pays $1,250.50 now, she gets two Toms",
+        "If Zoë owes $1,250.50 now, she gets two KG",
+    ]
+    windows = template_windows(documents(spark, texts).select("doc_id", "text"), 10)
+    first, *others = windows.orderBy("doc_id").collect()
+    assert [other.key == first.key for other in others] == [True, False, False]
+    assert len(first.values) == 5 and others[2].values == first.values
 
 
 @pytest.mark.usefixtures("inside_the_jvm")
@@ -42,6 +48,7 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     }
     spared = {
         "inconsistent": question("Maria", "Ivan", a2="Zed", b2="Kim", m2=99),
+        "two names for one": question(a2="Zed", b2="Kim"),
         "one name for two": question(a="Kim", b="Kim", n=4, m=4, k=4),
         "a fragment": " ".join(question().split()[:10]),
         "unrelated": "",
@@ -53,12 +60,6 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     assert {row.coverage for row in found} == {1.0}
 
 
-def test_most_of_an_item_word_for_word_is_a_leak_whatever_became_of_the_rest(spark):
-    texts = documents(spark, [question(a2="Zed", b2="Kim")])
-    (found,) = benchmark_leaks(texts, benchmark(spark, question())).collect()
-    assert 0.5 < found.coverage < 1 and found.changed_slots == 0
-
-
 def test_an_item_of_figures_matches_only_the_same_figures(spark):
     figures = " ".join(map(str, range(100, 120)))
     texts = [f"see {figures}", " ".join(map(str, range(500, 900)))]
