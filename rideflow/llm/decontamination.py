@@ -28,8 +28,8 @@ class LeakRule:
     window: int = 8
     # The share of the item's words that such windows must cover,
     min_coverage: float = 0.5
-    # unless they cover this many words of a long item.
-    enough_words: int = 50
+    # unless they cover this many words, the overlap that usually counts as contamination.
+    enough_words: int = 13
     # How close to one-to-one the item's values must map to the document's.
     min_consistency: float = 0.8
 
