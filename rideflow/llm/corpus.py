@@ -18,7 +18,10 @@ from rideflow.functions import ColumnOrName
 from rideflow.session import configure
 
 # The text that a task works on at a time, unless a single document is longer.
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -56,9 +59,23 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.Re
         yield batch[start:stop]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0), _SLICE_BYTES)
+def map_slices(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Stream each partition through a step, in slices of about a megabyte of ``text``.
+
+    Spark's far larger batches would be held several times over outside the heap. So it is told to
+    send small ones too, unless the deployment has chosen a size.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, _SLICE_BYTES)
+
+    def sliced(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0), 2 * _SLICE_BYTES)
+
+    return rows.mapInArrow(lambda batches: step(sliced(batches)), schema)
 
 
 def map_texts(
@@ -68,9 +85,9 @@ def map_texts(
     schema = StructType.fromDDL(f"doc_id long, {columns}")
     fields = to_arrow_schema(schema)
 
-    def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def described(batches: Batches) -> Batches:
+        for batch in batches:
             found = pa.array(describe(batch["text"]), pa.struct(list(fields)[1:]))
             yield pa.record_batch([batch["doc_id"], *found.flatten()], schema=fields)
 
-    return ids_and_texts(documents).mapInArrow(described, schema)
+    return map_slices(ids_and_texts(documents), described, schema)

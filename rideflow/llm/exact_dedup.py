@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rideflow.functions.numbers import total
-from rideflow.llm.corpus import text_slices
+from rideflow.llm.corpus import Batches, map_slices
 from rideflow.llm.patricia import PatriciaTrie, Terminal, key_of
 from rideflow.operators.frames import union_all
 from rideflow.sources.scratch import stored
@@ -150,9 +150,9 @@ def _summary(terminal: Terminal, digest: Callable[[bytes], bytes]) -> dict:
 def _through(rows: DataFrame, step: Callable[[Iterable[dict]], Iterator[dict]]) -> DataFrame:
     """Stream each partition through a step, with a few megabytes under way on either side."""
 
-    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stream(batches: Batches) -> Batches:
         waiting, size = [], 0
-        for record in step(row for piece in text_slices(batches) for row in piece.to_pylist()):
+        for record in step(row for batch in batches for row in batch.to_pylist()):
             waiting.append(record)
             size += _RECORD_BYTES + len(record.get("text") or b"")
             if size >= _BATCH_BYTES:
@@ -160,4 +160,4 @@ def _through(rows: DataFrame, step: Callable[[Iterable[dict]], Iterator[dict]])
                 waiting, size = [], 0
         yield pa.RecordBatch.from_pylist(waiting, _RECORD)
 
-    return rows.mapInArrow(stream, from_arrow_schema(_RECORD))
+    return map_slices(rows, stream, from_arrow_schema(_RECORD))

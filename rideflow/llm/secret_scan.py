@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.llm.corpus import bounded_sample, ids_and_texts, map_texts, text_slices
+from rideflow.llm.corpus import Batches, bounded_sample, ids_and_texts, map_slices, map_texts
 
 RANDOM = "random"
 
@@ -57,7 +57,7 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     A class without samples is modelled as uniform. Without any, no token looks random.
     """
     labelled = samples.select("text", F.col("is_random").cast("boolean")).dropna()
-    found = labelled.mapInArrow(_count_transitions, "cell long, count long")
+    found = map_slices(labelled, _count_transitions, "cell long, count long")
     found = found.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((2, *_SHAPE))
     counts.put(found["cell"].to_numpy(), found["count"].to_numpy())
@@ -152,9 +152,9 @@ def _transitions(tokens: Iterable[str]) -> np.ndarray:
     return np.ravel_multi_index((first * (second > 0), second, third), _SHAPE)[third > 0]
 
 
-def _count_transitions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_transitions(batches: Batches) -> Batches:
     counts = np.zeros((2, np.prod(_SHAPE)), np.int64)
-    for batch in text_slices(batches):
+    for batch in batches:
         for label, of_label in zip((False, True), counts):
             tokens = batch["text"].filter(pc.equal(batch["is_random"], label))
             of_label += np.bincount(_transitions(tokens.to_pylist()), minlength=len(of_label))

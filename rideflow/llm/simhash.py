@@ -8,7 +8,6 @@ of pages that remain. So a crowded bucket is spread over many tasks and loses no
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.llm.corpus import map_texts, slices
+from rideflow.llm.corpus import Batches, map_texts, slices
 from rideflow.llm.gray_index import Level, linked_roots
 from rideflow.operators.graphs import connected_components
 from rideflow.operators.joins import lookup
@@ -126,7 +125,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def _cut_pages(batches: Iterable[pa.RecordBatch], *, page_size: int) -> Iterator[pa.RecordBatch]:
+def _cut_pages(batches: Batches, *, page_size: int) -> Batches:
     """Cut sorted fingerprints into pages, named by their first rank, with the bits they share."""
     for batch in batches:
         values = batch["fingerprint"].to_numpy()
@@ -159,7 +158,7 @@ def _close_page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _link(batches: Iterable[pa.RecordBatch], *, max_distance: int) -> Iterator[pa.RecordBatch]:
+def _link(batches: Batches, *, max_distance: int) -> Batches:
     for batch in batches:
         for runs in slices(batch, pc.list_value_length(batch["members"]), _FINGERPRINTS_AT_ONCE):
             values, offsets = runs["members"].flatten().to_numpy(), runs["members"].offsets

@@ -6,14 +6,14 @@ the forms of one word count together in any language.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rideflow.llm.corpus import text_slices
+from rideflow.llm.corpus import Batches, map_slices
 
 # Stands for all terms outside a vocabulary.
 OTHER = ""
@@ -40,8 +40,8 @@ def document_frequencies(texts: DataFrame, vocabulary: Sequence[str] | None = No
     the shuffle, so a common term costs no more than a rare one.
     """
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def counted(batches: Batches) -> Batches:
+        for batch in batches:
             found = _occurrences(batch["text"])
             if vocabulary is not None:
                 found = found.filter(pc.is_in(found["term"], pa.array(vocabulary, pa.string())))
@@ -49,8 +49,8 @@ def document_frequencies(texts: DataFrame, vocabulary: Sequence[str] | None = No
             marks = batch["mark"].take(present["row"])
             yield from _count_by(present.append_column("mark", marks), "term", "mark").to_batches()
 
-    partial_counts = texts.select("text", "mark").mapInArrow(
-        counted, "term string, mark boolean, count long"
+    partial_counts = map_slices(
+        texts.select("text", "mark"), counted, "term string, mark boolean, count long"
     )
     return partial_counts.groupBy("term").agg(
         F.sum("count").alias("documents"),
