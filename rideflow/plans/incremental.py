@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.event_schema import types_routed_to
+from rideflow.functions.times import instant_at
 from rideflow.operators.days import Day
 from rideflow.operators.joins import KeySet
 from rideflow.plans import gold, silver
-from rideflow.plans.bronze import BRONZE
+from rideflow.plans.bronze import ARCHIVE, BRONZE
 from rideflow.plans.copies import latest_copies
 from rideflow.plans.ride_fold import fold_rides
 from rideflow.session import side_by_side
@@ -117,7 +118,12 @@ def _apply(lake: Lake, bronze: Table, increment: Increment) -> None:
             _update(lake, log.spec, log.rows(winners), corrected, batch, among)
 
     logs = [log.as_stored(lake) for log in silver.EVENT_LOGS]
-    new_copies = _winning_copies(arrivals, bronze.read_loaded(None, increment.after))
+    applied = bronze.read_loaded(None, increment.after)
+    if lake.has(ARCHIVE):
+        # The copy that silver has may have been archived for a correction that silver still lacks.
+        archived = lake.read(ARCHIVE).where(F.col("ingested_at") <= instant_at(increment.after))
+        applied = applied.unionByName(archived, allowMissingColumns=True)
+    new_copies = _winning_copies(arrivals, applied)
     with cached(silver.shred(new_copies, logs=logs)) as winners:
         corrected = KeySet(winners.dropna(subset="old_places"), "event_id")
         places = winners.select("event_type", F.explode_outer("old_places").alias("place"))

@@ -71,6 +71,16 @@ def test_retention_keeps_copies_loaded_exactly_at_the_cutoff(lake):
     assert values_of(lake.read(ARCHIVE), "ingested_at") == [at()]
 
 
+def test_an_increment_replaces_a_row_whose_copy_was_archived_meanwhile(lake):
+    append(lake, bronze_row(event("new_rider", name="old")))
+    incremental.catch_up(lake)
+    load(lake, "correction", event("new_rider", name="new"))
+    retention.archive_old_copies(lake)
+    incremental.catch_up(lake)
+    assert lake.has(ARCHIVE)
+    assert values_of(lake.read(silver.RIDERS.spec), "name") == ["new"]
+
+
 def test_erasure_leaves_no_trace_in_any_file_and_other_days_alone(spark, lake):
     home = {"latitude": 1, "longitude": 2, "address": "PRIVATE"}
     load(
