@@ -96,8 +96,8 @@ def fit_url_model(
     examples = _with_features(bounded_sample(urls, "url", max_examples), statistics, rate)
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
     # In a fixed order the same labels give the same trees, however their table was divided.
-    examples = checkpoint(examples.orderBy("url").limit(max_examples).select("features", "label"))
-    return UrlModel(booster.fit(examples), statistics, rate)
+    ordered = examples.repartition(1).sortWithinPartitions("url").select("features", "label")
+    return UrlModel(booster.fit(checkpoint(ordered)), statistics, rate)
 
 
 def judge_urls(ruled: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
