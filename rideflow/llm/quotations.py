@@ -45,7 +45,8 @@ def reply_ordered_chats(messages: DataFrame, min_characters: int = 12) -> DataFr
     """
     turn = F.col("turn").cast("long")
     content = F.xxhash64(F.isnull("role"), "role", readable_text())
-    key = F.struct(turn.isNull().alias("is_last"), turn.alias("turn"), content.alias("hash"))
+    # Typed like a key read back from Parquet, or joining the two would shuffle the texts again.
+    key = F.struct(turn.isNull(), turn, content).cast("struct<last boolean, turn long, hash long>")
     rows = messages.select(
         # As a struct, a null id joins like any other.
         F.struct("conv_id").alias("thread"),
@@ -55,9 +56,10 @@ def reply_ordered_chats(messages: DataFrame, min_characters: int = 12) -> DataFr
     )
     places = reading_order(stored(_with_originals(rows, min_characters)))
     texts = rows.groupBy("thread", "key").agg(
-        F.count("*").alias("copies"), F.first("role").alias("role"), F.first("text").alias("text")
+        F.count("*").alias("copies"),
+        F.first("role").alias("role"),
+        F.first(without_quotes(F.col("text"))).alias("text"),
     )
-    texts = texts.withColumn("text", without_quotes(F.col("text")))
     nested = F.col("nested")
     link = F.when(nested == 0, "quote").when(nested > 0, "nested")
     return texts.join(places, ["thread", "key"]).select(
