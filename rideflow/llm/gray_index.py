@@ -13,7 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_PAIRS_AT_ONCE = 2**17
+# Below this size, comparing two nodes' fingerprints outright is cheaper than descending further.
+_LEAF_SIZE = 16
+_PAIRS_AT_ONCE = 2**12
 
 
 class Level:
@@ -38,27 +40,36 @@ class Level:
 
     def pairs_below(self, left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
         """The pairs of the nodes' children, each once, in portions."""
-        which = np.array([[0, 0, 1, 1], [0, 1, 0, 1]])[:, np.newaxis, :]
-        parents = np.stack([left, right])[:, :, np.newaxis]
+        which = np.array([[0, 0, 1, 1], [0, 1, 0, 1]])[:, None, :]
+        parents = np.stack([left, right])[:, :, None]
         pairs = self.first_child[parents] + which
         pairs = pairs[:, (which < self.children[parents]).all(axis=0) & (pairs[0] <= pairs[1])]
         for start in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
             yield pairs[:, start : start + _PAIRS_AT_ONCE]
 
 
-def linked_roots(fingerprints: np.ndarray, starts: np.ndarray, max_distance: int) -> np.ndarray:
-    """Per unsigned fingerprint, the first position that it reaches by links within its run.
+def linked_roots(
+    fingerprints: np.ndarray,
+    starts: np.ndarray,
+    max_distance: int,
+    between: tuple[np.ndarray, np.ndarray] | None = None,
+    roots: np.ndarray | None = None,
+) -> np.ndarray:
+    """Per unsigned fingerprint, the first position that it reaches by links.
 
-    The runs begin at ``starts`` and are each in Gray order. Links are merged as they are found,
-    so a dense cluster is never listed pair by pair.
+    Runs in Gray order begin at ``starts``. Links are sought within each, or else ``between`` the
+    runs so numbered, and are added to any ``roots`` known before. They are merged as they are
+    found, so a dense cluster is never listed pair by pair.
     """
     levels = [Level(fingerprints, starts)]
-    while len((level := levels[-1]).starts) < len(fingerprints):
+    while (level := levels[-1]).sizes.max() > _LEAF_SIZE:
         halves = np.concatenate([level.starts, (level.starts + level.sizes // 2)[level.sizes > 1]])
         levels.append(Level(fingerprints, np.sort(halves)))
+    # The positions in each leaf. A short one repeats its last.
+    leaves = level.starts[:, None] + np.minimum(np.arange(_LEAF_SIZE), level.sizes[:, None] - 1)
 
-    roots, tops = np.arange(len(fingerprints)), np.arange(len(starts))
-    waiting = [(0, tops, tops)]
+    roots = np.arange(len(fingerprints)) if roots is None else roots.copy()
+    waiting = [(0, *(between or [np.arange(len(starts))] * 2))]
     while waiting:
         depth, left, right = waiting.pop()
         level = levels[depth]
@@ -66,12 +77,24 @@ def linked_roots(fingerprints: np.ndarray, starts: np.ndarray, max_distance: int
         is_open &= ~level.is_settled(left, right, roots)
         left, right = left[is_open], right[is_open]
         if level is levels[-1]:
-            roots = _merged(roots, left, right)
+            links = _new_links(fingerprints, roots, leaves[left], leaves[right], max_distance)
+            roots = _merged(roots, *links)
         else:
             waiting += [(depth + 1, *pairs) for pairs in level.pairs_below(left, right)]
     return roots
 
 
+def _new_links(
+    fingerprints: np.ndarray, roots: np.ndarray, left: np.ndarray, right: np.ndarray, distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions, in pairs of leaves, that are within the distance and not yet linked."""
+    differing = fingerprints[left][:, :, None] ^ fingerprints[right][:, None, :]
+    is_apart = roots[left][:, :, None] != roots[right][:, None, :]
+    found = np.flatnonzero((np.bitwise_count(differing) <= distance) & is_apart)
+    pair, one, other = np.unravel_index(found, is_apart.shape)
+    return left[pair, one], right[pair, other]
+
+
 def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     while (roots[left] != roots[right]).any():
         ends = roots[left], roots[right]

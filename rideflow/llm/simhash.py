@@ -2,8 +2,8 @@
 
 Distinct fingerprints are dealt into buckets so that any two within the distance share one. Each
 bucket is sorted by Gray rank and cut into pages of bounded size. Pages are the top of the index:
-Spark compares their shared bit patterns, and tasks search the hierarchy below the pages and pairs
-of pages that remain. So a crowded bucket is spread over many tasks and loses no link.
+Spark compares their shared bit patterns, and tasks search the hierarchy below each page and the
+pairs that remain. So a crowded bucket is spread over many tasks and loses no link.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ _HASH_SEED = 42
 _EVEN_BUCKET = 2048
 _FINGERPRINTS_AT_ONCE = 2**16
 
+# A page is named by its first rank. Each member's root is the first that it reaches in the page.
+_PAGE = """
+    deal int, bucket long, rank long, mask long, pattern long,
+    members array<long>, roots array<long>"""
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, page_size: int = 8192
@@ -81,14 +86,13 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, page_size: int = 8
         .select("fingerprint", "rank", F.posexplode(keys).alias("deal", "bucket"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(
-            partial(_cut_pages, page_size=page_size),
-            "deal int, bucket long, rank long, mask long, pattern long, members array<long>",
-        )
+        .mapInArrow(partial(_cut_pages, page_size=page_size, max_distance=max_distance), _PAGE)
+    )
+    within = pages.select(F.inline(F.arrays_zip("members", "roots"))).where("members != roots")
+    across = _close_page_pairs(pages, max_distance).mapInArrow(
+        partial(_link_pages, max_distance=max_distance), "source long, target long"
     )
-    runs = pages.where(F.size("members") > 1).select("members")
-    runs = runs.union(_close_page_pairs(pages, max_distance))
-    return runs.mapInArrow(partial(_link, max_distance=max_distance), "source long, target long")
+    return across.union(within)
 
 
 def with_gray_rank(rows: DataFrame) -> DataFrame:
@@ -125,44 +129,52 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def _cut_pages(batches: Batches, *, page_size: int) -> Batches:
-    """Cut sorted fingerprints into pages, named by their first rank, with the bits they share."""
+def _cut_pages(batches: Batches, *, page_size: int, max_distance: int) -> Batches:
+    """Cut sorted fingerprints into pages, and find the links within each."""
     for batch in batches:
         values = batch["fingerprint"].to_numpy()
         is_first = np.arange(len(batch)) % page_size == 0
         for key in (batch["deal"].to_numpy(), batch["bucket"].to_numpy()):
             is_first[1:] |= key[1:] != key[:-1]
         pages = Level(values, np.flatnonzero(is_first))
-        members = pa.ListArray.from_arrays(np.append(pages.starts, len(batch)), values)
+        roots = values[linked_roots(values.view(np.uint64), pages.starts, max_distance)]
+        per_page = partial(pa.ListArray.from_arrays, np.append(pages.starts, len(batch)))
         yield (
             batch.select(["deal", "bucket", "rank"])
             .take(pages.starts)
             .append_column("mask", pa.array(pages.mask))
             .append_column("pattern", pa.array(pages.pattern))
-            .append_column("members", members)
+            .append_column("members", per_page(values))
+            .append_column("roots", per_page(roots))
         )
 
 
 def _close_page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
-    """The joint ``members`` of two pages of a bucket, unless their patterns rule out any link."""
+    """The contents of every two pages of a bucket, unless their patterns rule out any link."""
     heads = pages.select("deal", "bucket", "rank", "mask", "pattern")
     others = heads.toDF("deal", "bucket", "other_rank", "other_mask", "other_pattern")
     differences = F.expr("bit_count((pattern ^ other_pattern) & mask & other_mask)")
     pairs = heads.join(others, ["deal", "bucket"])
     pairs = pairs.where((F.col("rank") < F.col("other_rank")) & (differences <= max_distance))
-    contents = pages.select("deal", "rank", "members")
+    contents = pages.select("deal", "rank", F.struct("members", "roots").alias("page"))
     return (
         pairs.join(contents, ["deal", "rank"])
-        .join(contents.toDF("deal", "other_rank", "other_members"), ["deal", "other_rank"])
-        .select(F.concat("members", "other_members").alias("members"))
+        .join(contents.toDF("deal", "other_rank", "other_page"), ["deal", "other_rank"])
+        .select(F.array("page", "other_page").alias("pair"))
+        .select("pair.members", "pair.roots")
     )
 
 
-def _link(batches: Batches, *, max_distance: int) -> Batches:
+def _link_pages(batches: Batches, *, max_distance: int) -> Batches:
+    """Edges between those roots of two pages whose members link."""
     for batch in batches:
-        for runs in slices(batch, pc.list_value_length(batch["members"]), _FINGERPRINTS_AT_ONCE):
-            values, offsets = runs["members"].flatten().to_numpy(), runs["members"].offsets
-            starts = offsets.to_numpy()[:-1] - offsets[0].as_py()
-            roots = values[linked_roots(values.view(np.uint64), starts, max_distance)]
-            is_linked = roots != values
-            yield pa.record_batch({"source": values[is_linked], "target": roots[is_linked]})
+        sizes = pc.list_value_length(pc.list_element(batch["members"], 0))
+        for pairs in slices(batch, sizes, _FINGERPRINTS_AT_ONCE):
+            pages, labels = pairs["members"].flatten(), pairs["roots"].flatten().flatten()
+            values, labels = pages.flatten().to_numpy().view(np.uint64), labels.to_numpy()
+            starts = pages.offsets.to_numpy()[:-1] - pages.offsets[0].as_py()
+            _, firsts, numbers = np.unique(labels, return_index=True, return_inverse=True)
+            left = np.arange(0, len(pages), 2)
+            roots = linked_roots(values, starts, max_distance, (left, left + 1), firsts[numbers])
+            merged = firsts[roots[firsts] != firsts]
+            yield pa.record_batch({"source": labels[merged], "target": labels[roots[merged]]})
