@@ -32,6 +32,8 @@ class LeakRule:
     enough_words: int = 13
     # How close to one-to-one the item's values must map to the document's.
     min_consistency: float = 0.8
+    # An item shorter than the window has to fit as a whole. Below this, it is an everyday phrase.
+    shortest_item: int = 5
 
 
 def benchmark_leaks(
@@ -42,11 +44,14 @@ def benchmark_leaks(
     ``coverage`` is the share of the item that was found, and ``changed_slots`` the number of its
     values that were replaced; 0 means a plain copy. Case, spacing and punctuation do not matter.
 
-    Null and empty texts, and items shorter than the window, match nothing. Documents with one id,
-    null included, are judged together. Items with one id are matched one by one and reported once.
+    Null and empty texts, and items with fewer words than the rule's shortest, match nothing.
+    Documents with one id, null included, are judged together. Items with one id are matched one by
+    one and reported once.
     """
-    items = _item_windows(benchmark, rule.window)
-    windows = template_windows(ids_and_texts(documents), rule.window)
+    items = _item_windows(benchmark, rule)
+    (widths,) = items.agg(F.collect_set("item.width")).first()
+    windows = template_windows(ids_and_texts(documents), *sorted(widths or [rule.window]))
+    items = items.join(items.groupBy("item").agg(_words_covered().alias("item_size")), "item")
     # The keys alone can still be broadcast for a benchmark whose windows cannot.
     keys = KeySet(items, "key", broadcast_bytes=_KEY_BROADCAST_BYTES)
     hits = lookup(keys.keep(windows), broadcast_if_small(items), ["key"], "inner")
@@ -56,7 +61,7 @@ def benchmark_leaks(
     found = (
         consistent.withColumn("item_start", F.explode("item_starts"))
         .groupBy("doc_id", "item", "item_size")
-        .agg(_words_covered(rule.window).alias("covered"), F.max("changed").alias("changed"))
+        .agg(_words_covered().alias("covered"), F.max("changed").alias("changed"))
         .withColumn("coverage", F.col("covered") / F.col("item_size"))
     )
     is_leak = (F.col("coverage") >= rule.min_coverage) | (F.col("covered") >= rule.enough_words)
@@ -92,8 +97,8 @@ def contamination(
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct windows of each item, with the number of words that they cover together.
+def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The distinct windows of each item. A short item is one window of its own ``width``.
 
     A copy in one case shows no names, so an item also has the windows of its text in lower case.
     """
@@ -101,10 +106,14 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     item = F.struct("item_id", F.xxhash64(readable_text()).alias("text_hash"))
     items = benchmark.select(item.alias("item"), F.explode(spellings).alias("text"))
     first = F.struct(F.col("start").alias("item_start"), F.col("values").alias("item_values"))
-    windows = template_windows(items, window).groupBy("item", "key")
-    windows = stored(windows.agg(F.min(first).alias("first")).select("item", "key", "first.*"))
-    sizes = windows.groupBy("item").agg(_words_covered(window).alias("item_size"))
-    return windows.join(sizes, "item")
+    return stored(
+        template_windows(items, *range(rule.shortest_item, rule.window), rule.window)
+        .where(F.col("is_whole") | (F.col("width") == rule.window))
+        .withColumn("item", F.col("item").withField("width", F.col("width")))
+        .groupBy("item", "key")
+        .agg(F.min(first).alias("first"))
+        .select("item", "key", "first.*")
+    )
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -129,7 +138,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
 
 
-def _words_covered(window: int) -> Column:
+def _words_covered() -> Column:
     """An aggregate: how many of an item's words lie in the windows at ``item_start``."""
-    spans = F.transform(F.collect_set("item_start"), lambda at: F.sequence(at, at + window - 1))
+    width = F.col("item.width")
+    spans = F.transform(F.collect_set("item_start"), lambda at: F.sequence(at, at + width - 1))
     return F.size(F.array_distinct(F.flatten(spans)))

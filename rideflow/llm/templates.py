@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # A template has the hash of each word, or one of these placeholders.
 _NUMBER, _NAME, _UNIT, _PRONOUN = range(4)
+_MAX_SLOT_SHARE = 5 / 8
 
 # A run of letters, a number with its separators, or a percent or currency sign.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%\p{Sc}]"
@@ -39,28 +40,33 @@ _OPENERS = """
 """.split()
 
 
-def template_windows(texts: DataFrame, window: int) -> DataFrame:
-    """One row per ``window`` words in a row of ``text``, with the other columns of its text.
+def template_windows(texts: DataFrame, *widths: int) -> DataFrame:
+    """One row per ``width`` words in a row of ``text``, with the other columns of its text.
 
     ``start`` counts words from 1, ``key`` hashes the window's template, and ``values`` are the
     hashes of the numbers, names and units that fill it. A window that is mostly those would fit any
     table of figures or list of names, so its key hashes the words themselves, leaving no values.
+    ``is_whole`` tells a window that has all the words of its text.
     """
     others = [column for column in texts.columns if column != "text"]
-    last = F.size("words") - window + 1
+    width = F.col("width")
+    last = F.size("words") - width + 1
     starts = (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
         .withColumn("template", F.zip_with("tokens", "words", _in_template))
         .withColumn("values", F.zip_with("template", "words", _value))
+        .withColumn("width", F.explode(F.lit(list(widths))))
         .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-        .withColumn("values", F.array_remove(F.slice("values", "start", window), 0))
+        .withColumn("values", F.array_remove(F.slice("values", "start", width), 0))
     )
-    is_specific = F.size("values") <= window * 5 // 8
-    template, words = (F.slice(name, "start", window) for name in ("template", "words"))
+    is_specific = F.size("values") <= width * _MAX_SLOT_SHARE
+    template, words = (F.slice(name, "start", width) for name in ("template", "words"))
     return starts.select(
         *others,
         "start",
+        "width",
+        (last == 1).alias("is_whole"),
         F.xxhash64(F.when(is_specific, template).otherwise(words)).alias("key"),
         F.when(is_specific, F.col("values")).otherwise(F.array()).alias("values"),
     )

@@ -67,6 +67,28 @@ def test_an_item_of_figures_matches_only_the_same_figures(spark):
     assert values_of(found, "doc_id") == [0]
 
 
+def test_items_shorter_than_the_window_are_caught_whole_beside_long_ones(spark):
+    items = ["Convert 12 miles into 12 equal laps", "Why did Tom thank Ann?", question()]
+    passages = [
+        "convert 12 miles into 12 equal laps",
+        "Convert 7 km into 7 equal laps",
+        "Why did Maria thank Ivan?",
+        question(),
+        "Convert 7 km into 9 equal laps",
+        "Convert 12 miles into 12 equal",
+        "Why did Kim thank Kim?",
+    ]
+    texts = [f"{prose(20, passage)}. {passage} {prose(20)}" for passage in passages]
+    found = benchmark_leaks(documents(spark, [*texts, items[1]]), benchmark(spark, *items))
+    assert values_of(found, "doc_id", "item_id", "changed_slots", "coverage") == [
+        (0, 0, 0, 1.0),
+        (1, 0, 2, 1.0),
+        (2, 1, 2, 1.0),
+        (3, 2, 0, 1.0),
+        (7, 1, 0, 1.0),
+    ]
+
+
 def test_odd_rows_on_both_sides(spark):
     leaks = [(6, f"{prose(100_000, 6)} {question()}"), (7, question()), (7, question())]
     items = benchmark(spark, None, "", "too short to tell", question(), question())
