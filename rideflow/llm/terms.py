@@ -21,6 +21,11 @@ OTHER = ""
 _STEM_LETTERS = 5
 
 
+def stem_of(term: str) -> str:
+    """A word that is too short to have a stem stands for itself, as a stem does."""
+    return f"{term[:_STEM_LETTERS]}*" if len(term) >= _STEM_LETTERS else term
+
+
 def term_counts(texts: pa.StringArray, vocabulary: pa.StringArray) -> list[dict[str, int]]:
     """Per text how often it has each term of the vocabulary, and under ``OTHER`` any other."""
     found = _occurrences(texts)

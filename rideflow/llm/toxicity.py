@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rideflow.llm.block_max import BlockMaxIndex
 from rideflow.llm.corpus import bounded_sample, ids_and_texts, map_texts
-from rideflow.llm.terms import OTHER, document_frequencies, term_counts
+from rideflow.llm.terms import OTHER, document_frequencies, stem_of, term_counts
 from rideflow.sources.scratch import stored
 
 _FOLDS = 5
@@ -128,6 +128,8 @@ def fit_toxicity(
     """
     corpus = ids_and_texts(documents)
     examples = _examples(_labelled_texts(corpus, labels, max_examples), max_terms)
+    # Dealt out label by label, every fold gets its share of toxic examples, whatever their ids.
+    examples.sort(key=lambda example: example.is_toxic)
     folds = [
         ([e for n, e in enumerate(examples) if n % _FOLDS != fold], examples[fold::_FOLDS])
         for fold in range(_FOLDS)
@@ -224,7 +226,13 @@ def _select(examples: Sequence[Example]) -> set[str]:
     for example in toxic:
         strongest = sorted(example.counts, key=lambda term: (-leans[term], term))
         selected.update(t for t in strongest[:_TERMS_PER_EXAMPLE] if leans[t] >= _SELECTED_LEAN)
-    return selected - {OTHER}
+
+    # A word that tells no more than its stem would only set apart texts that inflect it otherwise.
+    def is_redundant(term: str) -> bool:
+        stem = stem_of(term)
+        return stem != term and stem in selected and leans[stem] >= leans[term]
+
+    return {term for term in selected - {OTHER} if not is_redundant(term)}
 
 
 def _inverse_frequencies(corpus: DataFrame, terms: Sequence[str]) -> dict[str, float]:

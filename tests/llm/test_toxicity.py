@@ -63,7 +63,24 @@ def test_nearer_examples_outvote_farther_ones():
 
 def test_document_frequencies_come_from_all_documents(model):
     holders = sum("zzyxdolt" in text(number) for number in range(400))
-    assert model.electorate.idf["zzyxdolt"] == pytest.approx(math.log(402 / holders))
+    assert model.electorate.idf["zzyxd*"] == pytest.approx(math.log(402 / holders))
+
+
+def test_other_forms_of_an_insult_score_like_the_known_one(spark, model):
+    forms = [f"{prose(60)} grumblewort{ending} snarkface{ending}" for ending in ("", "s", "ish")]
+    (score,) = {row.score for row in toxicity_scores(documents(spark, forms), model).collect()}
+    assert score > 0.9
+
+
+def test_an_insult_is_told_from_a_harmless_word_with_its_stem(spark):
+    def with_word(number: int) -> str:
+        return f"{prose(50, number)} {('grumblewort', 'grumbling', '', '', '')[number % 5]}"
+
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(300)])
+    model = fit_toxicity(documents(spark, map(with_word, range(300))), known)
+    found = toxicity_scores(documents(spark, map(with_word, (1000, 1001))), model)
+    insult, harmless = found.orderBy("doc_id").collect()
+    assert insult.score > 0.9 and harmless.score < 0.1
 
 
 def test_unseen_texts_are_scored_with_their_evidence(spark, model):
