@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rideflow.operators.days import Day, distinct_days, is_on_days
+from rideflow.sources.files import FileSystem
 
 SESSION_CATALOG = "spark_catalog"
 
@@ -21,6 +22,8 @@ FILE_FORMATS = ("parquet", "orc", "json")
 # What Spark calls the partition of rows without a date.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class NamespaceNotFound(LookupError):
     """A namespace is absent, and the settings forbid creating it."""
@@ -127,8 +130,20 @@ class FileTable(CatalogTable):
         if not self.partition_by:
             return {None}
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (unquote(partition.rpartition("=")[2]) for (partition,) in partitions)
-        return {None if value == _NULL_DAY else value for value in values}
+        return {_day_of(partition) for (partition,) in partitions}
+
+    def days_in_folder(self) -> set[Day]:
+        """The days that have a folder, whether or not the catalog knows of them."""
+        files = FileSystem(self.spark, self.path)
+        names = files.names(self.path) if files.exists(self.path) else []
+        return {_day_of(name) for name in names if name.startswith(f"{self.partition_by}=")}
+
+    def fill_folder(self, rows: DataFrame) -> None:
+        """Write the days of a table that is yet to be declared. No rows leave no file."""
+        options = {**self.settings.options, _SUCCESS_MARKER: "false"}
+        rows.write.options(**options).save(
+            self.path, self.settings.table_format, "append", self.partition_by
+        )
 
     def check_writable(self) -> None:
         if not self.exists():
@@ -171,5 +186,10 @@ def catalog_table(
     return (FileTable if is_plain else CatalogTable)(spark, settings, name, path, partition_by)
 
 
+def _day_of(partition: str) -> Day:
+    value = unquote(partition.rpartition("=")[2])
+    return None if value == _NULL_DAY else value
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

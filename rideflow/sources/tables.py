@@ -3,7 +3,8 @@
 Spark's writers do all the writing, and any program can read a table by name or by path. But on
 plain files a write is no transaction. So new rows are first staged, where they can be checked. The
 job then notes what it is about to do, does it, and notes that it is done; whoever writes next
-finishes a write that was stopped in between. A table takes one writer at a time.
+finishes a write that was stopped in between. A table that is built whole for the first time has
+nothing to lose, so its rows go straight to its folder. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from rideflow.functions.times import instant_at
 from rideflow.operators.days import Day, distinct_days
 from rideflow.operators.joins import KeySet
-from rideflow.sources.catalog import CatalogSettings, CatalogTable, catalog_table
+from rideflow.sources.catalog import CatalogSettings, CatalogTable, FileTable, catalog_table
 from rideflow.sources.files import FileSystem, OwnFolder
 from rideflow.sources.journal import Batch, Journal
 
@@ -28,6 +29,8 @@ logger = logging.getLogger(__name__)
 # Decides which task writes which rows, and so the number of files.
 Arrangement = Callable[[DataFrame], DataFrame]
 
+_FIRST_WRITE = "first-write-"
+
 
 class TableNotFound(LookupError):
     """A job needs a table that no earlier job has written."""
@@ -65,6 +68,10 @@ class Progress:
     # The second dates on each day for which they are known. Here null is the empty text.
     second_dates: dict[str, list[str]] = field(default_factory=dict)
 
+    def after(self, batch: Batch | None) -> Progress:
+        taken = {batch.writer: batch.number} if batch else {}
+        return replace(self, batches=self.batches | taken)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -113,6 +120,7 @@ class Table(DatedRows):
     ):
         self.spark, self.spec, self.name, self.path = spark, spec, name, path
         self._folder, self._journal = progress_folder, Journal(spark, progress_folder)
+        self._files = FileSystem(spark, path)
         record = dict(self._journal.last or {})
         self._unfinished = record.pop("unfinished", None)
         self.progress = Progress(**record)
@@ -171,7 +179,10 @@ class Table(DatedRows):
         """Start the table with these rows, even if there are none."""
         if self.steps or self.exists() and not self.read().isEmpty():
             raise FileExistsError(f"table {self.name} already exists at {self.path}")
-        self.draft(rows).publish()
+        if self._is_vacant():
+            self._write_first(rows)
+        else:
+            self.draft(rows).publish()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table on first use. Without rows nothing is written."""
@@ -186,7 +197,9 @@ class Table(DatedRows):
         By default no rows are taken for a fault upstream, and the table stays as it is. Once
         replaced, it no longer holds the batches that it took before.
         """
-        if not self.holds(batch):
+        if self._is_vacant():
+            self._write_first(rows, batch, unless_empty=keep_if_empty)
+        elif not self.holds(batch):
             draft = self.draft(rows, self.days())
             fresh = replace(draft, outcome=replace(draft.outcome, batches={}))
             fresh.publish(batch, unless_empty=keep_if_empty)
@@ -206,38 +219,21 @@ class Table(DatedRows):
         Columns that the table lacks will be added to it. Upkeep, such as compaction, leaves what
         was built from the table as valid as it was.
         """
-        if self.spec.partition_value and (day := self.entry.partition_by):
-            rows = rows.drop(day).withColumn(day, self.spec.partition_value())
+        if not self.steps and self._first_writes():
+            # Whatever a stopped first write left in the folder has never been part of the table.
+            replacing = {*replacing, *self.entry.days_in_folder()}
+        rows = self._dated(rows)
         if self.exists():
             # A value that does not fit has to fail now, and not once the write has begun.
             differing = set(self.read().dtypes) - set(rows.dtypes)
             casts = {name: F.col(name).cast(to) for name, to in differing if name in rows.columns}
             rows = rows.withColumns(casts) if casts else rows
-        load_time = F.unix_micros(F.expr(self.spec.loaded_at or "NULL").cast("timestamp"))
-        dates = (self.entry.day(), (self.spec.second_date or self.entry.day)())
-        dates = F.array(*(F.coalesce(date.cast("string"), F.lit("")) for date in dates))
-        found = Observation()
-        rows = rows.observe(found, F.collect_set(dates), F.min(load_time), F.max(load_time))
-        with FileSystem(self.spark, self._folder).new_folder(self._folder, "staged-") as folder:
+        rows, found = self._observed(rows)
+        with self._files.new_folder(self._folder, "staged-") as folder:
             folder.discard_at_exit()
             rows.write.parquet(f"{folder.path}/rows")
-        dates, first, last = found.get.values()
-        days = [day or None for day in sorted({day for day, _ in dates})]
-
-        before = self.progress.loaded_until
-        is_backdated = not replacing and None not in (first, before) and first <= before
-        outcome = replace(
-            self.progress,
-            partition_by=self.entry.partition_by,
-            table_format=self.entry.settings.table_format,
-            days=days,
-            loaded_until=max((time for time in (before, last) if time is not None), default=None),
-            rewrites=self.progress.rewrites + (bool(replacing) and not is_upkeep),
-            backdated_appends=self.progress.backdated_appends + is_backdated,
-        )
-        if not is_upkeep:
-            outcome = replace(outcome, second_dates=self._second_dates_after(dates, replacing))
-        write = Write(f"{folder.path}/rows", _schema_of(rows), days, list(replacing))
+        outcome = self._outcome(found, replacing, is_upkeep)
+        write = Write(f"{folder.path}/rows", _schema_of(rows), outcome.days, list(replacing))
         return Draft(self, folder, write, outcome)
 
     def recovered(self) -> Table:
@@ -261,9 +257,70 @@ class Table(DatedRows):
     def leftovers(self) -> list[str]:
         """Staged rows that stopped jobs left behind. The library never removes another run's."""
         needed = self._unfinished and self._unfinished["write"]["staged"]
-        found = FileSystem(self.spark, self._folder).find(f"{self._folder}/staged-*")
+        found = self._files.find(f"{self._folder}/staged-*")
         return [folder for folder in found if f"{folder}/rows" != needed]
 
+    def _is_vacant(self) -> bool:
+        """Whether this is to be a table of daily folders, and no job has written any of it."""
+        if self.steps or not (isinstance(self.entry, FileTable) and self.entry.partition_by):
+            return False
+        is_occupied = self._files.exists(self.path) and self._files.names(self.path)
+        return not (is_occupied or self._first_writes() or self.exists())
+
+    def _first_writes(self) -> list[str]:
+        """The marks of first writes that were begun and not finished."""
+        names = self._files.names(self._folder) if self._files.exists(self._folder) else []
+        return [name for name in names if name.startswith(_FIRST_WRITE)]
+
+    def _write_first(
+        self, rows: DataFrame, batch: Batch | None = None, unless_empty: bool = False
+    ) -> None:
+        """Write a new table's rows just once. The table exists from the note that follows."""
+        self.entry.check_writable()
+        rows, found = self._observed(self._by_day(self._dated(rows)))
+        mark = self._files.new_folder(self._folder, _FIRST_WRITE)
+        self._files.make_folder(mark.path)
+        self.entry.fill_folder(rows)
+        outcome = self._outcome(found).after(batch)
+        if outcome.days or not unless_empty:
+            self._note(replace(outcome, schema=_schema_of(rows)), None)
+            self.register()
+            logger.info("%s: created with %d days", self.name, len(outcome.days))
+        mark.discard()
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        if self.spec.partition_value and (day := self.entry.partition_by):
+            return rows.drop(day).withColumn(day, self.spec.partition_value())
+        return rows
+
+    def _observed(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """Let the pass that writes the rows also find their dates and load times."""
+        load_time = F.unix_micros(F.expr(self.spec.loaded_at or "NULL").cast("timestamp"))
+        dates = (self.entry.day(), (self.spec.second_date or self.entry.day)())
+        dates = F.array(*(F.coalesce(date.cast("string"), F.lit("")) for date in dates))
+        found = Observation()
+        return rows.observe(found, F.collect_set(dates), F.min(load_time), F.max(load_time)), found
+
+    def _outcome(
+        self, found: Observation, replacing: Collection[Day] = (), is_upkeep: bool = False
+    ) -> Progress:
+        """The progress once the observed rows are in the table."""
+        dates, first, last = found.get.values()
+        before = self.progress.loaded_until
+        is_backdated = not replacing and None not in (first, before) and first <= before
+        outcome = replace(
+            self.progress,
+            partition_by=self.entry.partition_by,
+            table_format=self.entry.settings.table_format,
+            days=[day or None for day in sorted({day for day, _ in dates})],
+            loaded_until=max((time for time in (before, last) if time is not None), default=None),
+            rewrites=self.progress.rewrites + (bool(replacing) and not is_upkeep),
+            backdated_appends=self.progress.backdated_appends + is_backdated,
+        )
+        if is_upkeep:
+            return outcome
+        return replace(outcome, second_dates=self._second_dates_after(dates, replacing))
+
     def _second_dates_after(
         self, written: Collection[list[str]], replaced: Collection[Day]
     ) -> dict[str, list[str]]:
@@ -314,7 +371,7 @@ class Table(DatedRows):
         self.progress, self._unfinished = progress, unfinished
 
     def _declare(self, schema: str) -> None:
-        FileSystem(self.spark, self.path).make_folder(self.path)
+        self._files.make_folder(self.path)
         self.entry.declare(schema)
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
@@ -366,8 +423,7 @@ class Draft(DatedRows):
         """Make the change, and note with it that the batch is taken."""
         table, write = self.table, self.write
         if write.days or not unless_empty:
-            taken = {batch.writer: batch.number} if batch else {}
-            outcome = replace(self.outcome, batches=self.outcome.batches | taken)
+            outcome = self.outcome.after(batch)
             self.folder.keep_at_exit()
             table._begin(write, outcome)
             table._carry_out(write, outcome, arrange)

@@ -10,7 +10,7 @@ from rideflow.operators.joins import KeySet
 from rideflow.plans.compaction import compact
 from rideflow.sources.catalog import NamespaceNotFound, catalog_table
 from rideflow.sources.journal import Batch, ConcurrentWrite
-from rideflow.sources.tables import TableNotFound, TableSpec
+from rideflow.sources.tables import Table, TableNotFound, TableSpec
 from rideflow.sources.upserts import upsert
 from tests.support import data_files, frame, local, stopped_at, stopped_inside, values_of
 
@@ -71,6 +71,29 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(lake, things):
     assert content(lake, PLAIN) == {"a": 1}
 
 
+def test_the_rows_of_a_new_table_are_written_once(lake, things):
+    with mock.patch.object(Table, "draft") as draft:
+        lake.table(PLAIN).replace(things(a=1, b=None))
+        lake.table(LOG).create(things(c=2))
+    draft.assert_not_called()
+    assert (content(lake, PLAIN), content(lake, LOG)) == ({"a": 1, "b": None}, {"c": 2})
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.replace, Table.create])
+def test_the_files_of_a_stopped_first_write_never_become_rows(lake, things, write):
+    with stopped_at("silver/things"):
+        lake.table(PLAIN).replace(things(a=1, b=2, c=None))
+    assert not lake.has(PLAIN)
+    write(lake.table(PLAIN), things(a=1, d=3))
+    assert content(lake, PLAIN) == {"a": 1, "d": 3}
+
+
+def test_a_first_append_keeps_the_files_that_another_program_put_in_the_folder(lake, things):
+    things(theirs=1).write.partitionBy("day").parquet(lake.table(LOG).path)
+    lake.table(LOG).append(things(ours=1))
+    assert content(lake, LOG) == {"theirs": 1, "ours": 1}
+
+
 def test_a_value_of_the_wrong_type_fails_before_the_write_begins(lake, things):
     lake.table(LOG).append(things(a=1))
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
