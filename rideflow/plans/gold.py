@@ -52,16 +52,10 @@ class Mart:
         return distinct_days(self.dated(source), F.col("business_date"))
 
     def refresh(
-        self, lake: Lake, source: Draft, changed: DataFrame, batch: Batch | None = None
-    ) -> set[Day]:
-        """Compute again the days that changed rows count in, and return those days.
-
-        ``changed`` has the rows as they were and as they are, since a row can move to another
-        day. The files of all other days are left alone.
-        """
-        days = self.days_of(changed)
+        self, lake: Lake, source: Draft, days: Collection[Day], batch: Batch | None = None
+    ) -> None:
+        """Compute some days again. The files of all other days are left alone."""
         lake.table(self.spec).replace_days(self.build_days(source, days), days, batch)
-        return days
 
     def build_days(self, source: Draft, days: Collection[Day]) -> DataFrame:
         """The mart's rows for some days, from just the silver partitions that count in them."""
@@ -169,9 +163,28 @@ def refresh_stored_marts(
     lake: Lake, source: Draft, changed: DataFrame, batch: Batch | None = None
 ) -> dict[Mart, set[Day]]:
     """Refresh the marts of a silver table for a change that is about to be published to it."""
-    marts = [m for m in MARTS if m.source == source.table.spec and lake.has(m.spec)]
-    refreshes = [partial(mart.refresh, lake, source, changed, batch) for mart in marts]
-    return dict(zip(marts, side_by_side(lake.spark, refreshes), strict=True))
+    stale = stale_days(lake, source.table.spec, changed)
+    refresh_days(lake, source, stale, batch)
+    return stale
+
+
+def stale_days(lake: Lake, source: TableSpec, changed: DataFrame) -> dict[Mart, set[Day]]:
+    """Per stored mart of a silver table, the days that changed rows count in.
+
+    ``changed`` has the rows as they were and as they are, since a row can move to another day.
+    """
+    marts = [mart for mart in MARTS if mart.source == source and lake.has(mart.spec)]
+    # Marts that date their rows alike share one search.
+    searches = {mart.dated: partial(mart.days_of, changed) for mart in marts}
+    found = dict(zip(searches, side_by_side(lake.spark, searches.values()), strict=True))
+    return {mart: found[mart.dated] for mart in marts}
+
+
+def refresh_days(
+    lake: Lake, source: Draft, stale: dict[Mart, set[Day]], batch: Batch | None = None
+) -> None:
+    refreshes = [partial(mart.refresh, lake, source, days, batch) for mart, days in stale.items()]
+    side_by_side(lake.spark, refreshes)
 
 
 def main_figures(lake: Lake) -> DataFrame:

@@ -8,7 +8,6 @@ say what its dependants have to take back.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from rideflow.event_schema import types_routed_to
 from rideflow.functions.times import instant_at
-from rideflow.operators.days import Day
 from rideflow.operators.joins import KeySet
 from rideflow.plans import gold, silver
 from rideflow.plans.bronze import ARCHIVE, BRONZE
@@ -27,7 +25,7 @@ from rideflow.session import side_by_side
 from rideflow.sources.journal import Batch, Journal
 from rideflow.sources.lake import Lake
 from rideflow.sources.scratch import cached
-from rideflow.sources.tables import Draft, Table, TableSpec
+from rideflow.sources.tables import Draft, Table
 from rideflow.sources.upserts import Upsert
 
 JOB = "increments"
@@ -112,10 +110,11 @@ def _apply(lake: Lake, bronze: Table, increment: Increment) -> None:
         # A correction can change an event's type and day, so its old row lies by an older copy's.
         types = set(types_routed_to(log.spec.name))
         days = {day for event_type, day in old_places if event_type in types}
-        if days or types.intersection(new_types):
+        table = lake.table(log.spec)
+        if (days or types.intersection(new_types)) and not table.holds(batch):
             is_dated_otherwise = days and log.spec.partition_value
-            among = None if is_dated_otherwise else days
-            _update(lake, log.spec, log.rows(winners), corrected, batch, among)
+            change = Upsert(table, corrected, None if is_dated_otherwise else days)
+            _update_log(lake, table, change, log.rows(winners), batch)
 
     logs = [log.as_stored(lake) for log in silver.EVENT_LOGS]
     applied = bronze.read_loaded(None, increment.after)
@@ -147,27 +146,32 @@ def _winning_copies(arrivals: DataFrame, applied: DataFrame) -> DataFrame:
     return contest.where(F.isnull("to_beat") | (time >= F.col("to_beat"))).drop("to_beat")
 
 
-def _update(
-    lake: Lake,
-    spec: TableSpec,
-    rows: DataFrame,
-    keys: KeySet,
-    batch: Batch,
-    days: Collection[Day] | None = None,
-) -> None:
-    """Upsert into a silver table, after updating all that depends on it."""
-    table = lake.table(spec)
-    if table.holds(batch):
+def _update_log(lake: Lake, table: Table, change: Upsert, events: DataFrame, batch: Batch) -> None:
+    """Upsert into a silver log, after updating all that depends on it."""
+    if table.spec != silver.RIDE_EVENTS.spec:
+        _update_with_marts(lake, table, change, events, batch)
         return
-    change = Upsert(table, keys, days)
-    draft = change.draft(rows)
-    old_and_new = change.stored_and(rows)
-    if spec == silver.RIDE_EVENTS.spec:
-        _refold_rides(lake, draft, KeySet(old_and_new, "ride_id"), batch)
-    gold.refresh_stored_marts(lake, draft, old_and_new, batch)
+    ride_ids = KeySet(change.stored_and(events), "ride_id")
+    draft, is_idle = side_by_side(lake.spark, [partial(change.draft, events), ride_ids.is_empty])
+    if not is_idle:
+        _refold_rides(lake, draft, ride_ids, batch)
     draft.publish(batch)
 
 
 def _refold_rides(lake: Lake, ride_events: Draft, ride_ids: KeySet, batch: Batch) -> None:
-    with cached(fold_rides(ride_events.read_matching(ride_ids))) as rides:
-        _update(lake, silver.RIDES, rides, ride_ids, batch)
+    table = lake.table(silver.RIDES)
+    if table.holds(batch):
+        return
+    searches = [partial(Upsert, table, ride_ids), partial(ride_events.read_matching, ride_ids)]
+    change, events = side_by_side(lake.spark, searches)
+    with cached(fold_rides(events)) as rides:
+        _update_with_marts(lake, table, change, rides, batch)
+
+
+def _update_with_marts(
+    lake: Lake, table: Table, change: Upsert, rows: DataFrame, batch: Batch
+) -> None:
+    find_stale = partial(gold.stale_days, lake, table.spec, change.stored_and(rows))
+    draft, stale = side_by_side(lake.spark, [partial(change.draft, rows), find_stale])
+    gold.refresh_days(lake, draft, stale, batch)
+    draft.publish(batch)
