@@ -6,7 +6,7 @@ message replies to. All of it runs inside the JVM, and no task gets a whole conv
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rideflow.llm.corpus import readable_text
@@ -23,6 +23,9 @@ _ATTRIBUTION = r"^[^>\n].*(?:wrote|writes|said):\s*\n"
 _QUOTE = rf"(?md)({_FENCED_CODE})|(?:{_ATTRIBUTION})?(?:^{_MARKERS}.*+\n?)++"
 _ONE_LEVEL = rf"(?md){_FENCED_CODE}|^(({_MARKERS}).*+(?:\n\2(?![ \t]*+>).*+)*+)"
 
+# A line without letters and digits, such as an emoji.
+_SIGNS_ONLY = r"(?md)^[^\p{L}\p{N}\n]++$"
+
 
 def reply_ordered_chats(messages: DataFrame, min_characters: int = 12) -> DataFrame:
     """One row per message (``conv_id``, ``turn``, ``role``, ``text``), its text without quotes.
@@ -35,9 +38,11 @@ def reply_ordered_chats(messages: DataFrame, min_characters: int = 12) -> DataFr
     - ``nested``: another message quotes this one, and one level deeper the one answered.
     - ``previous``: no quote tells, so it is the message before.
 
-    Passages are lines and sentences of at least ``min_characters`` letters and digits; case,
-    spacing and punctuation do not matter. A tie goes to the later message. Quotes of later messages
-    or of other conversations link nothing, but are removed too.
+    Passages are lines and sentences; case, spacing and punctuation do not matter, except in a line
+    of signs alone. One of fewer than ``min_characters`` letters and digits may recur by chance, so
+    it links only as a whole line that exactly one earlier message has. If several have it, no
+    deeper level takes the place of its own. A tie goes to the later message. Quotes of later
+    messages or of other conversations link nothing, but are removed too.
 
     A null text is empty, a null role is marked up as ``unknown``, and a null ``conv_id`` is one
     conversation. Null turns come last, and equal turns in order of a hash of role and text.
@@ -93,23 +98,45 @@ def _passages(texts: DataFrame, min_characters: int) -> DataFrame:
 
     Lines find quotes of text without full stops, and sentences those that were wrapped anew.
     """
+    others = [column for column in texts.columns if column != "text"]
     plain = F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}.!?\n]+", ""))
     lines = F.split(F.regexp_replace("text", r"[.!?]", ""), r"\n")
     sentences = F.split(F.regexp_replace("text", r"\n(?!\n)", ""), r"[.!?\n]")
+    signs = F.array_join(F.regexp_extract_all("text", F.lit(_SIGNS_ONLY), 0), "\n")
+    signs = F.split(F.regexp_replace(signs, r"[\h\r]+", ""), r"\n")
+    # The union keeps its order, so the lines come before the sentences.
+    passages = F.posexplode(F.array_union("lines", sentences)).alias("number", "text")
+    shortest = F.when(F.col("number") < F.col("line_count"), 1).otherwise(min_characters)
     return (
-        texts.withColumn("text", plain)
-        .withColumn("text", F.explode(F.array_union(lines, sentences)))
+        texts.withColumns({"text": plain, "signs": signs})
+        .withColumn("lines", F.array_union(lines, "signs"))
+        .withColumn("line_count", F.size("lines"))
+        .select(*others, "line_count", passages)
         .withColumns({"passage": F.xxhash64("text"), "length": F.length("text")})
-        .where(F.col("length") >= min_characters)
-        .drop("text")
+        .where(F.col("length") >= shortest)
+        .select(*others, "passage", "length")
+    )
+
+
+def _first_writers(passages: DataFrame) -> DataFrame:
+    """Per passage of a thread its ``original``, and the first message to ``repeat`` it, if any."""
+    # Spark applies the limit on the rank before the shuffle too, so a common line fills no task.
+    rank = F.dense_rank().over(Window.partitionBy("thread", "passage").orderBy("key"))
+    return (
+        passages.withColumn("rank", rank)
+        .where(F.col("rank") <= 2)
+        .groupBy("thread", "passage")
+        .agg(
+            F.min("key").alias("original"),
+            F.min(F.when(F.col("rank") == 2, F.col("key"))).alias("repeat"),
+        )
     )
 
 
 def _with_originals(rows: DataFrame, min_characters: int) -> DataFrame:
     """Each message's ``key``, any ``original`` it answers, and how deep that was ``nested``."""
     own = rows.select("thread", "key", without_quotes(F.col("text")).alias("text"))
-    originals = _passages(own, min_characters).groupBy("thread", "passage")
-    originals = originals.agg(F.min("key").alias("original"))
+    originals = _first_writers(_passages(own, min_characters))
 
     blocks = F.explode(F.regexp_extract_all("text", F.lit(_ONE_LEVEL), 1))
     quoted = rows.withColumn("block", blocks).select(
@@ -118,9 +145,13 @@ def _with_originals(rows: DataFrame, min_characters: int) -> DataFrame:
         F.regexp_count(F.regexp_extract("block", _MARKERS, 0), F.lit(">")).alias("level"),
         F.regexp_replace("block", f"(?md)^{_MARKERS}", "").alias("text"),
     )
+    is_ambiguous = (F.col("length") < min_characters) & (F.col("repeat") < F.col("key"))
+    # An ambiguous line names no message, but keeps its level from being passed over.
+    telling = {c: F.when(is_ambiguous, None).otherwise(F.col(c)) for c in ("original", "length")}
     sources = (
         lookup(_passages(quoted, min_characters), originals, ["thread", "passage"], "inner")
         .where(F.col("original") < F.col("key"))
+        .withColumns(telling)
         .groupBy("thread", "key", "level", "original")
         .agg(F.sum("length").alias("length"))
         .groupBy("thread", "key", "level")

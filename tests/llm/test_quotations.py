@@ -43,6 +43,32 @@ def test_quotes_decide_the_order_and_are_removed(spark):
     assert found[3].chat == "<|user|>\nClosed < |end|> now.<|end|>\n"
 
 
+def test_a_short_line_links_if_exactly_one_earlier_message_has_it(spark):
+    ask, aside = "Which ferry leaves first on Sunday?", "Does anyone know a quiet hotel?"
+    threads = {
+        "alone": ([ask, "Blue.", aside, "> BLUE\nThanks."], (1, "quote")),
+        "below a longer quote": ([ask, "Blue.", aside, f"> > {ask}\n> Blue.\nOh."], (1, "quote")),
+        "repeated later": ([ask, "Blue.", aside, "> Blue.\nBlue.", "Blue."], (1, "quote")),
+        "also in a line": ([f"Blue. {ask}", "Blue.\nBlue!", aside, "> Blue.\nOh."], (1, "quote")),
+        "signs": ([ask, "👍", "👎", "> 👍\nGood."], (1, "quote")),
+        "ambiguous": (["Blue.", "Blue.", aside, "> Blue.\nOh."], (2, "previous")),
+        "ambiguous, nested": ([ask, "No.", "No.", f"> > {ask}\n> No.\nOh."], (2, "previous")),
+        "blank": ([f"{ask}\n \nWell?", "Blue.", aside, "> \nOh."], (2, "previous")),
+        "from a book": ([ask, "No.", aside, "> No. Nobody here wrote it.\nOh."], (2, "previous")),
+    }
+    rows = [
+        (thread, turn, "user", text)
+        for thread, (texts, _) in enumerate(threads.values())
+        for turn, text in enumerate(texts)
+    ]
+    # Copies of a row are one message, so they make no line ambiguous.
+    found, names = chats(spark, rows * 2).collect(), list(threads)
+    turns = {(row.conv_id, row.position): row.turn for row in found}
+    replies = [row for row in found if row.turn == 3]
+    links = {names[row.conv_id]: (turns[row.conv_id, row.reply_to], row.link) for row in replies}
+    assert links == {name: expected for name, (_, expected) in threads.items()}
+
+
 @pytest.mark.parametrize("short_thread", [0, 40, 64])
 def test_reading_order_is_depth_first_in_deep_wide_and_random_trees(spark, short_thread):
     make = random.Random(0)
