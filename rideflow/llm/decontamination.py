@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rideflow.llm.corpus import ids_and_texts, readable_text
-from rideflow.llm.templates import template_windows
+from rideflow.llm.templates import template_spans, template_windows
 from rideflow.operators.joins import KeySet, broadcast_if_small, lookup
 from rideflow.sources.scratch import stored
 
@@ -44,6 +44,9 @@ def benchmark_leaks(
     ``coverage`` is the share of the item that was found, and ``changed_slots`` the number of its
     values that were replaced; 0 means a plain copy. Case, spacing and punctuation do not matter.
 
+    Where an item is mostly numbers, names and units, other values count only if the whole item
+    fits, with all its fixed words. An item without any fixed word matches only its own values.
+
     Null and empty texts, and items with fewer words than the rule's shortest, match nothing.
     Documents with one id, null included, are judged together. Items with one id are matched one by
     one and reported once.
@@ -65,10 +68,13 @@ def benchmark_leaks(
         .withColumn("coverage", F.col("covered") / F.col("item_size"))
     )
     is_leak = (F.col("coverage") >= rule.min_coverage) | (F.col("covered") >= rule.enough_words)
+    whole = _whole_items(ids_and_texts(documents), _slot_heavy_items(benchmark, rule), rule)
     closest = F.struct("coverage", -F.col("changed"))
     return (
         found.where(is_leak)
-        .groupBy("doc_id", "item.item_id")
+        .select("doc_id", "item.item_id", "coverage", "changed")
+        .unionByName(whole)
+        .groupBy("doc_id", "item_id")
         .agg(
             F.max("coverage").alias("coverage"),
             F.max_by("changed", closest).alias("changed_slots"),
@@ -97,18 +103,24 @@ def contamination(
     )
 
 
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The distinct windows of each item. A short item is one window of its own ``width``.
-
-    A copy in one case shows no names, so an item also has the windows of its text in lower case.
-    """
+def _spellings(benchmark: DataFrame) -> DataFrame:
+    """A copy in one case shows no names, so an ``item`` also has its ``text`` in lower case."""
     spellings = F.array_distinct(F.array(readable_text(), F.lower(readable_text())))
     item = F.struct("item_id", F.xxhash64(readable_text()).alias("text_hash"))
-    items = benchmark.select(item.alias("item"), F.explode(spellings).alias("text"))
+    return benchmark.select(item.alias("item"), F.explode(spellings).alias("text"))
+
+
+def _full_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Windows of the rule's ``width``. A short item is one window of its own."""
+    windows = template_windows(items, *range(rule.shortest_item, rule.window), rule.window)
+    return windows.where(F.col("is_whole") | (F.col("width") == rule.window))
+
+
+def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The distinct windows of each item."""
     first = F.struct(F.col("start").alias("item_start"), F.col("values").alias("item_values"))
     return stored(
-        template_windows(items, *range(rule.shortest_item, rule.window), rule.window)
-        .where(F.col("is_whole") | (F.col("width") == rule.window))
+        _full_windows(_spellings(benchmark), rule)
         .withColumn("item", F.col("item").withField("width", F.col("width")))
         .groupBy("item", "key")
         .agg(F.min(first).alias("first"))
@@ -116,18 +128,69 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Gather the hits that place an item at the same word of a document, and check their slots.
+def _slot_heavy_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The whole ``shape`` and ``item_values`` of the items that have a slot-heavy window.
 
-    A binding pairs a value of the item with what the document has in its place. ``consistency``
-    is 1 if they pair up one-to-one, and falls with every value that has a second partner.
+    Each is looked for by its ``anchor``, the window with the most fixed words.
     """
+    items = _spellings(benchmark).withColumn("spelling", F.xxhash64("text"))
+    anchor = F.struct("fixed_words", "start", "width", "shape", "text_size")
+    anchors = (
+        _full_windows(items.select("spelling", "text"), rule)
+        .groupBy("spelling")
+        .agg(F.max(anchor).alias("anchor"), F.bool_or("is_slot_heavy").alias("is_slot_heavy"))
+        .where(F.col("is_slot_heavy") & (F.col("anchor.fixed_words") > 0))
+    )
+    whole = F.struct(F.lit(1).alias("start"), F.col("anchor.text_size").alias("width"))
+    items = template_spans(items.join(anchors, "spelling").withColumn("spans", F.array(whole)))
+    return stored(items.selectExpr("item.item_id", "anchor", "shape", "values AS item_values"))
+
+
+def _whole_items(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Where a document has the whole shape of an item, consistently filled.
+
+    Items may have any length, so only the spans around their anchors are hashed.
+    """
+    (widths,) = items.agg(F.collect_set("anchor.width")).first()
+    # Without such items, the documents need not be read again.
+    texts = texts if widths else texts.limit(0)
+    windows = template_windows(texts, *sorted(widths or [rule.window]))
+    anchors = items.selectExpr("anchor.shape", "anchor.start - 1 AS lead", "anchor.text_size")
+    hits = lookup(
+        windows.select("doc_id", "start", "shape"),
+        broadcast_if_small(anchors.distinct()),
+        ["shape"],
+        "inner",
+    )
+    span = F.expr("struct(start - lead AS start, text_size AS width)")
+    spans = broadcast_if_small(hits.groupBy("doc_id").agg(F.collect_set(span).alias("spans")))
+    candidates = template_spans(lookup(texts, spans, ["doc_id"], "inner", match_nulls=True))
+    fitting = lookup(candidates, items, ["shape"], "inner")
+    bindings = F.array_distinct(F.arrays_zip("item_values", "values"))
+    return (
+        _with_consistency(fitting.withColumn("bindings", bindings))
+        .where(F.col("consistency") >= rule.min_consistency)
+        .select("doc_id", "item_id", F.lit(1.0).alias("coverage"), "changed")
+    )
+
+
+def _alignments(hits: DataFrame) -> DataFrame:
+    """Gather the hits that place an item at the same word of a document, and check their slots."""
     bindings = F.arrays_zip("item_values", "values")
     offset = F.col("start") - F.col("item_start")
     aligned = hits.groupBy("doc_id", "item", "item_size", offset.alias("offset")).agg(
         F.collect_set("item_start").alias("item_starts"),
         F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
     )
+    return _with_consistency(aligned)
+
+
+def _with_consistency(aligned: DataFrame) -> DataFrame:
+    """Judge the ``bindings``, each a value of the item and what the document has in its place.
+
+    ``consistency`` is 1 if they pair up one-to-one, and falls with every value that has a second
+    partner.
+    """
     values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_values", "values"))
     changed = F.filter("bindings", lambda binding: binding["item_values"] != binding["values"])
     return aligned.withColumns(

@@ -39,6 +39,12 @@ _OPENERS = """
     this to we what when where which while who why with you
 """.split()
 
+# Nor are the verbs that set a task, which may be all that tells it from a list of figures.
+_OPENERS += """
+    add arrange average compare convert count determine divide estimate evaluate express factor list
+    multiply order rank reduce round simplify sort subtract sum write
+""".split()
+
 
 def template_windows(texts: DataFrame, *widths: int) -> DataFrame:
     """One row per ``width`` words in a row of ``text``, with the other columns of its text.
@@ -46,16 +52,14 @@ def template_windows(texts: DataFrame, *widths: int) -> DataFrame:
     ``start`` counts words from 1, ``key`` hashes the window's template, and ``values`` are the
     hashes of the numbers, names and units that fill it. A window that is mostly those would fit any
     table of figures or list of names, so its key hashes the words themselves, leaving no values.
-    ``is_whole`` tells a window that has all the words of its text.
+    Such a window ``is_slot_heavy``. ``shape`` hashes the template of any window, which has so many
+    ``fixed_words``. ``is_whole`` tells a window that has all ``text_size`` words of its text.
     """
     others = [column for column in texts.columns if column != "text"]
     width = F.col("width")
     last = F.size("words") - width + 1
     starts = (
-        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
-        .withColumn("template", F.zip_with("tokens", "words", _in_template))
-        .withColumn("values", F.zip_with("template", "words", _value))
+        _with_templates(texts)
         .withColumn("width", F.explode(F.lit(list(widths))))
         .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
         .withColumn("values", F.array_remove(F.slice("values", "start", width), 0))
@@ -69,6 +73,38 @@ def template_windows(texts: DataFrame, *widths: int) -> DataFrame:
         (last == 1).alias("is_whole"),
         F.xxhash64(F.when(is_specific, template).otherwise(words)).alias("key"),
         F.when(is_specific, F.col("values")).otherwise(F.array()).alias("values"),
+        (~is_specific).alias("is_slot_heavy"),
+        F.xxhash64(template).alias("shape"),
+        (width - F.size("values")).alias("fixed_words"),
+        F.size("words").alias("text_size"),
+    )
+
+
+def template_spans(texts: DataFrame) -> DataFrame:
+    """The ``shape`` and ``values`` of each of the ``spans`` (``start``, ``width``) of ``text``.
+
+    A span that reaches beyond its text gives no row.
+    """
+    others = [column for column in texts.columns if column not in ("text", "spans")]
+    start, width = F.col("span.start"), F.col("span.width")
+    return (
+        _with_templates(texts)
+        .withColumn("span", F.explode("spans"))
+        .where(start.between(1, F.size("words") - width + 1))
+        .select(
+            *others,
+            F.xxhash64(F.slice("template", start, width)).alias("shape"),
+            F.array_remove(F.slice("values", start, width), 0).alias("values"),
+        )
+    )
+
+
+def _with_templates(texts: DataFrame) -> DataFrame:
+    return (
+        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
+        .withColumn("template", F.zip_with("tokens", "words", _in_template))
+        .withColumn("values", F.zip_with("template", "words", _value))
     )
 
 

@@ -89,6 +89,40 @@ def test_items_shorter_than_the_window_are_caught_whole_beside_long_ones(spark):
     ]
 
 
+@pytest.mark.usefixtures("inside_the_jvm")
+def test_items_of_mostly_slots_are_caught_with_other_values_if_they_fit_whole(spark):
+    def series(first: int, count: int) -> str:
+        return f"Sort {', '.join(map(str, range(first, first + count)))} by size"
+
+    items = [
+        "Convert 12 miles to kilometers",
+        "Add 345, 678, 910 and 112",
+        "Tom owes Ann $5, Ann owes Kim $7",
+        series(100, 20),
+    ]
+    caught = [
+        "Convert 7 miles to kilometers",
+        "Add 1, 22, 333 and 4",
+        "Lee owes Zoe €2, Zoe owes Max €9",
+        series(500, 20),
+    ]
+    spared = [
+        "Convert 7 miles in hours",
+        "Pages 1, 22, 333 and 4",
+        "Add 5, 5, 5 and 5",
+        "Lee owes Lee $2, Lee owes Lee $2",
+        series(500, 19),
+    ]
+    texts = [f"{prose(20, passage)}. {passage} {prose(20)}" for passage in [*caught, *spared]]
+    found = benchmark_leaks(documents(spark, [*texts, series(500, 9)]), benchmark(spark, *items))
+    assert values_of(found, "doc_id", "item_id", "changed_slots", "coverage") == [
+        (0, 0, 1, 1.0),
+        (1, 1, 4, 1.0),
+        (2, 2, 6, 1.0),
+        (3, 3, 20, 1.0),
+    ]
+
+
 def test_odd_rows_on_both_sides(spark):
     leaks = [(6, f"{prose(100_000, 6)} {question()}"), (7, question()), (7, question())]
     items = benchmark(spark, None, "", "too short to tell", question(), question())
