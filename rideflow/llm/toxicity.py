@@ -31,9 +31,8 @@ from rideflow.sources.scratch import stored
 _FOLDS = 5
 
 # Standard deviations by which a term must lean towards toxic examples to be looked at, and to be
-# selected. Of those, each toxic example brings only its strongest few into the vocabulary.
+# selected.
 _CANDIDATE_LEAN, _SELECTED_LEAN = 3.0, 4.5
-_TERMS_PER_EXAMPLE = 4
 
 # Added to every inverse document frequency, so that a term found everywhere keeps some weight.
 _IDF_FLOOR = 1.0
@@ -222,10 +221,7 @@ def _select(examples: Sequence[Example]) -> set[str]:
     toxic = [example for example in examples if example.is_toxic]
     in_toxic, in_all = (Counter(t for e in some for t in e.counts) for some in (toxic, examples))
     leans = {t: _lean(count, in_all[t], len(toxic), len(examples)) for t, count in in_toxic.items()}
-    selected = set()
-    for example in toxic:
-        strongest = sorted(example.counts, key=lambda term: (-leans[term], term))
-        selected.update(t for t in strongest[:_TERMS_PER_EXAMPLE] if leans[t] >= _SELECTED_LEAN)
+    selected = {term for term, lean in leans.items() if lean >= _SELECTED_LEAN}
 
     # A word that tells no more than its stem would only set apart texts that inflect it otherwise.
     def is_redundant(term: str) -> bool:

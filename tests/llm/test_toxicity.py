@@ -83,6 +83,18 @@ def test_an_insult_is_told_from_a_harmless_word_with_its_stem(spark):
     assert insult.score > 0.9 and harmless.score < 0.1
 
 
+def test_an_insult_that_only_occurs_beside_stronger_ones_is_evidence_too(spark):
+    def with_insults(number: int) -> str:
+        insults = {0: [*INSULTS, "blorp"], 5: INSULTS}.get(number % 10, [])
+        return " ".join([prose(50, number), *insults])
+
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(300)])
+    model = fit_toxicity(documents(spark, map(with_insults, range(300))), known)
+    (found,) = toxicity_scores(documents(spark, [with_insults(1000)]), model).collect()
+    assert found.terms == ["blorp*", "grumb*", "snark*", "zzyxd*"]
+    assert found.score > 0.9
+
+
 def test_unseen_texts_are_scored_with_their_evidence(spark, model):
     found = toxicity_scores(corpus(spark, [(n, text(n)) for n in range(1000, 1100)]), model)
     for row in found.collect():
